@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from refundry.desk import Desk
+from refundry.operators.frames import derive
 from refundry.plans import (
     agents,
     business,
@@ -47,14 +48,16 @@ def classified_fact(desk: Desk) -> DataFrame:
 class Audit:
     """Offers every result by name, as an attribute or as ``audit[name]``, and writes no output.
 
-    Results that are stored already can be handed in by name, and the others then build on them.
+    A caller that wants only some results can narrow the fact to the ``columns`` that those read. Results
+    that are ``stored`` already can be handed in by name, and the others then build on them.
     """
 
-    def __init__(self, desk: Desk, **stored: DataFrame) -> None:
+    def __init__(self, desk: Desk, *columns: str, **stored: DataFrame) -> None:
         self.desk = desk
         self.policy = desk.policy
         self._built = dict(stored)
         self._locks: dict[str, threading.Lock] = {}
+        self._columns = columns
 
     @classmethod
     def names(cls) -> list[str]:
@@ -76,7 +79,7 @@ class Audit:
     @_result
     def canonical_tickets(self) -> DataFrame:
         """One row per ticket with all lookups and, on refunds, the text classification."""
-        return materialise(classified_fact(self.desk))
+        return self.desk.fact(*self._columns) if self._columns else materialise(classified_fact(self.desk))
 
     @_result
     def dropped_duplicates(self) -> DataFrame:
@@ -144,7 +147,7 @@ class Audit:
     @_result
     def exception_grades(self) -> DataFrame:
         """Every refund with all its columns and its grade."""
-        return exceptions.grade(self.canonical_tickets)
+        return exceptions.grade(derive(self.canonical_tickets, order_inferred="order_join = 'fallback_cust_sku'"))
 
     @_result
     def exception_register(self) -> DataFrame:

@@ -6,14 +6,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refundry.operators.frames import derive
-from refundry.plans import exceptions, lookups, tickets
+from refundry.operators.dedupe import keep_first_joined
+from refundry.operators.joins import fits_broadcast
+from refundry.plans import classification, exceptions, lookups, tickets
 from refundry.plans.classification import TEXT_COLUMNS, Rulebook, TextClassifier
 from refundry.plans.lookups import Lookup
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.sources.scratch import materialise
 from refundry.sources.tables import Tables
 
+_LOOKED_UP = (*lookups.ORDER_COLUMNS, *lookups.PRODUCT_COLUMNS, *lookups.CUSTOMER_COLUMNS, *lookups.ROSTER_COLUMNS)
+
 CANONICAL_COLUMNS = (
     *tickets.IDENTITY_COLUMNS,
     *tickets.TIME_COLUMNS,
@@ -35,10 +38,7 @@ CANONICAL_COLUMNS = (
     "scale_divisor",
     "refund_amount_norm",
     "has_refund",
-    *lookups.ORDER_COLUMNS,
-    *lookups.PRODUCT_COLUMNS,
-    *lookups.CUSTOMER_COLUMNS,
-    *lookups.ROSTER_COLUMNS,
+    *_LOOKED_UP,
     "month",
     "quarter",
     "is_attended",
@@ -82,32 +82,47 @@ class Desk:
         """One cleaned row per refunded ticket."""
         return self.enrich(tickets.refunds(self.export, self.policy), *wanted, among=tickets.HAS_AMOUNT)
 
-    def remedies(self) -> DataFrame:
-        """The tickets that may hold a refund or a replacement, with their order ids."""
-        either = f"{tickets.HAS_AMOUNT} OR {tickets.REPLACED}"
-        return self.enrich(tickets.kept_where(self.export, self.policy, either), "order_id", among=either)
+    def fact(self, *columns: str, among: str | None = None) -> DataFrame:
+        """Some columns of every ticket, or of those whose raw line meets ``among``, stored for repeated reading.
 
-    def canonical(self) -> DataFrame:
-        """The canonical fact: every ticket with all lookups."""
-        kept = tickets.kept(self.export.drop("exported_at"), self.policy, in_reimport_pair=tickets.REIMPORTED)
-        return self.enrich(kept, *lookups.providing(CANONICAL_COLUMNS)).selectExpr(*CANONICAL_COLUMNS)
+        Lookups run, and text is read for ``ai_replacement_signal`` and ``ai_topic``, only as the columns
+        require. Only refunds keep their text, and it is read before the lookups so that it need not travel.
+        """
+        export = classification.show_text_only(self.export, tickets.HAS_AMOUNT)
+        frame = tickets.kept(export, self.policy) if among is None else tickets.kept_where(export, self.policy, among)
+        if "ai_replacement_signal" in columns:
+            frame = self.classifier.add_signals(frame)
+        if "ai_topic" in columns:
+            frame = self.classifier.add_topics(frame)
+        complete = self.enrich(frame, *lookups.providing(columns), among=among or "true")
+        return materialise(complete.selectExpr(*dict.fromkeys(columns)))
 
     def graded(self, *carried: str) -> DataFrame:
-        """Every refund with its grade, order id and the ``carried`` ticket columns.
-
-        The remedies are stored once, because grading reads them as refunds and as possible partners.
-        """
-        remedies = self.with_signals(self.remedies())
-        return exceptions.grade(materialise(remedies.selectExpr(*dict.fromkeys([*exceptions.GRADING_INPUTS, *carried]))))
+        """Every refund with its grade, its order id and the ``carried`` columns."""
+        return exceptions.grade(self.fact(*exceptions.GRADING_INPUTS, *carried, among=tickets.HAS_REMEDY))
 
     def graded_alone(self, *wanted: Lookup) -> DataFrame:
         """Every refund graded without a look at other tickets, which is enough for confirmed and likely cases."""
         return exceptions.grade_alone(self.classifier.add_signals(self.refunds(*wanted)))
 
-    def with_signals(self, frame: DataFrame) -> DataFrame:
-        """Add the replacement signal, reading the notes of refunds only."""
-        shown = derive(frame, _own_note="agent_notes", agent_notes="IF(has_refund, agent_notes, NULL)")
-        return derive(self.classifier.add_signals(shown), agent_notes="_own_note").drop("_own_note")
+    def canonical(self) -> DataFrame:
+        """The canonical fact: every ticket with all its columns and all lookups.
+
+        Once the lookup tables are too large to broadcast, each one costs a shuffle. They are then resolved
+        on the keys alone and joined back, so that the free text crosses the network only once.
+        """
+        wanted = lookups.providing(CANONICAL_COLUMNS)
+        if all(fits_broadcast(self.tables[name]) for name in ("shop_orders", "shop_customers", "agent_roster")):
+            complete = self.enrich(self._with_reimport_flag(self.export.drop("exported_at")), *wanted)
+        else:
+            keys = self._with_reimport_flag(self.export.selectExpr(*tickets.CORE_COLUMNS, *lookups.KEY_COLUMNS))
+            found = self.enrich(keys, *wanted).selectExpr("ticket_id", "in_reimport_pair", *_LOOKED_UP)
+            joined = keep_first_joined(self.export.drop("order_id"), "ticket_id", tickets.preference(self.policy), found)
+            complete = tickets.clean(joined, self.policy)
+        return complete.selectExpr(*CANONICAL_COLUMNS)
+
+    def _with_reimport_flag(self, export: DataFrame) -> DataFrame:
+        return tickets.kept(export, self.policy, in_reimport_pair=tickets.REIMPORTED)
 
     def enrich(self, frame: DataFrame, *wanted: Lookup, among: str = "true") -> DataFrame:
         """Apply lookups in the order given. ``among`` is a condition that the tickets' raw lines are known to meet."""

@@ -23,7 +23,7 @@ def pseudonym(identifier: str, prefix: str, digits: int = 10, secret: str = "")
 def fold_case(text: str) -> str:
     """A form in which texts that match case-insensitively are equal."""
     dot_above = literal("\N{COMBINING DOT ABOVE}")
-    return f"replace(upper(lower({text})), {dot_above}, '')"
+    return f"upper(replace(lower({text}), {dot_above}, ''))"
 
 
 def name_tokens(name: str) -> str:
@@ -33,12 +33,8 @@ def name_tokens(name: str) -> str:
 
 
 def mask_tokens(text: str, tokens: str, placeholder: str) -> str:
-    """Replace the tokens one after another, longest first, as whole words in any case.
-
-    A pattern is compiled only for the tokens that occur in the text at all.
-    """
-    present = f"filter({tokens}, token -> contains({fold_case(text)}, {fold_case('token')}))"
-    ordered = f"sort_array(transform({present}, token -> named_struct('rank', -length(token), 'token', token))).token"
+    """Replace the tokens one after another, longest first, as whole words in any case. Null tokens mask nothing."""
+    ordered = f"sort_array(transform({tokens}, token -> named_struct('rank', -length(token), 'token', token))).token"
     end_quote, quoted_end_quote = literal(r"\E"), literal(r"\E\\E\Q")
     opening, closing = literal(_BEFORE_NAME + r"(?iu:\Q"), literal(r"\E)" + _AFTER_NAME)
     pattern = f"concat({opening}, replace(token, {end_quote}, {quoted_end_quote}), {closing})"
@@ -46,6 +42,13 @@ def mask_tokens(text: str, tokens: str, placeholder: str) -> str:
     return f"coalesce(aggregate({ordered}, {text}, {step}), {text})"
 
 
+def mask_name(text: str, name: str, placeholder: str) -> str:
+    """Replace the tokens of one name. Patterns are compiled only for the tokens that occur in the text at all."""
+    named = f"exists({split_words(fold_case(name))}, word -> contains(folded, word))"
+    present = f"filter({name_tokens(name)}, token -> contains(folded, {fold_case('token')}))"
+    return f"transform(array({fold_case(text)}), folded -> IF({named}, {mask_tokens(text, present, placeholder)}, {text}))[0]"
+
+
 def mask_emails(text: str) -> str:
     """Replace e-mail addresses by ``[EMAIL]``."""
     return f"IF(contains({text}, '@'), regexp_replace({text}, {literal(_EMAIL)}, '[EMAIL]'), {text})"

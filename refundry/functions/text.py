@@ -14,7 +14,7 @@ _FILLER = f"[^{WORD}]*"
 _SAYS_NOTHING = (
     rf"\A(?:{_FILLER}(?:{'|'.join(STOCK_REPLIES)}|{_PROCEDURE_TAG})(?:{_FILLER}{_PROCEDURE_TAG})?)?{_FILLER}+\z"
 )
-_IRREGULAR_SPACE = f" {SPACE}+|[{SPACE}&&[^ ]]{SPACE}*"
+_IRREGULAR_SPACE = f"{SPACE}(?:{SPACE}+|(?<! ))"
 _OUTER_SPACE = rf"\A{SPACE}+|(?<!{SPACE}){SPACE}++\z"
 _QUOTED_AMOUNT = rf"(?:\(|[rR][sS]\.?{SPACE}*)([0-9]{{2,6}})"
 

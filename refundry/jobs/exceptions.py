@@ -11,10 +11,12 @@ from refundry.functions.sql import literal
 from refundry.plans import accounts, business, exceptions
 from refundry.plans.classification import TEXT_COLUMNS
 from refundry.plans.lookups import ORDER_BASIS
+from refundry.plans.tickets import HAS_AMOUNT, HAS_REMEDY
 from refundry.policy import DEFAULT_POLICY, POSITIVE_CLASSES, Policy
 from refundry.sources.outputs import PRIVATE, PROCESSED, Outputs
 from refundry.sources.scratch import materialise
 
+_ORDER_FACTS = ("ticket_id", "order_id", "order_inferred", "customer_id", "product_sku")
 _CASE_FACTS = ("created_at", "customer_id", "product_sku", "agent_id", "refund_amount_norm", "refund_reason_code")
 
 
@@ -81,16 +83,19 @@ def monthly_leakage(spark: SparkSession, data_dir: str, *, policy: Policy = DEFA
 
 def replacement_partners(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Find the refunds whose order got a replacement on a different ticket."""
-    order = ["ticket_id", "order_id", "order_join"]
-    remedies = materialise(Desk(spark, data_dir, policy).remedies().selectExpr(*order, "has_refund", "replacement_issued"))
-    return exceptions.replacement_partners(remedies).selectExpr(*order, "cross_ticket_partner", "partner_count")
+    desk = Desk(spark, data_dir, policy)
+    remedies = desk.fact(*_ORDER_FACTS, "has_refund", "replacement_issued", among=HAS_REMEDY)
+    partnered = desk.enrich(exceptions.replacement_partners(remedies), "order")
+    return partnered.selectExpr("ticket_id", "order_id", "order_join", "cross_ticket_partner", "partner_count")
 
 
 def repeat_refunds(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Find possible double payouts: different tickets of one order refunded with the same amount."""
-    payout = ["ticket_id", "order_id", "order_join", "refund_amount_norm"]
-    refunds = materialise(Desk(spark, data_dir, policy).refunds("order_id").selectExpr(*payout))
-    return exceptions.repeat_refunds(refunds).selectExpr(*payout, "same_amount_tickets", "other_ticket_id")
+    desk = Desk(spark, data_dir, policy)
+    repeated = exceptions.repeat_refunds(desk.fact(*_ORDER_FACTS, "refund_amount_norm", among=HAS_AMOUNT))
+    return desk.enrich(repeated, "order").selectExpr(
+        "ticket_id", "order_id", "order_join", "refund_amount_norm", "same_amount_tickets", "other_ticket_id"
+    )
 
 
 def linked_account_groups(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -117,5 +122,5 @@ def target_sensitivity(spark: SparkSession, data_dir: str, *, policy: Policy = D
 def review_workload(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Estimate the monthly hours and cost of having people review every flagged case."""
     desk = Desk(spark, data_dir, policy)
-    tickets = materialise(desk.with_signals(desk.tickets("order_id")).selectExpr(*exceptions.GRADING_INPUTS, "quarter"))
+    tickets = desk.fact(*exceptions.GRADING_INPUTS, "quarter")
     return business.review_workload(tickets, exceptions.grade(tickets), policy)

@@ -11,7 +11,7 @@ from refundry.desk import Desk
 from refundry.functions.sql import literal
 from refundry.jobs import review
 from refundry.operators.frames import side_by_side, stack, summarise
-from refundry.plans import business, exceptions, headlines, privacy, profiling, reviews, tickets
+from refundry.plans import business, checks, exceptions, headlines, privacy, profiling, reviews, tickets
 from refundry.plans.classification import TextClassifier
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.session import concurrently
@@ -93,7 +93,7 @@ def validation_report(
     desk = Desk(spark, data_dir, policy)
     desk.tables.require([*_AUDIT_INPUTS, "review_labels", "sample_labels"])
     outputs = Outputs(desk.tables, out_dir)
-    audit = Audit(desk)
+    audit = Audit(desk, *checks.INPUTS, "agent_notes")
     parts = concurrently(
         spark,
         {
@@ -114,4 +114,4 @@ def validation_report(
 
 def board_pack(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The board's one-page figures: refund position, control issues, the opportunity, and whether it all reconciles."""
-    return Audit(Desk(spark, data_dir, policy)).board_pack
+    return Audit(Desk(spark, data_dir, policy), *checks.INPUTS, *business.INPUTS, "ai_topic").board_pack

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from refundry.audit import Audit
 from refundry.desk import Desk
 from refundry.jobs.exceptions import build_register
-from refundry.jobs.reconciliation import build_ledger
-from refundry.plans import agents, headlines, privacy, refunds, reviews
+from refundry.plans import agents, business, headlines, privacy, reconciliation, refunds, reviews
 from refundry.plans.classification import TEXT_COLUMNS
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.session import concurrently
@@ -55,7 +54,7 @@ def public_agent_export(
     """Write both agent tables with names to the private tier, and under pseudonyms to the public one."""
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
-    audit = Audit(desk, canonical_tickets=materialise(desk.tickets("agent").selectExpr(*agents.INPUTS)))
+    audit = Audit(desk, *agents.INPUTS)
 
     def publish(name: str) -> DataFrame:
         return outputs.report(PUBLIC, name, privacy.anonymise(outputs.report(PRIVATE, name, audit[name]), policy))
@@ -69,13 +68,22 @@ def public_ledger(
     """Publish the reconciliation ledger with pseudonyms for the agent ids in its row labels."""
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
-    return outputs.report(PUBLIC, "reconciliation_ledger", privacy.anonymise_ledger(build_ledger(desk), policy))
+    ledger = Audit(desk, *reconciliation.LEDGER_INPUTS).reconciliation_ledger
+    return outputs.report(PUBLIC, "reconciliation_ledger", privacy.anonymise_ledger(ledger, policy))
 
 
 def publish_leak_audit(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Scan reports before release for names, free text and raw ticket ids. Two private ones prove that it works."""
     desk = Desk(spark, data_dir, policy)
-    private = Audit(desk).compute("exception_register", "agent_totals", "reconciliation_ledger")
+    audit = Audit(desk, *agents.INPUTS, *reconciliation.LEDGER_INPUTS)
+    private = concurrently(
+        spark,
+        {
+            "exception_register": lambda: materialise(build_register(desk)),
+            "agent_totals": lambda: materialise(audit.agent_totals),
+            "reconciliation_ledger": lambda: audit.reconciliation_ledger,
+        },
+    )
     return privacy.leak_audit(
         {
             "exception_register": private["exception_register"],
@@ -102,9 +110,7 @@ def published_headlines(
     """Publish the four public aggregates, then serve the headline figures from those files alone."""
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
-    costs = ["quarter", "refund_amount_raw", "replacement_issued", "ai_replacement_signal", "unit_cost_inr"]
-    fact = desk.with_signals(desk.tickets("agent", "product")).selectExpr(*agents.INPUTS, *costs)
-    audit = Audit(desk, canonical_tickets=materialise(fact))
+    audit = Audit(desk, *agents.INPUTS, *reconciliation.BRIDGE_INPUTS, *business.INPUTS)
     concurrently(
         spark,
         {

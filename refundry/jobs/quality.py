@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refundry.audit import Audit
 from refundry.desk import Desk
-from refundry.plans import agents, checks, exceptions, profiling
+from refundry.plans import checks, classification, exceptions, profiling, tickets
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.sources.outputs import PUBLIC, Outputs
-from refundry.sources.scratch import materialise
 from refundry.sources.tables import Tables
 
 
@@ -36,21 +35,20 @@ def join_coverage(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAUL
 def key_checks(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Check that deduplication lost nothing, dropped only legacy copies and left unique ids."""
     desk = Desk(spark, data_dir, policy)
-    fact = desk.with_signals(desk.tickets("order_id")).selectExpr(*exceptions.GRADING_INPUTS)
-    return Audit(desk, canonical_tickets=materialise(fact)).key_checks
+    kept = desk.fact(*exceptions.GRADING_INPUTS)
+    return checks.key_checks(desk.export, kept, tickets.dropped(desk.export, policy), exceptions.grade(kept), policy)
 
 
 def tie_out_checks(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Tie the run's totals to the independent recomputation, and the reports to the canonical total."""
-    desk = Desk(spark, data_dir, policy)
-    fact = desk.tickets("agent").selectExpr(*agents.INPUTS, "quarter", "refund_amount_raw")
-    return Audit(desk, canonical_tickets=materialise(fact)).tie_out_checks
+    return Audit(Desk(spark, data_dir, policy), *checks.TIE_OUT_INPUTS).tie_out_checks
 
 
 def domain_checks(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Check amounts and reason codes against the desk's rules."""
     desk = Desk(spark, data_dir, policy)
-    return checks.domain_checks(desk.with_signals(desk.tickets("product")), policy)
+    priced = classification.show_text_only(desk.tickets("product"), "has_refund")
+    return checks.domain_checks(desk.classifier.add_signals(priced), policy)
 
 
 def reference_checks(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -63,4 +61,5 @@ def quality_checks(
 ) -> DataFrame:
     """Validate a whole run with all 26 checks and write which of them pass."""
     desk = Desk(spark, data_dir, policy)
-    return Outputs(desk.tables, out_dir).report(PUBLIC, "quality_checks", Audit(desk).quality_checks)
+    outputs = Outputs(desk.tables, out_dir)
+    return outputs.report(PUBLIC, "quality_checks", Audit(desk, *checks.INPUTS).quality_checks)

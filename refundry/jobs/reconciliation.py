@@ -6,21 +6,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from refundry.audit import Audit
 from refundry.desk import Desk
 from refundry.plans import migration, reconciliation, second_opinion
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.sources.outputs import PRIVATE, Outputs
-from refundry.sources.scratch import materialise
 from refundry.sources.tables import Tables
 
 
-def build_ledger(desk: Desk) -> DataFrame:
-    """The reconciliation ledger from the export alone, deduplicating it once."""
-    columns = ["source_system", "month", "quarter", "refund_reason_code", "agent_id", "refund_amount_raw", "refund_amount_norm"]
-    kept = materialise(desk.tickets().selectExpr(*columns))
-    return reconciliation.ledger(reconciliation.quarter_sums(desk.lines(), kept), kept)
-
-
 def quarterly_bridge(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Explain, by quarter and in total, why the raw export's refund sum differs from the true one."""
     desk = Desk(spark, data_dir, policy)
@@ -38,7 +31,9 @@ def reconciliation_ledger(
 ) -> DataFrame:
     """Write the ledger that ties the raw total to the canonical one and splits that by source, period, reason and agent."""
     desk = Desk(spark, data_dir, policy)
-    return Outputs(desk.tables, out_dir).report(PRIVATE, "reconciliation_ledger", build_ledger(desk))
+    outputs = Outputs(desk.tables, out_dir)
+    ledger = Audit(desk, *reconciliation.LEDGER_INPUTS).reconciliation_ledger
+    return outputs.report(PRIVATE, "reconciliation_ledger", ledger)
 
 
 def source_split(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -38,7 +38,7 @@ def review_sheet(
         raise FileExistsError(f"{outputs.path(PRIVATE, 'review_sheet')} may hold someone's work; force to replace it")
 
     facts = ["export_seq", "created_at", "customer_id", "product_sku", "agent_id", "refund_amount_norm", "refund_reason_code"]
-    tickets = materialise(desk.with_signals(desk.tickets("order_id")).selectExpr(*exceptions.GRADING_INPUTS, *facts))
+    tickets = desk.fact(*exceptions.GRADING_INPUTS, *facts)
     drawn = samples.review_sample(exceptions.grade(tickets), desk.tables["sample_labels"], policy)
     cases = materialise(tickets.join(drawn, "ticket_id"))
     texts = desk.export.join(cases, "export_seq", "left_semi").selectExpr("ticket_id", "customer_id", *TEXT_COLUMNS).distinct()
@@ -50,7 +50,7 @@ def review_sheet(
 
 def _under_review(desk: Desk) -> tuple[DataFrame, DataFrame]:
     """The tickets on any review sheet, and all tickets."""
-    tickets = materialise(desk.tickets("order_id").selectExpr("order_id", "ticket_id", "has_refund", "replacement_issued"))
+    tickets = desk.fact("order_id", "ticket_id", "has_refund", "replacement_issued")
     return tickets.join(desk.tables["review_labels"].select("ticket_id").distinct(), "ticket_id"), tickets
 
 

@@ -69,7 +69,8 @@ def over_cap_refunds(spark: SparkSession, data_dir: str, *, policy: Policy = DEF
 
 
 def _catchall_topics(desk: Desk) -> DataFrame:
-    return catchall.by_topic(desk.classifier.add_topics(catchall.hide_other_texts(desk.refunds(), desk.policy)), desk.policy)
+    refunds = classification.show_text_only(desk.refunds(), catchall.is_catchall(desk.policy))
+    return catchall.by_topic(desk.classifier.add_topics(refunds), desk.policy)
 
 
 def catchall_metrics(

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from refundry.operators.frames import derive, summarise
 
 
-def _rank(key: str, order: Sequence[str], *within: str) -> str:
+def _key_hash(key: str) -> str:
     # Ids share long prefixes; leading with their hash lets the sorter decide on its eight-byte prefix.
-    partition = ", ".join([f"xxhash64({key})", key, *within])
-    return f"row_number() OVER (PARTITION BY {partition} ORDER BY {', '.join(order)})"
+    return f"xxhash64({key})"
+
+
+def _rank(partition: Sequence[str], order: Sequence[str]) -> str:
+    return f"row_number() OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)})"
 
 
 def keep_first(frame: DataFrame, key: str, order: Sequence[str], /, **measures: str) -> DataFrame:
@@ -22,10 +25,17 @@ def keep_first(frame: DataFrame, key: str, order: Sequence[str], /, **measures:
     the key and become further columns; with them Catalyst cannot prune, so pass only the columns needed.
     """
     if not measures:
-        return derive(frame, _rank=_rank(key, order)).where("_rank = 1").drop("_rank")
+        return derive(frame, _rank=_rank([_key_hash(key), key], order)).where("_rank = 1").drop("_rank")
     payload = ", ".join(f"`{name}`" for name in frame.columns if name != key)
     best = f"min_by(struct({payload}), struct({', '.join(order)}))"
-    return summarise(frame, [f"xxhash64({key})", key], _best=best, **measures).selectExpr(key, "_best.*", *measures)
+    return summarise(frame, [_key_hash(key), key], _best=best, **measures).selectExpr(key, "_best.*", *measures)
+
+
+def keep_first_joined(frame: DataFrame, key: str, order: Sequence[str], per_key: DataFrame) -> DataFrame:
+    """``keep_first`` with the columns of ``per_key`` added. Both steps share one shuffle of ``frame``."""
+    hashed, others = (derive(side, _hash=_key_hash(key)) for side in (frame, per_key))
+    first = derive(hashed, _rank=_rank(["_hash", key], order)).where("_rank = 1")
+    return first.join(others, ["_hash", key], "left").drop("_hash", "_rank")
 
 
 def all_but_first(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -34,6 +44,6 @@ def all_but_first(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     Rows first compete within their input partition. Only the winners of those heats meet in the final;
     the losers stay spread over the partitions they came from.
     """
-    heats = derive(derive(frame, _heat="spark_partition_id()"), _place=_rank(key, order, "_heat"))
-    final = derive(heats, _final_place=_rank(key, order, "IF(_place = 1, -1, _heat)"))
+    heats = derive(derive(frame, _heat="spark_partition_id()"), _place=_rank([_key_hash(key), key, "_heat"], order))
+    final = derive(heats, _final_place=_rank([_key_hash(key), key, "IF(_place = 1, -1, _heat)"], order))
     return final.where("_place > 1 OR _final_place > 1").drop("_heat", "_place", "_final_place")

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame
 
 from refundry.functions.masking import fold_case
 from refundry.functions.sql import literal
-from refundry.functions.text import SPACE, WORD
+from refundry.functions.text import WORD
 from refundry.operators.frames import derive, summarise
 from refundry.operators.joins import lookup
 
-# Words, and marks that touch no word. A phrase that stands free in a text splits exactly as the text does.
-_PIECE = f"[{WORD}]+|(?<![{WORD}])[^{WORD}{SPACE}](?![{WORD}])"
 
-
-def _pieces(text: str) -> str:
-    return f"regexp_extract_all({text}, {literal(_PIECE)}, 0)"
+def _words(text: str) -> str:
+    return f"regexp_extract_all({fold_case(text)}, {literal(f'[{WORD}]+')}, 0)"
 
 
 def candidate_phrases(texts: DataFrame, key: str, text: str, phrases: DataFrame) -> DataFrame:
@@ -26,23 +23,24 @@ def candidate_phrases(texts: DataFrame, key: str, text: str, phrases: DataFrame)
     that occur in the dictionary at all. The second looks up sequences of those as whole phrases, so a
     common first name is never paired with all the people who bear it.
     """
-    split = derive(phrases.toDF("phrase"), pieces=f"transform({_pieces('phrase')}, piece -> {fold_case('piece')})")
+    # A phrase without any word goes by the empty word, which every text is given too.
+    split = derive(phrases.toDF("phrase"), words=f"coalesce(nullif({_words('phrase')}, array()), array(''))")
     vocabulary = summarise(
-        split.selectExpr("size(pieces) AS length", "posexplode(pieces) AS (position, piece)"),
-        ["piece"],
+        split.selectExpr("size(words) AS length", "posexplode(words) AS (position, word)"),
+        ["word"],
         reach="max(IF(position = 0, length, 1))",
     )
-    words = derive(texts.selectExpr(key, f"posexplode({_pieces(text)}) AS (position, piece)"), piece=fold_case("piece"))
+    words = texts.selectExpr(key, f"posexplode(array_append({_words(text)}, '')) AS (position, word)")
     known = summarise(
-        lookup(words, vocabulary, ["piece"], how="inner"),
+        lookup(words, vocabulary, ["word"], how="inner"),
         [key],
-        hits="sort_array(collect_list(struct(position, piece, reach)))",
+        hits="sort_array(collect_list(struct(position, word, reach)))",
     )
     sequences = """array_distinct(flatten(transform(hits, (hit, start) ->
-        transform(sequence(1, hit.reach), length -> array_join(slice(hits, start + 1, length).piece, ' ')))))"""
+        transform(sequence(1, hit.reach), length -> array_join(slice(hits, start + 1, length).word, ' ')))))"""
     matches = lookup(
         known.selectExpr(key, f"explode({sequences}) AS wording"),
-        split.selectExpr("array_join(pieces, ' ') AS wording", "phrase"),
+        split.selectExpr("array_join(words, ' ') AS wording", "phrase"),
         ["wording"],
         how="inner",
     )

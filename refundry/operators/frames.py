@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from refundry.functions.sql import literal
 
@@ -61,6 +64,12 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(min(cores, splits)) if len(frame.inputFiles()) < cores else frame
 
 
+def from_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType) -> DataFrame:
+    """A small local list as a frame of known size. Going through Arrow spares starting Python workers for it."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[object]]) -> DataFrame:
     """A few literal rows. Stacked under the facts, they make a group appear in a report even when it is empty."""
     values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)

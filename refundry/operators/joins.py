@@ -17,6 +17,12 @@ from refundry.operators.frames import derive, summarise
 _DAWN, _DUSK = -(2**31) + 1, 2**31 - 1
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's limit for broadcast joins."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import DoubleType
 
 from refundry.functions.sql import ratio
-from refundry.operators.frames import derive, stack, summarise
+from refundry.operators.frames import derive, from_rows, stack, summarise
 from refundry.operators.joins import lookup
 from refundry.sources.scratch import materialise
 
@@ -34,7 +34,7 @@ def fit_rates(cells: DataFrame, factors: Sequence[str], max_local_cells: int = 5
     rows.sort()
     rates = _newton(rows, factors, sorted(levels)) if rows else []
     fitted = [(*row[: len(factors)], float(rate)) for row, rate in zip(rows, rates, strict=True)]
-    return cells.sparkSession.createDataFrame(fitted, cells.select(*factors).schema.add("rate", DoubleType()))
+    return from_rows(cells.sparkSession, fitted, cells.select(*factors).schema.add("rate", DoubleType()))
 
 
 def _newton(rows: Sequence[Row], factors: Sequence[str], levels: Sequence[tuple]) -> np.ndarray:

@@ -9,6 +9,9 @@ from refundry.operators.frames import derive, side_by_side, summarise
 from refundry.plans.exceptions import replacement_cost
 from refundry.policy import Policy
 
+# The ticket columns behind the business case.
+INPUTS = ("quarter", "has_refund", "refund_amount_norm", "replacement_issued", "ai_replacement_signal", "unit_cost_inr")
+
 ASSUMPTION = "PLANNING ASSUMPTION"
 AVOIDABLE_COST = "avoidable_replacement_cost_per_quarter_inr"
 

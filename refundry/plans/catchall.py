@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from refundry.functions.sql import as_rows, literal, percent, tally, total
 from refundry.operators.frames import derive, summarise
-from refundry.plans.classification import TEXT_COLUMNS
 from refundry.policy import Policy
 
 _NOTE = "A prompt for review, not a finding. Topics are inferred from free text and may be wrong."
@@ -14,10 +13,11 @@ _NOTE = "A prompt for review, not a finding. Topics are inferred from free text
 
 def over_cap(refunds: DataFrame, policy: Policy) -> DataFrame:
     """Catch-all refunds strictly above the goodwill cap."""
-    return refunds.where(f"{_is_catchall(policy)} AND {_above_cap(policy)}")
+    return refunds.where(f"{is_catchall(policy)} AND {_above_cap(policy)}")
 
 
-def _is_catchall(policy: Policy) -> str:
+def is_catchall(policy: Policy) -> str:
+    """True for rows recorded under exactly the catch-all code."""
     return f"refund_reason_code = {literal(policy.catchall_code)}"
 
 
@@ -25,14 +25,9 @@ def _above_cap(policy: Policy) -> str:
     return f"refund_amount_norm > {literal(policy.goodwill_cap)}"
 
 
-def hide_other_texts(refunds: DataFrame, policy: Policy) -> DataFrame:
-    """Blank the texts of refunds under other codes. No figure here depends on their topic, so none need be read."""
-    return derive(refunds, **{name: f"IF({_is_catchall(policy)}, {name}, NULL)" for name in TEXT_COLUMNS})
-
-
 def by_topic(refunds: DataFrame, policy: Policy) -> DataFrame:
     """Per ``ai_topic``: the value of all refunds, and count and value of catch-all and above-cap ones."""
-    catchall = _is_catchall(policy)
+    catchall = is_catchall(policy)
     excessive = f"{catchall} AND {_above_cap(policy)}"
     return summarise(
         refunds,

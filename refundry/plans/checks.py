@@ -8,10 +8,19 @@ from pyspark.sql import DataFrame
 
 from refundry.functions.sql import TOTAL_TYPE, as_rows, is_in, literal, tally, total
 from refundry.operators.frames import constant_rows, derive, stack, summarise
-from refundry.plans.exceptions import grade_alone
+from refundry.plans import agents, exceptions, reconciliation
 from refundry.plans.tickets import REPLACED
 from refundry.policy import Policy
 
+# The ticket columns behind the results that are tied out, and behind all checks.
+TIE_OUT_INPUTS = (*agents.INPUTS, *reconciliation.BRIDGE_INPUTS)
+INPUTS = (
+    *TIE_OUT_INPUTS,
+    *exceptions.GRADING_INPUTS,
+    *("source_system", "scale_divisor", "retail_price_inr"),
+    *("roster_match", "order_join", "order_cust_mismatch", "order_sku_mismatch", "family", "care_plus"),
+)
+
 # The tie-outs that compare the run with the second opinion.
 RECOMPUTATION_CHECKS = ("unique_ids", "canon_count", "canon_total", "raw_total", "monthly_totals")
 _TIE_OUT_CHECKS = (*RECOMPUTATION_CHECKS, "bridge_closes", "reason_value", "agent_month_value", "agent_month_count")
@@ -75,7 +84,7 @@ def domain_checks(tickets: DataFrame, policy: Policy) -> DataFrame:
             f"refund_amount_norm <= 0 OR NOT {REPLACED}", among="has_refund AND exception_class = 'confirmed'"
         ),
     }
-    return _counted(grade_alone(tickets), checks)
+    return _counted(exceptions.grade_alone(tickets), checks)
 
 
 def lookup_checks(canonical: DataFrame) -> DataFrame:

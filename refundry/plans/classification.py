@@ -12,6 +12,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from refundry.functions.cues import matches
 from refundry.functions.sql import first_match, literal, recode
 from refundry.functions.text import normalise, says_nothing
 from refundry.operators.frames import derive, derive_once
@@ -63,8 +64,7 @@ class Rule:
 
     def hits(self, normalised_text: str) -> str:
         """True when the pattern matches anywhere in the text, ignoring case."""
-        flags = "(?i)" if self.pattern.isascii() else "(?iu)"
-        return f"{normalised_text} RLIKE {literal(flags + self.pattern)}"
+        return matches(normalised_text, self.pattern)
 
     @property
     def codes(self) -> str:
@@ -151,10 +151,15 @@ def classify(refunds: DataFrame, classifier: TextClassifier, policy: Policy) ->
     )
 
 
+def show_text_only(tickets: DataFrame, condition: str) -> DataFrame:
+    """Blank the message and note of rows that fail a condition, so that no time is spent on reading them."""
+    return derive(tickets, **{name: f"IF({condition}, {name}, NULL)" for name in tickets.columns if name in TEXT_COLUMNS})
+
+
 def classify_refunds_among(tickets: DataFrame, classifier: TextClassifier, policy: Policy) -> DataFrame:
     """Classify the refunds and leave null on other tickets, in one pass. The classifier sees no other text."""
     aside = {f"_own_{name}": name for name in TEXT_COLUMNS}
-    shown = derive(tickets, **aside, **{name: f"IF(has_refund, {name}, NULL)" for name in TEXT_COLUMNS})
+    shown = show_text_only(derive(tickets, **aside), "has_refund")
     restored = derive(
         classify(shown, classifier, policy),
         **{name: hidden for hidden, name in aside.items()},

@@ -75,7 +75,7 @@ _CROSS_TICKET_CASE = _Case(
     5,
     "ambiguous",
     "_partner IS NOT NULL",
-    """IF(order_join = 'fallback_cust_sku',
+    """IF(order_inferred,
           'cross-ticket/order evidence (order inferred from customer+SKU)',
           'cross-ticket/order evidence (order_id quoted on ticket)')""",
     "Replacement on a related ticket",
@@ -83,7 +83,7 @@ _CROSS_TICKET_CASE = _Case(
 )
 _CASES = (*_OWN_CASES, _CROSS_TICKET_CASE)
 
-GRADING_INPUTS = ("ticket_id", "has_refund", "replacement_issued", "order_id", "order_join", "ai_replacement_signal")
+GRADING_INPUTS = ("ticket_id", "has_refund", "replacement_issued", "order_id", "order_inferred", "ai_replacement_signal")
 GRADE_COLUMNS = ("case_no", "exception_class", "evidence_source", "cross_ticket_partner")
 
 CONFIDENCE = recode("exception_class", {grade: grade.capitalize() for grade in FLAGGED_CLASSES})

@@ -18,6 +18,9 @@ Lookup = Literal["order_id", "order", "product", "customer", "agent"]
 ORDER_OUTCOMES = ("order_id", "order_id_not_found", "fallback_cust_sku", "unmatched")
 ROSTER_OUTCOMES = ("in_window", "outside_window", "agent_not_in_roster")
 
+# The ticket columns that the lookups join on, besides the creation time.
+KEY_COLUMNS = ("order_id", "customer_id", "product_sku", "agent_id")
+
 ORDER_COLUMNS = (
     "order_id",
     "order_join",
@@ -40,8 +43,8 @@ ORDER_BASIS = recode("order_join", {"order_id": "quoted on ticket", "fallback_cu
 def providing(columns: Iterable[str]) -> list[Lookup]:
     """The lookups, in order, that it takes to have these columns of the canonical fact."""
     provided: dict[Lookup, Sequence[str]] = {
-        "order_id": ORDER_COLUMNS,
-        "order": ORDER_COLUMNS,
+        "order_id": (*ORDER_COLUMNS, "order_inferred"),
+        "order": [name for name in ORDER_COLUMNS if name != "order_id"],
         "customer": CUSTOMER_COLUMNS,
         "agent": ROSTER_COLUMNS,
         "product": PRODUCT_COLUMNS,
@@ -53,9 +56,8 @@ def providing(columns: Iterable[str]) -> list[Lookup]:
 def infer_orders(tickets: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Fill a missing ``order_id`` with the customer's latest order of the product up to the ticket's day.
 
-    Adds ``order_join``; a quoted id counts as ``order_id`` until ``add_order_details`` has looked for it.
-    ``lines`` are raw export lines that include those of the tickets. Taking the questions from them costs
-    a narrow scan instead of a second deduplication.
+    Adds ``order_inferred``. ``lines`` are raw export lines that include those of the tickets: taking the
+    questions from them costs a narrow scan instead of a second deduplication.
     """
     keys = ["customer_id", "product_sku"]
     answers = latest_as_of(
@@ -69,21 +71,22 @@ def infer_orders(tickets: DataFrame, orders: DataFrame, lines: DataFrame) -> Dat
     return derive(
         lookup(asking, answers, [*keys, "_day"], scatter_by="ticket_id"),
         order_id="coalesce(order_id, _inferred)",
-        order_join="""CASE WHEN order_id IS NOT NULL THEN 'order_id'
-                           WHEN _inferred IS NOT NULL THEN 'fallback_cust_sku'
-                           ELSE 'unmatched' END""",
+        order_inferred="_inferred IS NOT NULL",
     ).drop("_day", "_inferred")
 
 
 def add_order_details(tickets: DataFrame, orders: DataFrame) -> DataFrame:
     """After ``infer_orders``: add the order's columns, and flag quoted orders that are unknown or do not fit."""
     details = orders.withColumnsRenamed({"customer_id": "_buyer", "sku": "_bought", "channel": "order_channel"})
-    quoted = "order_join = 'order_id'"
+    quoted_and_found = "NOT order_inferred AND _found IS NOT NULL"
     return derive(
         lookup(tickets, derive(details, _found="true"), ["order_id"], scatter_by="ticket_id"),
-        order_join=f"IF({quoted} AND _found IS NULL, 'order_id_not_found', order_join)",
-        order_cust_mismatch=f"{quoted} AND _found IS NOT NULL AND (_buyer = customer_id) IS NOT TRUE",
-        order_sku_mismatch=f"{quoted} AND _found IS NOT NULL AND (_bought = product_sku) IS NOT TRUE",
+        order_join="""CASE WHEN order_inferred THEN 'fallback_cust_sku'
+                           WHEN order_id IS NULL THEN 'unmatched'
+                           WHEN _found THEN 'order_id'
+                           ELSE 'order_id_not_found' END""",
+        order_cust_mismatch=f"{quoted_and_found} AND (_buyer = customer_id) IS NOT TRUE",
+        order_sku_mismatch=f"{quoted_and_found} AND (_bought = product_sku) IS NOT TRUE",
     ).drop("_buyer", "_bought", "_found")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
-from refundry.functions.masking import mask_emails, mask_phones, mask_tokens, name_tokens, pseudonym
+from refundry.functions.masking import mask_emails, mask_name, mask_phones, mask_tokens, name_tokens, pseudonym
 from refundry.functions.sql import as_rows, literal, tally
 from refundry.functions.text import SPACE
 from refundry.operators.dictionary import candidate_phrases
@@ -81,9 +81,9 @@ def redact(tickets: DataFrame, customers: DataFrame, roster: DataFrame) -> DataF
     Null text becomes empty. All columns of ``tickets`` are stored once, so pass only those needed.
     """
     names = customers.selectExpr("customer_id", "name AS _name")
-    named = derive(lookup(tickets, names, ["customer_id"], scatter_by="ticket_id"), _own=name_tokens("_name"))
-    texts = derive(named, **{text: mask_tokens(f"coalesce({text}, '')", "_own", "[CUSTOMER]") for text in TEXT_COLUMNS})
-    texts = materialise(texts.drop("_name", "_own"))
+    named = lookup(tickets, names, ["customer_id"], scatter_by="ticket_id")
+    texts = derive(named, **{text: mask_name(f"coalesce({text}, '')", "_name", "[CUSTOMER]") for text in TEXT_COLUMNS})
+    texts = materialise(texts.drop("_name"))
 
     whole_text = f"concat_ws(' ', {', '.join(TEXT_COLUMNS)})"
     texts = lookup(texts, candidate_phrases(texts, "ticket_id", whole_text, agent_name_tokens(roster)), ["ticket_id"])

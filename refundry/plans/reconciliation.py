@@ -12,6 +12,10 @@ from refundry.operators.frames import constant_rows, derive, stack, summarise
 from refundry.plans import tickets as ticket_plans
 from refundry.policy import Policy
 
+# The ticket columns that the bridge and the ledger read.
+BRIDGE_INPUTS = ("quarter", "has_refund", "refund_amount_raw", "refund_amount_norm")
+LEDGER_INPUTS = (*BRIDGE_INPUTS, "source_system", "month", "refund_reason_code", "agent_id")
+
 AGENT_SECTION = "G_agent_canonical"
 
 # The ledger's splits of the canonical total, by the column that each one groups on.

@@ -10,6 +10,7 @@ from refundry.operators.dedupe import all_but_first, keep_first
 from refundry.operators.frames import derive, summarise
 from refundry.operators.joins import lookup
 from refundry.policy import Policy
+from refundry.sources.scratch import materialise
 
 TIME_COLUMNS = ("created_at", "first_response_at", "resolved_at")
 _PARSERS = {**dict.fromkeys(TIME_COLUMNS, parse_time), "transfers": parse_whole, "csat_score": parse_whole}
@@ -21,6 +22,7 @@ CORE_COLUMNS = (*IDENTITY_COLUMNS, "created_at", "status", "refund_amount_inr",
 # Conditions on raw export lines.
 HAS_AMOUNT = "refund_amount_inr IS NOT NULL"
 REPLACED = "replacement_issued <=> 'Y'"
+HAS_REMEDY = f"{HAS_AMOUNT} OR {REPLACED}"
 
 # An aggregate over a ticket's copies: it was re-imported if they come from more than one system.
 REIMPORTED = "min(source_system) != max(source_system)"
@@ -83,7 +85,8 @@ def refunds(export: DataFrame, policy: Policy) -> DataFrame:
 def copies(export: DataFrame) -> DataFrame:
     """All raw lines of the tickets that were exported more than once, with ``in_reimport_pair``."""
     per_ticket = summarise(export, ["xxhash64(ticket_id)", "ticket_id"], lines="count(*)", in_reimport_pair=REIMPORTED)
-    repeated = per_ticket.where("lines > 1").select("ticket_id", "in_reimport_pair")
+    # Stored first, so that Spark knows how many there are before it decides whether to shuffle the whole export.
+    repeated = materialise(per_ticket.where("lines > 1").select("ticket_id", "in_reimport_pair"))
     return lookup(export, repeated, ["ticket_id"], how="inner")
 
 

@@ -12,11 +12,13 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-# The plans leave join strategies, partition counts and hot join keys to adaptive execution.
 SETTINGS = {
+    # The plans leave join strategies, partition counts and hot join keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One audit compiles more stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from refundry.functions.sql import is_in
+from refundry.functions.sql import literal, null_if_in
 from refundry.sources.csv_text import BYTE_ORDER_MARK, NULL_WORDS
 from refundry.sources.schemas import declare
 
@@ -20,6 +20,8 @@ _RECORDS_PER_FILE = 500_000
 # Unless its null marker is some other text, Spark reads a quoted empty field as null too.
 _UNUSED_NULL_MARKER = "\0never written\0"
 
+_ALL_BUT_SEPARATORS = '"[^"]*"?|[^",]+'
+
 
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Write a folder of UTF-8 CSV files with headers, and return the rows as they are stored.
@@ -53,16 +55,18 @@ def read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
 def read_text_columns(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of a CSV file, or of a folder of files with one layout, as untrimmed text.
 
-    Columns bind by header name. Absent ones are null, as are the usual words for a missing value.
+    Columns bind by header name. Absent ones are null, as are the usual words for a missing value and the
+    end of a short record. A record that is too long is an error, because its fields have probably shifted.
     """
     header, line_ending = read_header(spark, path)
     if not set(header) & set(columns):
         raise ValueError(f"{path} has no header that names any of {', '.join(columns)}")
-    cells = (
-        f"IF({is_in(name, NULL_WORDS)}, NULL, {name}) AS {name}" if name in header else f"CAST(NULL AS STRING) AS {name}"
-        for name in columns
-    )
-    return _reader(spark, declare(*header), line_ending).csv(path).selectExpr(*cells)
+    records = _reader(spark, declare(*header, "_misfit"), line_ending).csv(path, columnNameOfCorruptRecord="_misfit")
+    separators = f"length(regexp_replace(_misfit, {literal(_ALL_BUT_SEPARATORS)}, ''))"
+    too_long = f"_misfit IS NOT NULL AND (`{header[-1]}` IS NOT NULL OR {separators} >= {len(header)})"
+    complaint = f"raise_error({literal(f'a record in {path} has more fields than the header')})"
+    cells = (f"{null_if_in(name, NULL_WORDS) if name in header else 'string(NULL)'} AS {name}" for name in columns)
+    return records.where(f"IF({too_long}, {complaint}, true)").selectExpr(*cells)
 
 
 def _reader(spark: SparkSession, schema: StructType | str, line_ending: str):

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from refundry.functions.sql import is_in, literal
+from refundry.functions.sql import literal, null_if_in
 from refundry.operators.frames import derive
 
 # What exporting tools write for a missing value.
@@ -22,13 +22,11 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def _fields(record: str) -> str:
-    return f"regexp_extract_all(concat({record}, ','), {literal(f'({_FIELD}),')}, 1)"
-
-
-def _unquote(field: str) -> str:
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF(startswith({field}, '"') AND endswith({field}, '"'), {inner}, {field})"""
+def _cells(record: str) -> str:
+    """The values of a record, without their quotes."""
+    fields = f"regexp_extract_all(concat({record}, ','), {literal(f'({_FIELD}),')}, 1)"
+    inner = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
+    return f"""transform({fields}, field -> IF(startswith(field, '"') AND endswith(field, '"'), {inner}, field))"""
 
 
 def read_records(files: DataFrame, columns: Sequence[str], null_words: Sequence[str] = NULL_WORDS) -> DataFrame:
@@ -41,17 +39,18 @@ def read_records(files: DataFrame, columns: Sequence[str], null_words: Sequence[
     carried = [name for name in files.columns if name != "file_text"]
     body = f"IF(startswith(file_text, {literal(BYTE_ORDER_MARK)}), substring(file_text, 2), file_text)"
     split = files.selectExpr(*carried, f"regexp_extract_all({body}, {literal(_RECORD)}, 0) AS records")
-    headed = derive(split, header=f"transform({_fields('get(records, 0)')}, field -> {_unquote('field')})")
+    headed = derive(split, header=_cells("get(records, 0)"))
     positions = ", ".join(f"CAST(array_position(header, {literal(name)}) - 1 AS INT)" for name in columns)
     layouts = headed.selectExpr(*carried, "records", "size(header) AS width", f"array({positions}) AS positions")
     # The outer form keeps Catalyst from splitting every file a second time just to test for emptiness.
     records = layouts.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)")
-    fields = derive(records.where("record_no > 0"), fields=_fields("record"))
-    cells = fields.selectExpr(
-        *carried,
-        "CAST(record_no AS BIGINT) AS record_no",
-        *(f"IF(size(fields) > width, NULL, get(fields, positions[{i}])) AS `{name}`" for i, name in enumerate(columns)),
-        "size(fields) > width AS malformed",
+    # Most records have no quotes, and splitting those is much cheaper than matching them field by field.
+    cells = f"""IF(contains(record, '"'), {_cells('record')}, split(record, ','))"""
+    cell = null_if_in("get(cells, position)", null_words) if null_words else "get(cells, position)"
+    bound = derive(
+        derive(records.where("record_no > 0"), cells=cells),
+        malformed="size(cells) > width",
+        bound=f"IF(size(cells) > width, NULL, transform(positions, position -> {cell}))",
     )
-    missing = [*null_words, *(f'"{word}"' for word in null_words)]
-    return derive(cells, **{name: f"IF({is_in(f'`{name}`', missing)}, NULL, {_unquote(f'`{name}`')})" for name in columns})
+    values = (f"bound[{index}] AS {name}" for index, name in enumerate(columns))
+    return bound.selectExpr(*carried, "CAST(record_no AS BIGINT) AS record_no", *values, "malformed")

@@ -7,9 +7,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.functions.sql import literal
-from refundry.operators.frames import derive
+from refundry.operators.frames import derive, from_rows
 from refundry.sources.csv_text import read_records
-from refundry.sources.schemas import SHEET_COLUMNS
+from refundry.sources.schemas import SHEET_COLUMNS, declare
 
 # What the prediction column was called on earlier review sheets.
 OLDER_PREDICTION_NAMES = ("prediction", "ai_or_rule_prediction")
@@ -31,7 +31,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     place = [f"{drop_id} AS drop_id", "substring_index(path, '/', -1) AS file_name"]
     filled = found.selectExpr(*place, "CAST(content AS STRING) AS file_text")
     # Spark lists empty files but yields no row for them, and an empty file is a finding.
-    listed = spark.createDataFrame([(unquote(path),) for path in found.inputFiles()], "path string")
+    listed = from_rows(spark, [[unquote(path)] for path in found.inputFiles()], declare("path"))
     empty = listed.selectExpr(*place).join(filled, ["drop_id", "file_name"], "left_anti")
     return filled.unionByName(derive(empty, file_text="''"))
 

@@ -107,6 +107,20 @@ SCHEMAS = {
     "file_manifest": declare(("drop_id", LongType()), "entry"),
 }
 
+# Columns that the jobs rely on never being null.
+REQUIRED_COLUMNS = {
+    "ticket_export": ("ticket_id", "source_system"),
+    "shop_orders": ("order_id", "order_date"),
+    "shop_customers": ("customer_id",),
+    "products": ("sku",),
+    "agent_roster": ("agent_id", "from_date", "tier"),
+    "text_rules": ("rule_order", "rule_set", "rule_label", "cue_pattern"),
+    "review_labels": ("review_line", "sheet_id"),
+    "sample_labels": ("sample_name",),
+    "landed_files": ("drop_id", "file_name"),
+    "file_manifest": ("drop_id",),
+}
+
 # The five source tables, and the name of each one's file in a CSV delivery.
 DELIVERY_FILES = {
     "ticket_export": "tickets.csv",

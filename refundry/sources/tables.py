@@ -7,14 +7,14 @@ from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DateType, StringType, StructField
+from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField
 
 from refundry.functions.parsing import parse_date
 from refundry.functions.sql import literal
-from refundry.operators.frames import derive
+from refundry.operators.frames import derive, from_rows
 from refundry.sources import files
 from refundry.sources.csv_files import read_text_columns
-from refundry.sources.schemas import DELIVERY_FILES, SCHEMAS
+from refundry.sources.schemas import DELIVERY_FILES, REQUIRED_COLUMNS, SCHEMAS, declare
 from refundry.sources.scratch import materialise
 
 # Columns that record file order. A CSV delivery does not carry them, so its lines are numbered on reading.
@@ -79,7 +79,7 @@ class Tables:
 def _number_lines(text: DataFrame, column: str) -> DataFrame:
     """Fill ``column`` with numbers that rise by file path and, within a file, by line."""
     paths = sorted(unquote(path.partition(":")[2]).lstrip("/") for path in text.inputFiles())
-    file_numbers = text.sparkSession.createDataFrame(list(enumerate(paths)), "_file_no long, _file string")
+    file_numbers = from_rows(text.sparkSession, enumerate(paths), declare(("_file_no", LongType()), "_file"))
     placed = derive(
         text,
         _file="url_decode(replace(regexp_replace(input_file_name(), '^[^:]*:/*', ''), '+', '%2B'))",
@@ -90,15 +90,16 @@ def _number_lines(text: DataFrame, column: str) -> DataFrame:
 
 
 def _typed(table: str, field: StructField) -> str:
-    """Cast a CSV cell to its declared type. Unlike ticket text, an unreadable lookup value stops the run."""
+    """Cast a CSV cell to its declared type. A missing required value or an unreadable one stops the run."""
+    cell, place = field.name, f"{table}.{field.name}"
     match field.dataType:
-        case StringType():
-            return field.name
         case ArrayType():
-            return f"coalesce(split({field.name}, '[|]'), array())"
+            return f"coalesce(split({cell}, '[|]'), array())"
         case DateType():
-            value = parse_date(field.name)
+            value = parse_date(cell)
         case _:
-            value = f"try_cast({field.name} AS {field.dataType.simpleString()})"
-    problem = f"raise_error(concat({literal(f'unreadable {table}.{field.name}: ')}, {field.name}))"
-    return f"IF({field.name} IS NULL, NULL, coalesce({value}, {problem}))"
+            value = f"try_cast({cell} AS {field.dataType.simpleString()})"
+    missing = f"raise_error('{place} is missing on some line')" if cell in REQUIRED_COLUMNS[table] else "NULL"
+    if isinstance(field.dataType, StringType):
+        return f"coalesce({cell}, {missing})"
+    return f"IF({cell} IS NULL, {missing}, coalesce({value}, raise_error(concat('unreadable {place}: ', {cell}))))"

@@ -15,7 +15,7 @@ from refundry.desk import Desk
 from refundry.functions.sql import as_rows, total
 from refundry.operators.frames import derive, stack, summarise
 from refundry.operators.joins import lookup
-from refundry.plans import exceptions, lookups, tickets
+from refundry.plans import classification, exceptions, lookups, tickets
 from refundry.sources.scratch import materialise
 from refundry.sources.stored_table import REMOVED, StoredTable
 from refundry.streaming import arrivals
@@ -111,7 +111,7 @@ class LiveExceptions(LiveResult):
 
     inputs = ("customer_id", "order_id", "product_sku", "replacement_issued", "agent_notes")
     stored = """has_refund BOOLEAN, refund_amount_norm DECIMAL(18,2), replacement_issued STRING,
-                ai_replacement_signal STRING, order_id STRING, order_join STRING, former_order_id STRING"""
+                ai_replacement_signal STRING, order_id STRING, order_inferred BOOLEAN, former_order_id STRING"""
 
     def __init__(self, desk: Desk, state_dir: str) -> None:
         super().__init__(desk, state_dir)
@@ -128,8 +128,9 @@ class LiveExceptions(LiveResult):
         return self.queue.read()
 
     def _describe(self, winners: DataFrame, lines: DataFrame) -> DataFrame:
-        with_orders = lookups.infer_orders(winners, self.desk.tables["shop_orders"], lines)
-        return derive(self.desk.with_signals(with_orders), former_order_id="displaced.order_id")
+        read = self.desk.classifier.add_signals(classification.show_text_only(winners, "has_refund"))
+        with_orders = lookups.infer_orders(read, self.desk.tables["shop_orders"], lines)
+        return derive(with_orders, former_order_id="displaced.order_id")
 
     def _affected(self, changed: DataFrame) -> DataFrame:
         orders = changed.selectExpr("explode(array(order_id, former_order_id)) AS order_id")

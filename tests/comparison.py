@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import duckdb
-from pyspark.sql import DataFrame
 
 from refundry.jobs import statements
 from refundry.sources.schemas import SCHEMAS
@@ -30,11 +29,17 @@ class StatedResults:
         table = self.table(name)
         return [dict(zip(table.columns, row, strict=True)) for row in table.fetchall()]
 
-    def assert_equal(self, name: str, frame: DataFrame) -> None:
+    def column_types(self, name: str) -> list[tuple[str, str]]:
         table = self.table(name)
         types = [_SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in table.types]
-        assert frame.dtypes == list(zip(table.columns, types, strict=True))
-        assert_same_rows(frame.collect(), table.fetchall())
+        return list(zip(table.columns, types, strict=True))
+
+    def schema(self, name: str) -> str:
+        return ", ".join(f"{column} {kind}" for column, kind in self.column_types(name))
+
+    def assert_equal(self, name: str, column_types: list[tuple[str, str]], rows: list[tuple]) -> None:
+        assert column_types == self.column_types(name)
+        assert_same_rows(rows, self.table(name).fetchall())
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
