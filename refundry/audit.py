@@ -132,7 +132,7 @@ class Audit:
     @_result
     def agent_monthly(self) -> DataFrame:
         """Workload and refunds per agent and month."""
-        return agents.monthly(self.canonical_tickets)
+        return materialise(agents.monthly(self.canonical_tickets))
 
     @_result
     def agent_totals(self) -> DataFrame:
@@ -152,7 +152,7 @@ class Audit:
     @_result
     def exception_register(self) -> DataFrame:
         """The flagged refunds with evidence and cost."""
-        return exceptions.register(self.exception_grades, self.desk.rulebook, self.policy)
+        return materialise(exceptions.register(self.exception_grades, self.desk.rulebook, self.policy))
 
     @_result
     def over_cap_refunds(self) -> DataFrame:
@@ -187,9 +187,8 @@ class Audit:
     @_result
     def key_checks(self) -> DataFrame:
         """Checks of deduplication and ids."""
-        return checks.key_checks(
-            self.desk.export, self.canonical_tickets, self.dropped_duplicates, self.exception_grades, self.policy
-        )
+        dropped = materialise(self.dropped_duplicates.select("ticket_id", "source_system"))
+        return checks.key_checks(self.desk.export, self.canonical_tickets, dropped, self.exception_grades, self.policy)
 
     @_result
     def tie_out_checks(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.desk import Desk
@@ -52,10 +54,19 @@ def canonical_tickets(
     """Store the canonical fact by quarter, and the dropped lines beside it. A repeated lookup key is an error."""
     desk = Desk(spark, data_dir, policy)
     desk.tables.require(DELIVERY_FILES)
-    outputs = Outputs(desk.tables, out_dir)
-    profiling.require_unique_keys(desk.tables)
+    return store_tables(desk, Outputs(desk.tables, out_dir), Desk.canonical)["canonical_tickets"]
+
+
+def store_tables(desk: Desk, outputs: Outputs, build_fact: Callable[[Desk], DataFrame]) -> dict[str, DataFrame]:
+    """Write a fact table and the dropped lines, but only once the lookup keys have proved unique."""
+    preparations = {
+        "keys": lambda: profiling.require_unique_keys(desk.tables),
+        "fact": lambda: build_fact(desk),
+        "dropped": lambda: tickets.dropped(desk.export, desk.policy),
+    }
+    ready = concurrently(outputs.spark, preparations)
     writes = {
-        "canonical": lambda: outputs.table(PROCESSED, "canonical_tickets", desk.canonical(), partition_by=["quarter"]),
-        "dropped": lambda: outputs.table(PROCESSED, "dropped_duplicates", tickets.dropped(desk.export, policy)),
+        "canonical_tickets": lambda: outputs.table(PROCESSED, "canonical_tickets", ready["fact"], ["quarter"]),
+        "dropped_duplicates": lambda: outputs.table(PROCESSED, "dropped_duplicates", ready["dropped"]),
     }
-    return concurrently(spark, writes)["canonical"]
+    return concurrently(outputs.spark, writes)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from refundry.audit import Audit, classified_fact
 from refundry.desk import Desk
 from refundry.functions.sql import literal
-from refundry.jobs import review
+from refundry.jobs import cleaning, review
 from refundry.operators.frames import side_by_side, stack, summarise
-from refundry.plans import business, checks, exceptions, headlines, privacy, profiling, reviews, tickets
+from refundry.plans import business, checks, exceptions, headlines, privacy, reviews
 from refundry.plans.classification import TextClassifier
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.session import concurrently
@@ -20,9 +20,20 @@ from refundry.sources.schemas import DELIVERY_FILES
 
 _AUDIT_INPUTS = (*DELIVERY_FILES, "text_rules")
 
-# Reports that hold names or free text: written whole to the private tier, and anonymised to the public one.
-_PERSONAL_REPORTS = ("agent_monthly", "agent_totals", "exception_register")
-_AGGREGATE_REPORTS = ("reason_summary", "target_sensitivity", "quarterly_bridge", "catchall_review_table")
+# Reports with names or free text are written twice: whole to the private tier, and anonymised to the public one.
+_PERSONAL_REPORTS = ("exception_register", "agent_monthly", "agent_totals")
+_REPORTS = {
+    PRIVATE: _PERSONAL_REPORTS,
+    PUBLIC: (
+        *_PERSONAL_REPORTS,
+        "reason_summary",
+        "reconciliation_ledger",
+        "quarterly_bridge",
+        "target_sensitivity",
+        "catchall_review_table",
+    ),
+    PROCESSED: ("business_case",),
+}
 
 
 def refund_audit_run(
@@ -40,8 +51,7 @@ def refund_audit_run(
     desk = Desk(spark, data_dir, policy, classifier)
     desk.tables.require(_AUDIT_INPUTS)
     outputs = Outputs(desk.tables, out_dir)
-    profiling.require_unique_keys(desk.tables)
-    _publish(_store_tables(desk, outputs), outputs)
+    _publish(Audit(desk, **cleaning.store_tables(desk, outputs, classified_fact)), outputs)
     return stack(
         *(
             summarise(
@@ -56,34 +66,20 @@ def refund_audit_run(
     )
 
 
-def _store_tables(desk: Desk, outputs: Outputs) -> Audit:
-    """Write the canonical fact and the dropped lines. The reports then read these instead of the export."""
-    writes = {
-        "canonical_tickets": lambda: outputs.table(PROCESSED, "canonical_tickets", classified_fact(desk), ["quarter"]),
-        "dropped_duplicates": lambda: outputs.table(PROCESSED, "dropped_duplicates", tickets.dropped(desk.export, desk.policy)),
-    }
-    return Audit(desk, **concurrently(outputs.spark, writes))
-
-
 def _publish(audit: Audit, outputs: Outputs) -> None:
-    policy = audit.policy
-
-    def personal(name: str) -> None:
-        report = exceptions.by_urgency(audit[name]) if name == "exception_register" else audit[name]
-        outputs.report(PUBLIC, name, privacy.anonymise(outputs.report(PRIVATE, name, report), policy))
-
-    def aggregate(name: str) -> None:
-        outputs.report(PUBLIC, name, audit[name])
-
-    def ledger() -> None:
-        outputs.report(PUBLIC, "reconciliation_ledger", privacy.anonymise_ledger(audit.reconciliation_ledger, policy))
-
-    def case() -> None:
-        outputs.document(PROCESSED, "business_case", business.with_window(audit.business_case, policy))
-
-    writes = {name: partial(personal, name) for name in _PERSONAL_REPORTS}
-    writes |= {name: partial(aggregate, name) for name in _AGGREGATE_REPORTS}
-    concurrently(outputs.spark, {**writes, "reconciliation_ledger": ledger, "business_case": case})
+    """Write all reports side by side. They read the stored fact, not the export."""
+
+    def write(tier: str, name: str) -> DataFrame:
+        result = audit[name]
+        if name == "business_case":
+            return outputs.document(tier, name, business.with_window(result, audit.policy))
+        if tier == PUBLIC:
+            hide = privacy.anonymise_ledger if name == "reconciliation_ledger" else privacy.anonymise
+            return outputs.report(tier, name, hide(result, audit.policy))
+        return outputs.report(tier, name, exceptions.by_urgency(result) if name == "exception_register" else result)
+
+    reports = [(tier, name) for tier, names in _REPORTS.items() for name in names]
+    concurrently(outputs.spark, {report: partial(write, *report) for report in reports})
 
 
 def validation_report(

@@ -41,9 +41,15 @@ def keep_first_joined(frame: DataFrame, key: str, order: Sequence[str], per_key:
 def all_but_first(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The rows that ``keep_first`` leaves out, exact repeats of the kept row included.
 
-    Rows first compete within their input partition. Only the winners of those heats meet in the final;
-    the losers stay spread over the partitions they came from.
+    A key's rows are dealt into heats by their order values and, since exact repeats differ in nothing else,
+    by their input partition. Only the heats' winners meet in the final; the losers stay spread out.
     """
-    heats = derive(derive(frame, _heat="spark_partition_id()"), _place=_rank([_key_hash(key), key, "_heat"], order))
-    final = derive(heats, _final_place=_rank([_key_hash(key), key, "IF(_place = 1, -1, _heat)"], order))
+
+    def place(group: str) -> str:
+        # Hashing the group with the key keeps Spark from reusing an earlier partitioning by key alone.
+        return _rank([f"xxhash64({key}, {group})", key, group], order)
+
+    heats = 8 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = derive(frame, _heat=f"pmod(xxhash64(spark_partition_id(), {', '.join(order)}), {heats})")
+    final = derive(derive(dealt, _place=place("_heat")), _final_place=place("IF(_place = 1, -1L, _heat)"))
     return final.where("_place > 1 OR _final_place > 1").drop("_heat", "_place", "_final_place")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from refundry.functions.parsing import parse_time
 from refundry.functions.sql import recode
-from refundry.operators.frames import derive
+from refundry.operators.frames import derive, stack
 from refundry.operators.joins import latest_as_of, lookup, lookup_effective
 
 # ``order_id`` infers missing order ids, and ``order`` then adds the details of the quoted or inferred order.
@@ -53,6 +53,13 @@ def providing(columns: Iterable[str]) -> list[Lookup]:
     return [name for name, added in provided.items() if wanted.intersection(added)]
 
 
+def orders_concerning(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The orders that some raw export lines quote, or from which their missing order could be inferred."""
+    asking = lines.where("order_id IS NULL").selectExpr("customer_id", "product_sku AS sku")
+    wanted = (lines.select("order_id"), asking)
+    return stack(*(lookup(orders, keys.distinct(), keys.columns, how="left_semi") for keys in wanted)).distinct()
+
+
 def infer_orders(tickets: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Fill a missing ``order_id`` with the customer's latest order of the product up to the ticket's day.
 

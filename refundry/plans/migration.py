@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from refundry.functions.parsing import parse_amount
 from refundry.functions.sql import as_rows, is_in, literal, ratio
 from refundry.functions.text import quoted_amounts
-from refundry.operators.dedupe import all_but_first, keep_first
+from refundry.operators.dedupe import keep_first
 from refundry.operators.frames import derive, derive_once, side_by_side, stack, summarise
 from refundry.operators.joins import lookup
 from refundry.operators.medians import exact_medians, value_counts
@@ -85,14 +85,15 @@ def copy_differences(export: DataFrame, policy: Policy) -> DataFrame:
     raw_fields = [name for name in TICKET_COLUMNS if name not in tickets.IDENTITY_COLUMNS]
     fields = [*raw_fields, "refund_amount_norm"]
     with_amounts = derive(tickets.copies(export), refund_amount_raw=parse_amount("refund_amount_inr"))
-    copies = materialise(tickets.in_rupees(with_amounts, policy).selectExpr(*tickets.IDENTITY_COLUMNS, *fields))
-    order = tickets.preference(policy)
-    winners = keep_first(copies, "ticket_id", order).selectExpr("ticket_id", "struct(*) AS kept")
+    columns = [*tickets.IDENTITY_COLUMNS, *fields]
+    distinct = materialise(summarise(tickets.in_rupees(with_amounts, policy), columns, repeats="count(*)"))
+    winners = keep_first(distinct, "ticket_id", tickets.preference(policy)).selectExpr("ticket_id", "struct(*) AS kept")
+    paired = derive(lookup(distinct, winners, ["ticket_id"]), dropped="repeats - IF(export_seq = kept.export_seq, 1, 0)")
     counts = summarise(
-        lookup(all_but_first(copies, "ticket_id", order), winners, ["ticket_id"]),
+        paired.where("dropped > 0"),
         ["IF(source_system = kept.source_system, 'same_source', 'cross_source') AS pair_kind"],
-        pairs="count(*)",
-        **{f"{name}_differs": f"count_if(NOT {name} <=> kept.{name})" for name in fields},
+        pairs="sum(dropped)",
+        **{f"{name}_differs": f"sum(IF({name} <=> kept.{name}, 0, dropped))" for name in fields},
     )
     rows = [[literal(name), "pairs", f"{name}_differs"] for name in fields]
     return counts.selectExpr("pair_kind", as_rows(["field_name", "pairs", "differing"], rows))

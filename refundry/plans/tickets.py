@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from refundry.functions.parsing import month_label, parse_amount, parse_time, parse_whole, quarter_label
 from refundry.functions.sql import AMOUNT_TYPE, is_in, literal
 from refundry.operators.dedupe import all_but_first, keep_first
-from refundry.operators.frames import derive, summarise
+from refundry.operators.frames import derive, sort_by, summarise
 from refundry.operators.joins import lookup
 from refundry.policy import Policy
 from refundry.sources.scratch import materialise
@@ -27,6 +27,10 @@ HAS_REMEDY = f"{HAS_AMOUNT} OR {REPLACED}"
 # An aggregate over a ticket's copies: it was re-imported if they come from more than one system.
 REIMPORTED = "min(source_system) != max(source_system)"
 
+# Tickets with this many lines bypass joins. Any beyond the largest thousand hold under 0.1% of the export each.
+_HOT_TICKET_LINES = 10_000
+_MAX_HOT_TICKETS = 1_000
+
 
 def preference(policy: Policy) -> list[str]:
     """The order of a ticket's copies: the preferred system's first, then as exported."""
@@ -83,11 +87,18 @@ def refunds(export: DataFrame, policy: Policy) -> DataFrame:
 
 
 def copies(export: DataFrame) -> DataFrame:
-    """All raw lines of the tickets that were exported more than once, with ``in_reimport_pair``."""
+    """All raw lines of the tickets that were exported more than once, with ``in_reimport_pair``.
+
+    The most repeated tickets are picked out by a filter instead of the join. Adaptive execution would not
+    split them reliably: it looks at bytes, and identical lines compress to almost none.
+    """
     per_ticket = summarise(export, ["xxhash64(ticket_id)", "ticket_id"], lines="count(*)", in_reimport_pair=REIMPORTED)
-    # Stored first, so that Spark knows how many there are before it decides whether to shuffle the whole export.
-    repeated = materialise(per_ticket.where("lines > 1").select("ticket_id", "in_reimport_pair"))
-    return lookup(export, repeated, ["ticket_id"], how="inner")
+    repeated = materialise(per_ticket.where("lines > 1").select("ticket_id", "in_reimport_pair", "lines"))
+    hot = sort_by(repeated.where(f"lines >= {_HOT_TICKET_LINES}"), "-lines").take(_MAX_HOT_TICKETS)
+    is_hot = is_in("ticket_id", [row.ticket_id for row in hot])
+    hot_reimport = is_in("ticket_id", [row.ticket_id for row in hot if row.in_reimport_pair])
+    joined = lookup(export.where(f"NOT {is_hot}"), repeated.drop("lines"), ["ticket_id"], how="inner")
+    return joined.unionByName(derive(export.where(is_hot), in_reimport_pair=hot_reimport))
 
 
 def dropped(export: DataFrame, policy: Policy) -> DataFrame:

@@ -6,24 +6,26 @@ import itertools
 import uuid
 from collections.abc import Iterable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves ``path``, and the fully qualified Hadoop path."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return file_system, file_system.makeQualified(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a small folder; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -31,7 +33,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -41,7 +43,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, replacing an earlier one."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(bytearray(text, "utf-8"))
@@ -51,7 +53,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def create_atomically(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     write_text(spark, draft.toString(), text)
     if file_system.exists(location) or not file_system.rename(draft, location):
@@ -62,7 +64,7 @@ def require_apart(spark: SparkSession, outputs: Iterable[str], inputs: Iterable[
     """Refuse an output folder that is, contains or lies inside an input, since writing replaces what is there."""
 
     def qualified(paths: Iterable[str]) -> list[str]:
-        return [_resolve(spark, path)[1].toString().rstrip("/") + "/" for path in paths]
+        return [resolve(spark, path)[1].toString().rstrip("/") + "/" for path in paths]
 
     for target, source in itertools.product(qualified(outputs), qualified(inputs)):
         if source.startswith(target) or target.startswith(source):

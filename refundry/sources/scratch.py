@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from refundry.sources import files
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under ``spark.checkpoint.dir`` that nothing has used yet."""
@@ -17,11 +21,33 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="refundry-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/refundry-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/refundry/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialise(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and read it back: its lineage is cut and its size is known to the planner."""
+    """Compute a frame once and read it back: its lineage is cut and its size is known to the planner.
+
+    The new folder that holds it is removed when the application ends.
+    """
     path = new_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    stored = _store(frame, path)
+    file_system, own_folder = files.resolve(frame.sparkSession, path)
+    file_system.deleteOnExit(own_folder)
+    return stored
+
+
+@contextmanager
+def materialised(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialise``, but the new folder is removed when the block ends. Meant for endless streams."""
+    path = new_folder(frame.sparkSession, "table")
+    stored = _store(frame, path)
+    file_system, own_folder = files.resolve(frame.sparkSession, path)
+    try:
+        yield stored
+    finally:
+        file_system.delete(own_folder, True)
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path, mode="errorifexists")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

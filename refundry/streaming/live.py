@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from refundry.desk import Desk
 from refundry.functions.sql import as_rows, total
 from refundry.operators.frames import derive, stack, summarise
-from refundry.operators.joins import lookup
+from refundry.operators.joins import fits_broadcast, lookup
 from refundry.plans import classification, exceptions, lookups, tickets
-from refundry.sources.scratch import materialise
+from refundry.sources.scratch import materialised
 from refundry.sources.stored_table import REMOVED, StoredTable
 from refundry.streaming import arrivals
 
@@ -57,6 +57,13 @@ class LiveResult(ABC):
         contest = lookup(tickets.kept(lines, self.desk.policy), rivals, ["ticket_id"])
         return contest.where(f"displaced_rank IS NULL OR {rank} < displaced_rank")
 
+    def _orders_for(self, lines: DataFrame) -> DataFrame:
+        """The orders that a batch may need. Narrowing them first spares a small batch the shuffle of all orders."""
+        orders = self.desk.tables["shop_orders"]
+        if fits_broadcast(orders) or not fits_broadcast(lines.select("order_id", "customer_id", "product_sku")):
+            return orders
+        return lookups.orders_concerning(orders, lines)
+
     def _table(self, name: str, schema: str, key: str | None = None) -> StoredTable:
         return StoredTable(self.desk.tables.spark, f"{self.state_dir}/{name}", schema, key)
 
@@ -72,7 +79,9 @@ class LiveTickets(LiveResult):
         return self.best_copies.read()
 
     def _describe(self, winners: DataFrame, lines: DataFrame) -> DataFrame:
-        return self.desk.enrich(lookups.infer_orders(winners, self.desk.tables["shop_orders"], lines), "order", "agent")
+        orders = self._orders_for(lines)
+        with_orders = lookups.add_order_details(lookups.infer_orders(winners, orders, lines), orders)
+        return self.desk.enrich(with_orders, "agent")
 
 
 class LiveRefundTotals(LiveResult):
@@ -122,19 +131,20 @@ class LiveExceptions(LiveResult):
     def apply(self, lines: DataFrame, batch: str) -> None:
         super().apply(lines, batch)
         if not self.queue.has(batch):
-            self.queue.upsert(batch, self._queue_changes(self._affected(self.best_copies.changes(batch))))
+            with materialised(self._affected(self.best_copies.changes(batch))) as affected:
+                self.queue.upsert(batch, self._queue_changes(affected))
 
     def read(self) -> DataFrame:
         return self.queue.read()
 
     def _describe(self, winners: DataFrame, lines: DataFrame) -> DataFrame:
         read = self.desk.classifier.add_signals(classification.show_text_only(winners, "has_refund"))
-        with_orders = lookups.infer_orders(read, self.desk.tables["shop_orders"], lines)
+        with_orders = lookups.infer_orders(read, self._orders_for(lines), lines)
         return derive(with_orders, former_order_id="displaced.order_id")
 
     def _affected(self, changed: DataFrame) -> DataFrame:
         orders = changed.selectExpr("explode(array(order_id, former_order_id)) AS order_id")
-        return materialise(self.best_copies.matching(orders).unionByName(changed.where("order_id IS NULL")))
+        return self.best_copies.matching(orders).unionByName(changed.where("order_id IS NULL"))
 
     def _queue_changes(self, affected: DataFrame) -> DataFrame:
         case = f"struct({', '.join(self.queue.columns)})"

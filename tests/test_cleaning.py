@@ -7,6 +7,7 @@ import pytest
 
 from refundry import Desk, Policy
 from refundry.jobs import cleaning, quality, reconciliation
+from refundry.plans import lookups
 from refundry.plans.profiling import RepeatedKeyError
 from tests.awkward import awkward_tables
 from tests.comparison import StatedResults
@@ -95,6 +96,15 @@ def test_the_fact_is_the_same_when_no_lookup_can_be_broadcast(spark, tables, con
         StatedResults(folder).assert_equal("canonical_tickets", fact.dtypes, fact.collect())
 
 
+def test_narrowing_the_orders_to_a_batch_changes_none_of_its_lookups(spark, tables):
+    desk = Desk(spark, tables(**awkward_tables(tickets=30)))
+    orders = desk.tables["shop_orders"]
+    narrowed = lookups.orders_concerning(orders, desk.export)
+    resolved = lookups.add_order_details(lookups.infer_orders(desk.tickets(), narrowed, desk.export), narrowed)
+    assert narrowed.count() < orders.count()
+    assert by_key(resolved, "ticket_id") == by_key(desk.tickets("order_id", "order"), "ticket_id")
+
+
 def test_a_rerun_replaces_the_fact_and_the_audit_trail(spark, tables, tmp_path):
     first = tables(ticket_export=[line("a", created_at="2025-01-01 10:00"), line("a"), line("a")])
     second = tables(ticket_export=[line("b"), line("b", created_at="never", agent_notes="copy")])

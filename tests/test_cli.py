@@ -8,7 +8,7 @@ import pytest
 from refundry import Policy, cli
 from refundry.jobs.catalogue import all_jobs
 from refundry.session import concurrently
-from refundry.sources import scratch
+from refundry.sources import files, scratch
 from tests.rows import line
 
 
@@ -39,6 +39,15 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_short_lived_scratch_table_takes_only_itself_away(spark):
+    neighbour = scratch.materialise(spark.range(2))
+    with scratch.materialised(spark.range(3)) as stored:
+        paths = stored.inputFiles()
+        assert stored.count() == 3
+    assert not any(files.exists(spark, path) for path in paths)
+    assert neighbour.count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -4,13 +4,15 @@ import re
 
 import pytest
 
-from refundry import Desk
+from refundry import Desk, Policy
 from refundry.jobs import cleaning, exceptions, refunds, text
 from refundry.operators.dedupe import all_but_first, keep_first
 from refundry.operators.frames import summarise
 from refundry.operators.joins import latest_as_of, lookup
 from refundry.operators.ranking import lowest_two
 from refundry.operators.sampling import draw_quotas
+from refundry.plans import tickets
+from refundry.sources.schemas import TICKET_COLUMNS
 
 ROWS = 120_000
 
@@ -86,6 +88,15 @@ def test_a_lookup_splits_hot_keys_and_scatters_missing_ones_even_against_an_aggr
     assert largest_output_share(joined) < 0.1
 
 
+@pytest.mark.parametrize("sequence", ["id", "0L"], ids=["different lines", "one line repeated"])
+def test_the_dropped_lines_of_a_hot_ticket_stay_spread_out(skewed, sequence):
+    texts = (f"'x' AS {name}" for name in TICKET_COLUMNS[1:])
+    export = skewed.selectExpr("coalesce(k, string(id)) AS ticket_id", f"{sequence} AS export_seq", *texts)
+    dropped = tickets.dropped(export, Policy())
+    assert dropped.count() == ROWS // 3 - 1
+    assert largest_output_share(dropped) < 0.1
+
+
 def test_a_draw_sends_only_each_tasks_best_rows_on(skewed):
     assert re.search(r"WindowGroupLimit .* 10, Partial", final_plan(draw_quotas(skewed, "k", "id", {"hot": 10}, 1)).toString())
 
