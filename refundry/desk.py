@@ -49,7 +49,11 @@ class Desk:
     """Builds ticket frames with only the lookups that a job asks for, since Spark keeps unused joins."""
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, classifier: TextClassifier | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        policy: Policy = DEFAULT_POLICY,
+        classifier: TextClassifier | None = None,
     ) -> None:
         self.tables = Tables(spark, data_dir)
         self.policy = policy
@@ -117,7 +121,8 @@ class Desk:
         else:
             keys = self._with_reimport_flag(self.export.selectExpr(*tickets.CORE_COLUMNS, *lookups.KEY_COLUMNS))
             found = self.enrich(keys, *wanted).selectExpr("ticket_id", "in_reimport_pair", *_LOOKED_UP)
-            joined = keep_first_joined(self.export.drop("order_id"), "ticket_id", tickets.preference(self.policy), found)
+            order = tickets.preference(self.policy)
+            joined = keep_first_joined(self.export.drop("order_id"), "ticket_id", order, found)
             complete = tickets.clean(joined, self.policy)
         return complete.selectExpr(*CANONICAL_COLUMNS)
 

@@ -1,7 +1,7 @@
 """Pseudonyms for ids, and placeholders for personal details in free text."""
 
 from refundry.functions.sql import literal
-from refundry.functions.text import SPACE, WORD, split_words, strip
+from refundry.functions.text import SPACE, WORD, is_filled, split_words, strip
 
 MIN_NAME_WORD = 3
 
@@ -17,7 +17,7 @@ def pseudonym(identifier: str, prefix: str, digits: int = 10, secret: str = "")
     """A stable stand-in such as ``agent-1F0C9A77B2``. Null and blank ids stay as they are."""
     salt = f"{secret}|{prefix}|" if secret else f"{prefix}|"
     digest = f"upper(substring(sha2(concat({literal(salt)}, {identifier}), 256), 1, {literal(digits)}))"
-    return f"IF({identifier} RLIKE {literal(f'[^{SPACE}]')}, concat({literal(prefix + '-')}, {digest}), {identifier})"
+    return f"IF({is_filled(identifier)}, concat({literal(prefix + '-')}, {digest}), {identifier})"
 
 
 def fold_case(text: str) -> str:
@@ -46,7 +46,9 @@ def mask_name(text: str, name: str, placeholder: str) -> str:
     """Replace the tokens of one name. Patterns are compiled only for the tokens that occur in the text at all."""
     named = f"exists({split_words(fold_case(name))}, word -> contains(folded, word))"
     present = f"filter({name_tokens(name)}, token -> contains(folded, {fold_case('token')}))"
-    return f"transform(array({fold_case(text)}), folded -> IF({named}, {mask_tokens(text, present, placeholder)}, {text}))[0]"
+    masked = f"IF({named}, {mask_tokens(text, present, placeholder)}, {text})"
+    # The one-element array binds ``folded``, so that the text is folded once and not once per word.
+    return f"transform(array({fold_case(text)}), folded -> {masked})[0]"
 
 
 def mask_emails(text: str) -> str:

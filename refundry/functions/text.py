@@ -29,6 +29,11 @@ def strip(text: str) -> str:
     return f"regexp_replace({text}, {literal(_OUTER_SPACE)}, '')"
 
 
+def is_filled(text: str) -> str:
+    """True when the text holds anything but white space."""
+    return f"{text} RLIKE {literal(f'[^{SPACE}]')}"
+
+
 def split_words(text: str) -> str:
     """The runs of characters between white space."""
     return f"regexp_extract_all({text}, {literal(f'[^{SPACE}]+')}, 0)"

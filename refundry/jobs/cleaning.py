@@ -18,7 +18,9 @@ from refundry.sources.tables import Tables
 def parsed_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the export's times and numbers. Unreadable values become null and no line is lost."""
     parsed = tickets.parse(Tables(spark, data_dir)["ticket_export"])
-    return parsed.selectExpr(*tickets.IDENTITY_COLUMNS, *tickets.TIME_COLUMNS, "refund_amount_raw", "transfers", "csat_score")
+    return parsed.selectExpr(
+        *tickets.IDENTITY_COLUMNS, *tickets.TIME_COLUMNS, "refund_amount_raw", "transfers", "csat_score"
+    )
 
 
 def kept_tickets(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:

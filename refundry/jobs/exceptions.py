@@ -17,12 +17,12 @@ from refundry.sources.outputs import PRIVATE, PROCESSED, Outputs
 from refundry.sources.scratch import materialise
 
 _ORDER_FACTS = ("ticket_id", "order_id", "order_inferred", "customer_id", "product_sku")
-_CASE_FACTS = ("created_at", "customer_id", "product_sku", "agent_id", "refund_amount_norm", "refund_reason_code")
 
 
 def _cases(desk: Desk, *carried: str) -> DataFrame:
     """The flagged refunds. Their order and agent are looked up after grading, for these few rows only."""
-    return desk.enrich(desk.graded(*_CASE_FACTS, *carried).where("case_no > 0"), "order", "agent")
+    flagged = desk.graded(*exceptions.CASE_FACTS, *carried).where("case_no > 0")
+    return desk.enrich(flagged, "order", "agent")
 
 
 def build_register(desk: Desk) -> DataFrame:
@@ -41,7 +41,8 @@ def exception_register(
 ) -> DataFrame:
     """Write the private register of flagged refunds, surest first, with evidence and replacement cost."""
     desk = Desk(spark, data_dir, policy)
-    return Outputs(desk.tables, out_dir).report(PRIVATE, "exception_register", exceptions.by_urgency(build_register(desk)))
+    outputs = Outputs(desk.tables, out_dir)
+    return outputs.report(PRIVATE, "exception_register", exceptions.by_urgency(build_register(desk)))
 
 
 def exception_explorer(
@@ -54,7 +55,12 @@ def exception_explorer(
 ) -> DataFrame:
     """List the cases of the chosen classes and evidence sources. No source chosen means every source."""
     return exceptions.select_cases(_cases(Desk(spark, data_dir, policy)), classes, evidence_sources).selectExpr(
-        *("ticket_id", "customer_id", "order_id", "refund_amount_norm", "refund_reason_code", "replacement_issued"),
+        "ticket_id",
+        "customer_id",
+        "order_id",
+        "refund_amount_norm",
+        "refund_reason_code",
+        "replacement_issued",
         *("agent_id", "agent_name", "created_at", f"{exceptions.CONFIDENCE} AS confidence", "evidence_source"),
         f"{ORDER_BASIS} AS order_id_basis",
     )
@@ -116,7 +122,8 @@ def business_case(
 
 def target_sensitivity(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """What each assumed residual rate of double remedies would save per quarter."""
-    return business.sensitivity(business.business_case(Desk(spark, data_dir, policy).graded_alone("product"), policy), policy)
+    graded = Desk(spark, data_dir, policy).graded_alone("product")
+    return business.sensitivity(business.business_case(graded, policy), policy)
 
 
 def review_workload(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:

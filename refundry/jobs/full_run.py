@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.audit import Audit, classified_fact
 from refundry.desk import Desk
-from refundry.functions.sql import literal
-from refundry.jobs import cleaning, review
-from refundry.operators.frames import side_by_side, stack, summarise
-from refundry.plans import business, checks, exceptions, headlines, privacy, reviews
+from refundry.jobs import cleaning, publishing, review
+from refundry.operators.frames import side_by_side
+from refundry.plans import business, checks, headlines, reviews
 from refundry.plans.classification import TextClassifier
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.session import concurrently
@@ -51,35 +48,9 @@ def refund_audit_run(
     desk = Desk(spark, data_dir, policy, classifier)
     desk.tables.require(_AUDIT_INPUTS)
     outputs = Outputs(desk.tables, out_dir)
-    _publish(Audit(desk, **cleaning.store_tables(desk, outputs, classified_fact)), outputs)
-    return stack(
-        *(
-            summarise(
-                stored,
-                tier=literal(tier),
-                result_name=literal(name),
-                row_count="count(*)",
-                location=literal(outputs.path(tier, name)),
-            )
-            for (tier, name), stored in sorted(outputs.written.items())
-        )
-    )
-
-
-def _publish(audit: Audit, outputs: Outputs) -> None:
-    """Write all reports side by side. They read the stored fact, not the export."""
-
-    def write(tier: str, name: str) -> DataFrame:
-        result = audit[name]
-        if name == "business_case":
-            return outputs.document(tier, name, business.with_window(result, audit.policy))
-        if tier == PUBLIC:
-            hide = privacy.anonymise_ledger if name == "reconciliation_ledger" else privacy.anonymise
-            return outputs.report(tier, name, hide(result, audit.policy))
-        return outputs.report(tier, name, exceptions.by_urgency(result) if name == "exception_register" else result)
-
-    reports = [(tier, name) for tier, names in _REPORTS.items() for name in names]
-    concurrently(outputs.spark, {report: partial(write, *report) for report in reports})
+    stored_tables = cleaning.store_tables(desk, outputs, classified_fact)
+    publishing.write_reports(Audit(desk, **stored_tables), outputs, _REPORTS)
+    return outputs.inventory()
 
 
 def validation_report(

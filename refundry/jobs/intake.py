@@ -20,6 +20,10 @@ def _landed(tables: Tables, landing_dir: str | None) -> DataFrame:
     return read_landing_folder(tables.spark, landing_dir) if landing_dir else tables["landed_files"]
 
 
+def _file_checksums(tables: Tables, landing_dir: str | None) -> DataFrame:
+    return deliveries.file_checksums(_landed(tables, landing_dir), tables["file_manifest"])
+
+
 def csv_ticket_ingest(
     spark: SparkSession, data_dir: str, *, landing_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
@@ -36,14 +40,12 @@ def csv_drop_validation(spark: SparkSession, data_dir: str, *, landing_dir: str
 
 def checksum_audit(spark: SparkSession, data_dir: str, *, landing_dir: str | None = None) -> DataFrame:
     """Prove per delivery, by SHA-256, that the landed files are the ones that the sender listed."""
-    tables = Tables(spark, data_dir)
-    return deliveries.drop_checksums(deliveries.file_checksums(_landed(tables, landing_dir), tables["file_manifest"]))
+    return deliveries.drop_checksums(_file_checksums(Tables(spark, data_dir), landing_dir))
 
 
 def checksum_findings(spark: SparkSession, data_dir: str, *, landing_dir: str | None = None) -> DataFrame:
     """Name the files behind ``checksum_audit`` that were altered, never landed, or are on no list."""
-    tables = Tables(spark, data_dir)
-    return deliveries.checksum_findings(deliveries.file_checksums(_landed(tables, landing_dir), tables["file_manifest"]))
+    return deliveries.checksum_findings(_file_checksums(Tables(spark, data_dir), landing_dir))
 
 
 def csv_export_reload(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

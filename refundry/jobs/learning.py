@@ -32,7 +32,8 @@ def learned_topics(
     desk = Desk(spark, data_dir, policy)
     outputs, samples = Outputs(desk.tables, out_dir), desk.tables["sample_labels"]
     labels = learning.topic_labels(samples, "dev")
-    refunds = materialise(learning.split_by_labels(desk.refunds().selectExpr("ticket_id", *TEXT_COLUMNS), labels, samples))
+    texts = desk.refunds().selectExpr("ticket_id", *TEXT_COLUMNS)
+    refunds = materialise(learning.split_by_labels(texts, labels, samples))
     model = _stored(learning.train_topics(refunds, labels), outputs, "topic_model")
     answers = learning.predict_topics(refunds, model).selectExpr("ticket_id", "split", "learned_topic", "confidence")
     predictions = outputs.table(PROCESSED, "learned_topics", answers)
@@ -76,7 +77,10 @@ def learned_both_remedies(
     return predictions
 
 
-def rule_gap_discovery(spark: SparkSession, data_dir: str, *, min_notes: int = 3, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def rule_gap_discovery(
+    spark: SparkSession, data_dir: str, *, min_notes: int = 3, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Propose new cues for the rulebook: recurring wordings of refund notes that no rule explains, commonest first."""
     desk = Desk(spark, data_dir, policy)
-    return sort_by(rule_gaps.propose_cues(desk.rulebook.add_topics(desk.refunds()), min_notes), "-unexplained_notes", "wording")
+    proposals = rule_gaps.propose_cues(desk.rulebook.add_topics(desk.refunds()), min_notes)
+    return sort_by(proposals, "-unexplained_notes", "wording")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.audit import Audit
 from refundry.desk import Desk
 from refundry.jobs.exceptions import build_register
-from refundry.plans import agents, business, headlines, privacy, reconciliation, refunds, reviews
+from refundry.plans import agents, business, exceptions, headlines, privacy, reconciliation, refunds, reviews
 from refundry.plans.classification import TEXT_COLUMNS
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.session import concurrently
@@ -16,11 +19,30 @@ from refundry.sources.published import read_published
 from refundry.sources.scratch import materialise
 from refundry.sources.tables import Tables
 
+_PUBLIC_AGGREGATES = ("quarterly_bridge", "reason_summary", "agent_totals", "target_sensitivity")
+
+
+def write_reports(audit: Audit, outputs: Outputs, names_by_tier: Mapping[str, Sequence[str]]) -> None:
+    """Write results of an audit side by side. Whatever goes to the public tier is anonymised on the way."""
+
+    def write(tier: str, name: str) -> DataFrame:
+        result = audit[name]
+        if name == "business_case":
+            return outputs.document(tier, name, business.with_window(result, audit.policy))
+        if tier == PUBLIC:
+            hide = privacy.anonymise_ledger if name == "reconciliation_ledger" else privacy.anonymise
+            return outputs.report(tier, name, hide(result, audit.policy))
+        return outputs.report(tier, name, exceptions.by_urgency(result) if name == "exception_register" else result)
+
+    reports = [(tier, name) for tier, names in names_by_tier.items() for name in names]
+    concurrently(outputs.spark, {report: partial(write, *report) for report in reports})
+
 
 def pseudonymised_tickets(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Ticket-level facts with stable pseudonyms in place of ticket, customer, order, agent and product ids."""
     tickets = Desk(spark, data_dir, policy).tickets("order_id")
-    return privacy.anonymise(tickets.selectExpr(*privacy.ID_PREFIXES, "month", "refund_reason_code", "refund_amount_norm"), policy)
+    facts = tickets.selectExpr(*privacy.ID_PREFIXES, "month", "refund_reason_code", "refund_amount_norm")
+    return privacy.anonymise(facts, policy)
 
 
 def pseudonym_collisions(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -45,7 +67,8 @@ def public_exception_export(
 ) -> DataFrame:
     """Publish the exception register without names or free text, under pseudonyms that join across files."""
     desk = Desk(spark, data_dir, policy)
-    return Outputs(desk.tables, out_dir).report(PUBLIC, "exception_register", privacy.anonymise(build_register(desk), policy))
+    outputs = Outputs(desk.tables, out_dir)
+    return outputs.report(PUBLIC, "exception_register", privacy.anonymise(build_register(desk), policy))
 
 
 def public_agent_export(
@@ -54,12 +77,9 @@ def public_agent_export(
     """Write both agent tables with names to the private tier, and under pseudonyms to the public one."""
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
-    audit = Audit(desk, *agents.INPUTS)
-
-    def publish(name: str) -> DataFrame:
-        return outputs.report(PUBLIC, name, privacy.anonymise(outputs.report(PRIVATE, name, audit[name]), policy))
-
-    return concurrently(spark, {"totals": lambda: publish("agent_totals"), "months": lambda: publish("agent_monthly")})["totals"]
+    both = ("agent_totals", "agent_monthly")
+    write_reports(Audit(desk, *agents.INPUTS), outputs, {PRIVATE: both, PUBLIC: both})
+    return outputs.written[PUBLIC, "agent_totals"]
 
 
 def public_ledger(
@@ -80,7 +100,7 @@ def publish_leak_audit(spark: SparkSession, data_dir: str, *, policy: Policy = D
         spark,
         {
             "exception_register": lambda: materialise(build_register(desk)),
-            "agent_totals": lambda: materialise(audit.agent_totals),
+            "agent_totals": lambda: audit.agent_totals,
             "reconciliation_ledger": lambda: audit.reconciliation_ledger,
         },
     )
@@ -98,10 +118,10 @@ def publish_leak_audit(spark: SparkSession, data_dir: str, *, policy: Policy = D
 
 def headlines_from_files(spark: SparkSession, public_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The public headline figures from the four aggregates in a public folder, with no access to raw records."""
-    bridge, reasons, agent_rows, scenarios = read_published(
-        spark, public_dir, "quarterly_bridge", "reason_summary", "agent_totals", "target_sensitivity"
+    bridge, reasons, agent_rows, scenarios = read_published(spark, public_dir, *_PUBLIC_AGGREGATES)
+    return headlines.public_headlines(
+        bridge=bridge, reasons=reasons, agents=agent_rows, scenarios=scenarios, policy=policy
     )
-    return headlines.public_headlines(bridge=bridge, reasons=reasons, agents=agent_rows, scenarios=scenarios, policy=policy)
 
 
 def published_headlines(
@@ -111,13 +131,7 @@ def published_headlines(
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
     audit = Audit(desk, *agents.INPUTS, *reconciliation.BRIDGE_INPUTS, *business.INPUTS)
-    concurrently(
-        spark,
-        {
-            name: lambda name=name: outputs.report(PUBLIC, name, privacy.anonymise(audit[name], policy))
-            for name in ("quarterly_bridge", "reason_summary", "agent_totals", "target_sensitivity")
-        },
-    )
+    write_reports(audit, outputs, {PUBLIC: _PUBLIC_AGGREGATES})
     return headlines_from_files(spark, f"{outputs.folder}/{PUBLIC}", policy=policy)
 
 

@@ -53,7 +53,8 @@ def domain_checks(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAUL
 
 def reference_checks(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Check that every ticket's agent, order, product and customer resolve and agree."""
-    return checks.lookup_checks(Desk(spark, data_dir, policy).tickets("order_id", "order", "agent", "product", "customer"))
+    desk = Desk(spark, data_dir, policy)
+    return checks.lookup_checks(desk.tickets("order_id", "order", "agent", "product", "customer"))
 
 
 def quality_checks(

@@ -29,7 +29,7 @@ def bridge_waterfall(spark: SparkSession, data_dir: str, *, policy: Policy = DEF
 def reconciliation_ledger(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Write the ledger that ties the raw total to the canonical one and splits that by source, period, reason and agent."""
+    """Write the ledger that ties the raw total to the canonical one, split by source, period, reason and agent."""
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
     ledger = Audit(desk, *reconciliation.LEDGER_INPUTS).reconciliation_ledger
@@ -43,7 +43,11 @@ def source_split(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT
 
 
 def period_restatement(
-    spark: SparkSession, data_dir: str, *, reported_at: datetime = datetime(2025, 10, 1), policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    reported_at: datetime = datetime(2025, 10, 1),
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """How late and re-imported lines changed the monthly figures that had been reported at a given moment."""
     return reconciliation.restatement(Tables(spark, data_dir)["ticket_export"], reported_at, policy)

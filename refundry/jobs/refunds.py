@@ -68,8 +68,19 @@ def refund_explorer(
     """List the refunds that pass filters on month, reason, team, tier, agent, source and order channel."""
     chosen = selection.apply(Desk(spark, data_dir, policy).refunds("order_id", "order", "agent", "product"))
     return chosen.selectExpr(
-        *("ticket_id", "created_at", "refund_amount_norm", "refund_amount_raw", "refund_reason_code", "replacement_issued"),
-        *("agent_name", "agent_team", "agent_tier", "product_name", "order_channel", "source_system", "agent_notes"),
+        "ticket_id",
+        "created_at",
+        "refund_amount_norm",
+        "refund_amount_raw",
+        "refund_reason_code",
+        "replacement_issued",
+        "agent_name",
+        "agent_team",
+        "agent_tier",
+        "product_name",
+        "order_channel",
+        "source_system",
+        "agent_notes",
     )
 
 

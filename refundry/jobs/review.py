@@ -29,7 +29,12 @@ def holdout_sample_draw(spark: SparkSession, data_dir: str, *, policy: Policy =
 
 
 def review_sheet(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, force: bool = False, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    force: bool = False,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Write a blind review sheet with context and redacted text. An existing sheet is replaced only by ``force``."""
     desk = Desk(spark, data_dir, policy)
@@ -37,11 +42,12 @@ def review_sheet(
     if not force and files.exists(spark, outputs.path(PRIVATE, "review_sheet")):
         raise FileExistsError(f"{outputs.path(PRIVATE, 'review_sheet')} may hold someone's work; force to replace it")
 
-    facts = ["export_seq", "created_at", "customer_id", "product_sku", "agent_id", "refund_amount_norm", "refund_reason_code"]
-    tickets = desk.fact(*exceptions.GRADING_INPUTS, *facts)
+    tickets = desk.fact(*exceptions.GRADING_INPUTS, *exceptions.CASE_FACTS, "export_seq")
     drawn = samples.review_sample(exceptions.grade(tickets), desk.tables["sample_labels"], policy)
     cases = materialise(tickets.join(drawn, "ticket_id"))
-    texts = desk.export.join(cases, "export_seq", "left_semi").selectExpr("ticket_id", "customer_id", *TEXT_COLUMNS).distinct()
+    # Text is fetched for the drawn lines only, instead of travelling with every ticket.
+    drawn_lines = desk.export.join(cases, "export_seq", "left_semi")
+    texts = drawn_lines.selectExpr("ticket_id", "customer_id", *TEXT_COLUMNS).distinct()
     redacted = privacy.redact(texts, desk.tables["shop_customers"], desk.tables["agent_roster"]).drop("customer_id")
     complete = samples.add_siblings(desk.enrich(cases, "order", "product"), tickets).join(redacted, "ticket_id")
     # A sheet is one file for one person, and the quotas bound its size.

@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT *, count(*) OVER (PARTITION BY month, agent_id, agent_name, team, tier, site, has_refund, refund_reason_code) AS uses
+    SELECT *, count(*) OVER (PARTITION BY month, agent_id, agent_name, team, tier, site, has_refund, refund_reason_code)
+           AS uses
     FROM assigned_tickets
 )
 SELECT month, agent_id, agent_name, team, tier, site,

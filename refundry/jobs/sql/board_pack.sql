@@ -7,7 +7,8 @@ POSITIONAL JOIN (
     FROM period_refunds
     WHERE grain = 'quarter' AND period <> 'unknown')
 POSITIONAL JOIN (
-    SELECT count(*) FILTER (exception_class = 'confirmed') AS confirmed, count(*) FILTER (exception_class = 'likely') AS likely,
+    SELECT count(*) FILTER (exception_class = 'confirmed') AS confirmed,
+           count(*) FILTER (exception_class = 'likely') AS likely,
            count(*) FILTER (exception_class = 'ambiguous') AS ambiguous, confirmed + likely + ambiguous AS flagged
     FROM exception_grades) grades
 POSITIONAL JOIN catchall_metrics

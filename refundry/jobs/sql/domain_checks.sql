@@ -1,6 +1,7 @@
 SELECT *, violations = 0 AS passed
 FROM (
-    SELECT 'amount_code_together', count(*), count(*) FILTER ((refund_amount_raw IS NULL) <> (refund_reason_code IS NULL))
+    SELECT 'amount_code_together', count(*),
+           count(*) FILTER ((refund_amount_raw IS NULL) <> (refund_reason_code IS NULL))
     FROM kept_lines
     UNION ALL
     SELECT 'code_needs_refund', count(*), count(refund_reason_code) FILTER (NOT has_refund) FROM kept_lines

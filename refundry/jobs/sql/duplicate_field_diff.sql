@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT DISTINCT raw.* EXCLUDE (ticket_id, source_system, exported_at), refund_amount_norm::VARCHAR AS refund_amount_norm
+    SELECT DISTINCT raw.* EXCLUDE (ticket_id, source_system, exported_at),
+           refund_amount_norm::VARCHAR AS refund_amount_norm
     FROM ticket_export raw
     JOIN export_lines USING (export_seq)
 ), cells AS (

@@ -7,7 +7,8 @@ WITH marked AS (
                 ELSE 'wrong' END AS outcome
     FROM sample_labels
 )
-SELECT sample_name, count(*) AS n, count(*) FILTER (flagged AND upheld) AS tp, count(*) FILTER (flagged AND NOT upheld) AS fp,
+SELECT sample_name, count(*) AS n, count(*) FILTER (flagged AND upheld) AS tp,
+       count(*) FILTER (flagged AND NOT upheld) AS fp,
        count(*) FILTER (NOT flagged AND upheld) AS fn, n - tp - fp - fn AS tn,
        tp / nullif(tp + fp, 0) AS "precision", tp / nullif(tp + fn, 0) AS recall,
        count(*) FILTER (outcome = 'class') AS exc_rows,

@@ -6,7 +6,8 @@ WITH keyed(table_name, key_name, parts) AS (
     UNION ALL SELECT 'products', 'sku', [sku] FROM products
     UNION ALL SELECT 'agent_roster', 'agent_id', [agent_id] FROM agent_roster
 ), sizes AS (
-    SELECT table_name, key_name, parts, list_count(parts) = len(parts) AS complete, count(*) AS n FROM keyed GROUP BY ALL
+    SELECT table_name, key_name, parts, list_count(parts) = len(parts) AS complete,
+           count(*) AS n FROM keyed GROUP BY ALL
 )
 SELECT table_name, key_name,
        coalesce(sum(n), 0)::BIGINT AS row_count,
@@ -16,6 +17,7 @@ SELECT table_name, key_name,
        coalesce(max(n) FILTER (complete), 0) AS largest_group,
        repeated_keys = 0 AS is_unique
 FROM (VALUES ('ticket_export', 'ticket_id'), ('shop_orders', 'order_id'), ('shop_orders', 'customer_id+sku'),
-             ('shop_customers', 'customer_id'), ('products', 'sku'), ('agent_roster', 'agent_id')) k(table_name, key_name)
+             ('shop_customers', 'customer_id'), ('products', 'sku'), ('agent_roster', 'agent_id')) k(table_name,
+             key_name)
 LEFT JOIN sizes USING (table_name, key_name)
 GROUP BY table_name, key_name

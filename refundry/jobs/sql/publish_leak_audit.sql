@@ -13,5 +13,6 @@ FROM (
     UNION ALL
     SELECT 'public_ledger', count(*), '', count(*) FILTER (contains(r::VARCHAR, 'TK-')) FROM public_ledger r
     UNION ALL
-    SELECT 'public_review_summary', count(*), '', count(*) FILTER (contains(r::VARCHAR, 'TK-')) FROM public_review_summary r
+    SELECT 'public_review_summary', count(*), '',
+           count(*) FILTER (contains(r::VARCHAR, 'TK-')) FROM public_review_summary r
 ) scans(report, row_count, forbidden_columns, rows_with_ticket_id)

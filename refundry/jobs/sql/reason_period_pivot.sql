@@ -1,6 +1,7 @@
 WITH coded AS (
     SELECT grain, period, refund_amount_norm AS amount,
-           CASE WHEN refund_reason_code IN ('GW-OTHER', 'DOA-REPL', 'LOST-TRANSIT', 'DUP-PAYMENT', 'CANCEL', 'PRICE-ADJ',
+           CASE WHEN refund_reason_code IN ('GW-OTHER', 'DOA-REPL', 'LOST-TRANSIT', 'DUP-PAYMENT', 'CANCEL',
+               'PRICE-ADJ',
                                             'RETURN-QC-OK', 'WTY-BUYBACK')
                 THEN refund_reason_code ELSE 'unlisted' END AS code
     FROM period_lines

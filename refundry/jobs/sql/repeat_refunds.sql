@@ -1,5 +1,6 @@
 WITH payouts AS (
-    SELECT ticket_id, o.order_id, order_join, refund_amount_norm FROM refund_lines JOIN order_resolution o USING (ticket_id)
+    SELECT ticket_id, o.order_id, order_join,
+           refund_amount_norm FROM refund_lines JOIN order_resolution o USING (ticket_id)
 )
 SELECT own.*, count(*) + 1 AS same_amount_tickets, min(other.ticket_id) AS other_ticket_id
 FROM payouts own

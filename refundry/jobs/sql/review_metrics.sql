@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, guess IN ('confirmed', 'likely') AS flagged, verdict IN ('confirmed', 'likely') AS upheld FROM review_entries
+    SELECT *, guess IN ('confirmed', 'likely') AS flagged,
+           verdict IN ('confirmed', 'likely') AS upheld FROM review_entries
 ), counts AS (
     SELECT sheet_id, bool_and(verdict = '') AS untouched, count(*) AS total_rows, count(*) FILTER (is_reviewed) AS n,
            count(*) FILTER (NOT is_reviewed AND verdict <> '') AS invalid_labels,

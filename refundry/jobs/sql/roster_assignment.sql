@@ -1,6 +1,7 @@
 WITH candidates AS (
     SELECT t.ticket_id, t.agent_id, a.* EXCLUDE (agent_id),
-           coalesce(t.created_at::DATE >= from_date AND (to_date IS NULL OR t.created_at::DATE <= to_date), false) AS covers
+           coalesce(t.created_at::DATE >= from_date AND (to_date IS NULL OR t.created_at::DATE <= to_date), false)
+               AS covers
     FROM kept_lines t
     LEFT JOIN agent_roster a ON a.agent_id = t.agent_id
 )

@@ -10,9 +10,11 @@ WITH ours(check_name, value) AS (
     FROM (SELECT * FROM period_refunds WHERE grain = 'month')
     FULL JOIN (SELECT * FROM independent_totals WHERE measure = 'month_total') USING (period)
     UNION ALL
-    SELECT 'bridge_closes', count(*), count(*) FILTER (bridge_check_inr = 0) FROM quarterly_bridge WHERE quarter <> 'TOTAL'
+    SELECT 'bridge_closes', count(*),
+           count(*) FILTER (bridge_check_inr = 0) FROM quarterly_bridge WHERE quarter <> 'TOTAL'
     UNION ALL
-    SELECT 'reason_value', sum(refund_value), (SELECT value FROM ours WHERE check_name = 'canon_total') FROM reason_summary
+    SELECT 'reason_value', sum(refund_value),
+           (SELECT value FROM ours WHERE check_name = 'canon_total') FROM reason_summary
     UNION ALL
     SELECT 'agent_month_value', sum(refund_value), (SELECT value FROM ours WHERE check_name = 'canon_total')
     FROM agent_monthly

@@ -13,8 +13,8 @@ from importlib import resources
 
 @cache
 def _selects() -> dict[str, str]:
-    paths = (resources.files(__package__) / "sql").iterdir()
-    return {path.name.removesuffix(".sql"): path.read_text(encoding="utf-8") for path in paths if path.name.endswith(".sql")}
+    paths = [path for path in (resources.files(__package__) / "sql").iterdir() if path.name.endswith(".sql")]
+    return {path.name.removesuffix(".sql"): path.read_text(encoding="utf-8") for path in paths}
 
 
 def names() -> list[str]:

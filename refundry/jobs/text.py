@@ -28,7 +28,8 @@ def note_signals(
 ) -> DataFrame:
     """Read from each note whether a replacement was declined, also given or only mentioned; mark empty notes."""
     desk = Desk(spark, data_dir, policy, classifier)
-    return desk.classifier.add_signals(desk.tickets()).selectExpr("ticket_id", "ai_replacement_signal", "ai_low_info_note")
+    signals = desk.classifier.add_signals(desk.tickets())
+    return signals.selectExpr("ticket_id", "ai_replacement_signal", "ai_low_info_note")
 
 
 def classified_refunds(
@@ -41,7 +42,8 @@ def classified_refunds(
 
 
 def _queue(desk: Desk) -> DataFrame:
-    return classification.recode_queue(classification.check_codes(desk.classifier.add_topics(desk.refunds()), desk.policy))
+    with_topics = desk.classifier.add_topics(desk.refunds())
+    return classification.recode_queue(classification.check_codes(with_topics, desk.policy))
 
 
 def recode_queue(
@@ -50,8 +52,14 @@ def recode_queue(
     """List the refunds whose text points to another reason than the recorded code, with the suggested codes."""
     desk = Desk(spark, data_dir, policy, classifier)
     return desk.enrich(_queue(desk), "agent").selectExpr(
-        *("ticket_id", "queue_reason", "refund_reason_code", "ai_topic", "ai_suggested_codes"),
-        *("refund_amount_norm", "agent_name", "agent_notes"),
+        "ticket_id",
+        "queue_reason",
+        "refund_reason_code",
+        "ai_topic",
+        "ai_suggested_codes",
+        "refund_amount_norm",
+        "agent_name",
+        "agent_notes",
     )
 
 
@@ -65,7 +73,9 @@ def recode_queue_counts(
 def over_cap_refunds(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """List the catch-all refunds above the goodwill cap, for review."""
     excessive = catchall.over_cap(Desk(spark, data_dir, policy).refunds(), policy)
-    return excessive.selectExpr("ticket_id", "created_at", "source_system", "agent_id", "customer_id", "refund_amount_norm")
+    return excessive.selectExpr(
+        "ticket_id", "created_at", "source_system", "agent_id", "customer_id", "refund_amount_norm"
+    )
 
 
 def _catchall_topics(desk: Desk) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from refundry.functions.sql import as_rows
-from refundry.operators.frames import summarise
+from refundry.operators.frames import derive, summarise
 from refundry.operators.joins import lookup
 from refundry.sources.scratch import materialise
 
@@ -51,4 +51,4 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(frame: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     moved = lookup(frame, merges.selectExpr(f"node AS {column}", "component AS _target"), [column])
-    return moved.selectExpr(*(f"coalesce(_target, {name}) AS {name}" if name == column else name for name in frame.columns))
+    return derive(moved, **{column: f"coalesce(_target, {column})"}).drop("_target")

@@ -19,8 +19,16 @@ from refundry.sources.scratch import materialise
 
 # The ticket columns that ``monthly`` and ``against_team`` read.
 INPUTS = (
-    *("agent_id", "agent_name", "agent_team", "agent_tier", "agent_site"),
-    *("month", "is_attended", "has_refund", "refund_amount_norm", "refund_reason_code"),
+    "agent_id",
+    "agent_name",
+    "agent_team",
+    "agent_tier",
+    "agent_site",
+    "month",
+    "is_attended",
+    "has_refund",
+    "refund_amount_norm",
+    "refund_reason_code",
 )
 
 _ASSIGNMENT = ["agent_id", "agent_name", "team", "tier", "site"]
@@ -53,11 +61,8 @@ def monthly(tickets: DataFrame) -> DataFrame:
 
 def against_team(tickets: DataFrame, policy: Policy) -> DataFrame:
     """Per assignment: the refund rate, the team's pooled rate, and their distance in standard errors."""
-    agents = materialise(
-        summarise(
-            _fully_assigned(tickets), _ASSIGNMENT, attended=_ATTENDED, **COUNT_AND_VALUE, refund_attended=_ATTENDED_REFUNDS
-        )
-    )
+    workload = {"attended": _ATTENDED, **COUNT_AND_VALUE, "refund_attended": _ATTENDED_REFUNDS}
+    agents = materialise(summarise(_fully_assigned(tickets), _ASSIGNMENT, **workload))
     rated = derive(
         agents,
         refund_rate=ratio("refund_attended", "attended"),
@@ -128,7 +133,9 @@ def case_mix_rates(tickets: DataFrame) -> DataFrame:
     levels = {name: f"coalesce(concat('=', {name}), 'missing')" for name in ("family", "order_channel")}
     factors = ["agent_team", *levels]
     attended = derive(tickets.where("is_attended AND agent_team IS NOT NULL"), **levels)
-    workload = materialise(summarise(attended, ["agent_id", *factors], exposure="count(*)", observed="count_if(has_refund)"))
+    workload = materialise(
+        summarise(attended, ["agent_id", *factors], exposure="count(*)", observed="count_if(has_refund)")
+    )
     rates = fit_rates(summarise(workload, factors, exposure="sum(exposure)", observed="sum(observed)"), factors)
     agents = summarise(
         lookup(workload, rates, factors),

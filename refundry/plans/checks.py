@@ -17,8 +17,15 @@ TIE_OUT_INPUTS = (*agents.INPUTS, *reconciliation.BRIDGE_INPUTS)
 INPUTS = (
     *TIE_OUT_INPUTS,
     *exceptions.GRADING_INPUTS,
-    *("source_system", "scale_divisor", "retail_price_inr"),
-    *("roster_match", "order_join", "order_cust_mismatch", "order_sku_mismatch", "family", "care_plus"),
+    "source_system",
+    "scale_divisor",
+    "retail_price_inr",
+    "roster_match",
+    "order_join",
+    "order_cust_mismatch",
+    "order_sku_mismatch",
+    "family",
+    "care_plus",
 )
 
 # The tie-outs that compare the run with the second opinion.
@@ -130,6 +137,7 @@ def tie_out_checks(
         ["period"],
         agrees=f"abs(sum(ours) - sum(theirs)) < {_TOLERANCE}",
     )
+    recomputed = independent.where(is_in("measure", RECOMPUTATION_CHECKS))
     parts = stack(
         _contribute(
             canonical,
@@ -140,7 +148,7 @@ def tie_out_checks(
             agent_month_value=("0", "value"),
             agent_month_count=("0", "refunds"),
         ),
-        independent.where(is_in("measure", RECOMPUTATION_CHECKS)).selectExpr("measure AS check_name", "value AS right_part"),
+        recomputed.selectExpr("measure AS check_name", "value AS right_part"),
         _contribute(months, monthly_totals=("1", "IF(agrees, 1, 0)")),
         _contribute(
             bridge,

@@ -97,7 +97,9 @@ class Rulebook:
         noted = derive(noted, _note_rule=_winner(self.topics, "_note"))
         messaged = derive(noted, _message=f"IF(_note_rule IS NULL, {normalise('customer_message')}, NULL)")
         decided = derive_once(
-            messaged, _rule=f"coalesce(_note_rule, {_winner(self.topics, '_message')})", _in_note="_note_rule IS NOT NULL"
+            messaged,
+            _rule=f"coalesce(_note_rule, {_winner(self.topics, '_message')})",
+            _in_note="_note_rule IS NOT NULL",
         )
         codes = ((f"_rule = {number}", rule.codes) for number, rule in enumerate(self.topics))
         return derive(
@@ -153,7 +155,8 @@ def classify(refunds: DataFrame, classifier: TextClassifier, policy: Policy) ->
 
 def show_text_only(tickets: DataFrame, condition: str) -> DataFrame:
     """Blank the message and note of rows that fail a condition, so that no time is spent on reading them."""
-    return derive(tickets, **{name: f"IF({condition}, {name}, NULL)" for name in tickets.columns if name in TEXT_COLUMNS})
+    texts = [name for name in tickets.columns if name in TEXT_COLUMNS]
+    return derive(tickets, **{name: f"IF({condition}, {name}, NULL)" for name in texts})
 
 
 def classify_refunds_among(tickets: DataFrame, classifier: TextClassifier, policy: Policy) -> DataFrame:

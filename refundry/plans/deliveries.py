@@ -43,7 +43,10 @@ def validate_drops(files: DataFrame) -> DataFrame:
 def _problems_by_key(files: DataFrame) -> DataFrame:
     """Read all five kinds of file in one pass, holding each to the keys and types that its schema declares."""
     dates = [
-        (table, field.name) for table in DELIVERY_FILES for field in SCHEMAS[table] if isinstance(field.dataType, DateType)
+        (table, field.name)
+        for table in DELIVERY_FILES
+        for field in SCHEMAS[table]
+        if isinstance(field.dataType, DateType)
     ]
     columns = [*LOOKUP_KEYS.values(), *(name for _, name in dates), "tier"]
     records = read_records(spread(files.where(is_in("file_name", _REQUIRED_FILES))), columns)
@@ -55,7 +58,8 @@ def _problems_by_key(files: DataFrame) -> DataFrame:
         malformed_records="count_if(malformed)",
         repeated_keys=f"IF(count({key}) > 1, 1L, 0L)",
         bad_dates=" + ".join(
-            f"count_if({_is_file_of(table)} AND {name} IS NOT NULL AND {parse_date(name)} IS NULL)" for table, name in dates
+            f"count_if({_is_file_of(table)} AND {name} IS NOT NULL AND {parse_date(name)} IS NULL)"
+            for table, name in dates
         ),
         bad_tiers=f"""count_if({_is_file_of('agent_roster')} AND NOT malformed
                                AND (tier RLIKE {literal(_DIGITS_ONLY)}) IS NOT TRUE)""",
@@ -74,7 +78,9 @@ def file_checksums(files: DataFrame, manifest: DataFrame) -> DataFrame:
         f"IF({is_listing}, get(words, 0), NULL) AS digest",
         f"{is_listing} AS listed",
     )
-    landed = files.selectExpr("drop_id", "file_name", "sha2(CAST(file_text AS BINARY), 256) AS digest", "true AS landed")
+    landed = files.selectExpr(
+        "drop_id", "file_name", "sha2(CAST(file_text AS BINARY), 256) AS digest", "true AS landed"
+    )
     digests = summarise(
         stack(listed, landed),
         ["drop_id", "file_name", "digest"],
@@ -97,7 +103,8 @@ def file_checksums(files: DataFrame, manifest: DataFrame) -> DataFrame:
 def drop_checksums(per_file: DataFrame) -> DataFrame:
     """Per drop: it passes when no file was altered and as many match as a full delivery has."""
     counts = {name: tally(name) for name in ("matched", "mismatched", "absent", "unlisted", "bad_entries")}
-    return derive(summarise(per_file, ["drop_id"], **counts), passed=f"mismatched = 0 AND matched >= {len(_REQUIRED_FILES)}")
+    drops = summarise(per_file, ["drop_id"], **counts)
+    return derive(drops, passed=f"mismatched = 0 AND matched >= {len(_REQUIRED_FILES)}")
 
 
 def checksum_findings(per_file: DataFrame) -> DataFrame:

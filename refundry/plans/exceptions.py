@@ -83,8 +83,17 @@ _CROSS_TICKET_CASE = _Case(
 )
 _CASES = (*_OWN_CASES, _CROSS_TICKET_CASE)
 
-GRADING_INPUTS = ("ticket_id", "has_refund", "replacement_issued", "order_id", "order_inferred", "ai_replacement_signal")
+# What grading reads and adds, and what else people want to know about a case.
+GRADING_INPUTS = (
+    "ticket_id",
+    "has_refund",
+    "replacement_issued",
+    "order_id",
+    "order_inferred",
+    "ai_replacement_signal",
+)
 GRADE_COLUMNS = ("case_no", "exception_class", "evidence_source", "cross_ticket_partner")
+CASE_FACTS = ("created_at", "customer_id", "product_sku", "agent_id", "refund_amount_norm", "refund_reason_code")
 
 CONFIDENCE = recode("exception_class", {grade: grade.capitalize() for grade in FLAGGED_CLASSES})
 

@@ -88,7 +88,9 @@ def reason_rollup(reasons: DataFrame) -> DataFrame:
     )
 
 
-def validation_figures(*, checks: DataFrame, unit_evidence: DataFrame, samples: DataFrame, sheets: DataFrame) -> DataFrame:
+def validation_figures(
+    *, checks: DataFrame, unit_evidence: DataFrame, samples: DataFrame, sheets: DataFrame
+) -> DataFrame:
     """All kinds of validation in one long table. They prove different things, so none is pooled with another."""
     kinds = derive(checks, kind=f"IF({is_in('check_name', RECOMPUTATION_CHECKS)}, 'recomputation', 'structural')")
     outcomes = summarise(kinds, ["kind"], checks="count(*)", failing="count_if(NOT passed)")

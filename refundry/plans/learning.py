@@ -29,11 +29,13 @@ _HOLDOUT = "sample_name = 'holdout'"
 
 def _with_terms(frame: DataFrame, *texts: str, flags: tuple[str, ...] = ()) -> DataFrame:
     """Add ``terms``: each text's words and word pairs, marked with the text they came from, and some flags."""
-    words = {f"_words_{i}": f"regexp_extract_all(lower(coalesce({text}, '')), {literal(_WORD)}, 0)" for i, text in enumerate(texts)}
+    words = {}
     bags = [f"array(concat('{flag}=', coalesce({flag}, '')))" for flag in flags]
-    for i, column in enumerate(words):
-        bags.append(f"transform({column}, word -> concat('{i}:', word))")
-        bags.append(f"transform({column}, (word, at) -> concat_ws(' ', '{i}', word, get({column}, at + 1)))")
+    for mark, text in enumerate(texts):
+        column = f"_words_{mark}"
+        words[column] = f"regexp_extract_all(lower(coalesce({text}, '')), {literal(_WORD)}, 0)"
+        bags.append(f"transform({column}, word -> concat('{mark}:', word))")
+        bags.append(f"transform({column}, (word, at) -> concat_ws(' ', '{mark}', word, get({column}, at + 1)))")
     return derive(derive(frame, **words), terms=f"concat({', '.join(bags)})").drop(*words)
 
 
@@ -46,7 +48,7 @@ def _remedy_terms(frame: DataFrame) -> DataFrame:
 
 
 def split_by_labels(refunds: DataFrame, training_labels: DataFrame, sample_labels: DataFrame) -> DataFrame:
-    """Add ``split``: ``holdout`` for any ticket of the holdout sample, else ``train`` if labelled, else ``unlabelled``."""
+    """Add ``split``: ``holdout`` if in the holdout sample, else ``train`` if labelled, else ``unlabelled``."""
     roles = stack(
         sample_labels.where(_HOLDOUT).selectExpr("ticket_id", "true AS held_out"),
         training_labels.selectExpr("ticket_id", "false AS held_out"),
@@ -115,7 +117,7 @@ class LearnedClassifier:
 
 
 def split_by_time(refunds: DataFrame, test_from: datetime, policy: Policy) -> DataFrame:
-    """The validly coded refunds with ``split``: ``catchall``, or else ``test`` from a moment on and ``train`` before."""
+    """The validly coded refunds with ``split``: ``catchall``, else ``test`` from a moment on, else ``train``."""
     split = f"""CASE WHEN refund_reason_code = {literal(policy.catchall_code)} THEN 'catchall'
                      WHEN created_at >= {literal(test_from)} THEN 'test'
                      ELSE 'train' END"""
@@ -159,7 +161,9 @@ def predict_remedies(refunds: DataFrame, model: TextModel) -> DataFrame:
 
 def remedy_quality(predictions: DataFrame, sample_labels: DataFrame) -> DataFrame:
     """One row: precision and recall of ``suspected`` on the labelled holdout rows."""
-    labels = sample_labels.where(_HOLDOUT).selectExpr("ticket_id", f"{clean_entry('reviewer_exception_class')} AS label")
+    labels = sample_labels.where(_HOLDOUT).selectExpr(
+        "ticket_id", f"{clean_entry('reviewer_exception_class')} AS label"
+    )
     compared = lookup(labels.where("label != ''"), predictions, ["ticket_id"], how="inner")
     counts = summarise(compared, labelled="count(*)", **confusion_counts("suspected", is_in("label", POSITIVE_CLASSES)))
     return derive(counts, **PRECISION_AND_RECALL)

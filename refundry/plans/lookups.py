@@ -37,7 +37,9 @@ CUSTOMER_COLUMNS = ("care_plus", "signup_date")
 ROSTER_COLUMNS = ("agent_name", "agent_team", "agent_tier", "agent_site", "agent_shift", "roster_match")
 
 # How a ticket's order is described to people who check a case.
-ORDER_BASIS = recode("order_join", {"order_id": "quoted on ticket", "fallback_cust_sku": "inferred (customer+SKU)"}, "none")
+ORDER_BASIS = recode(
+    "order_join", {"order_id": "quoted on ticket", "fallback_cust_sku": "inferred (customer+SKU)"}, "none"
+)
 
 
 def providing(columns: Iterable[str]) -> list[Lookup]:
@@ -105,7 +107,8 @@ def add_products(tickets: DataFrame, products: DataFrame) -> DataFrame:
 
 def add_customers(tickets: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the customer's service plan and sign-up date. The name stays out of the fact table."""
-    return lookup(tickets, customers.selectExpr("customer_id", *CUSTOMER_COLUMNS), ["customer_id"], scatter_by="ticket_id")
+    table = customers.selectExpr("customer_id", *CUSTOMER_COLUMNS)
+    return lookup(tickets, table, ["customer_id"], scatter_by="ticket_id")
 
 
 def add_agents(tickets: DataFrame, roster: DataFrame) -> DataFrame:

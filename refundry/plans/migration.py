@@ -54,13 +54,13 @@ def _price_evidence(lines: DataFrame, refunds: DataFrame, sources: dict[str, str
         )
     )
     groups = ["stage", "source_system"]
-    medians = exact_medians(value_counts(ratios.where(is_in("source_system", sources.values())), groups, "ratio"), groups)
-    picks = {
-        f"median_{stage}_ratio_{name}": f"max(median) FILTER (WHERE stage = '{stage}' AND source_system = {literal(source)})"
-        for stage in stages
-        for name, source in sources.items()
-    }
-    return summarise(medians, **picks)
+    counts = value_counts(ratios.where(is_in("source_system", sources.values())), groups, "ratio")
+    picks = {}
+    for stage in stages:
+        for name, source in sources.items():
+            own_row = f"stage = '{stage}' AND source_system = {literal(source)}"
+            picks[f"median_{stage}_ratio_{name}"] = f"max(median) FILTER (WHERE {own_row})"
+    return summarise(exact_medians(counts, groups), **picks)
 
 
 def note_amounts(refunds: DataFrame) -> DataFrame:
@@ -88,7 +88,9 @@ def copy_differences(export: DataFrame, policy: Policy) -> DataFrame:
     columns = [*tickets.IDENTITY_COLUMNS, *fields]
     distinct = materialise(summarise(tickets.in_rupees(with_amounts, policy), columns, repeats="count(*)"))
     winners = keep_first(distinct, "ticket_id", tickets.preference(policy)).selectExpr("ticket_id", "struct(*) AS kept")
-    paired = derive(lookup(distinct, winners, ["ticket_id"]), dropped="repeats - IF(export_seq = kept.export_seq, 1, 0)")
+    paired = derive(
+        lookup(distinct, winners, ["ticket_id"]), dropped="repeats - IF(export_seq = kept.export_seq, 1, 0)"
+    )
     counts = summarise(
         paired.where("dropped > 0"),
         ["IF(source_system = kept.source_system, 'same_source', 'cross_source') AS pair_kind"],

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from refundry.functions.masking import mask_emails, mask_name, mask_phones, mask_tokens, name_tokens, pseudonym
-from refundry.functions.sql import as_rows, literal, tally
-from refundry.functions.text import SPACE
+from refundry.functions.sql import as_rows, first_match, literal, tally
+from refundry.functions.text import is_filled
 from refundry.operators.dictionary import candidate_phrases
 from refundry.operators.frames import constant_rows, derive, stack, summarise
 from refundry.operators.joins import lookup
@@ -50,10 +50,10 @@ def anonymise_ledger(ledger: DataFrame, policy: Policy) -> DataFrame:
 
 def collisions(tickets: DataFrame, policy: Policy) -> DataFrame:
     """Per kind of id: how many different ids share their pseudonym with another one."""
-    ids = tickets.selectExpr(as_rows(["prefix", "id"], [[literal(prefix), name] for name, prefix in ID_PREFIXES.items()]))
-    distinct = ids.where(f"id RLIKE {literal(f'[^{SPACE}]')}").distinct()
-    own = " ".join(f"WHEN '{prefix}' THEN {_pseudonym('id', prefix, policy)}" for prefix in ID_PREFIXES.values())
-    bearers = summarise(distinct, ["prefix", f"CASE prefix {own} END AS pseudonym"], ids="count(*)")
+    kinds = [[literal(prefix), column] for column, prefix in ID_PREFIXES.items()]
+    ids = tickets.selectExpr(as_rows(["prefix", "id"], kinds)).where(is_filled("id")).distinct()
+    alias = first_match((f"prefix = '{prefix}'", _pseudonym("id", prefix, policy)) for prefix in ID_PREFIXES.values())
+    bearers = summarise(ids, ["prefix", f"{alias} AS pseudonym"], ids="count(*)")
     return summarise(
         stack(bearers, constant_rows(tickets.sparkSession, ["prefix"], [[prefix] for prefix in ID_PREFIXES.values()])),
         ["prefix"],

@@ -81,8 +81,8 @@ def _measure_key(table_name: str, table: DataFrame, key: Sequence[str]) -> DataF
 
 def require_unique_keys(tables: Tables) -> None:
     """Raise ``RepeatedKeyError``, naming the offenders, unless every lookup table's key is unique."""
-    keys = stack(*(tables[name].selectExpr(f"'{name}.{key}' AS place", f"{key} AS key") for name, key in LOOKUP_KEYS.items()))
-    repeated = summarise(keys.where("key IS NOT NULL"), ["place", "key"], size="count(*)").where("size > 1")
+    keys = [tables[name].selectExpr(f"'{name}.{key}' AS place", f"{key} AS key") for name, key in LOOKUP_KEYS.items()]
+    repeated = summarise(stack(*keys).where("key IS NOT NULL"), ["place", "key"], size="count(*)").where("size > 1")
     examples = repeated.orderBy("place", "key").take(_KEYS_IN_MESSAGE)
     if examples:
         named = ", ".join(f"{row.place} {row.key!r} ({row.size} rows)" for row in examples)

@@ -127,7 +127,8 @@ def _bridge_entries(sums: DataFrame) -> DataFrame:
 
 def _split_entries(tickets: DataFrame) -> DataFrame:
     groups = tickets.groupingSets([[column] for column in _SPLITS], *_SPLITS).agg(
-        F.expr("count(refund_amount_norm) AS refund_count"), F.expr(f"{total('refund_amount_norm')} AS refund_value_inr")
+        F.expr("count(refund_amount_norm) AS refund_count"),
+        F.expr(f"{total('refund_amount_norm')} AS refund_value_inr"),
     )
     entries = groups.where("coalesce(source_system, month, quarter) IS NOT NULL OR refund_count > 0").selectExpr(
         f"{first_match((f'{column} IS NOT NULL', literal(name)) for column, name in _SPLITS.items())} AS section",

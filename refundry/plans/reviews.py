@@ -21,12 +21,14 @@ _ADVICE = {
     ("likely", "ambiguous"): "A cue may have fired on harmless wording. Collect the note for the next rule review.",
     ("ambiguous", "not_confirmed"): "No figure changes, as ambiguous cases carry no cost. Close the case.",
     ("not_confirmed", "confirmed"): "A double remedy slipped through. Find out where its replacement was recorded.",
-    ("not_confirmed", "likely"): "The rulebook lacks this wording. Propose a cue and backtest it on the holdout sample.",
+    ("not_confirmed", "likely"): "The rulebook lacks this wording. Propose a cue and backtest it.",
     ("not_confirmed", "ambiguous"): "Look through the order's other tickets and the note for the hint that was missed.",
 }
 _GENERAL_ADVICE = "No standard advice fits. Please review this case by hand."
 
-_REVIEWER_KIND = "CASE reviewed WHEN ai_rows THEN 'ai' WHEN independent_rows + author_rows THEN 'human' ELSE 'mixed' END"
+_REVIEWER_KIND = """CASE reviewed WHEN ai_rows THEN 'ai'
+                                  WHEN independent_rows + author_rows THEN 'human'
+                                  ELSE 'mixed' END"""
 
 
 def _positive(label: str) -> str:
@@ -35,8 +37,8 @@ def _positive(label: str) -> str:
 
 def score(sheets: DataFrame) -> DataFrame:
     """Fill ``correct`` on every labelled row. All other entries stay exactly as they were typed."""
-    label = clean_entry("human_label")
-    verdict = f"CASE WHEN {label} = '' THEN '' WHEN {label} = {clean_entry('existing_prediction')} THEN 'Yes' ELSE 'No' END"
+    label, predicted = clean_entry("human_label"), clean_entry("existing_prediction")
+    verdict = f"CASE WHEN {label} = '' THEN '' WHEN {label} = {predicted} THEN 'Yes' ELSE 'No' END"
     return derive(sheets, **{name: f"coalesce({name}, '')" for name in SHEET_COLUMNS} | {"correct": verdict})
 
 
@@ -47,9 +49,12 @@ def reviewed_rows(sheets: DataFrame) -> DataFrame:
 
 def disagreements(sheets: DataFrame) -> DataFrame:
     """The rows scored wrong, with the stated reason and advice. No customer or agent text is carried."""
-    compared = derive_once(score(sheets), predicted=clean_entry("existing_prediction"), label=clean_entry("human_label"))
+    compared = derive_once(
+        score(sheets), predicted=clean_entry("existing_prediction"), label=clean_entry("human_label")
+    )
     advice = first_match(
-        (f"predicted = '{predicted}' AND label = '{label}'", literal(text)) for (predicted, label), text in _ADVICE.items()
+        (f"predicted = '{predicted}' AND label = '{label}'", literal(text))
+        for (predicted, label), text in _ADVICE.items()
     )
     return compared.where("correct = 'No'").selectExpr(
         "review_line",
@@ -113,11 +118,19 @@ def agreement(counts: DataFrame, policy: Policy) -> DataFrame:
     return counts.selectExpr(
         "sheet_id",
         f"{status} AS status",
-        *("total_rows", "reviewed", "invalid_labels", "correct", "incorrect"),
+        "total_rows",
+        "reviewed",
+        "invalid_labels",
+        "correct",
+        "incorrect",
         f"{ratio('correct', 'reviewed')} AS accuracy",
         f"{ratio('incorrect', 'reviewed')} AS error_rate",
         *(f"{bound} AS {name}" for name, bound in wilson_interval("correct", "reviewed").items()),
-        *("tp", "fp", "fn", "tn", "low_confidence"),
+        "tp",
+        "fp",
+        "fn",
+        "tn",
+        "low_confidence",
         "labelled_ambiguous AS human_ambiguous",
         f"{ratio('correct - agreed_ambiguous', 'reviewed - labelled_ambiguous')} AS accuracy_excl_ambiguous",
     )
@@ -126,13 +139,18 @@ def agreement(counts: DataFrame, policy: Policy) -> DataFrame:
 def by_class(counts: DataFrame) -> DataFrame:
     """Per reviewed sheet and class: how often it was predicted, chosen, and both."""
     rows = [[literal(name), f"predicted_{name}", f"labelled_{name}", f"agreed_{name}"] for name in REVIEW_CLASSES]
-    return counts.where("reviewed > 0").selectExpr("sheet_id", as_rows(["review_class", "predicted", "labelled", "agreed"], rows))
+    classes = as_rows(["review_class", "predicted", "labelled", "agreed"], rows)
+    return counts.where("reviewed > 0").selectExpr("sheet_id", classes)
 
 
 def provenance(counts: DataFrame, policy: Policy) -> DataFrame:
     """Per reviewed sheet: who labelled it. Only a full sheet by independent people counts as validation."""
     return counts.where("reviewed > 0").selectExpr(
-        *("sheet_id", "reviewed", "independent_rows", "author_rows", "ai_rows"),
+        "sheet_id",
+        "reviewed",
+        "independent_rows",
+        "author_rows",
+        "ai_rows",
         "reviewed - independent_rows - author_rows - ai_rows AS untyped_rows",
         "independent_rows + author_rows AS human_rows",
         f"{_REVIEWER_KIND} AS reviewer_kind",
@@ -180,7 +198,8 @@ def sample_metrics(labels: DataFrame) -> DataFrame:
         "topic_abstain": f"count_if(NOT {flagged} AND {abstained})",
     }
     counts = summarise(labels, ["sample_name"], n="count(*)", **detection, **details)
-    return derive(counts, **PRECISION_AND_RECALL).selectExpr("sample_name", "n", *detection, *PRECISION_AND_RECALL, *details)
+    scored = derive(counts, **PRECISION_AND_RECALL)
+    return scored.selectExpr("sample_name", "n", *detection, *PRECISION_AND_RECALL, *details)
 
 
 def backtest(labels: DataFrame, answers: DataFrame) -> DataFrame:

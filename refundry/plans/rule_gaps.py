@@ -52,7 +52,12 @@ def propose_cues(refunds: DataFrame, min_notes: int) -> DataFrame:
     )
     described = gaps.join(_cues(unexplained), "wording_key").join(_votes(unexplained), "wording_key", "left")
     return described.selectExpr(
-        *("wording", "unexplained_notes", "explained_notes", "refund_value", "spellings", "cue_pattern"),
+        "wording",
+        "unexplained_notes",
+        "explained_notes",
+        "refund_value",
+        "spellings",
+        "cue_pattern",
         "IF(2 * topic_votes > all_votes AND 5 * all_votes >= unexplained_notes, topic, NULL) AS suggested_topic",
         f"{ratio('topic_votes', 'all_votes')} AS topic_agreement",
     )
@@ -64,7 +69,11 @@ def _spelling_counts(notes: DataFrame) -> DataFrame:
     clauses = f"array_union(array(''), transform(split(note, {literal(_CLAUSE_BREAK)}), clause -> {letters}))"
     return summarise(
         notes.selectExpr("*", f"explode({clauses}) AS spelling"),
-        ["spelling", "ai_topic_source = 'notes' AS explained", "IF(ai_topic_source = 'message', ai_topic, NULL) AS topic"],
+        [
+            "spelling",
+            "ai_topic_source = 'notes' AS explained",
+            "IF(ai_topic_source = 'message', ai_topic, NULL) AS topic",
+        ],
         notes="count(*)",
         refund_value=total("refund_amount_norm"),
     )
@@ -75,7 +84,9 @@ def _wording_keys(spellings: DataFrame) -> DataFrame:
     uses = summarise(spellings, ["spelling"], notes="sum(notes)")
     words = uses.selectExpr("*", "posexplode(split(spelling, ' ')) AS (position, word)")
     # A long clause is not carried along with each of its words.
-    words = words.selectExpr("sha2(spelling, 256) AS id", "IF(position = 0, spelling, NULL) AS spelling", "notes", "position", "word")
+    words = words.selectExpr(
+        "sha2(spelling, 256) AS id", "IF(position = 0, spelling, NULL) AS spelling", "notes", "position", "word"
+    )
     corrected = lookup(words, _typos(summarise(words, ["word"], uses="sum(notes)")), ["word"])
     consonants = f"regexp_replace(coalesce(meant, word), {literal('(?<=.)[aeiouy]')}, '')"
     skeleton = f"regexp_replace({consonants}, {literal(_DOUBLED_LETTER)}, '')"
@@ -119,5 +130,9 @@ def _votes(unexplained: DataFrame) -> DataFrame:
     """Per wording: the topic that most of its tickets' messages name."""
     ballots = summarise(unexplained.where("topic IS NOT NULL"), ["wording_key", "topic"], votes="sum(notes)")
     return summarise(
-        ballots, ["wording_key"], topic="min_by(topic, struct(-votes, topic))", topic_votes="max(votes)", all_votes="sum(votes)"
+        ballots,
+        ["wording_key"],
+        topic="min_by(topic, struct(-votes, topic))",
+        topic_votes="max(votes)",
+        all_votes="sum(votes)",
     )

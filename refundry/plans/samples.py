@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from refundry.functions.sql import literal
@@ -11,14 +13,26 @@ from refundry.operators.ranking import number_rows
 from refundry.operators.sampling import draw_quotas, shuffle_order
 from refundry.plans.classification import TEXT_COLUMNS
 from refundry.plans.lookups import ORDER_BASIS
-from refundry.policy import Policy
+from refundry.policy import FLAGGED_CLASSES, Policy
 from refundry.sources.scratch import materialise
 
-# The samples for developing the rules, in drawing order: (seed, tickets per sample group).
-RULE_SAMPLES = {
-    "dev": (7, {"exc_confirmed": 10, "exc_likely": 10, "exc_ambiguous": 10, "random_catchall": 15, "random_coded": 15}),
-    "holdout": (99, {"exc_confirmed": 6, "exc_likely": 6, "exc_ambiguous": 6, "random_catchall": 11, "random_coded": 11}),
-}
+
+class RuleSample(NamedTuple):
+    """A sample for developing the rules: its seed, and how many tickets it takes from each kind of group."""
+
+    name: str
+    seed: int
+    per_flagged_group: int
+    per_random_group: int
+
+    @property
+    def quotas(self) -> dict[str, int]:
+        """Tickets to draw, by sample group."""
+        flagged = {f"exc_{grade}": self.per_flagged_group for grade in FLAGGED_CLASSES}
+        return flagged | dict.fromkeys(("random_catchall", "random_coded"), self.per_random_group)
+
+
+RULE_SAMPLES = (RuleSample("dev", 7, 10, 15), RuleSample("holdout", 99, 6, 11))
 
 _FIELDS_TO_FILL = (
     "human_label",
@@ -46,12 +60,13 @@ def rule_samples(graded: DataFrame, policy: Policy) -> DataFrame:
     group = f"""CASE WHEN case_no > 0 THEN concat('exc_', exception_class)
                      WHEN refund_reason_code = {literal(policy.catchall_code)} THEN 'random_catchall'
                      ELSE 'random_coded' END"""
-    pool, samples = materialise(graded.selectExpr("ticket_id", f"{group} AS sample_group")), []
-    for name, (seed, quotas) in RULE_SAMPLES.items():
-        drawn = materialise(draw_quotas(pool, "sample_group", "ticket_id", quotas, seed))
-        samples.append(drawn.selectExpr(f"'{name}' AS sample_name", "sample_group", "draw_no", "ticket_id", "pool_size"))
+    pool = materialise(graded.selectExpr("ticket_id", f"{group} AS sample_group"))
+    samples = []
+    for sample in RULE_SAMPLES:
+        drawn = materialise(draw_quotas(pool, "sample_group", "ticket_id", sample.quotas, sample.seed))
+        samples.append(derive(drawn, sample_name=literal(sample.name)))
         pool = pool.join(drawn, "ticket_id", "left_anti")
-    return stack(*samples)
+    return stack(*samples).select("sample_name", "sample_group", "draw_no", "ticket_id", "pool_size")
 
 
 def tickets_of_orders(subjects: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -66,8 +81,8 @@ def add_siblings(subjects: DataFrame, tickets: DataFrame) -> DataFrame:
     The list is built once per order, and only for orders under review. Being a single value it has to fit
     in a task; ``tickets_of_orders`` gives the same facts as rows, for orders of any size.
     """
-    entry = """concat(
-        ticket_id, ' (refund=', IF(has_refund, 'Y', 'N'), ', replacement_issued=', coalesce(replacement_issued, ''), ')')"""
+    entry = """concat(ticket_id, ' (refund=', IF(has_refund, 'Y', 'N'),
+                      ', replacement_issued=', coalesce(replacement_issued, ''), ')')"""
     lists = summarise(
         tickets_of_orders(subjects, tickets),
         ["order_id"],

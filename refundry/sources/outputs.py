@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from refundry.functions.sql import literal
+from refundry.operators.frames import stack, summarise
 from refundry.sources import files, scratch
 from refundry.sources.csv_files import write_csv
 from refundry.sources.tables import Tables
@@ -53,3 +55,17 @@ class Outputs:
         frame.write.json(path, mode="overwrite", ignoreNullFields=False)
         self.written[tier, name] = self.spark.read.schema(frame.schema).json(path)
         return self.written[tier, name]
+
+    def inventory(self) -> DataFrame:
+        """Everything written so far, with the number of rows found on reading it back."""
+        counts = [
+            summarise(
+                stored,
+                tier=literal(tier),
+                result_name=literal(name),
+                row_count="count(*)",
+                location=literal(self.path(tier, name)),
+            )
+            for (tier, name), stored in sorted(self.written.items())
+        ]
+        return stack(*counts)

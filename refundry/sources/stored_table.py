@@ -89,13 +89,14 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
-        marked = derive(rows, _version=f"{len(self._commits)}L", **({} if REMOVED in rows.columns else {REMOVED: "false"}))
-        marked.to(self._schema).write.parquet(f"{self._path}/data/{folder}")
+        marks = {"_version": f"{len(self._commits)}L", REMOVED: REMOVED if REMOVED in rows.columns else "false"}
+        derive(rows, **marks).to(self._schema).write.parquet(f"{self._path}/data/{folder}")
         return folder
 
     def _commit(self, batch: str, changes: str, live: list[str]) -> None:
         name = f"{len(self._commits):010d}-{batch}.json"
-        files.create_atomically(self._spark, f"{self._path}/commits/{name}", json.dumps({"changes": changes, "live": live}))
+        record = json.dumps({"changes": changes, "live": live})
+        files.create_atomically(self._spark, f"{self._path}/commits/{name}", record)
         self._commits[batch], self._live = name, live
 
     def _commit_of(self, batch: str) -> dict:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField
 
 from refundry.functions.parsing import parse_date
-from refundry.functions.sql import literal
 from refundry.operators.frames import derive, from_rows
 from refundry.sources import files
 from refundry.sources.csv_files import read_text_columns

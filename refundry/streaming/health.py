@@ -52,8 +52,9 @@ class LiveExportHealth:
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start watching a stream of export lines."""
+        figures = daily_health(stream)
         with _state_on_disk(stream.sparkSession):
-            return arrivals.start(daily_health(stream), self.state_dir, self._store, interval=interval, output_mode="complete")
+            return arrivals.start(figures, self.state_dir, self._store, interval=interval, output_mode="complete")
 
     def read(self) -> DataFrame:
         """The figures as of the last complete batch."""

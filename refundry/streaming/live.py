@@ -35,7 +35,8 @@ class LiveResult(ABC):
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start applying a stream of export lines."""
-        return arrivals.start(stream.selectExpr(*tickets.CORE_COLUMNS, *self.inputs), self.state_dir, self.apply, interval=interval)
+        lines = stream.selectExpr(*tickets.CORE_COLUMNS, *self.inputs)
+        return arrivals.start(lines, self.state_dir, self.apply, interval=interval)
 
     def apply(self, lines: DataFrame, batch: str) -> None:
         """Take in one batch. Repeating it after a stop at any point completes it and doubles nothing."""

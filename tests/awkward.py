@@ -11,7 +11,21 @@ from datetime import date, datetime, timedelta
 
 from tests.rows import assignment, line, order, product, sheet_row
 
-AMOUNTS = [None] * 8 + ["500", "500.01", "50000", "50001", "750", "75000", "0", "-20", " 750 ", "7.5e2", "12.345", "50", ""]
+AMOUNTS = [None] * 8 + [
+    "500",
+    "500.01",
+    "50000",
+    "50001",
+    "750",
+    "75000",
+    "0",
+    "-20",
+    " 750 ",
+    "7.5e2",
+    "12.345",
+    "50",
+    "",
+]
 AMOUNTS += ["NaN", "1,290", "₹490", ".5", "5.", "+3", "1e17", "Infinity", "1e", "1d"]
 BAD_TIMES = [None, "", "2025-02-30 10:00", "2025-03-09 02:30", "2025-3-7 9:5", "2026-01-01 24:00", " 2026-01-01 10:00"]
 BAD_TIMES += ["2026-01-01 10:00:00", "17/03/2026 14:05", "2025-09-14 00:00", "2025-09-13 23:59"]
@@ -59,7 +73,13 @@ def awkward_tables(seed: int = 1, tickets: int = 500) -> dict[str, list[dict]]:
 
     customers, skus = [f"C{n}" for n in range(40)], ["S1", "S2", "S3", "S4"]
     orders = [
-        order(f"O{n}", str(day()), pick([*customers, *["C0"] * 20, None]), pick([*skus, None]), channel=pick(["web", "app", None]))
+        order(
+            f"O{n}",
+            str(day()),
+            pick([*customers, *["C0"] * 20, None]),
+            pick([*skus, None]),
+            channel=pick(["web", "app", None]),
+        )
         for n in range(120)
     ]
     export = []
@@ -90,8 +110,16 @@ def awkward_tables(seed: int = 1, tickets: int = 500) -> dict[str, list[dict]]:
 
     roster = [assignment("A1", name="Mira Rao"), assignment("A2", team="Phone", tier=10)]
     for _ in range(14):
-        fields = {"name": pick(NAMES), "team": pick(["Chat", "Phone", "", None]), "site": pick(["North", "South", None])}
-        roster.append(assignment(pick(["A2", "A3", "A4", "A5"]), str(day()), pick([None, str(day())]), tier=pick([1, 2]), **fields))
+        fields = {
+            "name": pick(NAMES),
+            "team": pick(["Chat", "Phone", "", None]),
+            "site": pick(["North", "South", None]),
+        }
+        roster.append(
+            assignment(
+                pick(["A2", "A3", "A4", "A5"]), str(day()), pick([None, str(day())]), tier=pick([1, 2]), **fields
+            )
+        )
 
     landed = [
         {"drop_id": drop, "file_name": f"{name}.csv", "file_text": pick(["", "é\r\n", f"{name}\n"])}
@@ -107,7 +135,9 @@ def awkward_tables(seed: int = 1, tickets: int = 500) -> dict[str, list[dict]]:
     return {
         "ticket_export": export,
         "shop_orders": orders,
-        "shop_customers": [{"customer_id": c, "name": pick(NAMES), "care_plus": pick(["Y", "N", None])} for c in customers[:35]],
+        "shop_customers": [
+            {"customer_id": c, "name": pick(NAMES), "care_plus": pick(["Y", "N", None])} for c in customers[:35]
+        ],
         "products": [
             product("S1", family="buds", product_name='Plank 32", Mini'),
             product("S2", "0", family="buds"),

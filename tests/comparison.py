@@ -50,7 +50,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return [repr(cell) for cell in row if not isinstance(cell, float)], [cell for cell in row if isinstance(cell, float)]
+    return [repr(cell) for cell in row if not isinstance(cell, float)], [
+        cell for cell in row if isinstance(cell, float)
+    ]
 
 
 def _same(ours: object, theirs: object) -> bool:

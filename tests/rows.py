@@ -34,8 +34,16 @@ def line(ticket_id: str, amount: str | None = None, source: str = "helpdesk", **
     }
 
 
-def order(order_id: str, day: str = "2026-01-01", customer_id: str | None = "C1", sku: str | None = "S1", **fields) -> dict:
-    return {"order_id": order_id, "customer_id": customer_id, "sku": sku, "order_date": date.fromisoformat(day), **fields}
+def order(
+    order_id: str, day: str = "2026-01-01", customer_id: str | None = "C1", sku: str | None = "S1", **fields
+) -> dict:
+    return {
+        "order_id": order_id,
+        "customer_id": customer_id,
+        "sku": sku,
+        "order_date": date.fromisoformat(day),
+        **fields,
+    }
 
 
 def product(sku: str, price: str | None = "1000", cost: str | None = "400", **fields) -> dict:
@@ -80,7 +88,9 @@ RULES = [
     rule("topic", "dup_payment", "(charged|billed) twice|duplicate txn", "DUP-PAYMENT"),
     rule("topic", "cancel", "CANCEL", "CANCEL"),
     rule("topic", "return_qc", "(pickup|pkp) missed", "RETURN-QC-OK"),
-    rule("topic", "damaged_wrong", "crushed|(^|[^a-z0-9])dent([^a-z0-9]|$)", "LOST-TRANSIT", "DOA-REPL", None, "DOA-REPL"),
+    rule(
+        "topic", "damaged_wrong", "crushed|(^|[^a-z0-9])dent([^a-z0-9]|$)", "LOST-TRANSIT", "DOA-REPL", None, "DOA-REPL"
+    ),
     rule("topic", "lost_transit", "courier|égaré", "LOST-TRANSIT"),
     rule("topic", "goodwill", "good ?will", "GW-OTHER"),
     rule("signal", "declined_or_not_given", "replacement.{0,12}declined|offered (a )?replacement|rfnd only"),

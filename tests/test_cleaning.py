@@ -33,8 +33,17 @@ def test_the_new_systems_earliest_copy_is_kept(spark, tables):
         "half": (Decimal("-0.01"), False),
         "repeated": (5, False),
     }
-    dropped = sorted((row.ticket_id, row.refund_amount_raw) for row in cleaning.dropped_duplicates(spark, folder).collect())
-    assert dropped == [("pair", 75000), ("refund_lost", 900), ("repeated", 5), ("repeated", 5), ("same", 2), ("spelling", 7)]
+    dropped = sorted(
+        (row.ticket_id, row.refund_amount_raw) for row in cleaning.dropped_duplicates(spark, folder).collect()
+    )
+    assert dropped == [
+        ("pair", 75000),
+        ("refund_lost", 900),
+        ("repeated", 5),
+        ("repeated", 5),
+        ("same", 2),
+        ("spelling", 7),
+    ]
     assert "refund_lost" not in by_key(Desk(spark, folder).refunds(), "ticket_id")
 
 
@@ -42,21 +51,29 @@ def test_the_policy_decides_source_and_divisor(spark, tables):
     folder = tables(ticket_export=[line("t", "5"), line("t", "7000", "old's")])
     policy = Policy(preferred_source="old's", legacy_source="old's", legacy_divisor=1000)
     assert cleaning.kept_tickets(spark, folder, policy=policy).first().refund_amount_norm == 7
-    assert by_key(reconciliation.independent_totals(spark, folder, policy=policy), "measure", "value")["canon_total"] == 7
+    assert by_key(
+        reconciliation.independent_totals(spark, folder, policy=policy), "measure", "value"
+    )["canon_total"] == 7
 
 
 def test_orders_are_found_by_id_or_as_the_latest_earlier_one(spark, tables):
     def asks(ticket, day="2026-01-10", **fields):
         return line(ticket, **{"created_at": f"{day} 00:00", "customer_id": "C1", "product_sku": "S1"} | fields)
 
-    orders = [order("O1", "2020-01-01"), order("O2", "2026-01-10"), order("O3", "2026-01-10"), order("O0", "2026-01-11")]
+    orders = [
+        order("O1", "2020-01-01"),
+        order("O2", "2026-01-10"),
+        order("O3", "2026-01-10"),
+        order("O0", "2026-01-11"),
+    ]
     export = [
         *(asks("same_day"), asks("old", "2026-01-09"), asks("too_early", "2019-12-31"), asks("undated", "someday")),
         *(asks("no_customer", customer_id=None), asks("unknown", order_id="O404"), asks("quoted", order_id="O1")),
         *(asks("foreign", order_id="O1", customer_id="C2"), asks("both_null", order_id="O9", customer_id=None)),
     ]
     folder = tables(ticket_export=export, shop_orders=[*orders, order("O9", customer_id=None)])
-    assert by_key(cleaning.order_resolution(spark, folder), "ticket_id", "order_id", "order_join", "order_cust_mismatch") == {
+    resolved = cleaning.order_resolution(spark, folder)
+    assert by_key(resolved, "ticket_id", "order_id", "order_join", "order_cust_mismatch") == {
         "same_day": ("O3", "fallback_cust_sku", False),
         "old": ("O1", "fallback_cust_sku", False),
         "too_early": (None, "unmatched", False),
@@ -86,7 +103,12 @@ def test_tickets_get_the_assignment_of_their_day(spark, tables):
     }
     export = [line(time, agent_id="A", created_at=time) for time in expected] + [line("stranger", agent_id="Z")]
     result = cleaning.roster_assignment(spark, tables(ticket_export=export, agent_roster=roster))
-    assert by_key(result, "ticket_id", "agent_team", "roster_match") == expected | {"stranger": (None, "agent_not_in_roster")}
+    assert by_key(result, "ticket_id", "agent_team", "roster_match") == expected | {
+        "stranger": (
+            None,
+            "agent_not_in_roster",
+        )
+    }
 
 
 def test_the_fact_is_the_same_when_no_lookup_can_be_broadcast(spark, tables, configured):
@@ -110,7 +132,9 @@ def test_a_rerun_replaces_the_fact_and_the_audit_trail(spark, tables, tmp_path):
     second = tables(ticket_export=[line("b"), line("b", created_at="never", agent_notes="copy")])
     for folder in (first, second):
         cleaning.canonical_tickets(spark, folder, out_dir=str(tmp_path))
-    assert by_key(spark.read.parquet(f"{tmp_path}/processed/canonical_tickets"), "ticket_id", "quarter") == {"b": "2026Q1"}
+    assert by_key(
+        spark.read.parquet(f"{tmp_path}/processed/canonical_tickets"), "ticket_id", "quarter"
+    ) == {"b": "2026Q1"}
     trail = spark.read.parquet(f"{tmp_path}/processed/dropped_duplicates")
     assert by_key(trail, "ticket_id", "created_at_text", "agent_notes") == {"b": ("never", "copy")}
 
@@ -132,7 +156,13 @@ def test_the_bridge_books_each_line_in_its_own_quarter(spark, tables):
         line("legacy", "20000", "legacy_fd", created_at="2025-04-02 10:00"),
         line("undated", "30", created_at=None),
     ]
-    columns = ["raw_export_inr", "less_reimport_duplicates_inr", "less_legacy_paise_scaling_inr", "canonical_inr", "bridge_check_inr"]
+    columns = [
+        "raw_export_inr",
+        "less_reimport_duplicates_inr",
+        "less_legacy_paise_scaling_inr",
+        "canonical_inr",
+        "bridge_check_inr",
+    ]
     assert by_key(reconciliation.quarterly_bridge(spark, tables(ticket_export=export)), "quarter", *columns) == {
         "2025Q1": (50000, -50000, 0, 0, 0),
         "2025Q2": (20500, 0, -19800, 700, 0),

@@ -9,7 +9,9 @@ from refundry.jobs import exceptions, text
 from refundry.operators.frames import derive
 from tests.rows import by_key, line, order, product, read_csv, read_json, rule
 
-NOTES = {"declined": "replacement declined", "both": "refund + replacement", "mention": "asked for a reship", "none": None}
+NOTES = {
+    "declined": "replacement declined", "both": "refund + replacement", "mention": "asked for a reship", "none": None
+}
 
 
 def test_every_rule_is_tried_on_the_note_before_any_on_the_message(spark, tables):
@@ -36,7 +38,13 @@ def test_recorded_codes_are_checked_against_the_text(spark, tables):
         "only_both": ("CANCEL", "also shipped", ("", None, False, False, True)),
     }
     export = [line(name, "1", refund_reason_code=code, agent_notes=note) for name, (code, note, _) in cases.items()]
-    flags = ["ai_suggested_codes", "ai_code_matches_text", "ai_gw_specific_reason", "ai_code_mismatch", "ai_needs_review"]
+    flags = [
+        "ai_suggested_codes",
+        "ai_code_matches_text",
+        "ai_gw_specific_reason",
+        "ai_code_mismatch",
+        "ai_needs_review",
+    ]
     result = by_key(text.classified_refunds(spark, tables(ticket_export=export)), "ticket_id", *flags)
     assert result == {name: expected for name, (_, _, expected) in cases.items()}
 
@@ -61,7 +69,9 @@ def test_another_classifier_can_take_the_rules_place(spark, tables):
 
 def test_flag_and_signal_decide_the_grade(spark, tables):
     export = [
-        line(f"{flag}/{signal}", "1", replacement_issued=flag, agent_notes=note, customer_message="refund + replacement")
+        line(
+            f"{flag}/{signal}", "1", replacement_issued=flag, agent_notes=note, customer_message="refund + replacement"
+        )
         for flag in ("Y", "N", "y", None)
         for signal, note in NOTES.items()
     ]
@@ -129,12 +139,23 @@ def test_cases_can_be_selected_and_looked_up(spark, four_cases):
 
 def test_the_saving_follows_the_gap_between_current_and_target_rate(spark, tables, tmp_path):
     # 109 of 1,470 refunds are confirmed, and their replacements cost 193,930 in all.
-    export = [line(f"t{n}", "1", replacement_issued="YN"[n >= 109], product_sku="dear" if n == 0 else "S1") for n in range(1470)]
+    export = [
+        line(f"t{n}", "1", replacement_issued="YN"[n >= 109], product_sku="dear" if n == 0 else "S1")
+        for n in range(1470)
+    ]
     export.append(line("before_the_window", "1", replacement_issued="Y", created_at="2025-09-30 23:59"))
     folder = tables(ticket_export=export, products=[product("S1", cost="1410"), product("dear", cost="4590")])
     case = exceptions.business_case(spark, folder, out_dir=str(tmp_path)).first()
     assert case.avoidable_per_quarter == pytest.approx(55_925.37920489297)
-    assert read_json(tmp_path / "processed/business_case") == [case.asDict() | {"quarters": ["2025Q4", "2026Q1", "2026Q2"]}]
+    assert read_json(tmp_path / "processed/business_case") == [
+        case.asDict() | {
+            "quarters": [
+                "2025Q4",
+                "2026Q1",
+                "2026Q2",
+            ]
+        }
+    ]
     scenarios = exceptions.target_sensitivity(spark, folder, policy=Policy(scenario_rates=[0.5, 0.01, 0]))
     assert by_key(scenarios, "scenario", "avoidable_replacement_cost_per_quarter_inr") == pytest.approx(
         {

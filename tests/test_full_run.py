@@ -39,7 +39,9 @@ def row_counts(result):
     return {(row.tier, row.result_name): row.row_count for row in result.collect()}
 
 
-def test_a_run_over_earlier_and_half_written_outputs_leaves_the_stated_results(spark, small_tables, stated, tables, tmp_path):
+def test_a_run_over_earlier_and_half_written_outputs_leaves_the_stated_results(
+    spark, small_tables, stated, tables, tmp_path
+):
     before = fingerprint(small_tables)
     empty_run = row_counts(full_run.refund_audit_run(spark, tables(), out_dir=str(tmp_path)))
     assert len(empty_run) == 14 and empty_run["private", "exception_register"] == 0
@@ -70,19 +72,32 @@ def write_csv(path, rows, **dialect):
 def test_a_csv_delivery_gives_the_same_results_as_parquet(spark, small_tables, stated, tmp_path):
     implied = ("export_seq", "exported_at", "roster_line")
     for table, file_name in DELIVERY_FILES.items():
-        rows = sorted(read_table(small_tables, table), key=lambda row: row.get("export_seq") or row.get("roster_line") or 0)
+        rows = sorted(
+            read_table(small_tables, table), key=lambda row: row.get("export_seq") or row.get("roster_line") or 0
+        )
         write_csv(tmp_path / "in" / file_name, [{k: v for k, v in row.items() if k not in implied} for row in rows])
     rules = read_table(small_tables, "text_rules")
-    write_csv(tmp_path / "in/text_rules.csv", [rule | {"acceptable_codes": "|".join(rule["acceptable_codes"])} for rule in rules])
+    write_csv(
+        tmp_path / "in/text_rules.csv",
+        [rule | {"acceptable_codes": "|".join(rule["acceptable_codes"])} for rule in rules],
+    )
     full_run.refund_audit_run(spark, str(tmp_path / "in"), out_dir=str(tmp_path / "out"))
-    for path in ("public/quarterly_bridge", "private/agent_totals", "public/exception_register", "public/catchall_review_table"):
+    for path in (
+        "public/quarterly_bridge",
+        "private/agent_totals",
+        "public/exception_register",
+        "public/catchall_review_table",
+    ):
         written = read_written_csv(spark, f"{tmp_path}/out/{path}", stated.schema(REPORTS[path]))
         stated.assert_equal(REPORTS[path], written.dtypes, written.collect())
 
 
 def test_lines_of_several_csv_files_are_ordered_by_file_name(spark, tmp_path):
     for name, size in (("a 1+1%.csv", 1), ("b.csv", 500), ("c.csv", 20)):
-        write_csv(tmp_path / "tickets.csv" / name, [{"ticket_id": f"{name}/{n:03d}", "source_system": "x"} for n in range(size)])
+        write_csv(
+            tmp_path / "tickets.csv" / name,
+            [{"ticket_id": f"{name}/{n:03d}", "source_system": "x"} for n in range(size)],
+        )
     ids = [row.ticket_id for row in Tables(spark, tmp_path)["ticket_export"].orderBy("export_seq").collect()]
     assert ids == sorted(ids) and len(ids) == 521
 
@@ -137,7 +152,10 @@ def test_every_result_is_offered_by_name(spark, small_tables, stated):
 @pytest.mark.parametrize(
     ("damage", "caught_by"),
     [
-        (lambda fact: fact.where("ticket_id != 'pair'"), {"rows_add_up", "dropped_ids_kept", "unique_ids", "canon_count"}),
+        (
+            lambda fact: fact.where("ticket_id != 'pair'"),
+            {"rows_add_up", "dropped_ids_kept", "unique_ids", "canon_count"},
+        ),
         (lambda fact: fact.union(fact), {"kept_ids_unique", "exception_ids_unique", "canon_total"}),
         (
             lambda fact: derive(fact, refund_amount_norm="refund_amount_raw", scale_divisor="1"),
@@ -147,7 +165,11 @@ def test_every_result_is_offered_by_name(spark, small_tables, stated):
     ids=["a ticket is lost", "tickets are doubled", "paise are not converted"],
 )
 def test_the_checks_notice_a_damaged_fact(spark, tables, damage, caught_by):
-    export = [line("pair", "900", "legacy_fd"), line("pair", "9", replacement_issued="Y"), line("old", "400", "legacy_fd")]
+    export = [
+        line("pair", "900", "legacy_fd"),
+        line("pair", "9", replacement_issued="Y"),
+        line("old", "400", "legacy_fd"),
+    ]
     desk = Desk(spark, tables(ticket_export=export))
     damaged = Audit(desk, canonical_tickets=damage(Audit(desk).canonical_tickets))
     assert caught_by <= set(by_key(damaged.quality_checks.where("NOT passed"), "check_name"))

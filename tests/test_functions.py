@@ -49,7 +49,15 @@ class TestParsing:
 
     def test_times(self, check):
         unreadable = ["2025-02-30 10:00", "2025-01-01 24:00", "2025-01-01 10:60", "0000-01-01 00:00", "25-01-01 10:00"]
-        unreadable += ["2025-01-01 10:00:00", "2025-01-01T10:00", " 2025-01-01 10:00", "2025-01-01 10:00\n", "2025-01-01", "", None]
+        unreadable += [
+            "2025-01-01 10:00:00",
+            "2025-01-01T10:00",
+            " 2025-01-01 10:00",
+            "2025-01-01 10:00\n",
+            "2025-01-01",
+            "",
+            None,
+        ]
         readable = {
             "2025-3-7 9:5": datetime(2025, 3, 7, 9, 5),
             "2024-02-29 23:59": datetime(2024, 2, 29, 23, 59),
@@ -60,7 +68,22 @@ class TestParsing:
     def test_amounts(self, check):
         readable = {" 12 ": "12", "+1.005": "1.01", "-1.005": "-1.01", ".5": "0.5", "5.": "5", "7867E+02": "786700"}
         readable |= {"0e99": "0", "1e-99999999": "0", "0.005": "0.01", "9999999999999999.99": "9999999999999999.99"}
-        unreadable = ["1,290", "₹490", "NaN", "Infinity", "0x10", "1d", "1e", ".", "", "१२", "1 2", "1e16", "1e99999999999", None]
+        unreadable = [
+            "1,290",
+            "₹490",
+            "NaN",
+            "Infinity",
+            "0x10",
+            "1d",
+            "1e",
+            ".",
+            "",
+            "१२",
+            "1 2",
+            "1e16",
+            "1e99999999999",
+            None,
+        ]
         check(parsing.parse_amount("x"), {k: Decimal(v) for k, v in readable.items()} | dict.fromkeys(unreadable))
 
     def test_whole_numbers(self, check):
@@ -89,7 +112,12 @@ def test_notes_that_say_nothing(check):
 
 
 def test_quoted_amounts(check):
-    cases = {"RS.\N{NO-BREAK SPACE}120 (45) rs45": [120, 45, 45], "hours 22": [22], "rs 1,290 (7)": [], "rs12345678": [123456]}
+    cases = {
+        "RS.\N{NO-BREAK SPACE}120 (45) rs45": [120, 45, 45],
+        "hours 22": [22],
+        "rs 1,290 (7)": [],
+        "rs12345678": [123456],
+    }
     check(text.quoted_amounts("x"), cases)
 
 
@@ -114,7 +142,10 @@ def test_pseudonyms(check):
 
 def test_contact_details(check):
     long_word = "a" * 200_000 + "@"
-    check(masking.mask_emails("x"), {"to é.a+b@ex-ample.co.in, now": "to [EMAIL], now", "a@b": "a@b", long_word: long_word})
+    check(
+        masking.mask_emails("x"),
+        {"to é.a+b@ex-ample.co.in, now": "to [EMAIL], now", "a@b": "a@b", long_word: long_word},
+    )
     check(masking.mask_emails("x"), {"a@b.c-d@e.f": "[EMAIL][EMAIL]"})
     phones = {"call +91 00000-00000.": "call [PHONE].", "on 2025-06-21": "on [PHONE]"}
     check(masking.mask_phones("x"), phones | {kept: kept for kept in ("123456789", "x1234567890", "1234567890x")})

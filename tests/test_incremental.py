@@ -53,8 +53,12 @@ def test_a_stored_table_applies_each_batch_once_and_folds_its_folders(spark, tmp
     assert by_key(earlier_reader, "k", "v") == {"a": 1, "b": 1, "c": 1}
 
 
-@pytest.mark.parametrize(("name", "commit", "after"), zip(STREAMS, [2, 3, 4, 2], [False, True, False, True], strict=True))
-def test_a_stream_resumes_after_a_stop_with_nothing_lost_or_doubled(spark, tables, tmp_path, monkeypatch, name, commit, after):
+@pytest.mark.parametrize(
+    ("name", "commit", "after"), zip(STREAMS, [2, 3, 4, 2], [False, True, False, True], strict=True)
+)
+def test_a_stream_resumes_after_a_stop_with_nothing_lost_or_doubled(
+    spark, tables, tmp_path, monkeypatch, name, commit, after
+):
     folder, job = tables(**awkward_tables(seed=4, tickets=200)), getattr(incremental, name)
     stop_at_commit(monkeypatch, commit, after=after)
     with pytest.raises(Exception, match="power cut"):
@@ -107,7 +111,12 @@ def test_an_export_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
 
 def test_merging_resumes_with_the_first_unapplied_batch(spark, tables, tmp_path, monkeypatch):
     q1, q2, q3 = ({"exported_at": datetime(2025, month, 1)} for month in (1, 4, 7))
-    export = [line("a", "100", "legacy_fd", **q1), line("b", "5", **q1), line("a", "2", **q2), line("b", "7", "legacy_fd", **q3)]
+    export = [
+        line("a", "100", "legacy_fd", **q1),
+        line("b", "5", **q1),
+        line("a", "2", **q2),
+        line("b", "7", "legacy_fd", **q3),
+    ]
     folder, state = tables(ticket_export=export), str(tmp_path)
     stop_at_commit(monkeypatch, 2, after=False)
     with pytest.raises(RuntimeError, match="power cut"):

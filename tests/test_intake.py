@@ -20,7 +20,8 @@ BOM = "\N{BYTE ORDER MARK}"
 
 AWKWARD_DROPS = {
     1: {
-        "tickets.csv": f'{BOM}"agent_notes",extra,ticket_id\r\n\r\n"a,""b""\r\n\nc\\",x, T1 \r\n"NA",,T2\r\nshort\r\n1,2,3,4\r\n,,\r\n""',
+        "tickets.csv": f'{BOM}"agent_notes",extra,ticket_id\r\n\r\n"a,""b""\r\n\nc\\",x, T1 \r\n'
+        '"NA",,T2\r\nshort\r\n1,2,3,4\r\n,,\r\n""',
         "agents.csv": "agent_id,tier,from_date,to_date\nA,1,2025-01-01,\nB,,2025-1-1,2025-02-30\nC,1.0\nD,x,y,z,long\n",
         "orders.csv": "order_id,order_date\nO1,2025-01-01\nO1,soon\nO1,\nO2,NA\no2,\n,\n,\n",
         "customers.csv": "name\nno key column\nat all\n",
@@ -36,7 +37,9 @@ AWKWARD_DROPS = {
     5: {"tickets.csv": ""},
 }
 AWKWARD_FILES = [
-    {"drop_id": drop, "file_name": name, "file_text": text} for drop, files in AWKWARD_DROPS.items() for name, text in files.items()
+    {"drop_id": drop, "file_name": name, "file_text": text}
+    for drop, files in AWKWARD_DROPS.items()
+    for name, text in files.items()
 ]
 
 
@@ -44,7 +47,9 @@ def records(text):
     """Each data record as a dict without its null cells, or None if it has too many."""
     header, *rows = [row for row in csv.reader(io.StringIO(text.removeprefix(BOM), newline="")) if row] or [[]]
     return [
-        None if len(row) > len(header) else {name: cell for name, cell in zip(header, row, strict=False) if cell not in NULLS}
+        None if len(row) > len(header) else {
+            name: cell for name, cell in zip(header, row, strict=False) if cell not in NULLS
+        }
         for row in rows
     ]
 
@@ -67,7 +72,10 @@ def expected_verdict(drop, files):
     problems = (
         sum(found.count(None) for found in parsed.values()),
         sum(count > 1 for values in keys for count in Counter(values).values()),
-        sum(not is_date(cell) for cell in cells("orders.csv", "order_date") + cells("agents.csv", "from_date", "to_date")),
+        sum(
+            not is_date(cell)
+            for cell in cells("orders.csv", "order_date") + cells("agents.csv", "from_date", "to_date")
+        ),
         sum(not re.fullmatch("[0-9]+", record.get("tier", "")) for record in sound["agents.csv"]),
     )
     missing = ",".join(name for name in REQUIRED if not files.get(name))
@@ -121,7 +129,9 @@ def test_checksums_of_a_landing_folder_cover_every_byte(spark, tables, tmp_path)
     ]
     (tmp_path / "drop-0002/agents.csv").write_bytes(AWKWARD_DROPS[2]["agents.csv"].replace("\n", "\r\n").encode())
     folder = tables(file_manifest=[*manifest, {"drop_id": 1, "entry": "00 never_sent.csv"}])
-    audit = by_key(intake.checksum_audit(spark, folder, landing_dir=landing), "drop_id", "matched", "bad_entries", "passed")
+    audit = by_key(
+        intake.checksum_audit(spark, folder, landing_dir=landing), "drop_id", "matched", "bad_entries", "passed"
+    )
     assert audit == {1: (5, 0, True), 2: (4, 0, False), 3: (1, 2, False), 4: (0, 0, False), 5: (0, 0, False)}
     findings = intake.checksum_findings(spark, folder, landing_dir=landing).where("drop_id <= 3")
     assert by_key(findings, "file_name", "finding") == {
@@ -133,7 +143,23 @@ def test_checksums_of_a_landing_folder_cover_every_byte(spark, tables, tmp_path)
 
 
 def test_free_text_survives_a_csv_round_trip(spark, tables):
-    texts = ["a\rb", "a\r\nb", "\n", "\r", " padded\t", '"', '""', '"quoted"', ' "x" ', "\\", '\\"', "a,b", "#x", BOM, "\0"]
+    texts = [
+        "a\rb",
+        "a\r\nb",
+        "\n",
+        "\r",
+        " padded\t",
+        '"',
+        '""',
+        '"quoted"',
+        ' "x" ',
+        "\\",
+        '\\"',
+        "a,b",
+        "#x",
+        BOM,
+        "\0",
+    ]
     texts += ["नमस्ते 🙂", " NA", "x" * 2_000_000]
     export = [line(text, customer_message=text, agent_notes=text) for text in [*texts, *NULLS]]
     loaded = intake.csv_export_reload(spark, tables(ticket_export=export))

@@ -46,7 +46,10 @@ def test_suggested_codes_hold_for_later_refunds(spark, medium_tables):
 def test_double_remedies_are_spotted_in_the_holdout_sample(spark, request, tmp_path, size, least):
     folder = request.getfixturevalue(size)
     answers = by_key(learning.learned_both_remedies(spark, folder, out_dir=str(tmp_path)), "ticket_id", "suspected")
-    pairs = [(answer, label.strip().lower() in ("confirmed", "likely")) for answer, label in holdout(folder, "reviewer_exception_class", answers)]
+    pairs = [
+        (answer, label.strip().lower() in ("confirmed", "likely"))
+        for answer, label in holdout(folder, "reviewer_exception_class", answers)
+    ]
     hits = pairs.count((True, True))
     precision, recall = hits / (hits + pairs.count((True, False))), hits / (hits + pairs.count((False, True)))
     (report,) = read_csv(tmp_path / "public/remedy_model_quality")
@@ -57,15 +60,24 @@ def test_double_remedies_are_spotted_in_the_holdout_sample(spark, request, tmp_p
 def test_holdout_labels_never_reach_the_model_and_it_can_replace_the_rules(spark, tables, tmp_path):
     notes = {"a": "box soaked", "b": "changed mind", "held": "odd smell", "same": "  CHANGED\tmind ", "blank": None}
     labels = [labelled("a", "damaged_wrong"), labelled("b", "cancel"), labelled("b", "cancel"), labelled("blank", None)]
-    labels += [labelled("held", "secret"), labelled("held", "secret", "holdout"), labelled(None, "x"), labelled("gone", "x")]
-    folder = tables(ticket_export=[line(name, "1", agent_notes=note) for name, note in notes.items()], sample_labels=labels)
+    labels += [
+        labelled("held", "secret"),
+        labelled("held", "secret", "holdout"),
+        labelled(None, "x"),
+        labelled("gone", "x"),
+    ]
+    folder = tables(
+        ticket_export=[line(name, "1", agent_notes=note) for name, note in notes.items()], sample_labels=labels
+    )
     result = by_key(learning.learned_topics(spark, folder, out_dir=str(tmp_path)), "ticket_id")
     assert [result[name].split for name in notes] == ["train", "train", "holdout", "unlabelled", "unlabelled"]
     assert result["same"][2:] == result["b"][2:]
 
     model = TextModel.load(spark, f"{tmp_path}/processed/topic_model")
     assert model.labels == ["cancel", "damaged_wrong"]
-    classified = text.classified_refunds(spark, folder, classifier=LearnedClassifier(model, Desk(spark, folder).rulebook))
+    classified = text.classified_refunds(
+        spark, folder, classifier=LearnedClassifier(model, Desk(spark, folder).rulebook)
+    )
     assert by_key(classified, "ticket_id", "ai_topic", "ai_suggested_codes")["same"] == ("cancel", "CANCEL")
 
 
@@ -74,13 +86,19 @@ def test_models_with_one_label_or_none(spark, tables):
     assert learning.learned_topics(spark, nothing).first()[2:] == ("unknown", 0)
     assert learning.learned_reason_suggestions(spark, nothing).first()[3:] == (None, None)
     assert learning.learned_both_remedies(spark, nothing).first()[2:] == (0, False)
-    one = tables(ticket_export=[line("t", "1", refund_reason_code="CANCEL")], review_labels=[sheet_row("", " Likely", ticket_id="t")])
+    one = tables(
+        ticket_export=[line("t", "1", refund_reason_code="CANCEL")],
+        review_labels=[sheet_row("", " Likely", ticket_id="t")],
+    )
     assert learning.learned_reason_suggestions(spark, one).first()[3:] == ("CANCEL", 1)
     assert learning.learned_both_remedies(spark, one).first()[1:] == ("train", 1, True)
 
 
 def test_misspelt_wordings_are_grouped_and_boilerplate_is_ignored(spark, tables):
-    spellings = ["Parcel missing at hub"] * 30 + ["parcl misng at hub"] * 4 + ["pacrel missing at hub 7", "parcel mishing at hub"]
+    spellings = ["Parcel missing at hub"] * 30 + ["parcl misng at hub"] * 4 + [
+        "pacrel missing at hub 7",
+        "parcel mishing at hub",
+    ]
     notes = [(f"id verified. {spelling}", "the courier lost it") for spelling in spellings]
     notes += [("id verified. please cancel", None)] * 90 + [("ok", None), (None, None), ("a one-off remark", None)]
     export = [line(f"t{n}", "1", agent_notes=note, customer_message=message) for n, (note, message) in enumerate(notes)]
@@ -93,10 +111,15 @@ def test_misspelt_wordings_are_grouped_and_boilerplate_is_ignored(spark, tables)
 
 def test_adopting_the_proposed_cues_improves_the_rulebook(spark, large_tables, tables):
     def holdout_answers(folder):
-        return holdout(large_tables, "reviewer_topic", by_key(text.ticket_topics(spark, folder), "ticket_id", "ai_topic"))
+        return holdout(
+            large_tables, "reviewer_topic", by_key(text.ticket_topics(spark, folder), "ticket_id", "ai_topic")
+        )
 
     proposals = learning.rule_gap_discovery(spark, large_tables).where("suggested_topic IS NOT NULL").collect()
-    added = [rule("topic", gap.suggested_topic, gap.cue_pattern) | {"rule_order": 1000 + n} for n, gap in enumerate(proposals)]
+    added = [
+        rule("topic", gap.suggested_topic, gap.cue_pattern) | {"rule_order": 1000 + n}
+        for n, gap in enumerate(proposals)
+    ]
     sampled = {row["ticket_id"] for row in read_table(large_tables, "sample_labels")}
     export = [row for row in read_table(large_tables, "ticket_export") if row["ticket_id"] in sampled]
     rules = read_table(large_tables, "text_rules")

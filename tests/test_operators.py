@@ -47,14 +47,22 @@ def test_kept_and_dropped_rows_make_up_the_input(frame, rng):
     assert tuples(keep_first(data, "key", ["rank"])) == Counter(best.items())
     assert tuples(all_but_first(data, "key", ["rank"])) == Counter(rows) - Counter(best.items())
     sizes = Counter(key for key, _ in rows)
-    assert by_key(keep_first(data, "key", ["rank"], n="count(*)"), "key", "rank", "n") == {k: (best[k], sizes[k]) for k in best}
+    assert by_key(keep_first(data, "key", ["rank"], n="count(*)"), "key", "rank", "n") == {
+        k: (best[k], sizes[k]) for k in best
+    }
     joined = keep_first_joined(data, "key", ["rank"], frame([("hot", 9)], "key string, extra int"))
     assert by_key(joined, "key", "rank", "extra") == {k: (best[k], 9 if k == "hot" else None) for k in best}
 
 
 def test_lookup_keeps_every_row_and_never_matches_nulls(frame):
-    rows, table = frame([(1, "a"), (2, None), (3, "z")], "id int, k string"), frame([("a", 7), (None, 8)], "k string, v int")
-    assert by_key(lookup(rows, table, ["k"], scatter_by="id"), "id", "k", "v") == {1: ("a", 7), 2: (None, None), 3: ("z", None)}
+    rows, table = frame([(1, "a"), (2, None), (3, "z")], "id int, k string"), frame(
+        [("a", 7), (None, 8)], "k string, v int"
+    )
+    assert by_key(lookup(rows, table, ["k"], scatter_by="id"), "id", "k", "v") == {
+        1: ("a", 7),
+        2: (None, None),
+        3: ("z", None),
+    }
 
 
 def test_latest_as_of(frame, rng):
@@ -65,13 +73,17 @@ def test_latest_as_of(frame, rng):
     for key, day in questions:
         if earlier := [(when, value) for other, when, value in events if key and day and other == key and when <= day]:
             expected.add((key, day, max(earlier)[1]))
-    answers = latest_as_of(frame(questions, "k string, d date"), frame(events, "k string, d date, v string"), ["k"], "d", "v")
+    answers = latest_as_of(
+        frame(questions, "k string, d date"), frame(events, "k string, d date, v string"), ["k"], "d", "v"
+    )
     assert tuples(answers) == Counter(expected)
 
 
 def test_lookup_effective(frame, rng):
     ends = [None, date.max, *(some_day(rng) for _ in range(12))]
-    history = [(rng.choice("aaabc"), some_day(rng), rng.choice(ends), n, rng.choice([f"v{n}", None])) for n in range(30)]
+    history = [
+        (rng.choice("aaabc"), some_day(rng), rng.choice(ends), n, rng.choice([f"v{n}", None])) for n in range(30)
+    ]
     rows = [(n, rng.choice(["a", "b", "c", "z", None]), rng.choice([some_day(rng)] * 9 + [None])) for n in range(300)]
     expected = {}
     for number, key, day in rows:
@@ -117,7 +129,9 @@ def test_medians_are_exact(frame, rng):
         **{f"random{n}": [rng.randrange(-500, 90_000) for _ in range(n)] for n in (2, 3, 50, 301)},
     }
     amounts = {name: [Decimal(cents) / 100 for cents in values] for name, values in groups.items()}
-    data = frame([(name, value) for name, values in amounts.items() for value in [*values, None]], "g string, v decimal(18,2)")
+    data = frame(
+        [(name, value) for name, values in amounts.items() for value in [*values, None]], "g string, v decimal(18,2)"
+    )
     medians = by_key(exact_medians(value_counts(data, ["g"], "v"), ["g"]), "g", "median")
     assert medians == {name: float(statistics.median(values)) for name, values in amounts.items()}
 
@@ -130,7 +144,9 @@ def test_one_row_helpers(frame):
 
 @pytest.mark.parametrize("quota", [5, 1200])
 def test_draws_are_exact_and_ignore_partitioning(spark, quota):
-    pool = spark.range(3000).selectExpr("string(id) AS id", "CASE WHEN id < 3 THEN 'rare' WHEN id < 9 THEN 'x' ELSE 'big' END AS s")
+    pool = spark.range(3000).selectExpr(
+        "string(id) AS id", "CASE WHEN id < 3 THEN 'rare' WHEN id < 9 THEN 'x' ELSE 'big' END AS s"
+    )
     quotas = {"rare": quota, "big": quota}
     drawn = draw_quotas(pool, "s", "id", quotas, seed=1)
     expected = [("rare", n, 3) for n in (1, 2, 3)] + [("big", n + 1, 2991) for n in range(quota)]
@@ -147,10 +163,14 @@ def test_draws_favour_no_part_of_the_pool(spark):
 
 def test_components_of_chains_stars_and_cycles(frame, rng):
     chain = rng.sample(range(300), 300)
-    edges = [(f"c{a}", f"c{b}") for a, b in zip(chain, chain[1:], strict=False)] + [("hub", f"s{n}") for n in range(200)]
+    edges = [(f"c{a}", f"c{b}") for a, b in zip(chain, chain[1:], strict=False)] + [
+        ("hub", f"s{n}") for n in range(200)
+    ]
     edges += [("x", "y"), ("y", "z"), ("z", "x"), ("y", "x"), ("p", "q"), ("loop", "loop"), ("half", None)]
     members = {}
-    for node, component in by_key(connected_components(frame(edges, "a string, b string")), "node", "component").items():
+    for node, component in by_key(
+        connected_components(frame(edges, "a string, b string")), "node", "component"
+    ).items():
         members.setdefault(component, set()).add(node)
     expected = [{"p", "q"}, {"x", "y", "z"}, {"hub", *(f"s{n}" for n in range(200))}, {f"c{n}" for n in chain}]
     assert sorted(members.values(), key=len) == expected

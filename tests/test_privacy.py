@@ -36,7 +36,9 @@ def test_redaction_equals_trying_every_name_on_every_text(spark, tables, small_t
     agents = tokens(*(row["name"] for row in read_table(folder, "agent_roster")))
     texts = ["customer_message", "agent_notes"]
     expected = {
-        ticket["ticket_id"]: tuple(redact_slowly(ticket[text], names.get(ticket["customer_id"]), agents) for text in texts)
+        ticket["ticket_id"]: tuple(
+            redact_slowly(ticket[text], names.get(ticket["customer_id"]), agents) for text in texts
+        )
         for ticket in StatedResults(folder).rows("kept_lines")
     }
     assert by_key(publishing.redacted_ticket_text(spark, folder), "ticket_id", *texts) == expected
@@ -91,7 +93,9 @@ def test_agent_tables_keep_names_private(spark, tables, tmp_path):
 def test_headlines_need_all_four_files_and_their_headers(spark, tables, tmp_path):
     with pytest.raises(MissingInputError, match="quarterly_bridge, reason_summary, agent_totals, target_sensitivity"):
         publishing.headlines_from_files(spark, f"{tmp_path}/public")
-    served = publishing.published_headlines(spark, tables(ticket_export=[line("t", "5")]), out_dir=str(tmp_path)).collect()
+    served = publishing.published_headlines(
+        spark, tables(ticket_export=[line("t", "5")]), out_dir=str(tmp_path)
+    ).collect()
     assert publishing.headlines_from_files(spark, f"{tmp_path}/public").collect() == served
     spark.range(1).write.csv(f"{tmp_path}/public/reason_summary", mode="overwrite", header=False)
     with pytest.raises(ValueError, match="reason_summary does not start with the header"):

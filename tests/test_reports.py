@@ -30,7 +30,9 @@ def test_reason_shares_leave_out_uncoded_refunds(spark, tables):
 
 def test_the_cap_applies_in_rupees_and_is_exclusive(spark, tables):
     lines = [("500", "helpdesk"), ("500.01", "helpdesk"), ("50000", "legacy_fd"), ("50001", "legacy_fd")]
-    folder = tables(ticket_export=[line(amount, amount, source, refund_reason_code="GW-OTHER") for amount, source in lines])
+    folder = tables(
+        ticket_export=[line(amount, amount, source, refund_reason_code="GW-OTHER") for amount, source in lines]
+    )
     assert set(by_key(text.over_cap_refunds(spark, folder), "ticket_id")) == {"500.01", "50001"}
 
 
@@ -75,18 +77,24 @@ def test_a_move_in_mid_month_splits_an_agents_tickets(spark, tables):
 
 
 def test_case_mix_rates_match_plain_proportional_fitting(spark, folder):
-    tickets = [t for t in StatedResults(folder).rows("canonical_tickets") if t["is_attended"] and t["agent_team"] is not None]
+    tickets = [
+        t for t in StatedResults(folder).rows("canonical_tickets") if t["is_attended"] and t["agent_team"] is not None
+    ]
     expected = [1.0] * len(tickets)
     for factor in ["agent_team", "family", "order_channel"] * 30:
         wanted, reached = Counter(), Counter()
         for ticket, value in zip(tickets, expected, strict=True):
             wanted[ticket[factor]] += ticket["has_refund"]
             reached[ticket[factor]] += value
-        expected = [value and value * wanted[t[factor]] / reached[t[factor]] for t, value in zip(tickets, expected, strict=True)]
+        expected = [
+            value and value * wanted[t[factor]] / reached[t[factor]] for t, value in zip(tickets, expected, strict=True)
+        ]
     per_agent = Counter()
     for ticket, value in zip(tickets, expected, strict=True):
         per_agent[ticket["agent_id"], ticket["agent_team"]] += value
-    result = {(row.agent_id, row.agent_team): row.expected for row in agents.case_mix_agent_rates(spark, folder).collect()}
+    result = {
+        (row.agent_id, row.agent_team): row.expected for row in agents.case_mix_agent_rates(spark, folder).collect()
+    }
     assert result == pytest.approx(dict(per_agent), rel=1e-8)
 
 

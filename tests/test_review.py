@@ -60,7 +60,9 @@ def test_the_sheet_shows_the_drawn_tickets_evidence_and_nothing_else(spark, fold
             for name, other in sorted(facts.items())
             if fact["order_id"] is not None and other["order_id"] == fact["order_id"] and other is not fact
         ]
-        basis = {"order_id": "quoted on ticket", "fallback_cust_sku": "inferred (customer+SKU)"}.get(fact["order_join"], "none")
+        basis = {"order_id": "quoted on ticket", "fallback_cust_sku": "inferred (customer+SKU)"}.get(
+            fact["order_join"], "none"
+        )
         assert (row.refund_amount_inr, row.product_name) == (fact["refund_amount_norm"], fact["product_name"])
         assert row.created_at == (fact["created_at"] and f"{fact['created_at']:%Y-%m-%d %H:%M}")
         assert (row.order_id_basis, row.other_tickets_same_order) == (basis, "; ".join(siblings))

@@ -36,7 +36,9 @@ def as_if_large(configured):
 @pytest.fixture
 def skewed(spark):
     """A third of the rows share one key, a third have none, and the rest are all different."""
-    return spark.range(ROWS, numPartitions=16).selectExpr("id", "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS k")
+    return spark.range(ROWS, numPartitions=16).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS k"
+    )
 
 
 def final_plan(frame):
@@ -53,14 +55,18 @@ def largest_shuffle_share(frame):
             sizes = list(node.mapStats().get().bytesByPartitionId())
             yield max(sizes) / sum(sizes)
         children = node.children()
-        for child in [node.plan()] if node.nodeName().endswith("QueryStage") else map(children.apply, range(children.size())):
+        for child in [node.plan()] if node.nodeName().endswith("QueryStage") else map(
+            children.apply, range(children.size())
+        ):
             yield from shares(child)
 
     return max(shares(final_plan(frame)))
 
 
 def largest_output_share(frame):
-    return max(row.n for row in summarise(frame.selectExpr("*", "spark_partition_id() AS p"), ["p"], n="count(*)").collect()) / ROWS
+    return max(
+        row.n for row in summarise(frame.selectExpr("*", "spark_partition_id() AS p"), ["p"], n="count(*)").collect()
+    ) / ROWS
 
 
 def test_a_plain_window_would_put_the_hot_key_in_one_task(skewed):
@@ -74,7 +80,9 @@ def test_a_plain_window_would_put_the_hot_key_in_one_task(skewed):
         lambda rows: keep_first(rows, "k", ["id"], n="count(*)"),
         lambda rows: all_but_first(rows, "k", ["id"]),
         lambda rows: lowest_two(rows, ["k"], "id"),
-        lambda rows: latest_as_of(*[rows.selectExpr("*", "date_from_unix_date(int(id % 500)) AS d")] * 2, ["k"], "d", "id"),
+        lambda rows: latest_as_of(
+            *[rows.selectExpr("*", "date_from_unix_date(int(id % 500)) AS d")] * 2, ["k"], "d", "id"
+        ),
     ],
     ids=["keep_first", "keep_first with measures", "all_but_first", "lowest_two", "latest_as_of"],
 )
@@ -98,12 +106,22 @@ def test_the_dropped_lines_of_a_hot_ticket_stay_spread_out(skewed, sequence):
 
 
 def test_a_draw_sends_only_each_tasks_best_rows_on(skewed):
-    assert re.search(r"WindowGroupLimit .* 10, Partial", final_plan(draw_quotas(skewed, "k", "id", {"hot": 10}, 1)).toString())
+    assert re.search(
+        r"WindowGroupLimit .* 10, Partial", final_plan(draw_quotas(skewed, "k", "id", {"hot": 10}, 1)).toString()
+    )
 
 
 def test_a_report_reads_only_the_columns_that_it_needs(spark, small_tables):
-    (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", final_plan(refunds.period_refunds(spark, small_tables)).toString())
-    assert set(re.findall(r"(\w+)#", scanned)) == {"ticket_id", "source_system", "export_seq", "created_at", "refund_amount_inr"}
+    (scanned,) = re.findall(
+        r"FileScan parquet \[(.*?)\]", final_plan(refunds.period_refunds(spark, small_tables)).toString()
+    )
+    assert set(re.findall(r"(\w+)#", scanned)) == {
+        "ticket_id",
+        "source_system",
+        "export_seq",
+        "created_at",
+        "refund_amount_inr",
+    }
 
 
 def test_free_text_crosses_the_network_once_on_its_way_into_the_fact(spark, small_tables):
