@@ -8,9 +8,11 @@ MIN_NAME_WORD = 3
 # The look-behind starts an address only where its run of characters starts, which keeps long words linear.
 _EMAIL = rf"(?:\G|(?<![{WORD}.+-]))[{WORD}.+-]++@[{WORD}-]++\.[{WORD}.]++"
 _PHONE = rf"(?=[+\p{{Nd}}])(?<![{WORD}])\+?\p{{Nd}}[\p{{Nd}}{SPACE}-]{{8,}}\p{{Nd}}(?![{WORD}])"
+
+# A format for the pattern of one token: where it stands, unless a word adjoins it or it is part of a placeholder.
+_TOKEN = r"(?iu:\Q%1$s\E)"
 _NAME_LABEL = r"(?:CUSTOMER|AGENT)\]"
-_BEFORE_NAME = rf"(?<![{WORD}])(?!\[{_NAME_LABEL}|(?<=\[){_NAME_LABEL})"
-_AFTER_NAME = rf"(?![{WORD}])"
+_WHOLE_TOKEN = rf"(?={_TOKEN})(?<![{WORD}])(?!\[{_NAME_LABEL}|(?<=\[){_NAME_LABEL}){_TOKEN}(?![{WORD}])"
 
 
 def pseudonym(identifier: str, prefix: str, digits: int = 10, secret: str = "") -> str:
@@ -33,22 +35,24 @@ def name_tokens(name: str) -> str:
 
 
 def mask_tokens(text: str, tokens: str, placeholder: str) -> str:
-    """Replace the tokens one after another, longest first, as whole words in any case. Null tokens mask nothing."""
+    """Replace the tokens one after another, longest first, as whole words in any case.
+
+    A pattern is compiled only for a token that the text still contains. Null tokens mask nothing.
+    """
     ordered = f"sort_array(transform({tokens}, token -> named_struct('rank', -length(token), 'token', token))).token"
     end_quote, quoted_end_quote = literal(r"\E"), literal(r"\E\\E\Q")
-    opening, closing = literal(_BEFORE_NAME + r"(?iu:\Q"), literal(r"\E)" + _AFTER_NAME)
-    pattern = f"concat({opening}, replace(token, {end_quote}, {quoted_end_quote}), {closing})"
-    step = f"(masked, token) -> regexp_replace(masked, {pattern}, {literal(placeholder)})"
+    pattern = f"format_string({literal(_WHOLE_TOKEN)}, replace(token, {end_quote}, {quoted_end_quote}))"
+    present = f"contains({fold_case('masked')}, {fold_case('token')})"
+    step = f"(masked, token) -> IF({present}, regexp_replace(masked, {pattern}, {literal(placeholder)}), masked)"
     return f"coalesce(aggregate({ordered}, {text}, {step}), {text})"
 
 
 def mask_name(text: str, name: str, placeholder: str) -> str:
-    """Replace the tokens of one name. Patterns are compiled only for the tokens that occur in the text at all."""
+    """Replace the tokens of one name. They are formed only if the text holds a word of the name at all."""
     named = f"exists({split_words(fold_case(name))}, word -> contains(folded, word))"
-    present = f"filter({name_tokens(name)}, token -> contains(folded, {fold_case('token')}))"
-    masked = f"IF({named}, {mask_tokens(text, present, placeholder)}, {text})"
     # The one-element array binds ``folded``, so that the text is folded once and not once per word.
-    return f"transform(array({fold_case(text)}), folded -> {masked})[0]"
+    mentioned = f"exists(array({fold_case(text)}), folded -> {named})"
+    return f"IF({mentioned}, {mask_tokens(text, name_tokens(name), placeholder)}, {text})"
 
 
 def mask_emails(text: str) -> str:

@@ -40,11 +40,6 @@ def is_in(value: str, allowed: Iterable[object]) -> str:
     return f"({value} IS NOT NULL AND {value} IN ({listed}))" if listed else "false"
 
 
-def null_if_in(value: str, words: Iterable[str]) -> str:
-    """The value, or null if it is one of the words. It compiles to far less code per column than ``IN``."""
-    return f"IF(array_contains(array({', '.join(map(literal, words))}), {value}), NULL, {value})"
-
-
 def all_present(values: Iterable[str]) -> str:
     """True when none of the values is null."""
     return "(" + " AND ".join(f"{value} IS NOT NULL" for value in values) + ")"

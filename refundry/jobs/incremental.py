@@ -27,7 +27,7 @@ def _catch_up(result: LiveResult | LiveExportHealth, tables: Tables, arrivals_di
     if arrivals_dir:
         stream = arrivals.read_arrivals(tables.spark, arrivals_dir)
     else:
-        stream = arrivals.replay(tables, _BACKFILL_BATCHES, f"{result.state_dir}/backfill")
+        stream = arrivals.replay(tables, result.inputs, _BACKFILL_BATCHES, f"{result.state_dir}/backfill")
     result.follow(stream).awaitTermination()
     return result.read()
 

@@ -99,9 +99,12 @@ def lookup_effective(
 def _stretches(spans: DataFrame, key: str) -> DataFrame:
     """Cut all of time at each span's ends and give every stretch its winning entry.
 
-    A key's list holds one element per distinct pair of dates, so the calendar bounds it, not the data.
+    There is one span per distinct pair of dates, and of those that open on the same day only the ones that
+    outlast all later entries can ever win. So the calendar bounds a key's list, however long its history is.
     """
-    by_key = summarise(spans, [key], spans="sort_array(collect_list(struct(opens, line, closes, entry)), false)")
+    later_entries = f"PARTITION BY {key}, opens ORDER BY line DESC ROWS UNBOUNDED PRECEDING"
+    contenders = derive(spans, longest=f"max(closes) OVER ({later_entries})").where("closes = longest")
+    by_key = summarise(contenders, [key], spans="sort_array(collect_list(struct(opens, line, closes, entry)), false)")
     cuts = f"sort_array(array_distinct(concat(array({_DAWN}, {_DUSK}), spans.opens, spans.closes)))"
     stretch = """named_struct(
         '_start', cut,

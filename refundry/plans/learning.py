@@ -28,14 +28,14 @@ _HOLDOUT = "sample_name = 'holdout'"
 
 
 def _with_terms(frame: DataFrame, *texts: str, flags: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``terms``: each text's words and word pairs, marked with the text they came from, and some flags."""
+    """Add ``terms``: hashes of some flags, and of each text's words and word pairs, kept apart by text."""
     words = {}
-    bags = [f"array(concat('{flag}=', coalesce({flag}, '')))" for flag in flags]
+    bags = [f"array(hash('{flag}', {flag}))" for flag in flags]
     for mark, text in enumerate(texts):
         column = f"_words_{mark}"
         words[column] = f"regexp_extract_all(lower(coalesce({text}, '')), {literal(_WORD)}, 0)"
-        bags.append(f"transform({column}, word -> concat('{mark}:', word))")
-        bags.append(f"transform({column}, (word, at) -> concat_ws(' ', '{mark}', word, get({column}, at + 1)))")
+        bags.append(f"transform({column}, word -> hash({mark}, word))")
+        bags.append(f"transform({column}, (word, at) -> hash({mark}, word, 0, get({column}, at + 1)))")
     return derive(derive(frame, **words), terms=f"concat({', '.join(bags)})").drop(*words)
 
 

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from refundry.functions.sql import literal, null_if_in
-from refundry.sources.csv_text import BYTE_ORDER_MARK, NULL_WORDS
+from refundry.functions.sql import literal
+from refundry.sources.csv_text import BYTE_ORDER_MARK, without_null_words
 from refundry.sources.schemas import declare
 
 _DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
@@ -65,7 +65,7 @@ def read_text_columns(spark: SparkSession, path: str, columns: Sequence[str]) ->
     separators = f"length(regexp_replace(_misfit, {literal(_ALL_BUT_SEPARATORS)}, ''))"
     too_long = f"_misfit IS NOT NULL AND (`{header[-1]}` IS NOT NULL OR {separators} >= {len(header)})"
     complaint = f"raise_error({literal(f'a record in {path} has more fields than the header')})"
-    cells = (f"{null_if_in(name, NULL_WORDS) if name in header else 'string(NULL)'} AS {name}" for name in columns)
+    cells = (f"{without_null_words(name) if name in header else 'string(NULL)'} AS {name}" for name in columns)
     return records.where(f"IF({too_long}, {complaint}, true)").selectExpr(*cells)
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from refundry.functions.sql import literal, null_if_in
+from refundry.functions.sql import literal
 from refundry.operators.frames import derive
 
 # What exporting tools write for a missing value.
@@ -22,6 +22,15 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
+def without_null_words(cell: str) -> str:
+    """The cell, or null if it is one of ``NULL_WORDS``.
+
+    ``IN`` would say the same, but across a wide table it generates more code than the JVM compiles.
+    """
+    longest, words = max(map(len, NULL_WORDS)), ",".join(NULL_WORDS)
+    return f"IF(octet_length({cell}) <= {longest} AND find_in_set({cell}, '{words}') > 0, NULL, {cell})"
+
+
 def _cells(record: str) -> str:
     """The values of a record, without their quotes."""
     fields = f"regexp_extract_all(concat({record}, ','), {literal(f'({_FIELD}),')}, 1)"
@@ -29,12 +38,12 @@ def _cells(record: str) -> str:
     return f"""transform({fields}, field -> IF(startswith(field, '"') AND endswith(field, '"'), {inner}, field))"""
 
 
-def read_records(files: DataFrame, columns: Sequence[str], null_words: Sequence[str] = NULL_WORDS) -> DataFrame:
+def read_records(files: DataFrame, columns: Sequence[str], verbatim: bool = False) -> DataFrame:
     """One row per data record of each ``file_text``, with the file's other columns.
 
     Adds ``record_no`` (from 1 per file), the text ``columns`` bound by header name, and ``malformed``.
-    Absent columns and the ends of short records are null. A record with more fields than its header is
-    malformed, and all its columns are null because none of them can be trusted.
+    Absent columns and the ends of short records are null, and so are ``NULL_WORDS`` unless read ``verbatim``.
+    A record with more fields than its header is malformed, and all its columns are null.
     """
     carried = [name for name in files.columns if name != "file_text"]
     body = f"IF(startswith(file_text, {literal(BYTE_ORDER_MARK)}), substring(file_text, 2), file_text)"
@@ -46,7 +55,7 @@ def read_records(files: DataFrame, columns: Sequence[str], null_words: Sequence[
     records = layouts.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)")
     # Most records have no quotes, and splitting those is much cheaper than matching them field by field.
     cells = f"""IF(contains(record, '"'), {_cells('record')}, split(record, ','))"""
-    cell = null_if_in("get(cells, position)", null_words) if null_words else "get(cells, position)"
+    cell = "get(cells, position)" if verbatim else without_null_words("get(cells, position)")
     bound = derive(
         derive(records.where("record_no > 0"), cells=cells),
         malformed="size(cells) > width",

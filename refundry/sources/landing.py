@@ -44,7 +44,7 @@ def read_returned_sheets(spark: SparkSession, folder: str) -> DataFrame:
     sheet_id = _number_in_path(r"([0-9]+)\.csv\z", "no sheet number at the end of the file name: ")
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
     sheets = found.selectExpr(f"{sheet_id} AS sheet_id", "CAST(content AS STRING) AS file_text")
-    records = read_records(sheets, [*SHEET_COLUMNS, *OLDER_PREDICTION_NAMES], null_words=())
+    records = read_records(sheets, [*SHEET_COLUMNS, *OLDER_PREDICTION_NAMES], verbatim=True)
     records = derive(records, existing_prediction=f"coalesce(existing_prediction, {', '.join(OLDER_PREDICTION_NAMES)})")
     too_long = "raise_error(format_string('row %d of sheet %d has more cells than its header', record_no, sheet_id))"
     return records.where(f"IF(malformed, {too_long}, true)").selectExpr(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from refundry.sources.schemas import SCHEMAS
 from refundry.sources.tables import Tables
 
+# Staged files are small enough to give every batch several tasks.
+_FILES_PER_BATCH = 4
+_MAX_STAGED_LINES = 1_000_000
+
 
 def read_arrivals(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of the ticket export that land in ``folder``, with the declared schema."""
@@ -18,19 +22,20 @@ def read_arrivals(spark: SparkSession, folder: str, files_per_batch: int | None
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay(tables: Tables, batches: int, staging_dir: str) -> DataFrame:
+def replay(tables: Tables, columns: Sequence[str], batches: int, staging_dir: str) -> DataFrame:
     """The stored export as a stream of about ``batches`` batches, to backfill a result from history.
 
-    An export of many Parquet files is streamed where it lies. Any other is first dealt out over new files
-    in ``staging_dir``. Doing so again is harmless, since a repeated delivery changes no result.
+    An export of many Parquet files is streamed where it lies. Of any other, the needed ``columns`` are first
+    cut into new files in ``staging_dir``. Doing so again is harmless: a repeated delivery changes no result.
     """
     export, (folder,) = tables["ticket_export"], tables.require(["ticket_export"])
     file_count = len(export.inputFiles())
     if folder.endswith(".parquet") and file_count >= max(batches, 2):
         return read_arrivals(tables.spark, folder, math.ceil(file_count / batches))
-    files_per_batch = tables.spark.sparkContext.defaultParallelism
-    export.repartition(batches * files_per_batch, "export_seq").write.parquet(staging_dir, mode="append")
-    return read_arrivals(tables.spark, staging_dir, files_per_batch)
+    lines_per_file = min(math.ceil(export.count() / (batches * _FILES_PER_BATCH)), _MAX_STAGED_LINES)
+    export.selectExpr(*columns).write.option("maxRecordsPerFile", lines_per_file).parquet(staging_dir, mode="append")
+    staged_count = len(tables.spark.read.schema(export.schema).parquet(staging_dir).inputFiles())
+    return read_arrivals(tables.spark, staging_dir, math.ceil(staged_count / batches))
 
 
 def start(

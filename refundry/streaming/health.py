@@ -46,6 +46,8 @@ def daily_health(lines: DataFrame) -> DataFrame:
 class LiveExportHealth:
     """``daily_health`` of a stream, stored under ``state_dir`` after each batch."""
 
+    inputs = ("export_seq", "exported_at", "source_system", "created_at", "refund_amount_inr", "order_id")
+
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         self.state_dir = state_dir
         self.figures = StoredTable(spark, f"{state_dir}/health", _SCHEMA)

@@ -24,8 +24,8 @@ from refundry.streaming import arrivals
 class LiveResult(ABC):
     """A result stored under ``state_dir`` that follows the best copy of each ticket."""
 
-    # Export columns needed beyond the core ones, and what is stored of a best copy beyond its identity.
-    inputs: tuple[str, ...] = ()
+    # The export columns that are read, and what is stored of a best copy beyond its identity.
+    inputs: tuple[str, ...] = tickets.CORE_COLUMNS
     stored: str
 
     def __init__(self, desk: Desk, state_dir: str) -> None:
@@ -35,8 +35,7 @@ class LiveResult(ABC):
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start applying a stream of export lines."""
-        lines = stream.selectExpr(*tickets.CORE_COLUMNS, *self.inputs)
-        return arrivals.start(lines, self.state_dir, self.apply, interval=interval)
+        return arrivals.start(stream.selectExpr(*self.inputs), self.state_dir, self.apply, interval=interval)
 
     def apply(self, lines: DataFrame, batch: str) -> None:
         """Take in one batch. Repeating it after a stop at any point completes it and doubles nothing."""
@@ -72,7 +71,7 @@ class LiveResult(ABC):
 class LiveTickets(LiveResult):
     """One row per ticket with its order and agent. Lookups run for new best copies only."""
 
-    inputs = ("customer_id", "order_id", "product_sku", "agent_id")
+    inputs = (*tickets.CORE_COLUMNS, *lookups.KEY_COLUMNS)
     stored = """created_at TIMESTAMP_NTZ, month STRING, refund_reason_code STRING, refund_amount_norm DECIMAL(18,2),
                 order_id STRING, order_join STRING, agent_id STRING, agent_team STRING, roster_match STRING"""
 
@@ -119,7 +118,7 @@ class LiveRefundTotals(LiveResult):
 class LiveExceptions(LiveResult):
     """The queue of flagged refunds. A batch regrades the orders that its tickets joined or left, and no others."""
 
-    inputs = ("customer_id", "order_id", "product_sku", "replacement_issued", "agent_notes")
+    inputs = (*tickets.CORE_COLUMNS, "customer_id", "order_id", "product_sku", "replacement_issued", "agent_notes")
     stored = """has_refund BOOLEAN, refund_amount_norm DECIMAL(18,2), replacement_issued STRING,
                 ai_replacement_signal STRING, order_id STRING, order_inferred BOOLEAN, former_order_id STRING"""
 

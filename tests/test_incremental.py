@@ -100,13 +100,15 @@ def test_cases_enter_and_leave_the_queue_with_their_partners(deliver):
     assert queue_after(line("second", None, export_seq=0)) == {}
 
 
-def test_an_export_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
-    for number in range(6):
-        write_table(tmp_path / f"ticket_export.parquet/{number}.parquet", "ticket_export", [line(f"t{number}")])
+@pytest.mark.parametrize(("file_count", "staged"), [(6, False), (1, True)])
+def test_a_backfill_comes_in_several_batches_and_copies_only_when_it_must(spark, tmp_path, file_count, staged):
+    for number in range(file_count):
+        lines = [line(f"t{number}") for _ in range(24 // file_count)]
+        write_table(tmp_path / f"ticket_export.parquet/{number}.parquet", "ticket_export", lines)
     sizes = []
-    stream = arrivals.replay(Desk(spark, str(tmp_path)).tables, 3, str(tmp_path / "staging"))
+    stream = arrivals.replay(Desk(spark, str(tmp_path)).tables, ["ticket_id"], 3, str(tmp_path / "staging"))
     arrivals.start(stream, str(tmp_path / "state"), lambda batch, _: sizes.append(batch.count())).awaitTermination()
-    assert sizes == [2, 2, 2] and not (tmp_path / "staging").exists()
+    assert sizes == [8, 8, 8] and (tmp_path / "staging").exists() == staged
 
 
 def test_merging_resumes_with_the_first_unapplied_batch(spark, tables, tmp_path, monkeypatch):
