@@ -76,6 +76,11 @@ class Audit:
     def _compute(self, name: str) -> DataFrame:
         return materialise(self[name])
 
+    @_result
+    def parsed_tickets(self) -> DataFrame:
+        """Every export line, typed."""
+        return self.desk.lines()
+
     @_result
     def canonical_tickets(self) -> DataFrame:
         """One row per ticket with all lookups and, on refunds, the text classification."""
@@ -92,7 +97,7 @@ class Audit:
 
     @_result
     def _quarter_sums(self) -> DataFrame:
-        return materialise(reconciliation.quarter_sums(self.desk.lines(), self._refunds))
+        return materialise(reconciliation.quarter_sums(self.parsed_tickets, self._refunds))
 
     @_result
     def quarterly_bridge(self) -> DataFrame:
@@ -107,7 +112,7 @@ class Audit:
     @_result
     def source_split(self) -> DataFrame:
         """Raw and canonical figures per source system."""
-        return reconciliation.source_split(self.desk.lines(), self._refunds)
+        return reconciliation.source_split(self.parsed_tickets, self._refunds)
 
     @_result
     def unit_scale_evidence(self) -> DataFrame:

@@ -15,6 +15,7 @@ from refundry.plans.learning import LearnedClassifier
 from refundry.plans.refunds import RefundFilter
 from refundry.policy import Policy
 from refundry.session import get_session
+from refundry.sources.csv_files import write_csv
 
 
 def _refund_filter(text: str) -> RefundFilter:
@@ -53,7 +54,8 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder of the input tables, as Parquet or CSV")
-        command.add_argument("--save", metavar="PATH", help="write the returned rows to this new Parquet folder")
+        command.add_argument("--save", metavar="PATH", help="write the returned rows to this new folder, as Parquet")
+        command.add_argument("--csv", action="store_true", help="save as CSV instead")
         for option in list(inspect.signature(job).parameters)[2:]:
             command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
     return parser
@@ -62,13 +64,15 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and save the rows that it returns or show the first of them."""
     options = vars(build_parser().parse_args(argv))
-    name, data_dir, save = options.pop("job"), options.pop("data_dir"), options.pop("save")
+    name, data_dir, save, as_csv = (options.pop(key) for key in ("job", "data_dir", "save", "csv"))
     spark = get_session(f"refundry {name}")
     if "classifier" in options:
         model = TextModel.load(spark, options["classifier"])
         options["classifier"] = LearnedClassifier(model, Desk(spark, data_dir).rulebook)
     result = all_jobs()[name](spark, data_dir, **options)
-    if save:
+    if save and as_csv:
+        write_csv(result, save, mode="errorifexists")
+    elif save:
         result.write.parquet(save)
     else:
         result.show(50, truncate=80)

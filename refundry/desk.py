@@ -11,6 +11,7 @@ from refundry.operators.joins import fits_broadcast
 from refundry.plans import classification, exceptions, lookups, tickets
 from refundry.plans.classification import TEXT_COLUMNS, Rulebook, TextClassifier
 from refundry.plans.lookups import Lookup
+from refundry.plans.starter_rules import STARTER_RULEBOOK
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.sources.scratch import materialise
 from refundry.sources.tables import Tables
@@ -66,8 +67,8 @@ class Desk:
 
     @cached_property
     def rulebook(self) -> Rulebook:
-        """The desk's rules for free text."""
-        return Rulebook.from_table(self.tables["text_rules"])
+        """The desk's rules for free text: its ``text_rules`` table, or the starter rules if it has none."""
+        return Rulebook.from_table(self.tables["text_rules"]) if "text_rules" in self.tables else STARTER_RULEBOOK
 
     @property
     def classifier(self) -> TextClassifier:

@@ -15,8 +15,6 @@ from refundry.session import concurrently
 from refundry.sources.outputs import PRIVATE, PROCESSED, PUBLIC, Outputs
 from refundry.sources.schemas import DELIVERY_FILES
 
-_AUDIT_INPUTS = (*DELIVERY_FILES, "text_rules")
-
 # Reports with names or free text are written twice: whole to the private tier, and anonymised to the public one.
 _PERSONAL_REPORTS = ("exception_register", "agent_monthly", "agent_totals")
 _REPORTS = {
@@ -46,7 +44,7 @@ def refund_audit_run(
     Missing inputs and repeated lookup keys stop the run before anything is written. A rerun replaces the outputs.
     """
     desk = Desk(spark, data_dir, policy, classifier)
-    desk.tables.require(_AUDIT_INPUTS)
+    desk.tables.require(DELIVERY_FILES)
     outputs = Outputs(desk.tables, out_dir)
     stored_tables = cleaning.store_tables(desk, outputs, classified_fact)
     publishing.write_reports(Audit(desk, **stored_tables), outputs, _REPORTS)
@@ -58,7 +56,7 @@ def validation_report(
 ) -> DataFrame:
     """Run the audit and validate it: write the figures, the 26 checks, the review summary and the disagreements."""
     desk = Desk(spark, data_dir, policy)
-    desk.tables.require([*_AUDIT_INPUTS, "review_labels", "sample_labels"])
+    desk.tables.require([*DELIVERY_FILES, "review_labels", "sample_labels"])
     outputs = Outputs(desk.tables, out_dir)
     audit = Audit(desk, *checks.INPUTS, "agent_notes")
     parts = concurrently(

@@ -21,8 +21,9 @@ from refundry.sources.scratch import materialise
 
 
 def _stored(model: TextModel, outputs: Outputs, name: str) -> TextModel:
-    model.save(outputs.spark, outputs.path(PROCESSED, name))
-    return TextModel.load(outputs.spark, outputs.path(PROCESSED, name))
+    path = outputs.claim(PROCESSED, name)
+    model.save(outputs.spark, path)
+    return TextModel.load(outputs.spark, path)
 
 
 def learned_topics(

@@ -27,6 +27,11 @@ def get_session(app_name: str = "refundry") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one machine's JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def concurrently(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run independent Spark actions side by side, so that one's last stages overlap another's first ones.
 

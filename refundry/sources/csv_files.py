@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from refundry.functions.sql import literal
+from refundry.operators.frames import derive
 from refundry.sources.csv_text import BYTE_ORDER_MARK, without_null_words
 from refundry.sources.schemas import declare
 
@@ -23,11 +24,14 @@ _UNUSED_NULL_MARKER = "\0never written\0"
 _ALL_BUT_SEPARATORS = '"[^"]*"?|[^",]+'
 
 
-def write_csv(frame: DataFrame, path: str) -> DataFrame:
+def write_csv(frame: DataFrame, path: str, mode: str) -> DataFrame:
     """Write a folder of UTF-8 CSV files with headers, and return the rows as they are stored.
 
-    Null is written as an empty field and empty text as ``""``, so that both survive.
+    Null is written as an empty field and empty text as ``""``, so that both survive. CSV has no arrays, so
+    their elements are joined by ``|``.
     """
+    arrays = [name for name, kind in frame.dtypes if kind.startswith("array")]
+    frame = derive(frame, **{name: f"array_join(CAST({name} AS ARRAY<STRING>), '|')" for name in arrays})
     writer = frame.write.options(
         **_DIALECT,
         lineSep="\n",
@@ -35,7 +39,7 @@ def write_csv(frame: DataFrame, path: str) -> DataFrame:
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=_RECORDS_PER_FILE,
     )
-    writer.csv(path, mode="overwrite")
+    writer.csv(path, mode=mode)
     return read_written_csv(frame.sparkSession, path, frame.schema)
 
 

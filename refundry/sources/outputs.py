@@ -37,21 +37,30 @@ class Outputs:
         """The folder of one result."""
         return f"{self.folder}/{tier}/{name}"
 
+    def claim(self, tier: str, name: str) -> str:
+        """The folder to write one result to. If it exists, a marker must show that an earlier run made it."""
+        path, marker = self.path(tier, name), f"{self.folder}/.{tier}.{name}.written"
+        if not files.exists(self.spark, marker):
+            if files.exists(self.spark, path):
+                raise FileExistsError(f"{path} was not written by this library, so it will not be replaced")
+            files.write_text(self.spark, marker, "")
+        return path
+
     def table(self, tier: str, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table as Parquet."""
-        path = self.path(tier, name)
+        path = self.claim(tier, name)
         frame.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
         self.written[tier, name] = self.spark.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
         return self.written[tier, name]
 
     def report(self, tier: str, name: str, frame: DataFrame) -> DataFrame:
         """Store a report as CSV with headers."""
-        self.written[tier, name] = write_csv(frame, self.path(tier, name))
+        self.written[tier, name] = write_csv(frame, self.claim(tier, name), mode="overwrite")
         return self.written[tier, name]
 
     def document(self, tier: str, name: str, frame: DataFrame) -> DataFrame:
         """Store each row as one JSON object; undefined figures are written as null."""
-        path = self.path(tier, name)
+        path = self.claim(tier, name)
         frame.write.json(path, mode="overwrite", ignoreNullFields=False)
         self.written[tier, name] = self.spark.read.schema(frame.schema).json(path)
         return self.written[tier, name]

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from refundry.session import is_local
 from refundry.sources import files
 
 
@@ -17,20 +18,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="refundry-"))
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/refundry/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialise(frame: DataFrame) -> DataFrame:
+def materialise(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once and read it back: its lineage is cut and its size is known to the planner.
 
     The new folder that holds it is removed when the application ends.
     """
     path = new_folder(frame.sparkSession, "table")
-    stored = _store(frame, path)
+    stored = _store(frame, path, partition_by)
     file_system, own_folder = files.resolve(frame.sparkSession, path)
     file_system.deleteOnExit(own_folder)
     return stored
@@ -48,6 +49,6 @@ def materialised(frame: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(own_folder, True)
 
 
-def _store(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path, mode="errorifexists")
+def _store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    frame.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -50,6 +50,9 @@ class Tables:
                     self._opened[name] = self._convert_csv(name, path)
             return self._opened[name]
 
+    def __contains__(self, name: str) -> bool:
+        return self._locate(name) is not None
+
     def require(self, names: Iterable[str]) -> list[str]:
         """The paths of the named tables, or one error for all that are missing."""
         paths = {name: self._locate(name) for name in names}

@@ -18,7 +18,8 @@ _MAX_STAGED_LINES = 1_000_000
 
 def read_arrivals(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of the ticket export that land in ``folder``, with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS["ticket_export"]).option("recursiveFileLookup", True)
+    # By default Spark would ignore a file whose timestamp is a week older than the newest one's.
+    reader = spark.readStream.schema(SCHEMAS["ticket_export"]).options(recursiveFileLookup=True, maxFileAge="36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 

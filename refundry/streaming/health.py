@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from refundry.operators.frames import summarise
 from refundry.plans import tickets
+from refundry.session import is_local
 from refundry.sources.stored_table import StoredTable
 from refundry.streaming import arrivals
 
@@ -55,7 +56,7 @@ class LiveExportHealth:
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start watching a stream of export lines."""
         figures = daily_health(stream)
-        with _state_on_disk(stream.sparkSession):
+        with _state_defaults(stream.sparkSession):
             return arrivals.start(figures, self.state_dir, self._store, interval=interval, output_mode="complete")
 
     def read(self) -> DataFrame:
@@ -70,12 +71,20 @@ class LiveExportHealth:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in here keep state in RocksDB, unless the session chose a store. It holds a key per line."""
-    chosen = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Defaults for a query started in here, wherever the session has made no choice of its own.
+
+    The state holds a key per line, so it belongs on disk. Adaptive execution cannot merge its partitions,
+    so a single machine gets one per core.
+    """
+    defaults = {_STATE_STORE: _ROCKSDB}
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unchosen = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE)
+        for key in unchosen:
+            spark.conf.unset(key)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.functions.parsing import quarter_label
-from refundry.functions.sql import literal
+from refundry.functions.sql import is_in, literal
 from refundry.operators.dedupe import keep_first
 from refundry.operators.frames import derive, summarise
 from refundry.plans import tickets
 from refundry.policy import Policy
-from refundry.sources import scratch
+from refundry.sources.scratch import materialise
 from refundry.sources.stored_table import StoredTable
 
 _SCHEMA = """ticket_id STRING, source_system STRING, export_seq BIGINT, created_at TIMESTAMP_NTZ, month STRING,
@@ -53,8 +53,6 @@ def merge_by_quarter(table: StoredTable, export: DataFrame, policy: Policy) -> N
     pending = [label for label, name in names.items() if not table.has(name)]
     if not pending:
         return
-    folder = scratch.new_folder(spark, "batches")
-    lines.where(lines.batch.isin(pending)).write.parquet(folder, partitionBy="batch")
+    batches = materialise(lines.where(is_in("batch", pending)), partition_by=["batch"])
     for label in pending:
-        batch = spark.read.schema(lines.drop("batch").schema).parquet(f"{folder}/batch={label}")
-        table.upsert(names[label], merged_rows(table, batch, label, policy))
+        table.upsert(names[label], merged_rows(table, batches.where(f"batch = {literal(label)}"), label, policy))

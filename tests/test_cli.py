@@ -9,7 +9,7 @@ from refundry import Policy, cli
 from refundry.jobs.catalogue import all_jobs
 from refundry.session import concurrently
 from refundry.sources import files, scratch
-from tests.rows import line
+from tests.rows import line, read_csv
 
 
 def test_every_job_is_a_subcommand_with_help():
@@ -28,6 +28,12 @@ def test_a_job_runs_with_a_policy_file_and_saves_or_shows_its_rows(spark, tables
     assert "small" in capsys.readouterr().out
 
 
+def test_rows_with_arrays_can_be_saved_as_csv(spark, tables, tmp_path):
+    folder = tables(ticket_export=[line("t", "20", agent_notes="rs 20 (35)")])
+    cli.main(["note_amount_agreement", folder, "--save", f"{tmp_path}/rows", "--csv"])
+    assert [row["quoted_amounts"] for row in read_csv(tmp_path / "rows")] == ["20|35"]
+
+
 @pytest.mark.parametrize("setting", [{"legacy_divisor": 0}, {"run_rate_quarters": []}, {"pseudonym_digits": 65}])
 def test_an_impossible_policy_is_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):

@@ -7,7 +7,7 @@ import pytest
 from refundry import Policy
 from refundry.jobs import exceptions, text
 from refundry.operators.frames import derive
-from tests.rows import by_key, line, order, product, read_csv, read_json, rule
+from tests.rows import by_key, line, order, product, read_csv, read_json, rule, write_table
 
 NOTES = {
     "declined": "replacement declined", "both": "refund + replacement", "mention": "asked for a reship", "none": None
@@ -28,6 +28,33 @@ def test_every_rule_is_tried_on_the_note_before_any_on_the_message(spark, tables
     assert topics == {note: answer for (note, _), answer in cases.items()}
 
 
+def test_the_starter_rules_apply_without_a_rules_table(spark, tmp_path):
+    cases = {
+        "customer was charged twice, reversed Rs 900": ("dup_payment", "none"),
+        "saw a duplicate txn": ("dup_payment", "none"),
+        "order cancelled at the warehouse": ("cancel", "none"),
+        "promo missing at checkout": ("price_adj", "none"),
+        "return received, item passed inspection": ("return_qc", "none"),
+        "courier says pkp missed": ("return_qc", "none"),
+        "box arrived  CRUSHED": ("damaged_wrong", "none"),
+        "parcel undelivered after two weeks": ("lost_transit", "none"),
+        "unit beyond repair": ("warranty", "none"),
+        "courtesy credit approved": ("goodwill", "none"),
+        "neutral feedback, incident filed, no bother": ("unknown", "none"),
+        "gave both the money and a spare": ("unknown", "both_remedies_stated"),
+        "okayed refund + replacement": ("unknown", "both_remedies_stated"),
+        "paid out, a unit was also shipped": ("unknown", "both_remedies_stated"),
+        "replacement declined, money sent": ("unknown", "declined_or_not_given"),
+        "offered a replacement first": ("unknown", "declined_or_not_given"),
+        "wanted rplc, told rfnd only": ("unknown", "declined_or_not_given"),
+        "asked about a reship": ("unknown", "replacement_mentioned"),
+    }
+    export = [line(note, "1", agent_notes=note) for note in cases]
+    write_table(tmp_path / "ticket_export.parquet", "ticket_export", export)
+    classified = text.classified_refunds(spark, str(tmp_path))
+    assert by_key(classified, "ticket_id", "ai_topic", "ai_replacement_signal") == cases
+
+
 def test_recorded_codes_are_checked_against_the_text(spark, tables):
     cases = {
         "fits": ("DOA-REPL", "crushed", ("DOA-REPL|LOST-TRANSIT", True, False, False, False)),

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from refundry import Audit, Desk
-from refundry.jobs import full_run
+from refundry.jobs import cleaning, full_run
 from refundry.operators.frames import derive
 from refundry.plans.classification import CLASSIFICATION_COLUMNS
 from refundry.sources.csv_files import read_written_csv
@@ -130,6 +130,15 @@ def test_outputs_may_not_overlap_inputs(spark, tables):
         full_run.refund_audit_run(spark, folder, out_dir=f"{folder}/products.parquet")
 
 
+def test_a_folder_that_someone_else_made_is_never_replaced(spark, tables, tmp_path):
+    foreign = tmp_path / "processed/dropped_duplicates/notes.txt"
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("keep me")
+    with pytest.raises(FileExistsError, match="not written by this library"):
+        cleaning.dropped_duplicates(spark, tables(), out_dir=str(tmp_path))
+    assert foreign.read_text() == "keep me"
+
+
 def test_the_validation_report_is_written_with_its_companions(spark, small_tables, stated, tables, tmp_path):
     for folder in (tables(), small_tables):
         full_run.validation_report(spark, folder, out_dir=str(tmp_path))

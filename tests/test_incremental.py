@@ -1,6 +1,7 @@
 """Stored results that follow arriving lines, through stops and repeated deliveries."""
 
 import itertools
+import os
 from datetime import datetime
 
 import pytest
@@ -111,6 +112,16 @@ def test_a_backfill_comes_in_several_batches_and_copies_only_when_it_must(spark,
     assert sizes == [8, 8, 8] and (tmp_path / "staging").exists() == staged
 
 
+def test_arrivals_continue_a_backfill_however_old_their_files_are(spark, tables, tmp_path):
+    folder, state = tables(ticket_export=[line("t", "900", "legacy_fd"), line("u", "1")]), str(tmp_path / "state")
+    assert incremental.stream_monthly_refunds(spark, folder, state_dir=state).first().refund_value == 10
+    restored = tmp_path / "arrivals/from-the-archive.parquet"
+    write_table(restored, "ticket_export", [line("t", "20")])
+    os.utime(restored, (1, 1))
+    totals = incremental.stream_monthly_refunds(spark, folder, arrivals_dir=str(restored.parent), state_dir=state)
+    assert totals.first().refund_value == 21
+
+
 def test_merging_resumes_with_the_first_unapplied_batch(spark, tables, tmp_path, monkeypatch):
     q1, q2, q3 = ({"exported_at": datetime(2025, month, 1)} for month in (1, 4, 7))
     export = [

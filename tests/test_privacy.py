@@ -12,6 +12,10 @@ from tests.awkward import awkward_tables
 from tests.comparison import StatedResults
 from tests.rows import assignment, by_key, line, read_csv, read_table
 
+# What counts as an e-mail address and as a phone number.
+EMAIL = r"[\w.+-]+@[\w-]+\.[\w.]+"
+PHONE = r"(?<!\w)\+?\d[\d\s-]{8,}\d(?!\w)"
+
 
 def tokens(*names):
     found = {token for name in filter(None, names) for token in [name.strip(), *re.findall(r"\S{3,}", name)]}
@@ -24,8 +28,8 @@ def redact_slowly(text, customer_name, agent_tokens):
     for mark, names in (("\1", tokens(customer_name)), ("\2", agent_tokens)):
         for name in names:
             text = re.sub(rf"(?i)(?<!\w){re.escape(name)}(?!\w)", mark, text)
-    text = re.sub(r"(?:\w|[-+.])+@(?:\w|-)+\.(?:\w|\.)+", "[EMAIL]", text)
-    text = re.sub(r"(?<!\w)\+?\d(?:\d|\s|-){8,}\d(?!\w)", "[PHONE]", text)
+    text = re.sub(EMAIL, "[EMAIL]", text)
+    text = re.sub(PHONE, "[PHONE]", text)
     return text.replace("\1", "[CUSTOMER]").replace("\2", "[AGENT]")
 
 
