@@ -6,34 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refundry.desk import Desk
 from refundry.plans import agents
+from refundry.plans.presentation import in_reading_order
 from refundry.policy import DEFAULT_POLICY, Policy
 
 
 def agent_monthly(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each agent's monthly workload, refunds, rates and most used reason code."""
-    return agents.monthly(Desk(spark, data_dir, policy).tickets("agent"))
+    report = agents.monthly(Desk(spark, data_dir, policy).tickets("agent"))
+    return in_reading_order("agent_monthly", report)
 
 
 def agent_totals(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Compare each agent's refund rate with their own team's and flag those far outside chance."""
-    return agents.against_team(Desk(spark, data_dir, policy).tickets("agent"), policy)
+    report = agents.against_team(Desk(spark, data_dir, policy).tickets("agent"), policy)
+    return in_reading_order("agent_totals", report)
 
 
 def team_summary(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Refund load by team and tier, with each one's share of refund tickets and of refund value."""
-    return agents.by_team(Desk(spark, data_dir, policy).tickets("agent"))
+    report = agents.by_team(Desk(spark, data_dir, policy).tickets("agent"))
+    return in_reading_order("team_summary", report)
 
 
 def agent_reason_mix(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Find agents who use the catch-all reason code more or less than their teammates."""
-    return agents.reason_mix(Desk(spark, data_dir, policy).refunds("agent"), policy)
+    report = agents.reason_mix(Desk(spark, data_dir, policy).refunds("agent"), policy)
+    return in_reading_order("agent_reason_mix", report)
 
 
 def team_drilldown(
     spark: SparkSession, data_dir: str, *, team: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """One team's agents in neutral order, beside the number of outliers across all teams."""
-    return agents.team_drilldown(agent_totals(spark, data_dir, policy=policy), team)
+    comparison = agents.against_team(Desk(spark, data_dir, policy).tickets("agent"), policy)
+    report = agents.team_drilldown(comparison, team)
+    return in_reading_order("team_drilldown", report)
 
 
 def case_mix_agent_rates(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:

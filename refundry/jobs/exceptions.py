@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refundry.desk import Desk
 from refundry.functions.sql import literal
+from refundry.jobs.reports import write_report
 from refundry.plans import accounts, business, exceptions
 from refundry.plans.classification import TEXT_COLUMNS
 from refundry.plans.lookups import ORDER_BASIS
+from refundry.plans.presentation import in_reading_order
 from refundry.plans.tickets import HAS_AMOUNT, HAS_REMEDY
 from refundry.policy import DEFAULT_POLICY, POSITIVE_CLASSES, Policy
 from refundry.sources.outputs import PRIVATE, PROCESSED, Outputs
@@ -26,9 +28,9 @@ def _cases(desk: Desk, *carried: str) -> DataFrame:
 
 
 def build_register(desk: Desk) -> DataFrame:
-    """The exception register, without building the whole canonical fact."""
+    """The stored exception register, without building the whole canonical fact."""
     cases = _cases(desk, "month", "quarter", "assigned_team", "source_system", *TEXT_COLUMNS)
-    return exceptions.register(desk.enrich(cases, "product"), desk.rulebook, desk.policy)
+    return materialise(exceptions.register(desk.enrich(cases, "product"), desk.rulebook, desk.policy))
 
 
 def exception_grades(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -42,7 +44,7 @@ def exception_register(
     """Write the private register of flagged refunds, surest first, with evidence and replacement cost."""
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
-    return outputs.report(PRIVATE, "exception_register", exceptions.by_urgency(build_register(desk)))
+    return write_report(outputs, PRIVATE, "exception_register", build_register(desk), policy)
 
 
 def exception_explorer(
@@ -84,7 +86,8 @@ def monthly_leakage(spark: SparkSession, data_dir: str, *, policy: Policy = DEFA
     """Track refund-plus-replacement cases by month and team: rate, confidence interval and replacement cost."""
     desk = Desk(spark, data_dir, policy)
     graded = desk.graded("created_at", "month", "product_sku", "agent_id")
-    return exceptions.monthly_leakage(desk.enrich(graded, "agent", "product"), policy)
+    report = exceptions.monthly_leakage(desk.enrich(graded, "agent", "product"), policy)
+    return in_reading_order("monthly_leakage", report)
 
 
 def replacement_partners(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -116,14 +119,16 @@ def business_case(
 ) -> DataFrame:
     """Estimate the quarterly cost of confirmed double remedies and the saving at the target rate; write it as JSON."""
     desk = Desk(spark, data_dir, policy)
-    case = business.with_window(business.business_case(desk.graded_alone("product"), policy), policy)
-    return Outputs(desk.tables, out_dir).document(PROCESSED, "business_case", case).drop("quarters")
+    outputs = Outputs(desk.tables, out_dir)
+    case = business.business_case(desk.graded_alone("product"), policy)
+    return write_report(outputs, PROCESSED, "business_case", case, policy).drop("quarters")
 
 
 def target_sensitivity(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """What each assumed residual rate of double remedies would save per quarter."""
     graded = Desk(spark, data_dir, policy).graded_alone("product")
-    return business.sensitivity(business.business_case(graded, policy), policy)
+    report = business.sensitivity(business.business_case(graded, policy), policy)
+    return in_reading_order("target_sensitivity", report)
 
 
 def review_workload(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:

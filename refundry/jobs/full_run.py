@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refundry.audit import Audit, classified_fact
 from refundry.desk import Desk
-from refundry.jobs import cleaning, publishing, review
+from refundry.jobs import cleaning, review
+from refundry.jobs.reports import write_report, write_results
 from refundry.operators.frames import side_by_side
 from refundry.plans import business, checks, headlines, reviews
 from refundry.plans.classification import TextClassifier
@@ -47,7 +48,7 @@ def refund_audit_run(
     desk.tables.require(DELIVERY_FILES)
     outputs = Outputs(desk.tables, out_dir)
     stored_tables = cleaning.store_tables(desk, outputs, classified_fact)
-    publishing.write_reports(Audit(desk, **stored_tables), outputs, _REPORTS)
+    write_results(outputs, Audit(desk, **stored_tables), _REPORTS)
     return outputs.inventory()
 
 
@@ -62,7 +63,7 @@ def validation_report(
     parts = concurrently(
         spark,
         {
-            "checks": lambda: outputs.report(PUBLIC, "quality_checks", audit.quality_checks),
+            "checks": lambda: write_report(outputs, PUBLIC, "quality_checks", audit.quality_checks, policy),
             "units": lambda: side_by_side(*audit.compute("unit_scale_evidence", "note_amount_summary").values()),
             "summary": lambda: review.public_review_summary(spark, data_dir, out_dir=outputs.folder),
             "disagreements": lambda: review.review_disagreements(spark, data_dir, out_dir=outputs.folder),
@@ -74,7 +75,7 @@ def validation_report(
         samples=reviews.sample_metrics(desk.tables["sample_labels"]),
         sheets=reviews.agreement(reviews.sheet_counts(desk.tables["review_labels"]), policy),
     )
-    return outputs.report(PUBLIC, "validation_figures", figures)
+    return write_report(outputs, PUBLIC, "validation_figures", figures, policy)
 
 
 def board_pack(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:

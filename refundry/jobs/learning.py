@@ -11,10 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.desk import Desk
-from refundry.operators.frames import sort_by
 from refundry.operators.text_model import TextModel
 from refundry.plans import learning, rule_gaps
 from refundry.plans.classification import TEXT_COLUMNS
+from refundry.plans.presentation import in_reading_order
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.sources.outputs import PROCESSED, PUBLIC, Outputs
 from refundry.sources.scratch import materialise
@@ -84,4 +84,4 @@ def rule_gap_discovery(
     """Propose new cues for the rulebook: recurring wordings of refund notes that no rule explains, commonest first."""
     desk = Desk(spark, data_dir, policy)
     proposals = rule_gaps.propose_cues(desk.rulebook.add_topics(desk.refunds()), min_notes)
-    return sort_by(proposals, "-unexplained_notes", "wording")
+    return in_reading_order("rule_gap_discovery", proposals)

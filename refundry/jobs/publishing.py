@@ -2,42 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.audit import Audit
 from refundry.desk import Desk
 from refundry.jobs.exceptions import build_register
-from refundry.plans import agents, business, exceptions, headlines, privacy, reconciliation, refunds, reviews
+from refundry.jobs.reports import write_report, write_results
+from refundry.plans import agents, business, headlines, privacy, reconciliation, refunds, reviews
 from refundry.plans.classification import TEXT_COLUMNS
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.session import concurrently
 from refundry.sources.outputs import PRIVATE, PUBLIC, Outputs
 from refundry.sources.published import read_published
-from refundry.sources.scratch import materialise
 from refundry.sources.tables import Tables
 
 _PUBLIC_AGGREGATES = ("quarterly_bridge", "reason_summary", "agent_totals", "target_sensitivity")
 
 
-def write_reports(audit: Audit, outputs: Outputs, names_by_tier: Mapping[str, Sequence[str]]) -> None:
-    """Write results of an audit side by side. Whatever goes to the public tier is anonymised on the way."""
-
-    def write(tier: str, name: str) -> DataFrame:
-        result = audit[name]
-        if name == "business_case":
-            return outputs.document(tier, name, business.with_window(result, audit.policy))
-        if tier == PUBLIC:
-            hide = privacy.anonymise_ledger if name == "reconciliation_ledger" else privacy.anonymise
-            return outputs.report(tier, name, hide(result, audit.policy))
-        return outputs.report(tier, name, exceptions.by_urgency(result) if name == "exception_register" else result)
-
-    reports = [(tier, name) for tier, names in names_by_tier.items() for name in names]
-    concurrently(outputs.spark, {report: partial(write, *report) for report in reports})
-
-
 def pseudonymised_tickets(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Ticket-level facts with stable pseudonyms in place of ticket, customer, order, agent and product ids."""
     tickets = Desk(spark, data_dir, policy).tickets("order_id")
@@ -68,7 +49,7 @@ def public_exception_export(
     """Publish the exception register without names or free text, under pseudonyms that join across files."""
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
-    return outputs.report(PUBLIC, "exception_register", privacy.anonymise(build_register(desk), policy))
+    return write_report(outputs, PUBLIC, "exception_register", build_register(desk), policy)
 
 
 def public_agent_export(
@@ -78,7 +59,7 @@ def public_agent_export(
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
     both = ("agent_totals", "agent_monthly")
-    write_reports(Audit(desk, *agents.INPUTS), outputs, {PRIVATE: both, PUBLIC: both})
+    write_results(outputs, Audit(desk, *agents.INPUTS), {PRIVATE: both, PUBLIC: both})
     return outputs.written[PUBLIC, "agent_totals"]
 
 
@@ -89,7 +70,7 @@ def public_ledger(
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
     ledger = Audit(desk, *reconciliation.LEDGER_INPUTS).reconciliation_ledger
-    return outputs.report(PUBLIC, "reconciliation_ledger", privacy.anonymise_ledger(ledger, policy))
+    return write_report(outputs, PUBLIC, "reconciliation_ledger", ledger, policy)
 
 
 def publish_leak_audit(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -99,7 +80,7 @@ def publish_leak_audit(spark: SparkSession, data_dir: str, *, policy: Policy = D
     private = concurrently(
         spark,
         {
-            "exception_register": lambda: materialise(build_register(desk)),
+            "exception_register": lambda: build_register(desk),
             "agent_totals": lambda: audit.agent_totals,
             "reconciliation_ledger": lambda: audit.reconciliation_ledger,
         },
@@ -131,7 +112,7 @@ def published_headlines(
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
     audit = Audit(desk, *agents.INPUTS, *reconciliation.BRIDGE_INPUTS, *business.INPUTS)
-    write_reports(audit, outputs, {PUBLIC: _PUBLIC_AGGREGATES})
+    write_results(outputs, audit, {PUBLIC: _PUBLIC_AGGREGATES})
     return headlines_from_files(spark, f"{outputs.folder}/{PUBLIC}", policy=policy)
 
 
@@ -141,5 +122,5 @@ def published_reason_rollup(
     """Publish the reason summary, then answer for all reasons and for each one from that file alone."""
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
-    outputs.report(PUBLIC, "reason_summary", refunds.by_reason(desk.refunds()))
+    write_report(outputs, PUBLIC, "reason_summary", refunds.by_reason(desk.refunds()), policy)
     return headlines.reason_rollup(*read_published(spark, f"{outputs.folder}/{PUBLIC}", "reason_summary"))

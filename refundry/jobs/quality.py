@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refundry.audit import Audit
 from refundry.desk import Desk
+from refundry.jobs.reports import write_report
 from refundry.plans import checks, classification, exceptions, profiling, tickets
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.sources.outputs import PUBLIC, Outputs
@@ -63,4 +64,4 @@ def quality_checks(
     """Validate a whole run with all 26 checks and write which of them pass."""
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
-    return outputs.report(PUBLIC, "quality_checks", Audit(desk, *checks.INPUTS).quality_checks)
+    return write_report(outputs, PUBLIC, "quality_checks", Audit(desk, *checks.INPUTS).quality_checks, policy)

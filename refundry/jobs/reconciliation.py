@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refundry.audit import Audit
 from refundry.desk import Desk
+from refundry.jobs.reports import write_report
 from refundry.plans import migration, reconciliation, second_opinion
+from refundry.plans.presentation import in_reading_order
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.sources.outputs import PRIVATE, Outputs
 from refundry.sources.tables import Tables
@@ -17,13 +19,15 @@ from refundry.sources.tables import Tables
 def quarterly_bridge(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Explain, by quarter and in total, why the raw export's refund sum differs from the true one."""
     desk = Desk(spark, data_dir, policy)
-    return reconciliation.bridge(reconciliation.quarter_sums(desk.lines(), desk.refunds()))
+    report = reconciliation.bridge(reconciliation.quarter_sums(desk.lines(), desk.refunds()))
+    return in_reading_order("quarterly_bridge", report)
 
 
 def bridge_waterfall(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The bridge as waterfall steps in both orders, since the order shifts the gap between its two causes."""
     desk = Desk(spark, data_dir, policy)
-    return reconciliation.waterfall(reconciliation.quarter_sums(desk.lines(), desk.refunds()))
+    report = reconciliation.waterfall(reconciliation.quarter_sums(desk.lines(), desk.refunds()))
+    return in_reading_order("bridge_waterfall", report)
 
 
 def reconciliation_ledger(
@@ -33,7 +37,7 @@ def reconciliation_ledger(
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
     ledger = Audit(desk, *reconciliation.LEDGER_INPUTS).reconciliation_ledger
-    return outputs.report(PRIVATE, "reconciliation_ledger", ledger)
+    return write_report(outputs, PRIVATE, "reconciliation_ledger", ledger, policy)
 
 
 def source_split(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -50,7 +54,8 @@ def period_restatement(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """How late and re-imported lines changed the monthly figures that had been reported at a given moment."""
-    return reconciliation.restatement(Tables(spark, data_dir)["ticket_export"], reported_at, policy)
+    report = reconciliation.restatement(Tables(spark, data_dir)["ticket_export"], reported_at, policy)
+    return in_reading_order("period_restatement", report)
 
 
 def independent_totals(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:

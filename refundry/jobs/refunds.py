@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refundry.desk import Desk
 from refundry.plans import lookups, refunds
+from refundry.plans.presentation import in_reading_order
 from refundry.plans.refunds import RefundFilter
 from refundry.policy import DEFAULT_POLICY, Policy
 
@@ -23,17 +24,20 @@ OPENING_VIEW = RefundFilter(
 
 def period_refunds(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Refund count, value and average by month and by quarter."""
-    return refunds.by_period(Desk(spark, data_dir, policy).refunds())
+    report = refunds.by_period(Desk(spark, data_dir, policy).refunds())
+    return in_reading_order("period_refunds", report)
 
 
 def reason_summary(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """What refunds were given for: count, value, mean, exact median and shares by recorded reason code."""
-    return refunds.by_reason(Desk(spark, data_dir, policy).refunds())
+    report = refunds.by_reason(Desk(spark, data_dir, policy).refunds())
+    return in_reading_order("reason_summary", report)
 
 
 def reason_period_pivot(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """A wide table of refund counts and values, periods down and reason codes across."""
-    return refunds.reason_pivot(Desk(spark, data_dir, policy).refunds(), policy)
+    report = refunds.reason_pivot(Desk(spark, data_dir, policy).refunds(), policy)
+    return in_reading_order("reason_period_pivot", report)
 
 
 def refund_incidence(
@@ -45,7 +49,8 @@ def refund_incidence(
 ) -> DataFrame:
     """How often attended tickets end in a refund, by each of some columns of the canonical fact."""
     desk = Desk(spark, data_dir, policy)
-    return refunds.incidence(desk.tickets(*lookups.providing(dimensions)), dimensions)
+    report = refunds.incidence(desk.tickets(*lookups.providing(dimensions)), dimensions)
+    return in_reading_order("refund_incidence", report)
 
 
 def refund_cube(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -55,7 +60,8 @@ def refund_cube(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_
 
 def volume_rate_trend(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Whether refund value moves with ticket volume or with the refund rate, by month and by quarter."""
-    return refunds.volume_trend(Desk(spark, data_dir, policy).tickets())
+    report = refunds.volume_trend(Desk(spark, data_dir, policy).tickets())
+    return in_reading_order("volume_rate_trend", report)
 
 
 def _with_facets(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
@@ -100,7 +106,8 @@ def refund_selection_by_month(
 
 def facet_values(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The values that each filter of ``refund_explorer`` can take, in display order."""
-    return refunds.facets(_with_facets(spark, data_dir, policy))
+    report = refunds.facets(_with_facets(spark, data_dir, policy))
+    return in_reading_order("facet_values", report)
 
 
 def approx_refund_quantiles(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.desk import Desk
+from refundry.jobs.reports import write_report
 from refundry.plans import exceptions, privacy, reviews, samples
 from refundry.plans.classification import TEXT_COLUMNS
 from refundry.policy import DEFAULT_POLICY, Policy
@@ -114,7 +115,7 @@ def review_disagreements(
     """Write the cases where label and prediction differ, with the stated reason and advice on what to do."""
     tables = Tables(spark, data_dir)
     outputs = Outputs(tables, out_dir, other_input=sheets_dir)
-    return outputs.report(PRIVATE, "review_disagreements", reviews.disagreements(_sheets(tables, sheets_dir)))
+    return write_report(outputs, PRIVATE, "review_disagreements", reviews.disagreements(_sheets(tables, sheets_dir)))
 
 
 def public_review_summary(
@@ -130,7 +131,7 @@ def public_review_summary(
     summary = reviews.public_summary(reviews.sheet_counts(sheets))
     if reviews.reviewed_rows(sheets).isEmpty() and not files.exists(spark, outputs.path(PUBLIC, "review_summary")):
         return summary
-    return outputs.report(PUBLIC, "review_summary", summary)
+    return write_report(outputs, PUBLIC, "review_summary", summary)
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

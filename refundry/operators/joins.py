@@ -91,9 +91,10 @@ def lookup_effective(
         line=f"max({tie_break})",
         entry=f"max_by(struct({', '.join(attributes)}), {tie_break})",
     )
-    when = f"coalesce(unix_date({day}), {_DAWN})"
-    within = f"{when} >= _start AND {when} < _end"
-    return lookup(rows, _stretches(spans, key), [key], scatter_by=scatter_by, condition=within).drop("_start", "_end")
+    dated = derive(rows, _when=f"coalesce(unix_date({day}), {_DAWN})")
+    within = "_when >= _start AND _when < _end"
+    joined = lookup(dated, _stretches(spans, key), [key], scatter_by=scatter_by, condition=within)
+    return joined.drop("_when", "_start", "_end")
 
 
 def _stretches(spans: DataFrame, key: str) -> DataFrame:

@@ -26,7 +26,9 @@ _SPLITS = {
     "refund_reason_code": "F_reason_canonical",
     "agent_id": AGENT_SECTION,
 }
-_STEP_NOTES = {
+
+# The steps of the bridge, in order.
+STEP_NOTES = {
     "raw": "All exported amounts as they stand, paise and rupees mixed.",
     "duplicates": "Copies of tickets that deduplication dropped, in their own units.",
     "deduplicated": "One line per ticket, units still mixed.",
@@ -121,7 +123,7 @@ def _bridge_entries(sums: DataFrame) -> DataFrame:
         "IF(quarter = 'TOTAL', 'A_total_bridge', 'B_quarterly_bridge') AS section",
         "IF(quarter = 'TOTAL', 'all', quarter) AS period",
         *columns,
-        f"{recode('item', _STEP_NOTES)} AS note",
+        f"{recode('item', STEP_NOTES)} AS note",
     )
 
 

@@ -23,6 +23,11 @@ _TYPO_LENGTHS = (5, 30)
 
 # Thousands of wordings are tested at once, so each must clear a strict bound.
 _STRICT_Z = 3.29
+
+# The share of a wording's tickets whose messages must name a topic before their majority counts.
+_MIN_TURNOUT = 0.2
+
+# A cue is for people to read, so it spells out only the commonest variants. All of them are counted.
 _SPELLINGS_IN_CUE = 10
 
 
@@ -38,19 +43,9 @@ def propose_cues(refunds: DataFrame, min_notes: int) -> DataFrame:
     spellings = materialise(_spelling_counts(notes))
     keyed = materialise(lookup(spellings.where("spelling != ''"), _wording_keys(spellings), ["spelling"]))
     unexplained = keyed.where("NOT explained")
-    counts = summarise(
-        keyed,
-        ["wording_key"],
-        unexplained_notes="sum(IF(explained, 0, notes))",
-        explained_notes="sum(IF(explained, notes, 0))",
-        refund_value=total("refund_value", "NOT explained"),
-    )
-    usual_share = summarise(spellings.where("spelling = ''"), share=ratio("sum(IF(explained, 0, notes))", "sum(notes)"))
-    surely_above = wilson_interval("unexplained_notes", "unexplained_notes + explained_notes", _STRICT_Z)["ci_low"]
-    gaps = counts.withColumn("usual_share", usual_share.scalar()).where(
-        f"unexplained_notes >= {literal(min_notes)} AND ({surely_above} > usual_share OR usual_share = 1)"
-    )
+    gaps = _typical_of_unexplained(keyed, spellings.where("spelling = ''"), min_notes)
     described = gaps.join(_cues(unexplained), "wording_key").join(_votes(unexplained), "wording_key", "left")
+    elected = f"2 * topic_votes > all_votes AND all_votes >= {_MIN_TURNOUT} * unexplained_notes"
     return described.selectExpr(
         "wording",
         "unexplained_notes",
@@ -58,11 +53,28 @@ def propose_cues(refunds: DataFrame, min_notes: int) -> DataFrame:
         "refund_value",
         "spellings",
         "cue_pattern",
-        "IF(2 * topic_votes > all_votes AND 5 * all_votes >= unexplained_notes, topic, NULL) AS suggested_topic",
+        f"IF({elected}, topic, NULL) AS suggested_topic",
         f"{ratio('topic_votes', 'all_votes')} AS topic_agreement",
     )
 
 
+def _typical_of_unexplained(keyed: DataFrame, all_notes: DataFrame, min_notes: int) -> DataFrame:
+    """The recurring wordings whose notes are explained at most half as often as usual, and not by chance."""
+    counts = summarise(
+        keyed,
+        ["wording_key"],
+        unexplained_notes="sum(IF(explained, 0, notes))",
+        explained_notes="sum(IF(explained, notes, 0))",
+        refund_value=total("refund_value", "NOT explained"),
+    )
+    usual = summarise(all_notes, share=ratio("sum(IF(explained, notes, 0))", "sum(notes)"))
+    notes = "unexplained_notes + explained_notes"
+    at_most = wilson_interval("explained_notes", notes, _STRICT_Z)["ci_high"]
+    rarely_explained = f"{ratio('explained_notes', notes)} <= usual / 2 AND ({at_most} < usual OR usual = 0)"
+    recurring = counts.where(f"unexplained_notes >= {literal(min_notes)}")
+    return recurring.withColumn("usual", usual.scalar()).where(rarely_explained)
+
+
 def _spelling_counts(notes: DataFrame) -> DataFrame:
     """Notes per clause as spelt. Every note also has the empty clause, whose counts are thus those of all notes."""
     letters = f"trim(regexp_replace(clause, {literal(_NOT_LETTERS)}, ' '))"

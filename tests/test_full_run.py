@@ -60,6 +60,17 @@ def test_a_run_over_earlier_and_half_written_outputs_leaves_the_stated_results(
     assert not [raw for raw in ("TK-", "AG-", "CU-", "OR-0", "agent_name", "agent_notes") if raw in public]
     assert fingerprint(small_tables) == before
 
+    def column(report, name):
+        return [row[name] for row in read_csv(tmp_path / "public" / report)]
+
+    assert column("reconciliation_ledger", "item")[:5] == ["raw", "duplicates", "deduplicated", "scaling", "canonical"]
+    *quarters, last = column("quarterly_bridge", "quarter")
+    assert quarters == sorted(quarters) and last == "TOTAL"
+    values = [float(value) for value in column("reason_summary", "refund_value")]
+    assert values == sorted(values, reverse=True)
+    agents = list(zip(column("agent_totals", "team"), column("agent_totals", "agent_id"), strict=True))
+    assert agents == sorted(agents)
+
 
 def write_csv(path, rows, **dialect):
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -109,6 +109,13 @@ def test_misspelt_wordings_are_grouped_and_boilerplate_is_ignored(spark, tables)
     assert learning.rule_gap_discovery(spark, tables()).count() == 0
 
 
+def test_a_slight_lean_does_not_turn_boilerplate_into_a_cue_however_many_notes_show_it(spark, tables):
+    counts = {"id verified. box soaked": 600, "id verified. cancel": 600, "box soaked": 400, "cancel": 1400}
+    notes = [note for note, count in counts.items() for _ in range(count)]
+    folder = tables(ticket_export=[line(f"t{n}", "1", agent_notes=note) for n, note in enumerate(notes)])
+    assert by_key(learning.rule_gap_discovery(spark, folder), "wording", "suggested_topic") == {"box soaked": None}
+
+
 def test_adopting_the_proposed_cues_improves_the_rulebook(spark, large_tables, tables):
     def holdout_answers(folder):
         return holdout(
