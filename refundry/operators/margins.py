@@ -13,9 +13,12 @@ from refundry.operators.frames import derive, from_rows, stack, summarise
 from refundry.operators.joins import lookup
 from refundry.sources.scratch import materialise
 
-_MAX_NEWTON_LEVELS = 1_000
 _MAX_STEPS = 500
 _TOLERANCE = 1e-11
+_STEP_TOLERANCE = 1e-4
+
+# The multipliers are not unique, only their products are. A trace of ridge keeps each step well defined.
+_RIDGE = 1e-13
 
 
 def fit_rates(cells: DataFrame, factors: Sequence[str], max_local_cells: int = 50_000) -> DataFrame:
@@ -28,40 +31,57 @@ def fit_rates(cells: DataFrame, factors: Sequence[str], max_local_cells: int = 5
     """
     cells = cells.select(*factors, "exposure", "observed")
     rows = cells.take(max_local_cells + 1)
-    levels = {(factor, row[factor]) for row in rows for factor in factors}
-    if len(rows) > max_local_cells or len(levels) > _MAX_NEWTON_LEVELS:
+    if len(rows) > max_local_cells:
         return _rake(cells, factors)
     rows.sort()
-    rates = _newton(rows, factors, sorted(levels)) if rows else []
+    rates = _newton(rows, factors) if rows else []
     fitted = [(*row[: len(factors)], float(rate)) for row, rate in zip(rows, rates, strict=True)]
     return from_rows(cells.sparkSession, fitted, cells.select(*factors).schema.add("rate", DoubleType()))
 
 
-def _newton(rows: Sequence[Row], factors: Sequence[str], levels: Sequence[tuple]) -> np.ndarray:
-    position = {level: index for index, level in enumerate(levels)}
-    member = np.array([[position[factor, row[factor]] for factor in factors] for row in rows])
+def _newton(rows: Sequence[Row], factors: Sequence[str]) -> np.ndarray:
+    levels: dict[tuple, int] = {}
+    member = np.array([[levels.setdefault((factor, row[factor]), len(levels)) for factor in factors] for row in rows])
     exposure = np.array([row.exposure for row in rows], dtype=float)
     observed = np.array([row.observed for row in rows], dtype=float)
-
-    def margins(values: np.ndarray) -> np.ndarray:
-        return np.bincount(member.ravel(), np.repeat(values, len(factors)), len(levels))
-
-    target = margins(observed)
+    target = _margins(member, observed)
     expected = exposure * (target[member] > 0).all(axis=1) * observed.sum() / exposure.sum()
-    scale = 1 / np.sqrt(np.maximum(target, 1))
+    # Rounding error of the largest margins leaks into the smallest, so no gap can be closed beyond that.
+    allowed = _TOLERANCE * target + 16 * np.finfo(float).eps * observed.sum()
     for _ in range(_MAX_STEPS):
-        gap = target - margins(expected)
-        if (np.abs(gap) <= _TOLERANCE * target).all():
+        gap = target - _margins(member, expected)
+        if (np.abs(gap) <= allowed).all():
             return expected / exposure
-        curvature = np.zeros((len(levels), len(levels)))
-        np.add.at(curvature, (member[:, :, None], member[:, None, :]), expected[:, None, None])
-        step = scale * np.linalg.lstsq(curvature * np.outer(scale, scale), scale * gap, rcond=1e-14)[0]
-        change = step[member].sum(axis=1)
-        # Moving no cell by more than a factor e guarantees that the likelihood rises.
-        expected *= np.exp(change / max(1.0, np.abs(change[expected > 0]).max()))
+        change = _newton_step(member, expected, gap)[member].sum(axis=1) * (expected > 0)
+        # Raising no cell by more than a factor e guarantees that the likelihood rises. Falls are limited
+        # too, since a cell that fell too far could only climb back at that pace.
+        expected *= np.exp(change / max(1.0, change.max(), -change.min() / 10))
     raise ArithmeticError(f"the rate model did not converge in {_MAX_STEPS} steps")
 
 
+def _margins(member: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The sum of the cells' values for each level. ``member`` lists each cell's levels."""
+    return np.bincount(member.ravel(), np.repeat(values, member.shape[1]))
+
+
+def _newton_step(member: np.ndarray, expected: np.ndarray, gap: np.ndarray) -> np.ndarray:
+    """The change of each level's log multiplier that closes the gap, by preconditioned conjugate gradients."""
+    diagonal = _margins(member, expected)
+    diagonal[diagonal == 0] = 1
+    step, residual, direction = np.zeros_like(gap), gap.copy(), gap / diagonal
+    error = first_error = residual @ direction
+    for _ in range(20 * len(gap)):
+        effect = _margins(member, expected * direction[member].sum(axis=1)) + _RIDGE * diagonal * direction
+        length = error / (direction @ effect)
+        step += length * direction
+        residual -= length * effect
+        error, previous = residual @ (residual / diagonal), error
+        if error <= _STEP_TOLERANCE * first_error:
+            break
+        direction = residual / diagonal + error / previous * direction
+    return step
+
+
 def _rake(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Iterative proportional fitting (Deming and Stephan, 1940), one stored table per adjustment."""
     fit = materialise(derive(cells, expected="CAST(exposure AS DOUBLE)"))

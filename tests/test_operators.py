@@ -189,6 +189,20 @@ def test_fitted_rates_are_multiplicative_and_match_the_margins(frame, max_local_
     assert rate["p", "x"] * rate["q", "y"] == pytest.approx(rate["p", "y"] * rate["q", "x"])
 
 
+@pytest.mark.parametrize(("levels", "weight"), [(4, 1), (15, 1), (15, 1000), (2000, 1)])
+def test_sparse_and_lopsided_tables_are_fitted(frame, rng, levels, weight):
+    cells = {}
+    for _ in range(3 * levels):
+        exposure = rng.randint(1, 20) * rng.choice([1, weight])
+        key = f"a{rng.randrange(levels)}", f"b{rng.randrange(15)}"
+        cells[key] = (*key, exposure, rng.choice([0, rng.randint(0, exposure)]))
+    gaps = Counter()
+    for a, b, rate in fit_rates(frame(cells.values(), CELLS), ["a", "b"]).collect():
+        *_, exposure, observed = cells[a, b]
+        gaps.update(dict.fromkeys([a, b], rate * exposure - observed))
+    assert max(map(abs, gaps.values())) < 1e-6
+
+
 def test_a_fit_that_exists_only_in_the_limit_is_reached(frame):
     cells = [("p", "x", 10, 4), ("p", "y", 10, 0), ("q", "y", 10, 3)]
     rate = {(row.a, row.b): row.rate for row in fit_rates(frame(cells, CELLS), ["a", "b"]).collect()}
