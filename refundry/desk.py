@@ -16,6 +16,13 @@ from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.sources.scratch import materialise
 from refundry.sources.tables import Tables
 
+_LOOKUPS = {
+    "order_id": (lookups.infer_orders, "shop_orders"),
+    "order": (lookups.add_order_details, "shop_orders"),
+    "product": (lookups.add_products, "products"),
+    "customer": (lookups.add_customers, "shop_customers"),
+    "agent": (lookups.add_agents, "agent_roster"),
+}
 _LOOKED_UP = (*lookups.ORDER_COLUMNS, *lookups.PRODUCT_COLUMNS, *lookups.CUSTOMER_COLUMNS, *lookups.ROSTER_COLUMNS)
 
 CANONICAL_COLUMNS = (
@@ -130,19 +137,8 @@ class Desk:
     def enrich(self, frame: DataFrame, *wanted: Lookup, among: str = "true") -> DataFrame:
         """Apply lookups in the order given. ``among`` is a condition that the tickets' raw lines are known to meet."""
         for name in wanted:
-            match name:
-                case "order_id":
-                    frame = lookups.infer_orders(frame, self.tables["shop_orders"], self.export.where(among))
-                case "order":
-                    frame = lookups.add_order_details(frame, self.tables["shop_orders"])
-                case "product":
-                    frame = lookups.add_products(frame, self.tables["products"])
-                case "customer":
-                    frame = lookups.add_customers(frame, self.tables["shop_customers"])
-                case "agent":
-                    frame = lookups.add_agents(frame, self.tables["agent_roster"])
-                case _:
-                    raise ValueError(f"unknown lookup {name!r}")
+            add, table = _LOOKUPS[name]
+            frame = add(frame, self.tables[table], self.export.where(among))
         return frame
 
     def _with_reimport_flag(self, export: DataFrame) -> DataFrame:

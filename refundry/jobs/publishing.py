@@ -40,7 +40,8 @@ def redacted_ticket_text(spark: SparkSession, data_dir: str, *, policy: Policy =
     """Mask customer names, agent names, e-mail addresses and phone numbers in every message and note."""
     desk = Desk(spark, data_dir, policy)
     texts = desk.tickets().selectExpr("ticket_id", "customer_id", *TEXT_COLUMNS)
-    return privacy.redact(texts, desk.tables["shop_customers"], desk.tables["agent_roster"]).drop("customer_id")
+    redacted = privacy.redact(texts, desk.tables["shop_customers"], desk.tables["agent_roster"], desk.export)
+    return redacted.drop("customer_id")
 
 
 def public_exception_export(

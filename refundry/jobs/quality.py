@@ -29,8 +29,7 @@ def join_key_audit(spark: SparkSession, data_dir: str, *, strict: bool = False)
 def join_coverage(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """How many tickets each lookup matched, and in which way."""
     desk = Desk(spark, data_dir, policy)
-    resolved = desk.tickets("order_id", "order", "agent")
-    return profiling.lookup_coverage(resolved, desk.tables["products"], desk.tables["shop_customers"])
+    return profiling.lookup_coverage(desk.tickets("order_id", "order", "agent"), desk.tables)
 
 
 def key_checks(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:

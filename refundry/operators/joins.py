@@ -5,14 +5,17 @@ None of them forces a broadcast. Spark broadcasts a side whose size it has check
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refundry.functions.sql import all_present
+from refundry.functions.sql import all_present, is_in
 from refundry.operators.frames import derive, summarise
 
+_SAMPLE_SHARE = 0.01
+_HOT_SHARE = 0.01
+
 # Day numbers before and after every date.
 _DAWN, _DUSK = -(2**31) + 1, 2**31 - 1
 
@@ -29,25 +32,44 @@ def lookup(
     on: Sequence[str],
     *,
     scatter_by: str | None = None,
+    keys_like: DataFrame | None = None,
     condition: str = "true",
     how: str = "left",
 ) -> DataFrame:
     """Join ``table`` to ``rows`` on the columns ``on`` in a way that survives skew in ``rows``.
 
-    Rows with a null key match nothing and are scattered by the column ``scatter_by``, so that they do
-    not pile up in one partition. The extra hash key also gives ``table`` an exchange of its own when it
-    is an aggregate on the same keys. Adaptive execution can split a hot key only in a join of that shape.
+    ``scatter_by`` names a column that tells rows apart. Rows with a null key match nothing and are scattered
+    by it. So are the rows of hot keys, if ``table`` is too large to broadcast and ``keys_like`` is given: a
+    frame that is cheap to sample and whose keys are distributed like those of ``rows``.
+
+    Any other hot key is left to adaptive execution. That can split it only if both sides come straight from
+    an exchange, which the extra hash key ensures even when ``table`` is an aggregate on the same keys.
     """
-    slot = f"xxhash64({', '.join(on)})"
-    row_slot = f"IF({all_present(on)}, {slot}, xxhash64({scatter_by}))" if scatter_by else slot
     table_keys = {key: f"_table_{key}" for key in on}
+    row_slot, table_slot = _hash(on), _hash(table_keys.values())
+    hot = _hot_hashes(keys_like, on) if scatter_by and keys_like is not None and not fits_broadcast(table) else []
+    table = table.withColumnsRenamed(table_keys)
+    if hot:
+        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        table = table.selectExpr("*", f"explode(sequence(0L, IF({is_in(table_slot, hot)}, {salts - 1}, 0))) AS _salt")
+        row_slot = f"xxhash64({row_slot}, IF({is_in(row_slot, hot)}, pmod(xxhash64({scatter_by}), {salts}), 0L))"
+        table_slot = f"xxhash64({table_slot}, _salt)"
+    if scatter_by:
+        row_slot = f"IF({all_present(on)}, {row_slot}, xxhash64({scatter_by}))"
     matches = [
-        f"{row_slot} = xxhash64({', '.join(table_keys.values())})",
-        *(f"{key} = {table_key}" for key, table_key in table_keys.items()),
-        f"({condition})",
+        f"{row_slot} = {table_slot}", *(f"{key} = {other}" for key, other in table_keys.items()), f"({condition})"
     ]
-    joined = rows.join(table.withColumnsRenamed(table_keys), F.expr(" AND ".join(matches)), how)
-    return joined.drop(*table_keys.values())
+    return rows.join(table, F.expr(" AND ".join(matches)), how).drop("_salt", *table_keys.values())
+
+
+def _hash(columns: Iterable[str]) -> str:
+    return f"xxhash64({', '.join(columns)})"
+
+
+def _hot_hashes(frame: DataFrame, keys: Sequence[str]) -> list[int]:
+    """At most 100 key hashes, among them all that hold 1% of a sample. They affect balance, never the result."""
+    sample = frame.sample(_SAMPLE_SHARE, seed=0).where(all_present(keys)).selectExpr(f"{_hash(keys)} AS key")
+    return sample.freqItems(["key"], support=_HOT_SHARE).first()[0]
 
 
 def latest_as_of(questions: DataFrame, events: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
@@ -60,7 +82,7 @@ def latest_as_of(questions: DataFrame, events: DataFrame, keys: Sequence[str], d
     moment = [*keys, day]
     asked = questions.selectExpr(*moment, f"NULL AS {value}", "true AS _asked")
     both = events.selectExpr(*moment, value, "false AS _asked").unionByName(asked).where(all_present(moment))
-    key_hash = f"xxhash64({', '.join(keys)}) AS _hash"
+    key_hash = f"{_hash(keys)} AS _hash"
     timeline = summarise(both, [key_hash, *moment], _latest=f"max({value})", _asked="max(_asked)")
     carried = f"""last(_latest, true) OVER (
         PARTITION BY _hash, {', '.join(keys)} ORDER BY {day} ROWS UNBOUNDED PRECEDING) AS {value}"""
@@ -77,6 +99,7 @@ def lookup_effective(
     valid_to: str,
     tie_break: str,
     scatter_by: str,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``history`` entry in effect on each row's ``day``, and ``is_covered``.
 
@@ -93,7 +116,7 @@ def lookup_effective(
     )
     dated = derive(rows, _when=f"coalesce(unix_date({day}), {_DAWN})")
     within = "_when >= _start AND _when < _end"
-    joined = lookup(dated, _stretches(spans, key), [key], scatter_by=scatter_by, condition=within)
+    joined = lookup(dated, _stretches(spans, key), [key], scatter_by=scatter_by, keys_like=keys_like, condition=within)
     return joined.drop("_when", "_start", "_end")
 
 

@@ -1,4 +1,8 @@
-"""A ticket's order, product, customer and agent. No lookup adds or removes a ticket, and nothing is imputed."""
+"""A ticket's order, product, customer and agent. No lookup adds or removes a ticket, and nothing is imputed.
+
+``lines`` are always raw export lines that include those of the tickets. They show which keys are asked for, and
+which are hot, at the cost of a narrow scan instead of a second deduplication.
+"""
 
 from __future__ import annotations
 
@@ -65,12 +69,12 @@ def orders_concerning(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def infer_orders(tickets: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Fill a missing ``order_id`` with the customer's latest order of the product up to the ticket's day.
 
-    Adds ``order_inferred``. ``lines`` are raw export lines that include those of the tickets: taking the
-    questions from them costs a narrow scan instead of a second deduplication.
+    ``order_inferred`` tells where that happened.
     """
     keys = ["customer_id", "product_sku"]
+    questions = lines.where("order_id IS NULL").selectExpr(*keys, f"CAST({parse_time('created_at')} AS DATE) AS _day")
     answers = latest_as_of(
-        lines.where("order_id IS NULL").selectExpr(*keys, f"CAST({parse_time('created_at')} AS DATE) AS _day"),
+        questions,
         orders.selectExpr("customer_id", "sku AS product_sku", "order_date AS _day", "order_id AS _inferred"),
         keys,
         day="_day",
@@ -78,18 +82,18 @@ def infer_orders(tickets: DataFrame, orders: DataFrame, lines: DataFrame) -> Dat
     )
     asking = derive(tickets, _day="IF(order_id IS NULL, CAST(created_at AS DATE), NULL)")
     return derive(
-        lookup(asking, answers, [*keys, "_day"], scatter_by="ticket_id"),
+        lookup(asking, answers, [*keys, "_day"], scatter_by="ticket_id", keys_like=questions),
         order_id="coalesce(order_id, _inferred)",
         order_inferred="_inferred IS NOT NULL",
     ).drop("_day", "_inferred")
 
 
-def add_order_details(tickets: DataFrame, orders: DataFrame) -> DataFrame:
+def add_order_details(tickets: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """After ``infer_orders``: add the order's columns, and flag quoted orders that are unknown or do not fit."""
     details = orders.withColumnsRenamed({"customer_id": "_buyer", "sku": "_bought", "channel": "order_channel"})
     quoted_and_found = "NOT order_inferred AND _found IS NOT NULL"
     return derive(
-        lookup(tickets, derive(details, _found="true"), ["order_id"], scatter_by="ticket_id"),
+        lookup(tickets, derive(details, _found="true"), ["order_id"], scatter_by="ticket_id", keys_like=lines),
         order_join="""CASE WHEN order_inferred THEN 'fallback_cust_sku'
                            WHEN order_id IS NULL THEN 'unmatched'
                            WHEN _found THEN 'order_id'
@@ -99,19 +103,19 @@ def add_order_details(tickets: DataFrame, orders: DataFrame) -> DataFrame:
     ).drop("_buyer", "_bought", "_found")
 
 
-def add_products(tickets: DataFrame, products: DataFrame) -> DataFrame:
+def add_products(tickets: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the name, family, price and cost of the ticket's product."""
     table = products.selectExpr("sku AS product_sku", *PRODUCT_COLUMNS)
-    return lookup(tickets, table, ["product_sku"], scatter_by="ticket_id")
+    return lookup(tickets, table, ["product_sku"], scatter_by="ticket_id", keys_like=lines)
 
 
-def add_customers(tickets: DataFrame, customers: DataFrame) -> DataFrame:
+def add_customers(tickets: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the customer's service plan and sign-up date. The name stays out of the fact table."""
     table = customers.selectExpr("customer_id", *CUSTOMER_COLUMNS)
-    return lookup(tickets, table, ["customer_id"], scatter_by="ticket_id")
+    return lookup(tickets, table, ["customer_id"], scatter_by="ticket_id", keys_like=lines)
 
 
-def add_agents(tickets: DataFrame, roster: DataFrame) -> DataFrame:
+def add_agents(tickets: DataFrame, roster: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the agent's assignment on the day the ticket was created, or else the agent's latest one."""
     history = roster.withColumnsRenamed({name: f"agent_{name}" for name in ("name", "team", "tier", "site", "shift")})
     assigned = lookup_effective(
@@ -123,6 +127,7 @@ def add_agents(tickets: DataFrame, roster: DataFrame) -> DataFrame:
         valid_to="to_date",
         tie_break="roster_line",
         scatter_by="ticket_id",
+        keys_like=lines,
     )
     outcome = """CASE WHEN agent_name IS NULL THEN 'agent_not_in_roster'
                       WHEN is_covered THEN 'in_window'

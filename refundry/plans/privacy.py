@@ -75,13 +75,14 @@ def name_dictionary(roster: DataFrame) -> DataFrame:
     return number_rows(measured, ["-token_length", "token"], "mask_order")
 
 
-def redact(tickets: DataFrame, customers: DataFrame, roster: DataFrame) -> DataFrame:
+def redact(tickets: DataFrame, customers: DataFrame, roster: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Mask, in this order, the ticket's own customer, any agent, e-mail addresses and phone numbers.
 
-    Null text becomes empty. All columns of ``tickets`` are stored once, so pass only those needed.
+    Null text becomes empty. All columns of ``tickets`` are stored once, so pass only those needed. The
+    tickets' raw ``lines``, if given, show which customers are hot.
     """
     names = customers.selectExpr("customer_id", "name AS _name")
-    named = lookup(tickets, names, ["customer_id"], scatter_by="ticket_id")
+    named = lookup(tickets, names, ["customer_id"], scatter_by="ticket_id", keys_like=lines)
     texts = derive(named, **{text: mask_name(f"coalesce({text}, '')", "_name", "[CUSTOMER]") for text in TEXT_COLUMNS})
     texts = materialise(texts.drop("_name"))
 

@@ -89,14 +89,12 @@ def require_unique_keys(tables: Tables) -> None:
         raise RepeatedKeyError(f"{repeated.count()} lookup keys repeat, among them: {named}")
 
 
-def lookup_coverage(tickets: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def lookup_coverage(tickets: DataFrame, tables: Tables) -> DataFrame:
     """Tickets per outcome of each lookup. ``tickets`` carry ``order_join`` and ``roster_match``."""
     outcomes = {"order": ("order_join", ORDER_OUTCOMES), "roster": ("roster_match", ROSTER_OUTCOMES)}
-    for name, key, known in (
-        ("product", "product_sku", products.withColumnRenamed("sku", "product_sku")),
-        ("customer", "customer_id", customers),
-    ):
-        tickets = lookup(tickets, known.selectExpr(key, f"true AS {name}_found"), [key], scatter_by="ticket_id")
+    for name, key, table in (("product", "product_sku", "products"), ("customer", "customer_id", "shop_customers")):
+        known = tables[table].selectExpr(f"{LOOKUP_KEYS[table]} AS {key}", f"true AS {name}_found")
+        tickets = lookup(tickets, known, [key], scatter_by="ticket_id", keys_like=tables["ticket_export"])
         outcomes[name] = (f"IF({name}_found, 'found', 'not_found')", ("found", "not_found"))
     measures, rows = {"tickets": "count(*)"}, []
     for name, (result, values) in outcomes.items():

@@ -39,7 +39,7 @@ class Policy:
     goodwill_cap: int = 500
     plausible_price_multiple: int = 2
 
-    # Agent comparisons: standard errors that make an outlier, and the refunds needed to judge a reason mix.
+    # Agent comparisons: standard errors that make an outlier, and the refunds needed to compare reason mixes.
     outlier_z: float = 3.0
     min_agent_refunds: int = 15
 

@@ -80,8 +80,8 @@ class LiveTickets(LiveResult):
 
     def _describe(self, winners: DataFrame, lines: DataFrame) -> DataFrame:
         orders = self._orders_for(lines)
-        with_orders = lookups.add_order_details(lookups.infer_orders(winners, orders, lines), orders)
-        return self.desk.enrich(with_orders, "agent")
+        with_orders = lookups.add_order_details(lookups.infer_orders(winners, orders, lines), orders, lines)
+        return lookups.add_agents(with_orders, self.desk.tables["agent_roster"], lines)
 
 
 class LiveRefundTotals(LiveResult):

@@ -122,7 +122,8 @@ def test_narrowing_the_orders_to_a_batch_changes_none_of_its_lookups(spark, tabl
     desk = Desk(spark, tables(**awkward_tables(tickets=30)))
     orders = desk.tables["shop_orders"]
     narrowed = lookups.orders_concerning(orders, desk.export)
-    resolved = lookups.add_order_details(lookups.infer_orders(desk.tickets(), narrowed, desk.export), narrowed)
+    inferred = lookups.infer_orders(desk.tickets(), narrowed, desk.export)
+    resolved = lookups.add_order_details(inferred, narrowed, desk.export)
     assert narrowed.count() < orders.count()
     assert by_key(resolved, "ticket_id") == by_key(desk.tickets("order_id", "order"), "ticket_id")
 

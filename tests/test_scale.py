@@ -47,26 +47,26 @@ def final_plan(frame):
     return execution.executedPlan().executedPlan()
 
 
-def largest_shuffle_share(frame):
-    """The largest share of a shuffle's bytes that any one reduce task receives, over all shuffles of a query."""
+def shuffles(node):
+    """All shuffle stages at or below a node of a finished plan."""
+    if node.nodeName() == "ShuffleQueryStage":
+        yield node
+    if node.nodeName().endswith("QueryStage"):
+        yield from shuffles(node.plan())
+    for position in range(node.children().size()):
+        yield from shuffles(node.children().apply(position))
 
-    def shares(node):
-        if node.nodeName() == "ShuffleQueryStage":
-            sizes = list(node.mapStats().get().bytesByPartitionId())
-            yield max(sizes) / sum(sizes)
-        children = node.children()
-        for child in [node.plan()] if node.nodeName().endswith("QueryStage") else map(
-            children.apply, range(children.size())
-        ):
-            yield from shares(child)
 
-    return max(shares(final_plan(frame)))
+def largest_shuffle_share(frame):
+    """The largest share of a shuffle's bytes that any one reduce task receives, over all shuffles of a query."""
+    sizes = [list(stage.mapStats().get().bytesByPartitionId()) for stage in shuffles(final_plan(frame))]
+    return max(max(partitions) / sum(partitions) for partitions in sizes)
 
 
 def largest_output_share(frame):
-    return max(
-        row.n for row in summarise(frame.selectExpr("*", "spark_partition_id() AS p"), ["p"], n="count(*)").collect()
-    ) / ROWS
+    """The share of all rows that the busiest last task returns. All columns are used, so no join is pruned away."""
+    tasks = frame.selectExpr("hash(*) AS content", "spark_partition_id() AS task")
+    return max(row.n for row in summarise(tasks, ["task"], n="count(*)", used="max(content)").collect()) / ROWS
 
 
 def test_a_plain_window_would_put_the_hot_key_in_one_task(skewed):
@@ -96,6 +96,16 @@ def test_a_lookup_splits_hot_keys_and_scatters_missing_ones_even_against_an_aggr
     assert largest_output_share(joined) < 0.1
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_lookup_salts_the_hot_keys_of_a_sample_without_any_help_from_adaptive_execution(skewed, configured, how):
+    firsts = summarise(skewed, ["k"], first_id="min(id)")
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        plain = skewed.join(firsts, "k", how).select("id", "k", "first_id")
+        salted = lookup(skewed, firsts, ["k"], scatter_by="id", keys_like=skewed, how=how)
+        assert largest_output_share(salted) < 0.1 < largest_output_share(plain)
+        assert salted.count() == plain.count() and salted.exceptAll(plain).isEmpty()
+
+
 @pytest.mark.parametrize("sequence", ["id", "0L"], ids=["different lines", "one line repeated"])
 def test_the_dropped_lines_of_a_hot_ticket_stay_spread_out(skewed, sequence):
     texts = (f"'x' AS {name}" for name in TICKET_COLUMNS[1:])
@@ -125,13 +135,8 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, small_tables):
 
 
 def test_free_text_crosses_the_network_once_on_its_way_into_the_fact(spark, small_tables):
-    def shuffles_with_text(node):
-        own = node.nodeName() == "ShuffleQueryStage" and "customer_message" in node.schema().catalogString()
-        children = node.children()
-        below = [node.plan()] if node.nodeName().endswith("QueryStage") else map(children.apply, range(children.size()))
-        return own + sum(map(shuffles_with_text, below))
-
-    assert shuffles_with_text(final_plan(Desk(spark, small_tables).canonical())) == 1
+    stages = shuffles(final_plan(Desk(spark, small_tables).canonical()))
+    assert sum("customer_message" in stage.schema().catalogString() for stage in stages) == 1
 
 
 def test_filtering_on_a_topic_does_not_repeat_the_rules(spark, small_tables):
