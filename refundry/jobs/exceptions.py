@@ -110,8 +110,8 @@ def repeat_refunds(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAU
 def linked_account_groups(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Group the accounts that quote one another's orders, through chains of any length, and total their refunds."""
     desk = Desk(spark, data_dir, policy)
-    kept = materialise(desk.tickets().selectExpr("customer_id", "order_id", "has_refund", "refund_amount_norm"))
-    return accounts.linked_groups(kept, desk.tables["shop_orders"])
+    kept = desk.tickets().selectExpr("ticket_id", "customer_id", "order_id", "has_refund", "refund_amount_norm")
+    return accounts.linked_groups(materialise(kept), desk.tables["shop_orders"])
 
 
 def business_case(

@@ -62,6 +62,13 @@ def lookup(
     return rows.join(table, F.expr(" AND ".join(matches)), how).drop("_salt", *table_keys.values())
 
 
+def lookup_stored(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], scatter_by: str, how: str = "left"
+) -> DataFrame:
+    """``lookup`` for rows that are stored, so that they can be sampled for hot keys themselves."""
+    return lookup(rows, table, on, scatter_by=scatter_by, keys_like=rows, how=how)
+
+
 def _hash(columns: Iterable[str]) -> str:
     return f"xxhash64({', '.join(columns)})"
 

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from refundry.functions.sql import tally, total
 from refundry.operators.components import connected_components
 from refundry.operators.frames import summarise
-from refundry.operators.joins import lookup
+from refundry.operators.joins import lookup, lookup_stored
 from refundry.plans.refunds import COUNT_AND_VALUE
 
 
 def linked_groups(tickets: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each linked account with the lowest id, size and refunds of its whole group. Reads ``tickets`` twice."""
+    """Each linked account with the lowest id, size and refunds of its whole group. ``tickets`` are stored."""
     buyers = orders.selectExpr("order_id", "customer_id AS buyer")
-    links = lookup(tickets, buyers, ["order_id"], how="inner").select("customer_id", "buyer")
-    members = connected_components(links).withColumnRenamed("node", "customer_id")
+    quoting = lookup_stored(tickets, buyers, ["order_id"], scatter_by="ticket_id", how="inner")
+    members = connected_components(quoting.select("customer_id", "buyer")).withColumnRenamed("node", "customer_id")
     refunded = summarise(tickets.where("has_refund"), ["customer_id"], **COUNT_AND_VALUE)
     groups = summarise(
         lookup(members, refunded, ["customer_id"]),
@@ -25,4 +25,4 @@ def linked_groups(tickets: DataFrame, orders: DataFrame) -> DataFrame:
         group_refunds=tally("refund_count"),
         group_refund_value=total("refund_value"),
     )
-    return lookup(members, groups, ["component"]).drop("component")
+    return lookup_stored(members, groups, ["component"], scatter_by="customer_id").drop("component")

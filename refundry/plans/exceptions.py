@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from refundry.functions.sql import AMOUNT_TYPE, as_rows, first_match, is_in, literal, ratio, recode, total
 from refundry.functions.stats import wilson_interval
 from refundry.operators.frames import constant_rows, derive, stack, summarise
-from refundry.operators.joins import lookup
+from refundry.operators.joins import lookup_stored
 from refundry.operators.ranking import lowest_other, lowest_two
 from refundry.plans.classification import BOTH_STATED, DECLINED, MENTIONED, Rulebook
 from refundry.plans.lookups import ORDER_BASIS
@@ -134,10 +134,6 @@ def _decide(refunds: DataFrame, cases: Sequence[_Case]) -> DataFrame:
     )
 
 
-def _join_back(stored_refunds: DataFrame, groups: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    return lookup(stored_refunds, groups, on, scatter_by="ticket_id", keys_like=stored_refunds, how=how)
-
-
 def grade_alone(refunds: DataFrame) -> DataFrame:
     """Grade refunds by their own flag and signal. That settles every confirmed and every likely case."""
     return _decide(refunds, _OWN_CASES)
@@ -151,7 +147,7 @@ def grade(tickets: DataFrame) -> DataFrame:
     another one, and one row per order is all that is joined.
     """
     replaced = summarise(tickets.where(f"{REPLACED} AND order_id IS NOT NULL"), ["order_id"], _partner="min(ticket_id)")
-    graded = _decide(_join_back(tickets.where("has_refund"), replaced, ["order_id"], "left"), _CASES)
+    graded = _decide(lookup_stored(tickets.where("has_refund"), replaced, ["order_id"], "ticket_id"), _CASES)
     partner = f"IF(case_no = {_CROSS_TICKET_CASE.number}, _partner, NULL)"
     return derive(graded, cross_ticket_partner=partner).drop("_partner")
 
@@ -160,7 +156,7 @@ def replacement_partners(tickets: DataFrame) -> DataFrame:
     """The refunds whose order has a replacement on another ticket, with the lowest such ticket and their number."""
     replaced = lowest_two(tickets.where(REPLACED), ["order_id"], "ticket_id")
     return derive(
-        _join_back(tickets.where("has_refund"), replaced, ["order_id"], "inner"),
+        lookup_stored(tickets.where("has_refund"), replaced, ["order_id"], "ticket_id", how="inner"),
         cross_ticket_partner=lowest_other("ticket_id"),
         partner_count=f"members - IF({REPLACED}, 1, 0)",
     ).where("partner_count > 0")
@@ -171,7 +167,7 @@ def repeat_refunds(refunds: DataFrame) -> DataFrame:
     payout = ["order_id", "refund_amount_norm"]
     repeated = lowest_two(refunds, payout, "ticket_id").where("members > 1")
     return derive(
-        _join_back(refunds, repeated, payout, "inner"),
+        lookup_stored(refunds, repeated, payout, "ticket_id", how="inner"),
         same_amount_tickets="members",
         other_ticket_id=lowest_other("ticket_id"),
     )

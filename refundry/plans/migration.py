@@ -9,7 +9,7 @@ from refundry.functions.sql import as_rows, is_in, literal, ratio
 from refundry.functions.text import quoted_amounts
 from refundry.operators.dedupe import keep_first
 from refundry.operators.frames import derive, derive_once, side_by_side, stack, summarise
-from refundry.operators.joins import lookup
+from refundry.operators.joins import lookup_stored
 from refundry.operators.medians import exact_medians, value_counts
 from refundry.plans import tickets
 from refundry.policy import Policy
@@ -89,7 +89,8 @@ def copy_differences(export: DataFrame, policy: Policy) -> DataFrame:
     distinct = materialise(summarise(tickets.in_rupees(with_amounts, policy), columns, repeats="count(*)"))
     winners = keep_first(distinct, "ticket_id", tickets.preference(policy)).selectExpr("ticket_id", "struct(*) AS kept")
     paired = derive(
-        lookup(distinct, winners, ["ticket_id"]), dropped="repeats - IF(export_seq = kept.export_seq, 1, 0)"
+        lookup_stored(distinct, winners, ["ticket_id"], scatter_by="export_seq"),
+        dropped="repeats - IF(export_seq = kept.export_seq, 1, 0)",
     )
     counts = summarise(
         paired.where("dropped > 0"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from refundry.functions.sql import literal
 from refundry.operators.frames import derive, sort_by, stack, summarise
-from refundry.operators.joins import lookup
+from refundry.operators.joins import lookup, lookup_stored
 from refundry.operators.ranking import number_rows
 from refundry.operators.sampling import draw_quotas, shuffle_order
 from refundry.plans.classification import TEXT_COLUMNS
@@ -70,9 +70,9 @@ def rule_samples(graded: DataFrame, policy: Policy) -> DataFrame:
 
 
 def tickets_of_orders(subjects: DataFrame, tickets: DataFrame) -> DataFrame:
-    """All ``tickets`` of the orders that ``subjects`` belong to, one row each."""
+    """All stored ``tickets`` of the orders that ``subjects`` belong to, one row each."""
     orders = subjects.select("order_id").distinct()
-    return lookup(tickets, orders, ["order_id"], how="inner")
+    return lookup_stored(tickets, orders, ["order_id"], scatter_by="ticket_id", how="inner")
 
 
 def add_siblings(subjects: DataFrame, tickets: DataFrame) -> DataFrame:

@@ -8,32 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refundry.functions.sql import literal
 from refundry.operators.frames import derive, from_rows
+from refundry.sources import files
 from refundry.sources.csv_text import read_records
 from refundry.sources.schemas import SHEET_COLUMNS, declare
 
 # What the prediction column was called on earlier review sheets.
 OLDER_PREDICTION_NAMES = ("prediction", "ai_or_rule_prediction")
 
-
-def _number_in_path(pattern: str, problem: str) -> str:
-    number = f"try_cast(regexp_extract(path, {literal(pattern)}, 1) AS BIGINT)"
-    return f"coalesce({number}, raise_error(concat({literal(problem)}, path)))"
+_SHEET_NUMBER = r"([0-9]+)\.csv\z"
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder with one subfolder per drop, in the shape of the ``landed_files`` table.
 
-    A subfolder's name ends in its drop number, as in ``17`` or ``drop-0017``. The files are only read, and
-    ``file_text`` keeps their bytes exactly.
+    A subfolder's name ends in its drop number, as in ``17`` or ``drop-0017``; anything else in the folder is
+    no drop. The files are only read, and ``file_text`` keeps their bytes exactly.
     """
+    root = files.resolve(spark, folder)[1].toUri().getPath()
+    in_drop = literal(rf"\A[^:]+:(?://[^/]*)?\Q{root}\E/[^/]*?([0-9]{{1,18}})/(.+)\z")
+
+    def placed(paths: DataFrame, text: str) -> DataFrame:
+        return paths.where(f"path RLIKE {in_drop}").selectExpr(
+            f"try_cast(regexp_extract(path, {in_drop}, 1) AS BIGINT) AS drop_id",
+            f"regexp_extract(path, {in_drop}, 2) AS file_name",
+            f"{text} AS file_text",
+        )
+
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    drop_id = _number_in_path(r"([0-9]+)/[^/]+\z", "not inside a numbered drop folder: ")
-    place = [f"{drop_id} AS drop_id", "substring_index(path, '/', -1) AS file_name"]
-    filled = found.selectExpr(*place, "CAST(content AS STRING) AS file_text")
+    filled = placed(found, "CAST(content AS STRING)")
     # Spark lists empty files but yields no row for them, and an empty file is a finding.
     listed = from_rows(spark, [[unquote(path)] for path in found.inputFiles()], declare("path"))
-    empty = listed.selectExpr(*place).join(filled, ["drop_id", "file_name"], "left_anti")
-    return filled.unionByName(derive(empty, file_text="''"))
+    return filled.unionByName(placed(listed, "''").join(filled, ["drop_id", "file_name"], "left_anti"))
 
 
 def read_returned_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +46,8 @@ def read_returned_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
     Every cell stays the text that was typed: blanks are empty, and ``NA`` is a word like any other.
     """
-    sheet_id = _number_in_path(r"([0-9]+)\.csv\z", "no sheet number at the end of the file name: ")
+    number = f"try_cast(regexp_extract(path, {literal(_SHEET_NUMBER)}, 1) AS BIGINT)"
+    sheet_id = f"coalesce({number}, raise_error(concat('no sheet number at the end of the file name: ', path)))"
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
     sheets = found.selectExpr(f"{sheet_id} AS sheet_id", "CAST(content AS STRING) AS file_text")
     records = read_records(sheets, [*SHEET_COLUMNS, *OLDER_PREDICTION_NAMES], verbatim=True)

@@ -44,12 +44,12 @@ def merged_rows(table: StoredTable, lines: DataFrame, label: str, policy: Policy
 def merge_by_quarter(table: StoredTable, export: DataFrame, policy: Policy) -> None:
     """Merge the export's calendar quarters, oldest first, skipping those that are applied already.
 
-    A batch is recorded with its number of lines, so a quarter that has grown since is merged again. The
-    pending quarters are split off in a single pass over the export.
+    A batch is recorded with a fingerprint of its lines, so other lines of the same quarter are merged too.
+    The pending quarters are split off in a single pass over the export.
     """
-    spark = export.sparkSession
     lines = export.selectExpr(*tickets.CORE_COLUMNS, f"{quarter_label('exported_at')} AS batch")
-    names = {label: f"{label}-{size}" for label, size in sorted(summarise(lines, ["batch"], size="count(*)").collect())}
+    quarters = summarise(lines, ["batch"], fingerprint="abs(sum(CAST(xxhash64(export_seq) AS DECIMAL(20,0))))")
+    names = {label: f"{label}-{fingerprint}" for label, fingerprint in sorted(quarters.collect())}
     pending = [label for label, name in names.items() if not table.has(name)]
     if not pending:
         return

@@ -1,6 +1,8 @@
 """The command line, the policy file and the shared scratch folder."""
 
 import json
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -19,6 +21,11 @@ def test_every_job_is_a_subcommand_with_help():
     assert "refund_audit_run" in parser.format_help()
 
 
+def test_every_job_is_documented():
+    documented = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs/jobs.md").read_text(), re.MULTILINE)
+    assert documented == list(all_jobs())
+
+
 def test_a_job_runs_with_a_policy_file_and_saves_or_shows_its_rows(spark, tables, tmp_path, capsys):
     folder = tables(ticket_export=[line("small", "20", refund_reason_code="GW-OTHER")])
     (tmp_path / "policy.json").write_text(json.dumps({"goodwill_cap": 10, "cutover": "2025-01-01"}))

@@ -140,10 +140,10 @@ def test_merging_resumes_with_the_first_unapplied_batch(spark, tables, tmp_path,
     merged = {"a": (2, True, "2025Q1", "2025Q2"), "b": (5, True, "2025Q1", "2025Q1")}
     assert by_key(incremental.canonical_upsert(spark, folder, state_dir=state), "ticket_id", *columns) == merged
     table = upsert.open_ticket_table(spark, state)
-    assert table.batches == ["2025Q1-2", "2025Q2-1", "2025Q3-1"]
+    assert [batch.partition("-")[0] for batch in table.batches] == ["2025Q1", "2025Q2", "2025Q3"]
     first_quarter = Desk(spark, folder).export.where("exported_at < '2025-04-01'")
     table.upsert("again", upsert.merged_rows(table, first_quarter, "2025Q1", Policy()))
     assert by_key(table.read(), "ticket_id", *columns) == merged
 
-    grown = tables(ticket_export=[*export, line("c", **q3)])
-    assert set(by_key(incremental.canonical_upsert(spark, grown, state_dir=state), "ticket_id")) == {"a", "b", "c"}
+    addition = tables(ticket_export=[line("c", **q3)])
+    assert set(by_key(incremental.canonical_upsert(spark, addition, state_dir=state), "ticket_id")) == {"a", "b", "c"}

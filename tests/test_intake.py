@@ -120,6 +120,15 @@ def test_all_problems_of_all_drops_are_reported(spark, delivery):
     assert_same_rows(intake.csv_drop_validation(spark, folder, **options).collect(), expected)
 
 
+def test_stray_and_nested_files_disturb_no_drop(spark, tables, tmp_path):
+    for name in ("readme.txt", "archive/tickets.csv", "7/tickets.csv", "7/old/2/tickets.csv"):
+        path = tmp_path / "2026" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"ticket_id\n{name}\n")
+    loaded = intake.csv_ticket_ingest(spark, tables(), landing_dir=str(tmp_path / "2026"))
+    assert by_key(loaded, "ticket_id", "drop_id") == {"7/tickets.csv": 7}
+
+
 def test_checksums_of_a_landing_folder_cover_every_byte(spark, tables, tmp_path):
     landing = land(tmp_path, AWKWARD_FILES)
     (tmp_path / "drop-0003/latin1.bin").write_bytes(b"caf\xe9")
