@@ -16,11 +16,14 @@ _FILES_PER_BATCH = 4
 _MAX_STAGED_LINES = 1_000_000
 
 
-def read_arrivals(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of the ticket export that land in ``folder``, with the declared schema."""
+def read_arrivals(spark: SparkSession, folder: str, **options: object) -> DataFrame:
+    """The Parquet files of the ticket export that land in or below ``folder``, with the declared schema.
+
+    ``options`` go to Spark's file source, for example ``maxFilesPerTrigger``.
+    """
     # By default Spark would ignore a file whose timestamp is a week older than the newest one's.
-    reader = spark.readStream.schema(SCHEMAS["ticket_export"]).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    settings = {"recursiveFileLookup": True, "maxFileAge": "36500d"} | options
+    return spark.readStream.schema(SCHEMAS["ticket_export"]).options(**settings).parquet(folder)
 
 
 def replay(tables: Tables, columns: Sequence[str], batches: int, staging_dir: str) -> DataFrame:
@@ -32,11 +35,13 @@ def replay(tables: Tables, columns: Sequence[str], batches: int, staging_dir: st
     export, (folder,) = tables["ticket_export"], tables.require(["ticket_export"])
     file_count = len(export.inputFiles())
     if folder.endswith(".parquet") and file_count >= max(batches, 2):
-        return read_arrivals(tables.spark, folder, math.ceil(file_count / batches))
+        # A recursive lookup would lose the columns by which the export is partitioned.
+        share = math.ceil(file_count / batches)
+        return read_arrivals(tables.spark, folder, recursiveFileLookup=False, maxFilesPerTrigger=share)
     lines_per_file = min(math.ceil(export.count() / (batches * _FILES_PER_BATCH)), _MAX_STAGED_LINES)
     export.selectExpr(*columns).write.option("maxRecordsPerFile", lines_per_file).parquet(staging_dir, mode="append")
     staged_count = len(tables.spark.read.schema(export.schema).parquet(staging_dir).inputFiles())
-    return read_arrivals(tables.spark, staging_dir, math.ceil(staged_count / batches))
+    return read_arrivals(tables.spark, staging_dir, maxFilesPerTrigger=math.ceil(staged_count / batches))
 
 
 def start(

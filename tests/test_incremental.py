@@ -11,12 +11,11 @@ from refundry.jobs import incremental
 from refundry.sources import files
 from refundry.sources.stored_table import StoredTable
 from refundry.streaming import arrivals, upsert
+from refundry.streaming.live import LiveRefundTotals
 from tests.awkward import awkward_tables
 from tests.comparison import StatedResults
 from tests.rows import by_key, line, write_table
 
-STREAMS = ["stream_canonical_tickets", "stream_monthly_refunds", "stream_exception_grades", "stream_export_health"]
-
 
 def stop_at_commit(monkeypatch, number, *, after):
     """Make the job die just before or just after one of its commits."""
@@ -55,7 +54,13 @@ def test_a_stored_table_applies_each_batch_once_and_folds_its_folders(spark, tmp
 
 
 @pytest.mark.parametrize(
-    ("name", "commit", "after"), zip(STREAMS, [2, 3, 4, 2], [False, True, False, True], strict=True)
+    ("name", "commit", "after"),
+    [
+        ("stream_canonical_tickets", 2, False),
+        ("stream_monthly_refunds", 3, True),
+        ("stream_exception_grades", 4, False),
+        ("stream_export_health", 2, True),
+    ],
 )
 def test_a_stream_resumes_after_a_stop_with_nothing_lost_or_doubled(
     spark, tables, tmp_path, monkeypatch, name, commit, after
@@ -112,6 +117,28 @@ def test_a_backfill_comes_in_several_batches_and_copies_only_when_it_must(spark,
     assert sizes == [8, 8, 8] and (tmp_path / "staging").exists() == staged
 
 
+def test_a_backfill_keeps_the_columns_by_which_the_export_is_partitioned(spark, tables, tmp_path):
+    export = Desk(
+        spark, tables(ticket_export=[line(name, "100", name) for name in ("helpdesk", "legacy_fd", "x")])
+    ).export
+    export.write.parquet(f"{tmp_path}/ticket_export.parquet", partitionBy="source_system")
+    assert incremental.stream_monthly_refunds(spark, str(tmp_path)).first().refund_value == 201
+
+
+def test_a_running_stream_takes_in_files_as_they_land(spark, tables, tmp_path):
+    (tmp_path / "arrivals").mkdir()
+    totals = LiveRefundTotals(Desk(spark, tables()), str(tmp_path / "state"))
+    query = totals.follow(arrivals.read_arrivals(spark, str(tmp_path / "arrivals")), interval="200 milliseconds")
+    try:
+        for count in (1, 2):
+            write_table(tmp_path / "in-transit", "ticket_export", [line(f"t{count}", "5")])
+            (tmp_path / "in-transit").rename(tmp_path / f"arrivals/{count}.parquet")
+            query.processAllAvailable()
+            assert totals.read().first().refund_count == count
+    finally:
+        query.stop()
+
+
 def test_arrivals_continue_a_backfill_however_old_their_files_are(spark, tables, tmp_path):
     folder, state = tables(ticket_export=[line("t", "900", "legacy_fd"), line("u", "1")]), str(tmp_path / "state")
     assert incremental.stream_monthly_refunds(spark, folder, state_dir=state).first().refund_value == 10
