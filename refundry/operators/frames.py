@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from refundry.functions.sql import literal
 
+# Parquet's default row group, the least that one task reads.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns given as SQL expressions."""
@@ -57,11 +60,16 @@ def sort_by(frame: DataFrame, *order: str) -> DataFrame:
     return frame.orderBy(*map(F.expr, order))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark's planner assumes for a frame; for a table, that of its files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a table that is stored in few files; a large table is left as it is."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    splits = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(min(cores, splits)) if len(frame.inputFiles()) < cores else frame
+    """Give every core a share of a table so small that one task might read it all. A larger one is left as it is."""
+    if estimated_bytes(frame) > _ROW_GROUP_BYTES:
+        return frame
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
 
 
 def from_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType) -> DataFrame:

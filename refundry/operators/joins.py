@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refundry.functions.sql import all_present, is_in
-from refundry.operators.frames import derive, summarise
+from refundry.operators.frames import derive, estimated_bytes, summarise
 
 _SAMPLE_SHARE = 0.01
 _HOT_SHARE = 0.01
@@ -23,7 +23,7 @@ _DAWN, _DUSK = -(2**31) + 1, 2**31 - 1
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of a table's size is within the session's limit for broadcast joins."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
 
 
 def lookup(

@@ -51,9 +51,8 @@ def test_the_policy_decides_source_and_divisor(spark, tables):
     folder = tables(ticket_export=[line("t", "5"), line("t", "7000", "old's")])
     policy = Policy(preferred_source="old's", legacy_source="old's", legacy_divisor=1000)
     assert cleaning.kept_tickets(spark, folder, policy=policy).first().refund_amount_norm == 7
-    assert by_key(
-        reconciliation.independent_totals(spark, folder, policy=policy), "measure", "value"
-    )["canon_total"] == 7
+    second_opinion = reconciliation.independent_totals(spark, folder, policy=policy)
+    assert by_key(second_opinion, "measure", "value")["canon_total"] == 7
 
 
 def test_orders_are_found_by_id_or_as_the_latest_earlier_one(spark, tables):
@@ -133,9 +132,8 @@ def test_a_rerun_replaces_the_fact_and_the_audit_trail(spark, tables, tmp_path):
     second = tables(ticket_export=[line("b"), line("b", created_at="never", agent_notes="copy")])
     for folder in (first, second):
         cleaning.canonical_tickets(spark, folder, out_dir=str(tmp_path))
-    assert by_key(
-        spark.read.parquet(f"{tmp_path}/processed/canonical_tickets"), "ticket_id", "quarter"
-    ) == {"b": "2026Q1"}
+    fact = spark.read.parquet(f"{tmp_path}/processed/canonical_tickets")
+    assert by_key(fact, "ticket_id", "quarter") == {"b": "2026Q1"}
     trail = spark.read.parquet(f"{tmp_path}/processed/dropped_duplicates")
     assert by_key(trail, "ticket_id", "created_at_text", "agent_notes") == {"b": ("never", "copy")}
 
