@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.session import is_local
 from refundry.sources import files
 
+# Where scratch tables go on the default file system when the session names no folder.
+_DEFAULT_ROOT = "/tmp/checkpoints"
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under ``spark.checkpoint.dir`` that nothing has used yet."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="refundry-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/refundry/{purpose}-{uuid.uuid4().hex}"
+    return f"{_root(spark).rstrip('/')}/refundry/{purpose}-{uuid.uuid4().hex}"
+
+
+def _root(spark: SparkSession) -> str:
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    default = files.resolve(spark, _DEFAULT_ROOT)[1].toString()
+    if default.startswith("file:") and not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return default
 
 
 def materialise(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -49,6 +56,13 @@ def materialised(frame: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(own_folder, True)
 
 
+@contextmanager
+def workspace() -> Iterator[Store]:
+    """A function like ``materialise`` whose tables are all removed when the block ends."""
+    with ExitStack() as tables:
+        yield lambda frame: tables.enter_context(materialised(frame))
+
+
 def _store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     frame.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
