@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Key = TypeVar("Key")
@@ -32,6 +33,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that use them, so that executors need not have this library."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def concurrently(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run independent Spark actions side by side, so that one's last stages overlap another's first ones.
 

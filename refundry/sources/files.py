@@ -17,12 +17,29 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return file_system, file_system.makeQualified(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as an absolute URI, which means the same on every machine."""
+    return resolve(spark, path)[1].toString()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or below a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with its parents, unless it exists."""
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a small folder; none if it does not exist."""
     file_system, location = resolve(spark, folder)
@@ -62,10 +79,7 @@ def create_atomically(spark: SparkSession, path: str, text: str) -> None:
 
 def require_apart(spark: SparkSession, outputs: Iterable[str], inputs: Iterable[str]) -> None:
     """Refuse an output folder that is, contains or lies inside an input, since writing replaces what is there."""
-
-    def qualified(paths: Iterable[str]) -> list[str]:
-        return [resolve(spark, path)[1].toString().rstrip("/") + "/" for path in paths]
-
-    for target, source in itertools.product(qualified(outputs), qualified(inputs)):
+    folders = ([qualified(spark, path).rstrip("/") + "/" for path in paths] for paths in (outputs, inputs))
+    for target, source in itertools.product(*folders):
         if source.startswith(target) or target.startswith(source):
             raise ValueError(f"the output folder {target} overlaps the input {source}")

@@ -26,7 +26,7 @@ def _root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    default = files.resolve(spark, _DEFAULT_ROOT)[1].toString()
+    default = files.qualified(spark, _DEFAULT_ROOT)
     if default.startswith("file:") and not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return default
@@ -45,10 +45,10 @@ def materialise(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
 
 
 @contextmanager
-def materialised(frame: DataFrame) -> Iterator[DataFrame]:
+def materialised(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like ``materialise``, but the new folder is removed when the block ends. Meant for endless streams."""
     path = new_folder(frame.sparkSession, "table")
-    stored = _store(frame, path)
+    stored = _store(frame, path, partition_by)
     file_system, own_folder = files.resolve(frame.sparkSession, path)
     try:
         yield stored
@@ -63,6 +63,6 @@ def workspace() -> Iterator[Store]:
         yield lambda frame: tables.enter_context(materialised(frame))
 
 
-def _store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def _store(frame: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     frame.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
