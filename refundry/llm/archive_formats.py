@@ -14,7 +14,7 @@ from datetime import datetime
 from typing import BinaryIO
 from urllib.parse import quote
 
-from refundry.llm.task_files import open_file
+from refundry.sources.task_files import open_file
 
 # A record's header line, by ARC version. Old crawlers left spaces in URLs and content types, and cut dates short.
 _START = rb"(?P<url>\S.*?) (?P<ip>[0-9A-Fa-f.:]+|-) (?P<date>\d{8}(?:\d\d){0,3})\d{0,3} (?P<content_type>.*?)"

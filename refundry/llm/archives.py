@@ -34,7 +34,7 @@ from refundry.llm.archive_formats import (
 )
 from refundry.llm.arrays import CHUNK_BYTES
 from refundry.llm.groups import with_leader
-from refundry.llm.task_files import one_task_per_file, store_manifest, write_file
+from refundry.sources.task_files import one_task_per_file, store_manifest, write_file
 from refundry.operators.frames import stack
 from refundry.sources.scratch import workspace
 

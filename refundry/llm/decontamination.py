@@ -48,26 +48,24 @@ def _overlap(documents: DataFrame, benchmark: DataFrame, window: int, gram: int)
     # An item too short for a whole run is sought among all k-grams, or among all n-grams of its own length.
     items = derive(items, run=f"IF(size(words) >= {window}, {window}, least(size(words), {gram}))")
     runs = sorted({window, *(row.run for row in items.select("run").distinct().collect())} - {0})
-    index = materialise(
-        stack(*(_winnow(items.where(f"run = {run}"), run, gram) for run in runs)).selectExpr(
-            "fingerprint", "item_id", "context AS item_context", f"least(n_words, {window}) AS needed"
-        ).distinct()
-    )
+    item_prints = stack(*(_winnow(items.where(f"run = {run}"), run, gram, window) for run in runs))
+    needed = f"least(n_words, {window}) AS needed"
+    index = materialise(item_prints.selectExpr("fingerprint", "item_id", "context AS item_context", needed).distinct())
     texts = derive_once(documents.selectExpr(KEY, "text"), words=words_of("text", _WORD)).drop("text")
     known = might_be_among("fingerprint", index.select("fingerprint"))
-    prints = stack(*(_winnow(texts, run, gram) for run in runs))
+    prints = stack(*(_winnow(texts, run, gram, window) for run in runs))
     # Each text's first fingerprint stays in any case and carries the word count to the report.
     suspects = materialise(prints.where(prints.is_first | known).drop("is_first"))
     return _per_document(_extend(lookup_stored(suspects, index, ["fingerprint"], "key")))
 
 
-def _winnow(texts: DataFrame, run: int, gram: int) -> DataFrame:
+def _winnow(texts: DataFrame, run: int, gram: int, window: int) -> DataFrame:
     """One row for each k-gram that has the least hash, or the leftmost such, in some ``run`` of ``words``.
 
-    Its ``context`` holds all words that can be in a run with it. A text with no run gives one row without any.
+    Its ``context`` holds all words that can be in a window with it. A text with no run gives one row without any.
     """
     gram = min(gram, run)
-    reach = run - gram
+    rivals, reach = run - gram + 1, window - gram
 
     def starts(length: int) -> str:
         return f"IF(size(words) >= {length}, sequence(0, size(words) - {length}), array())"
@@ -75,8 +73,8 @@ def _winnow(texts: DataFrame, run: int, gram: int) -> DataFrame:
     gram_words = ", ".join(f"words[at + {step}]" for step in range(gram))
     # The position rides in the low half of the hash, where it breaks ties and can be read off the minimum.
     hashed = derive_once(texts, hashes=f"transform({starts(gram)}, at -> shiftleft(xxhash64({gram_words}), 32) | at)")
-    least = f"least({', '.join(f'hashes[at + {step}]' for step in range(reach + 1))})"
-    minima = f"array_distinct(transform({starts(run)}, at -> {least}))" if reach else "hashes"
+    least = f"least({', '.join(f'hashes[at + {step}]' for step in range(rivals))})"
+    minima = f"array_distinct(transform({starts(run)}, at -> {least}))" if rivals > 1 else "hashes"
     kept = derive_once(hashed, minima=minima).selectExpr(*texts.columns, "posexplode_outer(minima) AS (nth, minimum)")
     context = f"""named_struct(
         'before', reverse(slice(words, greatest(at - {reach}, 0) + 1, least(coalesce(at, 0), {reach}))),

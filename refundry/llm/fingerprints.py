@@ -46,18 +46,22 @@ def with_fingerprint(
     lender = "array_min(transform(filled, (other, nth) -> shiftleft(xxhash64(bin, other), 32) | nth))"
     borrowed = f"xxhash64(bin, minima[int({lender} & {2**32 - 1})])"
     own = "get(minima, int(array_position(filled, bin)) - 1)"
+    bins = f"sequence({-sketch.bins // 2}, {sketch.bins // 2 - 1})"
     steps = {
-        "words": words_of(f"row.`{text}`"),
+        "words": words_of("text"),
         "hashes": f"sort_array(transform({starts}, at -> xxhash64({shingle})))",
         "minima": f"filter(hashes, (hash, nth) -> nth = 0 OR {bin_of('hash')} != {bin_of('hashes[nth - 1]')})",
         "filled": f"transform(minima, hash -> {bin_of('hash')})",
-        "dense": f"transform(sequence({-sketch.bins // 2}, {sketch.bins // 2 - 1}), bin -> coalesce({own}, {borrowed}))",
+        "dense": f"transform({bins}, bin -> coalesce({own}, {borrowed}))",
+        "packed": _packed("dense", sketch),
     }
-    rows = documents.selectExpr("struct(*) AS row")
+    # The caller's columns go by numbers meanwhile, so that none can clash with a step.
+    aside = {f"_{place}": column for place, column in enumerate(documents.columns)}
+    rows = documents.selectExpr("*", f"`{text}`").toDF(*aside, "text")
     for column, expression in steps.items():
         rows = derive_once(rows, **{column: expression})
-    others = [rows.row[column].alias(column) for column in documents.columns if column.lower() != name.lower()]
-    return rows.select(*others, F.expr(_packed("dense", sketch)).alias(name))
+    others = (rows[place].alias(column) for place, column in aside.items() if column.lower() != name.lower())
+    return rows.select(*others, rows.packed.alias(name))
 
 
 def resemblance(first: str, second: str, sketch: Sketch = Sketch()) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from refundry.llm.arrays import as_lists, chunks, offsets
 from refundry.llm.documents import TEXT
-from refundry.llm.task_files import one_task_per_file, open_file, store_manifest, write_file
+from refundry.sources.task_files import one_task_per_file, open_file, store_manifest, write_file
 from refundry.llm.tokens import Encoder, read_ranks
 
 _MANIFEST = "path STRING, n_rows BIGINT, n_documents BIGINT, n_tokens BIGINT, n_padding BIGINT"
