@@ -80,8 +80,8 @@ def convert_archives(
         damaged = captures.where("error IS NOT NULL").select("path", "error")
         sound = captures.where(f"payload_bytes >= {min_revisit_bytes}").join(damaged, "path", "left_anti")
         ranked = sound.selectExpr("path", "offset", "digest", "record_id", "url", "date", f"{original} AS rank")
-        led = with_leader(ranked, "digest", "struct(rank IS NULL, rank, path, offset, record_id, url, date)", "record_id")
-        revisits = led.where("record_id != leader.record_id")
+        precedence = "struct(rank IS NULL, rank, path, offset, record_id, url, date)"
+        revisits = with_leader(ranked, "digest", precedence, "record_id").where("record_id != leader.record_id")
         referrals = revisits.select("path", "offset", "leader.record_id", "leader.url", "leader.date")
         orders = stack(paths.join(damaged, "path", "left"), referrals)
 

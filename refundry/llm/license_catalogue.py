@@ -7,8 +7,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refundry.operators.frames import from_rows
-from refundry.sources.schemas import declare
+from refundry.operators.frames import constant_rows
 
 # The names under which one-line notices cite a licence, by SPDX identifier.
 _NAMES = {
@@ -35,7 +34,7 @@ _CITATIONS = ("{}", "the {}", "the {} License", "a {} License")
 
 def starter_licenses(spark: SparkSession) -> DataFrame:
     """``license_id`` and ``text`` of common short licences, standard file headers and one-line notices."""
-    return from_rows(spark, [*_bundled_texts(), *_notices()], declare("license_id", "text"))
+    return constant_rows(spark, ["license_id", "text"], [*_bundled_texts(), *_notices()])
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:

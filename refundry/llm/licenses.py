@@ -57,7 +57,7 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     reported once, null ids included. Other columns are ignored, and no rows give no rows.
     """
     canonical = _canonical(known.where("license_id IS NOT NULL").select("license_id", "text"))
-    digests = canonical.selectExpr("license_id", f"{_digest('lines')} AS digest").where(f"digest != {_digest(literal(''))}")
+    digests = canonical.where("lines != ''").selectExpr("license_id", f"{_digest('lines')} AS digest")
     catalogue = materialise(summarise(digests, ["digest"], ids="collect_set(license_id)"))
 
     def units(breadth: int, texts: str) -> str:

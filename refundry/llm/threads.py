@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from refundry.functions.sql import literal
 from refundry.llm.documents import TEXT
 from refundry.llm.groups import with_sum_before
-from refundry.operators.frames import derive, derive_once, summarise
+from refundry.operators.frames import derive_once, summarise
 from refundry.operators.joins import lookup, lookup_stored
 from refundry.sources.scratch import Store, materialise, workspace
 
@@ -79,6 +79,7 @@ def _parse(messages: DataFrame) -> DataFrame:
     line = f"struct(regexp_count({marks}, '>') AS level, substr(line, length({marks}) + 1) AS text)"
     fenced = rf"split(concat('\n', regexp_replace(text, '\r\n?', '\n')), '\n(?=```)')"
     next_level = "IF(trim(get(lines, nth + 1).text) = '', get(lines, nth + 2), get(lines, nth + 1)).level"
+    introduces_quote = f"{next_level} > line.level AND line.text RLIKE {_ATTRIBUTION}"
     # Other levels leave a blank line behind, so that the answers between them stay separate paragraphs.
     kept = "filter(spoken, (line, nth) -> line.level = level OR get(spoken, nth - 1).level = level)"
     level_text = rf"btrim(array_join(transform({kept}, line -> IF(line.level = level, line.text, '')), '\n'), '\n')"
@@ -92,7 +93,7 @@ def _parse(messages: DataFrame) -> DataFrame:
     all_kinds = f"concat({passages(0, sentences)}, {passages(1, 'array(wholes[nth])')}, {passages(2, beneath)})"
     steps = {
         "lines": rf"flatten(transform({fenced}, (part, fence) -> transform(split(part, '\n'), line -> {line})))",
-        "spoken": f"filter(lines, (line, nth) -> ({next_level} > line.level AND line.text RLIKE {_ATTRIBUTION}) IS NOT TRUE)",
+        "spoken": f"filter(lines, (line, nth) -> ({introduces_quote}) IS NOT TRUE)",
         "levels": "sort_array(array_union(array(0), spoken.level))",
         "texts": f"transform(levels, level -> {level_text})",
         "sentences": f"transform(texts, said -> {wordings})",

@@ -19,7 +19,8 @@ def capture(url, block, version=1, date="19961104142103", content_type="text/htm
 
 
 def opening(version=1):
-    return capture("filedesc://old.arc", b"%d 0 Test Crawl\nURL IP-address\n" % version, version, content_type="text/plain")
+    block = b"%d 0 Test Crawl\nURL IP-address\n" % version
+    return capture("filedesc://old.arc", block, version, content_type="text/plain")
 
 
 def convert(spark, folder, files, **options):
@@ -51,7 +52,8 @@ def test_both_versions_become_equivalent_warc_records(spark, tmp_path):
     assert len({row.record_id for row in records}) == len(records) == 5 + 3
 
     (written,) = tmp_path.glob("warc/x-*.warc.gz")
-    info, response = (part.partition(b"\r\n\r\n") for part in gzip.decompress(written.read_bytes()).split(b"WARC/1.1", 2)[1:])
+    _, *parts = gzip.decompress(written.read_bytes()).split(b"WARC/1.1", 2)
+    info, response = (part.partition(b"\r\n\r\n") for part in parts)
     fields = dict(line.split(": ", 1) for line in response[0].decode().strip().split("\r\n"))
     assert b"WARC-Type: warcinfo" in info[0] and fields["WARC-Warcinfo-ID"].encode() in info[0]
     assert fields["WARC-Payload-Digest"] == "sha1:" + base64.b32encode(hashlib.sha1(PAGE * 6000).digest()).decode()

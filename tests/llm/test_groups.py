@@ -21,6 +21,7 @@ def test_a_hot_group_is_spread_over_tasks_and_gets_what_a_window_would_give(spar
     rows = spark.range(ROWS).selectExpr("IF(id % 3 = 0, -1, id DIV 2) AS k", "id")
     with configured({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):
         result = operator(rows)
-        tasks = summarise(result.selectExpr("spark_partition_id() AS task", "*"), ["task"], n="count(*)", used="max(hash(*))")
+        placed = result.selectExpr("spark_partition_id() AS task", "*")
+        tasks = summarise(placed, ["task"], n="count(*)", used="max(hash(*))")
         assert max(task.n for task in tasks.collect()) < ROWS / 4
         assert sorted(result.collect()) == sorted(rows.selectExpr("*", window).collect())

@@ -46,7 +46,7 @@ def test_a_result_does_not_depend_on_the_neighbouring_rows(spark, rng, model):
 
 
 def test_odd_rows_have_defined_languages(spark, model):
-    rows = [(1, None), (2, ""), (3, "12 ... \N{COMBINING ACUTE ACCENT}"), *[(4, "KAMONU!!")] * 2, (None, "ЖИВУЩЕ")]
+    rows = [(1, None), (2, ""), (3, "12. \N{COMBINING ACUTE ACCENT}"), *[(4, "KAMONU!!")] * 2, (None, "ЖИВУЩЕ")]
     assert unordered(identify_languages(table(spark, rows), model).drop("languages").collect()) == unordered(
         [*((doc, "und", 0.0) for doc in (1, 2, 3)), *[(4, "aa", 1.0)] * 2, (None, "cc", 1.0)]
     )

@@ -20,22 +20,26 @@ def body(license_id):
 @pytest.mark.usefixtures("without_broadcasts")
 def test_only_differences_of_form_are_overlooked(spark):
     mit, bsd = body("MIT"), body("BSD-3-Clause")
+    shouted = textwrap.indent(f"© Acme\n{textwrap.fill(mit.upper(), 30)}", " * ").replace("\n", "\r\n")
+    owned = f"Copyright 1999 Acme.\nAll rights reserved.\n{bsd.replace('HOLDER OR', 'OWNER OR')}"
+    header = textwrap.indent(body("MPL-2.0").replace("https", "http"), "// ")
     cases = [
         (f"The MIT Licence (MIT)\n\nCopyright (c) 2020 A. Nobody\n{mit}", ["MIT"], "document"),
-        (textwrap.indent(f"© Acme\n{textwrap.fill(mit.upper(), 30)}", " * ").replace("\n", "\r\n"), ["MIT"], "document"),
+        (shouted, ["MIT"], "document"),
         (mit.replace("sublicense", "sub-licence").replace('"', "”").replace(" and ", " & "), ["MIT"], "document"),
-        (f"Copyright 1999 Acme.\nAll rights reserved.\n{bsd.replace('HOLDER OR', 'OWNER OR')}", ["BSD-3-Clause"], "document"),
+        (owned, ["BSD-3-Clause"], "document"),
         (bsd.replace("1. ", "(a) ").replace("2. ", "* ").replace("3. ", "(c) "), ["BSD-3-Clause"], "document"),
         (body("BSD-2-Clause"), ["BSD-2-Clause"], "document"),
         (mit.replace("without restriction", "with restriction"), [], None),
         (f"{mit}\nThe Software shall be used for good.", [], None),
-        (f"{textwrap.indent(body('MPL-2.0').replace('https', 'http'), '// ')}\nint main() {{}}", ["MPL-2.0"], "paragraph"),
+        (f"{header}\nint main() {{}}", ["MPL-2.0"], "paragraph"),
         ("Intro\nReleased under the MIT License.\nLICENCED UNDER CC BY-NC 4.0", ["CC-BY-NC-4.0", "MIT"], "line"),
         ("This is not released under the MIT License.", [], None),
         ("Filler line.\n" * 50_000 + "All rights reserved.", ["LicenseRef-All-Rights-Reserved"], "line"),
     ]
     found = scan_licenses(table(spark, enumerate(text for text, _, _ in cases)), starter_licenses(spark))
-    assert [row[2:] for row in sorted(found.collect())] == [(scope == "document", *rest, scope) for _, *rest, scope in cases]
+    expected = [(scope == "document", ids, scope) for _, ids, scope in cases]
+    assert [row[2:] for row in sorted(found.collect())] == expected
 
 
 def test_odd_rows_have_defined_results(spark):

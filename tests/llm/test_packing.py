@@ -14,7 +14,7 @@ from refundry.llm.packing import best_fit_decreasing, pack_documents, read_packe
 from refundry.llm.tokens import SPLIT_PATTERN, Encoder, read_ranks
 from tests.llm.corpus import prose, table, unordered
 
-TRICKY = [*"aé'1.s\n\t\x1c\x85\xa0  　中😀", " ", "  ", "'ll", "<|endoftext|>"]
+TRICKY = [*"aé'1.s\n\t\x1c\x85\xa0\u2003\u2028\u3000中😀", " ", "  ", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -63,9 +63,10 @@ def unpack(rows):
         yield doc, tokens
 
 
-def test_every_row_comes_back_exactly_from_the_written_shards(spark, rng, tmp_path, ranks_file, encoder, plain, configured):
+def test_every_row_comes_back_from_the_written_shards(spark, rng, tmp_path, ranks_file, encoder, plain, configured):
     documents = [(doc, " ".join(prose(rng, rng.randint(1, 40), 50))) for doc in range(400)]
-    documents += [(1, None), (2, ""), (None, "é\r\n😀 <|endoftext|>"), *[(3, "twice")] * 2, (4, "a" * 200_000 + " b")]
+    documents += [(1, None), (2, ""), (None, "é\r\n😀 <|endoftext|>"), *[(3, "twice")] * 2]
+    documents += [(4, "a" * 200_000 + " b")]
     with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         manifest = pack_documents(table(spark, documents).coalesce(2), ranks_file, str(tmp_path), 64, shard_tokens=3000)
     rows = read_packed(manifest).collect()

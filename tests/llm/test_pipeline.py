@@ -24,7 +24,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, rng, tmp_pat
     clean += [(1, original, "aa", "web"), (None, text(50), None, None), (2, text(30_000), "aa", "zines")]
     planted = {
         "language_id": [(3, None, None, None), (4, "", "aa", "web"), (5, "1 2 3", "aa", "web")],
-        "near_dedup": [(1, original, "aa", "web"), (6, original.upper(), "aa", "web"), (7, f"{original} ka", "aa", "web")],
+        "near_dedup": [(*copy, "aa", "web") for copy in ((1, original), (6, original.upper()), (7, f"{original} ka"))],
         "decontamination": [(8, f"{text(40)} {item}", "aa", "books")],
     }
     remaining = Counter([*clean, *(row for rows in planted.values() for row in rows)])

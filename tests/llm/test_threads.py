@@ -50,7 +50,7 @@ def test_trimmed_interleaved_stock_and_misleading_quotes(spark):
         "too early": "> Shall we meet at the harbour on Friday?\nHow did I know?",
         "plan": f"Shall we meet at the harbour on Friday? I could bring the large tent.\n\n{signature}",
         "other": f"Does anybody have a ladder to lend me?\n\n{signature}",
-        "inline": "> Shall we meet at the\r\n> harbour on Friday?\r\nYes.\r\n> I could bring the large tent.\r\nPlease do.",
+        "inline": "> Shall we meet at the\r\n> harbour on Friday?\r\nYes.\r\n> I could bring the large tent.\r\nDo.",
         "thanks 1": "Thanks!\n" + quote("I could bring the large tent."),
         "thanks 2": "Thanks!\n" + quote("Does anybody have a ladder to lend me?"),
         "welcome": "Any time.\n" + quote("Thanks!\n" + quote("Does anybody have a ladder to lend me?")),
@@ -62,7 +62,7 @@ def test_trimmed_interleaved_stock_and_misleading_quotes(spark):
         "too early": (None, "How did I know?"),
         "plan": (None, texts["plan"]),
         "other": (None, texts["other"]),
-        "inline": ("plan", "Yes.\n\nPlease do."),
+        "inline": ("plan", "Yes.\n\nDo."),
         "thanks 1": ("plan", "Thanks!"),
         "thanks 2": ("other", "Thanks!"),
         "welcome": ("thanks 2", "Any time."),
