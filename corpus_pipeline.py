@@ -6,6 +6,8 @@ with the columns they were given, extra ones included. Texts count in full, and
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.llm.decontamination import drop_contaminated
@@ -13,6 +15,7 @@ from refundry.llm.jobs import MIX, NEAR_DUPLICATES, SOURCE_WEIGHTS, read_table,
 from refundry.llm.languages import keep_identified, train_languages
 from refundry.llm.mixing import cycled_weights, mix_sources
 from refundry.llm.near_duplicates import drop_near_duplicates
+from refundry.session import get_session
 from refundry.sources.scratch import materialise
 
 
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="new folder for the packed rows, as Parquet")
+    options = parser.parse_args()
+    run(get_session("corpus pipeline"), options.data_dir).write.parquet(options.out_dir)
