@@ -2,95 +2,143 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType
 
-from refundry.functions.sql import ratio
-from refundry.operators.frames import derive, from_rows, stack, summarise
-from refundry.operators.joins import lookup
+from refundry.operators.frames import derive, summarise
+from refundry.session import ship_with_tasks
 from refundry.sources.scratch import materialise
 
-_MAX_STEPS = 500
+ship_with_tasks(__name__)
+
+_MAX_PASSES = 1000
 _TOLERANCE = 1e-11
-_STEP_TOLERANCE = 1e-4
+_CELLS_PER_TASK = 20_000
 
 # The multipliers are not unique, only their products are. A trace of ridge keeps each step well defined.
 _RIDGE = 1e-13
+# A Newton step that raises no cell's logarithm by more than this is sure to raise the likelihood.
+_SAFE_RISE = 1.5
+# Falls are limited too, since a cell that fell too far could only climb back at that pace.
+_SAFE_FALL = 15
+
+
+class _Cells(NamedTuple):
+    """All cells of some ``groups``, the levels of the largest factor. ``member`` lists each one's other levels."""
+
+    groups: np.ndarray
+    member: np.ndarray
+    exposure: np.ndarray
+    observed: np.ndarray
+
+
+class _Fit(NamedTuple):
+    """How far each level is from its observed total, how that responds to its multiplier, and the last step's size."""
+
+    gap: np.ndarray
+    curvature: np.ndarray
+    strain: float
 
 
-def fit_rates(cells: DataFrame, factors: Sequence[str], max_local_cells: int = 50_000) -> DataFrame:
+def fit_rates(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     """The fitted ``rate`` of each cell under a Poisson model with one multiplier per factor level.
 
-    ``cells`` has one row per combination of the non-null ``factors``, with a positive ``exposure`` and an
-    ``observed`` count. These are the model's sufficient statistics, so their number does not grow with the
-    rows behind them. A table that is checked to be small is solved by Newton's method, which also reaches
-    solutions that exist only in the limit. A larger one is raked on the cluster.
+    ``cells`` has one row per combination of two or more non-null ``factors``, with a positive ``exposure`` and an
+    ``observed`` count. They stay on the cluster at every size. The factor with the most levels is solved exactly
+    within each of its levels, and Newton's method moves the multipliers of the others, which alone are sent
+    around. Where the fit exists only in the limit, the cells that must vanish shrink geometrically.
     """
-    cells = cells.select(*factors, "exposure", "observed")
-    rows = cells.take(max_local_cells + 1)
-    if len(rows) > max_local_cells:
-        return _rake(cells, factors)
-    rows.sort()
-    rates = _newton(rows, factors) if rows else []
-    fitted = [(*row[: len(factors)], float(rate)) for row, rate in zip(rows, rates, strict=True)]
-    return from_rows(cells.sparkSession, fitted, cells.select(*factors).schema.add("rate", DoubleType()))
-
-
-def _newton(rows: Sequence[Row], factors: Sequence[str]) -> np.ndarray:
-    levels: dict[tuple, int] = {}
-    member = np.array([[levels.setdefault((factor, row[factor]), len(levels)) for factor in factors] for row in rows])
-    exposure = np.array([row.exposure for row in rows], dtype=float)
-    observed = np.array([row.observed for row in rows], dtype=float)
-    target = _margins(member, observed)
-    expected = exposure * (target[member] > 0).all(axis=1) * observed.sum() / exposure.sum()
+    cells = materialise(cells.select(*factors, "exposure", "observed"))
+    counts = summarise(cells, cells="count(*)", **{name: f"count(DISTINCT {name})" for name in factors}).first()
+    *minor, major = sorted(factors, key=lambda name: counts[name])
+    margins = {name: summarise(cells, [name], total="sum(observed)").toArrow().sort_by(name) for name in minor}
+    target = np.concatenate([margin["total"].to_numpy() for margin in margins.values()]).astype(float)
+    firsts = np.cumsum([0, *map(len, margins.values())])
+    blocks = derive(cells, block=f"pmod(xxhash64({major}), {counts.cells // _CELLS_PER_TASK + 1})").groupBy("block")
+
+    def unpack(block: pa.Table) -> _Cells:
+        levels = [pc.index_in(block[name], margin[name]).to_numpy() for name, margin in margins.items()]
+        groups = block[major].combine_chunks().dictionary_encode().indices.to_numpy()
+        member = np.column_stack(levels) + firsts[:-1]
+        return _Cells(groups, member, block["exposure"].to_numpy(), block["observed"].to_numpy())
+
+    def measure(logs: np.ndarray, step: np.ndarray) -> _Fit:
+        def partial_sums(block: pa.Table) -> pa.Table:
+            fit = _measure(unpack(block), logs, step)
+            values = np.concatenate(([fit.strain], fit.gap, fit.curvature.ravel()))
+            return pa.table({"place": np.flatnonzero(values), "value": values[values != 0]})
+
+        partial = blocks.applyInArrow(partial_sums, "place BIGINT, value DOUBLE")
+        merged = summarise(partial, ["place"], value="IF(place = 0, max(value), sum(value))").toArrow()
+        values = np.zeros(1 + len(logs) + len(logs) ** 2)
+        values[merged["place"].to_numpy()] = merged["value"].to_numpy()
+        return _Fit(values[1 : 1 + len(logs)], values[1 + len(logs) :].reshape(len(logs), len(logs)), values[0])
+
+    solution = _newton(measure, target)
+
+    def rates(block: pa.Table) -> pa.Table:
+        _, member, exposure, observed = own = unpack(block)
+        rate = np.zeros(len(block))
+        for rows in _live_groups(own, solution):
+            rate[rows] = observed[rows].sum() * _shares(solution, member[rows], exposure[rows]) / exposure[rows]
+        return block.select(factors).append_column("rate", pa.array(rate))
+
+    return materialise(blocks.applyInArrow(rates, cells.select(*factors).schema.add("rate", DoubleType())))
+
+
+def _newton(measure: Callable[[np.ndarray, np.ndarray], _Fit], target: np.ndarray) -> np.ndarray:
+    """The log multipliers at which no gap is left. Levels where nothing was observed are set aside at zero."""
+    logs = np.where(target > 0, 0.0, -np.inf)
     # Rounding error of the largest margins leaks into the smallest, so no gap can be closed beyond that.
-    allowed = _TOLERANCE * target + 16 * np.finfo(float).eps * observed.sum()
-    for _ in range(_MAX_STEPS):
-        gap = target - _margins(member, expected)
-        if (np.abs(gap) <= allowed).all():
-            return expected / exposure
-        change = _newton_step(member, expected, gap)[member].sum(axis=1) * (expected > 0)
-        # Raising no cell by more than a factor e guarantees that the likelihood rises. Falls are limited
-        # too, since a cell that fell too far could only climb back at that pace.
-        expected *= np.exp(change / max(1.0, change.max(), -change.min() / 10))
-    raise ArithmeticError(f"the rate model did not converge in {_MAX_STEPS} steps")
-
-
-def _margins(member: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The sum of the cells' values for each level. ``member`` lists each cell's levels."""
-    return np.bincount(member.ravel(), np.repeat(values, member.shape[1]))
-
-
-def _newton_step(member: np.ndarray, expected: np.ndarray, gap: np.ndarray) -> np.ndarray:
-    """The change of each level's log multiplier that closes the gap, by preconditioned conjugate gradients."""
-    diagonal = _margins(member, expected)
-    diagonal[diagonal == 0] = 1
-    step, residual, direction = np.zeros_like(gap), gap.copy(), gap / diagonal
-    error = first_error = residual @ direction
-    for _ in range(20 * len(gap)):
-        effect = _margins(member, expected * direction[member].sum(axis=1)) + _RIDGE * diagonal * direction
-        length = error / (direction @ effect)
-        step += length * direction
-        residual -= length * effect
-        error, previous = residual @ (residual / diagonal), error
-        if error <= _STEP_TOLERANCE * first_error:
-            break
-        direction = residual / diagonal + error / previous * direction
-    return step
-
-
-def _rake(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Iterative proportional fitting (Deming and Stephan, 1940), one stored table per adjustment."""
-    fit = materialise(derive(cells, expected="CAST(exposure AS DOUBLE)"))
-    needed = f"coalesce({ratio('sum(observed)', 'sum(expected)')}, 1D)"
-    for _ in range(_MAX_STEPS):
-        for factor in factors:
-            adjusted = lookup(fit, summarise(fit, [factor], adjustment=needed), [factor])
-            fit = materialise(derive(adjusted, expected="expected * adjustment").drop("adjustment"))
-        pending = stack(*(summarise(fit, [factor], adjustment=needed) for factor in factors))
-        if pending.where(f"abs(adjustment - 1) > {_TOLERANCE * 100}").isEmpty():
-            return fit.selectExpr(*factors, "expected / exposure AS rate")
-    raise ArithmeticError(f"the rate model did not converge in {_MAX_STEPS} sweeps")
+    allowed = _TOLERANCE * target + 64 * np.finfo(float).eps * target.sum()
+    fit = measure(logs, np.zeros_like(logs))
+    for _ in range(_MAX_PASSES):
+        if (np.abs(fit.gap) <= allowed).all():
+            return logs
+        step = np.linalg.solve(fit.curvature + np.diag(_RIDGE * np.maximum(target, 1) + allowed / 16), fit.gap)
+        fit = measure(logs, step)
+        if fit.strain > 1:
+            step /= fit.strain
+            fit = measure(logs, step)
+        logs = logs + step
+    raise ArithmeticError(f"the rate model did not converge in {_MAX_PASSES} passes")
+
+
+def _measure(cells: _Cells, logs: np.ndarray, step: np.ndarray) -> _Fit:
+    """The fit of some cells after a step."""
+    _, member, exposure, observed = cells
+    gap, curvature, strain = np.zeros(len(logs)), np.zeros((len(logs), len(logs))), 0.0
+    for rows in _live_groups(cells, logs):
+        change = step[member[rows]].sum(axis=1)
+        change -= change @ _shares(logs, member[rows], exposure[rows])
+        strain = max(strain, change.max() / _SAFE_RISE, -change.min() / _SAFE_FALL)
+
+        shares, total = _shares(logs + step, member[rows], exposure[rows]), observed[rows].sum()
+        levels, places = np.unique(member[rows], return_inverse=True)
+        design = np.zeros((len(rows), len(levels)))
+        np.put_along_axis(design, places.reshape(len(rows), -1), 1, axis=1)
+        gap[levels] += (observed[rows] - total * shares) @ design
+        design -= shares @ design
+        curvature[np.ix_(levels, levels)] += (design.T * (total * shares)) @ design
+    return _Fit(gap, curvature, strain)
+
+
+def _live_groups(cells: _Cells, logs: np.ndarray) -> Iterator[np.ndarray]:
+    """The cells of each group in which something was observed, without those that are set aside."""
+    groups, member, _, observed = cells
+    live = np.flatnonzero(np.isfinite(logs[member]).all(axis=1) & (np.bincount(groups, observed)[groups] > 0))
+    live = live[np.argsort(groups[live], kind="stable")]
+    return filter(len, np.split(live, np.flatnonzero(np.diff(groups[live])) + 1))
+
+
+def _shares(logs: np.ndarray, member: np.ndarray, exposure: np.ndarray) -> np.ndarray:
+    """How one group's total divides among its cells."""
+    levels = logs[member].sum(axis=1)
+    weights = exposure * np.exp(levels - levels.max())
+    return weights / weights.sum()

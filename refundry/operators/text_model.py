@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,9 +17,10 @@ from refundry.operators.frames import derive, summarise
 from refundry.sources import files
 from refundry.sources.scratch import materialise
 
-# A model holds one weight per label and hash bucket, however much text it has seen.
+# A model holds one weight per label and hash bucket, however much text it has seen. It goes to every task, so
+# very many labels share a fixed number of weights.
 _BUCKETS = 2**15
-_MAX_LABELS = 1_000
+_WEIGHTS = 2**22
 _MODEL_TYPES = {model.__name__: model for model in (NaiveBayesModel, LogisticRegressionModel)}
 
 
@@ -41,13 +43,12 @@ class TextModel:
     def train(cls, examples: DataFrame, estimator: NaiveBayes | LogisticRegression) -> TextModel:
         """Learn the text ``label`` from the array ``terms``. Equal examples are merged into one with a weight."""
         weighted = materialise(summarise(examples, ["terms", "label"], weight="double(count(*))"))
-        labels = sorted(row.label for row in weighted.select("label").distinct().take(_MAX_LABELS + 1))
-        if len(labels) > _MAX_LABELS:
-            raise ValueError(f"more than {_MAX_LABELS} different labels; they look like free text")
+        labels = sorted(row.label for row in weighted.select("label").distinct().collect())
         if len(labels) < 2:
             return cls(labels, None)
         indexed = derive(weighted, label=f"double(array_position({_label_array(labels)}, label) - 1)")
-        return cls(labels, estimator.copy().setWeightCol("weight").fit(_vectorise(indexed, _BUCKETS)))
+        buckets = min(_BUCKETS, math.ceil(_WEIGHTS / len(labels)))
+        return cls(labels, estimator.copy().setWeightCol("weight").fit(_vectorise(indexed, buckets)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a folder, replacing an earlier one."""

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from refundry.functions.sql import literal, ratio, total
 from refundry.functions.stats import wilson_interval
 from refundry.functions.text import normalise, says_nothing
-from refundry.operators.frames import derive, derive_once, summarise
-from refundry.operators.joins import lookup
+from refundry.operators.frames import derive_once, summarise
+from refundry.operators.joins import lookup, lookup_stored
 from refundry.sources.scratch import materialise
 
 _CLAUSE_BREAK = r"[.,;:!?()\[\]/]| - "
@@ -27,24 +27,26 @@ _STRICT_Z = 3.29
 # The share of a wording's tickets whose messages must name a topic before their majority counts.
 _MIN_TURNOUT = 0.2
 
-# A cue is for people to read, so it spells out only the commonest variants. All of them are counted.
-_SPELLINGS_IN_CUE = 10
-
 
 def propose_cues(refunds: DataFrame, min_notes: int) -> DataFrame:
-    """One row per recurring wording of unexplained notes, with a ``cue_pattern`` that a rule could use.
+    """One row per spelling of each recurring wording of unexplained notes, with a ``cue_pattern`` for a rule.
 
     ``refunds`` carry the rulebook's topics. Notes are cut into clauses, and clauses that differ only in
-    typos, dropped vowels or numbers are one wording. Greetings, sign-offs and other boilerplate are just as
-    common in explained notes, so a wording is kept only if it is clearly more common in unexplained ones.
-    The customers' own messages vote on its ``suggested_topic``.
+    typos, dropped vowels, doubled letters or numbers are one wording. A typo is a word of 5 to 30 letters that is
+    one slip away from a far commoner one. Greetings, sign-offs and other boilerplate are just as common in
+    explained notes, so a wording is kept only if it is clearly more common in unexplained ones. The customers'
+    own messages vote on its ``suggested_topic``. The figures of a wording are repeated on each of its rows.
     """
     notes = derive_once(refunds, note=normalise("agent_notes")).where(f"NOT {says_nothing('note')}")
     spellings = materialise(_spelling_counts(notes))
     keyed = materialise(lookup(spellings.where("spelling != ''"), _wording_keys(spellings), ["spelling"]))
     unexplained = keyed.where("NOT explained")
     gaps = _typical_of_unexplained(keyed, spellings.where("spelling = ''"), min_notes)
-    described = gaps.join(_cues(unexplained), "wording_key").join(_votes(unexplained), "wording_key", "left")
+    variants = summarise(unexplained, ["wording_key", "spelling"], spelling_notes="sum(notes)")
+    commonest = "min_by(spelling, struct(-spelling_notes, spelling))"
+    named = gaps.join(summarise(variants, ["wording_key"], wording=commonest, spellings="count(*)"), "wording_key")
+    wordings = named.join(_votes(unexplained), "wording_key", "left")
+    described = lookup(variants, wordings, ["wording_key"], scatter_by="spelling", keys_like=unexplained, how="inner")
     elected = f"2 * topic_votes > all_votes AND all_votes >= {_MIN_TURNOUT} * unexplained_notes"
     return described.selectExpr(
         "wording",
@@ -52,9 +54,11 @@ def propose_cues(refunds: DataFrame, min_notes: int) -> DataFrame:
         "explained_notes",
         "refund_value",
         "spellings",
-        "cue_pattern",
         f"IF({elected}, topic, NULL) AS suggested_topic",
         f"{ratio('topic_votes', 'all_votes')} AS topic_agreement",
+        "spelling",
+        "spelling_notes",
+        f"concat('(^|[^a-z])', replace(spelling, ' ', {literal(_BETWEEN_WORDS)}), '([^a-z]|$)') AS cue_pattern",
     )
 
 
@@ -99,7 +103,8 @@ def _wording_keys(spellings: DataFrame) -> DataFrame:
     words = words.selectExpr(
         "sha2(spelling, 256) AS id", "IF(position = 0, spelling, NULL) AS spelling", "notes", "position", "word"
     )
-    corrected = lookup(words, _typos(summarise(words, ["word"], uses="sum(notes)")), ["word"])
+    words = materialise(words)
+    corrected = lookup_stored(words, _typos(summarise(words, ["word"], uses="sum(notes)")), ["word"], "id")
     consonants = f"regexp_replace(coalesce(meant, word), {literal('(?<=.)[aeiouy]')}, '')"
     skeleton = f"regexp_replace({consonants}, {literal(_DOUBLED_LETTER)}, '')"
     return summarise(
@@ -124,20 +129,6 @@ def _typos(vocabulary: DataFrame) -> DataFrame:
     return best.where(f"best.uses >= {_TYPO_ODDS} * uses").selectExpr("word", "best.word AS meant")
 
 
-def _cues(unexplained: DataFrame) -> DataFrame:
-    """Per wording: its commonest spelling, their number, and a pattern for the commonest few."""
-    spellings = summarise(unexplained, ["wording_key", "spelling"], notes="sum(notes)")
-    ranked = derive(spellings, place="row_number() OVER (PARTITION BY wording_key ORDER BY notes DESC, spelling)")
-    listed = "array_join(sort_array(collect_list(struct(place, spelling))).spelling, '|')"
-    cues = summarise(
-        ranked.where(f"place <= {_SPELLINGS_IN_CUE}"),
-        ["wording_key"],
-        wording="min_by(spelling, place)",
-        cue_pattern=f"concat('(^|[^a-z])(', replace({listed}, ' ', {literal(_BETWEEN_WORDS)}), ')([^a-z]|$)')",
-    )
-    return cues.join(summarise(spellings, ["wording_key"], spellings="count(*)"), "wording_key")
-
-
 def _votes(unexplained: DataFrame) -> DataFrame:
     """Per wording: the topic that most of its tickets' messages name."""
     ballots = summarise(unexplained.where("topic IS NOT NULL"), ["wording_key", "topic"], votes="sum(notes)")

@@ -1,5 +1,6 @@
 """Learned models and proposed cues, judged on labels that they never saw. Hand-written notes are made up."""
 
+import itertools
 import re
 
 import pytest
@@ -102,13 +103,31 @@ def test_misspelt_wordings_are_grouped_and_boilerplate_is_ignored(spark, tables)
     notes = [(f"id verified. {spelling}", "the courier lost it") for spelling in spellings]
     notes += [("id verified. please cancel", None)] * 90 + [("ok", None), (None, None), ("a one-off remark", None)]
     export = [line(f"t{n}", "1", agent_notes=note, customer_message=message) for n, (note, message) in enumerate(notes)]
-    (gap,) = learning.rule_gap_discovery(spark, tables(ticket_export=export)).collect()
-    assert (gap.wording, gap.unexplained_notes, gap.spellings) == ("parcel missing at hub", 36, 4)
-    assert gap.suggested_topic == "lost_transit"
-    assert all(re.search(gap.cue_pattern, spelling.lower()) for spelling in spellings)
+    gaps = learning.rule_gap_discovery(spark, tables(ticket_export=export)).collect()
+    assert [gap.spelling_notes for gap in gaps] == [30, 4, 1, 1]
+    assert {(gap.wording, gap.unexplained_notes, gap.spellings, gap.suggested_topic) for gap in gaps} == {
+        ("parcel missing at hub", 36, 4, "lost_transit")
+    }
+    assert all(any(re.search(gap.cue_pattern, spelling.lower()) for gap in gaps) for spelling in spellings)
     assert learning.rule_gap_discovery(spark, tables()).count() == 0
 
 
+def test_every_spelling_of_a_wording_gets_its_cue(spark, tables):
+    spellings = [f"box s{'o' * count}aked" for count in range(1, 17)]
+    folder = tables(ticket_export=[line(f"t{n}", "1", agent_notes=note) for n, note in enumerate(spellings)])
+    cues = by_key(learning.rule_gap_discovery(spark, folder), "spelling", "cue_pattern")
+    assert all(re.search(cues[spelling], f"so: {spelling}.") for spelling in spellings)
+
+
+def test_any_number_of_labels_can_be_learned(spark, tables):
+    words = ["".join(letters) for letters in itertools.product("bcdfghjklmn", repeat=3)][:1001]
+    folder = tables(
+        ticket_export=[line(word, "1", agent_notes=word) for word in words],
+        sample_labels=[{"ticket_id": word, "sample_name": "dev", "reviewer_topic": word} for word in words],
+    )
+    assert learning.learned_topics(spark, folder).where("learned_topic = ticket_id").count() > 950
+
+
 def test_a_slight_lean_does_not_turn_boilerplate_into_a_cue_however_many_notes_show_it(spark, tables):
     counts = {"id verified. box soaked": 600, "id verified. cancel": 600, "box soaked": 400, "cancel": 1400}
     notes = [note for note, count in counts.items() for _ in range(count)]

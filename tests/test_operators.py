@@ -179,10 +179,9 @@ def test_components_of_chains_stars_and_cycles(frame, rng):
 CELLS = "a string, b string, exposure long, observed long"
 
 
-@pytest.mark.parametrize("max_local_cells", [1000, 0])
-def test_fitted_rates_are_multiplicative_and_match_the_margins(frame, max_local_cells):
+def test_fitted_rates_are_multiplicative_and_match_the_margins(frame):
     cells = [("p", "x", 100, 30), ("p", "y", 90, 9), ("q", "x", 80, 8), ("q", "y", 100, 20), ("r", "x", 5, 0)]
-    rate = {(row.a, row.b): row.rate for row in fit_rates(frame(cells, CELLS), ["a", "b"], max_local_cells).collect()}
+    rate = {(row.a, row.b): row.rate for row in fit_rates(frame(cells, CELLS), ["a", "b"]).collect()}
     for level in "pqrxy":
         expected = sum(rate[a, b] * exposure for a, b, exposure, _ in cells if level in (a, b))
         assert expected == pytest.approx(sum(observed for a, b, _, observed in cells if level in (a, b)), rel=1e-8)
@@ -203,7 +202,10 @@ def test_sparse_and_lopsided_tables_are_fitted(frame, rng, levels, weight):
     assert max(map(abs, gaps.values())) < 1e-6
 
 
-def test_a_fit_that_exists_only_in_the_limit_is_reached(frame):
-    cells = [("p", "x", 10, 4), ("p", "y", 10, 0), ("q", "y", 10, 3)]
-    rate = {(row.a, row.b): row.rate for row in fit_rates(frame(cells, CELLS), ["a", "b"]).collect()}
-    assert rate == pytest.approx({("p", "x"): 0.4, ("p", "y"): 0, ("q", "y"): 0.3}, abs=1e-10)
+@pytest.mark.parametrize("other_cells", [0, 60_000])
+def test_a_fit_that_exists_only_in_the_limit_is_reached_at_any_size(spark, frame, other_cells):
+    cells = frame([("p", "x", 10, 4), ("p", "y", 10, 0), ("q", "y", 10, 3)], CELLS)
+    others = spark.range(other_cells).selectExpr("string(id DIV 40)", "string(id % 40)", "9 + id % 11", "id % 7")
+    rate = {(row.a, row.b): row.rate for row in fit_rates(cells.union(others), ["a", "b"]).where("a >= 'p'").collect()}
+    limit = {("p", "x"): 0.4, ("p", "y"): 0, ("q", "y"): 0.3}
+    assert rate == pytest.approx(limit, abs=1e-9 if other_cells else 1e-10)
