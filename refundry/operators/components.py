@@ -6,26 +6,32 @@ from pyspark.sql import DataFrame
 
 from refundry.functions.sql import as_rows
 from refundry.operators.frames import derive, summarise
-from refundry.operators.joins import lookup
+from refundry.operators.joins import HotKeys, lookup
 from refundry.sources.scratch import materialise
 
+# The columns under which a node is joined.
+_ROLES = (["node"], ["neighbour"], ["via"])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for each ``node`` of the undirected edges in a two-column frame.
 
     The label is an arbitrary member of the component. Loops and edges with a null end are ignored. Each
     pass merges nodes into nearby ones and shrinks the graph by a constant share, so even a long chain
-    takes a logarithmic number of passes. No neighbour list is ever collected, and every pass is stored,
-    so a lost executor repeats one pass only.
+    takes a logarithmic number of passes. No neighbour list is ever collected, the links of a hub are
+    salted, and every pass is stored, so a lost executor repeats one pass only.
     """
     links = _distinct_links(edges.toDF("node", "neighbour"))
     merges = []
     while not merges or not links.isEmpty():
-        merges.append(materialise(_merge_targets(links, seed=len(merges))))
-        links = _distinct_links(_relabel(_relabel(links, "node", merges[-1]), "neighbour", merges[-1]))
+        hubs = HotKeys(_both_ways(links).selectExpr("node", "node AS neighbour", "node AS via"), *_ROLES)
+        merges.append(materialise(_merge_targets(links, hubs, seed=len(merges))))
+        moved = _relabel(links, "node", merges[-1], hubs, scatter_by="neighbour")
+        links = _distinct_links(_relabel(moved, "neighbour", merges[-1], hubs, scatter_by="former_node"))
     labels = merges.pop()
     while merges:
-        labels = _relabel(merges.pop(), "component", labels)
+        earlier = merges.pop()
+        labels = _relabel(earlier, "component", labels, earlier, scatter_by="node").select("node", "component")
     return materialise(labels)
 
 
@@ -34,7 +40,11 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return materialise(edges.where("node != neighbour").selectExpr(*ordered).distinct())
 
 
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.selectExpr(as_rows(["node", "neighbour"], [["node", "neighbour"], ["neighbour", "node"]]))
+
+
+def _merge_targets(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     """Send each node to the luckiest of itself, its luckiest neighbour and that one's luckiest neighbour.
 
     The second hop collapses a star, such as the one around a shared account, in a single pass.
@@ -43,12 +53,13 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     def lot(node: str) -> str:
         return f"named_struct('luck', xxhash64({seed}, {node}), 'id', {node})"
 
-    directed = links.selectExpr(as_rows(["node", "neighbour"], [["node", "neighbour"], ["neighbour", "node"]]))
-    best = summarise(directed, ["node"], near=f"min({lot('neighbour')})")
-    hops = lookup(best.selectExpr("*", "near.id AS via"), best.selectExpr("node AS via", "near AS far"), ["via"])
+    best = summarise(_both_ways(links), ["node"], near=f"min({lot('neighbour')})")
+    onward = best.selectExpr("node AS via", "near AS far")
+    hops = lookup(best.selectExpr("*", "near.id AS via"), onward, ["via"], scatter_by="node", keys_like=hubs)
     return hops.selectExpr("node", f"least({lot('node')}, near, far).id AS component")
 
 
-def _relabel(frame: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    moved = lookup(frame, merges.selectExpr(f"node AS {column}", "component AS _target"), [column])
-    return derive(moved, **{column: f"coalesce(_target, {column})"}).drop("_target")
+def _relabel(frame: DataFrame, column: str, merges: DataFrame, hubs: DataFrame | HotKeys, scatter_by: str) -> DataFrame:
+    targets = merges.selectExpr(f"node AS {column}", "component AS _target")
+    moved = lookup(frame, targets, [column], scatter_by=scatter_by, keys_like=hubs)
+    return derive(moved, **{f"former_{column}": column, column: f"coalesce(_target, {column})"}).drop("_target")

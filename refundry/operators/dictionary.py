@@ -8,31 +8,36 @@ from refundry.functions.masking import fold_case
 from refundry.functions.sql import literal
 from refundry.functions.text import WORD
 from refundry.operators.frames import derive, summarise
-from refundry.operators.joins import lookup
+from refundry.operators.joins import lookup, lookup_stored
+from refundry.operators.membership import might_be_among
+from refundry.sources.scratch import materialise
 
 
 def _words(text: str) -> str:
     return f"regexp_extract_all({fold_case(text)}, {literal(f'[{WORD}]+')}, 0)"
 
 
+def _signs(text: str) -> str:
+    return f"array_distinct(regexp_extract_all({fold_case(text)}, {literal(f'[^A-Z {WORD}]')}, 0))"
+
+
 def candidate_phrases(texts: DataFrame, key: str, text: str, phrases: DataFrame) -> DataFrame:
     """For each ``key`` whose text may hold any of the one-column ``phrases``, the array of those ``phrases``.
 
     Every phrase that stands in the text as whole words, in any case, is found. Spacing and punctuation
-    are not compared, so the caller confirms each candidate. The first join keeps the few words of a text
-    that occur in the dictionary at all. The second looks up sequences of those as whole phrases, so a
-    common first name is never paired with all the people who bear it.
+    are not compared, so the caller confirms each candidate. A Bloom filter and the first join keep the few
+    words of a text that occur in the dictionary at all; the others are never shuffled. The second join looks up
+    sequences of those as whole phrases, so a common first name is never paired with all the people who bear it.
     """
-    # A phrase without any word goes by the empty word, which every text is given too.
-    split = derive(phrases.toDF("phrase"), words=f"coalesce(nullif({_words('phrase')}, array()), array(''))")
-    vocabulary = summarise(
-        split.selectExpr("size(words) AS length", "posexplode(words) AS (position, word)"),
-        ["word"],
-        reach="max(IF(position = 0, length, 1))",
-    )
-    words = texts.selectExpr(key, f"posexplode(array_append({_words(text)}, '')) AS (position, word)")
+    # A phrase without any word goes by its first sign.
+    pieces = f"coalesce(nullif({_words('phrase')}, array()), slice({_signs('phrase')}, 1, 1))"
+    split = materialise(derive(phrases.toDF("phrase"), words=pieces))
+    entries = split.selectExpr("size(words) AS length", "posexplode(words) AS (position, word)")
+    vocabulary = summarise(entries, ["word"], reach="max(IF(position = 0, length, 1))")
+    words = texts.selectExpr(key, f"posexplode(concat({_words(text)}, {_signs(text)})) AS (position, word)")
+    suspects = materialise(words.where(might_be_among("word", entries.select("word"))))
     known = summarise(
-        lookup(words, vocabulary, ["word"], how="inner"),
+        lookup_stored(suspects, vocabulary, ["word"], key, how="inner"),
         [key],
         hits="sort_array(collect_list(struct(position, word, reach)))",
     )
@@ -42,6 +47,8 @@ def candidate_phrases(texts: DataFrame, key: str, text: str, phrases: DataFrame)
         known.selectExpr(key, f"explode({sequences}) AS wording"),
         split.selectExpr("array_join(words, ' ') AS wording", "phrase"),
         ["wording"],
+        scatter_by=key,
+        keys_like=suspects.selectExpr("word AS wording"),
         how="inner",
     )
     return summarise(matches, [key], phrases="collect_list(phrase)")

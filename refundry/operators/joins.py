@@ -5,6 +5,7 @@ None of them forces a broadcast. Spark broadcasts a side whose size it has check
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -26,13 +27,31 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+class HotKeys:
+    """The frequent values of several keys of one frame, found in a single pass when the first is asked for."""
+
+    def __init__(self, frame: DataFrame, *keys: Sequence[str]) -> None:
+        self._frame, self._keys = frame, [tuple(key) for key in keys]
+        self._found: dict[tuple[str, ...], list[int | None]] = {}
+        self._lock = threading.Lock()
+
+    def hashes(self, key: Sequence[str]) -> list[int]:
+        """At most 100 key hashes, among them all that hold 1% of a sample. They affect balance, never the result."""
+        with self._lock:
+            if not self._found:
+                columns = (f"IF({all_present(key)}, {_hash(key)}, NULL) AS key{n}" for n, key in enumerate(self._keys))
+                sample = self._frame.sample(_SAMPLE_SHARE, seed=0).selectExpr(*columns)
+                self._found = dict(zip(self._keys, sample.freqItems(sample.columns, _HOT_SHARE).first(), strict=True))
+        return [value for value in self._found[tuple(key)] if value is not None]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
     *,
     scatter_by: str | None = None,
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | HotKeys | None = None,
     condition: str = "true",
     how: str = "left",
 ) -> DataFrame:
@@ -40,14 +59,16 @@ def lookup(
 
     ``scatter_by`` names a column that tells rows apart. Rows with a null key match nothing and are scattered
     by it. So are the rows of hot keys, if ``table`` is too large to broadcast and ``keys_like`` is given: a
-    frame that is cheap to sample and whose keys are distributed like those of ``rows``.
+    frame that is cheap to sample and whose keys are distributed like those of ``rows``, or its ``HotKeys``.
 
     Any other hot key is left to adaptive execution. That can split it only if both sides come straight from
     an exchange, which the extra hash key ensures even when ``table`` is an aggregate on the same keys.
     """
     table_keys = {key: f"_table_{key}" for key in on}
     row_slot, table_slot = _hash(on), _hash(table_keys.values())
-    hot = _hot_hashes(keys_like, on) if scatter_by and keys_like is not None and not fits_broadcast(table) else []
+    if isinstance(keys_like, DataFrame):
+        keys_like = HotKeys(keys_like, on)
+    hot = keys_like.hashes(on) if scatter_by and keys_like and not fits_broadcast(table) else []
     table = table.withColumnsRenamed(table_keys)
     if hot:
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -73,12 +94,6 @@ def _hash(columns: Iterable[str]) -> str:
     return f"xxhash64({', '.join(columns)})"
 
 
-def _hot_hashes(frame: DataFrame, keys: Sequence[str]) -> list[int]:
-    """At most 100 key hashes, among them all that hold 1% of a sample. They affect balance, never the result."""
-    sample = frame.sample(_SAMPLE_SHARE, seed=0).where(all_present(keys)).selectExpr(f"{_hash(keys)} AS key")
-    return sample.freqItems(["key"], support=_HOT_SHARE).first()[0]
-
-
 def latest_as_of(questions: DataFrame, events: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
     """For each distinct (``keys``, ``day``) in ``questions``, the ``value`` of the last event up to that day.
 
@@ -106,7 +121,7 @@ def lookup_effective(
     valid_to: str,
     tie_break: str,
     scatter_by: str,
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Add the ``history`` entry in effect on each row's ``day``, and ``is_covered``.
 

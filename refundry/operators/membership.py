@@ -15,16 +15,16 @@ _MAX_WORDS = 2**20
 def might_be_among(value: str, keys: DataFrame) -> Column:
     """A test that every ``value`` in the one column of ``keys`` passes, and about one other value in 300.
 
-    Both must have the same type, and ``keys`` should be cheap to read twice. The filter never exceeds 8 MB.
-    Beyond a few million keys it lets more values through, so the exact join must always follow it.
+    Both must have the same type. ``value`` is evaluated several times and ``keys`` twice, so both should be
+    cheap. The filter never exceeds 8 MB. Beyond a few million keys it lets more values through, so the exact join
+    must always follow it.
     """
     words = min(_MAX_WORDS, keys.count() // _KEYS_PER_WORD + 1)
     marks = keys.toDF("key").selectExpr(f"{_word('key', words)} AS word", f"{_bits('key')} AS bits")
     blank = keys.sparkSession.range(words, numPartitions=1).selectExpr("int(id) AS word", "0L AS bits")
     merged = summarise(marks.unionByName(blank), ["word"], bits="bit_or(bits)")
     bitmap = summarise(merged, bitmap="sort_array(collect_list(struct(word, bits))).bits").scalar()
-    wanted = F.expr(_bits(value))
-    return F.get(bitmap, F.expr(_word(value, words))).bitwiseAND(wanted).eqNullSafe(wanted)
+    return F.bitwise_not(F.get(bitmap, F.expr(_word(value, words)))).bitwiseAND(F.expr(_bits(value))).eqNullSafe(0)
 
 
 def _word(value: str, words: int) -> str:
