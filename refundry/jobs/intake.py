@@ -11,17 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from refundry.operators.frames import derive, spread
 from refundry.plans import deliveries
 from refundry.sources.csv_files import read_text_columns
-from refundry.sources.landing import read_landing_folder
+from refundry.sources.landing import digest_landing_folder, read_landing_folder
 from refundry.sources.outputs import PROCESSED, Outputs
 from refundry.sources.tables import Tables
 
 
 def _landed(tables: Tables, landing_dir: str | None) -> DataFrame:
-    return read_landing_folder(tables.spark, landing_dir) if landing_dir else tables["landed_files"]
+    if landing_dir:
+        return read_landing_folder(tables.spark, landing_dir)
+    return derive(tables["landed_files"], records_before="0L")
 
 
 def _file_checksums(tables: Tables, landing_dir: str | None) -> DataFrame:
-    return deliveries.file_checksums(_landed(tables, landing_dir), tables["file_manifest"])
+    if landing_dir:
+        digested = digest_landing_folder(tables.spark, landing_dir)
+    else:
+        digested = derive(tables["landed_files"], digest="sha2(CAST(file_text AS BINARY), 256)")
+    return deliveries.file_checksums(digested, tables["file_manifest"])
 
 
 def csv_ticket_ingest(

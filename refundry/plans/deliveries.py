@@ -1,4 +1,8 @@
-"""CSV deliveries as they land: are they complete, readable, and the files that the sender meant to send?"""
+"""CSV deliveries as they land: are they complete, readable, and the files that the sender meant to send?
+
+``files`` have a row per file, or per part of a large one. Each part repeats the header in its ``file_text`` and
+tells the number of ``records_before`` it.
+"""
 
 from __future__ import annotations
 
@@ -22,8 +26,9 @@ def _is_file_of(table: str) -> str:
 
 def ticket_records(files: DataFrame) -> DataFrame:
     """Every record of every delivered ticket file, as text, numbered in file order."""
-    ticket_files = files.where(_is_file_of("ticket_export")).select("drop_id", "file_text")
-    return read_records(spread(ticket_files), TICKET_COLUMNS)
+    ticket_files = files.where(_is_file_of("ticket_export")).select("drop_id", "records_before", "file_text")
+    records = read_records(spread(ticket_files), TICKET_COLUMNS)
+    return derive(records, record_no="records_before + record_no").drop("records_before")
 
 
 def validate_drops(files: DataFrame) -> DataFrame:
@@ -66,8 +71,8 @@ def _problems_by_key(files: DataFrame) -> DataFrame:
     )
 
 
-def file_checksums(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Per drop and file name, landed or listed: how its listings compare with its actual SHA-256.
+def file_checksums(digested: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per drop and file name, landed or listed: how its listings compare with its actual SHA-256 ``digest``.
 
     Manifest lines that are no listing are counted under a null file name.
     """
@@ -78,9 +83,7 @@ def file_checksums(files: DataFrame, manifest: DataFrame) -> DataFrame:
         f"IF({is_listing}, get(words, 0), NULL) AS digest",
         f"{is_listing} AS listed",
     )
-    landed = files.selectExpr(
-        "drop_id", "file_name", "sha2(CAST(file_text AS BINARY), 256) AS digest", "true AS landed"
-    )
+    landed = digested.selectExpr("drop_id", "file_name", "digest", "true AS landed")
     digests = summarise(
         stack(listed, landed),
         ["drop_id", "file_name", "digest"],

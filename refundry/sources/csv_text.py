@@ -1,4 +1,4 @@
-"""Read many small CSV files, held one per row, each by its own header and line ending.
+"""Read many CSV files, held one file or one part of a file per row, each by its own header and line ending.
 
 Spark's CSV source assumes one layout for all files of a folder. Deliveries differ from file to file, so
 their records are cut out with quote-aware patterns instead.

@@ -1,60 +1,111 @@
-"""Folders of small files as tables: CSV deliveries and returned review sheets."""
+"""A landing folder with one numbered subfolder per delivery, listed and streamed by tasks.
+
+A subfolder's name ends in its drop number, as in ``17`` or ``drop-0017``. Nothing that could be a delivery is
+passed over: one error names every subfolder without a number or with a shared one, and every loose CSV file.
+"""
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import hashlib
+import io
+import re
+from collections.abc import Callable, Iterable, Iterator
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.functions.sql import literal
-from refundry.operators.frames import derive, from_rows
+from refundry.operators.frames import derive, summarise
+from refundry.session import ship_with_tasks
 from refundry.sources import files
-from refundry.sources.csv_text import read_records
-from refundry.sources.schemas import SHEET_COLUMNS, declare
+from refundry.sources.schemas import DELIVERY_FILES
+from refundry.sources.scratch import materialise
+from refundry.sources.task_files import list_folder, open_file
+
+ship_with_tasks(__name__)
+
+_DROP_NUMBER = r"([0-9]+)\z"
+_BLANK_LINES = (b"\n", b"\r\n")
+# A line whose last field opens a quote and does not close it.
+_LEFT_OPEN = re.compile(rb'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+')
 
-# What the prediction column was called on earlier review sheets.
-OLDER_PREDICTION_NAMES = ("prediction", "ai_or_rule_prediction")
 
-_SHEET_NUMBER = r"([0-9]+)\.csv\z"
+def require_own_numbers(entries: DataFrame, number: str, complaint: str) -> None:
+    """Raise one error with the ``name`` of every entry whose ``number`` is null or is another's too."""
+    shared = summarise(entries, [number], bearers="count(*)").where("bearers > 1")
+    unfit = entries.join(shared, number, "left").where(f"{number} IS NULL OR bearers > 1")
+    if names := sorted(row.name for row in unfit.select("name").collect()):
+        raise ValueError(f"{complaint}: {', '.join(names)}")
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder with one subfolder per drop, in the shape of the ``landed_files`` table.
+def read_landing_folder(spark: SparkSession, folder: str, part_bytes: int = 4 * 2**20) -> DataFrame:
+    """``drop_id``, ``file_name``, ``records_before`` and ``file_text`` of the landed files, which are only read.
 
-    A subfolder's name ends in its drop number, as in ``17`` or ``drop-0017``; anything else in the folder is
-    no drop. The files are only read, and ``file_text`` keeps their bytes exactly.
+    A file of any size comes in parts of whole records, each under the file's header. Files that are no part of a
+    delivery are listed without their text.
     """
-    root = files.resolve(spark, folder)[1].toUri().getPath()
-    in_drop = literal(rf"\A[^:]+:(?://[^/]*)?\Q{root}\E/[^/]*?([0-9]{{1,18}})/(.+)\z")
+    wanted = set(DELIVERY_FILES.values())
 
-    def placed(paths: DataFrame, text: str) -> DataFrame:
-        return paths.where(f"path RLIKE {in_drop}").selectExpr(
-            f"try_cast(regexp_extract(path, {in_drop}, 1) AS BIGINT) AS drop_id",
-            f"regexp_extract(path, {in_drop}, 2) AS file_name",
-            f"{text} AS file_text",
-        )
+    def parts(name: str, stream: BinaryIO) -> Iterator[dict]:
+        for records_before, text in _parts(stream, part_bytes) if name in wanted else [(0, b"")]:
+            yield {"records_before": records_before, "file_text": text}
 
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    filled = placed(found, "CAST(content AS STRING)")
-    # Spark lists empty files but yields no row for them, and an empty file is a finding.
-    listed = from_rows(spark, [[unquote(path)] for path in found.inputFiles()], declare("path"))
-    return filled.unionByName(placed(listed, "''").join(filled, ["drop_id", "file_name"], "left_anti"))
+    cut = _for_each_file(spark, folder, parts, "records_before BIGINT, file_text BINARY")
+    return materialise(derive(cut, file_text="CAST(file_text AS STRING)"))
 
 
-def read_returned_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of review sheets named like ``sheet-12.csv``, in the shape of the ``review_labels`` table.
+def digest_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``drop_id``, ``file_name`` and the SHA-256 ``digest`` of every landed file."""
 
-    Every cell stays the text that was typed: blanks are empty, and ``NA`` is a word like any other.
-    """
-    number = f"try_cast(regexp_extract(path, {literal(_SHEET_NUMBER)}, 1) AS BIGINT)"
-    sheet_id = f"coalesce({number}, raise_error(concat('no sheet number at the end of the file name: ', path)))"
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    sheets = found.selectExpr(f"{sheet_id} AS sheet_id", "CAST(content AS STRING) AS file_text")
-    records = read_records(sheets, [*SHEET_COLUMNS, *OLDER_PREDICTION_NAMES], verbatim=True)
-    records = derive(records, existing_prediction=f"coalesce(existing_prediction, {', '.join(OLDER_PREDICTION_NAMES)})")
-    too_long = "raise_error(format_string('row %d of sheet %d has more cells than its header', record_no, sheet_id))"
-    return records.where(f"IF(malformed, {too_long}, true)").selectExpr(
-        "shiftleft(sheet_id, 32) + record_no AS review_line",
-        "sheet_id",
-        *(f"coalesce({name}, '') AS {name}" for name in SHEET_COLUMNS),
-    )
+    def digest(name: str, stream: BinaryIO) -> Iterator[dict]:
+        yield {"digest": hashlib.file_digest(stream, "sha256").hexdigest()}
+
+    return _for_each_file(spark, folder, digest, "digest STRING")
+
+
+def _for_each_file(
+    spark: SparkSession, folder: str, read: Callable[[str, BinaryIO], Iterable[dict]], columns: str
+) -> DataFrame:
+    root = files.qualified(spark, folder)
+
+    def list_root(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if entries := list_folder(root):
+            yield pa.RecordBatch.from_pylist([{"name": name, "is_file": is_file} for name, is_file in entries])
+
+    def read_drops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for drop in (row for batch in batches for row in batch.to_pylist()):
+            path = f"{root}/{drop['name']}"
+            for name in (name for name, is_file in list_folder(path, recursive=True) if is_file):
+                with open_file(f"{path}/{name}") as raw:
+                    for row in read(name, io.BufferedReader(raw, 2**20)):
+                        yield pa.RecordBatch.from_pylist([{"drop_id": drop["drop_id"], "file_name": name, **row}])
+
+    entries = spark.range(1, numPartitions=1).mapInArrow(list_root, "name STRING, is_file BOOLEAN")
+    drop_id = f"IF(is_file, NULL, try_cast(regexp_extract(name, {literal(_DROP_NUMBER)}, 1) AS BIGINT))"
+    drops = materialise(derive(entries.where("NOT is_file OR name ILIKE '%.csv'"), drop_id=drop_id))
+    require_own_numbers(drops, "drop_id", f"in {folder}, no subfolder with a drop number of its own")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return drops.repartition(tasks, "drop_id").mapInArrow(read_drops, f"drop_id BIGINT, file_name STRING, {columns}")
+
+
+def _parts(lines: Iterable[bytes], part_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """At least one part of a file, each with the number of data records before it."""
+    header, part, records, records_before, in_quotes = None, bytearray(), 0, 0, False
+    for line in lines:
+        part += line
+        content = line if header is not None else line.removeprefix(b"\xef\xbb\xbf")
+        if not in_quotes and content in _BLANK_LINES:
+            continue
+        if b'"' in content:
+            in_quotes = _LEFT_OPEN.fullmatch(b'"' + content if in_quotes else content) is not None
+        if in_quotes:
+            continue
+        if header is None:
+            header = bytes(part)
+            continue
+        records += 1
+        if len(part) >= part_bytes:
+            yield records_before, bytes(part)
+            part, records_before = bytearray(header), records
+    yield records_before, bytes(part)

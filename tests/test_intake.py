@@ -10,6 +10,8 @@ from datetime import date
 import pytest
 
 from refundry.jobs import intake
+from refundry.plans import deliveries
+from refundry.sources.landing import read_landing_folder
 from refundry.sources.schemas import TICKET_COLUMNS
 from tests.comparison import assert_same_rows
 from tests.rows import by_key, line, read_table
@@ -120,15 +122,35 @@ def test_all_problems_of_all_drops_are_reported(spark, delivery):
     assert_same_rows(intake.csv_drop_validation(spark, folder, **options).collect(), expected)
 
 
-def test_stray_and_nested_files_disturb_no_drop(spark, tables, tmp_path):
-    for name in ("readme.txt", "archive/tickets.csv", "7/tickets.csv", "7/old/2/tickets.csv"):
-        path = tmp_path / "2026" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text(f"ticket_id\n{name}\n")
-    loaded = intake.csv_ticket_ingest(spark, tables(), landing_dir=str(tmp_path / "2026"))
+def land_tickets(folder, *names):
+    for name in names:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(f"ticket_id\n{name}\n")
+    return str(folder)
+
+
+def test_notes_and_nested_files_disturb_no_drop(spark, tables, tmp_path):
+    landing = land_tickets(tmp_path / "2026", "readme.txt", "7/tickets.csv", "7/old/2/tickets.csv")
+    loaded = intake.csv_ticket_ingest(spark, tables(), landing_dir=landing)
     assert by_key(loaded, "ticket_id", "drop_id") == {"7/tickets.csv": 7}
 
 
+@pytest.mark.parametrize("job", [intake.csv_ticket_ingest, intake.csv_drop_validation, intake.checksum_audit])
+def test_deliveries_without_a_number_of_their_own_are_all_named(spark, tables, tmp_path, job):
+    drops = ("2025-01-17", "2025-02-17", "drop-18-retry", "drop-19", "march", ".")
+    landing = land_tickets(tmp_path, *(f"{drop}/tickets.csv" for drop in drops))
+    with pytest.raises(ValueError, match=": 2025-01-17, 2025-02-17, drop-18-retry, march, tickets.csv$"):
+        job(spark, tables(), landing_dir=landing)
+
+
+def test_files_read_in_parts_give_the_same_results_as_whole_ones(spark, tables, tmp_path):
+    parts = read_landing_folder(spark, land(tmp_path, AWKWARD_FILES), part_bytes=1)
+    whole = tables(landed_files=AWKWARD_FILES)
+    assert parts.count() > 2 * len(AWKWARD_FILES)
+    assert_same_rows(deliveries.ticket_records(parts).collect(), intake.csv_ticket_ingest(spark, whole).collect())
+    assert_same_rows(deliveries.validate_drops(parts).collect(), intake.csv_drop_validation(spark, whole).collect())
+
+
 def test_checksums_of_a_landing_folder_cover_every_byte(spark, tables, tmp_path):
     landing = land(tmp_path, AWKWARD_FILES)
     (tmp_path / "drop-0003/latin1.bin").write_bytes(b"caf\xe9")
