@@ -84,3 +84,10 @@ def ratio(numerator: str, denominator: str) -> str:
 def percent(part: str, whole: str) -> str:
     """A share from 0 to 100, null when the whole is zero or null."""
     return ratio(f"100 * ({part})", whole)
+
+
+def rounded_percent(part: str, whole: str) -> str:
+    """``percent`` of counts or money to two decimals, halves away from zero, in exact whole-number arithmetic."""
+    part, whole = (f"CAST({side} AS {TOTAL_TYPE})" for side in (part, whole))
+    hundredths = f"(abs({part}) * 20000 + abs({whole})) DIV (abs(nullif({whole}, 0)) * 2)"
+    return f"int(sign({part}) * sign({whole})) * ({hundredths}) / 100D"

@@ -1,6 +1,6 @@
 WITH figures AS (
     SELECT if(metric LIKE 'over_cap_text%', 'over_cap_text_signal', 'headline') AS section, metric,
-           round(value, 2) AS value
+           round(value::DECIMAL(38,10), 2)::DOUBLE AS value
     FROM (SELECT COLUMNS(* EXCLUDE (cap))::DOUBLE FROM catchall_metrics)
     UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(*)))
 ), catchall AS (

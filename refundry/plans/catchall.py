@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from refundry.functions.sql import as_rows, literal, percent, tally, total
+from refundry.functions.sql import as_rows, literal, percent, rounded_percent, tally, total
 from refundry.operators.frames import derive, summarise
 from refundry.policy import Policy
 
@@ -40,7 +42,7 @@ def by_topic(refunds: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def metrics(topics: DataFrame, policy: Policy) -> DataFrame:
+def metrics(topics: DataFrame, policy: Policy, share: Callable[[str, str], str] = percent) -> DataFrame:
     """One row of headline figures from ``by_topic``."""
 
     def excessive_where(condition: str) -> str:
@@ -50,12 +52,12 @@ def metrics(topics: DataFrame, policy: Policy) -> DataFrame:
         topics,
         gw_refunds=tally("catchall_count"),
         gw_value=total("catchall_value"),
-        gw_pct_of_total_value=percent(total("catchall_value"), total("all_value")),
+        gw_pct_of_total_value=share(total("catchall_value"), total("all_value")),
         cap=literal(policy.goodwill_cap),
         gw_over_cap=tally("excessive_count"),
         gw_over_cap_value=total("excessive_value"),
-        gw_over_cap_pct_of_gw=percent("sum(excessive_count)", "sum(catchall_count)"),
-        gw_over_cap_pct_of_total_value=percent(total("excessive_value"), total("all_value")),
+        gw_over_cap_pct_of_gw=share("sum(excessive_count)", "sum(catchall_count)"),
+        gw_over_cap_pct_of_total_value=share(total("excessive_value"), total("all_value")),
         over_cap_text_names_other_reason=excessive_where("ai_topic NOT IN ('goodwill', 'unknown')"),
         over_cap_text_says_goodwill=excessive_where("ai_topic = 'goodwill'"),
         over_cap_text_uninformative=excessive_where("ai_topic = 'unknown'"),
@@ -65,12 +67,12 @@ def metrics(topics: DataFrame, policy: Policy) -> DataFrame:
 def review_table(topics: DataFrame, policy: Policy) -> DataFrame:
     """The long, publishable form: ``metrics`` and then the counts for each topic. Reads ``topics`` twice."""
     columns = ["section", "metric", "value"]
-    headline = metrics(topics, policy).drop("cap")
+    headline = metrics(topics, policy, rounded_percent).drop("cap")
     figures = [
         [
             "'over_cap_text_signal'" if name.startswith("over_cap_text_") else "'headline'",
             literal(name),
-            f"round({name}, 2)" if "_pct_" in name else f"double({name})",
+            f"double({name})",
         ]
         for name in headline.columns
     ]
