@@ -2,6 +2,7 @@
 
 Run a job again with the same ``state_dir`` to take in what has arrived since, or to resume after a stop.
 The streams read the Parquet files in ``arrivals_dir``. Without one, they backfill from the stored export.
+Either way, a batch takes in about ``batch_bytes`` at most.
 """
 
 from __future__ import annotations
@@ -13,22 +14,25 @@ from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.sources import scratch
 from refundry.sources.tables import Tables
 from refundry.streaming import arrivals, upsert
+from refundry.streaming.backlog import Backlog
 from refundry.streaming.health import LiveExportHealth
 from refundry.streaming.live import LiveExceptions, LiveRefundTotals, LiveResult, LiveTickets
 
-_BACKFILL_BATCHES = 3
-
 
 def _state(spark: SparkSession, state_dir: str | None) -> str:
     return str(state_dir) if state_dir else scratch.new_folder(spark, "state")
 
 
-def _catch_up(result: LiveResult | LiveExportHealth, tables: Tables, arrivals_dir: str | None) -> DataFrame:
+def _catch_up(
+    result: LiveResult | LiveExportHealth, tables: Tables, arrivals_dir: str | None, batch_bytes: int
+) -> DataFrame:
     if arrivals_dir:
-        stream = arrivals.read_arrivals(tables.spark, arrivals_dir)
-    else:
-        stream = arrivals.replay(tables, result.inputs, _BACKFILL_BATCHES, f"{result.state_dir}/backfill")
-    result.follow(stream).awaitTermination()
+        stream = arrivals.read_arrivals(tables.spark, arrivals_dir, maxBytesPerTrigger=batch_bytes)
+        result.follow(stream).awaitTermination()
+    elif not (backlog := Backlog(tables, result.state_dir)).is_empty:
+        stream = arrivals.replay(backlog, result.inputs, f"{result.state_dir}/backfill", batch_bytes)
+        result.follow(stream).awaitTermination()
+        backlog.mark_taken()
     return result.read()
 
 
@@ -36,8 +40,9 @@ def canonical_upsert(
     spark: SparkSession, data_dir: str, *, state_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Merge the export into the stored ticket table, one export quarter at a time, and return that table."""
-    table = upsert.open_ticket_table(spark, _state(spark, state_dir))
-    upsert.merge_by_quarter(table, Tables(spark, data_dir)["ticket_export"], policy)
+    state = _state(spark, state_dir)
+    table = upsert.open_ticket_table(spark, state)
+    upsert.merge_by_quarter(table, Backlog(Tables(spark, data_dir), state), policy)
     return table.read()
 
 
@@ -47,11 +52,12 @@ def stream_canonical_tickets(
     *,
     arrivals_dir: str | None = None,
     state_dir: str | None = None,
+    batch_bytes: int = arrivals.BATCH_BYTES,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Maintain the ticket table, with order and roster lookups, as export lines arrive."""
     desk = Desk(spark, data_dir, policy)
-    return _catch_up(LiveTickets(desk, _state(spark, state_dir)), desk.tables, arrivals_dir)
+    return _catch_up(LiveTickets(desk, _state(spark, state_dir)), desk.tables, arrivals_dir, batch_bytes)
 
 
 def stream_monthly_refunds(
@@ -60,11 +66,12 @@ def stream_monthly_refunds(
     *,
     arrivals_dir: str | None = None,
     state_dir: str | None = None,
+    batch_bytes: int = arrivals.BATCH_BYTES,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Keep refund totals by month and reason current, correcting them when a better copy of a ticket turns up."""
     desk = Desk(spark, data_dir, policy)
-    return _catch_up(LiveRefundTotals(desk, _state(spark, state_dir)), desk.tables, arrivals_dir)
+    return _catch_up(LiveRefundTotals(desk, _state(spark, state_dir)), desk.tables, arrivals_dir, batch_bytes)
 
 
 def stream_exception_grades(
@@ -73,15 +80,22 @@ def stream_exception_grades(
     *,
     arrivals_dir: str | None = None,
     state_dir: str | None = None,
+    batch_bytes: int = arrivals.BATCH_BYTES,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Keep the exception queue current, regrading old refunds when a replacement appears later on their order."""
     desk = Desk(spark, data_dir, policy)
-    return _catch_up(LiveExceptions(desk, _state(spark, state_dir)), desk.tables, arrivals_dir)
+    return _catch_up(LiveExceptions(desk, _state(spark, state_dir)), desk.tables, arrivals_dir, batch_bytes)
 
 
 def stream_export_health(
-    spark: SparkSession, data_dir: str, *, arrivals_dir: str | None = None, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    arrivals_dir: str | None = None,
+    state_dir: str | None = None,
+    batch_bytes: int = arrivals.BATCH_BYTES,
 ) -> DataFrame:
     """Watch each day's export as it arrives: volume, unreadable values and lateness by source."""
-    return _catch_up(LiveExportHealth(spark, _state(spark, state_dir)), Tables(spark, data_dir), arrivals_dir)
+    health = LiveExportHealth(spark, _state(spark, state_dir))
+    return _catch_up(health, Tables(spark, data_dir), arrivals_dir, batch_bytes)

@@ -1,38 +1,47 @@
 """A keyed Parquet table that takes named batches of changes, each exactly once and all or nothing.
 
 A batch is written to a new folder and becomes visible through a small commit file that lists the live
-folders. Nothing is rewritten in place and nothing is deleted, so readers always see a whole version and a
-stop midway leaves only an unlisted folder behind. There must be one writer at a time.
+folders. Nothing is rewritten in place, so readers always see a whole version and a stop midway leaves only an
+unlisted folder behind. There must be one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from refundry.functions.sql import literal
 from refundry.operators.dedupe import keep_first
-from refundry.operators.frames import derive
+from refundry.operators.frames import derive, summarise
 from refundry.operators.joins import lookup
 from refundry.sources import files
 
 # A change with this column true removes its key from the table.
 REMOVED = "_removed"
 
+# A probe asks Parquet for this many ranges of keys at most.
+_PROBE_RANGES = 64
+# A superseded folder outlives this many commits, so that readers of a recent version can finish.
+_GRACE_COMMITS = 8
+
 
 class StoredTable:
-    """The table at ``path`` as of its last commit. A batch costs a write of its own rows, not of the table."""
+    """The table at ``path`` as of its last commit. A batch costs about its own rows, not those of the table."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str | None = None, max_folders: int = 32):
-        """A table without a ``key`` can only be replaced. Beyond ``max_folders``, the batches are folded into one."""
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), max_folders: int = 32):
+        """A table without ``key`` columns can only be replaced. Beyond ``max_folders``, the newest are folded."""
         self._spark, self._path, self._key, self._max_folders = spark, str(path).rstrip("/"), key, max_folders
         self._schema = StructType.fromDDL(f"{schema}, _version BIGINT, {REMOVED} BOOLEAN")
         self.columns = self._schema.names[:-2]
         commits = (name for name in files.list_names(spark, f"{self._path}/commits") if name.endswith(".json"))
         self._commits = {name.removesuffix(".json").partition("-")[2]: name for name in commits}
         self._live = self._commit_of(self.batches[-1])["live"] if self._commits else []
+        # The folders that this writer made, and the last commit that needed each. It removes no others.
+        self._own: dict[str, int] = {}
 
     @property
     def batches(self) -> list[str]:
@@ -48,15 +57,18 @@ class StoredTable:
         return self._current(self._scan(self._live))
 
     def matching(self, values: DataFrame) -> DataFrame:
-        """The current rows that equal a row of ``values`` in its columns. Only their keys' versions are compared."""
-        versions, wanted = self._scan(self._live), values.distinct()
-        if values.columns == [self._key]:
-            return self._current(lookup(versions, wanted, [self._key], how="left_semi"))
-        once_matching = lookup(versions, wanted, values.columns, how="left_semi").select(self._key)
-        return lookup(self.matching(once_matching), wanted, values.columns, how="left_semi")
+        """The current rows whose first key column, which is text, has one of the ``values``.
+
+        Files are sorted by key and are asked only for the ranges in which the values lie, so Parquet skips the rest.
+        """
+        first = self._key[0]
+        wanted = values.select(first).dropna().distinct()
+        versions = self._scan(self._live).where(_ranges(wanted, first) if self._live else "false")
+        hot = {"scatter_by": self._key[-1], "keys_like": versions} if len(self._key) > 1 else {}
+        return self._current(lookup(versions, wanted, [first], how="left_semi", **hot))
 
     def changes(self, batch: str) -> DataFrame:
-        """The rows that an applied batch inserted or updated."""
+        """The rows that a recently applied batch inserted or updated."""
         return self._scan([self._commit_of(batch)["changes"]]).where(f"NOT {REMOVED}").selectExpr(*self.columns)
 
     def upsert(self, batch: str, changes: DataFrame) -> None:
@@ -64,9 +76,7 @@ class StoredTable:
         if not self.has(batch):
             folder = self._write(changes)
             live = [*self._live, folder]
-            if len(live) > self._max_folders:
-                live = [self._write(self._latest(self._scan(live)).where(f"NOT {REMOVED}"))]
-            self._commit(batch, folder, live)
+            self._commit(batch, folder, self._fold(live) if len(live) > self._max_folders else live)
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. A batch that has been applied is ignored."""
@@ -74,30 +84,56 @@ class StoredTable:
             folder = self._write(rows)
             self._commit(batch, folder, [folder])
 
+    def _fold(self, live: list[str]) -> list[str]:
+        """Merge the newest folders. An older one is rewritten only once those after it have grown as large."""
+        sizes = [files.size(self._spark, self._data(folder)) for folder in live]
+        first = next((at for at in range(len(live) - 2) if sizes[at] <= sum(sizes[at + 1 :])), len(live) - 2)
+        merged = self._latest(self._scan(live[first:]))
+        return [*live[:first], self._write(merged if first else merged.where(f"NOT {REMOVED}"))]
+
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return keep_first(versions, self._key, ["-_version"])
+        return keep_first(versions, ", ".join(self._key), ["-_version"])
 
     def _current(self, versions: DataFrame) -> DataFrame:
         latest = self._latest(versions) if len(self._live) > 1 else versions
         return latest.where(f"NOT {REMOVED}").selectExpr(*self.columns)
 
+    def _data(self, folder: str) -> str:
+        return f"{self._path}/data/{folder}"
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
             return self._spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/data/{folder}" for folder in folders))
+        return self._spark.read.schema(self._schema).parquet(*map(self._data, folders))
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
         marks = {"_version": f"{len(self._commits)}L", REMOVED: REMOVED if REMOVED in rows.columns else "false"}
-        derive(rows, **marks).to(self._schema).write.parquet(f"{self._path}/data/{folder}")
+        marked = derive(rows, **marks).to(self._schema)
+        (marked.sortWithinPartitions(*self._key) if self._key else marked).write.parquet(self._data(folder))
+        self._own[folder] = len(self._commits)
         return folder
 
     def _commit(self, batch: str, changes: str, live: list[str]) -> None:
-        name = f"{len(self._commits):010d}-{batch}.json"
+        number = len(self._commits)
+        name = f"{number:010d}-{batch}.json"
         record = json.dumps({"changes": changes, "live": live})
         files.create_atomically(self._spark, f"{self._path}/commits/{name}", record)
         self._commits[batch], self._live = name, live
+        self._own |= {folder: number for folder in live if folder in self._own}
+        for folder in [folder for folder, needed in self._own.items() if needed < number - _GRACE_COMMITS]:
+            file_system, own_folder = files.resolve(self._spark, self._data(folder))
+            file_system.delete(own_folder, True)
+            del self._own[folder]
 
     def _commit_of(self, batch: str) -> dict:
         return json.loads(files.read_text(self._spark, f"{self._path}/commits/{self._commits[batch]}"))
+
+
+def _ranges(values: DataFrame, column: str) -> str:
+    """A condition that all the values meet, made of a bounded number of ranges."""
+    ranged = derive(values.repartitionByRange(_PROBE_RANGES, column), _range="spark_partition_id()")
+    bounds = summarise(ranged, ["_range"], low=f"min({column})", high=f"max({column})").collect()
+    tests = (f"{column} >= {literal(row.low)} AND {column} <= {literal(row.high)}" for row in bounds)
+    return " OR ".join(tests) or "false"

@@ -8,9 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from refundry.sources import files
 from refundry.sources.schemas import SCHEMAS
-from refundry.sources.tables import Tables
+from refundry.streaming.backlog import Backlog
 
+BATCH_BYTES = 16 * 2**30
+
+# Even a small backfill comes in several batches, so that a stop repeats only part of it.
+_MIN_BATCHES = 3
 # Staged files are small enough to give every batch several tasks.
 _FILES_PER_BATCH = 4
 _MAX_STAGED_LINES = 1_000_000
@@ -19,29 +24,27 @@ _MAX_STAGED_LINES = 1_000_000
 def read_arrivals(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """The Parquet files of the ticket export that land in or below ``folder``, with the declared schema.
 
-    ``options`` go to Spark's file source, for example ``maxFilesPerTrigger``.
+    ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
     """
     # By default Spark would ignore a file whose timestamp is a week older than the newest one's.
-    settings = {"recursiveFileLookup": True, "maxFileAge": "36500d"} | options
+    settings = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxBytesPerTrigger": BATCH_BYTES} | options
     return spark.readStream.schema(SCHEMAS["ticket_export"]).options(**settings).parquet(folder)
 
 
-def replay(tables: Tables, columns: Sequence[str], batches: int, staging_dir: str) -> DataFrame:
-    """The stored export as a stream of about ``batches`` batches, to backfill a result from history.
+def replay(backlog: Backlog, columns: Sequence[str], staging_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A backlog of the stored export as a stream of batches of about ``batch_bytes`` at most.
 
-    An export of many Parquet files is streamed where it lies. Of any other, the needed ``columns`` are first
-    cut into new files in ``staging_dir``. Doing so again is harmless: a repeated delivery changes no result.
+    The needed ``columns`` are cut into small files in ``staging_dir``, once: a resumed run finds them there.
     """
-    export, (folder,) = tables["ticket_export"], tables.require(["ticket_export"])
-    file_count = len(export.inputFiles())
-    if folder.endswith(".parquet") and file_count >= max(batches, 2):
-        # A recursive lookup would lose the columns by which the export is partitioned.
-        share = math.ceil(file_count / batches)
-        return read_arrivals(tables.spark, folder, recursiveFileLookup=False, maxFilesPerTrigger=share)
-    lines_per_file = min(math.ceil(export.count() / (batches * _FILES_PER_BATCH)), _MAX_STAGED_LINES)
-    export.selectExpr(*columns).write.option("maxRecordsPerFile", lines_per_file).parquet(staging_dir, mode="append")
-    staged_count = len(tables.spark.read.schema(export.schema).parquet(staging_dir).inputFiles())
-    return read_arrivals(tables.spark, staging_dir, maxFilesPerTrigger=math.ceil(staged_count / batches))
+    lines, folder = backlog.lines, f"{staging_dir}/{backlog.name}"
+    spark, staged = lines.sparkSession, f"{staging_dir}/.{backlog.name}.staged"
+    if not files.exists(spark, staged):
+        lines_per_file = min(math.ceil(lines.count() / (_MIN_BATCHES * _FILES_PER_BATCH)), _MAX_STAGED_LINES)
+        lines.selectExpr(*columns).write.option("maxRecordsPerFile", lines_per_file).parquet(folder, mode="append")
+        files.write_text(spark, staged, "")
+    # Half a file of slack keeps uneven files from spilling into one more batch.
+    share = math.ceil(files.size(spark, folder) / _MIN_BATCHES * (1 + 0.5 / _FILES_PER_BATCH))
+    return read_arrivals(spark, staging_dir, maxBytesPerTrigger=max(min(share, batch_bytes), 1))
 
 
 def start(

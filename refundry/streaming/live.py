@@ -7,6 +7,7 @@ months later. So each result stores the best copy of every ticket so far, and fo
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,13 @@ from refundry.sources.stored_table import REMOVED, StoredTable
 from refundry.streaming import arrivals
 
 
+def _has_remedy(row: str = "") -> str:
+    return f"({row}has_refund OR {row}{tickets.REPLACED})"
+
+
+_ON_AN_ORDER = f"{_has_remedy()} AND order_id IS NOT NULL"
+
+
 class LiveResult(ABC):
     """A result stored under ``state_dir`` that follows the best copy of each ticket."""
 
@@ -31,7 +39,7 @@ class LiveResult(ABC):
     def __init__(self, desk: Desk, state_dir: str) -> None:
         self.desk, self.state_dir = desk, state_dir
         identity = "ticket_id STRING, source_system STRING, export_seq BIGINT"
-        self.best_copies = self._table("tickets", f"{identity}, {self.stored}", key="ticket_id")
+        self.best_copies = self._table("tickets", f"{identity}, {self.stored}", key=["ticket_id"])
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start applying a stream of export lines."""
@@ -64,7 +72,7 @@ class LiveResult(ABC):
             return orders
         return lookups.orders_concerning(orders, lines)
 
-    def _table(self, name: str, schema: str, key: str | None = None) -> StoredTable:
+    def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self.desk.tables.spark, f"{self.state_dir}/{name}", schema, key)
 
 
@@ -79,9 +87,9 @@ class LiveTickets(LiveResult):
         return self.best_copies.read()
 
     def _describe(self, winners: DataFrame, lines: DataFrame) -> DataFrame:
-        orders = self._orders_for(lines)
-        with_orders = lookups.add_order_details(lookups.infer_orders(winners, orders, lines), orders, lines)
-        return lookups.add_agents(with_orders, self.desk.tables["agent_roster"], lines)
+        orders, demand = self._orders_for(lines), lookups.Demand(tickets.parse(lines))
+        with_orders = lookups.add_order_details(lookups.infer_orders(winners, orders, demand), orders, demand)
+        return lookups.add_agents(with_orders, self.desk.tables["agent_roster"], demand)
 
 
 class LiveRefundTotals(LiveResult):
@@ -97,6 +105,8 @@ class LiveRefundTotals(LiveResult):
 
     def apply(self, lines: DataFrame, batch: str) -> None:
         super().apply(lines, batch)
+        if self.totals.has(batch):
+            return
         postings = [["month", "reason", "1L", "amount"], ["former_month", "former_reason", "-1L", "-former_amount"]]
         moves = self.best_copies.changes(batch).selectExpr(as_rows(self.totals.columns, postings))
         totals = summarise(
@@ -126,12 +136,16 @@ class LiveExceptions(LiveResult):
         super().__init__(desk, state_dir)
         schema = """ticket_id STRING, order_id STRING, refund_amount_norm DECIMAL(18,2),
                     case_no INT, exception_class STRING, cross_ticket_partner STRING"""
-        self.queue = self._table("queue", schema, key="ticket_id")
+        self.queue = self._table("queue", schema, key=["ticket_id"])
+        # The refunded and replaced tickets once more, sorted by order so that an order's can be found.
+        self.remedies = self._table("remedies", f"ticket_id STRING, {self.stored}", key=["order_id", "ticket_id"])
 
     def apply(self, lines: DataFrame, batch: str) -> None:
         super().apply(lines, batch)
         if not self.queue.has(batch):
-            with materialised(self._affected(self.best_copies.changes(batch))) as affected:
+            changed = self.best_copies.changes(batch)
+            self.remedies.upsert(batch, self._remedy_changes(changed))
+            with materialised(self._affected(changed)) as affected:
                 self.queue.upsert(batch, self._queue_changes(affected))
 
     def read(self) -> DataFrame:
@@ -139,12 +153,18 @@ class LiveExceptions(LiveResult):
 
     def _describe(self, winners: DataFrame, lines: DataFrame) -> DataFrame:
         read = self.desk.classifier.add_signals(classification.show_text_only(winners, "has_refund"))
-        with_orders = lookups.infer_orders(read, self._orders_for(lines), lines)
-        return derive(with_orders, former_order_id="displaced.order_id")
+        with_orders = lookups.infer_orders(read, self._orders_for(lines), lookups.Demand(tickets.parse(lines)))
+        return derive(with_orders, former_order_id=f"IF({_has_remedy('displaced.')}, displaced.order_id, NULL)")
+
+    def _remedy_changes(self, changed: DataFrame) -> DataFrame:
+        left = changed.where(f"former_order_id IS NOT NULL AND NOT ({_ON_AN_ORDER} AND order_id = former_order_id)")
+        entered = derive(changed.where(_ON_AN_ORDER), **{REMOVED: "false"})
+        return stack(entered, left.selectExpr("former_order_id AS order_id", "ticket_id", f"true AS {REMOVED}"))
 
     def _affected(self, changed: DataFrame) -> DataFrame:
-        orders = changed.selectExpr("explode(array(order_id, former_order_id)) AS order_id")
-        return self.best_copies.matching(orders).unionByName(changed.where("order_id IS NULL"))
+        touched = f"explode(array(IF({_ON_AN_ORDER}, order_id, NULL), former_order_id)) AS order_id"
+        others = changed.where(f"NOT ({_ON_AN_ORDER})").select(*self.remedies.columns)
+        return self.remedies.matching(changed.selectExpr(touched)).unionByName(others)
 
     def _queue_changes(self, affected: DataFrame) -> DataFrame:
         case = f"struct({', '.join(self.queue.columns)})"

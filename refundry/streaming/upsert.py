@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.functions.parsing import quarter_label
-from refundry.functions.sql import is_in, literal
+from refundry.functions.sql import literal
 from refundry.operators.dedupe import keep_first
-from refundry.operators.frames import derive, summarise
+from refundry.operators.frames import derive
 from refundry.plans import tickets
 from refundry.policy import Policy
-from refundry.sources.scratch import materialise
+from refundry.sources.scratch import materialised
 from refundry.sources.stored_table import StoredTable
+from refundry.streaming.backlog import Backlog
 
 _SCHEMA = """ticket_id STRING, source_system STRING, export_seq BIGINT, created_at TIMESTAMP_NTZ, month STRING,
              refund_reason_code STRING, refund_amount_norm DECIMAL(18,2), in_reimport_pair BOOLEAN,
@@ -20,7 +23,7 @@ _SCHEMA = """ticket_id STRING, source_system STRING, export_seq BIGINT, created_
 
 def open_ticket_table(spark: SparkSession, state_dir: str) -> StoredTable:
     """The merged ticket table under ``state_dir``; empty until a batch is merged."""
-    return StoredTable(spark, f"{state_dir}/tickets", _SCHEMA, key="ticket_id")
+    return StoredTable(spark, f"{state_dir}/tickets", _SCHEMA, key=["ticket_id"])
 
 
 def merged_rows(table: StoredTable, lines: DataFrame, label: str, policy: Policy) -> DataFrame:
@@ -41,18 +44,27 @@ def merged_rows(table: StoredTable, lines: DataFrame, label: str, policy: Policy
     return derive(winners, in_reimport_pair="reimported", first_batch="earliest")
 
 
-def merge_by_quarter(table: StoredTable, export: DataFrame, policy: Policy) -> None:
-    """Merge the export's calendar quarters, oldest first, skipping those that are applied already.
+def merge_by_quarter(table: StoredTable, backlog: Backlog, policy: Policy) -> None:
+    """Merge a backlog's calendar quarters, oldest first. They are split off in a single pass.
 
-    A batch is recorded with a fingerprint of its lines, so other lines of the same quarter are merged too.
-    The pending quarters are split off in a single pass over the export.
+    A batch is named by its quarter and its backlog, so later files with lines of the same quarter are merged too.
     """
-    lines = export.selectExpr(*tickets.CORE_COLUMNS, f"{quarter_label('exported_at')} AS batch")
-    quarters = summarise(lines, ["batch"], fingerprint="abs(sum(CAST(xxhash64(export_seq) AS DECIMAL(20,0))))")
-    names = {label: f"{label}-{fingerprint}" for label, fingerprint in sorted(quarters.collect())}
-    pending = [label for label, name in names.items() if not table.has(name)]
-    if not pending:
+    if backlog.is_empty:
         return
-    batches = materialise(lines.where(is_in("batch", pending)), partition_by=["batch"])
-    for label in pending:
-        table.upsert(names[label], merged_rows(table, batches.where(f"batch = {literal(label)}"), label, policy))
+    lines = pending_lines(table, backlog).selectExpr(*tickets.CORE_COLUMNS, f"{quarter_label('exported_at')} AS batch")
+    with materialised(lines, partition_by=["batch"]) as batches:
+        for (label,) in sorted(batches.select("batch").distinct().collect()):
+            quarter = batches.where(f"batch = {literal(label)}")
+            table.upsert(f"{label}-{backlog.name}", merged_rows(table, quarter, label, policy))
+    backlog.mark_taken()
+
+
+def pending_lines(table: StoredTable, backlog: Backlog) -> DataFrame:
+    """The lines after the last applied quarter of a backlog, as a range of times that Parquet can skip to."""
+    applied = [batch.partition("-")[0] for batch in table.batches if batch.endswith(f"-{backlog.name}")]
+    dated = [label.split("Q") for label in applied if "Q" in label]
+    if not dated:
+        return backlog.lines
+    year, quarter = map(int, dated[-1])
+    resume_at = datetime(year + quarter // 4, quarter % 4 * 3 + 1, 1)
+    return backlog.lines.where(f"exported_at >= {literal(resume_at)} OR exported_at IS NULL")

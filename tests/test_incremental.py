@@ -11,9 +11,11 @@ from refundry.jobs import incremental
 from refundry.sources import files
 from refundry.sources.stored_table import StoredTable
 from refundry.streaming import arrivals, upsert
+from refundry.streaming.backlog import Backlog
 from refundry.streaming.live import LiveRefundTotals
 from tests.awkward import awkward_tables
 from tests.comparison import StatedResults
+from tests.effort import effort
 from tests.rows import by_key, line, write_table
 
 
@@ -33,7 +35,7 @@ def stop_at_commit(monkeypatch, number, *, after):
 
 def test_a_stored_table_applies_each_batch_once_and_folds_its_folders(spark, tmp_path):
     def open_table():
-        return StoredTable(spark, str(tmp_path), "k STRING, v INT", key="k", max_folders=2)
+        return StoredTable(spark, str(tmp_path), "k STRING, v INT", key=["k"], max_folders=2)
 
     def changes(rows):
         return spark.sql(f"VALUES {rows} AS t(k, v, _removed)")
@@ -42,13 +44,13 @@ def test_a_stored_table_applies_each_batch_once_and_folds_its_folders(spark, tmp
     table.upsert("one", changes("('a', 1, false), ('b', 1, false), ('c', 1, false)"))
     earlier_reader = open_table().read()
     table.upsert("two", changes("('a', 2, false), ('b', 1, true)"))
-    assert by_key(table.matching(spark.sql("SELECT 1 AS v")), "k", "v") == {"c": 1}
+    assert by_key(table.matching(spark.sql("VALUES ('a'), ('b'), (NULL) AS t(k)")), "k", "v") == {"a": 2}
     table.upsert("one", changes("('a', 9, false)"))
     table.upsert("three-3", changes("('d', 3, false)"))
     reopened = open_table()
     assert reopened.batches == ["one", "two", "three-3"]
     assert by_key(reopened.read(), "k", "v") == {"a": 2, "c": 1, "d": 3}
-    assert len({path.rsplit("/", 1)[0] for path in reopened.read().inputFiles()}) == 1
+    assert len({path.rsplit("/", 1)[0] for path in reopened.read().inputFiles()}) == 2
     assert by_key(reopened.changes("three-3"), "k", "v") == {"d": 3}
     assert by_key(earlier_reader, "k", "v") == {"a": 1, "b": 1, "c": 1}
 
@@ -58,7 +60,8 @@ def test_a_stored_table_applies_each_batch_once_and_folds_its_folders(spark, tmp
     [
         ("stream_canonical_tickets", 2, False),
         ("stream_monthly_refunds", 3, True),
-        ("stream_exception_grades", 4, False),
+        ("stream_exception_grades", 5, False),
+        ("stream_exception_grades", 6, False),
         ("stream_export_health", 2, True),
     ],
 )
@@ -106,15 +109,48 @@ def test_cases_enter_and_leave_the_queue_with_their_partners(deliver):
     assert queue_after(line("second", None, export_seq=0)) == {}
 
 
-@pytest.mark.parametrize(("file_count", "staged"), [(6, False), (1, True)])
-def test_a_backfill_comes_in_several_batches_and_copies_only_when_it_must(spark, tmp_path, file_count, staged):
+@pytest.mark.parametrize(("file_count", "batch_bytes", "batches"), [(6, 2**30, 3), (1, 2**30, 3), (1, 1, 12)])
+def test_the_batches_of_a_backfill_follow_its_bytes(spark, tmp_path, file_count, batch_bytes, batches):
     for number in range(file_count):
         lines = [line(f"t{number}") for _ in range(24 // file_count)]
         write_table(tmp_path / f"ticket_export.parquet/{number}.parquet", "ticket_export", lines)
-    sizes = []
-    stream = arrivals.replay(Desk(spark, str(tmp_path)).tables, ["ticket_id"], 3, str(tmp_path / "staging"))
-    arrivals.start(stream, str(tmp_path / "state"), lambda batch, _: sizes.append(batch.count())).awaitTermination()
-    assert sizes == [8, 8, 8] and (tmp_path / "staging").exists() == staged
+    sizes, state = [], str(tmp_path / "state")
+    backlog = Backlog(Desk(spark, str(tmp_path)).tables, state)
+    stream = arrivals.replay(backlog, ["ticket_id"], str(tmp_path / "staging"), batch_bytes)
+    arrivals.start(stream, state, lambda batch, _: sizes.append(batch.count())).awaitTermination()
+    assert sizes == [24 // batches] * batches
+
+
+@pytest.mark.parametrize("job", [incremental.canonical_upsert, incremental.stream_canonical_tickets])
+def test_a_rerun_costs_what_has_arrived_since(spark, tables, tmp_path, job):
+    folder, state = tmp_path / "desk", tmp_path / "state"
+    for name in ("shop_orders", "agent_roster"):
+        write_table(folder / f"{name}.parquet", name, [])
+    write_table(folder / "ticket_export.parquet/1.parquet", "ticket_export", [line(f"t{n}") for n in range(5000)])
+    job(spark, str(folder), state_dir=str(state))
+    stored = sorted(state.rglob("*"))
+    job(spark, str(folder), state_dir=str(state))
+    assert sorted(state.rglob("*")) == stored
+
+    write_table(folder / "ticket_export.parquet/2.parquet", "ticket_export", [line("u")])
+    with effort(spark) as rerun:
+        result = job(spark, str(folder), state_dir=str(state))
+    assert rerun.rows_read < 100 and result.count() == 5001
+
+
+def test_a_large_old_folder_is_left_alone_and_only_the_writers_own_superseded_ones_expire(spark, tmp_path):
+    def open_table():
+        return StoredTable(spark, str(tmp_path), "k STRING, v INT", key=["k"], max_folders=2)
+
+    open_table().upsert("history", spark.range(20_000, numPartitions=1).selectExpr("string(id) AS k", "0 AS v"))
+    (history,) = tmp_path.glob("data/*")
+    open_table().upsert("removal", spark.sql("SELECT '7' AS k, 0 AS v, true AS _removed"))
+    inherited, table = set(tmp_path.glob("data/*")), open_table()
+    for number in range(14):
+        table.upsert(str(number), spark.sql(f"SELECT '1' AS k, {number} AS v"))
+    assert any(history.name in path for path in table.read().inputFiles())
+    assert by_key(table.matching(spark.sql("VALUES ('1'), ('7'), ('9') AS t(k)")), "k", "v") == {"1": 13, "9": 0}
+    assert inherited <= set(tmp_path.glob("data/*")) and len(list(tmp_path.glob("data/*"))) == 2 + 2 * 9
 
 
 def test_a_backfill_keeps_the_columns_by_which_the_export_is_partitioned(spark, tables, tmp_path):
@@ -162,6 +198,8 @@ def test_merging_resumes_with_the_first_unapplied_batch(spark, tables, tmp_path,
     with pytest.raises(RuntimeError, match="power cut"):
         incremental.canonical_upsert(spark, folder, state_dir=state)
     assert by_key(upsert.open_ticket_table(spark, state).read(), "ticket_id", "refund_amount_norm") == {"a": 1, "b": 5}
+    pending = upsert.pending_lines(upsert.open_ticket_table(spark, state), Backlog(Desk(spark, folder).tables, state))
+    assert pending.count() == 2
 
     columns = ["refund_amount_norm", "in_reimport_pair", "first_batch", "kept_batch"]
     merged = {"a": (2, True, "2025Q1", "2025Q2"), "b": (5, True, "2025Q1", "2025Q1")}
