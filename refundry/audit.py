@@ -19,6 +19,7 @@ from refundry.plans import (
     exceptions,
     headlines,
     migration,
+    profiling,
     reconciliation,
     refunds,
     second_opinion,
@@ -28,7 +29,7 @@ from refundry.session import concurrently
 from refundry.sources.scratch import materialise
 
 
-def _result(build: Callable[[Audit], DataFrame]) -> property:
+def _result(build: Callable[[Audit], object]) -> property:
     """A result that is built on first use, once, even when several threads ask for it together."""
 
     def get(audit: Audit) -> DataFrame:
@@ -40,24 +41,36 @@ def _result(build: Callable[[Audit], DataFrame]) -> property:
     return property(get, doc=build.__doc__)
 
 
-def classified_fact(desk: Desk) -> DataFrame:
-    """The canonical fact with the text classification of its refunds."""
-    return classification.classify_refunds_among(desk.canonical(), desk.classifier, desk.policy)
+def prepare_tables(desk: Desk, *, classified: bool = True) -> dict[str, DataFrame]:
+    """The plans of ``canonical_tickets`` and ``dropped_duplicates``, once the lookup keys have proved unique.
+
+    This is the only way in which the whole fact is built. Both tables start from one narrow pass over the export.
+    """
+    spark = desk.tables.spark
+    steps = {"unique": partial(profiling.require_unique_keys, desk.tables), "keys": desk.ticket_keys}
+    keys = concurrently(spark, steps)["keys"]
+
+    def fact() -> DataFrame:
+        canonical = desk.canonical(keys)
+        if not classified:
+            return canonical
+        return classification.classify_refunds_among(canonical, desk.classifier, desk.policy)
+
+    dropped = partial(tickets.dropped, desk.export, desk.policy, keys)
+    return concurrently(spark, {"canonical_tickets": fact, "dropped_duplicates": dropped})
 
 
 class Audit:
     """Offers every result by name, as an attribute or as ``audit[name]``, and writes no output.
 
-    A caller that wants only some results can narrow the fact to the ``columns`` that those read. Results
-    that are ``stored`` already can be handed in by name, and the others then build on them.
+    Results that are ``stored`` already can be handed in by name. The others, and all checks, then build on them.
     """
 
-    def __init__(self, desk: Desk, *columns: str, **stored: DataFrame) -> None:
+    def __init__(self, desk: Desk, **stored: DataFrame) -> None:
         self.desk = desk
         self.policy = desk.policy
         self._built = dict(stored)
         self._locks: dict[str, threading.Lock] = {}
-        self._columns = columns
 
     @classmethod
     def names(cls) -> list[str]:
@@ -76,20 +89,28 @@ class Audit:
     def _compute(self, name: str) -> DataFrame:
         return materialise(self[name])
 
+    def _gather(self, **names: str) -> dict[str, DataFrame]:
+        actions = {part: partial(getattr, self, name) for part, name in names.items()}
+        return concurrently(self.desk.tables.spark, actions)
+
     @_result
     def parsed_tickets(self) -> DataFrame:
         """Every export line, typed."""
         return self.desk.lines()
 
+    @_result
+    def _tables(self) -> dict[str, DataFrame]:
+        return prepare_tables(self.desk)
+
     @_result
     def canonical_tickets(self) -> DataFrame:
         """One row per ticket with all lookups and, on refunds, the text classification."""
-        return self.desk.fact(*self._columns) if self._columns else materialise(classified_fact(self.desk))
+        return materialise(self._tables["canonical_tickets"])
 
     @_result
     def dropped_duplicates(self) -> DataFrame:
         """The export lines that deduplication removed."""
-        return tickets.dropped(self.desk.export, self.policy)
+        return materialise(self._tables["dropped_duplicates"])
 
     @_result
     def _refunds(self) -> DataFrame:
@@ -157,7 +178,7 @@ class Audit:
     @_result
     def exception_register(self) -> DataFrame:
         """The flagged refunds with evidence and cost."""
-        return materialise(exceptions.register(self.exception_grades, self.desk.rulebook, self.policy))
+        return materialise(exceptions.register(self.exception_grades, self.desk.classifier, self.policy))
 
     @_result
     def over_cap_refunds(self) -> DataFrame:
@@ -192,22 +213,22 @@ class Audit:
     @_result
     def key_checks(self) -> DataFrame:
         """Checks of deduplication and ids."""
-        dropped = materialise(self.dropped_duplicates.select("ticket_id", "source_system"))
-        return checks.key_checks(self.desk.export, self.canonical_tickets, dropped, self.exception_grades, self.policy)
+        parts = self._gather(kept="canonical_tickets", dropped="dropped_duplicates", cases="exception_register")
+        return checks.key_checks(self.desk.export, policy=self.policy, **parts)
 
     @_result
     def tie_out_checks(self) -> DataFrame:
         """Checks of totals against each other."""
-        parts = {
-            "tickets": "canonical_tickets",
-            "independent": "independent_totals",
-            "bridge": "quarterly_bridge",
-            "periods": "period_refunds",
-            "reasons": "reason_summary",
-            "agent_months": "agent_monthly",
-        }
-        actions = {part: partial(getattr, self, name) for part, name in parts.items()}
-        return checks.tie_out_checks(**concurrently(self.desk.tables.spark, actions))
+        parts = self._gather(
+            tickets="canonical_tickets",
+            dropped="dropped_duplicates",
+            independent="independent_totals",
+            bridge="quarterly_bridge",
+            periods="period_refunds",
+            reasons="reason_summary",
+            agent_months="agent_monthly",
+        )
+        return checks.tie_out_checks(**parts)
 
     @_result
     def domain_checks(self) -> DataFrame:

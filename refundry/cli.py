@@ -6,14 +6,14 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from refundry.desk import Desk
 from refundry.jobs.catalogue import all_jobs
 from refundry.operators.text_model import TextModel
 from refundry.plans.learning import LearnedClassifier
 from refundry.plans.refunds import RefundFilter
-from refundry.policy import Policy
+from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.session import get_session
 from refundry.sources.csv_files import write_csv
 
@@ -22,27 +22,37 @@ def _refund_filter(text: str) -> RefundFilter:
     return RefundFilter(**json.loads(text))
 
 
+def _learned(desk: Desk, model_dir: str) -> LearnedClassifier:
+    name = model_dir.rstrip("/").rpartition("/")[2]
+    return LearnedClassifier(TextModel.load(desk.tables.spark, model_dir), desk.rulebook, name)
+
+
 # How each keyword parameter of a job is read from the command line.
 _OPTIONS = {
     "out_dir": {"help": "folder for the processed, private and public outputs (default: a new scratch folder)"},
     "policy": {"type": Policy.from_json, "metavar": "FILE", "help": "JSON file that overrides policy fields"},
     "classifier": {"metavar": "MODEL_DIR", "help": "stored topic model to use instead of the topic rules"},
+    "classifiers": {"nargs": "+", "metavar": "MODEL_DIR", "help": "stored topic models to try against the rules"},
+    "run_dir": {"help": "output folder of an earlier audit, to use instead of a new one"},
     "landing_dir": {"help": "folder with one numbered subfolder per delivery, instead of the landed_files table"},
     "sheets_dir": {"help": "folder of returned sheets such as sheet-12.csv, instead of the review_labels table"},
     "arrivals_dir": {"help": "folder where export files arrive as Parquet (default: backfill from the export)"},
     "state_dir": {"help": "folder of the stored result and its progress; reuse it to resume"},
+    "batch_bytes": {"type": int, "help": "most bytes of files that one batch takes in"},
     "selection": {"type": _refund_filter, "metavar": "JSON", "help": 'allowed values, such as {"agent_tier": [2]}'},
     "dimensions": {"nargs": "+", "help": "columns of the canonical fact to break down by"},
     "classes": {"nargs": "*", "help": "exception classes to list"},
     "evidence_sources": {"nargs": "*", "help": "evidence sources to list (default: all)"},
+    "sheet_id": {"type": int, "help": "number in the new sheet's file name"},
     "sheet_ids": {"nargs": "+", "type": int, "help": "sheets to report on (default: all)"},
     "team": {"help": "team to show (default: the first)"},
     "ticket_id": {"help": "case to look up (default: all)"},
     "reported_at": {"type": datetime.fromisoformat, "help": "moment at which the figures were reported"},
+    "changed_on": {"type": date.fromisoformat, "help": "first day of the new refund policy"},
     "test_from": {"type": datetime.fromisoformat, "help": "refunds from this moment on are kept out of training"},
     "min_notes": {"type": int, "help": "notes that a wording needs to count as recurring"},
     "strict": {"action": "store_true", "help": "fail when an order, customer or product key repeats"},
-    "force": {"action": "store_true", "help": "replace an existing review sheet"},
+    "force": {"action": "store_true", "help": "replace existing review sheets"},
 }
 
 
@@ -66,9 +76,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     name, data_dir, save, as_csv = (options.pop(key) for key in ("job", "data_dir", "save", "csv"))
     spark = get_session(f"refundry {name}")
+    desk = Desk(spark, data_dir, options.get("policy", DEFAULT_POLICY))
     if "classifier" in options:
-        model = TextModel.load(spark, options["classifier"])
-        options["classifier"] = LearnedClassifier(model, Desk(spark, data_dir).rulebook)
+        options["classifier"] = _learned(desk, options["classifier"])
+    if "classifiers" in options:
+        options["classifiers"] = [desk.rulebook, *(_learned(desk, path) for path in options["classifiers"])]
     result = all_jobs()[name](spark, data_dir, **options)
     if save and as_csv:
         write_csv(result, save, mode="errorifexists")

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.operators.dedupe import keep_first_joined
-from refundry.operators.joins import fits_broadcast
+from refundry.operators.membership import might_be_among
 from refundry.plans import classification, exceptions, lookups, tickets
 from refundry.plans.classification import TEXT_COLUMNS, Rulebook, TextClassifier
-from refundry.plans.lookups import Lookup
+from refundry.plans.lookups import Demand, Lookup
 from refundry.plans.starter_rules import STARTER_RULEBOOK
 from refundry.policy import DEFAULT_POLICY, Policy
+from refundry.sources.schemas import DELIVERY_FILES
 from refundry.sources.scratch import materialise
 from refundry.sources.tables import Tables
 
@@ -66,6 +68,12 @@ class Desk:
         self.tables = Tables(spark, data_dir)
         self.policy = policy
         self._classifier = classifier
+        self._demands: dict[str, Demand] = {}
+
+    def require_audit_inputs(self, *others: str) -> None:
+        """Name in one error all missing tables that an audit reads, and any missing ``others``."""
+        rules = [] if self._classifier or self.policy.starter_rules else ["text_rules"]
+        self.tables.require([*DELIVERY_FILES, *rules, *others])
 
     @property
     def export(self) -> DataFrame:
@@ -74,8 +82,8 @@ class Desk:
 
     @cached_property
     def rulebook(self) -> Rulebook:
-        """The desk's rules for free text: its ``text_rules`` table, or the starter rules if it has none."""
-        return Rulebook.from_table(self.tables["text_rules"]) if "text_rules" in self.tables else STARTER_RULEBOOK
+        """The desk's rules for free text: its ``text_rules`` table, unless the policy asks for the starter rules."""
+        return STARTER_RULEBOOK if self.policy.starter_rules else Rulebook.from_table(self.tables["text_rules"])
 
     @property
     def classifier(self) -> TextClassifier:
@@ -117,29 +125,39 @@ class Desk:
         """Every refund graded without a look at other tickets, which is enough for confirmed and likely cases."""
         return exceptions.grade_alone(self.classifier.add_signals(self.refunds(*wanted)))
 
-    def canonical(self) -> DataFrame:
+    def with_text(self, chosen: DataFrame) -> DataFrame:
+        """Add the message and note to a few tickets that carry their ``export_seq``. No other text is shuffled."""
+        stored = materialise(chosen)
+        lines = self.export.where(might_be_among("export_seq", stored.select("export_seq")))
+        return stored.join(lines.select("export_seq", *TEXT_COLUMNS).dropDuplicates(["export_seq"]), "export_seq")
+
+    def ticket_keys(self) -> DataFrame:
+        """One narrow, stored row per ticket: the keys of its preferred copy, and its ``COPY_COUNTS``."""
+        narrow = self.export.selectExpr(*tickets.CORE_COLUMNS, *lookups.KEY_COLUMNS)
+        counted = tickets.kept(narrow, self.policy, **tickets.COPY_COUNTS)
+        return materialise(counted.selectExpr("ticket_id", "created_at", *lookups.KEY_COLUMNS, *tickets.COPY_COUNTS))
+
+    def canonical(self, keys: DataFrame) -> DataFrame:
         """The canonical fact: every ticket with all its columns and all lookups.
 
-        Once the lookup tables are too large to broadcast, each one costs a shuffle. They are then resolved
-        on the keys alone and joined back, so that the free text crosses the network only once.
+        The lookups are resolved on ``ticket_keys`` and joined back, so the free text crosses the network once.
         """
-        wanted = lookups.providing(CANONICAL_COLUMNS)
-        if all(fits_broadcast(self.tables[name]) for name in ("shop_orders", "shop_customers", "agent_roster")):
-            complete = self.enrich(self._with_reimport_flag(self.export.drop("exported_at")), *wanted)
-        else:
-            keys = self._with_reimport_flag(self.export.selectExpr(*tickets.CORE_COLUMNS, *lookups.KEY_COLUMNS))
-            found = self.enrich(keys, *wanted).selectExpr("ticket_id", "in_reimport_pair", *_LOOKED_UP)
-            order = tickets.preference(self.policy)
-            joined = keep_first_joined(self.export.drop("order_id"), "ticket_id", order, found)
-            complete = tickets.clean(joined, self.policy)
-        return complete.selectExpr(*CANONICAL_COLUMNS)
+        found = self._look_up(keys, lookups.providing(CANONICAL_COLUMNS), Demand(keys))
+        per_ticket = found.selectExpr("ticket_id", "in_reimport_pair", *_LOOKED_UP)
+        order = tickets.preference(self.policy)
+        joined = keep_first_joined(self.export.drop("order_id"), "ticket_id", order, per_ticket)
+        return tickets.clean(joined, self.policy).selectExpr(*CANONICAL_COLUMNS)
 
     def enrich(self, frame: DataFrame, *wanted: Lookup, among: str = "true") -> DataFrame:
         """Apply lookups in the order given. ``among`` is a condition that the tickets' raw lines are known to meet."""
+        if not wanted:
+            return frame
+        if among not in self._demands:
+            self._demands[among] = Demand(tickets.parse(self.export.where(among)))
+        return self._look_up(frame, wanted, self._demands[among])
+
+    def _look_up(self, frame: DataFrame, wanted: Iterable[Lookup], demand: Demand) -> DataFrame:
         for name in wanted:
             add, table = _LOOKUPS[name]
-            frame = add(frame, self.tables[table], self.export.where(among))
+            frame = add(frame, self.tables[table], demand)
         return frame
-
-    def _with_reimport_flag(self, export: DataFrame) -> DataFrame:
-        return tickets.kept(export, self.policy, in_reimport_pair=tickets.REIMPORTED)

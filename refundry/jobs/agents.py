@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.desk import Desk
-from refundry.plans import agents
+from refundry.plans import agents, trials
 from refundry.plans.presentation import in_reading_order
 from refundry.policy import DEFAULT_POLICY, Policy
 
@@ -46,3 +48,11 @@ def team_drilldown(
 def case_mix_agent_rates(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Compare agents with their team after allowing for the product families and channels they happened to get."""
     return agents.case_mix_rates(Desk(spark, data_dir, policy).tickets("order_id", "order", "agent", "product"))
+
+
+def policy_change_effect(
+    spark: SparkSession, data_dir: str, *, changed_on: date = date(2025, 10, 1), policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Compare refund rates and customer satisfaction before and after a change of policy, overall and per team."""
+    report = trials.before_and_after(Desk(spark, data_dir, policy).tickets("agent"), changed_on)
+    return in_reading_order("policy_change_effect", report)

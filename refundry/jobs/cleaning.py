@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from refundry.audit import prepare_tables
 from refundry.desk import Desk
-from refundry.plans import lookups, profiling, tickets
+from refundry.plans import lookups, tickets
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.session import concurrently
 from refundry.sources.outputs import PROCESSED, Outputs
@@ -56,19 +57,12 @@ def canonical_tickets(
     """Store the canonical fact by quarter, and the dropped lines beside it. A repeated lookup key is an error."""
     desk = Desk(spark, data_dir, policy)
     desk.tables.require(DELIVERY_FILES)
-    return store_tables(desk, Outputs(desk.tables, out_dir), Desk.canonical)["canonical_tickets"]
-
-
-def store_tables(desk: Desk, outputs: Outputs, build_fact: Callable[[Desk], DataFrame]) -> dict[str, DataFrame]:
-    """Write a fact table and the dropped lines, but only once the lookup keys have proved unique."""
-    preparations = {
-        "keys": lambda: profiling.require_unique_keys(desk.tables),
-        "fact": lambda: build_fact(desk),
-        "dropped": lambda: tickets.dropped(desk.export, desk.policy),
-    }
-    ready = concurrently(outputs.spark, preparations)
-    writes = {
-        "canonical_tickets": lambda: outputs.table(PROCESSED, "canonical_tickets", ready["fact"], ["quarter"]),
-        "dropped_duplicates": lambda: outputs.table(PROCESSED, "dropped_duplicates", ready["dropped"]),
-    }
+    outputs = Outputs(desk.tables, out_dir)
+    return store_tables(outputs, prepare_tables(desk, classified=False))["canonical_tickets"]
+
+
+def store_tables(outputs: Outputs, ready: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the result of ``prepare_tables``, and return both tables as stored."""
+    layouts = {"canonical_tickets": ["quarter"], "dropped_duplicates": []}
+    writes = {name: partial(outputs.table, PROCESSED, name, ready[name], layouts[name]) for name in layouts}
     return concurrently(outputs.spark, writes)

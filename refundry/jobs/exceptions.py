@@ -10,7 +10,7 @@ from refundry.desk import Desk
 from refundry.functions.sql import literal
 from refundry.jobs.reports import write_report
 from refundry.plans import accounts, business, exceptions
-from refundry.plans.classification import TEXT_COLUMNS
+from refundry.plans.classification import TEXT_COLUMNS, TextClassifier
 from refundry.plans.lookups import ORDER_BASIS
 from refundry.plans.presentation import in_reading_order
 from refundry.plans.tickets import HAS_AMOUNT, HAS_REMEDY
@@ -24,25 +24,33 @@ _ORDER_FACTS = ("ticket_id", "order_id", "order_inferred", "customer_id", "produ
 def _cases(desk: Desk, *carried: str) -> DataFrame:
     """The flagged refunds. Their order and agent are looked up after grading, for these few rows only."""
     flagged = desk.graded(*exceptions.CASE_FACTS, *carried).where("case_no > 0")
-    return desk.enrich(flagged, "order", "agent")
+    return desk.enrich(flagged, "order", "agent", among=HAS_REMEDY)
 
 
 def build_register(desk: Desk) -> DataFrame:
     """The stored exception register, without building the whole canonical fact."""
     cases = _cases(desk, "month", "quarter", "assigned_team", "source_system", *TEXT_COLUMNS)
-    return materialise(exceptions.register(desk.enrich(cases, "product"), desk.rulebook, desk.policy))
+    priced = desk.enrich(cases, "product", among=HAS_REMEDY)
+    return materialise(exceptions.register(priced, desk.classifier, desk.policy))
 
 
-def exception_grades(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def exception_grades(
+    spark: SparkSession, data_dir: str, *, classifier: TextClassifier | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Grade every refund on whether a replacement was given too, from its fields, its note and its order."""
-    return Desk(spark, data_dir, policy).graded().selectExpr("ticket_id", *exceptions.GRADE_COLUMNS)
+    return Desk(spark, data_dir, policy, classifier).graded().selectExpr("ticket_id", *exceptions.GRADE_COLUMNS)
 
 
 def exception_register(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    classifier: TextClassifier | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Write the private register of flagged refunds, surest first, with evidence and replacement cost."""
-    desk = Desk(spark, data_dir, policy)
+    desk = Desk(spark, data_dir, policy, classifier)
     outputs = Outputs(desk.tables, out_dir)
     return write_report(outputs, PRIVATE, "exception_register", build_register(desk), policy)
 
@@ -72,9 +80,10 @@ def exception_evidence(
     spark: SparkSession, data_dir: str, *, ticket_id: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The evidence source, message and note behind one chosen case, or behind every case."""
-    cases = Desk(spark, data_dir, policy).graded(*TEXT_COLUMNS).where("case_no > 0")
+    desk = Desk(spark, data_dir, policy)
+    cases = desk.graded("export_seq").where("case_no > 0")
     chosen = cases if ticket_id is None else cases.where(f"ticket_id = {literal(ticket_id)}")
-    return chosen.selectExpr("ticket_id", "exception_class", "evidence_source", *TEXT_COLUMNS)
+    return desk.with_text(chosen).selectExpr("ticket_id", "exception_class", "evidence_source", *TEXT_COLUMNS)
 
 
 def exception_breakdown(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -86,7 +95,7 @@ def monthly_leakage(spark: SparkSession, data_dir: str, *, policy: Policy = DEFA
     """Track refund-plus-replacement cases by month and team: rate, confidence interval and replacement cost."""
     desk = Desk(spark, data_dir, policy)
     graded = desk.graded("created_at", "month", "product_sku", "agent_id")
-    report = exceptions.monthly_leakage(desk.enrich(graded, "agent", "product"), policy)
+    report = exceptions.monthly_leakage(desk.enrich(graded, "agent", "product", among=HAS_REMEDY), policy)
     return in_reading_order("monthly_leakage", report)
 
 
@@ -94,7 +103,7 @@ def replacement_partners(spark: SparkSession, data_dir: str, *, policy: Policy =
     """Find the refunds whose order got a replacement on a different ticket."""
     desk = Desk(spark, data_dir, policy)
     remedies = desk.fact(*_ORDER_FACTS, "has_refund", "replacement_issued", among=HAS_REMEDY)
-    partnered = desk.enrich(exceptions.replacement_partners(remedies), "order")
+    partnered = desk.enrich(exceptions.replacement_partners(remedies), "order", among=HAS_REMEDY)
     return partnered.selectExpr("ticket_id", "order_id", "order_join", "cross_ticket_partner", "partner_count")
 
 
@@ -102,7 +111,7 @@ def repeat_refunds(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAU
     """Find possible double payouts: different tickets of one order refunded with the same amount."""
     desk = Desk(spark, data_dir, policy)
     repeated = exceptions.repeat_refunds(desk.fact(*_ORDER_FACTS, "refund_amount_norm", among=HAS_AMOUNT))
-    return desk.enrich(repeated, "order").selectExpr(
+    return desk.enrich(repeated, "order", among=HAS_AMOUNT).selectExpr(
         "ticket_id", "order_id", "order_join", "refund_amount_norm", "same_amount_tickets", "other_ticket_id"
     )
 
@@ -115,18 +124,25 @@ def linked_account_groups(spark: SparkSession, data_dir: str, *, policy: Policy
 
 
 def business_case(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    classifier: TextClassifier | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Estimate the quarterly cost of confirmed double remedies and the saving at the target rate; write it as JSON."""
-    desk = Desk(spark, data_dir, policy)
+    desk = Desk(spark, data_dir, policy, classifier)
     outputs = Outputs(desk.tables, out_dir)
     case = business.business_case(desk.graded_alone("product"), policy)
     return write_report(outputs, PROCESSED, "business_case", case, policy).drop("quarters")
 
 
-def target_sensitivity(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def target_sensitivity(
+    spark: SparkSession, data_dir: str, *, classifier: TextClassifier | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """What each assumed residual rate of double remedies would save per quarter."""
-    graded = Desk(spark, data_dir, policy).graded_alone("product")
+    graded = Desk(spark, data_dir, policy, classifier).graded_alone("product")
     report = business.sensitivity(business.business_case(graded, policy), policy)
     return in_reading_order("target_sensitivity", report)
 

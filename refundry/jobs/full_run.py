@@ -1,35 +1,35 @@
-"""The whole audit, its validation report, and the one page that goes to the board."""
+"""The whole audit, its validation and sign-off, and the one page that goes to the board."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from refundry.audit import Audit, classified_fact
+from refundry.audit import Audit, prepare_tables
 from refundry.desk import Desk
 from refundry.jobs import cleaning, review
-from refundry.jobs.reports import write_report, write_results
-from refundry.operators.frames import side_by_side
-from refundry.plans import business, checks, headlines, reviews
-from refundry.plans.classification import TextClassifier
+from refundry.jobs.reports import AUDIT_OUTPUTS, AUDIT_REPORTS, audit_of, stored_audit, write_report, write_results
+from refundry.operators.frames import side_by_side, stack
+from refundry.plans import headlines, reviews, trials, verification
+from refundry.plans.classification import TextClassifier, classify_refunds_among, show_text_only
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.session import concurrently
-from refundry.sources.outputs import PRIVATE, PROCESSED, PUBLIC, Outputs
-from refundry.sources.schemas import DELIVERY_FILES
-
-# Reports with names or free text are written twice: whole to the private tier, and anonymised to the public one.
-_PERSONAL_REPORTS = ("exception_register", "agent_monthly", "agent_totals")
-_REPORTS = {
-    PRIVATE: _PERSONAL_REPORTS,
-    PUBLIC: (
-        *_PERSONAL_REPORTS,
-        "reason_summary",
-        "reconciliation_ledger",
-        "quarterly_bridge",
-        "target_sensitivity",
-        "catchall_review_table",
-    ),
-    PROCESSED: ("business_case",),
-}
+from refundry.sources.outputs import PRIVATE, PUBLIC, Outputs
+from refundry.sources.scratch import materialise
+
+# Desk slang that the rules do not know, for the classifier that is tried against them by default.
+_TRIAL_GLOSSARY = (("swap", "replacement"), ("cncl", "cancel"))
+_TRIAL_REPORTS = ((PRIVATE, "exception_register"), (PUBLIC, "board_pack"), (PUBLIC, "quality_checks"))
+
+
+def _publish(desk: Desk, outputs: Outputs) -> None:
+    stored_tables = cleaning.store_tables(outputs, prepare_tables(desk))
+    write_results(outputs, Audit(desk, **stored_tables), AUDIT_REPORTS)
+    outputs.record_run(desk.classifier.name)
 
 
 def refund_audit_run(
@@ -45,27 +45,33 @@ def refund_audit_run(
     Missing inputs and repeated lookup keys stop the run before anything is written. A rerun replaces the outputs.
     """
     desk = Desk(spark, data_dir, policy, classifier)
-    desk.tables.require(DELIVERY_FILES)
+    desk.require_audit_inputs()
     outputs = Outputs(desk.tables, out_dir)
-    stored_tables = cleaning.store_tables(desk, outputs, classified_fact)
-    write_results(outputs, Audit(desk, **stored_tables), _REPORTS)
+    _publish(desk, outputs)
     return outputs.inventory()
 
 
 def validation_report(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    classifier: TextClassifier | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Run the audit and validate it: write the figures, the 26 checks, the review summary and the disagreements."""
-    desk = Desk(spark, data_dir, policy)
-    desk.tables.require([*DELIVERY_FILES, "review_labels", "sample_labels"])
+    """Run the audit and validate what it stored: the figures, the 26 checks, the review summary and disagreements."""
+    desk = Desk(spark, data_dir, policy, classifier)
+    desk.require_audit_inputs("review_labels", "sample_labels")
     outputs = Outputs(desk.tables, out_dir)
-    audit = Audit(desk, *checks.INPUTS, "agent_notes")
+    _publish(desk, outputs)
+    audit = stored_audit(desk, outputs.written)
+    sheets = reviews.sheet_counts(desk.tables["review_labels"])
     parts = concurrently(
         spark,
         {
             "checks": lambda: write_report(outputs, PUBLIC, "quality_checks", audit.quality_checks, policy),
             "units": lambda: side_by_side(*audit.compute("unit_scale_evidence", "note_amount_summary").values()),
-            "summary": lambda: review.public_review_summary(spark, data_dir, out_dir=outputs.folder),
+            "summary": lambda: write_report(outputs, PUBLIC, "review_summary", reviews.public_summary(sheets)),
             "disagreements": lambda: review.review_disagreements(spark, data_dir, out_dir=outputs.folder),
         },
     )
@@ -73,11 +79,101 @@ def validation_report(
         checks=parts["checks"],
         unit_evidence=parts["units"],
         samples=reviews.sample_metrics(desk.tables["sample_labels"]),
-        sheets=reviews.agreement(reviews.sheet_counts(desk.tables["review_labels"]), policy),
+        sheets=reviews.agreement(sheets, policy),
     )
     return write_report(outputs, PUBLIC, "validation_figures", figures, policy)
 
 
-def board_pack(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The board's one-page figures: refund position, control issues, the opportunity, and whether it all reconciles."""
-    return Audit(Desk(spark, data_dir, policy), *checks.INPUTS, *business.INPUTS, "ai_topic").board_pack
+def stored_run_verification(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_dir: str | None = None,
+    out_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Sign off the audit stored in ``run_dir``: read its 14 outputs back, tie them to the raw export and check them.
+
+    The run's outputs are only read. Without ``run_dir``, an audit is first stored in a new scratch folder.
+    """
+    desk = Desk(spark, data_dir, policy)
+    run, outputs = Outputs(desk.tables, run_dir), Outputs(desk.tables, out_dir)
+    if run_dir is None:
+        desk.require_audit_inputs()
+        _publish(desk, run)
+    stored = run.read_back(AUDIT_OUTPUTS)
+    audit = stored_audit(desk, stored)
+    checks = write_report(outputs, PUBLIC, "quality_checks", audit.quality_checks, policy)
+    verdicts = verification.tie_outputs(stored, audit.independent_totals, checks)
+    return write_report(outputs, PUBLIC, "run_verification", verdicts, policy)
+
+
+def board_pack(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_dir: str | None = None,
+    classifier: TextClassifier | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The board's one-page figures: refund position, control issues, the opportunity, and whether it all reconciles.
+
+    They describe the run stored in ``run_dir``, whichever classifier made it, or else a new one.
+    """
+    return audit_of(Desk(spark, data_dir, policy, classifier), run_dir).board_pack
+
+
+def classifier_impact(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    classifiers: Sequence[TextClassifier] = (),
+    out_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Audit under each of several classifiers, and show which grades and money figures move against the first.
+
+    By default the rulebook meets itself with a small glossary. Each one's register, board figures and checks go
+    to a subfolder of its name. Deduplication and lookups do not depend on the classifier and are done once.
+    """
+    desk = Desk(spark, data_dir, policy, *classifiers[:1])
+    desk.require_audit_inputs()
+    if not classifiers:
+        rules = desk.rulebook
+        classifiers = (rules, replace(rules, name=f"{rules.name}-glossary", glossary=_TRIAL_GLOSSARY))
+    names = [classifier.name for classifier in classifiers]
+    if len(set(names)) < len(names) or not all(re.fullmatch(r"\w[\w.-]*", name) for name in names):
+        raise ValueError(f"classifiers need different names that can name a folder, not {names}")
+    folders = {name: Outputs(desk.tables, out_dir and f"{out_dir}/{name}") for name in names}
+
+    tables = prepare_tables(desk, classified=False)
+    shared = concurrently(
+        spark,
+        {
+            "canonical_tickets": lambda: materialise(show_text_only(tables["canonical_tickets"], "has_refund")),
+            "dropped_duplicates": lambda: materialise(tables["dropped_duplicates"]),
+            "independent_totals": lambda: Audit(desk).independent_totals,
+        },
+    )
+    shared["quarterly_bridge"] = Audit(desk, **shared).quarterly_bridge
+
+    def run(classifier: TextClassifier) -> Audit:
+        fact = materialise(classify_refunds_among(shared["canonical_tickets"], classifier, policy))
+        audit = Audit(Desk(spark, data_dir, policy, classifier), **shared | {"canonical_tickets": fact})
+        write_results(folders[classifier.name], audit, _TRIAL_REPORTS)
+        folders[classifier.name].record_run(classifier.name)
+        return audit
+
+    audits = concurrently(spark, {classifier.name: partial(run, classifier) for classifier in classifiers})
+    rows = (
+        trials.classifier_figures(
+            name,
+            board=folders[name].written[PUBLIC, "board_pack"],
+            case=audit.business_case,
+            catchall=audit.catchall_metrics,
+            graded=audit.exception_grades,
+            baseline=audits[names[0]].exception_grades,
+        )
+        for name, audit in audits.items()
+    )
+    return stack(*rows)

@@ -60,7 +60,8 @@ def public_agent_export(
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
     both = ("agent_totals", "agent_monthly")
-    write_results(outputs, Audit(desk, *agents.INPUTS), {PRIVATE: both, PUBLIC: both})
+    audit = Audit(desk, canonical_tickets=desk.fact(*agents.INPUTS))
+    write_results(outputs, audit, [(tier, name) for tier in (PRIVATE, PUBLIC) for name in both])
     return outputs.written[PUBLIC, "agent_totals"]
 
 
@@ -70,14 +71,14 @@ def public_ledger(
     """Publish the reconciliation ledger with pseudonyms for the agent ids in its row labels."""
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
-    ledger = Audit(desk, *reconciliation.LEDGER_INPUTS).reconciliation_ledger
+    ledger = Audit(desk, canonical_tickets=desk.fact(*reconciliation.LEDGER_INPUTS)).reconciliation_ledger
     return write_report(outputs, PUBLIC, "reconciliation_ledger", ledger, policy)
 
 
 def publish_leak_audit(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Scan reports before release for names, free text and raw ticket ids. Two private ones prove that it works."""
     desk = Desk(spark, data_dir, policy)
-    audit = Audit(desk, *agents.INPUTS, *reconciliation.LEDGER_INPUTS)
+    audit = Audit(desk, canonical_tickets=desk.fact(*agents.INPUTS, *reconciliation.LEDGER_INPUTS))
     private = concurrently(
         spark,
         {
@@ -112,8 +113,8 @@ def published_headlines(
     """Publish the four public aggregates, then serve the headline figures from those files alone."""
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
-    audit = Audit(desk, *agents.INPUTS, *reconciliation.BRIDGE_INPUTS, *business.INPUTS)
-    write_results(outputs, audit, {PUBLIC: _PUBLIC_AGGREGATES})
+    audit = Audit(desk, canonical_tickets=desk.fact(*agents.INPUTS, *reconciliation.BRIDGE_INPUTS, *business.INPUTS))
+    write_results(outputs, audit, [(PUBLIC, name) for name in _PUBLIC_AGGREGATES])
     return headlines_from_files(spark, f"{outputs.folder}/{PUBLIC}", policy=policy)
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refundry.audit import Audit
 from refundry.desk import Desk
-from refundry.jobs.reports import write_report
-from refundry.plans import checks, classification, exceptions, profiling, tickets
+from refundry.jobs.reports import audit_of, write_report
+from refundry.plans import checks, classification, exceptions, profiling, tickets, trials
+from refundry.plans.classification import TextClassifier
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.sources.outputs import PUBLIC, Outputs
 from refundry.sources.tables import Tables
@@ -36,12 +37,15 @@ def key_checks(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_P
     """Check that deduplication lost nothing, dropped only legacy copies and left unique ids."""
     desk = Desk(spark, data_dir, policy)
     kept = desk.fact(*exceptions.GRADING_INPUTS)
-    return checks.key_checks(desk.export, kept, tickets.dropped(desk.export, policy), exceptions.grade(kept), policy)
+    cases = exceptions.grade(kept).where("case_no > 0")
+    return checks.key_checks(desk.export, kept, tickets.dropped(desk.export, policy), cases, policy)
 
 
 def tie_out_checks(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Tie the run's totals to the independent recomputation, and the reports to the canonical total."""
-    return Audit(Desk(spark, data_dir, policy), *checks.TIE_OUT_INPUTS).tie_out_checks
+    desk = Desk(spark, data_dir, policy)
+    kept, dropped = desk.fact(*checks.TIE_OUT_INPUTS), tickets.dropped(desk.export, policy)
+    return Audit(desk, canonical_tickets=kept, dropped_duplicates=dropped).tie_out_checks
 
 
 def domain_checks(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -58,9 +62,22 @@ def reference_checks(spark: SparkSession, data_dir: str, *, policy: Policy = DEF
 
 
 def quality_checks(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_dir: str | None = None,
+    out_dir: str | None = None,
+    classifier: TextClassifier | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Validate a whole run with all 26 checks and write which of them pass."""
-    desk = Desk(spark, data_dir, policy)
+    """Validate the run stored in ``run_dir``, or a new one, with all 26 checks and write which of them pass."""
+    desk = Desk(spark, data_dir, policy, classifier)
     outputs = Outputs(desk.tables, out_dir)
-    return write_report(outputs, PUBLIC, "quality_checks", Audit(desk, *checks.INPUTS).quality_checks, policy)
+    return write_report(outputs, PUBLIC, "quality_checks", audit_of(desk, run_dir).quality_checks, policy)
+
+
+def order_inference_accuracy(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How often inference recovers a hidden order id, by number of candidate orders, and what rests on such guesses."""
+    desk = Desk(spark, data_dir, policy)
+    resolved = desk.fact(*exceptions.GRADING_INPUTS, "order_join", "customer_id", "product_sku", "created_at")
+    return trials.inference_accuracy(resolved, desk.tables["shop_orders"])

@@ -36,7 +36,7 @@ def reconciliation_ledger(
     """Write the ledger that ties the raw total to the canonical one, split by source, period, reason and agent."""
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
-    ledger = Audit(desk, *reconciliation.LEDGER_INPUTS).reconciliation_ledger
+    ledger = Audit(desk, canonical_tickets=desk.fact(*reconciliation.LEDGER_INPUTS)).reconciliation_ledger
     return write_report(outputs, PRIVATE, "reconciliation_ledger", ledger, policy)
 
 

@@ -8,11 +8,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from refundry.audit import Audit
+from refundry.desk import Desk
 from refundry.plans import business, privacy
 from refundry.plans.presentation import in_reading_order
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.session import concurrently
-from refundry.sources.outputs import PUBLIC, Outputs
+from refundry.sources.outputs import PRIVATE, PROCESSED, PUBLIC, Outputs
+
+# Reports with names or free text are written twice: whole to the private tier, and anonymised to the public one.
+_PERSONAL_REPORTS = ("exception_register", "agent_monthly", "agent_totals")
+_PLAIN_REPORTS = ("reason_summary", "quarterly_bridge", "target_sensitivity", "catchall_review_table")
+AUDIT_REPORTS = (
+    *((PRIVATE, name) for name in _PERSONAL_REPORTS),
+    *((PUBLIC, name) for name in (*_PERSONAL_REPORTS, "reconciliation_ledger", *_PLAIN_REPORTS)),
+    (PROCESSED, "business_case"),
+)
+AUDIT_OUTPUTS = ((PROCESSED, "canonical_tickets"), (PROCESSED, "dropped_duplicates"), *AUDIT_REPORTS)
 
 
 def write_report(
@@ -27,11 +38,24 @@ def write_report(
     return outputs.report(tier, name, in_reading_order(name, report))
 
 
-def write_results(outputs: Outputs, audit: Audit, names_by_tier: Mapping[str, Sequence[str]]) -> None:
-    """Write several results of an audit side by side."""
+def write_results(outputs: Outputs, audit: Audit, reports: Sequence[tuple[str, str]]) -> None:
+    """Write several results of an audit, given as (tier, name), side by side."""
 
     def write(tier: str, name: str) -> DataFrame:
         return write_report(outputs, tier, name, audit[name], audit.policy)
 
-    reports = [(tier, name) for tier, names in names_by_tier.items() for name in names]
     concurrently(outputs.spark, {report: partial(write, *report) for report in reports})
+
+
+def stored_audit(desk: Desk, stored: Mapping[tuple[str, str], DataFrame]) -> Audit:
+    """An audit whose results are a run's stored outputs, as far as those are not anonymised."""
+    whole = {name: rows for (tier, name), rows in stored.items() if tier != PUBLIC or name in _PLAIN_REPORTS}
+    return Audit(desk, **whole)
+
+
+def audit_of(desk: Desk, run_dir: str | None) -> Audit:
+    """The audit that is stored in ``run_dir``, or without one a new audit that writes no output."""
+    if run_dir is None:
+        desk.require_audit_inputs()
+        return Audit(desk)
+    return stored_audit(desk, Outputs(desk.tables, run_dir).read_back(AUDIT_OUTPUTS))

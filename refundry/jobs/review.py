@@ -9,14 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from refundry.desk import Desk
 from refundry.jobs.reports import write_report
 from refundry.plans import exceptions, privacy, reviews, samples
-from refundry.plans.classification import TEXT_COLUMNS
 from refundry.policy import DEFAULT_POLICY, Policy
-from refundry.sources import files
-from refundry.sources.landing import read_returned_sheets
+from refundry.sources import files, sheet_files
 from refundry.sources.outputs import PRIVATE, PUBLIC, Outputs
 from refundry.sources.scratch import materialise
 from refundry.sources.tables import Tables
 
+# The ticket columns behind a sheet's evidence.
+_SHEET_FACTS = (
+    "ticket_id",
+    "export_seq",
+    "order_id",
+    "order_inferred",
+    "has_refund",
+    "replacement_issued",
+    *exceptions.CASE_FACTS,
+)
+
 
 def stratified_review_sample(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Draw a repeatable sample with exact quotas per predicted class, leaving out tickets labelled before."""
@@ -29,30 +38,60 @@ def holdout_sample_draw(spark: SparkSession, data_dir: str, *, policy: Policy =
     return samples.rule_samples(Desk(spark, data_dir, policy).graded("refund_reason_code"), policy)
 
 
+def _blank_sheets(desk: Desk, lines: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Evidence is gathered once per listed ticket. Its text is fetched last, instead of travelling with all."""
+    lines = materialise(lines)
+    listed = desk.with_text(tickets.join(lines.select("ticket_id").distinct(), "ticket_id"))
+    redacted = privacy.redact(listed, desk.tables["shop_customers"], desk.tables["agent_roster"], lines=tickets)
+    return samples.blank_sheets(lines, samples.add_siblings(desk.enrich(redacted, "order", "product"), tickets))
+
+
 def review_sheet(
     spark: SparkSession,
     data_dir: str,
     *,
+    sheet_id: int = 1,
     out_dir: str | None = None,
     force: bool = False,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Write a blind review sheet with context and redacted text. An existing sheet is replaced only by ``force``."""
+    """Draw a blind review sheet with context and redacted text, as one file. Only ``force`` replaces one."""
     desk = Desk(spark, data_dir, policy)
     outputs = Outputs(desk.tables, out_dir)
-    if not force and files.exists(spark, outputs.path(PRIVATE, "review_sheet")):
-        raise FileExistsError(f"{outputs.path(PRIVATE, 'review_sheet')} may hold someone's work; force to replace it")
-
-    tickets = desk.fact(*exceptions.GRADING_INPUTS, *exceptions.CASE_FACTS, "export_seq")
+    tickets = desk.fact(*exceptions.GRADING_INPUTS, *_SHEET_FACTS)
     drawn = samples.review_sample(exceptions.grade(tickets), desk.tables["sample_labels"], policy)
-    cases = materialise(tickets.join(drawn, "ticket_id"))
-    # Text is fetched for the drawn lines only, instead of travelling with every ticket.
-    drawn_lines = desk.export.join(cases, "export_seq", "left_semi")
-    texts = drawn_lines.selectExpr("ticket_id", "customer_id", *TEXT_COLUMNS).distinct()
-    redacted = privacy.redact(texts, desk.tables["shop_customers"], desk.tables["agent_roster"]).drop("customer_id")
-    complete = samples.add_siblings(desk.enrich(cases, "order", "product"), tickets).join(redacted, "ticket_id")
-    # A sheet is one file for one person, and the quotas bound its size.
-    return outputs.report(PRIVATE, "review_sheet", samples.blank_sheet(complete, policy.review_seed).coalesce(1))
+    sheet = _blank_sheets(desk, samples.shuffled_lines(drawn, sheet_id, policy.review_seed), tickets)
+    folder = outputs.claim(PRIVATE, "review_sheets")
+    return sheet_files.write_sheets(sheet, folder, force, always=f"sheet-{sheet_id}.csv").drop("file_name")
+
+
+def issue_review_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    force: bool = False,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Hand out every sheet of ``review_labels`` anew, blank and as one named file. Only ``force`` replaces any."""
+    desk = Desk(spark, data_dir, policy)
+    outputs = Outputs(desk.tables, out_dir)
+    lines = desk.tables["review_labels"].select("review_line", "sheet_id", "ticket_id", "existing_prediction")
+    sheets = _blank_sheets(desk, samples.listed_lines(lines), desk.fact(*_SHEET_FACTS))
+    return sheet_files.write_sheets(sheets, outputs.claim(PRIVATE, "review_sheets"), force)
+
+
+def score_sheet_files(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Score the folder of returned sheets ``data_dir``, and store each under its own name with all its columns.
+
+    Only ``correct`` changes. The returned files stay untouched, so a stop midway loses no entry.
+    """
+    outputs = Outputs(Tables(spark, data_dir), out_dir)
+    files.require_apart(spark, [outputs.path(PRIVATE, "scored_sheet_files")], [data_dir])
+    scored = reviews.score(sheet_files.read_sheet_files(spark, data_dir))
+    folder = outputs.claim(PRIVATE, "scored_sheet_files")
+    sheet_files.write_sheets(scored, folder, force=True, order="record_no")
+    return sheet_files.typed(sheet_files.read_sheet_files(spark, folder))
 
 
 def _under_review(desk: Desk) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +112,7 @@ def reviewed_order_tickets(spark: SparkSession, data_dir: str, *, policy: Policy
 
 
 def _sheets(tables: Tables, sheets_dir: str | None) -> DataFrame:
-    return read_returned_sheets(tables.spark, sheets_dir) if sheets_dir else tables["review_labels"]
+    return sheet_files.read_returned_sheets(tables.spark, sheets_dir) if sheets_dir else tables["review_labels"]
 
 
 def review_scoring(
@@ -121,15 +160,12 @@ def review_disagreements(
 def public_review_summary(
     spark: SparkSession, data_dir: str, *, sheets_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish each review's outcome as aggregates only.
-
-    Until a row has been reviewed no file is made; a summary from an earlier run is emptied rather than left stale.
-    """
+    """Publish each review's outcome as aggregates only. Nothing is written unless a row has been reviewed."""
     tables = Tables(spark, data_dir)
     outputs = Outputs(tables, out_dir, other_input=sheets_dir)
     sheets = _sheets(tables, sheets_dir)
     summary = reviews.public_summary(reviews.sheet_counts(sheets))
-    if reviews.reviewed_rows(sheets).isEmpty() and not files.exists(spark, outputs.path(PUBLIC, "review_summary")):
+    if reviews.reviewed_rows(sheets).isEmpty():
         return summary
     return write_report(outputs, PUBLIC, "review_summary", summary)
 
@@ -143,5 +179,5 @@ def rule_backtest(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAUL
     """After a rule change, rescore the labelled samples and count what got fixed and what broke."""
     desk = Desk(spark, data_dir, policy)
     labels = desk.tables["sample_labels"]
-    labelled = desk.graded(*TEXT_COLUMNS).join(labels.select("ticket_id").distinct(), "ticket_id")
-    return reviews.backtest(labels, desk.classifier.add_topics(labelled))
+    labelled = desk.graded("export_seq").join(labels.select("ticket_id").distinct(), "ticket_id")
+    return reviews.backtest(labels, desk.classifier.add_topics(desk.with_text(labelled)))

@@ -12,21 +12,8 @@ from refundry.plans import agents, exceptions, reconciliation
 from refundry.plans.tickets import REPLACED
 from refundry.policy import Policy
 
-# The ticket columns behind the results that are tied out, and behind all checks.
+# The ticket columns behind the results that are tied out.
 TIE_OUT_INPUTS = (*agents.INPUTS, *reconciliation.BRIDGE_INPUTS)
-INPUTS = (
-    *TIE_OUT_INPUTS,
-    *exceptions.GRADING_INPUTS,
-    "source_system",
-    "scale_divisor",
-    "retail_price_inr",
-    "roster_match",
-    "order_join",
-    "order_cust_mismatch",
-    "order_sku_mismatch",
-    "family",
-    "care_plus",
-)
 
 # The tie-outs that compare the run with the second opinion.
 RECOMPUTATION_CHECKS = ("unique_ids", "canon_count", "canon_total", "raw_total", "monthly_totals")
@@ -47,12 +34,12 @@ def _rows_where(violation: str, among: str = "true") -> tuple[str, str]:
     return f"count_if({among})", f"count_if(({among}) AND ({violation}))"
 
 
-def key_checks(export: DataFrame, kept: DataFrame, dropped: DataFrame, graded: DataFrame, policy: Policy) -> DataFrame:
+def key_checks(export: DataFrame, kept: DataFrame, dropped: DataFrame, cases: DataFrame, policy: Policy) -> DataFrame:
     """Deduplication lost nothing, dropped only legacy copies and left unique ids."""
     sightings = stack(
         kept.selectExpr("ticket_id", "true AS kept"),
         dropped.selectExpr("ticket_id", f"source_system = {literal(policy.legacy_source)} AS dropped_legacy"),
-        graded.where("case_no > 0").selectExpr("ticket_id", "true AS flagged"),
+        cases.selectExpr("ticket_id", "true AS flagged"),
     )
     per_id = summarise(
         sightings,
@@ -117,6 +104,7 @@ def _contribute(frame: DataFrame, **checks: tuple[str, str]) -> DataFrame:
 def tie_out_checks(
     *,
     tickets: DataFrame,
+    dropped: DataFrame,
     independent: DataFrame,
     bridge: DataFrame,
     periods: DataFrame,
@@ -150,11 +138,8 @@ def tie_out_checks(
         ),
         recomputed.selectExpr("measure AS check_name", "value AS right_part"),
         _contribute(months, monthly_totals=("1", "IF(agrees, 1, 0)")),
-        _contribute(
-            bridge,
-            raw_total=("IF(quarter = 'TOTAL', raw_export_inr, 0)", "0"),
-            bridge_closes=("IF(quarter != 'TOTAL', 1, 0)", "IF(quarter != 'TOTAL' AND bridge_check_inr = 0, 1, 0)"),
-        ),
+        _contribute(bridge.where("quarter = 'TOTAL'"), raw_total=("raw_export_inr", "0")),
+        _contribute(reconciliation.closing(bridge, tickets, dropped), bridge_closes=("1", "IF(closes, 1, 0)")),
         _contribute(reasons, reason_value=("refund_value", "0")),
         _contribute(agent_months, agent_month_value=("refund_value", "0"), agent_month_count=("refund_count", "0")),
         constant_rows(tickets.sparkSession, ["check_name"], [[name] for name in _TIE_OUT_CHECKS]),

@@ -34,19 +34,22 @@ CLASSIFICATION_COLUMNS = (
 # What an agent's note can say about a replacement.
 DECLINED, BOTH_STATED, MENTIONED = "declined_or_not_given", "both_remedies_stated", "replacement_mentioned"
 
-# Rules are compiled into the query plan, so a rulebook has to stay the size of configuration.
-_MAX_RULES = 5_000
-
 
 class TextClassifier(Protocol):
     """Reads ``agent_notes`` and ``customer_message``. Anything with these methods can replace the rulebook."""
 
+    # Recorded with every run that the classifier takes part in.
+    name: str
+
     def add_topics(self, tickets: DataFrame) -> DataFrame:
         """Add ``ai_topic``, ``ai_topic_source`` and the topic's sorted ``acceptable_codes`` to every row."""
 
     def add_signals(self, tickets: DataFrame) -> DataFrame:
         """Add ``ai_replacement_signal`` and ``ai_low_info_note`` to every row."""
 
+    def mentions_replacement(self, text: str) -> str:
+        """A SQL condition for whether a text brings up a replacement at all."""
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -74,28 +77,31 @@ class Rule:
 
 @dataclass(frozen=True)
 class Rulebook:
-    """Ordered topic and signal rules; within each set the first rule that hits wins."""
+    """Ordered topic and signal rules; within each set the first rule that hits wins.
+
+    The ``glossary`` pairs the desk's slang with what it stands for. It is spelt out, inside words too, before
+    the rules see a text.
+    """
 
     topics: Sequence[Rule]
     signals: Sequence[Rule]
+    name: str = "rules-v1"
+    glossary: Sequence[tuple[str, str]] = ()
 
     @classmethod
     def from_table(cls, text_rules: DataFrame) -> Rulebook:
-        """Load and check the ``text_rules`` table."""
-        rows = text_rules.take(_MAX_RULES + 1)
-        if len(rows) > _MAX_RULES:
-            raise ValueError(f"text_rules has more than {_MAX_RULES} rules")
+        """Load and check the ``text_rules`` table, which is configuration and is compiled into the plans."""
         rule_sets: dict[str, list[Rule]] = {"topic": [], "signal": []}
-        for row in sorted(rows, key=lambda row: row.rule_order):
+        for row in sorted(text_rules.collect(), key=lambda row: row.rule_order):
             codes = tuple(code for code in row.acceptable_codes if code is not None)
             rule_sets.setdefault(row.rule_set, []).append(Rule(row.rule_label, row.cue_pattern, codes))
         return cls(rule_sets["topic"], rule_sets["signal"])
 
     def add_topics(self, tickets: DataFrame) -> DataFrame:
         """Try every rule on the note. The message, often far longer, is read only when none hits."""
-        noted = derive(tickets, _note=normalise("agent_notes"))
+        noted = derive(tickets, _note=self._read("agent_notes"))
         noted = derive(noted, _note_rule=_winner(self.topics, "_note"))
-        messaged = derive(noted, _message=f"IF(_note_rule IS NULL, {normalise('customer_message')}, NULL)")
+        messaged = derive(noted, _message=f"IF(_note_rule IS NULL, {self._read('customer_message')}, NULL)")
         decided = derive_once(
             messaged,
             _rule=f"coalesce(_note_rule, {_winner(self.topics, '_message')})",
@@ -111,7 +117,7 @@ class Rulebook:
 
     def add_signals(self, tickets: DataFrame) -> DataFrame:
         """Only the agent's note counts: a customer asking for a replacement is no evidence of getting one."""
-        decided = derive_once(derive(tickets, _note=normalise("agent_notes")), _rule=_winner(self.signals, "_note"))
+        decided = derive_once(derive(tickets, _note=self._read("agent_notes")), _rule=_winner(self.signals, "_note"))
         labelled = derive(
             decided, ai_replacement_signal=_label(self.signals, "none"), ai_low_info_note=says_nothing("_note")
         )
@@ -119,9 +125,15 @@ class Rulebook:
 
     def mentions_replacement(self, text: str) -> str:
         """True when a rule for the mere mention of a replacement hits the text, whatever else hits."""
-        hits = [rule.hits(normalise(text)) for rule in self.signals if rule.label == MENTIONED]
+        hits = [rule.hits(self._read(text)) for rule in self.signals if rule.label == MENTIONED]
         return " OR ".join(hits) or "false"
 
+    def _read(self, text: str) -> str:
+        text = normalise(text)
+        for slang, meaning in self.glossary:
+            text = f"replace({text}, {literal(slang)}, {literal(meaning)})"
+        return text
+
 
 def _winner(rules: Sequence[Rule], text: str) -> str:
     return first_match(((rule.hits(text), str(number)) for number, rule in enumerate(rules)), "CAST(NULL AS INT)")

@@ -16,7 +16,7 @@ from refundry.functions.stats import wilson_interval
 from refundry.operators.frames import constant_rows, derive, stack, summarise
 from refundry.operators.joins import lookup_stored
 from refundry.operators.ranking import lowest_other, lowest_two
-from refundry.plans.classification import BOTH_STATED, DECLINED, MENTIONED, Rulebook
+from refundry.plans.classification import BOTH_STATED, DECLINED, MENTIONED, TextClassifier
 from refundry.plans.lookups import ORDER_BASIS
 from refundry.plans.tickets import REPLACED
 from refundry.policy import FLAGGED_CLASSES, Policy
@@ -173,7 +173,7 @@ def repeat_refunds(refunds: DataFrame) -> DataFrame:
     )
 
 
-def register(graded: DataFrame, rulebook: Rulebook, policy: Policy) -> DataFrame:
+def register(graded: DataFrame, classifier: TextClassifier, policy: Policy) -> DataFrame:
     """The flagged refunds with their evidence and cost. ``graded`` has order, product and agent columns."""
     return graded.where("case_no > 0").selectExpr(
         *_REGISTER_FACTS,
@@ -182,7 +182,7 @@ def register(graded: DataFrame, rulebook: Rulebook, policy: Policy) -> DataFrame
         f"{recode('case_no', {case.number: case.title for case in _CASES})} AS classification",
         f"{recode('case_no', {case.number: case.evidence for case in _CASES})} AS evidence",
         "evidence_source",
-        f"{rulebook.mentions_replacement('customer_message')} AS customer_message_mentions_replacement",
+        f"{classifier.mentions_replacement('customer_message')} AS customer_message_mentions_replacement",
         f"{ORDER_BASIS} AS order_id_basis",
         f"{_CORROBORATED} AS text_corroborated",
         "cross_ticket_partner",

@@ -100,6 +100,7 @@ class LearnedClassifier:
 
     model: TextModel
     rulebook: Rulebook
+    name: str = "learned-topics"
 
     def add_topics(self, tickets: DataFrame) -> DataFrame:
         """Add the model's topic, with ``model`` as its source."""
@@ -115,6 +116,10 @@ class LearnedClassifier:
         """Add the rulebook's signals."""
         return self.rulebook.add_signals(tickets)
 
+    def mentions_replacement(self, text: str) -> str:
+        """The rulebook's condition."""
+        return self.rulebook.mentions_replacement(text)
+
 
 def split_by_time(refunds: DataFrame, test_from: datetime, policy: Policy) -> DataFrame:
     """The validly coded refunds with ``split``: ``catchall``, else ``test`` from a moment on, else ``train``."""

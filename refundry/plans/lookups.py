@@ -1,8 +1,4 @@
-"""A ticket's order, product, customer and agent. No lookup adds or removes a ticket, and nothing is imputed.
-
-``lines`` are always raw export lines that include those of the tickets. They show which keys are asked for, and
-which are hot, at the cost of a narrow scan instead of a second deduplication.
-"""
+"""A ticket's order, product, customer and agent. No lookup adds or removes a ticket, and nothing is imputed."""
 
 from __future__ import annotations
 
@@ -11,10 +7,9 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from refundry.functions.parsing import parse_time
 from refundry.functions.sql import recode
 from refundry.operators.frames import derive, stack
-from refundry.operators.joins import latest_as_of, lookup, lookup_effective
+from refundry.operators.joins import HotKeys, latest_as_of, lookup, lookup_effective
 
 # ``order_id`` infers missing order ids, and ``order`` then adds the details of the quoted or inferred order.
 Lookup = Literal["order_id", "order", "product", "customer", "agent"]
@@ -45,6 +40,21 @@ ORDER_BASIS = recode(
     "order_join", {"order_id": "quoted on ticket", "fallback_cust_sku": "inferred (customer+SKU)"}, "none"
 )
 
+# What a ticket without an order id is matched on, and that day, which is null on all other tickets.
+_ORDER_QUESTION = ("customer_id", "product_sku", "_day")
+_ASKING_DAY = "IF(order_id IS NULL, CAST(created_at AS DATE), NULL)"
+
+
+class Demand:
+    """Which keys the lookups will be asked for, and which of them are hot.
+
+    ``lines`` are parsed export lines or stored tickets. They must include the tickets and be cheap to scan.
+    """
+
+    def __init__(self, lines: DataFrame) -> None:
+        self.lines = derive(lines, _day=_ASKING_DAY)
+        self.hot = HotKeys(self.lines, _ORDER_QUESTION, *([key] for key in KEY_COLUMNS if key in lines.columns))
+
 
 def providing(columns: Iterable[str]) -> list[Lookup]:
     """The lookups, in order, that it takes to have these columns of the canonical fact."""
@@ -66,34 +76,32 @@ def orders_concerning(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return stack(*(lookup(orders, keys.distinct(), keys.columns, how="left_semi") for keys in wanted)).distinct()
 
 
-def infer_orders(tickets: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def infer_orders(tickets: DataFrame, orders: DataFrame, demand: Demand) -> DataFrame:
     """Fill a missing ``order_id`` with the customer's latest order of the product up to the ticket's day.
 
     ``order_inferred`` tells where that happened.
     """
-    keys = ["customer_id", "product_sku"]
-    questions = lines.where("order_id IS NULL").selectExpr(*keys, f"CAST({parse_time('created_at')} AS DATE) AS _day")
     answers = latest_as_of(
-        questions,
+        demand.lines.where("order_id IS NULL"),
         orders.selectExpr("customer_id", "sku AS product_sku", "order_date AS _day", "order_id AS _inferred"),
-        keys,
+        _ORDER_QUESTION[:-1],
         day="_day",
         value="_inferred",
     )
-    asking = derive(tickets, _day="IF(order_id IS NULL, CAST(created_at AS DATE), NULL)")
+    asking = derive(tickets, _day=_ASKING_DAY)
     return derive(
-        lookup(asking, answers, [*keys, "_day"], scatter_by="ticket_id", keys_like=questions),
+        lookup(asking, answers, _ORDER_QUESTION, scatter_by="ticket_id", keys_like=demand.hot),
         order_id="coalesce(order_id, _inferred)",
         order_inferred="_inferred IS NOT NULL",
     ).drop("_day", "_inferred")
 
 
-def add_order_details(tickets: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def add_order_details(tickets: DataFrame, orders: DataFrame, demand: Demand) -> DataFrame:
     """After ``infer_orders``: add the order's columns, and flag quoted orders that are unknown or do not fit."""
     details = orders.withColumnsRenamed({"customer_id": "_buyer", "sku": "_bought", "channel": "order_channel"})
     quoted_and_found = "NOT order_inferred AND _found IS NOT NULL"
     return derive(
-        lookup(tickets, derive(details, _found="true"), ["order_id"], scatter_by="ticket_id", keys_like=lines),
+        lookup(tickets, derive(details, _found="true"), ["order_id"], scatter_by="ticket_id", keys_like=demand.hot),
         order_join="""CASE WHEN order_inferred THEN 'fallback_cust_sku'
                            WHEN order_id IS NULL THEN 'unmatched'
                            WHEN _found THEN 'order_id'
@@ -103,19 +111,19 @@ def add_order_details(tickets: DataFrame, orders: DataFrame, lines: DataFrame) -
     ).drop("_buyer", "_bought", "_found")
 
 
-def add_products(tickets: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
+def add_products(tickets: DataFrame, products: DataFrame, demand: Demand) -> DataFrame:
     """Add the name, family, price and cost of the ticket's product."""
     table = products.selectExpr("sku AS product_sku", *PRODUCT_COLUMNS)
-    return lookup(tickets, table, ["product_sku"], scatter_by="ticket_id", keys_like=lines)
+    return lookup(tickets, table, ["product_sku"], scatter_by="ticket_id", keys_like=demand.hot)
 
 
-def add_customers(tickets: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
+def add_customers(tickets: DataFrame, customers: DataFrame, demand: Demand) -> DataFrame:
     """Add the customer's service plan and sign-up date. The name stays out of the fact table."""
     table = customers.selectExpr("customer_id", *CUSTOMER_COLUMNS)
-    return lookup(tickets, table, ["customer_id"], scatter_by="ticket_id", keys_like=lines)
+    return lookup(tickets, table, ["customer_id"], scatter_by="ticket_id", keys_like=demand.hot)
 
 
-def add_agents(tickets: DataFrame, roster: DataFrame, lines: DataFrame) -> DataFrame:
+def add_agents(tickets: DataFrame, roster: DataFrame, demand: Demand) -> DataFrame:
     """Add the agent's assignment on the day the ticket was created, or else the agent's latest one."""
     history = roster.withColumnsRenamed({name: f"agent_{name}" for name in ("name", "team", "tier", "site", "shift")})
     assigned = lookup_effective(
@@ -127,7 +135,7 @@ def add_agents(tickets: DataFrame, roster: DataFrame, lines: DataFrame) -> DataF
         valid_to="to_date",
         tie_break="roster_line",
         scatter_by="ticket_id",
-        keys_like=lines,
+        keys_like=demand.hot,
     )
     outcome = """CASE WHEN agent_name IS NULL THEN 'agent_not_in_roster'
                       WHEN is_covered THEN 'in_window'

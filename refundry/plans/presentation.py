@@ -47,9 +47,12 @@ _READING_ORDER = {
     "catchall_review_table": ("section", "metric"),
     "quality_checks": ("check_group", "check_name"),
     "validation_figures": ("section", "try_cast(subject AS BIGINT)", "subject", "metric"),
+    "run_verification": ("tier", "result_name"),
+    "board_pack": ("raw_total",),
+    "policy_change_effect": ("scope", "agent_team"),
     "review_summary": ("sheet_id",),
     "review_disagreements": ("sheet_id", "review_line"),
-    "rule_gap_discovery": ("-unexplained_notes", "wording"),
+    "rule_gap_discovery": ("-unexplained_notes", "wording", "-spelling_notes", "spelling"),
 }
 
 

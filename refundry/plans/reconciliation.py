@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refundry.functions.parsing import quarter_label
 from refundry.functions.sql import TOTAL_TYPE, as_rows, first_match, literal, recode, tally, total
 from refundry.operators.frames import constant_rows, derive, stack, summarise
 from refundry.plans import tickets as ticket_plans
@@ -88,6 +89,21 @@ def bridge(sums: DataFrame) -> DataFrame:
     return derive(steps, bridge_check_inr=_money(gap))
 
 
+def closing(stated: DataFrame, kept: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Per quarter: whether a bridge ``closes`` when its steps are summed from the kept and dropped rows themselves."""
+    sides = stack(
+        stated.where("quarter != 'TOTAL'"),
+        kept.selectExpr("quarter", "refund_amount_raw", "refund_amount_norm"),
+        dropped.selectExpr(f"{quarter_label('created_at')} AS quarter", "refund_amount_raw"),
+    )
+    agreements = (
+        f"{total('raw_export_inr')} = {total('refund_amount_raw')}",
+        f"{total('canonical_inr')} = {total('refund_amount_norm')}",
+        f"{total('abs(bridge_check_inr)')} = 0",
+    )
+    return summarise(sides, ["quarter"], closes=" AND ".join(agreements))
+
+
 def waterfall(sums: DataFrame) -> DataFrame:
     """The bridge as four steps, in both orders of its adjustments."""
     levels = {

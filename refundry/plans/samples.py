@@ -7,13 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from refundry.functions.sql import literal
-from refundry.operators.frames import derive, sort_by, stack, summarise
+from refundry.operators.frames import derive, stack, summarise
 from refundry.operators.joins import lookup, lookup_stored
 from refundry.operators.ranking import number_rows
 from refundry.operators.sampling import draw_quotas, shuffle_order
-from refundry.plans.classification import TEXT_COLUMNS
 from refundry.plans.lookups import ORDER_BASIS
 from refundry.policy import FLAGGED_CLASSES, Policy
+from refundry.sources.schemas import SHEET_ENTRIES, SHEET_LAYOUT
 from refundry.sources.scratch import materialise
 
 
@@ -34,18 +34,6 @@ class RuleSample(NamedTuple):
 
 RULE_SAMPLES = (RuleSample("dev", 7, 10, 15), RuleSample("holdout", 99, 6, 11))
 
-_FIELDS_TO_FILL = (
-    "human_label",
-    "human_confidence",
-    "evidence_basis",
-    "evidence_source",
-    "reasoning",
-    "policy_reference",
-    "reviewer_type",
-    "correct",
-    "review_notes",
-)
-
 
 def review_sample(graded: DataFrame, labelled_before: DataFrame, policy: Policy) -> DataFrame:
     """The policy's quota from each predicted class, among the refunds that nobody has labelled yet."""
@@ -95,21 +83,25 @@ def add_siblings(subjects: DataFrame, tickets: DataFrame) -> DataFrame:
     ).drop("_listed")
 
 
-def blank_sheet(redacted_cases: DataFrame, seed: int) -> DataFrame:
-    """Lay out drawn cases for a blind review: shuffled, with empty fields, and the prediction last to be hidden."""
-    numbered = number_rows(redacted_cases, shuffle_order("ticket_id", f"sheet {seed}"), "sheet_row")
-    return sort_by(numbered, "sheet_row").selectExpr(
-        "sheet_row",
-        "ticket_id",
-        "refund_amount_norm AS refund_amount_inr",
-        "refund_reason_code",
-        "replacement_issued",
-        "agent_id",
-        "left(string(created_at), 16) AS created_at",
-        f"{ORDER_BASIS} AS order_id_basis",
-        "product_name",
-        "other_tickets_same_order",
-        *TEXT_COLUMNS,
-        *(f"'' AS {name}" for name in _FIELDS_TO_FILL),
-        "existing_prediction",
+def shuffled_lines(drawn: DataFrame, sheet_id: int, seed: int) -> DataFrame:
+    """Drawn tickets as the lines of one sheet, in an order that does not give their class away."""
+    lines = drawn.selectExpr(f"{literal(sheet_id)} AS sheet_id", "ticket_id", "existing_prediction")
+    return number_rows(lines, shuffle_order("ticket_id", f"sheet {seed}"), "sheet_row")
+
+
+def listed_lines(review_labels: DataFrame) -> DataFrame:
+    """The lines of earlier sheets, each numbered within its sheet."""
+    return number_rows(review_labels, ["review_line"], "sheet_row", group="sheet_id")
+
+
+def blank_sheets(lines: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Lay out stored ``lines`` for a blind review, under their ``file_name``. Unknown tickets get no evidence."""
+    shown = derive(
+        evidence,
+        refund_amount_inr="refund_amount_norm",
+        created_at="left(string(created_at), 16)",
+        order_id_basis=ORDER_BASIS,
     )
+    filled = lookup_stored(lines, shown, ["ticket_id"], scatter_by="struct(sheet_id, sheet_row)")
+    blank = derive(filled, **dict.fromkeys(SHEET_ENTRIES, "''"))
+    return blank.selectExpr("concat('sheet-', sheet_id, '.csv') AS file_name", *SHEET_LAYOUT)

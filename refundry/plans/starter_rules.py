@@ -1,4 +1,4 @@
-"""The rulebook for a desk that has no ``text_rules`` table yet.
+"""The rulebook for a desk that has no ``text_rules`` table yet; ``Policy.starter_rules`` switches it on.
 
 Agents abbreviate: rfnd is refund, rplc replacement, pkp pickup, txn transaction and rcvd received. Cues short
 enough to hide inside other words, like "dent" in "incident", must stand alone.
@@ -20,6 +20,7 @@ def _rule(label: str, cues: list[str], *codes: str) -> Rule:
 
 
 STARTER_RULEBOOK = Rulebook(
+    name="starter-rules",
     topics=(
         _rule(
             "dup_payment",

@@ -26,6 +26,7 @@ HAS_REMEDY = f"{HAS_AMOUNT} OR {REPLACED}"
 
 # An aggregate over a ticket's copies: it was re-imported if they come from more than one system.
 REIMPORTED = "min(source_system) != max(source_system)"
+COPY_COUNTS = {"lines": "count(*)", "in_reimport_pair": REIMPORTED}
 
 # Tickets with this many lines bypass joins. Any beyond the largest thousand hold under 0.1% of the export each.
 _HOT_TICKET_LINES = 10_000
@@ -86,14 +87,16 @@ def refunds(export: DataFrame, policy: Policy) -> DataFrame:
     return kept_where(export, policy, HAS_AMOUNT).where("has_refund")
 
 
-def copies(export: DataFrame) -> DataFrame:
+def copies(export: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """All raw lines of the tickets that were exported more than once, with ``in_reimport_pair``.
 
-    The most repeated tickets are picked out by a filter instead of the join. Adaptive execution would not
-    split them reliably: it looks at bytes, and identical lines compress to almost none.
+    ``counts`` is a stored table with each ticket's ``COPY_COUNTS``, if there is one already. The most repeated
+    tickets are picked out by a filter instead of the join. Adaptive execution would not split them reliably: it
+    looks at bytes, and identical lines compress to almost none.
     """
-    per_ticket = summarise(export, ["xxhash64(ticket_id)", "ticket_id"], lines="count(*)", in_reimport_pair=REIMPORTED)
-    repeated = materialise(per_ticket.where("lines > 1").select("ticket_id", "in_reimport_pair", "lines"))
+    if counts is None:
+        counts = materialise(summarise(export, ["ticket_id"], **COPY_COUNTS).where("lines > 1"))
+    repeated = counts.where("lines > 1").select("ticket_id", *COPY_COUNTS)
     hot = sort_by(repeated.where(f"lines >= {_HOT_TICKET_LINES}"), "-lines").take(_MAX_HOT_TICKETS)
     is_hot = is_in("ticket_id", [row.ticket_id for row in hot])
     hot_reimport = is_in("ticket_id", [row.ticket_id for row in hot if row.in_reimport_pair])
@@ -101,7 +104,7 @@ def copies(export: DataFrame) -> DataFrame:
     return joined.unionByName(derive(export.where(is_hot), in_reimport_pair=hot_reimport))
 
 
-def dropped(export: DataFrame, policy: Policy) -> DataFrame:
+def dropped(export: DataFrame, policy: Policy, counts: DataFrame | None = None) -> DataFrame:
     """Every line that deduplication removes, typed, with the text of the typed columns kept as ``*_text``."""
-    losers = all_but_first(copies(export), "ticket_id", preference(policy))
+    losers = all_but_first(copies(export, counts), "ticket_id", preference(policy))
     return parse(derive(losers, **{f"{name}_text": name for name in _PARSERS}))

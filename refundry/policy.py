@@ -39,6 +39,9 @@ class Policy:
     goodwill_cap: int = 500
     plausible_price_multiple: int = 2
 
+    # Read free text by the built-in starter rules instead of the text_rules table.
+    starter_rules: bool = False
+
     # Agent comparisons: standard errors that make an outlier, and the refunds needed to compare reason mixes.
     outlier_z: float = 3.0
     min_agent_refunds: int = 15

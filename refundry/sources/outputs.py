@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from refundry.functions.sql import literal
 from refundry.operators.frames import stack, summarise
+from refundry.session import concurrently
 from refundry.sources import files, scratch
-from refundry.sources.csv_files import write_csv
-from refundry.sources.tables import Tables
+from refundry.sources.csv_files import read_written_csv, write_csv
+from refundry.sources.tables import MissingInputError, Tables
 
 PROCESSED, PRIVATE, PUBLIC = "processed", "private", "public"
 
@@ -37,34 +43,46 @@ class Outputs:
         """The folder of one result."""
         return f"{self.folder}/{tier}/{name}"
 
-    def claim(self, tier: str, name: str) -> str:
+    def claim(self, tier: str, name: str, **description: object) -> str:
         """The folder to write one result to. If it exists, a marker must show that an earlier run made it."""
-        path, marker = self.path(tier, name), f"{self.folder}/.{tier}.{name}.written"
-        if not files.exists(self.spark, marker):
-            if files.exists(self.spark, path):
-                raise FileExistsError(f"{path} was not written by this library, so it will not be replaced")
-            files.write_text(self.spark, marker, "")
+        path, marker = self.path(tier, name), self._marker(tier, name)
+        if not files.exists(self.spark, marker) and files.exists(self.spark, path):
+            raise FileExistsError(f"{path} was not written by this library, so it will not be replaced")
+        files.write_text(self.spark, marker, json.dumps(description))
         return path
 
     def table(self, tier: str, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table as Parquet."""
-        path = self.claim(tier, name)
+        path = self.claim(tier, name, format="parquet", schema=frame.schema.jsonValue())
         frame.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
-        self.written[tier, name] = self.spark.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
+        self.written[tier, name] = self._open(path, "parquet", frame.schema)
         return self.written[tier, name]
 
     def report(self, tier: str, name: str, frame: DataFrame) -> DataFrame:
         """Store a report as CSV with headers."""
-        self.written[tier, name] = write_csv(frame, self.claim(tier, name), mode="overwrite")
+        path = self.claim(tier, name, format="csv", schema=frame.schema.jsonValue())
+        self.written[tier, name] = write_csv(frame, path, mode="overwrite")
         return self.written[tier, name]
 
     def document(self, tier: str, name: str, frame: DataFrame) -> DataFrame:
         """Store each row as one JSON object; undefined figures are written as null."""
-        path = self.claim(tier, name)
+        path = self.claim(tier, name, format="json", schema=frame.schema.jsonValue())
         frame.write.json(path, mode="overwrite", ignoreNullFields=False)
-        self.written[tier, name] = self.spark.read.schema(frame.schema).json(path)
+        self.written[tier, name] = self._open(path, "json", frame.schema)
         return self.written[tier, name]
 
+    def record_run(self, classifier: str) -> None:
+        """Note in ``run.json`` which classifier made the results."""
+        files.write_text(self.spark, f"{self.folder}/run.json", json.dumps({"classifier": classifier}))
+
+    def read_back(self, results: Iterable[tuple[str, str]]) -> dict[tuple[str, str], DataFrame]:
+        """What an earlier run stored, by (tier, name). One error names all that are missing or unreadable."""
+        found = concurrently(self.spark, {result: partial(self._read_back, *result) for result in results})
+        lost = ["/".join(result) for result, stored in found.items() if stored is None]
+        if lost:
+            raise MissingInputError(f"missing or unreadable in {self.folder}: {', '.join(lost)}")
+        return found
+
     def inventory(self) -> DataFrame:
         """Everything written so far, with the number of rows found on reading it back."""
         counts = [
@@ -78,3 +96,21 @@ class Outputs:
             for (tier, name), stored in sorted(self.written.items())
         ]
         return stack(*counts)
+
+    def _marker(self, tier: str, name: str) -> str:
+        return f"{self.folder}/.{tier}.{name}.written"
+
+    def _open(self, path: str, file_format: str, schema: StructType) -> DataFrame:
+        if file_format == "csv":
+            return read_written_csv(self.spark, path, schema)
+        return self.spark.read.load(path, file_format, schema, mode="FAILFAST").selectExpr(*schema.names)
+
+    def _read_back(self, tier: str, name: str) -> DataFrame | None:
+        try:
+            marked = json.loads(files.read_text(self.spark, self._marker(tier, name)))
+            stored = self._open(self.path(tier, name), marked["format"], StructType.fromJson(marked["schema"]))
+            # Counting opens every Parquet footer; text formats show their damage only when all cells are parsed.
+            stored.selectExpr("count(*)" if marked["format"] == "parquet" else "max(xxhash64(*))").collect()
+        except (Py4JJavaError, PySparkException, KeyError, ValueError):
+            return None
+        return stored

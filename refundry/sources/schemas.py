@@ -53,6 +53,34 @@ SHEET_COLUMNS = (
     "reviewer_type",
 )
 
+# The columns of a review sheet as it is handed out: evidence, the fields to fill in, and last the prediction.
+SHEET_EVIDENCE = (
+    "sheet_row",
+    "ticket_id",
+    "refund_amount_inr",
+    "refund_reason_code",
+    "replacement_issued",
+    "agent_id",
+    "created_at",
+    "order_id_basis",
+    "product_name",
+    "other_tickets_same_order",
+    "customer_message",
+    "agent_notes",
+)
+SHEET_ENTRIES = (
+    "human_label",
+    "human_confidence",
+    "evidence_basis",
+    "evidence_source",
+    "reasoning",
+    "policy_reference",
+    "reviewer_type",
+    "correct",
+    "review_notes",
+)
+SHEET_LAYOUT = (*SHEET_EVIDENCE, *SHEET_ENTRIES, "existing_prediction")
+
 
 def declare(*columns: str | tuple[str, DataType]) -> StructType:
     """A schema from column names, which are text, and (name, type) pairs."""

@@ -113,7 +113,8 @@ def test_tickets_get_the_assignment_of_their_day(spark, tables):
 def test_the_fact_is_the_same_when_no_lookup_can_be_broadcast(spark, tables, configured):
     folder = tables(**awkward_tables(seed=2))
     with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        fact = Desk(spark, folder).canonical()
+        desk = Desk(spark, folder)
+        fact = desk.canonical(desk.ticket_keys())
         StatedResults(folder).assert_equal("canonical_tickets", fact.dtypes, fact.collect())
 
 
@@ -121,8 +122,9 @@ def test_narrowing_the_orders_to_a_batch_changes_none_of_its_lookups(spark, tabl
     desk = Desk(spark, tables(**awkward_tables(tickets=30)))
     orders = desk.tables["shop_orders"]
     narrowed = lookups.orders_concerning(orders, desk.export)
-    inferred = lookups.infer_orders(desk.tickets(), narrowed, desk.export)
-    resolved = lookups.add_order_details(inferred, narrowed, desk.export)
+    demand = lookups.Demand(desk.lines())
+    inferred = lookups.infer_orders(desk.tickets(), narrowed, demand)
+    resolved = lookups.add_order_details(inferred, narrowed, demand)
     assert narrowed.count() < orders.count()
     assert by_key(resolved, "ticket_id") == by_key(desk.tickets("order_id", "order"), "ticket_id")
 

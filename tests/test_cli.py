@@ -61,8 +61,9 @@ def test_a_short_lived_scratch_table_takes_only_itself_away(spark):
     assert neighbour.count() == 2
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_a_cluster_without_a_shared_folder_is_refused(spark):
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsparkSession=spark._jsparkSession)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(cluster, "table")
 

@@ -1,12 +1,15 @@
 """Text rules, grades and the business case. All notes and messages are made up."""
 
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from refundry import Policy
+from refundry import Desk, Policy
 from refundry.jobs import exceptions, text
 from refundry.operators.frames import derive
+from refundry.sources.tables import MissingInputError
 from tests.rows import by_key, line, order, product, read_csv, read_json, rule, write_table
 
 NOTES = {
@@ -28,7 +31,7 @@ def test_every_rule_is_tried_on_the_note_before_any_on_the_message(spark, tables
     assert topics == {note: answer for (note, _), answer in cases.items()}
 
 
-def test_the_starter_rules_apply_without_a_rules_table(spark, tmp_path):
+def test_the_starter_rules_apply_only_when_the_policy_asks_for_them(spark, tmp_path):
     cases = {
         "customer was charged twice, reversed Rs 900": ("dup_payment", "none"),
         "saw a duplicate txn": ("dup_payment", "none"),
@@ -51,10 +54,27 @@ def test_the_starter_rules_apply_without_a_rules_table(spark, tmp_path):
     }
     export = [line(note, "1", agent_notes=note) for note in cases]
     write_table(tmp_path / "ticket_export.parquet", "ticket_export", export)
-    classified = text.classified_refunds(spark, str(tmp_path))
+    with pytest.raises(MissingInputError, match="text_rules"):
+        text.classified_refunds(spark, str(tmp_path))
+    classified = text.classified_refunds(spark, str(tmp_path), policy=Policy(starter_rules=True))
     assert by_key(classified, "ticket_id", "ai_topic", "ai_replacement_signal") == cases
 
 
+def test_a_rulebook_of_any_length_is_read_whole(spark, tables):
+    rules = [rule("topic", f"topic{number}", f"cue{number}") for number in range(5001)]
+    assert len(Desk(spark, tables(text_rules=rules)).rulebook.topics) == 5001
+
+
+def test_the_evidence_of_one_case_stores_no_other_tickets_text(spark, tables):
+    folder = tables(ticket_export=[line(name, "1", agent_notes=f"reship for {name}") for name in ("mine", "other")])
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.rglob("*.parquet"))
+    evidence = exceptions.exception_evidence(spark, folder, ticket_id="mine")
+    assert by_key(evidence, "ticket_id", "agent_notes") == {"mine": "reship for mine"}
+    stored = [pq.read_table(path).to_pylist() for path in set(scratch.rglob("*.parquet")) - earlier]
+    assert stored and "for other" not in str(stored)
+
+
 def test_recorded_codes_are_checked_against_the_text(spark, tables):
     cases = {
         "fits": ("DOA-REPL", "crushed", ("DOA-REPL|LOST-TRANSIT", True, False, False, False)),

@@ -2,19 +2,21 @@
 
 import csv
 import hashlib
+import json
 from pathlib import Path
 
 import pytest
 
 from refundry import Audit, Desk
-from refundry.jobs import cleaning, full_run
+from refundry.jobs import cleaning, full_run, quality
 from refundry.operators.frames import derive
 from refundry.plans.classification import CLASSIFICATION_COLUMNS
+from refundry.plans.profiling import RepeatedKeyError
 from refundry.sources.csv_files import read_written_csv
 from refundry.sources.schemas import DELIVERY_FILES
 from refundry.sources.tables import MissingInputError, Tables
 from tests.comparison import assert_same_rows
-from tests.rows import by_key, line, read_csv, read_table
+from tests.rows import by_key, line, order, product, read_csv, read_table
 
 # Each written report, and the statement that its rows must equal.
 REPORTS = {
@@ -130,7 +132,7 @@ def test_a_damaged_csv_input_stops_the_run(spark, tmp_path, text, problem):
 
 def test_all_missing_inputs_are_named_before_anything_is_written(spark, tmp_path):
     (tmp_path / "orders.csv").write_text("order_id\n")
-    with pytest.raises(MissingInputError, match="ticket_export, shop_customers, products, agent_roster"):
+    with pytest.raises(MissingInputError, match="ticket_export, shop_customers, products, agent_roster, text_rules"):
         full_run.refund_audit_run(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
@@ -153,12 +155,65 @@ def test_a_folder_that_someone_else_made_is_never_replaced(spark, tables, tmp_pa
 def test_the_validation_report_is_written_with_its_companions(spark, small_tables, stated, tables, tmp_path):
     for folder in (tables(), small_tables):
         full_run.validation_report(spark, folder, out_dir=str(tmp_path))
-    assert {str(path.relative_to(tmp_path)): len(read_csv(path)) for path in tmp_path.glob("*/*")} == {
+    companions = {
         "public/validation_figures": len(stated.rows("validation_report")),
         "public/quality_checks": 26,
         "public/review_summary": len(stated.rows("public_review_summary")),
         "private/review_disagreements": len(stated.rows("review_disagreements")),
+        **{path: len(stated.rows(name)) for path, name in REPORTS.items()},
     }
+    assert {path: len(read_csv(tmp_path / path)) for path in companions} == companions
+
+
+def test_what_stops_the_audit_stops_its_validation(spark, tables):
+    with pytest.raises(RepeatedKeyError):
+        full_run.validation_report(spark, tables(shop_orders=[order("O1"), order("O1")]))
+
+
+def test_verification_reads_what_is_stored_and_changes_none_of_it(spark, tables, tmp_path):
+    folder = tables(ticket_export=[line("t", "900", "legacy_fd"), line("t", "9", refund_reason_code="CANCEL")])
+    full_run.refund_audit_run(spark, folder, out_dir=str(tmp_path))
+    passing = set(by_key(quality.quality_checks(spark, folder, run_dir=str(tmp_path)).where("passed"), "check_name"))
+    for part in list(tmp_path.glob("processed/canonical_tickets/*/*.parquet")):
+        part.with_name(f"copy-of-{part.name}").write_bytes(part.read_bytes())
+    before = fingerprint(tmp_path)
+
+    report = full_run.stored_run_verification(spark, folder, run_dir=str(tmp_path), out_dir=str(tmp_path / "sign-off"))
+    assert report.where("result_name = 'canonical_tickets'").first()[2:6] == (2, 18, 9, False)
+    verdicts = read_csv(tmp_path / "sign-off/public/quality_checks")
+    still = {row["check_name"] for row in verdicts if row["passed"] == "true"}
+    assert {"bridge_closes", "kept_ids_unique", "reason_value"} <= passing - still
+    assert report.first().checks_passed == len(still)
+    assert before.items() <= fingerprint(tmp_path).items()
+
+    (tmp_path / "private/agent_totals").rename(tmp_path / "private/mislaid")
+    (tmp_path / "public/reason_summary/extra.csv").write_text("not,the,header\n1,2,3\n")
+    with pytest.raises(MissingInputError, match=": private/agent_totals, public/reason_summary$"):
+        full_run.board_pack(spark, folder, run_dir=str(tmp_path))
+
+
+def test_classifiers_are_compared_with_the_first_and_stored_apart(spark, tables, tmp_path):
+    export = [
+        line("confirmed", "10", replacement_issued="Y", product_sku="S1"),
+        line("likely if understood", "20", agent_notes="Refund + SWAP", product_sku="S1"),
+        line("ambiguous if understood", "40", agent_notes="swapped?", customer_message="a swap please"),
+        line("new topic", "600", customer_message="pls cncl", refund_reason_code="GW-OTHER"),
+    ]
+    folder = tables(ticket_export=export, products=[product("S1")])
+    impact = full_run.classifier_impact(spark, folder, out_dir=str(tmp_path))
+    assert_same_rows(
+        impact.drop("checks_passed").collect(),
+        [
+            ("rules-v1", 1, 0, 0, 0.25, 740 / 3 * 0.96, 0.0, 0, 0, 0, 0, 0),
+            ("rules-v1-glossary", 1, 1, 1, 0.25, 740 / 3 * 0.96, 740 / 3, 1, 2, 1, 2, 60),
+        ],
+    )
+    for name, mentions in (("rules-v1", ["false"]), ("rules-v1-glossary", ["false", "false", "true"])):
+        assert json.loads((tmp_path / name / "run.json").read_text()) == {"classifier": name}
+        register = read_csv(tmp_path / name / "private/exception_register")
+        assert [case["customer_message_mentions_replacement"] for case in register] == mentions
+        passed = sum(row["passed"] == "true" for row in read_csv(tmp_path / name / "public/quality_checks"))
+        assert by_key(impact, "classifier", "checks_passed")[name] == passed
 
 
 def test_every_result_is_offered_by_name(spark, small_tables, stated):
@@ -174,9 +229,9 @@ def test_every_result_is_offered_by_name(spark, small_tables, stated):
     [
         (
             lambda fact: fact.where("ticket_id != 'pair'"),
-            {"rows_add_up", "dropped_ids_kept", "unique_ids", "canon_count"},
+            {"rows_add_up", "dropped_ids_kept", "unique_ids", "canon_count", "bridge_closes"},
         ),
-        (lambda fact: fact.union(fact), {"kept_ids_unique", "exception_ids_unique", "canon_total"}),
+        (lambda fact: fact.union(fact), {"kept_ids_unique", "exception_ids_unique", "canon_total", "bridge_closes"}),
         (
             lambda fact: derive(fact, refund_amount_norm="refund_amount_raw", scale_divisor="1"),
             {"divisor_fits_source", "canon_total", "monthly_totals"},

@@ -68,7 +68,7 @@ def test_the_sheet_shows_the_drawn_tickets_evidence_and_nothing_else(spark, fold
         assert (row.order_id_basis, row.other_tickets_same_order) == (basis, "; ".join(siblings))
         assert (row.customer_message, row.agent_notes) == redacted[row.ticket_id]
         assert row[12:21] == ("",) * 9
-    written = read_csv(tmp_path / "private/review_sheet")
+    written = read_csv(tmp_path / "private/review_sheets")
     assert [int(row["sheet_row"]) for row in written] == list(range(1, len(drawn) + 1))
     assert list(written[0])[-1] == "existing_prediction"
 
@@ -78,7 +78,7 @@ def test_an_existing_sheet_is_replaced_only_by_force(spark, tables, tmp_path):
     later = tables(ticket_export=[line("t", "1")])
     with pytest.raises(FileExistsError):
         review.review_sheet(spark, later, out_dir=str(tmp_path))
-    assert read_csv(tmp_path / "private/review_sheet") == []
+    assert read_csv(tmp_path / "private/review_sheets") == []
     assert review.review_sheet(spark, later, out_dir=str(tmp_path), force=True).count() == 1
 
 
@@ -116,6 +116,47 @@ def test_returned_files_are_scored_under_any_of_the_prediction_columns_names(spa
     assert sorted(rescored) == sorted(scored)
 
 
+def test_no_returned_sheet_is_pooled_or_passed_over(spark, tables, tmp_path):
+    for name in ("alice-1.csv", "sheet-2.CSV"):
+        return_sheet(tmp_path / name, ["human_label"], ["likely"])
+    assert set(by_key(review.review_scoring(spark, tables(), sheets_dir=str(tmp_path)), "sheet_id")) == {1, 2}
+    for name in ("bob-1.csv", "final.csv", "sheet-3.xlsx"):
+        return_sheet(tmp_path / name, ["human_label"], ["likely"])
+    with pytest.raises(ValueError, match=": alice-1.csv, bob-1.csv, final.csv, sheet-3.xlsx$"):
+        review.review_scoring(spark, tables(), sheets_dir=str(tmp_path))
+
+
+def test_a_drawn_sheet_goes_out_and_comes_back_under_one_name(spark, tables, tmp_path):
+    folder = tables(ticket_export=[line("t", "1", agent_notes='write to a@b.example,\r\n"now"')])
+    review.review_sheet(spark, folder, sheet_id=7, out_dir=str(tmp_path))
+    issued = tmp_path / "private/review_sheets"
+    assert [path.name for path in issued.iterdir()] == ["sheet-7.csv"]
+    filled = read_csv(issued)[0] | {"human_label": " Not_Confirmed", "reasoning": ' NA\r\\"é" ', "correct": "junk"}
+    return_sheet(issued / "sheet-7.csv", filled, filled.values())
+
+    scored = review.score_sheet_files(spark, str(issued), out_dir=str(tmp_path)).collect()
+    assert read_csv(tmp_path / "private/scored_sheet_files") == [filled | {"correct": "Yes"}]
+    assert [(row.file_name, row.agent_notes) for row in scored] == [("sheet-7.csv", 'write to [EMAIL],\r\n"now"')]
+    assert review.score_sheet_files(spark, str(tmp_path / "private/scored_sheet_files")).collect() == scored
+    assert read_csv(issued) == [filled]
+
+
+def test_listed_sheets_are_issued_blank_with_every_line_and_never_over_each_other(spark, tables, tmp_path):
+    lines = [sheet_row("likely", "likely", 4, ticket_id=name) for name in ("t", "gone", None, "t")]
+    folder = tables(ticket_export=[line("t", None, agent_notes="hi")], review_labels=[*lines, sheet_row(None, "x", 5)])
+    review.issue_review_sheets(spark, folder, out_dir=str(tmp_path))
+    shown = ("sheet_row", "ticket_id", "order_id_basis", "agent_notes", "human_label", "existing_prediction")
+    assert [tuple(row[name] for name in shown) for row in read_csv(tmp_path / "private/review_sheets")] == [
+        ("1", "t", "none", "hi", "", "likely"),
+        ("2", "gone", "", "", "", "likely"),
+        ("3", "", "", "", "", "likely"),
+        ("4", "t", "none", "hi", "", "likely"),
+        ("1", "", "", "", "", ""),
+    ]
+    with pytest.raises(FileExistsError, match="sheet-4.csv, sheet-5.csv"):
+        review.issue_review_sheets(spark, folder, out_dir=str(tmp_path))
+
+
 def test_scoring_never_puts_entries_at_risk(spark, tables, tmp_path):
     sheets = tmp_path / "private/scored_sheets"
     return_sheet(sheets / "sheet-1.csv", ["human_label"], ["likely", "a cell under no header"])
@@ -133,4 +174,4 @@ def test_no_summary_is_published_before_a_row_is_reviewed(spark, tables, tmp_pat
     review.public_review_summary(spark, reviewed, out_dir=str(tmp_path))
     assert [row["accuracy"] for row in read_csv(tmp_path / "public/review_summary")] == ["1.0"]
     review.public_review_summary(spark, untouched, out_dir=str(tmp_path))
-    assert read_csv(tmp_path / "public/review_summary") == []
+    assert [row["accuracy"] for row in read_csv(tmp_path / "public/review_summary")] == ["1.0"]

@@ -5,14 +5,18 @@ import re
 import pytest
 
 from refundry import Desk, Policy
-from refundry.jobs import cleaning, exceptions, refunds, text
+from refundry.jobs import cleaning, exceptions, full_run, quality, refunds, text
+from refundry.operators.components import connected_components
 from refundry.operators.dedupe import all_but_first, keep_first
+from refundry.operators.dictionary import candidate_phrases
 from refundry.operators.frames import summarise
 from refundry.operators.joins import latest_as_of, lookup
+from refundry.operators.membership import might_be_among
 from refundry.operators.ranking import lowest_two
 from refundry.operators.sampling import draw_quotas
 from refundry.plans import tickets
 from refundry.sources.schemas import TICKET_COLUMNS
+from tests.effort import effort
 
 ROWS = 120_000
 
@@ -135,7 +139,8 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, small_tables):
 
 
 def test_free_text_crosses_the_network_once_on_its_way_into_the_fact(spark, small_tables):
-    stages = shuffles(final_plan(Desk(spark, small_tables).canonical()))
+    desk = Desk(spark, small_tables)
+    stages = shuffles(final_plan(desk.canonical(desk.ticket_keys())))
     assert sum("customer_message" in stage.schema().catalogString() for stage in stages) == 1
 
 
@@ -148,3 +153,33 @@ def test_filtering_on_a_topic_does_not_repeat_the_rules(spark, small_tables):
 )
 def test_nothing_is_crossed_broadcast_by_force_or_run_in_python(spark, small_tables, job):
     assert not re.search("Cartesian|Broadcast|Python", final_plan(job(spark, small_tables)).toString())
+
+
+def test_an_audit_scans_the_export_four_times_and_checking_it_only_twice(spark, small_tables, configured, tmp_path):
+    with configured({"spark.sql.shuffle.partitions": "2", "spark.sql.maxMetadataStringLength": "1000"}):
+        with effort(spark) as audit:
+            full_run.refund_audit_run(spark, small_tables, out_dir=str(tmp_path)).collect()
+        with effort(spark) as checks:
+            quality.quality_checks(spark, small_tables, run_dir=str(tmp_path))
+    assert (audit.scans_of("ticket_export.parquet"), checks.scans_of("ticket_export.parquet")) == (4, 2)
+
+
+def test_a_dictionary_search_shuffles_its_hits_and_not_all_words(spark):
+    text = "concat(repeat('the parcel never came ', 50), IF(id % 100 = 0, 'says Asha Rao', ''))"
+    texts = spark.range(1000).selectExpr("id", f"{text} AS text")
+    with effort(spark) as search:
+        assert candidate_phrases(texts, "id", "text", spark.sql("VALUES ('Asha Rao'), ('Bo'), ('--')")).count() == 10
+    assert search.rows_shuffled < 200
+
+
+def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark):
+    passing = spark.range(100_000).where(might_be_among("id", spark.range(0, 100_000, 10)))
+    assert passing.where("id % 10 = 0").count() == 10_000 and passing.count() < 10_500
+    assert spark.range(1000).where(might_be_among("id", spark.range(0))).isEmpty()
+
+
+def test_salting_a_hub_loses_none_of_its_links(spark, configured):
+    edges = spark.range(1, 9000).selectExpr("id", "IF(id < 3000, 0L, id - id % 2) AS other")
+    with configured({"spark.sql.shuffle.partitions": "4"}):
+        sizes = summarise(connected_components(edges), ["component"], size="count(*)")
+        assert dict(sizes.groupBy("size").count().collect()) == {3000: 1, 2: 3000}
