@@ -11,10 +11,10 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.llm.decontamination import drop_contaminated
-from refundry.llm.jobs import MIX, NEAR_DUPLICATES, SOURCE_WEIGHTS, read_table, training_rows
+from refundry.llm.jobs import MIX, SOURCE_WEIGHTS, read_table, training_rows
 from refundry.llm.languages import keep_identified, train_languages
 from refundry.llm.mixing import cycled_weights, mix_sources
-from refundry.llm.near_duplicates import drop_near_duplicates
+from refundry.llm.near_duplicates import MinHashJoin, drop_near_duplicates
 from refundry.session import get_session
 from refundry.sources.scratch import materialise
 
@@ -26,7 +26,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, the one with the least id, of each class of near duplicates. Wordless texts all stay."""
-    return drop_near_duplicates(docs, NEAR_DUPLICATES)
+    return drop_near_duplicates(docs, MinHashJoin(similarity=0.8, shingle_words=5))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
