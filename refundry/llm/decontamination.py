@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from refundry.llm.documents import KEY, without, words_of
+from refundry.llm.documents import KEY, TEXT, in_steps, without, words_of
 from refundry.operators.frames import derive, derive_once, stack, summarise
 from refundry.operators.joins import lookup_stored
 from refundry.operators.membership import might_be_among
@@ -44,25 +44,25 @@ def _overlap(documents: DataFrame, benchmark: DataFrame, window: int, gram: int)
     if window < 1 or gram < 1:
         raise ValueError("window and gram must be at least one word")
     gram = min(gram, window)
-    items = derive_once(benchmark.select("item_id", "text"), words=words_of("text", _WORD)).drop("text")
+    items = benchmark.selectExpr("item_id", "text", f"size({words_of(TEXT, _WORD)}) AS length")
     # An item too short for a whole run is sought among all k-grams, or among all n-grams of its own length.
-    items = derive(items, run=f"IF(size(words) >= {window}, {window}, least(size(words), {gram}))")
+    items = derive(items, run=f"IF(length >= {window}, {window}, least(length, {gram}))")
     runs = sorted({window, *(row.run for row in items.select("run").distinct().collect())} - {0})
-    item_prints = stack(*(_winnow(items.where(f"run = {run}"), run, gram, window) for run in runs))
-    needed = f"least(n_words, {window}) AS needed"
-    index = materialise(item_prints.selectExpr("fingerprint", "item_id", "context AS item_context", needed).distinct())
-    texts = derive_once(documents.selectExpr(KEY, "text"), words=words_of("text", _WORD)).drop("text")
-    known = might_be_among("fingerprint", index.select("fingerprint"))
+    item_prints = stack(*(_winnow(items.where(f"run = {run}").drop("run"), run, gram, window) for run in runs))
+    entry = ["minimum", "run", "words", "item_id", "context AS item_context", f"least(n_words, {window}) AS needed"]
+    index = materialise(item_prints.selectExpr(*entry).distinct())
+    texts = documents.selectExpr(KEY, "text")
     prints = stack(*(_winnow(texts, run, gram, window) for run in runs))
     # Each text's first fingerprint stays in any case and carries the word count to the report.
-    suspects = materialise(prints.where(prints.is_first | known).drop("is_first"))
-    return _per_document(_extend(lookup_stored(suspects, index, ["fingerprint"], "key")))
+    suspects = materialise(prints.where(prints.is_first | might_be_among("minimum", index.select("minimum"))))
+    return _per_document(_extend(lookup_stored(suspects, index, ["minimum", "run", "words"], "key")))
 
 
 def _winnow(texts: DataFrame, run: int, gram: int, window: int) -> DataFrame:
-    """One row for each k-gram that has the least hash, or the leftmost such, in some ``run`` of ``words``.
+    """One row for each k-gram that has the least hash, or the leftmost such, in some ``run`` of words.
 
-    Its ``context`` holds all words that can be in a window with it. A text with no run gives one row without any.
+    The fingerprint is that ``minimum`` with the k-gram's own ``words``. Its ``context`` holds all words that can
+    be in a window with it. A text with no run gives one row without a fingerprint.
     """
     gram = min(gram, run)
     rivals, reach = run - gram + 1, window - gram
@@ -70,21 +70,29 @@ def _winnow(texts: DataFrame, run: int, gram: int, window: int) -> DataFrame:
     def starts(length: int) -> str:
         return f"IF(size(words) >= {length}, sequence(0, size(words) - {length}), array())"
 
-    gram_words = ", ".join(f"words[at + {step}]" for step in range(gram))
-    # The position rides in the low half of the hash, where it breaks ties and can be read off the minimum.
-    hashed = derive_once(texts, hashes=f"transform({starts(gram)}, at -> shiftleft(xxhash64({gram_words}), 32) | at)")
-    least = f"least({', '.join(f'hashes[at + {step}]' for step in range(rivals))})"
-    minima = f"array_distinct(transform({starts(run)}, at -> {least}))" if rivals > 1 else "hashes"
-    kept = derive_once(hashed, minima=minima).selectExpr(*texts.columns, "posexplode_outer(minima) AS (nth, minimum)")
+    def following(array: str, count: int) -> str:
+        return ", ".join([f"{array}[at]", *(f"{array}[at + {step}]" for step in range(1, count))])
+
+    least = f"array_distinct(transform({starts(run)}, at -> least({following('hashes', rivals)})))"
+    winnowed = in_steps(
+        f"named_struct('words', words, 'minima', {least if rivals > 1 else 'hashes'})",
+        words=words_of(TEXT, _WORD),
+        # The position rides in the low half of the hash, where it breaks ties and can be read off the minimum.
+        hashes=f"transform({starts(gram)}, at -> shiftleft(xxhash64({following('words', gram)}), 32) | at)",
+    )
+    kept = texts.selectExpr("* EXCEPT (text)", f"inline(array({winnowed}))").selectExpr(
+        "* EXCEPT (minima)", "posexplode_outer(minima) AS (nth, chosen)"
+    )
     context = f"""named_struct(
-        'before', reverse(slice(words, greatest(at - {reach}, 0) + 1, least(coalesce(at, 0), {reach}))),
-        'gram', slice(words, at + 1, {gram}),
+        'before', slice(words, greatest(at - {reach}, 0) + 1, least(at, {reach})),
         'after', slice(words, at + {gram + 1}, {reach})) AS context"""
-    return derive(kept, at=f"int(minimum & {2**32 - 1})").selectExpr(
-        "* EXCEPT (words, nth, minimum)",
+    return derive(kept, at=f"int(chosen & {2**32 - 1})").selectExpr(
+        "* EXCEPT (words, nth, chosen)",
         "CAST(size(words) AS BIGINT) AS n_words",
         "coalesce(nth, 0) = 0 AS is_first",
-        f"xxhash64({run}, {gram_words}) AS fingerprint",
+        "shiftright(chosen, 32) AS minimum",
+        f"{run} AS run",
+        f"slice(words, at + 1, {gram}) AS words",
         context,
     )
 
@@ -92,12 +100,16 @@ def _winnow(texts: DataFrame, run: int, gram: int, window: int) -> DataFrame:
 def _extend(hits: DataFrame) -> DataFrame:
     """Grow each hit in both directions while the words agree, and keep it as a ``span`` if it is long enough."""
 
-    def agreeing(side: str) -> str:
-        same = f"zip_with(context.{side}, item_context.{side}, (ours, theirs) -> ours <=> theirs)"
-        return f"int(array_position(array_append({same}, false), false)) - 1"
+    def agreeing(ours: str, theirs: str) -> str:
+        same = f"zip_with({ours}, {theirs}, (one, other) -> one <=> other)"
+        return f"(int(array_position(array_append({same}, false), false)) - 1)"
 
-    grown = derive(hits, start=f"at - ({agreeing('before')})", stop=f"at + size(context.gram) + {agreeing('after')}")
-    return derive(grown, span="IF(context.gram = item_context.gram AND stop - start >= needed, struct(start, stop), NULL)")
+    grown = derive(
+        hits,
+        start=f"at - {agreeing('reverse(context.before)', 'reverse(item_context.before)')}",
+        stop=f"at + size(words) + {agreeing('context.after', 'item_context.after')}",
+    )
+    return derive(grown, span="IF(stop - start >= needed, struct(start, stop), NULL)")
 
 
 def _per_document(hits: DataFrame) -> DataFrame:

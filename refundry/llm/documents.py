@@ -20,12 +20,25 @@ TEXT = "coalesce(CAST(text AS STRING), '')"
 BETWEEN_SPACES = r"[^\x20\x09-\x0D]+"
 
 
-def words_of(text: str, word: str = BETWEEN_SPACES) -> str:
-    """The matches of the pattern ``word`` in a text whose letters A-Z are lower-cased. Null has none."""
-    lowered = f"translate(coalesce({text}, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+def words_of(text: str, word: str) -> str:
+    """The matches of the pattern ``word`` in a text whose letters A-Z are lower-cased."""
+    # ``lower`` is many times faster than ``translate``, and does the same to a text that is all ASCII.
+    translated = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    lowered = f"IF(octet_length({text}) = length({text}), lower({text}), {translated})"
     return f"regexp_extract_all({lowered}, {literal(word)}, 0)"
 
 
+def in_steps(result: str, /, **steps: str) -> str:
+    """An expression that may use named steps, each evaluated once and able to use the ones before it.
+
+    The steps are bound as lambda variables. Unlike columns they clash with nothing, and large arrays are not
+    copied from one to the next.
+    """
+    for name, expression in reversed(steps.items()):
+        result = f"transform(array({expression}), {name} -> {result})[0]"
+    return result
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """Each document's ``key`` beside its whole ``row``, where no column can clash with an operator's own."""
     return documents.selectExpr(KEY, "struct(*) AS row")
