@@ -12,8 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refundry.llm.documents import words_of
-from refundry.operators.frames import derive_once
+from refundry.functions.sql import literal
+from refundry.llm.documents import BETWEEN_SPACES, in_steps
+
+_PROBES = 12
 
 
 @dataclass(frozen=True)
@@ -34,34 +36,24 @@ def with_fingerprint(
 ) -> DataFrame:
     """Add the fingerprint of the column ``text``, as packed 64-bit words. Nothing is shuffled.
 
-    Words lie between ASCII white space, with A-Z lower-cased. Texts of any length count in full. A text
+    Words lie between ASCII white space and are lower-cased. Texts of any length count in full. A text
     shorter than a shingle is one shingle, so null, empty and wordless texts all share one fingerprint. Every row
     is kept, repeats included, and so is every column but an earlier one called ``name``.
     """
-    bin_of = f"int(shiftright({{}}, {64 - (sketch.bins - 1).bit_length()}))".format
-    shingle = ", ".join(f"get(words, at + {step})" for step in range(sketch.shingle_words))
+    bin_of = f"shiftrightunsigned({{}}, {64 - (sketch.bins - 1).bit_length()})".format
+    shingle = ", ".join(["get(words, at)", *(f"get(words, at + {step})" for step in range(1, sketch.shingle_words))])
     starts = f"sequence(0, greatest(size(words) - {sketch.shingle_words}, 0))"
-    # An empty bin probes all bins in a random order of its own and borrows from the first that is filled.
-    # Hashing the loan again keeps the bins that borrow from one place from agreeing by chance all at once.
-    lender = "array_min(transform(filled, (other, nth) -> shiftleft(xxhash64(bin, other), 32) | nth))"
-    borrowed = f"xxhash64(bin, minima[int({lender} & {2**32 - 1})])"
-    own = "get(minima, int(array_position(filled, bin)) - 1)"
-    bins = f"sequence({-sketch.bins // 2}, {sketch.bins // 2 - 1})"
-    steps = {
-        "words": words_of("text"),
-        "hashes": f"sort_array(transform({starts}, at -> xxhash64({shingle})))",
-        "minima": f"filter(hashes, (hash, nth) -> nth = 0 OR {bin_of('hash')} != {bin_of('hashes[nth - 1]')})",
-        "filled": f"transform(minima, hash -> {bin_of('hash')})",
-        "dense": f"transform({bins}, bin -> coalesce({own}, {borrowed}))",
-        "packed": _packed("dense", sketch),
-    }
-    # The caller's columns go by numbers meanwhile, so that none can clash with a step.
-    aside = {f"_{place}": column for place, column in enumerate(documents.columns)}
-    rows = documents.selectExpr("*", f"`{text}`").toDF(*aside, "text")
-    for column, expression in steps.items():
-        rows = derive_once(rows, **{column: expression})
-    others = (rows[place].alias(column) for place, column in aside.items() if column.lower() != name.lower())
-    return rows.select(*others, rows.packed.alias(name))
+    fingerprint = in_steps(
+        _packed("dense", sketch),
+        words=f"regexp_extract_all(lower(coalesce(`{text}`, '')), {literal(BETWEEN_SPACES)}, 0)",
+        hashes=f"sort_array(transform({starts}, at -> xxhash64({shingle})))",
+        minima=f"filter(hashes, (hash, nth) -> nth = 0 OR {bin_of('hash ^ hashes[nth - 1]')} != 0)",
+        filled=f"transform(minima, hash -> {bin_of('hash')})",
+        sparse=f"transform(sequence(0L, {sketch.bins - 1}), bin -> get(minima, int(array_position(filled, bin)) - 1))",
+        # Hashing a loan again keeps the bins that borrow from one place from agreeing by chance all at once.
+        dense=f"transform(sparse, (own, bin) -> coalesce(own, xxhash64(bin, {_loan(sketch)})))",
+    )
+    return documents.withColumn(name, F.expr(fingerprint))
 
 
 def resemblance(first: str, second: str, sketch: Sketch = Sketch()) -> Column:
@@ -80,6 +72,16 @@ def as_hex(fingerprint: str) -> Column:
     return F.expr(f"lower(array_join(transform(`{fingerprint}`, word -> lpad(hex(word), 16, '0')), ''))")
 
 
+def _loan(sketch: Sketch) -> str:
+    """The minimum of the first filled bin in a random sequence that is the empty ``bin``'s own, in every text.
+
+    After a few independent probes the sequence runs through all bins in a random order, so it always ends.
+    """
+    probes = (f"sparse[int(xxhash64(bin, {attempt}) & {sketch.bins - 1})]" for attempt in range(_PROBES))
+    earliest = "array_min(transform(filled, other -> shiftleft(xxhash64(bin, other), 32) | other))"
+    return f"coalesce({', '.join(probes)}, sparse[int({earliest} & {sketch.bins - 1})])"
+
+
 def _packed(values: str, sketch: Sketch) -> str:
     per_word = 64 // sketch.bits
     fields = (

@@ -39,7 +39,7 @@ def test_the_end_of_a_very_long_text_counts(spark, rng):
 
 
 def test_odd_rows_keep_their_columns_and_get_defined_fingerprints(spark):
-    groups = [[None, "", " \n"], ["One two", " one\tTWO"], ["one"], ["two one"], ["É"], ["é"]]
+    groups = [[None, "", " \n"], ["One two", " one\tTWO"], ["one"], ["two one"], ["É", "é"], ["e"]]
     rows = [(None, text) for group in groups for text in group] * 2
     printed = with_fingerprint(with_fingerprint(table(spark, rows)))
     assert own_columns(printed.drop("fingerprint")) == unordered(rows)
