@@ -20,11 +20,11 @@ from refundry.llm.near_duplicates import MinHashJoin, duplicate_classes
 from refundry.llm.packing import pack_documents, read_packed
 from refundry.sources.scratch import new_folder
 
-NEAR_DUPLICATES = MinHashJoin(similarity=0.85, shingle_words=5)
 MIX = Mix(volume=1.5, max_epochs=2)
 SOURCE_WEIGHTS = (3, 1, 2)
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
+_NEAR_DUPLICATES = MinHashJoin(similarity=0.85, shingle_words=5)
 _HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 <=> 0"
 
 
@@ -41,7 +41,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one to keep."""
-    return duplicate_classes(read_table(spark, data_dir, "documents"), NEAR_DUPLICATES)
+    return duplicate_classes(read_table(spark, data_dir, "documents"), _NEAR_DUPLICATES)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
