@@ -82,7 +82,7 @@ def issue_review_sheets(
 
 
 def score_sheet_files(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Score the folder of returned sheets ``data_dir``, and store each under its own name with all its columns.
+    """Score the folder of returned sheets ``data_dir``, and store each as a file under its own name.
 
     Only ``correct`` changes. The returned files stay untouched, so a stop midway loses no entry.
     """

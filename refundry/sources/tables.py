@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Iterable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField
 
 from refundry.functions.parsing import parse_date
-from refundry.operators.frames import derive, from_rows
+from refundry.operators.frames import derive
+from refundry.operators.ranking import number_rows
 from refundry.sources import files
 from refundry.sources.csv_files import read_text_columns
 from refundry.sources.schemas import DELIVERY_FILES, REQUIRED_COLUMNS, SCHEMAS, declare
@@ -74,21 +74,17 @@ class Tables:
         """Type a CSV input and store it as Parquet once, since it can be neither split nor pruned."""
         text = read_text_columns(self.spark, path, SCHEMAS[name].names)
         if name in _LINE_NUMBERS:
-            text = _number_lines(text, _LINE_NUMBERS[name])
+            text = _number_lines(text, path, _LINE_NUMBERS[name])
         return materialise(text.selectExpr(*(f"{_typed(name, field)} AS {field.name}" for field in SCHEMAS[name])))
 
 
-def _number_lines(text: DataFrame, column: str) -> DataFrame:
+def _number_lines(text: DataFrame, path: str, column: str) -> DataFrame:
     """Fill ``column`` with numbers that rise by file path and, within a file, by line."""
-    paths = sorted(unquote(path.partition(":")[2]).lstrip("/") for path in text.inputFiles())
-    file_numbers = from_rows(text.sparkSession, enumerate(paths), declare(("_file_no", LongType()), "_file"))
-    placed = derive(
-        text,
-        _file="url_decode(replace(regexp_replace(input_file_name(), '^[^:]*:/*', ''), '+', '%2B'))",
-        _line=f"monotonically_increasing_id() % {_ROWS_PER_PARTITION}",
-    )
-    numbered = placed.join(file_numbers, "_file", "left")
-    return derive(numbered, **{column: f"coalesce({column}, CAST(_file_no * {_ROWS_PER_PARTITION} + _line AS STRING))"})
+    listing = text.sparkSession.read.format("binaryFile").load(path).selectExpr("path", "input_file_name() AS _file")
+    file_numbers = number_rows(materialise(listing), ["path"], "_file_no").drop("path")
+    placed = derive(text, _file="input_file_name()", _line=f"monotonically_increasing_id() % {_ROWS_PER_PARTITION}")
+    number = f"CAST((_file_no - 1) * {_ROWS_PER_PARTITION} + _line AS STRING)"
+    return derive(placed.join(file_numbers, "_file", "left"), **{column: f"coalesce({column}, {number})"})
 
 
 def _typed(table: str, field: StructField) -> str:
