@@ -133,12 +133,13 @@ def test_a_drawn_sheet_goes_out_and_comes_back_under_one_name(spark, tables, tmp
     assert [path.name for path in issued.iterdir()] == ["sheet-7.csv"]
     filled = read_csv(issued)[0] | {"human_label": " Not_Confirmed", "reasoning": ' NA\r\\"é" ', "correct": "junk"}
     return_sheet(issued / "sheet-7.csv", filled, filled.values())
+    returned = (issued / "sheet-7.csv").read_bytes()
 
     scored = review.score_sheet_files(spark, str(issued), out_dir=str(tmp_path)).collect()
     assert read_csv(tmp_path / "private/scored_sheet_files") == [filled | {"correct": "Yes"}]
     assert [(row.file_name, row.agent_notes) for row in scored] == [("sheet-7.csv", 'write to [EMAIL],\r\n"now"')]
     assert review.score_sheet_files(spark, str(tmp_path / "private/scored_sheet_files")).collect() == scored
-    assert read_csv(issued) == [filled]
+    assert (issued / "sheet-7.csv").read_bytes() == returned
 
 
 def test_listed_sheets_are_issued_blank_with_every_line_and_never_over_each_other(spark, tables, tmp_path):
