@@ -3,6 +3,9 @@
 from collections import Counter
 
 import corpus_pipeline
+from refundry.llm.decontamination import drop_contaminated
+from refundry.llm.fingerprints import with_fingerprint
+from refundry.llm.mixing import Mix, mix_sources
 from refundry.sources.scratch import materialise
 from tests.llm.corpus import own_columns, table
 
@@ -46,3 +49,11 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, rng, tmp_pat
 def test_an_empty_corpus_runs_through(spark, tmp_path, ranks_file):
     packed = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], []))
     assert "input_ids" in packed.columns and packed.collect() == []
+
+
+def test_operators_can_be_chained_without_storing_what_lies_between(spark):
+    documents = table(spark, [(1, "one", "aa", "web"), (2, "two", "aa", "web"), (3, "leak", "aa", "web")], DOCUMENTS)
+    for item in ("leak", "two"):
+        documents = drop_contaminated(documents, table(spark, [(1, item)], "item_id BIGINT, text STRING"))
+    mixed = mix_sources(documents, spark.sql("SELECT 'web' AS source, 1 AS weight"), Mix(volume=2))
+    assert with_fingerprint(mixed).selectExpr("lang", "size(fingerprint)", "doc_id").collect() == [("aa", 16, 1)] * 2
