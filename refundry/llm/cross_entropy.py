@@ -3,7 +3,7 @@
 Two word-bigram models are counted in full: the target model on chosen documents, the background model on all.
 They share one vocabulary, that of the whole corpus, and one smoothing, so their losses differ only by what they
 saw. Neither is ever in one place. Each block of documents sends its distinct n-grams to the shards that own
-them, and gets the corpus totals back. However common an n-gram is, a block mentions it once.
+them, and hears how often they occur elsewhere. However common an n-gram is, a block mentions it once.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from refundry.operators.frames import derive, stack, summarise
 
 _BLOCKS_PER_SHARD = 2
 _REQUESTS = "shard BIGINT, block BIGINT, grams ARRAY<BIGINT>, counts BINARY"
-_REPLIES = "block BIGINT, shard BIGINT, totals BINARY"
+_REPLIES = "block BIGINT, shard BIGINT, elsewhere BINARY"
 _SCORES = """doc_id BIGINT, in_target BOOLEAN, n_tokens BIGINT,
     target_loss DOUBLE, background_loss DOUBLE, loss_difference DOUBLE"""
 
@@ -39,7 +39,7 @@ class Smoothing:
 
 
 def cross_entropy_difference(
-    documents: DataFrame, target: DataFrame, smoothing: Smoothing = Smoothing(), block_bytes: int = 4 * 2**20
+    documents: DataFrame, target: DataFrame, smoothing: Smoothing = Smoothing(), block_bytes: int = 6 * 2**20
 ) -> DataFrame:
     """Per document, its bits per token under both models. The lower ``loss_difference``, the more like the target.
 
@@ -68,7 +68,10 @@ def cross_entropy_difference(
 
 
 class _Block:
-    """The tokens of some documents, as indices into their distinct n-grams. Those are ordered by shard."""
+    """The tokens of some documents, as indices into their distinct n-grams.
+
+    Those are ordered by shard, and have their ``counts`` here in the target and in all.
+    """
 
     def __init__(self, rows: pa.Table, shard_count: int) -> None:
         is_text = rows["text"].is_valid()
@@ -92,19 +95,18 @@ class _Block:
         # Words have even hashes and bigrams odd ones.
         one = np.uint64(1)
         grams = np.concatenate((word_hashes & ~one, chain_hashes(word_hashes[contexts], word_hashes[followers]) | one))
+        unigrams, bigrams = words, len(word_hashes) + pairs.indices.to_numpy()
+        chosen = self.in_target[self.owners]
+        samples = ((unigrams[chosen], bigrams[chosen]), (unigrams, bigrams))
+        counts = np.column_stack([np.bincount(np.concatenate(sample), minlength=len(grams)) for sample in samples])
+
+        # Within a shard, equal counts go side by side, where the shuffle compresses them to almost nothing.
         shards = ((grams >> one) % np.uint64(shard_count)).astype(np.min_scalar_type(shard_count))
-        order = np.argsort(shards, kind="stable")
+        order = np.lexsort((*np.minimum(counts, 255).astype(np.uint8).T, shards))
         places = np.empty(len(order), np.int32)
         places[order] = np.arange(len(order))
-        self.grams, self.shards = grams[order].view(np.int64), shards[order]
-        self.unigrams = places[words]
-        self.bigrams = places[len(word_hashes) + pairs.indices.to_numpy()]
-
-    def counts(self) -> np.ndarray:
-        """How often each n-gram occurs here, in the target and in all."""
-        chosen = self.in_target[self.owners]
-        samples = ((self.unigrams[chosen], self.bigrams[chosen]), (self.unigrams, self.bigrams))
-        return np.column_stack([np.bincount(np.concatenate(grams), minlength=len(self.grams)) for grams in samples])
+        self.grams, self.shards, self.counts = grams[order].view(np.int64), shards[order], counts[order]
+        self.unigrams, self.bigrams = places[unigrams], places[bigrams]
 
     def own_counts(self, grams: np.ndarray) -> np.ndarray:
         """For each token, how often its n-gram occurs in its own document."""
@@ -120,7 +122,7 @@ def _request(rows: pa.Table, shard_count: int) -> pa.Table:
             "shard": shards.astype(np.int64),
             "block": pa.repeat(rows["block"][0], len(shards)),
             "grams": as_lists(block.grams, sizes),
-            "counts": _pack(block.counts(), sizes),
+            "counts": _pack(block.counts, sizes),
         }
     )
 
@@ -134,9 +136,10 @@ def _count_words(requests: pa.Table) -> pa.Table:
 
 def _reply(requests: pa.Table) -> pa.Table:
     grams = pa.array(flat(requests["grams"])).dictionary_encode().indices.to_numpy()
-    totals = [np.bincount(grams, counts).astype(np.int64)[grams] for counts in _unpack(requests["counts"]).T]
+    counts = _unpack(requests["counts"])
+    totals = np.column_stack([np.bincount(grams, column).astype(np.int64)[grams] for column in counts.T])
     sizes = pc.list_value_length(requests["grams"]).to_numpy()
-    return requests.select(["block", "shard"]).append_column("totals", _pack(np.column_stack(totals), sizes))
+    return requests.select(["block", "shard"]).append_column("elsewhere", _pack(totals - counts, sizes))
 
 
 def _score(rows: pa.Table, replies: pa.Table, shard_count: int, smoothing: Smoothing) -> pa.Table:
@@ -144,7 +147,7 @@ def _score(rows: pa.Table, replies: pa.Table, shard_count: int, smoothing: Smoot
     if not len(replies):
         return _scores(block, np.empty(0), np.empty(0))
     corpus = replies["corpus"][0].as_py()
-    target_totals, background_totals = _unpack(replies.sort_by("shard")["totals"]).T
+    target_totals, background_totals = (block.counts + _unpack(replies.sort_by("shard")["elsewhere"])).T
     own_words, own_pairs = block.own_counts(block.unigrams), block.own_counts(block.bigrams)
 
     def loss(totals: np.ndarray, tokens: int, is_counted: np.ndarray) -> np.ndarray:
