@@ -6,14 +6,14 @@ import threading
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField
+from pyspark.sql.types import ArrayType, DateType, StringType, StructField
 
 from refundry.functions.parsing import parse_date
 from refundry.operators.frames import derive
 from refundry.operators.ranking import number_rows
 from refundry.sources import files
 from refundry.sources.csv_files import read_text_columns
-from refundry.sources.schemas import DELIVERY_FILES, REQUIRED_COLUMNS, SCHEMAS, declare
+from refundry.sources.schemas import DELIVERY_FILES, REQUIRED_COLUMNS, SCHEMAS
 from refundry.sources.scratch import materialise
 
 # Columns that record file order. A CSV delivery does not carry them, so its lines are numbered on reading.
