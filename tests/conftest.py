@@ -1,6 +1,7 @@
 """Shared fixtures. The folder with the sample tables is named by the environment variable TEST_DATA_DIR."""
 
 import os
+import threading
 from contextlib import contextmanager
 
 import pytest
@@ -81,3 +82,20 @@ def configured(spark):
                     spark.conf.set(key, value)
 
     return change
+
+
+@pytest.fixture
+def shuffle_output_keeps_vanishing(spark):
+    """For a while, Spark forgets every half second where its shuffle output lies."""
+    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def forget():
+        for _ in range(12):
+            if not done.wait(0.5):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=forget)
+    saboteur.start()
+    yield
+    done.set()
+    saboteur.join()

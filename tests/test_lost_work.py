@@ -1,7 +1,5 @@
 """Results must not change when shuffle output is lost and recomputed, as it is when an executor dies."""
 
-import threading
-
 import pytest
 
 from refundry.jobs import cleaning, exceptions, refunds
@@ -9,23 +7,6 @@ from tests.awkward import awkward_tables
 from tests.comparison import StatedResults
 
 
-@pytest.fixture
-def shuffle_output_keeps_vanishing(spark):
-    """For a while, Spark forgets every half second where its shuffle output lies."""
-    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def forget():
-        for _ in range(12):
-            if not done.wait(0.5):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=forget)
-    saboteur.start()
-    yield
-    done.set()
-    saboteur.join()
-
-
 @pytest.mark.usefixtures("shuffle_output_keeps_vanishing")
 @pytest.mark.parametrize("job", [cleaning.dropped_duplicates, refunds.facet_values, exceptions.exception_register])
 def test_a_job_survives_lost_shuffle_output(spark, tables, job):
