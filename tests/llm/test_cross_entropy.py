@@ -54,6 +54,13 @@ def test_scores_equal_those_of_models_counted_without_the_document(spark, rng, b
     assert_same_rows(scores.collect(), list(counted(rows, chosen)))
 
 
+@pytest.mark.usefixtures("shuffle_output_keeps_vanishing")
+def test_requests_and_replies_still_match_when_shuffle_output_is_lost(spark, rng):
+    rows = [(doc, " ".join(prose(rng, 30, 20))) for doc in range(40)]
+    scores = cross_entropy_difference(table(spark, rows), ids(spark, range(9)), block_bytes=1000)
+    assert_same_rows(scores.collect(), list(counted(rows, set(range(9)))))
+
+
 @pytest.mark.parametrize("chosen", [[], [3, 3, None], [1, 3, 4]])
 def test_odd_rows_have_defined_scores(spark, chosen):
     rows = [(1, None), (2, ""), (3, "A b"), (3, "A b"), (4, "a\nB"), (4, "É é"), (None, "a"), (5, "a b c " * 30_000)]

@@ -76,7 +76,8 @@ ODD_ROWS = [
 ]
 
 
-def test_odd_rows_have_defined_classes(spark):
+@pytest.mark.usefixtures("shuffle_output_keeps_vanishing")
+def test_odd_rows_have_defined_classes_even_when_shuffle_output_is_lost(spark):
     assert unordered(duplicate_classes(table(spark, ODD_ROWS)).collect()) == unordered(
         [
             *((doc, 0, doc, True) for doc in (1, 2, 3, 4)),
