@@ -77,10 +77,11 @@ def lookup(
         table_slot = f"xxhash64({table_slot}, _salt)"
     if scatter_by:
         row_slot = f"IF({all_present(on)}, {row_slot}, xxhash64({scatter_by}))"
-    matches = [
-        f"{row_slot} = {table_slot}", *(f"{key} = {other}" for key, other in table_keys.items()), f"({condition})"
-    ]
-    return rows.join(table, F.expr(" AND ".join(matches)), how).drop("_salt", *table_keys.values())
+    # As columns, the slots keep the list of hot keys out of the join, which so reads the same in every plan.
+    matches = ["_slot = _table_slot", *(f"{key} = {other}" for key, other in table_keys.items()), f"({condition})"]
+    rows, table = derive(rows, _slot=row_slot), derive(table, _table_slot=table_slot)
+    joined = rows.join(table, F.expr(" AND ".join(matches)), how)
+    return joined.drop("_slot", "_table_slot", "_salt", *table_keys.values())
 
 
 def lookup_stored(
