@@ -14,6 +14,8 @@ from datetime import datetime
 from typing import BinaryIO
 from urllib.parse import quote
 
+import pyarrow as pa
+
 from refundry.sources.task_files import open_file
 
 # A record's header line, by ARC version. Old crawlers left spaces in URLs and content types, and cut dates short.
@@ -25,6 +27,7 @@ _ARC_HEADERS = {
 _VERSION_BLOCK = re.compile(rb"filedesc:.* (\d+)\r?\n")
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_COMPLAINTS = ("zlib ", "Truncated compressed stream")
 _URL_SIGNS = "!#$%&'()*+,/:;=?@[]"
 _READ_BYTES = 2**20
 
@@ -119,10 +122,17 @@ def hex_digest(labelled: str) -> str:
 
 
 @contextmanager
-def _decompressed(path: str) -> Iterator[io.BufferedReader | gzip.GzipFile]:
+def _decompressed(path: str) -> Iterator[io.BufferedReader]:
     with open_file(path) as raw:
-        stream = io.BufferedReader(raw, _READ_BYTES)
-        yield gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
+        source = pa.CompressedInputStream(raw, "gzip") if raw.read_at(2, 0) == _GZIP_MAGIC else raw
+        raw.seek(0)
+        try:
+            yield io.BufferedReader(source, _READ_BYTES)
+        except OSError as error:
+            # Arrow reports bad gzip data as an I/O error. Real ones must fail the task, so that it is retried.
+            if str(error).startswith(_GZIP_COMPLAINTS):
+                raise DamagedArchiveError(str(error)) from error
+            raise
 
 
 def _read_block(stream: BinaryIO, length: int) -> bytes:

@@ -6,12 +6,10 @@ decides on the digests alone which captures become revisits, so no payload is ev
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import itertools
 import re
 import uuid
-import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from operator import itemgetter
@@ -34,9 +32,9 @@ from refundry.llm.archive_formats import (
 )
 from refundry.llm.arrays import CHUNK_BYTES
 from refundry.llm.groups import with_leader
-from refundry.sources.task_files import one_task_per_file, store_manifest, write_file
 from refundry.operators.frames import stack
 from refundry.sources.scratch import workspace
+from refundry.sources.task_files import one_task_per_file, store_manifest, write_file
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ROWS_PER_BATCH = 5000
@@ -139,7 +137,7 @@ def _index(path: str, _: Iterator[Row]) -> Iterator[Row]:
                     "payload_bytes": len(payload),
                     "digest": hashlib.sha256(payload).digest(),
                 }
-    except (DamagedArchiveError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
+    except DamagedArchiveError as damage:
         yield {"path": path, "error": str(damage)}
 
 
