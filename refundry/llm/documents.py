@@ -44,13 +44,18 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.selectExpr(KEY, "struct(*) AS row")
 
 
-def without(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is not in a stored table. Rows that a Bloom filter clears are not shuffled."""
-    rows, unwanted = keyed(documents), keys.select("key")
-    suspect = might_be_among("key", unwanted)
-    return rows.where(~suspect).unionByName(rows.where(suspect).join(unwanted, "key", "left_anti")).select("row.*")
+def without(documents: DataFrame, table: DataFrame) -> DataFrame:
+    """The documents whose ``key`` is not in a stored table."""
+    return screened_anti_join(keyed(documents), table, "key").select("row.*")
 
 
-def matching(documents: DataFrame, table: DataFrame) -> DataFrame:
-    """A stored table's rows, each with the ``row`` of every document that has its ``key``."""
-    return keyed(documents).where(might_be_among("key", table.select("key"))).join(table, "key")
+def screened_join(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join a stored table that matches few rows. Those that a Bloom filter rules out are not shuffled."""
+    return rows.where(might_be_among(on, table.select(on))).join(table, on, how)
+
+
+def screened_anti_join(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """The rows without a match in a stored table. Those that a Bloom filter clears are not shuffled."""
+    suspect = might_be_among(on, table.select(on))
+    unmatched = rows.where(suspect).join(table.select(on), on, "left_anti")
+    return rows.where(~suspect).unionByName(unmatched)

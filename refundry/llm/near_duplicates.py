@@ -25,11 +25,12 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from refundry.llm.arrays import as_lists, chain_hashes, chunks, flat, hash_words, offsets, ranges, split_words
-from refundry.llm.documents import KEY, KEY_TYPE, TEXT, matching, without
+from refundry.llm.documents import KEY, KEY_TYPE, TEXT, keyed, screened_anti_join, screened_join, without
 from refundry.llm.groups import with_leader
 from refundry.operators.components import connected_components
 from refundry.operators.frames import derive, summarise
 from refundry.operators.joins import lookup, lookup_stored
+from refundry.operators.membership import might_be_among
 from refundry.sources.scratch import Store, materialise, workspace
 
 
@@ -84,7 +85,7 @@ def drop_near_duplicates(documents: DataFrame, join: MinHashJoin = MinHashJoin()
     repeated = classes.where("kept AND n_rows > 1")
     if repeated.isEmpty():
         return single
-    return single.union(matching(documents, repeated).dropDuplicates(["key"]).select("row.*"))
+    return single.union(screened_join(keyed(documents), repeated, "key").dropDuplicates(["key"]).select("row.*"))
 
 
 def _classify(documents: DataFrame, join: MinHashJoin) -> DataFrame:
@@ -92,8 +93,9 @@ def _classify(documents: DataFrame, join: MinHashJoin) -> DataFrame:
         sketched = _sketch(documents.selectExpr(KEY, f"{TEXT} AS text"), join)
         sketches = store(derive(sketched, node="monotonically_increasing_id()"))
         members = store(_collapse_equal_sets(sketches))
-        distinct_sets = sketches.join(members.where("is_first").select("node"), "node", "left_semi")
-        prefixes = store(_prefixes(distinct_sets, join).join(members.where("is_first"), "node"))
+        copies = members.where("own_node != node").selectExpr("own_node AS node")
+        distinct_sets = screened_anti_join(sketches.select("node", "signature"), copies, "node")
+        prefixes = store(_prefixes(distinct_sets, join, store).join(members.where("own_node = node"), "node"))
         sets = store(_full_sets(documents, prefixes, join))
         entries = prefixes.selectExpr("node", "n_shingles", "typicality", "posexplode(prefix.list) AS (place, list)")
 
@@ -103,10 +105,10 @@ def _classify(documents: DataFrame, join: MinHashJoin) -> DataFrame:
         if not remainder.isEmpty():
             labels = connected_components(labels.union(_confirmed_links(remainder, sets, join)))
 
-        labelled = derive(lookup_stored(members, labels, ["node"], "key"), component="coalesce(component, node)")
-        led = with_leader(labelled, "component", "struct(key.doc_id IS NULL AS unnamed, key)", "key")
+        labelled = derive(lookup_stored(members, labels, ["node"], "own_node"), component="coalesce(component, node)")
+        led = with_leader(labelled, "component", "struct(key.doc_id IS NULL AS unnamed, key)", "own_node")
         verdict = ["leader.key.doc_id AS component_id", "leader.key = key AS kept"]
-        return materialise(led.selectExpr("key", "n_rows", "n_shingles", *verdict))
+        return materialise(summarise(led, ["key", "n_shingles", *verdict], n_rows="count(*)"))
 
 
 def _sketch(texts: DataFrame, join: MinHashJoin) -> DataFrame:
@@ -134,9 +136,9 @@ def _full_sets(documents: DataFrame, prefixes: DataFrame, join: MinHashJoin) ->
             yield signed.append_column("shingles", as_lists(shingles.view(np.int64), sizes)).drop_columns("text")
 
     wanted = prefixes.selectExpr("key", "node", "prefix.coordinate AS prefix")
-    texts = matching(documents.select("doc_id", "text"), wanted).dropDuplicates(["key"])
+    texts = screened_join(documents.selectExpr(KEY, "text"), wanted, "key").dropDuplicates(["key"])
     schema = "node BIGINT, prefix ARRAY<INT>, signature ARRAY<BIGINT>, shingles ARRAY<BIGINT>"
-    return texts.select("node", "prefix", "row.text").mapInArrow(shingle, schema)
+    return texts.select("node", "prefix", "text").mapInArrow(shingle, schema)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,14 +171,13 @@ def _signatures(shingles: np.ndarray, sizes: np.ndarray, coordinates: int) -> pa
 
 
 def _collapse_equal_sets(sketches: DataFrame) -> DataFrame:
-    """Per document, the ``node`` that stands for its set, and whether it ``is_first`` among those that have it."""
-    single = summarise(sketches, ["key", "n_shingles", "digest"], node="min(node)", n_rows="count(*)")
-    grouped = derive(single, same_set="struct(digest, IF(n_shingles = 0, node, NULL) AS alone)")
-    led = with_leader(grouped, "same_set", "node", "node")
-    return led.selectExpr("key", "n_rows", "n_shingles", "leader = node AS is_first", "leader AS node")
+    """Per row, its ``own_node`` and the ``node`` that stands for all rows with its set."""
+    same_set = "struct(digest, IF(n_shingles = 0, key, NULL) AS alone) AS same_set"
+    led = with_leader(sketches.selectExpr("key", "n_shingles", "node", same_set), "same_set", "node", "node")
+    return led.selectExpr("key", "n_shingles", "node AS own_node", "leader AS node")
 
 
-def _prefixes(sketches: DataFrame, join: MinHashJoin) -> DataFrame:
+def _prefixes(sketches: DataFrame, join: MinHashJoin, store: Store) -> DataFrame:
     """The shortest shared posting lists of each set that is on enough shared lists to match at all.
 
     The lists that a set has to itself are its very shortest. They use up places in its prefix without
@@ -186,9 +187,11 @@ def _prefixes(sketches: DataFrame, join: MinHashJoin) -> DataFrame:
     # A list's id keeps the coordinate in its low bits, so that a posting is two numbers.
     bits = (join.coordinates - 1).bit_length()
     postings = posted.selectExpr("node", f"shiftleft(value, {bits}) | coordinate AS list")
-    shared = summarise(postings, ["list"], length="count(*)").where("length > 1")
+    shared = store(summarise(postings, ["list"], length="count(*)").where("length > 1"))
+    screened = postings.where(might_be_among("list", shared.select("list")))
+    listed = lookup(screened, shared, ["list"], scatter_by="node", keys_like=screened, how="inner")
     lists = f"sort_array(collect_list(struct(length, list, int(list & {2**bits - 1}) AS coordinate)))"
-    by_set = summarise(lookup(postings, shared, ["list"], how="inner"), ["node"], lists=lists, typicality="sum(length)")
+    by_set = summarise(listed, ["node"], lists=lists, typicality="sum(length)")
     prefix = f"slice(lists, 1, size(lists) - {join.min_matches - 1}) AS prefix"
     return by_set.where(f"size(lists) >= {join.min_matches}").selectExpr("node", "typicality", prefix)
 
@@ -211,8 +214,10 @@ def _undecided(entries: DataFrame, labels: DataFrame, sets: DataFrame, join: Min
     """
     labelled = derive(lookup(entries, labels, ["node"]), component="coalesce(component, node)")
     lists = summarise(labelled, ["list"], is_split="min(component) < max(component)", smallest="min(n_shingles)")
-    split = store(lookup(labelled, lists.where("is_split"), ["list"], how="inner"))
-    shingles = sets.join(split, "node", "left_semi").selectExpr("node", "explode(shingles) AS shingle")
+    divided = lists.where("is_split")
+    split = store(lookup(labelled, divided, ["list"], scatter_by="node", keys_like=entries, how="inner"))
+    undecided = screened_join(sets, split.select("node").distinct(), "node", "left_semi")
+    shingles = undecided.selectExpr("node", "explode(shingles) AS shingle")
     owners = summarise(shingles, ["shingle"], node="min(node)", owners="count(*)").where("owners = 1")
     bounded = split.join(summarise(owners, ["node"], private="count(*)"), "node", "left")
     needed, whole = join.min_overlap.as_integer_ratio()
@@ -240,7 +245,8 @@ def _confirmed_links(meetings: DataFrame, sets: DataFrame, join: MinHashJoin) ->
     grids = summarise(meetings, ["list"], height=blocks("is_probe"), width=blocks("NOT is_probe"))
     sized = lookup_stored(meetings, grids, ["list"], "node")
     tiled = derive(derive(sized, across=places("is_probe", "height")), down=places("NOT is_probe", "width"))
-    rows = tiled.select("list", "across", "down", "node", "component", "is_probe", "place").join(sets, "node")
+    needed = sets.where(might_be_among("node", meetings.select("node")))
+    rows = tiled.select("list", "across", "down", "node", "component", "is_probe", "place").join(needed, "node")
     tiles = rows.groupBy("list", "across", "down")
     return tiles.applyInArrow(lambda tile: _merge_tile(tile, join), "node BIGINT, neighbour BIGINT")
 
