@@ -45,13 +45,24 @@ class HotKeys:
         return [value for value in self._found[tuple(key)] if value is not None]
 
 
+class CountedKeys:
+    """The most frequent values of a key, read off a table that holds each value's ``count`` already."""
+
+    def __init__(self, counts: DataFrame, count: str) -> None:
+        self._ranked = counts.orderBy(F.desc(count))
+
+    def hashes(self, key: Sequence[str]) -> list[int]:
+        """The hashes of the 100 most frequent keys, whatever their share. They affect balance, never the result."""
+        return [value for (value,) in self._ranked.selectExpr(_hash(key)).take(round(1 / _HOT_SHARE))]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
     *,
     scatter_by: str | None = None,
-    keys_like: DataFrame | HotKeys | None = None,
+    keys_like: DataFrame | HotKeys | CountedKeys | None = None,
     condition: str = "true",
     how: str = "left",
 ) -> DataFrame:
@@ -59,7 +70,8 @@ def lookup(
 
     ``scatter_by`` names a column that tells rows apart. Rows with a null key match nothing and are scattered
     by it. So are the rows of hot keys, if ``table`` is too large to broadcast and ``keys_like`` is given: a
-    frame that is cheap to sample and whose keys are distributed like those of ``rows``, or its ``HotKeys``.
+    frame that is cheap to sample and whose keys are distributed like those of ``rows``, its ``HotKeys``,
+    or ``CountedKeys``.
 
     Any other hot key is left to adaptive execution. That can split it only if both sides come straight from
     an exchange, which the extra hash key ensures even when ``table`` is an aggregate on the same keys.
