@@ -29,7 +29,7 @@ from refundry.llm.documents import KEY, KEY_TYPE, TEXT, keyed, screened_anti_joi
 from refundry.llm.groups import with_leader
 from refundry.operators.components import connected_components
 from refundry.operators.frames import derive, summarise
-from refundry.operators.joins import lookup, lookup_stored
+from refundry.operators.joins import CountedKeys, lookup, lookup_stored
 from refundry.operators.membership import might_be_among
 from refundry.sources.scratch import Store, materialise, workspace
 
@@ -189,7 +189,9 @@ def _prefixes(sketches: DataFrame, join: MinHashJoin, store: Store) -> DataFrame
     postings = posted.selectExpr("node", f"shiftleft(value, {bits}) | coordinate AS list")
     shared = store(summarise(postings, ["list"], length="count(*)").where("length > 1"))
     screened = postings.where(might_be_among("list", shared.select("list")))
-    listed = lookup(screened, shared, ["list"], scatter_by="node", keys_like=screened, how="inner")
+    # Even a list with a third of all sets has too small a share of the postings to stand out in a sample.
+    longest = CountedKeys(shared, "length")
+    listed = lookup(screened, shared, ["list"], scatter_by="node", keys_like=longest, how="inner")
     lists = f"sort_array(collect_list(struct(length, list, int(list & {2**bits - 1}) AS coordinate)))"
     by_set = summarise(listed, ["node"], lists=lists, typicality="sum(length)")
     prefix = f"slice(lists, 1, size(lists) - {join.min_matches - 1}) AS prefix"
