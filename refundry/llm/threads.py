@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from refundry.functions.sql import literal
-from refundry.llm.documents import TEXT
+from refundry.llm.documents import TEXT, screened_join
 from refundry.llm.groups import with_sum_before
 from refundry.operators.frames import derive_once, summarise
 from refundry.operators.joins import lookup, lookup_stored
+from refundry.operators.membership import might_be_among
 from refundry.sources.scratch import Store, materialise, workspace
 
 _QUOTE_MARKS = literal(r"^[ \t>]*> ?")
@@ -43,7 +44,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     """
     parsed = materialise(_parse(messages))
     with workspace() as store:
-        parents = store(_parents(parsed))
+        parents = _parents(parsed, store)
         places = parents.join(_ancestry(parents, store), "message")
         placed = parsed.select("message").distinct().join(places, "message", "left")
         rooted = ["coalesce(ancestor, message) AS root", "coalesce(depth, 0) AS depth"]
@@ -106,15 +107,32 @@ def _parse(messages: DataFrame) -> DataFrame:
     return rows.selectExpr("message", "role", "texts[0] AS text", "xxhash64(wholes[0]) AS wording", "passages")
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
-    passages = parsed.selectExpr("message", "wording", "inline(passages)")
-    written = summarise(
-        passages.where("level = 0"), ["hash"], parent="min(message)", is_telling="min(wording) = max(wording)"
-    )
-    quoted = passages.where("level > 0").drop("wording")
-    matches = lookup_stored(quoted, written.where("is_telling"), ["hash"], "message", how="inner")
-    votes = summarise(matches.where("parent < message"), ["message", "parent", "level"], kind="max(kind)", n="count(*)")
-    return summarise(votes, ["message"], parent="max(struct(-level, kind, n, parent)).parent")
+def _parents(parsed: DataFrame, store: Store) -> DataFrame:
+    """The ``parent`` of each ``message`` that has one.
+
+    No match beats that of a reply's whole nearest level. So sentences and deeper levels, which are most of all
+    passages, are shuffled only for the replies that have no such match.
+    """
+    nearest = "array_min(filter(passages.level, level -> level > 0)) AS nearest"
+    passages = parsed.selectExpr("*", nearest).selectExpr("message", "wording", "nearest", "inline(passages)")
+    written, quoted = passages.where("level = 0"), passages.where("level > 0").drop("wording")
+    matched = store(_best_matches(quoted.where("kind > 0 AND level = nearest"), written.where("kind > 0")))
+    unmatched = matched.where("parent IS NULL").select("message")
+    if not unmatched.isEmpty():
+        sought = store(screened_join(quoted, unmatched, "message", "left_semi"))
+        candidates = written.where(might_be_among("hash", sought.select("hash")))
+        matched = matched.unionByName(store(_best_matches(sought, candidates)))
+    return matched.where("parent IS NOT NULL")
+
+
+def _best_matches(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """For each quoting ``message``, the earlier one that best explains its passages, or null."""
+    origins = summarise(written, ["hash"], parent="min(message)", is_telling="min(wording) = max(wording)")
+    matches = lookup_stored(quoted, origins.where("is_telling"), ["hash"], "message")
+    earlier = "IF(parent < message, parent, NULL) AS parent"
+    votes = summarise(matches, ["message", earlier, "level"], kind="max(kind)", n="count(*)")
+    best = "max(struct(-level, kind, n, parent)) FILTER (WHERE parent IS NOT NULL)"
+    return summarise(votes, ["message"], parent=f"({best}).parent")
 
 
 def _ancestry(parents: DataFrame, store: Store) -> DataFrame:

@@ -72,6 +72,18 @@ def test_trimmed_interleaved_stock_and_misleading_quotes(spark):
     }
 
 
+def test_a_trimmed_near_quote_beats_a_whole_deeper_one(spark):
+    question, offer = "Does anybody have a ladder to lend me?", "There is one behind my garden shed."
+    texts = {
+        "question": question,
+        "offer": f"{offer} Come by whenever it suits you.\n{quote(question)}",
+        "trimmed": "I found it.\n" + quote(f"{offer}\n{quote(question)}"),
+        "unknown": "Who said that?\n" + quote("Nobody in this archive wrote these words."),
+    }
+    parents = by_key(thread_messages(mail(spark, texts)), "message_id", "parent_id")
+    assert parents == {"question": None, "offer": "question", "trimmed": "offer", "unknown": None}
+
+
 def test_odd_rows_have_defined_places(spark):
     long = "A line of filler.\n" * 20_000 + "And this is how the long one ends."
     rows = [
