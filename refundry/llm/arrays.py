@@ -26,12 +26,12 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
             yield batch[rows]
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Lower-case A-Z and split at ASCII white space.
+def split_words(texts: pa.Array, keep_case: bool = False) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Lower-case A-Z, unless told to ``keep_case``, and split at ASCII white space.
 
     Returns the distinct words, each occurrence's index among them, and each text's number of occurrences.
     """
-    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    parts = pc.ascii_split_whitespace(texts if keep_case else pc.ascii_lower(texts))
     words = parts.flatten()
     is_word = pc.greater(pc.binary_length(words), 0)
     owners = pc.list_parent_indices(parts).filter(is_word).to_numpy()
@@ -58,6 +58,19 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def blanked(data: np.ndarray, bounds: np.ndarray, separators: bytes) -> pa.Array:
+    """The strings between ``bounds`` in UTF-8 ``data``, with a space for each of the ASCII ``separators``."""
+    spaced = data.tobytes().translate(bytes.maketrans(separators, b" " * len(separators)))
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(spaced))
+
+
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, followed by where the last one ends."""
+    changes = np.ones(len(values) + 1, bool)
+    changes[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(changes)
+
+
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, followed by where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

@@ -6,6 +6,7 @@ document, rows that only share an id are not, and a null id is an id like any ot
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
@@ -54,6 +55,12 @@ def screened_join(rows: DataFrame, table: DataFrame, on: str, how: str = "inner"
     return rows.where(might_be_among(on, table.select(on))).join(table, on, how)
 
 
+def screened_left_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add a stored table's columns. Rows that a Bloom filter of the first key rules out are not shuffled."""
+    suspect = might_be_among(on[0], table.select(on[0]))
+    return rows.where(suspect).join(table, list(on), "left").unionByName(rows.where(~suspect), allowMissingColumns=True)
+
+
 def screened_anti_join(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
     """The rows without a match in a stored table. Those that a Bloom filter clears are not shuffled."""
     suspect = might_be_among(on, table.select(on))

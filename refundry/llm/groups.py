@@ -38,3 +38,16 @@ def with_sum_before(rows: DataFrame, value: str, group: str, order: Sequence[str
     joined = stored.join(totals.selectExpr("_group", "_range", earlier), ["_group", "_range"])
     within = f"sum({value}) OVER (PARTITION BY _group, _range ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
     return derive(joined, sum_before=f"_earlier + {within} - {value}").drop("_group", "_range", "_earlier")
+
+
+def top_ranked(rows: DataFrame, group: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+    """The first ``limit`` rows of each group with their ``rank``. ``order`` must tell a group's rows apart.
+
+    Each partition's best are picked first, so a group's own window sees at most ``limit`` rows per partition.
+    """
+
+    def best(among: DataFrame, *keys: str) -> DataFrame:
+        rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+        return derive(among, rank=rank).where(f"rank <= {limit}")
+
+    return best(best(derive(rows, _heat="spark_partition_id()"), *group, "_heat"), *group).drop("_heat")

@@ -10,14 +10,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from refundry.llm.collocations import mine_collocations
 from refundry.llm.cross_entropy import cross_entropy_difference
 from refundry.llm.decontamination import benchmark_overlap
+from refundry.llm.divergence import DivergenceAudit, source_divergence
 from refundry.llm.languages import identify_languages, train_languages
 from refundry.llm.license_catalogue import starter_licenses
 from refundry.llm.licenses import scan_licenses
 from refundry.llm.mixing import Mix, cycled_weights, plan_mix
 from refundry.llm.near_duplicates import MinHashJoin, duplicate_classes
 from refundry.llm.packing import pack_documents, read_packed
+from refundry.llm.phrases import PhraseSearch
+from refundry.llm.repeats import RepeatSearch, remove_repeats
 from refundry.sources.scratch import new_folder
 
 MIX = Mix(volume=1.5, max_epochs=2)
@@ -77,6 +81,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return guesses.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "lang_pred", "score", f"{mixture} AS mixture")
 
 
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses in runs of 13 that an earlier one has, and a digest of what stays."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents"), RepeatSearch(min_words=13))
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the 200 terms that it favours most."""
+    return source_divergence(read_table(spark, data_dir, "documents"), DivergenceAudit(min_documents=3, top_terms=200))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words, among those seen 30 times."""
+    documents = read_table(spark, data_dir, "documents")
+    return mine_collocations(documents, PhraseSearch(max_words=4, min_count=30), top=2000, nested_pct=80)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All documents as training rows of token ids, read back from the shards that are written for them."""
     return training_rows(read_table(spark, data_dir, "documents"), out_dir)

@@ -13,8 +13,11 @@ from tests.rows import by_key, read_table
     [
         (jobs.near_duplicate_classes, statements.NEAR_DUPLICATE_CLASSES_SQL),
         (jobs.benchmark_contamination, statements.BENCHMARK_CONTAMINATION_SQL),
+        (jobs.repeats_removed, statements.REPEATS_REMOVED_SQL),
+        (jobs.source_differences, statements.SOURCE_DIFFERENCES_SQL),
+        (jobs.top_collocations, statements.TOP_COLLOCATIONS_SQL),
     ],
-    ids=["near duplicates", "contamination"],
+    ids=["near duplicates", "contamination", "repeats", "divergence", "collocations"],
 )
 def test_job_returns_what_its_statement_says(spark, medium_tables, job, statement):
     database = duckdb.connect()
