@@ -220,13 +220,13 @@ def _sums(slots: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 def _correct_pairs(paths: pa.Table, sources: pa.Table) -> pa.Table:
     pairs = values = np.empty(0, np.int64)
     if len(paths):
-        steps, masses = pc.list_flatten(paths["path"]).combine_chunks(), sources["mass"].to_pylist()
+        steps, masses = pc.list_flatten(paths["path"]).combine_chunks(), sources["mass"].to_numpy()
         numbers = pc.index_in(steps.field("source"), sources["source"]).to_numpy()
         distinct, items = np.unique_inverse(steps.field("n").to_numpy() * len(sources) + numbers)
         counts, source_of = np.divmod(distinct, len(sources))
         # Python's integers hold the products, which can pass 64 bits.
-        seen = np.array([1 + (n + 1) * _SCALE // masses[own] for n, own in zip(counts.tolist(), source_of, strict=True)])
-        unseen = 1 + _SCALE // np.array(masses)[source_of]
+        seen = (1 + (counts.astype(object) + 1) * _SCALE // masses[source_of]).astype(np.int64)
+        unseen = 1 + _SCALE // masses[source_of]
         tree = PatternTree.of(items, pc.list_value_length(paths["path"]).to_numpy(), paths["terms"].to_numpy())
         for lower, upper, weight in tree.meetings():
             one, other = np.concatenate((lower, upper)), np.concatenate((upper, lower))
@@ -239,6 +239,8 @@ def _correct_pairs(paths: pa.Table, sources: pa.Table) -> pa.Table:
 
 def _correction(p: np.ndarray, p_unseen: np.ndarray, q: np.ndarray, q_unseen: np.ndarray) -> np.ndarray:
     """A shared term's distance, less what was counted for it as two terms that each source has alone."""
-    return (p - q) ** 2 // q - (p_unseen - q) ** 2 // q - (
-        (p - q_unseen) ** 2 // q_unseen - (p_unseen - q_unseen) ** 2 // q_unseen
-    )
+
+    def added_by_p(other: np.ndarray) -> np.ndarray:
+        return (p - other) ** 2 // other - (p_unseen - other) ** 2 // other
+
+    return added_by_p(q) - added_by_p(q_unseen)

@@ -30,7 +30,7 @@ def plain_collocations(rows, search, top=2000):
         candidates = {" ".join(run): run for run, a in f.items() if len(run) > 1 and a >= search.min_count}
         found = []
         for phrase, run in candidates.items():
-            around = (f[longer] for text, longer in candidates.items() if text != phrase and f" {phrase} " in f" {text} ")
+            around = (f[candidates[text]] for text in candidates if text != phrase and f" {phrase} " in f" {text} ")
             if all(100 * count < 80 * f[run] for count in around):
                 score, cut = min((2_000_000 * f[run] // (f[run[:k]] + f[run[k:]]), k) for k in range(1, len(run)))
                 found.append((phrase, f[run], f[run[:cut]], f[run[cut:]], n, score))

@@ -24,7 +24,7 @@ def plainly_cleaned(rows, width):
             earliest.setdefault(tuple(words[start : start + width]), age)
     results = []
     for age, doc, words in split:
-        starts = (start for start in range(len(words) - width + 1) if earliest[tuple(words[start : start + width])] < age)
+        starts = (n for n in range(len(words) - width + 1) if earliest[tuple(words[n : n + width])] < age)
         gone = {start + step for start in starts for step in range(width)}
         spans = zip(sorted(n for n in gone if n - 1 not in gone), sorted(n + 1 for n in gone if n + 1 not in gone))
         kept = b" ".join(word for place, word in enumerate(words) if place not in gone)
@@ -44,7 +44,7 @@ def test_matching_statistics_equal_a_plain_search(aged):
     symbols = np.unique_inverse(list("".join(texts))).inverse_indices
     shard = (symbols, np.array([len(text) for text in texts]), np.array(ages))
     expected = [
-        sum(any(text[start:end] in other for its, other in aged if its < age) for end in range(start + 1, len(text) + 1))
+        sum(any(text[start:end] in old for its, old in aged if its < age) for end in range(start + 1, len(text) + 1))
         for age, text in aged
         for start in range(len(text))
     ]
