@@ -11,23 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from refundry.operators.frames import derive, spread
 from refundry.plans import deliveries
 from refundry.sources.csv_files import read_text_columns
-from refundry.sources.landing import digest_landing_folder, read_landing_folder
+from refundry.sources.deliveries import Deliveries
 from refundry.sources.outputs import PROCESSED, Outputs
+from refundry.sources.schemas import DELIVERY_FILES
 from refundry.sources.tables import Tables
 
 
-def _landed(tables: Tables, landing_dir: str | None) -> DataFrame:
-    if landing_dir:
-        return read_landing_folder(tables.spark, landing_dir)
-    return derive(tables["landed_files"], records_before="0L")
-
-
 def _file_checksums(tables: Tables, landing_dir: str | None) -> DataFrame:
-    if landing_dir:
-        digested = digest_landing_folder(tables.spark, landing_dir)
-    else:
-        digested = derive(tables["landed_files"], digest="sha2(CAST(file_text AS BINARY), 256)")
-    return deliveries.file_checksums(digested, tables["file_manifest"])
+    landed = Deliveries(tables, landing_dir)
+    return deliveries.file_checksums(landed.digests(), landed.manifest())
 
 
 def csv_ticket_ingest(
@@ -36,12 +28,13 @@ def csv_ticket_ingest(
     """Load every delivered ticket file into one raw table, keeping values as text and the file order."""
     tables = Tables(spark, data_dir)
     outputs = Outputs(tables, out_dir, other_input=landing_dir)
-    return outputs.table(PROCESSED, "raw_tickets", deliveries.ticket_records(_landed(tables, landing_dir)))
+    ticket_files = Deliveries(tables, landing_dir).texts(DELIVERY_FILES["ticket_export"])
+    return outputs.table(PROCESSED, "raw_tickets", deliveries.ticket_records(ticket_files))
 
 
 def csv_drop_validation(spark: SparkSession, data_dir: str, *, landing_dir: str | None = None) -> DataFrame:
     """Decide per delivery whether a run may start: all files there, keys unique, dates and tiers readable."""
-    return deliveries.validate_drops(_landed(Tables(spark, data_dir), landing_dir))
+    return deliveries.validate_drops(Deliveries(Tables(spark, data_dir), landing_dir).texts())
 
 
 def checksum_audit(spark: SparkSession, data_dir: str, *, landing_dir: str | None = None) -> DataFrame:

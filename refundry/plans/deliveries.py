@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType
 from refundry.functions.parsing import parse_date
 from refundry.functions.sql import first_match, is_in, literal, tally
 from refundry.functions.text import split_words
-from refundry.operators.frames import derive, spread, stack, summarise
+from refundry.operators.frames import derive, stack, summarise
 from refundry.sources.csv_text import read_records
 from refundry.sources.schemas import DELIVERY_FILES, LOOKUP_KEYS, SCHEMAS, TICKET_COLUMNS
 
@@ -27,8 +27,7 @@ def _is_file_of(table: str) -> str:
 def ticket_records(files: DataFrame) -> DataFrame:
     """Every record of every delivered ticket file, as text, numbered in file order."""
     ticket_files = files.where(_is_file_of("ticket_export")).select("drop_id", "records_before", "file_text")
-    records = read_records(spread(ticket_files), TICKET_COLUMNS)
-    return derive(records, record_no="records_before + record_no").drop("records_before")
+    return read_records(ticket_files, TICKET_COLUMNS)
 
 
 def validate_drops(files: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def _problems_by_key(files: DataFrame) -> DataFrame:
         if isinstance(field.dataType, DateType)
     ]
     columns = [*LOOKUP_KEYS.values(), *(name for _, name in dates), "tier"]
-    records = read_records(spread(files.where(is_in("file_name", _REQUIRED_FILES))), columns)
+    records = read_records(files.where(is_in("file_name", _REQUIRED_FILES)), columns)
     key = first_match((_is_file_of(table), column) for table, column in LOOKUP_KEYS.items())
     return summarise(
         records,

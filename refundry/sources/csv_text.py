@@ -20,6 +20,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Possessive repeats keep the matcher's stack flat, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_BODY = f"IF(startswith(file_text, {literal(BYTE_ORDER_MARK)}), substring(file_text, 2), file_text)"
 
 
 def without_null_words(cell: str) -> str:
@@ -38,16 +39,20 @@ def _cells(record: str) -> str:
     return f"""transform({fields}, field -> IF(startswith(field, '"') AND endswith(field, '"'), {inner}, field))"""
 
 
+def header_names() -> str:
+    """The cells of the first record of ``file_text``."""
+    return _cells(f"regexp_extract({_BODY}, {literal(_RECORD)}, 0)")
+
+
 def read_records(files: DataFrame, columns: Sequence[str], verbatim: bool = False) -> DataFrame:
     """One row per data record of each ``file_text``, with the file's other columns.
 
-    Adds ``record_no`` (from 1 per file), the text ``columns`` bound by header name, and ``malformed``.
+    Adds ``record_no``, counted on from ``records_before``, the text ``columns`` bound by name, and ``malformed``.
     Absent columns and the ends of short records are null, and so are ``NULL_WORDS`` unless read ``verbatim``.
     A record with more fields than its header is malformed, and all its columns are null.
     """
     carried = [name for name in files.columns if name != "file_text"]
-    body = f"IF(startswith(file_text, {literal(BYTE_ORDER_MARK)}), substring(file_text, 2), file_text)"
-    split = files.selectExpr(*carried, f"regexp_extract_all({body}, {literal(_RECORD)}, 0) AS records")
+    split = files.selectExpr(*carried, f"regexp_extract_all({_BODY}, {literal(_RECORD)}, 0) AS records")
     headed = derive(split, header=_cells("get(records, 0)"))
     positions = ", ".join(f"CAST(array_position(header, {literal(name)}) - 1 AS INT)" for name in columns)
     layouts = headed.selectExpr(*carried, "records", "size(header) AS width", f"array({positions}) AS positions")
@@ -62,4 +67,5 @@ def read_records(files: DataFrame, columns: Sequence[str], verbatim: bool = Fals
         bound=f"IF(size(cells) > width, NULL, transform(positions, position -> {cell}))",
     )
     values = (f"bound[{index}] AS {name}" for index, name in enumerate(columns))
-    return bound.selectExpr(*carried, "CAST(record_no AS BIGINT) AS record_no", *values, "malformed")
+    numbered = bound.selectExpr(*carried, "records_before + record_no AS record_no", *values, "malformed")
+    return numbered.drop("records_before")

@@ -1,111 +1,71 @@
-"""A landing folder with one numbered subfolder per delivery, listed and streamed by tasks.
+"""A landing folder with one numbered subfolder per delivery, listed and read by tasks.
 
 A subfolder's name ends in its drop number, as in ``17`` or ``drop-0017``. Nothing that could be a delivery is
-passed over: one error names every subfolder without a number or with a shared one, and every loose CSV file.
+passed over: one error names the subfolders without a number or with a shared one, and the loose CSV files.
 """
 
 from __future__ import annotations
 
 import hashlib
 import io
-import re
-from collections.abc import Callable, Iterable, Iterator
-from typing import BinaryIO
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from refundry.functions.sql import literal
+from refundry.functions.sql import is_in, literal
 from refundry.operators.frames import derive, summarise
 from refundry.session import ship_with_tasks
-from refundry.sources import files
 from refundry.sources.schemas import DELIVERY_FILES
 from refundry.sources.scratch import materialise
-from refundry.sources.task_files import list_folder, open_file
+from refundry.sources.split_csv import RANGE_BYTES, read_in_parts
+from refundry.sources.task_files import deal_by_bytes, files_below, list_entries, open_file, with_task_column
 
 ship_with_tasks(__name__)
 
 _DROP_NUMBER = r"([0-9]+)\z"
-_BLANK_LINES = (b"\n", b"\r\n")
-# A line whose last field opens a quote and does not close it.
-_LEFT_OPEN = re.compile(rb'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+')
+_NAMES_IN_MESSAGE = 100
 
 
-def require_own_numbers(entries: DataFrame, number: str, complaint: str) -> None:
-    """Raise one error with the ``name`` of every entry whose ``number`` is null or is another's too."""
-    shared = summarise(entries, [number], bearers="count(*)").where("bearers > 1")
-    unfit = entries.join(shared, number, "left").where(f"{number} IS NULL OR bearers > 1")
-    if names := sorted(row.name for row in unfit.select("name").collect()):
-        raise ValueError(f"{complaint}: {', '.join(names)}")
-
-
-def read_landing_folder(spark: SparkSession, folder: str, part_bytes: int = 4 * 2**20) -> DataFrame:
-    """``drop_id``, ``file_name``, ``records_before`` and ``file_text`` of the landed files, which are only read.
+def naming(offenders: DataFrame) -> str:
+    """The first hundred values of ``name`` for an error message, and how many more there are; empty for none."""
+    names = [row.name for row in offenders.select("name").orderBy("name").take(_NAMES_IN_MESSAGE + 1)]
+    if len(names) > _NAMES_IN_MESSAGE:
+        names[-1] = f"and {offenders.count() - _NAMES_IN_MESSAGE} more"
+    return ", ".join(names)
 
-    A file of any size comes in parts of whole records, each under the file's header. Files that are no part of a
-    delivery are listed without their text.
-    """
-    wanted = set(DELIVERY_FILES.values())
 
-    def parts(name: str, stream: BinaryIO) -> Iterator[dict]:
-        for records_before, text in _parts(stream, part_bytes) if name in wanted else [(0, b"")]:
-            yield {"records_before": records_before, "file_text": text}
-
-    cut = _for_each_file(spark, folder, parts, "records_before BIGINT, file_text BINARY")
-    return materialise(derive(cut, file_text="CAST(file_text AS STRING)"))
+def require_own_numbers(entries: DataFrame, number: str, complaint: str) -> None:
+    """Raise one error that names the entries whose ``number`` is null or is another's too."""
+    shared = summarise(entries, [number], bearers="count(*)").where("bearers > 1")
+    if names := naming(entries.join(shared, number, "left").where(f"{number} IS NULL OR bearers > 1")):
+        raise ValueError(f"{complaint}: {names}")
 
 
-def digest_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``drop_id``, ``file_name`` and the SHA-256 ``digest`` of every landed file."""
+def list_landed(spark: SparkSession, folder: str, drop_ids: Sequence[int] = ()) -> DataFrame:
+    """``drop_id``, ``file_name``, ``path`` and ``size`` of the files of all drops or of the chosen ones, stored."""
+    drop_id = f"IF(is_file, NULL, try_cast(regexp_extract(name, {literal(_DROP_NUMBER)}, 1) AS BIGINT))"
+    drops = materialise(derive(list_entries(spark, folder).where("NOT is_file OR name ILIKE '%.csv'"), drop_id=drop_id))
+    require_own_numbers(drops, "drop_id", f"in {folder}, no subfolder with a drop number of its own")
+    chosen = drops.where(is_in("drop_id", drop_ids) if drop_ids else "true").select("drop_id", "path")
+    listed = files_below(chosen.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "drop_id"))
+    return materialise(listed.withColumnRenamed("name", "file_name"))
 
-    def digest(name: str, stream: BinaryIO) -> Iterator[dict]:
-        yield {"digest": hashlib.file_digest(stream, "sha256").hexdigest()}
 
-    return _for_each_file(spark, folder, digest, "digest STRING")
+def read_landed(listed: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """``drop_id``, ``file_name``, ``records_before`` and ``file_text`` of listed files, which are only read.
 
+    A file of any size comes in parts of whole records, each under the file's header. Files that are no part of a
+    delivery come without their text.
+    """
+    wanted = derive(listed, size=f"IF({is_in('file_name', DELIVERY_FILES.values())}, size, 0L)")
+    return read_in_parts(wanted, range_bytes).drop("path", "size")
 
-def _for_each_file(
-    spark: SparkSession, folder: str, read: Callable[[str, BinaryIO], Iterable[dict]], columns: str
-) -> DataFrame:
-    root = files.qualified(spark, folder)
 
-    def list_root(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if entries := list_folder(root):
-            yield pa.RecordBatch.from_pylist([{"name": name, "is_file": is_file} for name, is_file in entries])
+def digest_landed(listed: DataFrame) -> DataFrame:
+    """``drop_id``, ``file_name`` and the SHA-256 ``digest`` of listed files, which tasks share by their bytes."""
+    return with_task_column(deal_by_bytes(listed, "size"), "digest", "STRING", _digest).drop("path", "size")
 
-    def read_drops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for drop in (row for batch in batches for row in batch.to_pylist()):
-            path = f"{root}/{drop['name']}"
-            for name in (name for name, is_file in list_folder(path, recursive=True) if is_file):
-                with open_file(f"{path}/{name}") as raw:
-                    for row in read(name, io.BufferedReader(raw, 2**20)):
-                        yield pa.RecordBatch.from_pylist([{"drop_id": drop["drop_id"], "file_name": name, **row}])
 
-    entries = spark.range(1, numPartitions=1).mapInArrow(list_root, "name STRING, is_file BOOLEAN")
-    drop_id = f"IF(is_file, NULL, try_cast(regexp_extract(name, {literal(_DROP_NUMBER)}, 1) AS BIGINT))"
-    drops = materialise(derive(entries.where("NOT is_file OR name ILIKE '%.csv'"), drop_id=drop_id))
-    require_own_numbers(drops, "drop_id", f"in {folder}, no subfolder with a drop number of its own")
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return drops.repartition(tasks, "drop_id").mapInArrow(read_drops, f"drop_id BIGINT, file_name STRING, {columns}")
-
-
-def _parts(lines: Iterable[bytes], part_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """At least one part of a file, each with the number of data records before it."""
-    header, part, records, records_before, in_quotes = None, bytearray(), 0, 0, False
-    for line in lines:
-        part += line
-        content = line if header is not None else line.removeprefix(b"\xef\xbb\xbf")
-        if not in_quotes and content in _BLANK_LINES:
-            continue
-        if b'"' in content:
-            in_quotes = _LEFT_OPEN.fullmatch(b'"' + content if in_quotes else content) is not None
-        if in_quotes:
-            continue
-        if header is None:
-            header = bytes(part)
-            continue
-        records += 1
-        if len(part) >= part_bytes:
-            yield records_before, bytes(part)
-            part, records_before = bytearray(header), records
-    yield records_before, bytes(part)
+def _digest(file: dict) -> str:
+    with open_file(file["path"]) as raw:
+        return hashlib.file_digest(io.BufferedReader(raw, 2**20), "sha256").hexdigest()

@@ -160,3 +160,6 @@ DELIVERY_FILES = {
 
 # Lookup tables and the key that must not repeat in them.
 LOOKUP_KEYS = {"shop_orders": "order_id", "shop_customers": "customer_id", "products": "sku"}
+
+# Columns that record file order. A CSV delivery does not carry them, so its lines are numbered on reading.
+LINE_NUMBERS = {"ticket_export": "export_seq", "agent_roster": "roster_line"}

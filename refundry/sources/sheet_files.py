@@ -13,10 +13,11 @@ from refundry.functions.sql import AMOUNT_TYPE, literal
 from refundry.operators.frames import derive, from_rows
 from refundry.sources import files
 from refundry.sources.csv_text import read_records
-from refundry.sources.landing import require_own_numbers
+from refundry.sources.landing import naming, require_own_numbers
 from refundry.sources.schemas import SHEET_COLUMNS, SHEET_LAYOUT, declare
 from refundry.sources.scratch import materialise
-from refundry.sources.task_files import write_file
+from refundry.sources.split_csv import RANGE_BYTES, read_in_parts
+from refundry.sources.task_files import list_files, write_file
 
 # What the prediction column was called on earlier review sheets.
 OLDER_PREDICTION_NAMES = ("prediction", "ai_or_rule_prediction")
@@ -40,9 +41,9 @@ def write_sheets(
         lines = lines.unionByName(from_rows(spark, [[always]], declare("file_name")), allowMissingColumns=True)
     files.make_folder(spark, folder)
     if not force:
-        taken = _list(spark, folder).join(lines.selectExpr("file_name AS name"), "name", "left_semi")
-        if names := sorted(row.name for row in taken.select("name").collect()):
-            raise FileExistsError(f"{', '.join(names)} in {folder} may hold someone's work; force to replace")
+        taken = list_files(spark, folder).join(lines.selectExpr("file_name AS name").distinct(), "name", "left_semi")
+        if names := naming(taken):
+            raise FileExistsError(f"{names} in {folder} may hold someone's work; force to replace")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ordered = (row for batch in batches for row in batch.to_pylist())
@@ -56,15 +57,16 @@ def write_sheets(
     return stored
 
 
-def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_sheet_files(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """``file_name``, ``sheet_id``, ``record_no`` and all columns of the sheets in a folder, as the text typed.
 
-    Blanks are empty, and ``NA`` is a word like any other. One error names every file that is no numbered CSV
-    file or shares its number, so that no sheet is passed over or pooled with another.
+    Blanks are empty, and ``NA`` is a word like any other. One error names the files that are no numbered CSV file
+    or share their number, so that no sheet is passed over or pooled with another. A long sheet is read in parts.
     """
-    found = _list(spark, folder)
-    require_own_numbers(found.select("name", "sheet_id"), "sheet_id", f"in {folder}, no CSV file with its own number")
-    sheets = found.selectExpr("name AS file_name", "sheet_id", "CAST(content AS STRING) AS file_text")
+    number = f"try_cast(regexp_extract(name, {literal(_SHEET_NUMBER)}, 1) AS BIGINT)"
+    found = materialise(derive(list_files(spark, folder), name="substring_index(name, '/', -1)", sheet_id=number))
+    require_own_numbers(found, "sheet_id", f"in {folder}, no CSV file with its own number")
+    sheets = read_in_parts(found.withColumnRenamed("name", "file_name"), range_bytes)
     records = read_records(sheets, [*SHEET_LAYOUT, *OLDER_PREDICTION_NAMES], verbatim=True)
     records = derive(records, existing_prediction=f"coalesce(existing_prediction, {', '.join(OLDER_PREDICTION_NAMES)})")
     too_long = "raise_error(format_string('row %d of sheet %d has more cells than its header', record_no, sheet_id))"
@@ -85,12 +87,6 @@ def read_returned_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return read_sheet_files(spark, folder).selectExpr(line, "sheet_id", *SHEET_COLUMNS)
 
 
-def _list(spark: SparkSession, folder: str) -> DataFrame:
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    number = f"try_cast(regexp_extract(path, {literal(_SHEET_NUMBER)}, 1) AS BIGINT)"
-    return derive(found, name="substring_index(path, '/', -1)", sheet_id=number)
-
-
 def _cell(column: str) -> str:
     text = f"coalesce(CAST({column} AS STRING), '')"
     return f"""IF({text} RLIKE {literal(_NEEDS_QUOTES)}, concat('"', replace({text}, '"', '""'), '"'), {text})"""

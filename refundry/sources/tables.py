@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DateType, StringType, StructField
 
 from refundry.functions.parsing import parse_date
+from refundry.functions.sql import literal
 from refundry.operators.frames import derive
 from refundry.operators.ranking import number_rows
 from refundry.sources import files
-from refundry.sources.csv_files import read_text_columns
-from refundry.sources.schemas import DELIVERY_FILES, REQUIRED_COLUMNS, SCHEMAS
+from refundry.sources.csv_text import header_names, read_records
+from refundry.sources.schemas import DELIVERY_FILES, LINE_NUMBERS, REQUIRED_COLUMNS, SCHEMAS
 from refundry.sources.scratch import materialise
+from refundry.sources.split_csv import read_in_parts
+from refundry.sources.task_files import list_files
 
-# Columns that record file order. A CSV delivery does not carry them, so its lines are numbered on reading.
-_LINE_NUMBERS = {"ticket_export": "export_seq", "agent_roster": "roster_line"}
-
-# Spark numbers the rows of a partition in the lowest 33 bits of monotonically_increasing_id.
-_ROWS_PER_PARTITION = 2**33
+# The line numbers that are set aside for each file of a CSV folder.
+_RECORDS_PER_FILE = 2**40
 
 
 class MissingInputError(FileNotFoundError):
@@ -71,20 +71,22 @@ class Tables:
         return next((path for path in paths if files.exists(self.spark, path)), None)
 
     def _convert_csv(self, name: str, path: str) -> DataFrame:
-        """Type a CSV input and store it as Parquet once, since it can be neither split nor pruned."""
-        text = read_text_columns(self.spark, path, SCHEMAS[name].names)
-        if name in _LINE_NUMBERS:
-            text = _number_lines(text, path, _LINE_NUMBERS[name])
+        """Type a CSV input and store it as Parquet once, since it cannot be pruned. Many tasks share a large file."""
+        listed = materialise(list_files(self.spark, path))
+        if name in LINE_NUMBERS:
+            listed = materialise(number_rows(listed, ["name"], "file_no"))
+        columns = SCHEMAS[name].names
+        has_header = f"arrays_overlap({header_names()}, array({', '.join(map(literal, columns))}))"
+        parts = _require(read_in_parts(listed.drop("name")), has_header, f"has no header that names a column of {name}")
+        text = _require(read_records(parts, columns), "NOT malformed", "has a record with more fields than its header")
+        if column := LINE_NUMBERS.get(name):
+            number = f"string((file_no - 1L) * {_RECORDS_PER_FILE} + record_no)"
+            text = derive(text, **{column: f"coalesce({column}, {number})"})
         return materialise(text.selectExpr(*(f"{_typed(name, field)} AS {field.name}" for field in SCHEMAS[name])))
 
 
-def _number_lines(text: DataFrame, path: str, column: str) -> DataFrame:
-    """Fill ``column`` with numbers that rise by file path and, within a file, by line."""
-    listing = text.sparkSession.read.format("binaryFile").load(path).selectExpr("path", "input_file_name() AS _file")
-    file_numbers = number_rows(materialise(listing), ["path"], "_file_no").drop("path")
-    placed = derive(text, _file="input_file_name()", _line=f"monotonically_increasing_id() % {_ROWS_PER_PARTITION}")
-    number = f"CAST((_file_no - 1) * {_ROWS_PER_PARTITION} + _line AS STRING)"
-    return derive(placed.join(file_numbers, "_file", "left"), **{column: f"coalesce({column}, {number})"})
+def _require(rows: DataFrame, condition: str, complaint: str) -> DataFrame:
+    return rows.where(f"IF({condition}, true, raise_error(concat(path, ' ', {literal(complaint)})))")
 
 
 def _typed(table: str, field: StructField) -> str:

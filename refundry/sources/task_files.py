@@ -5,16 +5,22 @@ A path is a URI that Arrow's file systems accept (``hdfs``, ``s3``, ``gs``, ``ab
 
 from __future__ import annotations
 
+import itertools
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from refundry.functions.sql import literal, tally
+from refundry.operators.frames import summarise
+from refundry.operators.ranking import number_rows
 from refundry.session import ship_with_tasks
 from refundry.sources import files
 
@@ -22,6 +28,10 @@ ship_with_tasks(__name__)
 
 MANIFEST = "manifest.parquet"
 
+# What one task should read, and how many bytes opening a file counts as.
+_TASK_BYTES = 128 * 2**20
+_OPENING_BYTES = 2**18
+
 
 def store_manifest(spark: SparkSession, out_dir: str, write_into: Callable[[str], DataFrame]) -> DataFrame:
     """Run tasks that write files into ``out_dir`` and list them. Spark commits the list once all are complete."""
@@ -36,12 +46,76 @@ def one_task_per_file(rows: DataFrame, file_count: int) -> DataFrame:
     return rows.repartition(max(file_count, 1), "path")
 
 
-def list_folder(path: str, recursive: bool = False) -> list[tuple[str, bool]]:
-    """The relative names in a folder, each with whether it is a file. Hidden ones start with a dot or underscore."""
+def deal_by_bytes(rows: DataFrame, size: str) -> DataFrame:
+    """Share rows that each stand for ``size`` bytes of a ``path`` evenly among tasks. ``rows`` is read several times.
+
+    They are dealt round in order of falling size, so no task gets more than the mean plus one row.
+    """
+    load = summarise(rows, rows="count(*)", bytes=tally(f"{size} + {_OPENING_BYTES}")).first()
+    tasks = min(load.rows, max(load.bytes // _TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism))
+    if tasks <= 1:
+        return rows
+    return number_rows(rows, [f"-({size})", "path"], "_turn").repartitionById(tasks, "_turn").drop("_turn")
+
+
+def with_task_column(rows: DataFrame, name: str, data_type: str, compute: Callable[[dict], object]) -> DataFrame:
+    """Add a column that a task computes from each row. Rows are sent on one by one, as a value may be large."""
+    schema = _extended(rows, f"{name} {data_type}")
+    layout = to_arrow_schema(schema)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            yield pa.RecordBatch.from_pylist([row | {name: compute(row)}], layout)
+
+    return rows.mapInArrow(add, schema)
+
+
+def list_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """``name``, ``path``, ``size`` and ``is_file`` of what lies directly in a folder."""
+    return _entries(_as_row(spark, folder), recursive=False)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``name``, ``path`` and ``size`` of one file, or of all files below a folder."""
+    return files_below(_as_row(spark, path))
+
+
+def files_below(folders: DataFrame) -> DataFrame:
+    """The relative ``name``, the ``path`` and the ``size`` of all files below each ``path``, with its other columns."""
+    return _entries(folders, recursive=True).where("is_file").drop("is_file")
+
+
+def _as_row(spark: SparkSession, path: str) -> DataFrame:
+    return spark.range(1, numPartitions=1).selectExpr(f"{literal(files.qualified(spark, path))} AS path")
+
+
+def _extended(rows: DataFrame, columns: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(columns)])
+
+
+def _entries(folders: DataFrame, recursive: bool) -> DataFrame:
+    schema = _extended(folders.drop("path"), "name STRING, path STRING, size BIGINT, is_file BOOLEAN")
+    layout = to_arrow_schema(schema)
+
+    def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        found = (row | entry for row in rows for entry in _list(row["path"], recursive))
+        for some in itertools.batched(found, 10_000):
+            yield pa.RecordBatch.from_pylist(list(some), layout)
+
+    return folders.mapInArrow(list_each, schema)
+
+
+def _list(path: str, recursive: bool) -> Iterator[dict]:
+    """What a folder holds, or a file itself. Hidden entries, which start with a dot or an underscore, are left out."""
     file_system, location = _resolve(path)
-    entries = file_system.get_file_info(fs.FileSelector(location, recursive=recursive))
-    named = ((posixpath.relpath(entry.path, location), entry.is_file) for entry in entries)
-    return sorted((name, is_file) for name, is_file in named if not re.search("(^|/)[._]", name))
+    if (own := file_system.get_file_info(location)).is_file:
+        yield {"name": own.base_name, "path": path, "size": own.size, "is_file": True}
+        return
+    for entry in file_system.get_file_info(fs.FileSelector(location, recursive=recursive)):
+        name = posixpath.relpath(entry.path, location)
+        if not re.search("(^|/)[._]", name):
+            yield {"name": name, "path": f"{path}/{name}", "size": entry.size, "is_file": entry.is_file}
 
 
 def open_file(path: str) -> pa.NativeFile:

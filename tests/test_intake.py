@@ -11,8 +11,9 @@ import pytest
 
 from refundry.jobs import intake
 from refundry.plans import deliveries
-from refundry.sources.landing import read_landing_folder
+from refundry.sources.landing import list_landed, read_landed
 from refundry.sources.schemas import TICKET_COLUMNS
+from refundry.sources.scratch import materialise
 from tests.comparison import assert_same_rows
 from tests.rows import by_key, line, read_table
 
@@ -144,7 +145,7 @@ def test_deliveries_without_a_number_of_their_own_are_all_named(spark, tables, t
 
 
 def test_files_read_in_parts_give_the_same_results_as_whole_ones(spark, tables, tmp_path):
-    parts = read_landing_folder(spark, land(tmp_path, AWKWARD_FILES), part_bytes=1)
+    parts = materialise(read_landed(list_landed(spark, land(tmp_path, AWKWARD_FILES)), range_bytes=7))
     whole = tables(landed_files=AWKWARD_FILES)
     assert parts.count() > 2 * len(AWKWARD_FILES)
     assert_same_rows(deliveries.ticket_records(parts).collect(), intake.csv_ticket_ingest(spark, whole).collect())
