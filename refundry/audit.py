@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from refundry.desk import Desk
-from refundry.operators.frames import derive
+from refundry.operators.frames import compact, derive, observed, summarise
 from refundry.plans import (
     agents,
     business,
@@ -25,22 +25,37 @@ from refundry.plans import (
     second_opinion,
     tickets,
 )
+from refundry.plans.summary import Summary
 from refundry.session import concurrently
 from refundry.sources.scratch import materialise
 
+# Stores one of the two large tables under its name, and returns it as stored.
+Keeper = Callable[[str, DataFrame], DataFrame]
+
 
 def _result(build: Callable[[Audit], object]) -> property:
-    """A result that is built on first use, once, even when several threads ask for it together."""
+    """A result that is built on first use, once, even when several threads ask for it together or it fails."""
+    name = build.__name__
 
     def get(audit: Audit) -> DataFrame:
-        with audit._locks.setdefault(build.__name__, threading.Lock()):
-            if build.__name__ not in audit._built:
-                audit._built[build.__name__] = build(audit)
-            return audit._built[build.__name__]
+        with audit._locks.setdefault(name, threading.Lock()):
+            if name in audit._failures:
+                raise audit._failures[name]
+            if name not in audit._built:
+                try:
+                    audit._built[name] = build(audit)
+                except Exception as failure:
+                    audit._failures[name] = failure
+                    raise
+            return audit._built[name]
 
     return property(get, doc=build.__doc__)
 
 
+def _in_scratch(name: str, table: DataFrame) -> DataFrame:
+    return materialise(table)
+
+
 def prepare_tables(desk: Desk, *, classified: bool = True) -> dict[str, DataFrame]:
     """The plans of ``canonical_tickets`` and ``dropped_duplicates``, once the lookup keys have proved unique.
 
@@ -48,6 +63,8 @@ def prepare_tables(desk: Desk, *, classified: bool = True) -> dict[str, DataFram
     """
     spark = desk.tables.spark
     steps = {"unique": partial(profiling.require_unique_keys, desk.tables), "keys": desk.ticket_keys}
+    if classified:
+        steps["rules"] = lambda: desk.classifier
     keys = concurrently(spark, steps)["keys"]
 
     def fact() -> DataFrame:
@@ -61,27 +78,35 @@ def prepare_tables(desk: Desk, *, classified: bool = True) -> dict[str, DataFram
 
 
 class Audit:
-    """Offers every result by name, as an attribute or as ``audit[name]``, and writes no output.
+    """Offers every result by name, as an attribute or as ``audit[name]``, and by default writes no output.
 
     Results that are ``stored`` already can be handed in by name. The others, and all checks, then build on them.
+    If the desk has a ``scope``, the checks and the results that they examine are given for each of its groups.
     """
 
-    def __init__(self, desk: Desk, **stored: DataFrame) -> None:
+    def __init__(self, desk: Desk, keep: Keeper = _in_scratch, /, **stored: DataFrame) -> None:
         self.desk = desk
         self.policy = desk.policy
+        self._keep = keep
         self._built = dict(stored)
+        self._failures: dict[str, Exception] = {}
         self._locks: dict[str, threading.Lock] = {}
 
     @classmethod
     def names(cls) -> list[str]:
         """The names of all results."""
-        return [name for name, member in vars(cls).items() if isinstance(member, property) and not name.startswith("_")]
+        members = vars(Audit).items()
+        return [name for name, member in members if isinstance(member, property) and not name.startswith("_")]
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.names():
             raise KeyError(name)
         return getattr(self, name)
 
+    def adopt(self, **stored: DataFrame) -> None:
+        """From now on use these stored copies of results, so that the checks examine what was really written."""
+        self._built |= stored
+
     def compute(self, *names: str) -> dict[str, DataFrame]:
         """Compute several results side by side and return them stored."""
         return concurrently(self.desk.tables.spark, {name: partial(self._compute, name) for name in names})
@@ -102,33 +127,51 @@ class Audit:
     def _tables(self) -> dict[str, DataFrame]:
         return prepare_tables(self.desk)
 
+    def _plan(self, table: str) -> DataFrame:
+        return self._tables[table]
+
     @_result
     def canonical_tickets(self) -> DataFrame:
         """One row per ticket with all lookups and, on refunds, the text classification."""
-        return materialise(self._tables["canonical_tickets"])
+        fact, store = self._plan("canonical_tickets"), partial(self._keep, "canonical_tickets")
+        if self.desk.scope.keys:
+            return store(fact)
+        stored, self._built["_observed"] = observed(fact, store, **checks.ticket_measures(self.policy))
+        return stored
 
     @_result
     def dropped_duplicates(self) -> DataFrame:
         """The export lines that deduplication removed."""
-        return materialise(self._tables["dropped_duplicates"])
+        return self._keep("dropped_duplicates", self._plan("dropped_duplicates"))
 
     @_result
     def _refunds(self) -> DataFrame:
         return self.canonical_tickets.where("has_refund")
 
+    @_result
+    def _summary(self) -> Summary:
+        fact = self.canonical_tickets
+        gradable = "ai_replacement_signal" in fact.columns
+        return Summary(derive(fact, exception_class=exceptions.OWN_GRADE) if gradable else fact, self.desk.scope)
+
+    @_result
+    def _line_sums(self) -> DataFrame:
+        return compact(materialise(reconciliation.line_sums(self.parsed_tickets, self.desk.scope)))
+
     @_result
     def _quarter_sums(self) -> DataFrame:
-        return materialise(reconciliation.quarter_sums(self.parsed_tickets, self._refunds))
+        sides = self._gather(exported="_line_sums", kept="_summary")
+        return reconciliation.quarter_sums(sides["exported"], sides["kept"].periods, self.desk.scope)
 
     @_result
     def quarterly_bridge(self) -> DataFrame:
         """From the raw to the canonical total, by quarter."""
-        return reconciliation.bridge(self._quarter_sums)
+        return reconciliation.bridge(self._quarter_sums, self.desk.scope)
 
     @_result
     def reconciliation_ledger(self) -> DataFrame:
         """The bridge and the canonical total's splits, as one long table."""
-        return reconciliation.ledger(self._quarter_sums, self.canonical_tickets)
+        return reconciliation.ledger(self._quarter_sums, self._summary.workload)
 
     @_result
     def source_split(self) -> DataFrame:
@@ -148,27 +191,27 @@ class Audit:
     @_result
     def period_refunds(self) -> DataFrame:
         """Refunds by month and by quarter."""
-        return refunds.by_period(self._refunds)
+        return refunds.by_period(self._summary.periods.where("refunds > 0"), self.desk.scope)
 
     @_result
     def reason_summary(self) -> DataFrame:
         """Refunds by recorded reason code."""
-        return refunds.by_reason(self._refunds)
+        return refunds.by_reason(self._summary.amounts, self.desk.scope)
 
     @_result
     def agent_monthly(self) -> DataFrame:
         """Workload and refunds per agent and month."""
-        return materialise(agents.monthly(self.canonical_tickets))
+        return agents.monthly(self._summary.workload, self.desk.scope)
 
     @_result
     def agent_totals(self) -> DataFrame:
         """Each agent against their team."""
-        return agents.against_team(self.canonical_tickets, self.policy)
+        return agents.against_team(self._summary.workload, self.policy)
 
     @_result
     def team_summary(self) -> DataFrame:
         """Refund load by team and tier."""
-        return agents.by_team(self.canonical_tickets)
+        return agents.by_team(self._summary.workload)
 
     @_result
     def exception_grades(self) -> DataFrame:
@@ -178,27 +221,36 @@ class Audit:
     @_result
     def exception_register(self) -> DataFrame:
         """The flagged refunds with evidence and cost."""
-        return materialise(exceptions.register(self.exception_grades, self.desk.classifier, self.policy))
+        cases = exceptions.register(self.exception_grades, self.desk.classifier, self.policy, self.desk.scope.keys)
+        return compact(materialise(cases))
+
+    @_result
+    def _cases(self) -> DataFrame:
+        return self.exception_register
 
     @_result
     def over_cap_refunds(self) -> DataFrame:
         """Catch-all refunds above the goodwill cap."""
         return catchall.over_cap(self._refunds, self.policy)
 
+    @_result
+    def _catchall_topics(self) -> DataFrame:
+        return catchall.by_topic(self._summary.amounts.where("refunds > 0"), self.policy)
+
     @_result
     def catchall_metrics(self) -> DataFrame:
         """Headline figures on the catch-all code."""
-        return catchall.metrics(catchall.by_topic(self._refunds, self.policy), self.policy)
+        return catchall.metrics(self._catchall_topics, self.policy)
 
     @_result
     def catchall_review_table(self) -> DataFrame:
         """The catch-all figures and topic counts as one long table."""
-        return catchall.review_table(catchall.by_topic(self._refunds, self.policy), self.policy)
+        return catchall.review_table(self._catchall_topics, self.policy)
 
     @_result
     def business_case(self) -> DataFrame:
         """The run-rate cost of double remedies."""
-        return business.business_case(exceptions.grade_alone(self._refunds), self.policy)
+        return business.business_case(self._summary.periods.where("refunds > 0"), self.policy)
 
     @_result
     def target_sensitivity(self) -> DataFrame:
@@ -208,19 +260,31 @@ class Audit:
     @_result
     def independent_totals(self) -> DataFrame:
         """The key totals, recomputed from the raw text."""
-        return materialise(second_opinion.independent_totals(self.desk.export, self.policy))
+        totals = second_opinion.independent_totals(self.desk.export, self.policy, self.desk.scope.keys)
+        return compact(materialise(totals))
+
+    @_result
+    def _ticket_measures(self) -> DataFrame:
+        """Taken while the fact was written or, for one that was handed in or has groups, in one pass over it."""
+        fact, scope = self.canonical_tickets, self.desk.scope
+        if "_observed" in self._built:
+            return self._built["_observed"]
+        measures = summarise(fact, scope.keys, **checks.ticket_measures(self.policy, fact.columns))
+        if scope.keys:
+            measures = scope.groups.join(measures, scope.keys, "left").fillna(0)
+        return compact(materialise(measures))
 
     @_result
     def key_checks(self) -> DataFrame:
         """Checks of deduplication and ids."""
-        parts = self._gather(kept="canonical_tickets", dropped="dropped_duplicates", cases="exception_register")
-        return checks.key_checks(self.desk.export, policy=self.policy, **parts)
+        parts = self._gather(kept="canonical_tickets", dropped="dropped_duplicates", cases="_cases")
+        return checks.key_checks(self.desk.export, policy=self.policy, scope=self.desk.scope, **parts)
 
     @_result
     def tie_out_checks(self) -> DataFrame:
         """Checks of totals against each other."""
         parts = self._gather(
-            tickets="canonical_tickets",
+            measures="_ticket_measures",
             dropped="dropped_duplicates",
             independent="independent_totals",
             bridge="quarterly_bridge",
@@ -228,31 +292,51 @@ class Audit:
             reasons="reason_summary",
             agent_months="agent_monthly",
         )
-        return checks.tie_out_checks(**parts)
+        return checks.tie_out_checks(kept=self._summary.periods, scope=self.desk.scope, **parts)
 
     @_result
     def domain_checks(self) -> DataFrame:
         """Checks of amounts and codes."""
-        return checks.domain_checks(self.canonical_tickets, self.policy)
+        return checks.judged(self._ticket_measures, checks.domain_rules(self.policy), self.desk.scope)
 
     @_result
     def reference_checks(self) -> DataFrame:
         """Checks of the lookups."""
-        return checks.lookup_checks(self.canonical_tickets)
+        return checks.judged(self._ticket_measures, checks.LOOKUP_RULES, self.desk.scope)
 
     @_result
     def quality_checks(self) -> DataFrame:
         """All checks with their verdicts."""
-        return checks.verdicts(self.compute("key_checks", "tie_out_checks", "domain_checks", "reference_checks"))
+        groups = self._gather(**{name: name for name in checks.GROUPS})
+        return checks.verdicts(groups, self.desk.scope)
 
     @_result
     def board_pack(self) -> DataFrame:
         """The board's figures in one row."""
         return headlines.board_pack(
-            checks=self.quality_checks,
+            checks=self._compute("quality_checks"),
             bridge=self.quarterly_bridge,
             graded=self.exception_grades,
             catchall=self.catchall_metrics,
             case=self.business_case,
             scenarios=self.target_sensitivity,
         )
+
+
+class FigureAudit(Audit):
+    """An audit for the checks and the board's figures alone. It stores only the columns they read, and no free text."""
+
+    def __init__(self, desk: Desk, *, topics: bool = True) -> None:
+        """Only the catch-all figures need the ``topics``."""
+        super().__init__(desk)
+        self._columns = (*checks.INPUTS, *business.INPUTS, *(["ai_topic"] if topics else []))
+
+    def _plan(self, table: str) -> DataFrame:
+        if table == "canonical_tickets":
+            return self.desk.narrow_fact(*self._columns)
+        return tickets.dropped(self.desk.export.select(*tickets.CORE_COLUMNS), self.policy)
+
+    @_result
+    def _cases(self) -> DataFrame:
+        profiling.require_unique_keys(self.desk.tables)
+        return self.exception_grades.where("case_no > 0")

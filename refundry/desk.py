@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refundry.operators.dedupe import keep_first_joined
+from refundry.operators.dedupe import bucketed, keep_first_joined
 from refundry.operators.membership import might_be_among
 from refundry.plans import classification, exceptions, lookups, tickets
 from refundry.plans.classification import TEXT_COLUMNS, Rulebook, TextClassifier
 from refundry.plans.lookups import Demand, Lookup
 from refundry.plans.starter_rules import STARTER_RULEBOOK
+from refundry.plans.summary import TOGETHER, Scope
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.sources.schemas import DELIVERY_FILES
 from refundry.sources.scratch import materialise
@@ -67,9 +68,16 @@ class Desk:
     ) -> None:
         self.tables = Tables(spark, data_dir)
         self.policy = policy
+        self.scope = TOGETHER
         self._classifier = classifier
         self._demands: dict[str, Demand] = {}
 
+    def over(self, sources: Mapping[str, DataFrame], scope: Scope) -> Desk:
+        """This desk with other source tables, whose groups are audited apart. No id may occur in two groups."""
+        other = Desk(self.tables.spark, self.tables.folder, self.policy, self.classifier)
+        other.tables, other.scope = Tables(self.tables.spark, self.tables.folder, sources), scope
+        return other
+
     def require_audit_inputs(self, *others: str) -> None:
         """Name in one error all missing tables that an audit reads, and any missing ``others``."""
         rules = [] if self._classifier or self.policy.starter_rules else ["text_rules"]
@@ -103,7 +111,11 @@ class Desk:
         return self.enrich(tickets.refunds(self.export, self.policy), *wanted, among=tickets.HAS_AMOUNT)
 
     def fact(self, *columns: str, among: str | None = None) -> DataFrame:
-        """Some columns of every ticket, or of those whose raw line meets ``among``, stored for repeated reading.
+        """``narrow_fact``, stored for repeated reading."""
+        return materialise(self.narrow_fact(*columns, among=among))
+
+    def narrow_fact(self, *columns: str, among: str | None = None) -> DataFrame:
+        """Some columns of every ticket, or of those whose raw line meets ``among``.
 
         Lookups run, and text is read for ``ai_replacement_signal`` and ``ai_topic``, only as the columns
         require. Only refunds keep their text, and it is read before the lookups so that it need not travel.
@@ -115,7 +127,7 @@ class Desk:
         if "ai_topic" in columns:
             frame = self.classifier.add_topics(frame)
         complete = self.enrich(frame, *lookups.providing(columns), among=among or "true")
-        return materialise(complete.selectExpr(*dict.fromkeys(columns)))
+        return complete.selectExpr(*dict.fromkeys(columns))
 
     def graded(self, *carried: str) -> DataFrame:
         """Every refund with its grade, its order id and the ``carried`` columns."""
@@ -132,10 +144,11 @@ class Desk:
         return stored.join(lines.select("export_seq", *TEXT_COLUMNS).dropDuplicates(["export_seq"]), "export_seq")
 
     def ticket_keys(self) -> DataFrame:
-        """One narrow, stored row per ticket: the keys of its preferred copy, and its ``COPY_COUNTS``."""
+        """One narrow row per ticket, stored in buckets: the keys of its preferred copy, and its ``COPY_COUNTS``."""
         narrow = self.export.selectExpr(*tickets.CORE_COLUMNS, *lookups.KEY_COLUMNS)
         counted = tickets.kept(narrow, self.policy, **tickets.COPY_COUNTS)
-        return materialise(counted.selectExpr("ticket_id", "created_at", *lookups.KEY_COLUMNS, *tickets.COPY_COUNTS))
+        keys = counted.selectExpr("ticket_id", "created_at", *lookups.KEY_COLUMNS, *tickets.COPY_COUNTS)
+        return bucketed(keys, "ticket_id")
 
     def canonical(self, keys: DataFrame) -> DataFrame:
         """The canonical fact: every ticket with all its columns and all lookups.
@@ -143,10 +156,10 @@ class Desk:
         The lookups are resolved on ``ticket_keys`` and joined back, so the free text crosses the network once.
         """
         found = self._look_up(keys, lookups.providing(CANONICAL_COLUMNS), Demand(keys))
-        per_ticket = found.selectExpr("ticket_id", "in_reimport_pair", *_LOOKED_UP)
+        per_ticket = found.selectExpr("_hash", "ticket_id", "in_reimport_pair", *_LOOKED_UP)
         order = tickets.preference(self.policy)
         joined = keep_first_joined(self.export.drop("order_id"), "ticket_id", order, per_ticket)
-        return tickets.clean(joined, self.policy).selectExpr(*CANONICAL_COLUMNS)
+        return tickets.clean(joined, self.policy).selectExpr(*self.scope.keys, *CANONICAL_COLUMNS)
 
     def enrich(self, frame: DataFrame, *wanted: Lookup, among: str = "true") -> DataFrame:
         """Apply lookups in the order given. ``among`` is a condition that the tickets' raw lines are known to meet."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refundry.audit import prepare_tables
 from refundry.desk import Desk
+from refundry.jobs.reports import write_table
 from refundry.plans import lookups, tickets
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.session import concurrently
@@ -58,11 +59,6 @@ def canonical_tickets(
     desk = Desk(spark, data_dir, policy)
     desk.tables.require(DELIVERY_FILES)
     outputs = Outputs(desk.tables, out_dir)
-    return store_tables(outputs, prepare_tables(desk, classified=False))["canonical_tickets"]
-
-
-def store_tables(outputs: Outputs, ready: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write the result of ``prepare_tables``, and return both tables as stored."""
-    layouts = {"canonical_tickets": ["quarter"], "dropped_duplicates": []}
-    writes = {name: partial(outputs.table, PROCESSED, name, ready[name], layouts[name]) for name in layouts}
-    return concurrently(outputs.spark, writes)
+    plans = prepare_tables(desk, classified=False)
+    writes = {name: partial(write_table, outputs, name, plan) for name, plan in plans.items()}
+    return concurrently(spark, writes)["canonical_tickets"]

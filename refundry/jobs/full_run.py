@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refundry.audit import Audit, prepare_tables
 from refundry.desk import Desk
-from refundry.jobs import cleaning, review
-from refundry.jobs.reports import AUDIT_OUTPUTS, AUDIT_REPORTS, audit_of, stored_audit, write_report, write_results
+from refundry.jobs import review
+from refundry.jobs.reports import AUDIT_OUTPUTS, as_stored, figures_of, publish, write_report, write_results
 from refundry.operators.frames import side_by_side, stack
 from refundry.plans import headlines, reviews, trials, verification
 from refundry.plans.classification import TextClassifier, classify_refunds_among, show_text_only
@@ -26,12 +26,6 @@ _TRIAL_GLOSSARY = (("swap", "replacement"), ("cncl", "cancel"))
 _TRIAL_REPORTS = ((PRIVATE, "exception_register"), (PUBLIC, "board_pack"), (PUBLIC, "quality_checks"))
 
 
-def _publish(desk: Desk, outputs: Outputs) -> None:
-    stored_tables = cleaning.store_tables(outputs, prepare_tables(desk))
-    write_results(outputs, Audit(desk, **stored_tables), AUDIT_REPORTS)
-    outputs.record_run(desk.classifier.name)
-
-
 def refund_audit_run(
     spark: SparkSession,
     data_dir: str,
@@ -42,12 +36,13 @@ def refund_audit_run(
 ) -> DataFrame:
     """Run the whole audit and list its 14 outputs, each with the number of rows found on reading it back.
 
-    Missing inputs and repeated lookup keys stop the run before anything is written. A rerun replaces the outputs.
+    Missing inputs and repeated lookup keys stop the run before anything is written. A rerun replaces the outputs,
+    and until it has replaced them all the folder does not read as a complete run.
     """
     desk = Desk(spark, data_dir, policy, classifier)
     desk.require_audit_inputs()
     outputs = Outputs(desk.tables, out_dir)
-    _publish(desk, outputs)
+    publish(desk, outputs)
     return outputs.inventory()
 
 
@@ -63,8 +58,8 @@ def validation_report(
     desk = Desk(spark, data_dir, policy, classifier)
     desk.require_audit_inputs("review_labels", "sample_labels")
     outputs = Outputs(desk.tables, out_dir)
-    _publish(desk, outputs)
-    audit = stored_audit(desk, outputs.written)
+    audit = publish(desk, outputs)
+    audit.adopt(**as_stored(outputs.written))
     sheets = reviews.sheet_counts(desk.tables["review_labels"])
     parts = concurrently(
         spark,
@@ -100,9 +95,9 @@ def stored_run_verification(
     run, outputs = Outputs(desk.tables, run_dir), Outputs(desk.tables, out_dir)
     if run_dir is None:
         desk.require_audit_inputs()
-        _publish(desk, run)
-    stored = run.read_back(AUDIT_OUTPUTS)
-    audit = stored_audit(desk, stored)
+        publish(desk, run)
+    stored = run.read_run(AUDIT_OUTPUTS, scan=True)
+    audit = Audit(desk, **as_stored(stored))
     checks = write_report(outputs, PUBLIC, "quality_checks", audit.quality_checks, policy)
     verdicts = verification.tie_outputs(stored, audit.independent_totals, checks)
     return write_report(outputs, PUBLIC, "run_verification", verdicts, policy)
@@ -120,7 +115,7 @@ def board_pack(
 
     They describe the run stored in ``run_dir``, whichever classifier made it, or else a new one.
     """
-    return audit_of(Desk(spark, data_dir, policy, classifier), run_dir).board_pack
+    return figures_of(Desk(spark, data_dir, policy, classifier), run_dir, topics=True).board_pack
 
 
 def classifier_impact(
@@ -161,7 +156,7 @@ def classifier_impact(
         fact = materialise(classify_refunds_among(shared["canonical_tickets"], classifier, policy))
         audit = Audit(Desk(spark, data_dir, policy, classifier), **shared | {"canonical_tickets": fact})
         write_results(folders[classifier.name], audit, _TRIAL_REPORTS)
-        folders[classifier.name].record_run(classifier.name)
+        folders[classifier.name].commit(classifier.name)
         return audit
 
     audits = concurrently(spark, {classifier.name: partial(run, classifier) for classifier in classifiers})

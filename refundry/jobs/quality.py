@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refundry.audit import Audit
 from refundry.desk import Desk
-from refundry.jobs.reports import audit_of, write_report
+from refundry.jobs.reports import figures_of, write_report
 from refundry.plans import checks, classification, exceptions, profiling, tickets, trials
 from refundry.plans.classification import TextClassifier
 from refundry.policy import DEFAULT_POLICY, Policy
@@ -73,7 +73,8 @@ def quality_checks(
     """Validate the run stored in ``run_dir``, or a new one, with all 26 checks and write which of them pass."""
     desk = Desk(spark, data_dir, policy, classifier)
     outputs = Outputs(desk.tables, out_dir)
-    return write_report(outputs, PUBLIC, "quality_checks", audit_of(desk, run_dir).quality_checks, policy)
+    verdicts = figures_of(desk, run_dir, topics=False).quality_checks
+    return write_report(outputs, PUBLIC, "quality_checks", verdicts, policy)
 
 
 def order_inference_accuracy(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -16,17 +16,21 @@ from refundry.sources.outputs import PRIVATE, Outputs
 from refundry.sources.tables import Tables
 
 
+def _quarter_sums(desk: Desk) -> DataFrame:
+    return reconciliation.quarter_sums(reconciliation.line_sums(desk.lines()), desk.refunds())
+
+
 def quarterly_bridge(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Explain, by quarter and in total, why the raw export's refund sum differs from the true one."""
     desk = Desk(spark, data_dir, policy)
-    report = reconciliation.bridge(reconciliation.quarter_sums(desk.lines(), desk.refunds()))
+    report = reconciliation.bridge(_quarter_sums(desk))
     return in_reading_order("quarterly_bridge", report)
 
 
 def bridge_waterfall(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The bridge as waterfall steps in both orders, since the order shifts the gap between its two causes."""
     desk = Desk(spark, data_dir, policy)
-    report = reconciliation.waterfall(reconciliation.quarter_sums(desk.lines(), desk.refunds()))
+    report = reconciliation.waterfall(_quarter_sums(desk))
     return in_reading_order("bridge_waterfall", report)
 
 

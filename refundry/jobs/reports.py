@@ -7,13 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from refundry.audit import Audit
+from refundry.audit import Audit, FigureAudit
 from refundry.desk import Desk
 from refundry.plans import business, privacy
 from refundry.plans.presentation import in_reading_order
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.session import concurrently
-from refundry.sources.outputs import PRIVATE, PROCESSED, PUBLIC, Outputs
+from refundry.sources.outputs import PRIVATE, PROCESSED, PUBLIC, Outputs, StoredOutputs
 
 # Reports with names or free text are written twice: whole to the private tier, and anonymised to the public one.
 _PERSONAL_REPORTS = ("exception_register", "agent_monthly", "agent_totals")
@@ -26,6 +26,11 @@ AUDIT_REPORTS = (
 AUDIT_OUTPUTS = ((PROCESSED, "canonical_tickets"), (PROCESSED, "dropped_duplicates"), *AUDIT_REPORTS)
 
 
+def write_table(outputs: Outputs, name: str, table: DataFrame) -> DataFrame:
+    """Write the canonical fact by quarter, or the dropped lines, and return the table as stored."""
+    return outputs.table(PROCESSED, name, table, ["quarter"] if name == "canonical_tickets" else [])
+
+
 def write_report(
     outputs: Outputs, tier: str, name: str, report: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -47,15 +52,23 @@ def write_results(outputs: Outputs, audit: Audit, reports: Sequence[tuple[str, s
     concurrently(outputs.spark, {report: partial(write, *report) for report in reports})
 
 
-def stored_audit(desk: Desk, stored: Mapping[tuple[str, str], DataFrame]) -> Audit:
-    """An audit whose results are a run's stored outputs, as far as those are not anonymised."""
-    whole = {name: rows for (tier, name), rows in stored.items() if tier != PUBLIC or name in _PLAIN_REPORTS}
-    return Audit(desk, **whole)
+def publish(desk: Desk, outputs: Outputs) -> Audit:
+    """Write all ``AUDIT_OUTPUTS``, each as soon as what it builds on is there, and commit them as one run."""
+    audit = Audit(desk, partial(write_table, outputs))
+    reports = partial(write_results, outputs, audit, AUDIT_REPORTS)
+    concurrently(outputs.spark, {"dropped": lambda: audit.dropped_duplicates, "fact and reports": reports})
+    outputs.commit(desk.classifier.name)
+    return audit
+
+
+def as_stored(stored: Mapping[tuple[str, str], DataFrame]) -> dict[str, DataFrame]:
+    """A run's outputs as results of an audit, as far as they are not anonymised."""
+    return {name: rows for (tier, name), rows in stored.items() if tier != PUBLIC or name in _PLAIN_REPORTS}
 
 
-def audit_of(desk: Desk, run_dir: str | None) -> Audit:
-    """The audit that is stored in ``run_dir``, or without one a new audit that writes no output."""
+def figures_of(desk: Desk, run_dir: str | None, *, topics: bool) -> Audit:
+    """The audit that is stored in ``run_dir``, or without one a new ``FigureAudit``, which writes no output."""
     if run_dir is None:
         desk.require_audit_inputs()
-        return Audit(desk)
-    return stored_audit(desk, Outputs(desk.tables, run_dir).read_back(AUDIT_OUTPUTS))
+        return FigureAudit(desk, topics=topics)
+    return Audit(desk, **as_stored(StoredOutputs(desk.tables.spark, run_dir).read_run(AUDIT_OUTPUTS, scan=True)))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from refundry.operators.frames import derive, summarise
+from refundry.sources.scratch import materialise_bucketed
 
 
 def _key_hash(key: str) -> str:
@@ -31,11 +32,20 @@ def keep_first(frame: DataFrame, key: str, order: Sequence[str], /, **measures:
     return summarise(frame, [_key_hash(key), key], _best=best, **measures).selectExpr(key, "_best.*", *measures)
 
 
+def bucketed(per_key: DataFrame, key: str) -> DataFrame:
+    """Store a table with one row per ``key`` in the buckets that deduplication deals that key's rows to."""
+    return materialise_bucketed(derive(per_key, _hash=_key_hash(key)), ["_hash", key])
+
+
+def join_bucketed(frame: DataFrame, key: str, per_key: DataFrame) -> DataFrame:
+    """The rows whose key is in a ``bucketed`` table, with its columns. The table itself is not shuffled."""
+    return derive(frame, _hash=_key_hash(key)).join(per_key, ["_hash", key]).drop("_hash")
+
+
 def keep_first_joined(frame: DataFrame, key: str, order: Sequence[str], per_key: DataFrame) -> DataFrame:
-    """``keep_first`` with the columns of ``per_key`` added. Both steps share one shuffle of ``frame``."""
-    hashed, others = (derive(side, _hash=_key_hash(key)) for side in (frame, per_key))
-    first = derive(hashed, _rank=_rank(["_hash", key], order)).where("_rank = 1")
-    return first.join(others, ["_hash", key], "left").drop("_hash", "_rank")
+    """``keep_first`` with the columns of a ``bucketed`` table added. Both steps share one shuffle of ``frame``."""
+    first = derive(derive(frame, _hash=_key_hash(key)), _rank=_rank(["_hash", key], order)).where("_rank = 1")
+    return first.join(per_key, ["_hash", key], "left").drop("_hash", "_rank")
 
 
 def all_but_first(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

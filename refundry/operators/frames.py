@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,9 @@ from refundry.functions.sql import literal
 # Parquet's default row group, the least that one task reads.
 _ROW_GROUP_BYTES = 128 * 2**20
 
+# Up to this size, one task gets through a table sooner than Spark can set up a shuffle of it.
+_TINY_BYTES = 2 * 2**20
+
 
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns given as SQL expressions."""
@@ -49,10 +52,26 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
     return summarise(rows, **{name: f"max(`{name}`)" for name in rows.columns})
 
 
-def with_grand_totals(frame: DataFrame, /, **measures: str) -> DataFrame:
-    """Add aggregates over the whole frame to each row, without moving the rows into one partition."""
-    totals = summarise(frame, **measures).selectExpr("struct(*)").scalar()
-    return frame.withColumn("_totals", totals).selectExpr("* EXCEPT (_totals)", "_totals.*")
+def with_grand_totals(frame: DataFrame, by: Sequence[str] = (), /, **measures: str) -> DataFrame:
+    """Add aggregates over the whole frame, or over each group, without moving the rows into one partition."""
+    totals = summarise(frame, by, **measures)
+    if by:
+        return frame.join(totals, list(by))
+    with_totals = frame.withColumn("_totals", totals.selectExpr("struct(*)").scalar())
+    return with_totals.selectExpr("* EXCEPT (_totals)", "_totals.*")
+
+
+def observed(
+    frame: DataFrame, store: Callable[[DataFrame], DataFrame], /, **measures: str
+) -> tuple[DataFrame, DataFrame]:
+    """Store a frame, and return it with one row of aggregates that were taken from its rows on their way out.
+
+    ``store`` must not shuffle them. Spark counts a task of the last stage once, however often it has to be rerun.
+    """
+    watch = Observation()
+    stored = store(frame.observe(watch, *(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items())))
+    figures = watch.get
+    return stored, constant_rows(frame.sparkSession, list(figures), [list(figures.values())]).coalesce(1)
 
 
 def sort_by(frame: DataFrame, *order: str) -> DataFrame:
@@ -72,6 +91,11 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
 
 
+def compact(table: DataFrame) -> DataFrame:
+    """Let one task read a stored table that is tiny, so that no step after it shuffles. Others stay as they are."""
+    return table.coalesce(1) if estimated_bytes(table) <= _TINY_BYTES else table
+
+
 def from_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType) -> DataFrame:
     """A small local list as a frame of known size. Going through Arrow spares starting Python workers for it."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Iterable, Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+class FrequentKeys(Protocol):
+    """Whatever knows which values of a join key are worth salting."""
+
+    def hashes(self, key: Sequence[str]) -> list[int]:
+        """The ``xxhash64`` of a bounded number of values."""
+
+
 class HotKeys:
     """The frequent values of several keys of one frame, found in a single pass when the first is asked for."""
 
@@ -44,6 +52,10 @@ class HotKeys:
                 self._found = dict(zip(self._keys, sample.freqItems(sample.columns, _HOT_SHARE).first(), strict=True))
         return [value for value in self._found[tuple(key)] if value is not None]
 
+    def condition(self, key: Sequence[str]) -> str:
+        """True for the rows whose ``key`` is among the frequent ones."""
+        return is_in(_hash(key), self.hashes(key))
+
 
 class CountedKeys:
     """The most frequent values of a key, read off a table that holds each value's ``count`` already."""
@@ -62,7 +74,7 @@ def lookup(
     on: Sequence[str],
     *,
     scatter_by: str | None = None,
-    keys_like: DataFrame | HotKeys | CountedKeys | None = None,
+    keys_like: DataFrame | FrequentKeys | None = None,
     condition: str = "true",
     how: str = "left",
 ) -> DataFrame:
@@ -70,8 +82,7 @@ def lookup(
 
     ``scatter_by`` names a column that tells rows apart. Rows with a null key match nothing and are scattered
     by it. So are the rows of hot keys, if ``table`` is too large to broadcast and ``keys_like`` is given: a
-    frame that is cheap to sample and whose keys are distributed like those of ``rows``, its ``HotKeys``,
-    or ``CountedKeys``.
+    frame that is cheap to sample and whose keys are distributed like those of ``rows``, or ``FrequentKeys``.
 
     Any other hot key is left to adaptive execution. That can split it only if both sides come straight from
     an exchange, which the extra hash key ensures even when ``table`` is an aggregate on the same keys.
@@ -107,21 +118,25 @@ def _hash(columns: Iterable[str]) -> str:
     return f"xxhash64({', '.join(columns)})"
 
 
-def latest_as_of(questions: DataFrame, events: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
+def latest_as_of(
+    questions: DataFrame, events: DataFrame, keys: Sequence[str], day: str, value: str, count: str | None = None
+) -> DataFrame:
     """For each distinct (``keys``, ``day``) in ``questions``, the ``value`` of the last event up to that day.
 
     Events of one day are decided by the greatest value. Questions without an answer are left out. Both
     sides collapse to one row per key and day before the window, so however hot a key is, its window is no
-    longer than the calendar, and no question is ever paired with more than one event.
+    longer than the calendar, and no question is ever paired with more than one event. The column ``count``, if named,
+    tells how often each question was asked.
     """
     moment = [*keys, day]
-    asked = questions.selectExpr(*moment, f"NULL AS {value}", "true AS _asked")
-    both = events.selectExpr(*moment, value, "false AS _asked").unionByName(asked).where(all_present(moment))
+    asked = questions.selectExpr(*moment, f"NULL AS {value}", "1 AS _asked")
+    both = events.selectExpr(*moment, value, "0 AS _asked").unionByName(asked).where(all_present(moment))
     key_hash = f"{_hash(keys)} AS _hash"
-    timeline = summarise(both, [key_hash, *moment], _latest=f"max({value})", _asked="max(_asked)")
+    timeline = summarise(both, [key_hash, *moment], _latest=f"max({value})", _asked="sum(_asked)")
     carried = f"""last(_latest, true) OVER (
         PARTITION BY _hash, {', '.join(keys)} ORDER BY {day} ROWS UNBOUNDED PRECEDING) AS {value}"""
-    return timeline.selectExpr(*moment, carried, "_asked").where(f"_asked AND {value} IS NOT NULL").drop("_asked")
+    answers = timeline.selectExpr(*moment, carried, "_asked").where(f"_asked > 0 AND {value} IS NOT NULL")
+    return answers.withColumnRenamed("_asked", count) if count else answers.drop("_asked")
 
 
 def lookup_effective(

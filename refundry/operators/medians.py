@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 
 from refundry.functions.sql import all_present
 from refundry.operators.frames import derive, summarise
-from refundry.sources.scratch import materialise
+from refundry.sources.scratch import Store, materialise
 
 # Order-preserving bands, each about 0.025% of its values wide: the largest amounts need 150,000 of them.
 _BAND = "CAST(signum(value) * log1p(abs(CAST(value AS DOUBLE))) * 4096 AS INT)"
 
 
-def value_counts(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def value_counts(
+    frame: DataFrame, by: Sequence[str], value: str, weight: str = "1L", store: Store = materialise
+) -> DataFrame:
     """How many ``occurrences`` each distinct ``value`` has per group, stored for reuse. Nulls are left out."""
-    values = frame.selectExpr(*by, f"{value} AS value").where(all_present([*by, "value"]))
-    return materialise(summarise(values, [*by, "value"], occurrences="count(*)"))
+    values = frame.selectExpr(*by, f"{value} AS value", f"{weight} AS weight").where(all_present([*by, "value"]))
+    return store(summarise(values, [*by, "value"], occurrences="sum(weight)"))
 
 
 def exact_medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:

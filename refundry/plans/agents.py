@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from refundry.functions.sql import all_present, literal, ratio, total
+from refundry.functions.sql import all_present, literal, ratio, tally, total
 from refundry.functions.stats import proportion_z
 from refundry.operators.frames import derive, summarise, with_grand_totals
 from refundry.operators.joins import lookup
 from refundry.operators.margins import fit_rates
 from refundry.operators.ranking import number_rows
-from refundry.plans.refunds import AVERAGE_REFUND, COUNT_AND_VALUE
+from refundry.plans.refunds import AVERAGE_REFUND
+from refundry.plans.summary import TOGETHER, Scope, measured, store_for
 from refundry.policy import Policy
 from refundry.sources.scratch import materialise
 
@@ -32,24 +33,31 @@ INPUTS = (
 )
 
 _ASSIGNMENT = ["agent_id", "agent_name", "team", "tier", "site"]
-_ATTENDED = "count_if(is_attended)"
-_ATTENDED_REFUNDS = "count_if(is_attended AND has_refund)"
+_WORKLOAD = {
+    "attended": tally("attended"),
+    "refund_count": tally("refunds"),
+    "refund_value": total("refund_amount_norm"),
+    "refund_attended": tally("attended_refunds"),
+}
 
 
 def _fully_assigned(tickets: DataFrame) -> DataFrame:
-    renamed = tickets.withColumnsRenamed({"agent_team": "team", "agent_tier": "tier", "agent_site": "site"})
+    renamed = measured(tickets).withColumnsRenamed({"agent_team": "team", "agent_tier": "tier", "agent_site": "site"})
     return renamed.where(all_present(_ASSIGNMENT))
 
 
-def monthly(tickets: DataFrame) -> DataFrame:
-    """Per month and assignment: workload, refunds, rates and the most used reason code."""
+def monthly(tickets: DataFrame, scope: Scope = TOGETHER) -> DataFrame:
+    """Per month and assignment: workload, refunds, rates and the most used reason code, the lowest of equals."""
+    grain = [*scope.keys, "month", *_ASSIGNMENT]
+    most_used = "min(struct(-refund_count, refund_reason_code AS code))"
     counts = summarise(
-        _fully_assigned(tickets),
-        ["month", *_ASSIGNMENT],
-        resolved_ticket_count=_ATTENDED,
-        **COUNT_AND_VALUE,
-        refund_count_attended=_ATTENDED_REFUNDS,
-        top_reason_code="mode(IF(has_refund, refund_reason_code, NULL), true)",
+        summarise(_fully_assigned(tickets), [*grain, "refund_reason_code"], **_WORKLOAD),
+        grain,
+        resolved_ticket_count=tally("attended"),
+        refund_count=tally("refund_count"),
+        refund_value=total("refund_value"),
+        refund_count_attended=tally("refund_attended"),
+        top_reason_code=f"({most_used} FILTER (WHERE refund_count > 0 AND refund_reason_code IS NOT NULL)).code",
     )
     return derive(
         counts,
@@ -61,8 +69,7 @@ def monthly(tickets: DataFrame) -> DataFrame:
 
 def against_team(tickets: DataFrame, policy: Policy) -> DataFrame:
     """Per assignment: the refund rate, the team's pooled rate, and their distance in standard errors."""
-    workload = {"attended": _ATTENDED, **COUNT_AND_VALUE, "refund_attended": _ATTENDED_REFUNDS}
-    agents = materialise(summarise(_fully_assigned(tickets), _ASSIGNMENT, **workload))
+    agents = store_for(tickets)(summarise(_fully_assigned(tickets), _ASSIGNMENT, **_WORKLOAD))
     rated = derive(
         agents,
         refund_rate=ratio("refund_attended", "attended"),
@@ -96,15 +103,15 @@ def team_drilldown(comparison: DataFrame, team: str | None = None) -> DataFrame:
 def by_team(tickets: DataFrame) -> DataFrame:
     """Per team and tier: refund load and its share of all rostered teams' refunds."""
     counts = summarise(
-        tickets.where("agent_team IS NOT NULL"),
+        measured(tickets).where("agent_team IS NOT NULL"),
         ["agent_team", "agent_tier"],
-        attended=_ATTENDED,
-        refunds="count_if(has_refund)",
+        attended=tally("attended"),
+        refunds=tally("refunds"),
         refund_value=total("refund_amount_norm"),
-        attended_refunds=_ATTENDED_REFUNDS,
+        attended_refunds=tally("attended_refunds"),
     )
     return derive(
-        with_grand_totals(materialise(counts), all_refunds="sum(refunds)", all_value="sum(refund_value)"),
+        with_grand_totals(store_for(tickets)(counts), all_refunds="sum(refunds)", all_value="sum(refund_value)"),
         refund_rate=ratio("refunds", "attended"),
         attended_refund_rate=ratio("attended_refunds", "attended"),
         avg_refund=ratio("refund_value", "refunds"),

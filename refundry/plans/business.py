@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from refundry.functions.sql import as_rows, is_in, literal, percent, ratio, total
+from refundry.functions.sql import as_rows, is_in, literal, percent, ratio, tally, total
 from refundry.operators.frames import derive, side_by_side, summarise
 from refundry.plans.exceptions import replacement_cost
+from refundry.plans.summary import measured
 from refundry.policy import Policy
 
 # The ticket columns behind the business case.
@@ -22,22 +23,26 @@ def _in_window(frame: DataFrame, policy: Policy) -> DataFrame:
 
 def business_case(graded: DataFrame, policy: Policy) -> DataFrame:
     """One row over the run-rate quarters. Only confirmed cases enter the saving; likely ones stand beside it."""
-    quarters, cost = str(len(policy.run_rate_quarters)), replacement_cost(policy)
+
+    def count(condition: str = "true") -> str:
+        return tally(f"IF({condition}, refunds, 0)")
+
+    quarters, cost = str(len(policy.run_rate_quarters)), f"{replacement_cost(policy)} * CAST(refunds AS DECIMAL(18,0))"
     confirmed = "exception_class = 'confirmed'"
-    current_rate, target_rate = ratio(f"count_if({confirmed})", "count(*)"), literal(float(policy.target_rate))
+    current_rate, target_rate = ratio(count(confirmed), count()), literal(float(policy.target_rate))
     confirmed_cost = ratio(total(cost, confirmed), quarters)
     return summarise(
-        _in_window(graded, policy),
-        refund_tickets="count(*)",
-        confirmed_tickets=f"count_if({confirmed})",
-        refund_tickets_per_quarter=ratio("count(*)", quarters),
+        _in_window(measured(graded), policy),
+        refund_tickets=count(),
+        confirmed_tickets=count(confirmed),
+        refund_tickets_per_quarter=ratio(count(), quarters),
         refund_value_per_quarter=ratio(total("refund_amount_norm"), quarters),
         current_rate=current_rate,
         target_rate=target_rate,
         confirmed_replacement_cost_per_quarter=confirmed_cost,
         avoidable_per_quarter=f"{confirmed_cost} * (1 - {ratio(target_rate, current_rate)})",
         likely_cost_per_quarter=ratio(total(cost, "exception_class = 'likely'"), quarters),
-        avg_replacement_cost_confirmed=ratio(total(cost, confirmed), f"count({cost}) FILTER (WHERE {confirmed})"),
+        avg_replacement_cost_confirmed=ratio(total(cost, confirmed), count(f"{confirmed} AND {cost} IS NOT NULL")),
     )
 
 

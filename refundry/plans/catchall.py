@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from refundry.functions.sql import as_rows, literal, percent, rounded_percent, tally, total
 from refundry.operators.frames import derive, summarise
+from refundry.plans.summary import measured
 from refundry.policy import Policy
 
 _NOTE = "A prompt for review, not a finding. Topics are inferred from free text and may be wrong."
@@ -15,7 +16,7 @@ _NOTE = "A prompt for review, not a finding. Topics are inferred from free text
 
 def over_cap(refunds: DataFrame, policy: Policy) -> DataFrame:
     """Catch-all refunds strictly above the goodwill cap."""
-    return refunds.where(f"{is_catchall(policy)} AND {_above_cap(policy)}")
+    return refunds.where(f"{is_catchall(policy)} AND {_above_cap('refund_amount_norm', policy)}")
 
 
 def is_catchall(policy: Policy) -> str:
@@ -23,21 +24,21 @@ def is_catchall(policy: Policy) -> str:
     return f"refund_reason_code = {literal(policy.catchall_code)}"
 
 
-def _above_cap(policy: Policy) -> str:
-    return f"refund_amount_norm > {literal(policy.goodwill_cap)}"
+def _above_cap(amount: str, policy: Policy) -> str:
+    return f"{amount} > {literal(policy.goodwill_cap)}"
 
 
 def by_topic(refunds: DataFrame, policy: Policy) -> DataFrame:
     """Per ``ai_topic``: the value of all refunds, and count and value of catch-all and above-cap ones."""
     catchall = is_catchall(policy)
-    excessive = f"{catchall} AND {_above_cap(policy)}"
+    excessive = f"{catchall} AND {_above_cap('amount', policy)}"
     return summarise(
-        refunds,
+        measured(refunds),
         ["ai_topic"],
         all_value=total("refund_amount_norm"),
-        catchall_count=f"count_if({catchall})",
+        catchall_count=tally(f"IF({catchall}, refunds, 0)"),
         catchall_value=total("refund_amount_norm", catchall),
-        excessive_count=f"count_if({excessive})",
+        excessive_count=tally(f"IF({excessive}, refunds, 0)"),
         excessive_value=total("refund_amount_norm", excessive),
     )
 

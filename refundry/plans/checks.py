@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from refundry.functions.sql import TOTAL_TYPE, as_rows, is_in, literal, tally, total
-from refundry.operators.frames import constant_rows, derive, stack, summarise
+from refundry.operators.frames import derive, stack, summarise
 from refundry.plans import agents, exceptions, reconciliation
+from refundry.plans.summary import TOGETHER, Scope
 from refundry.plans.tickets import REPLACED
 from refundry.policy import Policy
 
-# The ticket columns behind the results that are tied out.
+GROUPS = ("key_checks", "tie_out_checks", "domain_checks", "reference_checks")
+
+# The ticket columns behind the results that are tied out, and behind all checks.
 TIE_OUT_INPUTS = (*agents.INPUTS, *reconciliation.BRIDGE_INPUTS)
+_RULE_INPUTS = (
+    *("source_system", "scale_divisor", "retail_price_inr", "replacement_issued", "ai_replacement_signal"),
+    *("roster_match", "order_cust_mismatch", "order_sku_mismatch", "family", "care_plus"),
+)
+INPUTS = (*TIE_OUT_INPUTS, *_RULE_INPUTS, "ticket_id", "order_id", "order_join")
+
+# Checks by name, each as two aggregates: the rows that it examines, and those that violate it.
+Rules = Mapping[str, tuple[str, str]]
 
 # The tie-outs that compare the run with the second opinion.
 RECOMPUTATION_CHECKS = ("unique_ids", "canon_count", "canon_total", "raw_total", "monthly_totals")
@@ -21,36 +32,46 @@ _TIE_OUT_CHECKS = (*RECOMPUTATION_CHECKS, "bridge_closes", "reason_value", "agen
 _TOLERANCE = "0.01BD"
 
 
-def _counted(frame: DataFrame, checks: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Run checks given as (examined, violations) aggregates, all in one pass."""
-    measures = {}
-    for name, (examined, violations) in checks.items():
-        measures |= {f"{name}_examined": examined, f"{name}_violations": violations}
-    rows = [[literal(name), f"{name}_examined", f"{name}_violations", f"{name}_violations = 0"] for name in checks]
-    return summarise(frame, **measures).selectExpr(as_rows(["check_name", "examined", "violations", "passed"], rows))
+def _measures(rules: Rules) -> dict[str, str]:
+    sides = ("examined", "violations")
+    return {f"{name}_{side}": sql for name, rule in rules.items() for side, sql in zip(sides, rule, strict=True)}
+
+
+def judged(measures: DataFrame, names: Iterable[str], scope: Scope = TOGETHER) -> DataFrame:
+    """A row for each named check, from the row in which its two aggregates stand."""
+    rows = [[literal(name), f"bigint({name}_examined)", f"bigint({name}_violations)"] for name in names]
+    counts = measures.selectExpr(*scope.keys, as_rows(["check_name", "examined", "violations"], rows))
+    return counts.selectExpr("*", "violations = 0 AS passed")
+
+
+def _counted(frame: DataFrame, rules: Rules, scope: Scope = TOGETHER) -> DataFrame:
+    return judged(summarise(frame, scope.keys, **_measures(rules)), rules, scope)
 
 
 def _rows_where(violation: str, among: str = "true") -> tuple[str, str]:
     return f"count_if({among})", f"count_if(({among}) AND ({violation}))"
 
 
-def key_checks(export: DataFrame, kept: DataFrame, dropped: DataFrame, cases: DataFrame, policy: Policy) -> DataFrame:
+def key_checks(
+    export: DataFrame, kept: DataFrame, dropped: DataFrame, cases: DataFrame, policy: Policy, scope: Scope = TOGETHER
+) -> DataFrame:
     """Deduplication lost nothing, dropped only legacy copies and left unique ids."""
+    ticket = [*scope.keys, "ticket_id"]
     sightings = stack(
-        kept.selectExpr("ticket_id", "true AS kept"),
-        dropped.selectExpr("ticket_id", f"source_system = {literal(policy.legacy_source)} AS dropped_legacy"),
-        cases.selectExpr("ticket_id", "true AS flagged"),
+        kept.selectExpr(*ticket, "true AS kept"),
+        dropped.selectExpr(*ticket, f"source_system = {literal(policy.legacy_source)} AS dropped_legacy"),
+        cases.selectExpr(*ticket, "true AS flagged"),
     )
     per_id = summarise(
         sightings,
-        ["ticket_id"],
+        ticket,
         kept="count(kept)",
         dropped="count(dropped_legacy)",
         dropped_others="count_if(NOT dropped_legacy)",
         flagged="count(flagged)",
     )
     return _counted(
-        stack(per_id, summarise(export, exported="count(*)")),
+        stack(per_id, summarise(export, scope.keys, exported="count(*)"), scope.each(export.sparkSession)),
         {
             "rows_add_up": (tally("exported"), f"abs({tally('exported')} - {tally('kept + dropped')})"),
             "kept_ids_unique": (tally("kept"), f"{tally('kept')} - count_if(kept > 0)"),
@@ -58,16 +79,17 @@ def key_checks(export: DataFrame, kept: DataFrame, dropped: DataFrame, cases: Da
             "dropped_all_legacy": (tally("dropped"), tally("dropped_others")),
             "exception_ids_unique": (tally("flagged"), f"{tally('flagged')} - count_if(flagged > 0)"),
         },
+        scope,
     )
 
 
-def domain_checks(tickets: DataFrame, policy: Policy) -> DataFrame:
-    """Amounts and reason codes obey the desk's rules. ``tickets`` carry their retail price and signal."""
+def domain_rules(policy: Policy) -> Rules:
+    """Amounts and reason codes obey the desk's rules."""
     coded = "refund_reason_code IS NOT NULL"
     expected_divisor = f"""CASE source_system WHEN {literal(policy.legacy_source)} THEN {literal(policy.legacy_divisor)}
                                               WHEN {literal(policy.preferred_source)} THEN 1 END"""
     too_large = f"refund_amount_norm > {literal(policy.plausible_price_multiple)} * retail_price_inr"
-    checks = {
+    return {
         "amount_code_together": _rows_where(f"(refund_amount_raw IS NOT NULL) != ({coded})"),
         "code_needs_refund": _rows_where(f"{coded} AND NOT has_refund"),
         "code_in_list": _rows_where(f"{coded} AND NOT {is_in('refund_reason_code', policy.reason_codes)}"),
@@ -75,86 +97,100 @@ def domain_checks(tickets: DataFrame, policy: Policy) -> DataFrame:
         "amount_positive": _rows_where("refund_amount_norm <= 0", among="has_refund"),
         "amount_plausible": _rows_where(too_large, among="has_refund"),
         "confirmed_consistent": _rows_where(
-            f"refund_amount_norm <= 0 OR NOT {REPLACED}", among="has_refund AND exception_class = 'confirmed'"
+            f"refund_amount_norm <= 0 OR NOT {REPLACED}", among=f"has_refund AND {exceptions.OWN_GRADE} = 'confirmed'"
         ),
     }
-    return _counted(exceptions.grade_alone(tickets), checks)
+
+
+# Every ticket's agent, order, product and customer were found and agree with it.
+LOOKUP_RULES = {
+    "agent_in_window": _rows_where("roster_match != 'in_window'"),
+    "order_customer_agrees": _rows_where("order_cust_mismatch"),
+    "order_sku_agrees": _rows_where("order_sku_mismatch"),
+    "product_found": _rows_where("family IS NULL"),
+    "customer_found": _rows_where("care_plus IS NULL"),
+}
+
+
+def domain_checks(tickets: DataFrame, policy: Policy) -> DataFrame:
+    """The ``domain_rules`` by themselves. ``tickets`` carry their retail price and signal."""
+    return _counted(tickets, domain_rules(policy))
 
 
 def lookup_checks(canonical: DataFrame) -> DataFrame:
-    """Every ticket's agent, order, product and customer were found and agree with it."""
-    return _counted(
-        canonical,
-        {
-            "agent_in_window": _rows_where("roster_match != 'in_window'"),
-            "order_customer_agrees": _rows_where("order_cust_mismatch"),
-            "order_sku_agrees": _rows_where("order_sku_mismatch"),
-            "product_found": _rows_where("family IS NULL"),
-            "customer_found": _rows_where("care_plus IS NULL"),
-        },
-    )
+    """The ``LOOKUP_RULES`` by themselves."""
+    return _counted(canonical, LOOKUP_RULES)
 
 
-def _contribute(frame: DataFrame, **checks: tuple[str, str]) -> DataFrame:
-    """What each row of a result adds to the (left, right) side of some tie-outs."""
-    rows = [[literal(name), *(f"CAST({side} AS {TOTAL_TYPE})" for side in sides)] for name, sides in checks.items()]
-    return frame.selectExpr(as_rows(["check_name", "left_part", "right_part"], rows))
+def ticket_measures(policy: Policy, columns: Collection[str] = INPUTS) -> dict[str, str]:
+    """All that the checks add up over the tickets: three totals and, if ``columns`` allow, both sets of rules."""
+    totals = {"ids": "count(*)", "refunds": "count_if(has_refund)", "value": total("refund_amount_norm")}
+    return totals | (_measures({**domain_rules(policy), **LOOKUP_RULES}) if set(_RULE_INPUTS) <= set(columns) else {})
 
 
 def tie_out_checks(
     *,
-    tickets: DataFrame,
+    measures: DataFrame,
+    kept: DataFrame,
     dropped: DataFrame,
     independent: DataFrame,
     bridge: DataFrame,
     periods: DataFrame,
     reasons: DataFrame,
     agent_months: DataFrame,
+    scope: Scope = TOGETHER,
 ) -> DataFrame:
     """Pairs of figures that must be equal: the run against the second opinion, and reports against the total.
 
-    Every result contributes to the two sides of its checks, and one aggregation adds the contributions up.
-    ``independent`` is read twice.
+    ``measures`` holds the ``ticket_measures``. Every result contributes to the two sides of its checks, and one
+    aggregation adds the contributions up. ``independent`` is read twice.
     """
-    canonical = summarise(tickets, ids="count(*)", refunds="count_if(has_refund)", value=total("refund_amount_norm"))
+
+    def contribute(frame: DataFrame, **checks: tuple[str, str]) -> DataFrame:
+        rows = [[literal(name), *(f"CAST({side} AS {TOTAL_TYPE})" for side in sides)] for name, sides in checks.items()]
+        return frame.selectExpr(*scope.keys, as_rows(["check_name", "left_part", "right_part"], rows))
+
+    period = [*scope.keys, "period"]
     months = summarise(
         stack(
-            periods.where("grain = 'month'").selectExpr("period", "refund_value AS ours"),
-            independent.where("measure = 'month_total'").selectExpr("period", "value AS theirs"),
+            periods.where("grain = 'month'").selectExpr(*period, "refund_value AS ours"),
+            independent.where("measure = 'month_total'").selectExpr(*period, "value AS theirs"),
         ),
-        ["period"],
+        period,
         agrees=f"abs(sum(ours) - sum(theirs)) < {_TOLERANCE}",
     )
+    of_tickets = {
+        **dict.fromkeys(_TIE_OUT_CHECKS, ("0", "0")),
+        "unique_ids": ("ids", "0"),
+        "canon_count": ("refunds", "0"),
+        "canon_total": ("value", "0"),
+        "reason_value": ("0", "value"),
+        "agent_month_value": ("0", "value"),
+        "agent_month_count": ("0", "refunds"),
+    }
     recomputed = independent.where(is_in("measure", RECOMPUTATION_CHECKS))
     parts = stack(
-        _contribute(
-            canonical,
-            unique_ids=("ids", "0"),
-            canon_count=("refunds", "0"),
-            canon_total=("value", "0"),
-            reason_value=("0", "value"),
-            agent_month_value=("0", "value"),
-            agent_month_count=("0", "refunds"),
-        ),
-        recomputed.selectExpr("measure AS check_name", "value AS right_part"),
-        _contribute(months, monthly_totals=("1", "IF(agrees, 1, 0)")),
-        _contribute(bridge.where("quarter = 'TOTAL'"), raw_total=("raw_export_inr", "0")),
-        _contribute(reconciliation.closing(bridge, tickets, dropped), bridge_closes=("1", "IF(closes, 1, 0)")),
-        _contribute(reasons, reason_value=("refund_value", "0")),
-        _contribute(agent_months, agent_month_value=("refund_value", "0"), agent_month_count=("refund_count", "0")),
-        constant_rows(tickets.sparkSession, ["check_name"], [[name] for name in _TIE_OUT_CHECKS]),
+        contribute(measures, **of_tickets),
+        recomputed.selectExpr(*scope.keys, "measure AS check_name", "value AS right_part"),
+        contribute(months, monthly_totals=("1", "IF(agrees, 1, 0)")),
+        contribute(bridge.where("quarter = 'TOTAL'"), raw_total=("raw_export_inr", "0")),
+        contribute(reconciliation.closing(bridge, kept, dropped, scope), bridge_closes=("1", "IF(closes, 1, 0)")),
+        contribute(reasons, reason_value=("refund_value", "0")),
+        contribute(agent_months, agent_month_value=("refund_value", "0"), agent_month_count=("refund_count", "0")),
     )
-    sides = summarise(parts, ["check_name"], left_value=total("left_part"), right_value=total("right_part"))
+    sums = {"left_value": total("left_part"), "right_value": total("right_part")}
+    sides = summarise(parts, [*scope.keys, "check_name"], **sums)
     return derive(sides, passed=f"abs(left_value - right_value) < {_TOLERANCE}")
 
 
-def verdicts(groups: Mapping[str, DataFrame]) -> DataFrame:
+def verdicts(groups: Mapping[str, DataFrame], scope: Scope = TOGETHER) -> DataFrame:
     """Groups of checks as one list, each check with a line of ``detail``."""
     counted = "format_string('%d of %d rows violate it', violations, examined)"
     compared = "concat(left_value, IF(passed, ' equals ', ' differs from '), right_value)"
-    return stack(
+    listed = stack(
         *(
             checks.selectExpr(
+                *scope.keys,
                 "check_name",
                 f"{literal(group)} AS check_group",
                 "passed",
@@ -163,3 +199,4 @@ def verdicts(groups: Mapping[str, DataFrame]) -> DataFrame:
             for group, checks in groups.items()
         )
     )
+    return listed if scope.keys else listed.coalesce(1)

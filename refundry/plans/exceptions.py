@@ -83,6 +83,14 @@ _CROSS_TICKET_CASE = _Case(
 )
 _CASES = (*_OWN_CASES, _CROSS_TICKET_CASE)
 
+
+def _grade(cases: Sequence[_Case]) -> str:
+    return first_match(((case.condition, literal(case.grade)) for case in cases), "'not_confirmed'")
+
+
+# The class that ``grade_alone`` gives a refund.
+OWN_GRADE = _grade(_OWN_CASES)
+
 # What grading reads and adds, and what else people want to know about a case.
 GRADING_INPUTS = (
     "ticket_id",
@@ -129,7 +137,7 @@ def _decide(refunds: DataFrame, cases: Sequence[_Case]) -> DataFrame:
     return derive(
         refunds,
         case_no=first_match(((case.condition, str(case.number)) for case in cases), "0"),
-        exception_class=first_match(((case.condition, literal(case.grade)) for case in cases), "'not_confirmed'"),
+        exception_class=_grade(cases),
         evidence_source=first_match((case.condition, case.evidence_source) for case in cases),
     )
 
@@ -173,9 +181,10 @@ def repeat_refunds(refunds: DataFrame) -> DataFrame:
     )
 
 
-def register(graded: DataFrame, classifier: TextClassifier, policy: Policy) -> DataFrame:
+def register(graded: DataFrame, classifier: TextClassifier, policy: Policy, carried: Sequence[str] = ()) -> DataFrame:
     """The flagged refunds with their evidence and cost. ``graded`` has order, product and agent columns."""
     return graded.where("case_no > 0").selectExpr(
+        *carried,
         *_REGISTER_FACTS,
         "exception_class",
         f"{CONFIDENCE} AS confidence",

@@ -8,8 +8,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from refundry.functions.sql import recode
-from refundry.operators.frames import derive, stack
-from refundry.operators.joins import HotKeys, latest_as_of, lookup, lookup_effective
+from refundry.operators.frames import compact, derive, stack, summarise
+from refundry.operators.joins import CountedKeys, HotKeys, latest_as_of, lookup, lookup_effective
 
 # ``order_id`` infers missing order ids, and ``order`` then adds the details of the quoted or inferred order.
 Lookup = Literal["order_id", "order", "product", "customer", "agent"]
@@ -41,7 +41,8 @@ ORDER_BASIS = recode(
 )
 
 # What a ticket without an order id is matched on, and that day, which is null on all other tickets.
-_ORDER_QUESTION = ("customer_id", "product_sku", "_day")
+_PURCHASE = ("customer_id", "product_sku")
+_ORDER_QUESTION = (*_PURCHASE, "_day")
 _ASKING_DAY = "IF(order_id IS NULL, CAST(created_at AS DATE), NULL)"
 
 
@@ -53,7 +54,32 @@ class Demand:
 
     def __init__(self, lines: DataFrame) -> None:
         self.lines = derive(lines, _day=_ASKING_DAY)
-        self.hot = HotKeys(self.lines, _ORDER_QUESTION, *([key] for key in KEY_COLUMNS if key in lines.columns))
+        singles = ([key] for key in KEY_COLUMNS if key in lines.columns)
+        self.hot = HotKeys(self.lines, _ORDER_QUESTION, _PURCHASE, *singles)
+
+
+class _HotOrders:
+    """The orders that many tickets quote, and those that many are given by inference.
+
+    An order can be inferred often only if its customer and product are asked for often. So just the hot pairs go
+    through the as-of join once more, each question with the number of lines that ask it.
+    """
+
+    def __init__(self, demand: Demand, orders: DataFrame) -> None:
+        self._demand, self._orders = demand, orders
+
+    def hashes(self, key: Sequence[str]) -> list[int]:
+        is_hot = self._demand.hot.condition(_PURCHASE)
+        answers = _inferred_orders(self._demand.lines, self._orders, among=is_hot)
+        inferred = summarise(answers, ["_inferred AS order_id"], askers="sum(askers)")
+        return [*self._demand.hot.hashes(key), *CountedKeys(inferred, "askers").hashes(key)]
+
+
+def _inferred_orders(lines: DataFrame, orders: DataFrame, among: str = "true") -> DataFrame:
+    """For each question that some lines ask: the ``_inferred`` order, and the number of ``askers``."""
+    events = orders.selectExpr("customer_id", "sku AS product_sku", "order_date AS _day", "order_id AS _inferred")
+    asking = lines.where(f"order_id IS NULL AND {among}")
+    return latest_as_of(asking, events.where(among), _PURCHASE, day="_day", value="_inferred", count="askers")
 
 
 def providing(columns: Iterable[str]) -> list[Lookup]:
@@ -81,13 +107,7 @@ def infer_orders(tickets: DataFrame, orders: DataFrame, demand: Demand) -> DataF
 
     ``order_inferred`` tells where that happened.
     """
-    answers = latest_as_of(
-        demand.lines.where("order_id IS NULL"),
-        orders.selectExpr("customer_id", "sku AS product_sku", "order_date AS _day", "order_id AS _inferred"),
-        _ORDER_QUESTION[:-1],
-        day="_day",
-        value="_inferred",
-    )
+    answers = _inferred_orders(demand.lines, orders).drop("askers")
     asking = derive(tickets, _day=_ASKING_DAY)
     return derive(
         lookup(asking, answers, _ORDER_QUESTION, scatter_by="ticket_id", keys_like=demand.hot),
@@ -100,8 +120,9 @@ def add_order_details(tickets: DataFrame, orders: DataFrame, demand: Demand) ->
     """After ``infer_orders``: add the order's columns, and flag quoted orders that are unknown or do not fit."""
     details = orders.withColumnsRenamed({"customer_id": "_buyer", "sku": "_bought", "channel": "order_channel"})
     quoted_and_found = "NOT order_inferred AND _found IS NOT NULL"
+    hot = _HotOrders(demand, orders)
     return derive(
-        lookup(tickets, derive(details, _found="true"), ["order_id"], scatter_by="ticket_id", keys_like=demand.hot),
+        lookup(tickets, derive(details, _found="true"), ["order_id"], scatter_by="ticket_id", keys_like=hot),
         order_join="""CASE WHEN order_inferred THEN 'fallback_cust_sku'
                            WHEN order_id IS NULL THEN 'unmatched'
                            WHEN _found THEN 'order_id'
@@ -125,10 +146,10 @@ def add_customers(tickets: DataFrame, customers: DataFrame, demand: Demand) -> D
 
 def add_agents(tickets: DataFrame, roster: DataFrame, demand: Demand) -> DataFrame:
     """Add the agent's assignment on the day the ticket was created, or else the agent's latest one."""
-    history = roster.withColumnsRenamed({name: f"agent_{name}" for name in ("name", "team", "tier", "site", "shift")})
+    renamed = {name: f"agent_{name}" for name in ("name", "team", "tier", "site", "shift")}
     assigned = lookup_effective(
         tickets,
-        history,
+        compact(roster).withColumnsRenamed(renamed),
         key="agent_id",
         day="CAST(created_at AS DATE)",
         valid_from="from_date",

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from refundry.functions.parsing import quarter_label
 from refundry.functions.sql import TOTAL_TYPE, as_rows, first_match, literal, recode, tally, total
-from refundry.operators.frames import constant_rows, derive, stack, summarise
+from refundry.operators.frames import derive, stack, summarise
 from refundry.plans import tickets as ticket_plans
+from refundry.plans.summary import TOGETHER, Scope, measured
 from refundry.policy import Policy
 
 # The ticket columns that the bridge and the ledger read.
@@ -42,39 +43,44 @@ def _money(expression: str) -> str:
     return f"CAST({expression} AS {TOTAL_TYPE})"
 
 
-def quarter_sums(lines: DataFrame, tickets: DataFrame) -> DataFrame:
-    """What every bridge is made of: sums over all cleaned export lines and over the kept tickets.
-
-    One row per quarter with an export line, and one for ``TOTAL``. Each line counts in the quarter of its
-    own date. What was dropped is the difference of the two sides, so the export is never ranked in full.
-    """
-    exported = summarise(
+def line_sums(lines: DataFrame, scope: Scope = TOGETHER) -> DataFrame:
+    """The raw side of every bridge: sums over all cleaned export lines, each in the quarter of its own date."""
+    return summarise(
         lines,
-        ["quarter"],
+        [*scope.keys, "quarter"],
         all_rows="count(refund_amount_raw)",
         all_raw="sum(refund_amount_raw)",
         all_rupees="sum(refund_amount_norm)",
     )
+
+
+def quarter_sums(exported: DataFrame, tickets: DataFrame, scope: Scope = TOGETHER) -> DataFrame:
+    """What every bridge is made of: the export's ``line_sums`` beside sums over the kept tickets.
+
+    One row per quarter with an export line, and one for ``TOTAL``. What was dropped is the difference of the two
+    sides, so the export is never ranked in full.
+    """
     kept = summarise(
-        tickets,
-        ["quarter"],
-        kept_rows="count(refund_amount_raw)",
+        measured(tickets),
+        [*scope.keys, "quarter"],
+        kept_rows="sum(refunds)",
         kept_raw="sum(refund_amount_raw)",
         kept_rupees="sum(refund_amount_norm)",
         kept_scaling="sum(refund_amount_norm - refund_amount_raw)",
     )
     twice = stack(exported, kept).selectExpr("* EXCEPT (quarter)", "explode(array(quarter, 'TOTAL')) AS quarter")
     return summarise(
-        stack(twice, constant_rows(lines.sparkSession, ["quarter"], [["TOTAL"]])),
-        ["quarter"],
+        stack(twice, scope.each(exported.sparkSession, quarter="'TOTAL'")),
+        [*scope.keys, "quarter"],
         **{name: tally(name) for name in ("all_rows", "kept_rows")},
         **{name: total(name) for name in ("all_raw", "all_rupees", "kept_raw", "kept_rupees", "kept_scaling")},
     )
 
 
-def bridge(sums: DataFrame) -> DataFrame:
+def bridge(sums: DataFrame, scope: Scope = TOGETHER) -> DataFrame:
     """From raw to canonical in two adjustments, with a check column that must be zero."""
     steps = sums.selectExpr(
+        *scope.keys,
         "quarter",
         "all_rows AS raw_refund_rows",
         "all_raw AS raw_export_inr",
@@ -89,19 +95,19 @@ def bridge(sums: DataFrame) -> DataFrame:
     return derive(steps, bridge_check_inr=_money(gap))
 
 
-def closing(stated: DataFrame, kept: DataFrame, dropped: DataFrame) -> DataFrame:
+def closing(stated: DataFrame, kept: DataFrame, dropped: DataFrame, scope: Scope = TOGETHER) -> DataFrame:
     """Per quarter: whether a bridge ``closes`` when its steps are summed from the kept and dropped rows themselves."""
     sides = stack(
         stated.where("quarter != 'TOTAL'"),
-        kept.selectExpr("quarter", "refund_amount_raw", "refund_amount_norm"),
-        dropped.selectExpr(f"{quarter_label('created_at')} AS quarter", "refund_amount_raw"),
+        kept.selectExpr(*scope.keys, "quarter", "refund_amount_raw", "refund_amount_norm"),
+        dropped.selectExpr(*scope.keys, f"{quarter_label('created_at')} AS quarter", "refund_amount_raw"),
     )
     agreements = (
         f"{total('raw_export_inr')} = {total('refund_amount_raw')}",
         f"{total('canonical_inr')} = {total('refund_amount_norm')}",
         f"{total('abs(bridge_check_inr)')} = 0",
     )
-    return summarise(sides, ["quarter"], closes=" AND ".join(agreements))
+    return summarise(sides, [*scope.keys, "quarter"], closes=" AND ".join(agreements))
 
 
 def waterfall(sums: DataFrame) -> DataFrame:
@@ -144,8 +150,8 @@ def _bridge_entries(sums: DataFrame) -> DataFrame:
 
 
 def _split_entries(tickets: DataFrame) -> DataFrame:
-    groups = tickets.groupingSets([[column] for column in _SPLITS], *_SPLITS).agg(
-        F.expr("count(refund_amount_norm) AS refund_count"),
+    groups = measured(tickets).groupingSets([[column] for column in _SPLITS], *_SPLITS).agg(
+        F.expr(f"{tally('refunds')} AS refund_count"),
         F.expr(f"{total('refund_amount_norm')} AS refund_value_inr"),
     )
     entries = groups.where("coalesce(source_system, month, quarter) IS NOT NULL OR refund_count > 0").selectExpr(

@@ -13,6 +13,7 @@ from refundry.functions.sql import as_rows, is_in, literal, percent, ratio, tall
 from refundry.operators.frames import derive, summarise, with_grand_totals
 from refundry.operators.medians import exact_medians, value_counts
 from refundry.operators.ranking import number_rows
+from refundry.plans.summary import TOGETHER, Scope, measured, store_for
 from refundry.policy import Policy
 
 # Aggregates over tickets; those without a refund add nothing.
@@ -33,21 +34,22 @@ def _in_each_grain(frame: DataFrame) -> DataFrame:
 
 def totals(refunds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count, value and mean of refunds per group, or overall."""
-    return derive(summarise(refunds, by, **COUNT_AND_VALUE), average_refund=AVERAGE_REFUND)
+    sums = summarise(measured(refunds), by, **COUNT_AND_VALUE | {"refund_count": tally("refunds")})
+    return derive(sums, average_refund=AVERAGE_REFUND)
 
 
-def by_period(refunds: DataFrame) -> DataFrame:
+def by_period(refunds: DataFrame, scope: Scope = TOGETHER) -> DataFrame:
     """``totals`` for each month and each quarter that has a refund."""
-    return totals(_in_each_grain(refunds), _PERIOD)
+    return totals(_in_each_grain(refunds), [*scope.keys, *_PERIOD])
 
 
-def by_reason(refunds: DataFrame) -> DataFrame:
+def by_reason(refunds: DataFrame, scope: Scope = TOGETHER) -> DataFrame:
     """Per recorded code: count, value, mean, exact median and shares. Uncoded refunds are left out."""
-    code = ["refund_reason_code"]
-    amounts = value_counts(refunds, code, "refund_amount_norm")
+    code = [*scope.keys, "refund_reason_code"]
+    amounts = value_counts(measured(refunds), code, "amount", weight="refunds", store=store_for(refunds))
     count, value = "sum(occurrences)", total("value * CAST(occurrences AS DECIMAL(18,0))")
     codes = summarise(amounts, code, refund_count=count, refund_value=value)
-    shared = with_grand_totals(codes, all_count="sum(refund_count)", all_value="sum(refund_value)")
+    shared = with_grand_totals(codes, scope.keys, all_count="sum(refund_count)", all_value="sum(refund_value)")
     return shared.join(exact_medians(amounts, code), code, "left").selectExpr(
         *codes.columns,
         f"{AVERAGE_REFUND} AS average_refund",

@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from refundry.functions.sql import literal
-from refundry.operators.frames import derive, stack, summarise
+from refundry.operators.frames import derive, stack
 from refundry.operators.joins import lookup, lookup_stored
-from refundry.operators.ranking import number_rows
+from refundry.operators.ranking import number_rows, ordered_lists
 from refundry.operators.sampling import draw_quotas, shuffle_order
 from refundry.plans.lookups import ORDER_BASIS
 from refundry.policy import FLAGGED_CLASSES, Policy
@@ -66,18 +66,15 @@ def tickets_of_orders(subjects: DataFrame, tickets: DataFrame) -> DataFrame:
 def add_siblings(subjects: DataFrame, tickets: DataFrame) -> DataFrame:
     """Add the number of other tickets on each subject's order, and one line of text that lists them all.
 
-    The list is built once per order, and only for orders under review. Being a single value it has to fit
-    in a task; ``tickets_of_orders`` gives the same facts as rows, for orders of any size.
+    The list is merged from sorted pieces once per order, and only for orders under review. Being a single value it
+    has to fit in a task; ``tickets_of_orders`` gives the same facts as rows, for orders of any size.
     """
     entry = """concat(ticket_id, ' (refund=', IF(has_refund, 'Y', 'N'),
                       ', replacement_issued=', coalesce(replacement_issued, ''), ')')"""
-    lists = summarise(
-        tickets_of_orders(subjects, tickets),
-        ["order_id"],
-        _listed=f"sort_array(collect_list(named_struct('id', ticket_id, 'entry', {entry})))",
-    )
+    members = materialise(tickets_of_orders(subjects, tickets).selectExpr("order_id", "ticket_id", f"{entry} AS entry"))
+    lists = ordered_lists(members, "order_id", "struct(ticket_id AS id, entry)", "_listed")
     return derive(
-        lookup(subjects, lists, ["order_id"], scatter_by="ticket_id"),
+        lookup(subjects, lists, ["order_id"], scatter_by="ticket_id", keys_like=members),
         siblings="IF(_listed IS NULL, 0L, size(_listed) - 1L)",
         other_tickets_same_order="concat_ws('; ', filter(_listed, other -> other.id != ticket_id).entry)",
     ).drop("_listed")

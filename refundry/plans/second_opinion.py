@@ -6,19 +6,21 @@ its own reading of numbers and its own choice of copy. A mistake would have to b
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from refundry.policy import Policy
 
 _TOTALS = r"""
 WITH lines AS (
-    SELECT ticket_id, source_system, export_seq, left(created_at, 7) AS period,
+    SELECT part, ticket_id, source_system, export_seq, left(created_at, 7) AS period,
            CASE WHEN translate(trim(refund_amount_inr), '0123456789+-.eE', '') != '' THEN NULL
                 WHEN try_cast(refund_amount_inr AS DOUBLE) BETWEEN -0.004 AND 0.004 THEN 0.00
                 ELSE try_cast(refund_amount_inr AS DECIMAL(18,2)) END AS amount
     FROM {export}
 ), tickets AS (
-    SELECT count(*) AS lines, sum(amount) AS raw,
+    SELECT part, count(*) AS lines, sum(amount) AS raw,
            max(named_struct(
                'preferred', source_system = :preferred_source,
                'earliness', ~export_seq,
@@ -26,16 +28,16 @@ WITH lines AS (
                'rupees', CAST(IF(source_system = :legacy_source, round(amount / :divisor, 2), amount) AS DECIMAL(18,2))
            )) AS chosen
     FROM lines
-    GROUP BY hash(ticket_id), ticket_id
+    GROUP BY hash(ticket_id), ticket_id, part
 ), periods AS (
-    SELECT chosen.period, sum(lines) AS lines, count(*) AS ids, sum(raw) AS raw,
+    SELECT part, chosen.period, sum(lines) AS lines, count(*) AS ids, sum(raw) AS raw,
            count(chosen.rupees) AS refunds, sum(chosen.rupees) AS rupees
     FROM tickets
-    GROUP BY chosen.period
+    GROUP BY part, chosen.period
     UNION ALL
-    SELECT 'unknown', 0, 0, 0, 0, 0
+    SELECT NULL, 'unknown', 0, 0, 0, 0, 0 WHERE :undivided
 )
-SELECT figure.measure, figure.period, CAST(coalesce(sum(figure.value), 0) AS DECIMAL(28,2)) AS value
+SELECT part, figure.measure, figure.period, CAST(coalesce(sum(figure.value), 0) AS DECIMAL(28,2)) AS value
 FROM periods
 LATERAL VIEW stack(6,
     'rows', 'all', CAST(lines AS DECIMAL(28,2)),
@@ -46,15 +48,18 @@ LATERAL VIEW stack(6,
     'month_total', period, CAST(rupees AS DECIMAL(28,2))
 ) figure AS measure, period, value
 WHERE figure.measure != 'month_total' OR refunds > 0
-GROUP BY figure.measure, figure.period
+GROUP BY part, figure.measure, figure.period
 """
 
 
-def independent_totals(export: DataFrame, policy: Policy) -> DataFrame:
+def independent_totals(export: DataFrame, policy: Policy, by: Sequence[str] = ()) -> DataFrame:
     """Row, id and refund totals, and the refund sum per leading seven characters of the raw creation time."""
     settings = {
         "preferred_source": policy.preferred_source,
         "legacy_source": policy.legacy_source,
         "divisor": policy.legacy_divisor,
+        "undivided": not by,
     }
-    return export.sparkSession.sql(_TOTALS, settings, export=export)
+    parted = export.selectExpr("*", f"struct({', '.join(by)}) AS part" if by else "int(NULL) AS part")
+    totals = export.sparkSession.sql(_TOTALS, settings, export=parted)
+    return totals.select(*(f"part.{name}" for name in by), "measure", "period", "value")

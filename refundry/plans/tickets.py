@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 
 from refundry.functions.parsing import month_label, parse_amount, parse_time, parse_whole, quarter_label
 from refundry.functions.sql import AMOUNT_TYPE, is_in, literal
-from refundry.operators.dedupe import all_but_first, keep_first
+from refundry.operators.dedupe import all_but_first, bucketed, join_bucketed, keep_first
 from refundry.operators.frames import derive, sort_by, summarise
-from refundry.operators.joins import lookup
 from refundry.policy import Policy
-from refundry.sources.scratch import materialise
 
 TIME_COLUMNS = ("created_at", "first_response_at", "resolved_at")
 _PARSERS = {**dict.fromkeys(TIME_COLUMNS, parse_time), "transfers": parse_whole, "csat_score": parse_whole}
@@ -90,21 +88,22 @@ def refunds(export: DataFrame, policy: Policy) -> DataFrame:
 def copies(export: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """All raw lines of the tickets that were exported more than once, with ``in_reimport_pair``.
 
-    ``counts`` is a stored table with each ticket's ``COPY_COUNTS``, if there is one already. The most repeated
+    ``counts`` is a ``bucketed`` table of each ticket's ``COPY_COUNTS``, if there is one already. The most repeated
     tickets are picked out by a filter instead of the join. Adaptive execution would not split them reliably: it
     looks at bytes, and identical lines compress to almost none.
     """
     if counts is None:
-        counts = materialise(summarise(export, ["ticket_id"], **COPY_COUNTS).where("lines > 1"))
-    repeated = counts.where("lines > 1").select("ticket_id", *COPY_COUNTS)
+        counted = summarise(export, ["xxhash64(ticket_id) AS _hash", "ticket_id"], **COPY_COUNTS)
+        counts = bucketed(counted.where("lines > 1"), "ticket_id")
+    repeated = counts.where("lines > 1").select("_hash", "ticket_id", *COPY_COUNTS)
     hot = sort_by(repeated.where(f"lines >= {_HOT_TICKET_LINES}"), "-lines").take(_MAX_HOT_TICKETS)
     is_hot = is_in("ticket_id", [row.ticket_id for row in hot])
     hot_reimport = is_in("ticket_id", [row.ticket_id for row in hot if row.in_reimport_pair])
-    joined = lookup(export.where(f"NOT {is_hot}"), repeated.drop("lines"), ["ticket_id"], how="inner")
+    joined = join_bucketed(export.where(f"NOT {is_hot}"), "ticket_id", repeated.drop("lines"))
     return joined.unionByName(derive(export.where(is_hot), in_reimport_pair=hot_reimport))
 
 
 def dropped(export: DataFrame, policy: Policy, counts: DataFrame | None = None) -> DataFrame:
     """Every line that deduplication removes, typed, with the text of the typed columns kept as ``*_text``."""
     losers = all_but_first(copies(export, counts), "ticket_id", preference(policy))
-    return parse(derive(losers, **{f"{name}_text": name for name in _PARSERS}))
+    return parse(derive(losers, **{f"{name}_text": name for name in _PARSERS if name in export.columns}))

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable, Sequence
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from refundry.functions.sql import literal
-from refundry.operators.frames import stack, summarise
+from refundry.functions.sql import literal, recode
+from refundry.operators.frames import constant_rows, stack, summarise
 from refundry.session import concurrently
 from refundry.sources import files, scratch
 from refundry.sources.csv_files import read_written_csv, write_csv
@@ -20,97 +21,140 @@ from refundry.sources.tables import MissingInputError, Tables
 
 PROCESSED, PRIVATE, PUBLIC = "processed", "private", "public"
 
+_UNREADABLE = (Py4JJavaError, PySparkException, KeyError, ValueError)
 
-class Outputs:
-    """An output folder with a ``processed``, a ``private`` and a ``public`` tier.
 
-    Writing a result replaces the earlier one of that name, so a rerun doubles nothing. Every method returns
-    the rows as they were stored. Without a folder, results go to a new one in the shared scratch space.
+class IncompleteRunError(MissingInputError):
+    """A folder does not hold all outputs of one finished run. The message names those at fault."""
+
+
+def written_by(spark: SparkSession, path: str) -> str | None:
+    """The id of the run that wrote a result's folder to the end, if any did."""
+    return files.read_text(spark, f"{path}/_run") if files.exists(spark, f"{path}/_run") else None
+
+
+class StoredOutputs:
+    """An output folder with a ``processed``, a ``private`` and a ``public`` tier, opened for reading only."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+
+    def path(self, tier: str, name: str) -> str:
+        """The folder of one result."""
+        return f"{self.folder}/{tier}/{name}"
+
+    def read(self, tier: str, name: str) -> DataFrame:
+        """One result, by the format and schema with which it was written."""
+        marked = json.loads(files.read_text(self.spark, self._marker(tier, name)))
+        return self._open(self.path(tier, name), marked["format"], StructType.fromJson(marked["schema"]))
+
+    def read_run(self, results: Iterable[tuple[str, str]], *, scan: bool) -> dict[tuple[str, str], DataFrame]:
+        """Results of the run that was committed last, by (tier, name). One error names all that are at fault.
+
+        To ``scan`` them is to accept whatever can be read to its end, so that checks can say what is wrong with it.
+        Otherwise nothing is read, and each must still have the size with which it was committed.
+        """
+        try:
+            run = json.loads(files.read_text(self.spark, f"{self.folder}/run.json"))
+        except _UNREADABLE:
+            run = {}
+        found = concurrently(self.spark, {result: partial(self._examine, run, *result, scan) for result in results})
+        faults: dict[str, list[str]] = {}
+        for result, outcome in found.items():
+            if isinstance(outcome, str):
+                faults.setdefault(outcome, []).append("/".join(result))
+        if faults:
+            named = "; ".join(f"{fault}: {', '.join(names)}" for fault, names in sorted(faults.items()))
+            raise IncompleteRunError(f"{self.folder} holds no complete run; {named}")
+        return found
+
+    def _examine(self, run: dict, tier: str, name: str, scan: bool) -> DataFrame | str:
+        """The result, or what is wrong with it."""
+        try:
+            stored, path = self.read(tier, name), self.path(tier, name)
+            if written_by(self.spark, path) != run.get("run", "none"):
+                return "written by another or an unfinished run"
+            if not scan:
+                return stored if files.size(self.spark, path) == run["bytes"][f"{tier}/{name}"] else "changed since"
+            # Counting opens every Parquet footer; text formats show their damage only when all cells are parsed.
+            is_parquet = json.loads(files.read_text(self.spark, self._marker(tier, name)))["format"] == "parquet"
+            stored.selectExpr("count(*)" if is_parquet else "max(xxhash64(*))").collect()
+        except _UNREADABLE:
+            return "missing or unreadable"
+        return stored
+
+    def _marker(self, tier: str, name: str) -> str:
+        return f"{self.folder}/.{tier}.{name}.written"
+
+    def _open(self, path: str, file_format: str, schema: StructType) -> DataFrame:
+        if file_format == "csv":
+            return read_written_csv(self.spark, path, schema)
+        return self.spark.read.load(path, file_format, schema, mode="FAILFAST").selectExpr(*schema.names)
+
+
+class Outputs(StoredOutputs):
+    """One run's writing to an output folder. Without a folder, it gets a new one in the shared scratch space.
+
+    Writing a result replaces the earlier one of that name, so a rerun doubles nothing. Every method returns the
+    rows as they were stored. A finished result is sealed with the run's id, and ``commit`` then names that id in
+    ``run.json``. So a rerun that stops midway never reads as complete.
     """
 
     def __init__(self, tables: Tables, folder: str | None, other_input: str | None = None) -> None:
         """Refuses a folder whose tiers overlap one of the ``tables`` or ``other_input``."""
-        self.spark = tables.spark
+        super().__init__(tables.spark, scratch.new_folder(tables.spark, "outputs") if folder is None else folder)
+        self.run_id = uuid.uuid4().hex
         self.written: dict[tuple[str, str], DataFrame] = {}
-        if folder is None:
-            self.folder = scratch.new_folder(self.spark, "outputs")
-        else:
-            self.folder = str(folder).rstrip("/")
+        if folder is not None:
             tiers = [f"{self.folder}/{tier}" for tier in (PROCESSED, PRIVATE, PUBLIC)]
             files.require_apart(self.spark, tiers, filter(None, [*tables.paths(), other_input]))
 
-    def path(self, tier: str, name: str) -> str:
-        """The folder of one result."""
-        return f"{self.folder}/{tier}/{name}"
-
     def claim(self, tier: str, name: str, **description: object) -> str:
         """The folder to write one result to. If it exists, a marker must show that an earlier run made it."""
         path, marker = self.path(tier, name), self._marker(tier, name)
-        if not files.exists(self.spark, marker) and files.exists(self.spark, path):
+        if files.exists(self.spark, path) and not files.exists(self.spark, marker):
             raise FileExistsError(f"{path} was not written by this library, so it will not be replaced")
         files.write_text(self.spark, marker, json.dumps(description))
         return path
 
-    def table(self, tier: str, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store a table as Parquet."""
+    def table(
+        self, tier: str, name: str, frame: DataFrame, partition_by: Sequence[str] = (), keep_others: bool = False
+    ) -> DataFrame:
+        """Store a table as Parquet. With ``keep_others``, only the partitions that it has rows for are replaced."""
         path = self.claim(tier, name, format="parquet", schema=frame.schema.jsonValue())
-        frame.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
-        self.written[tier, name] = self._open(path, "parquet", frame.schema)
-        return self.written[tier, name]
+        writer = frame.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        writer.parquet(path, "overwrite", list(partition_by) or None)
+        return self._seal(tier, name, self._open(path, "parquet", frame.schema))
 
     def report(self, tier: str, name: str, frame: DataFrame) -> DataFrame:
         """Store a report as CSV with headers."""
         path = self.claim(tier, name, format="csv", schema=frame.schema.jsonValue())
-        self.written[tier, name] = write_csv(frame, path, mode="overwrite")
-        return self.written[tier, name]
+        return self._seal(tier, name, write_csv(frame, path, mode="overwrite"))
 
     def document(self, tier: str, name: str, frame: DataFrame) -> DataFrame:
         """Store each row as one JSON object; undefined figures are written as null."""
         path = self.claim(tier, name, format="json", schema=frame.schema.jsonValue())
         frame.write.json(path, mode="overwrite", ignoreNullFields=False)
-        self.written[tier, name] = self._open(path, "json", frame.schema)
-        return self.written[tier, name]
-
-    def record_run(self, classifier: str) -> None:
-        """Note in ``run.json`` which classifier made the results."""
-        files.write_text(self.spark, f"{self.folder}/run.json", json.dumps({"classifier": classifier}))
-
-    def read_back(self, results: Iterable[tuple[str, str]]) -> dict[tuple[str, str], DataFrame]:
-        """What an earlier run stored, by (tier, name). One error names all that are missing or unreadable."""
-        found = concurrently(self.spark, {result: partial(self._read_back, *result) for result in results})
-        lost = ["/".join(result) for result, stored in found.items() if stored is None]
-        if lost:
-            raise MissingInputError(f"missing or unreadable in {self.folder}: {', '.join(lost)}")
-        return found
+        return self._seal(tier, name, self._open(path, "json", frame.schema))
+
+    def commit(self, classifier: str) -> None:
+        """Declare everything written so far to be one complete run, made with the named classifier."""
+        sizes = {"/".join(result): files.size(self.spark, self.path(*result)) for result in sorted(self.written)}
+        run = {"run": self.run_id, "classifier": classifier, "bytes": sizes}
+        files.write_text(self.spark, f"{self.folder}/run.json", json.dumps(run, indent=1))
 
     def inventory(self) -> DataFrame:
         """Everything written so far, with the number of rows found on reading it back."""
-        counts = [
-            summarise(
-                stored,
-                tier=literal(tier),
-                result_name=literal(name),
-                row_count="count(*)",
-                location=literal(self.path(tier, name)),
-            )
-            for (tier, name), stored in sorted(self.written.items())
-        ]
-        return stack(*counts)
-
-    def _marker(self, tier: str, name: str) -> str:
-        return f"{self.folder}/.{tier}.{name}.written"
-
-    def _open(self, path: str, file_format: str, schema: StructType) -> DataFrame:
-        if file_format == "csv":
-            return read_written_csv(self.spark, path, schema)
-        return self.spark.read.load(path, file_format, schema, mode="FAILFAST").selectExpr(*schema.names)
-
-    def _read_back(self, tier: str, name: str) -> DataFrame | None:
-        try:
-            marked = json.loads(files.read_text(self.spark, self._marker(tier, name)))
-            stored = self._open(self.path(tier, name), marked["format"], StructType.fromJson(marked["schema"]))
-            # Counting opens every Parquet footer; text formats show their damage only when all cells are parsed.
-            stored.selectExpr("count(*)" if marked["format"] == "parquet" else "max(xxhash64(*))").collect()
-        except (Py4JJavaError, PySparkException, KeyError, ValueError):
-            return None
+        results = dict(enumerate(sorted(self.written)))
+        rows = (self.written[result].selectExpr(f"{number} AS output", "1 AS n") for number, result in results.items())
+        always = constant_rows(self.spark, ["output", "n"], [(number, 0) for number in results])
+        counts = summarise(stack(*rows, always), ["output"], row_count="sum(n)")
+        tier, name = (recode("output", {number: result[part] for number, result in results.items()}) for part in (0, 1))
+        location = f"concat_ws('/', {literal(self.folder)}, {tier}, {name}) AS location"
+        return counts.selectExpr(f"{tier} AS tier", f"{name} AS result_name", "row_count", location)
+
+    def _seal(self, tier: str, name: str, stored: DataFrame) -> DataFrame:
+        files.write_text(self.spark, f"{self.path(tier, name)}/_run", self.run_id)
+        self.written[tier, name] = stored
         return stored

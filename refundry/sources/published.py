@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from refundry.sources import files
 from refundry.sources.csv_files import read_header, read_written_csv
+from refundry.sources.outputs import IncompleteRunError, written_by
 from refundry.sources.tables import MissingInputError
 
 _SCHEMAS = {
@@ -31,10 +32,15 @@ _SCHEMAS = {
 
 
 def read_published(spark: SparkSession, public_dir: str, *names: str) -> list[DataFrame]:
-    """The named aggregates. One that is missing, or lacks its expected header, is an error."""
+    """The named aggregates. It is an error if one is missing or lacks its header, or if they are of different runs."""
     missing = [name for name in names if not files.exists(spark, f"{public_dir}/{name}")]
     if missing:
         raise MissingInputError(f"not published in {public_dir}: {', '.join(missing)}")
+    runs: dict[str | None, list[str]] = {}
+    for name in names:
+        runs.setdefault(written_by(spark, f"{public_dir}/{name}"), []).append(name)
+    if len(runs) > 1:
+        raise IncompleteRunError(f"{public_dir} mixes runs: {' against '.join(map(', '.join, runs.values()))}")
     return [_read(spark, f"{public_dir}/{name}", StructType.fromDDL(_SCHEMAS[name])) for name in names]
 
 

@@ -39,11 +39,31 @@ def materialise(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     """
     path = new_folder(frame.sparkSession, "table")
     stored = _store(frame, path, partition_by)
-    file_system, own_folder = files.resolve(frame.sparkSession, path)
-    file_system.deleteOnExit(own_folder)
+    _remove_at_exit(frame.sparkSession, path)
     return stored
 
 
+def materialise_bucketed(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``materialise``, in one bucket per shuffle partition, so that a join on ``keys`` need not shuffle it.
+
+    Spark knows of buckets only through its catalog. The entry is dropped again as soon as the table is open.
+    """
+    spark = frame.sparkSession
+    path, name = files.qualified(spark, new_folder(spark, "table")), f"refundry_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    frame.write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", "errorifexists", path=path)
+    _remove_at_exit(spark, path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _remove_at_exit(spark: SparkSession, own_path: str) -> None:
+    file_system, own_folder = files.resolve(spark, own_path)
+    file_system.deleteOnExit(own_folder)
+
+
 @contextmanager
 def materialised(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like ``materialise``, but the new folder is removed when the block ends. Meant for endless streams."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DateType, StringType, StructField
@@ -31,13 +31,13 @@ class Tables:
     """Opens tables by name, once each, so that all results of a run describe the same files.
 
     A table is the file or folder ``<name>.parquet`` or ``<name>.csv``. The five source tables may also go by
-    their delivery names, such as ``tickets.csv``.
+    their delivery names, such as ``tickets.csv``. Tables that are ``given`` are not looked for.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, given: Mapping[str, DataFrame] | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._opened: dict[str, DataFrame] = {}
+        self._opened = dict(given or {})
         self._opening = {name: threading.Lock() for name in SCHEMAS}
 
     def __getitem__(self, name: str) -> DataFrame:

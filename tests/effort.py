@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Effort:
+    jobs: int = 0
     rows_read: int = 0
     rows_shuffled: int = 0
     plan_nodes: list[str] = field(default_factory=list)
@@ -37,6 +38,7 @@ def effort(spark: SparkSession) -> Iterator[Effort]:
         context._jsc.clearJobGroup()
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, queries = context.statusTracker(), spark._jsparkSession.sharedState().statusStore()
+    spent.jobs = len(tracker.getJobIdsForGroup(group))
     for number in {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}:
         if tracker.getStageInfo(number):
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)

@@ -209,7 +209,7 @@ def test_classifiers_are_compared_with_the_first_and_stored_apart(spark, tables,
         ],
     )
     for name, mentions in (("rules-v1", ["false"]), ("rules-v1-glossary", ["false", "false", "true"])):
-        assert json.loads((tmp_path / name / "run.json").read_text()) == {"classifier": name}
+        assert json.loads((tmp_path / name / "run.json").read_text())["classifier"] == name
         register = read_csv(tmp_path / name / "private/exception_register")
         assert [case["customer_message_mentions_replacement"] for case in register] == mentions
         passed = sum(row["passed"] == "true" for row in read_csv(tmp_path / name / "public/quality_checks"))

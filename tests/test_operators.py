@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from refundry.operators.components import connected_components
-from refundry.operators.dedupe import all_but_first, keep_first, keep_first_joined
+from refundry.operators.dedupe import all_but_first, bucketed, keep_first, keep_first_joined
 from refundry.operators.frames import from_rows, side_by_side, with_grand_totals
 from refundry.operators.joins import latest_as_of, lookup, lookup_effective
 from refundry.operators.margins import fit_rates
@@ -50,7 +50,7 @@ def test_kept_and_dropped_rows_make_up_the_input(frame, rng):
     assert by_key(keep_first(data, "key", ["rank"], n="count(*)"), "key", "rank", "n") == {
         k: (best[k], sizes[k]) for k in best
     }
-    joined = keep_first_joined(data, "key", ["rank"], frame([("hot", 9)], "key string, extra int"))
+    joined = keep_first_joined(data, "key", ["rank"], bucketed(frame([("hot", 9)], "key string, extra int"), "key"))
     assert by_key(joined, "key", "rank", "extra") == {k: (best[k], 9 if k == "hot" else None) for k in best}
 
 
