@@ -10,6 +10,7 @@ from datetime import date, datetime
 
 from refundry.desk import Desk
 from refundry.jobs.catalogue import all_jobs
+from refundry.jobs.intake import DELIVERY_RESULTS
 from refundry.operators.text_model import TextModel
 from refundry.plans.learning import LearnedClassifier
 from refundry.plans.refunds import RefundFilter
@@ -35,6 +36,8 @@ _OPTIONS = {
     "classifiers": {"nargs": "+", "metavar": "MODEL_DIR", "help": "stored topic models to try against the rules"},
     "run_dir": {"help": "output folder of an earlier audit, to use instead of a new one"},
     "landing_dir": {"help": "folder with one numbered subfolder per delivery, instead of the landed_files table"},
+    "drop_ids": {"nargs": "+", "type": int, "help": "deliveries to audit (default: all)"},
+    "result": {"choices": DELIVERY_RESULTS, "help": "which result to read (default: figures)"},
     "sheets_dir": {"help": "folder of returned sheets such as sheet-12.csv, instead of the review_labels table"},
     "arrivals_dir": {"help": "folder where export files arrive as Parquet (default: backfill from the export)"},
     "state_dir": {"help": "folder of the stored result and its progress; reuse it to resume"},

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.desk import Desk
+from refundry.explorer import RunExplorer
 from refundry.functions.sql import literal
 from refundry.jobs.reports import write_report
-from refundry.plans import accounts, business, exceptions
+from refundry.operators.frames import derive
+from refundry.plans import accounts, business, exceptions, exploring
 from refundry.plans.classification import TEXT_COLUMNS, TextClassifier
 from refundry.plans.lookups import ORDER_BASIS
 from refundry.plans.presentation import in_reading_order
@@ -59,31 +61,33 @@ def exception_explorer(
     spark: SparkSession,
     data_dir: str,
     *,
+    run_dir: str | None = None,
     classes: Sequence[str] = POSITIVE_CLASSES,
     evidence_sources: Sequence[str] = (),
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """List the cases of the chosen classes and evidence sources. No source chosen means every source."""
-    return exceptions.select_cases(_cases(Desk(spark, data_dir, policy)), classes, evidence_sources).selectExpr(
-        "ticket_id",
-        "customer_id",
-        "order_id",
-        "refund_amount_norm",
-        "refund_reason_code",
-        "replacement_issued",
-        *("agent_id", "agent_name", "created_at", f"{exceptions.CONFIDENCE} AS confidence", "evidence_source"),
-        f"{ORDER_BASIS} AS order_id_basis",
-    )
+    if run_dir:
+        return RunExplorer(spark, run_dir).cases(classes, evidence_sources)
+    chosen = exceptions.select_cases(_cases(Desk(spark, data_dir, policy)), classes, evidence_sources)
+    return derive(chosen, confidence=exceptions.CONFIDENCE, order_id_basis=ORDER_BASIS).select(*exploring.CASE_LISTING)
 
 
 def exception_evidence(
-    spark: SparkSession, data_dir: str, *, ticket_id: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_dir: str | None = None,
+    ticket_id: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The evidence source, message and note behind one chosen case, or behind every case."""
+    if run_dir:
+        return RunExplorer(spark, run_dir).evidence(ticket_id)
     desk = Desk(spark, data_dir, policy)
     cases = desk.graded("export_seq").where("case_no > 0")
     chosen = cases if ticket_id is None else cases.where(f"ticket_id = {literal(ticket_id)}")
-    return desk.with_text(chosen).selectExpr("ticket_id", "exception_class", "evidence_source", *TEXT_COLUMNS)
+    return desk.with_text(chosen).select(*exploring.CASE_EVIDENCE)
 
 
 def exception_breakdown(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:

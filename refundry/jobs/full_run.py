@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refundry.audit import Audit, prepare_tables
 from refundry.desk import Desk
+from refundry.explorer import RunExplorer
 from refundry.jobs import review
+from refundry.jobs.refunds import OPENING_VIEW
 from refundry.jobs.reports import AUDIT_OUTPUTS, as_stored, figures_of, publish, write_report, write_results
 from refundry.operators.frames import side_by_side, stack
 from refundry.plans import headlines, reviews, trials, verification
 from refundry.plans.classification import TextClassifier, classify_refunds_among, show_text_only
-from refundry.policy import DEFAULT_POLICY, Policy
+from refundry.plans.refunds import RefundFilter
+from refundry.policy import DEFAULT_POLICY, POSITIVE_CLASSES, Policy
 from refundry.session import concurrently
 from refundry.sources.outputs import PRIVATE, PUBLIC, Outputs
-from refundry.sources.scratch import materialise
+from refundry.sources.scratch import materialise, new_folder
 
 # Desk slang that the rules do not know, for the classifier that is tried against them by default.
 _TRIAL_GLOSSARY = (("swap", "replacement"), ("cncl", "cancel"))
@@ -103,6 +106,26 @@ def stored_run_verification(
     return write_report(outputs, PUBLIC, "run_verification", verdicts, policy)
 
 
+def stored_run_explorer(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_dir: str | None = None,
+    selection: RefundFilter = OPENING_VIEW,
+    classes: Sequence[str] = POSITIVE_CLASSES,
+    evidence_sources: Sequence[str] = (),
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Total the chosen refunds and cases of the audit in ``run_dir``, and show what each other filter value gives.
+
+    Only that folder is read. Without ``run_dir``, an audit is first stored in a new scratch folder.
+    """
+    if run_dir is None:
+        run_dir = new_folder(spark, "outputs")
+        refund_audit_run(spark, data_dir, out_dir=run_dir, policy=policy)
+    return RunExplorer(spark, run_dir).totals(selection, classes, evidence_sources)
+
+
 def board_pack(
     spark: SparkSession,
     data_dir: str,

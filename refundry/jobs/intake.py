@@ -1,4 +1,4 @@
-"""CSV deliveries: loading them, vetting them, and handing the export on as CSV.
+"""CSV deliveries: loading, vetting and auditing them, and handing the export on as CSV.
 
 Deliveries come from the ``landed_files`` table or, with ``landing_dir``, from a folder with one numbered
 subfolder per drop. Landed files are never changed.
@@ -6,16 +6,29 @@ subfolder per drop. Landed files are never changed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from refundry.audit import Audit
+from refundry.desk import Desk
 from refundry.operators.frames import derive, spread
-from refundry.plans import deliveries
+from refundry.plans import deliveries, delivery_audits
+from refundry.plans.classification import TextClassifier
+from refundry.plans.summary import Scope
+from refundry.policy import DEFAULT_POLICY, Policy
+from refundry.session import concurrently
 from refundry.sources.csv_files import read_text_columns
 from refundry.sources.deliveries import Deliveries
-from refundry.sources.outputs import PROCESSED, Outputs
+from refundry.sources.outputs import PRIVATE, PROCESSED, Outputs, StoredOutputs
 from refundry.sources.schemas import DELIVERY_FILES
+from refundry.sources.scratch import materialise
 from refundry.sources.tables import Tables
 
+_AUDIT_RESULTS = ("canonical_tickets", "dropped_duplicates", "quarterly_bridge", "exception_register", "quality_checks")
+DELIVERY_RESULTS = ("figures", "quarantine", *_AUDIT_RESULTS)
+
 
 def _file_checksums(tables: Tables, landing_dir: str | None) -> DataFrame:
     landed = Deliveries(tables, landing_dir)
@@ -28,13 +41,14 @@ def csv_ticket_ingest(
     """Load every delivered ticket file into one raw table, keeping values as text and the file order."""
     tables = Tables(spark, data_dir)
     outputs = Outputs(tables, out_dir, other_input=landing_dir)
-    ticket_files = Deliveries(tables, landing_dir).texts(DELIVERY_FILES["ticket_export"])
+    ticket_files = Deliveries(tables, landing_dir).texts("ticket_export")
     return outputs.table(PROCESSED, "raw_tickets", deliveries.ticket_records(ticket_files))
 
 
 def csv_drop_validation(spark: SparkSession, data_dir: str, *, landing_dir: str | None = None) -> DataFrame:
     """Decide per delivery whether a run may start: all files there, keys unique, dates and tiers readable."""
-    return deliveries.validate_drops(Deliveries(Tables(spark, data_dir), landing_dir).texts())
+    landed = Deliveries(Tables(spark, data_dir), landing_dir)
+    return deliveries.validate_drops(landed.sizes(), deliveries.delivered_records(landed.texts(*DELIVERY_FILES)))
 
 
 def checksum_audit(spark: SparkSession, data_dir: str, *, landing_dir: str | None = None) -> DataFrame:
@@ -47,6 +61,46 @@ def checksum_findings(spark: SparkSession, data_dir: str, *, landing_dir: str |
     return deliveries.checksum_findings(_file_checksums(Tables(spark, data_dir), landing_dir))
 
 
+def delivery_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str | None = None,
+    drop_ids: Sequence[int] = (),
+    out_dir: str | None = None,
+    classifier: TextClassifier | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Give every landed delivery a checked audit of its own, and quarantine the altered and the invalid ones.
+
+    Returns each drop's status and figures. Records that lack a required value are set aside and counted. All
+    results of a drop are stored in one folder, which a rerun of that drop replaces; ``delivery_results`` reads them.
+    """
+    desk = Desk(spark, data_dir, policy, classifier)
+    outputs, landed = Outputs(desk.tables, out_dir, landing_dir), Deliveries(desk.tables, landing_dir, drop_ids)
+    records = deliveries.delivered_records(landed.texts(*DELIVERY_FILES), deliveries.FILE_COLUMNS)
+    checksums = deliveries.file_checksums(landed.digests(), landed.manifest())
+    readings = {"records": partial(materialise, records, ["file_name"]), "checksums": partial(materialise, checksums)}
+    records, checksums = concurrently(spark, readings).values()
+    validated = deliveries.validate_drops(landed.sizes(), records)
+    drops = materialise(delivery_audits.admission(validated, deliveries.drop_checksums(checksums)))
+
+    admitted = delivery_audits.admitted_records(records, drops)
+    scope = Scope(drops.where(delivery_audits.AUDITED).select("drop_id"))
+    audit = Audit(desk.over(delivery_audits.source_tables(admitted), scope))
+    audit.adopt(**audit.compute("quarterly_bridge", "quality_checks"))
+    results = {name: delivery_audits.with_own_ids(audit[name]) for name in _AUDIT_RESULTS}
+    results["quarantine"] = delivery_audits.quarantine(drops, deliveries.checksum_findings(checksums), admitted)
+    results["figures"] = materialise(delivery_audits.figures(drops, results))
+    outputs.table(PRIVATE, "delivery_audits", delivery_audits.bundle(results), ["drop_id"], keep_others=True)
+    return results["figures"]
+
+
+def delivery_results(spark: SparkSession, data_dir: str, *, result: str = "figures") -> DataFrame:
+    """One result of all drops that ``delivery_audit`` has stored in the output folder ``data_dir``."""
+    return delivery_audits.unbundle(StoredOutputs(spark, data_dir).read(PRIVATE, "delivery_audits"), result)
+
+
 def csv_export_reload(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write the whole export as CSV files and load them again like any delivery, free text undamaged."""
     tables = Tables(spark, data_dir)

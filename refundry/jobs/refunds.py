@@ -1,4 +1,7 @@
-"""Refunds by period, reason and product, and a filterable list of them."""
+"""Refunds by period, reason and product, and a filterable list of them.
+
+With ``run_dir``, the list and its totals come from a stored audit, and the input tables are not needed.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.desk import Desk
-from refundry.plans import lookups, refunds
+from refundry.explorer import RunExplorer
+from refundry.plans import exploring, lookups, refunds
 from refundry.plans.presentation import in_reading_order
 from refundry.plans.refunds import RefundFilter
 from refundry.policy import DEFAULT_POLICY, Policy
@@ -64,57 +68,53 @@ def volume_rate_trend(spark: SparkSession, data_dir: str, *, policy: Policy = DE
     return in_reading_order("volume_rate_trend", report)
 
 
-def _with_facets(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
-    return Desk(spark, data_dir, policy).refunds("order_id", "order", "agent")
+def _browsed(desk: Desk, run_dir: str | None, *also: lookups.Lookup) -> DataFrame:
+    if run_dir:
+        return RunExplorer(desk.tables.spark, run_dir).all_refunds
+    return desk.refunds("order_id", "order", "agent", *also)
 
 
 def refund_explorer(
-    spark: SparkSession, data_dir: str, *, selection: RefundFilter = OPENING_VIEW, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_dir: str | None = None,
+    selection: RefundFilter = OPENING_VIEW,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """List the refunds that pass filters on month, reason, team, tier, agent, source and order channel."""
-    chosen = selection.apply(Desk(spark, data_dir, policy).refunds("order_id", "order", "agent", "product"))
-    return chosen.selectExpr(
-        "ticket_id",
-        "created_at",
-        "refund_amount_norm",
-        "refund_amount_raw",
-        "refund_reason_code",
-        "replacement_issued",
-        "agent_name",
-        "agent_team",
-        "agent_tier",
-        "product_name",
-        "order_channel",
-        "source_system",
-        "agent_notes",
-    )
+    chosen = selection.apply(_browsed(Desk(spark, data_dir, policy), run_dir, "product"))
+    return chosen.select(*exploring.REFUND_LISTING)
 
 
 def refund_selection_totals(
-    spark: SparkSession, data_dir: str, *, selection: RefundFilter = OPENING_VIEW, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_dir: str | None = None,
+    selection: RefundFilter = OPENING_VIEW,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The count, total and mean of the refunds that ``refund_explorer`` lists."""
-    return refunds.totals(selection.apply(_with_facets(spark, data_dir, policy)))
+    return refunds.totals(selection.apply(_browsed(Desk(spark, data_dir, policy), run_dir)))
 
 
 def refund_selection_by_month(
-    spark: SparkSession, data_dir: str, *, selection: RefundFilter = OPENING_VIEW, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_dir: str | None = None,
+    selection: RefundFilter = OPENING_VIEW,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The refunds that ``refund_explorer`` lists, totalled by month and reason."""
-    return refunds.totals(selection.apply(_with_facets(spark, data_dir, policy)), ["month", "refund_reason_code"])
+    chosen = selection.apply(_browsed(Desk(spark, data_dir, policy), run_dir))
+    return refunds.totals(chosen, ["month", "refund_reason_code"])
 
 
-def facet_values(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def facet_values(
+    spark: SparkSession, data_dir: str, *, run_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The values that each filter of ``refund_explorer`` can take, in display order."""
-    report = refunds.facets(_with_facets(spark, data_dir, policy))
+    report = refunds.facets(_browsed(Desk(spark, data_dir, policy), run_dir))
     return in_reading_order("facet_values", report)
-
-
-def approx_refund_quantiles(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Estimated typical and extreme refund amounts by reason and quarter, in one pass."""
-    return refunds.approximate_quantiles(Desk(spark, data_dir, policy).refunds())
-
-
-def approx_refunded_customers(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Estimated numbers of different customers and orders refunded per month, per quarter and overall."""
-    return refunds.approximate_reach(Desk(spark, data_dir, policy).refunds("order_id"))

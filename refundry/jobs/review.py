@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refundry.desk import Desk
 from refundry.jobs.reports import write_report
-from refundry.plans import exceptions, privacy, reviews, samples
+from refundry.plans import exceptions, privacy, reviews, samples, signoff
 from refundry.policy import DEFAULT_POLICY, Policy
 from refundry.sources import files, sheet_files
 from refundry.sources.outputs import PRIVATE, PUBLIC, Outputs
@@ -157,6 +157,37 @@ def review_disagreements(
     return write_report(outputs, PRIVATE, "review_disagreements", reviews.disagreements(_sheets(tables, sheets_dir)))
 
 
+def _signed_cases(desk: Desk, sheets_dir: str | None) -> DataFrame:
+    graded = desk.graded("refund_amount_norm", "unit_cost_inr")
+    return signoff.cases(graded, _sheets(desk.tables, sheets_dir), desk.policy)
+
+
+def exception_signoff(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sheets_dir: str | None = None,
+    out_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Write which cases people upheld, cleared, left unresolved or have yet to see, and which the rules missed.
+
+    The totals by class and sign-off are written beside them. The sheets and the register stay as they are.
+    """
+    desk = Desk(spark, data_dir, policy)
+    outputs = Outputs(desk.tables, out_dir, other_input=sheets_dir)
+    signed = materialise(_signed_cases(desk, sheets_dir))
+    write_report(outputs, PRIVATE, "exception_signoff_totals", signoff.totals(signed))
+    return write_report(outputs, PRIVATE, "exception_signoff", signed)
+
+
+def exception_signoff_totals(
+    spark: SparkSession, data_dir: str, *, sheets_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The cases, refund value and replacement cost of ``exception_signoff``, by class and sign-off."""
+    return signoff.totals(_signed_cases(Desk(spark, data_dir, policy), sheets_dir))
+
+
 def public_review_summary(
     spark: SparkSession, data_dir: str, *, sheets_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:

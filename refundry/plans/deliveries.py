@@ -6,6 +6,8 @@ tells the number of ``records_before`` it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType
 
@@ -14,58 +16,64 @@ from refundry.functions.sql import first_match, is_in, literal, tally
 from refundry.functions.text import split_words
 from refundry.operators.frames import derive, stack, summarise
 from refundry.sources.csv_text import read_records
-from refundry.sources.schemas import DELIVERY_FILES, LOOKUP_KEYS, SCHEMAS, TICKET_COLUMNS
+from refundry.sources.schemas import DELIVERY_FILES, LINE_NUMBERS, LOOKUP_KEYS, SCHEMAS, TICKET_COLUMNS
 
+_FIELDS = [(table, field) for table in DELIVERY_FILES for field in SCHEMAS[table]]
+_DATES = [(table, field.name) for table, field in _FIELDS if isinstance(field.dataType, DateType)]
+_NOT_DELIVERED = (*LINE_NUMBERS.values(), "exported_at")
 _REQUIRED_FILES = sorted(DELIVERY_FILES.values())
 _DIGITS_ONLY = r"\A[0-9]+\z"
 
+# The columns of all five kinds of file, and those of them that validation reads.
+FILE_COLUMNS = tuple(dict.fromkeys(field.name for _, field in _FIELDS if field.name not in _NOT_DELIVERED))
+VALIDATED_COLUMNS = (*LOOKUP_KEYS.values(), *(name for _, name in _DATES), "tier")
+
+PROBLEMS = ("malformed_records", "repeated_keys", "bad_dates", "bad_tiers")
 
-def _is_file_of(table: str) -> str:
+
+def is_file_of(table: str) -> str:
+    """True for the file that stands for a source table."""
     return f"file_name = {literal(DELIVERY_FILES[table])}"
 
 
 def ticket_records(files: DataFrame) -> DataFrame:
     """Every record of every delivered ticket file, as text, numbered in file order."""
-    ticket_files = files.where(_is_file_of("ticket_export")).select("drop_id", "records_before", "file_text")
+    ticket_files = files.where(is_file_of("ticket_export")).select("drop_id", "records_before", "file_text")
     return read_records(ticket_files, TICKET_COLUMNS)
 
 
-def validate_drops(files: DataFrame) -> DataFrame:
-    """Per drop: everything that would stop a run on it, and whether it is ``accepted``."""
-    problems = ("malformed_records", "repeated_keys", "bad_dates", "bad_tiers")
-    delivered = files.selectExpr("drop_id", "IF(file_text != '', file_name, NULL) AS delivered")
+def delivered_records(files: DataFrame, columns: Sequence[str] = VALIDATED_COLUMNS) -> DataFrame:
+    """The records of all five kinds of file, read in one pass, as text."""
+    return read_records(files.where(is_in("file_name", _REQUIRED_FILES)), columns)
+
+
+def validate_drops(sizes: DataFrame, records: DataFrame) -> DataFrame:
+    """Per drop: everything that would stop a run on it, and whether it is ``accepted``. ``sizes`` lists all files."""
+    delivered = sizes.selectExpr("drop_id", "IF(size > 0, file_name, NULL) AS delivered")
     absent = ", ".join(f"IF(bool_or(delivered <=> '{name}'), NULL, '{name}')" for name in _REQUIRED_FILES)
     drops = summarise(
-        stack(delivered, _problems_by_key(files)),
+        stack(delivered, _problems_by_key(records)),
         ["drop_id"],
         missing_files=f"concat_ws(',', {absent})",
-        **{name: tally(name) for name in ("ticket_records", *problems)},
+        **{name: tally(name) for name in ("ticket_records", *PROBLEMS)},
     )
-    return derive(drops, accepted=f"missing_files = '' AND {' + '.join(problems)} = 0")
-
-
-def _problems_by_key(files: DataFrame) -> DataFrame:
-    """Read all five kinds of file in one pass, holding each to the keys and types that its schema declares."""
-    dates = [
-        (table, field.name)
-        for table in DELIVERY_FILES
-        for field in SCHEMAS[table]
-        if isinstance(field.dataType, DateType)
-    ]
-    columns = [*LOOKUP_KEYS.values(), *(name for _, name in dates), "tier"]
-    records = read_records(files.where(is_in("file_name", _REQUIRED_FILES)), columns)
-    key = first_match((_is_file_of(table), column) for table, column in LOOKUP_KEYS.items())
+    return derive(drops, accepted=f"missing_files = '' AND {' + '.join(PROBLEMS)} = 0")
+
+
+def _problems_by_key(records: DataFrame) -> DataFrame:
+    """Hold each kind of file to the keys and types that its schema declares."""
+    key = first_match((is_file_of(table), column) for table, column in LOOKUP_KEYS.items())
     return summarise(
         records,
         ["drop_id", "file_name", f"{key} AS key"],
-        ticket_records=f"count_if({_is_file_of('ticket_export')} AND NOT malformed)",
+        ticket_records=f"count_if({is_file_of('ticket_export')} AND NOT malformed)",
         malformed_records="count_if(malformed)",
         repeated_keys=f"IF(count({key}) > 1, 1L, 0L)",
         bad_dates=" + ".join(
-            f"count_if({_is_file_of(table)} AND {name} IS NOT NULL AND {parse_date(name)} IS NULL)"
-            for table, name in dates
+            f"count_if({is_file_of(table)} AND {name} IS NOT NULL AND {parse_date(name)} IS NULL)"
+            for table, name in _DATES
         ),
-        bad_tiers=f"""count_if({_is_file_of('agent_roster')} AND NOT malformed
+        bad_tiers=f"""count_if({is_file_of('agent_roster')} AND NOT malformed
                                AND (tier RLIKE {literal(_DIGITS_ONLY)}) IS NOT TRUE)""",
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from refundry.functions.sql import recode
 from refundry.operators.frames import sort_by
 from refundry.plans.reconciliation import STEP_NOTES
-from refundry.policy import FLAGGED_CLASSES
+from refundry.policy import FLAGGED_CLASSES, REVIEW_CLASSES
 
 
 def _as_listed(column: str, values: Iterable[str]) -> str:
@@ -18,6 +18,7 @@ def _as_listed(column: str, values: Iterable[str]) -> str:
 
 _PERIODS = ("grain", "period")
 _QUARTERS_THEN_TOTAL = ("quarter = 'TOTAL'", "quarter")
+_CLASS_AND_SIGNOFF = (_as_listed("exception_class", REVIEW_CLASSES), "signoff")
 _AGENTS = ("team", "agent_id", "tier", "site")
 
 _READING_ORDER = {
@@ -42,6 +43,8 @@ _READING_ORDER = {
         "created_at",
         "ticket_id",
     ),
+    "exception_signoff": (*_CLASS_AND_SIGNOFF, "ticket_id"),
+    "exception_signoff_totals": _CLASS_AND_SIGNOFF,
     "monthly_leakage": ("month", "agent_team"),
     "target_sensitivity": ("basis", "-residual_rate"),
     "catchall_review_table": ("section", "metric"),

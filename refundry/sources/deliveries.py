@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from refundry.functions.sql import is_in
 from refundry.operators.frames import derive, spread
 from refundry.sources.landing import digest_landed, list_landed, read_landed
+from refundry.sources.schemas import DELIVERY_FILES
 from refundry.sources.tables import Tables
 
 
@@ -20,13 +21,19 @@ class Deliveries:
         self._chosen = is_in("drop_id", drop_ids) if drop_ids else "true"
         self._listed = list_landed(tables.spark, landing_dir, drop_ids) if landing_dir else None
 
-    def texts(self, *names: str) -> DataFrame:
-        """``drop_id``, ``file_name``, ``records_before`` and ``file_text`` of the named files, or of all."""
-        wanted = is_in("file_name", names) if names else "true"
+    def texts(self, *tables: str) -> DataFrame:
+        """``drop_id``, ``file_name``, ``records_before`` and ``file_text`` of the files of some source tables."""
+        wanted = is_in("file_name", [DELIVERY_FILES[table] for table in tables])
         if self._listed is not None:
             return read_landed(self._listed.where(wanted))
         return derive(spread(self._tables["landed_files"].where(self._chosen).where(wanted)), records_before="0L")
 
+    def sizes(self) -> DataFrame:
+        """``drop_id``, ``file_name`` and the ``size`` in bytes of every file."""
+        if self._listed is not None:
+            return self._listed
+        return derive(self._tables["landed_files"].where(self._chosen), size="octet_length(file_text)")
+
     def digests(self) -> DataFrame:
         """``drop_id``, ``file_name`` and the SHA-256 ``digest`` of every file."""
         if self._listed is not None:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from refundry.functions.sql import is_in, literal
 from refundry.operators.frames import derive, summarise
 from refundry.session import ship_with_tasks
-from refundry.sources.schemas import DELIVERY_FILES
 from refundry.sources.scratch import materialise
 from refundry.sources.split_csv import RANGE_BYTES, read_in_parts
 from refundry.sources.task_files import deal_by_bytes, files_below, list_entries, open_file, with_task_column
@@ -54,11 +53,9 @@ def list_landed(spark: SparkSession, folder: str, drop_ids: Sequence[int] = ())
 def read_landed(listed: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """``drop_id``, ``file_name``, ``records_before`` and ``file_text`` of listed files, which are only read.
 
-    A file of any size comes in parts of whole records, each under the file's header. Files that are no part of a
-    delivery come without their text.
+    A file of any size comes in parts of whole records, each under the file's header.
     """
-    wanted = derive(listed, size=f"IF({is_in('file_name', DELIVERY_FILES.values())}, size, 0L)")
-    return read_in_parts(wanted, range_bytes).drop("path", "size")
+    return read_in_parts(listed, range_bytes).drop("path", "size")
 
 
 def digest_landed(listed: DataFrame) -> DataFrame:

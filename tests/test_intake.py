@@ -145,11 +145,13 @@ def test_deliveries_without_a_number_of_their_own_are_all_named(spark, tables, t
 
 
 def test_files_read_in_parts_give_the_same_results_as_whole_ones(spark, tables, tmp_path):
-    parts = materialise(read_landed(list_landed(spark, land(tmp_path, AWKWARD_FILES)), range_bytes=7))
+    listed = list_landed(spark, land(tmp_path, AWKWARD_FILES))
+    parts = materialise(read_landed(listed, range_bytes=7))
     whole = tables(landed_files=AWKWARD_FILES)
     assert parts.count() > 2 * len(AWKWARD_FILES)
     assert_same_rows(deliveries.ticket_records(parts).collect(), intake.csv_ticket_ingest(spark, whole).collect())
-    assert_same_rows(deliveries.validate_drops(parts).collect(), intake.csv_drop_validation(spark, whole).collect())
+    verdicts = deliveries.validate_drops(listed, deliveries.delivered_records(parts))
+    assert_same_rows(verdicts.collect(), intake.csv_drop_validation(spark, whole).collect())
 
 
 def test_checksums_of_a_landing_folder_cover_every_byte(spark, tables, tmp_path):

@@ -49,7 +49,7 @@ def task_loads(frame):
 def large_drop(tmp_path_factory):
     """A landing folder whose only delivery has one ticket file of several ranges, and that file's rows."""
     rng, folder = random.Random(5), tmp_path_factory.mktemp("landing")
-    rows = [(f"T{n}", "helpdesk", "note " + "".join(rng.choices(MISLEADING, k=100))) for n in range(30_000)]
+    rows = [(f"T{n}", "helpdesk", "note " + "".join(rng.choices(MISLEADING, k=100))) for n in range(32_000)]
     (folder / "drop-1").mkdir()
     text = as_csv([("ticket_id", "source_system", "agent_notes"), *rows])
     assert (folder / "drop-1/tickets.csv").write_bytes(text.encode()) > 4 * RANGE_BYTES
