@@ -64,10 +64,12 @@ def blanked(data: np.ndarray, bounds: np.ndarray, separators: bytes) -> pa.Array
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(spaced))
 
 
-def run_bounds(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts, followed by where the last one ends."""
+def run_bounds(values: np.ndarray, also: np.ndarray | None = None) -> np.ndarray:
+    """Where each run of equal values starts, followed by where the last one ends. Runs ``also`` end at given places."""
     changes = np.ones(len(values) + 1, bool)
     changes[1:-1] = values[1:] != values[:-1]
+    if also is not None:
+        changes[also] = True
     return np.flatnonzero(changes)
 
 

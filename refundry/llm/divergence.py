@@ -109,7 +109,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _chunk_counts(chunk: pa.RecordBatch) -> pa.RecordBatch:
     """The occurrences and documents of each term, per run of rows with one language and source."""
     terms, codes, sizes = split_words(blanked(*bytes_of(chunk["text"]), _ASCII_NON_LETTERS))
-    found, occurrences = np.unique_counts(codes * np.int64(len(chunk)) + np.repeat(np.arange(len(chunk)), sizes))
+    uses = codes * np.int64(len(chunk)) + np.repeat(np.arange(len(chunk)), sizes)
+    found, occurrences = np.unique(uses, return_counts=True)
     term, row = np.divmod(found, len(chunk))
     runs = np.union1d(*(run_bounds(chunk[name].dictionary_encode().indices.to_numpy()) for name in _GROUP))
     cells = run_bounds(term * len(chunk) + np.repeat(runs[:-1], np.diff(runs))[row])

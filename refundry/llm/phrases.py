@@ -13,8 +13,8 @@ fingerprints can be short, about four bytes each in the shuffle, and the counts
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, fields
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +26,16 @@ from refundry.llm.arrays import (
     blanked,
     bytes_of,
     chain_hashes,
-    chunks,
     hash_words,
     offsets,
     ranges,
     run_bounds,
     split_words,
 )
+from refundry.llm.blocks import BLOCK_BYTES, pack, rows_of, store_blocks, unpack, with_notes
 from refundry.llm.documents import TEXT
-from refundry.operators.frames import derive, summarise
-from refundry.sources.scratch import materialise
+from refundry.llm.tally import BUCKET_SIZE, PACKET, Tally
+from refundry.operators.frames import summarise
 
 # No phrase reaches across these.
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -43,12 +43,6 @@ _BREAKS = b".,;:!?\n\v\f\r"
 # The polynomial's base. It is odd, so it has an inverse modulo 2^64.
 _BASE = 0x9E3779B97F4A7C15
 
-# A count travels as one byte, whose greatest value stands for any that makes a phrase frequent.
-_PLENTY = 255
-
-_PACKET = "n_words INT, bucket INT, block BIGINT, first_slot INT, fingerprints BINARY, counts BINARY"
-_POINTERS = "block BIGINT, n_words INT, slots ARRAY<INT>"
-
 
 @dataclass(frozen=True)
 class PhraseSearch:
@@ -60,12 +54,12 @@ class PhraseSearch:
 
     max_words: int = 4
     min_count: int = 30
-    block_bytes: int = 2**24
-    bucket_size: int = 2**21
+    block_bytes: int = BLOCK_BYTES
+    bucket_size: int = BUCKET_SIZE
     fingerprint_bits: int = 32
 
     def __post_init__(self) -> None:
-        if min(getattr(self, field.name) for field in fields(self)) < 1 or self.fingerprint_bits > 32:
+        if min(astuple(self)) < 1 or self.fingerprint_bits > 32:
             raise ValueError("all settings must be positive, and fingerprint_bits at most 32")
 
 
@@ -76,24 +70,32 @@ def count_phrases(documents: DataFrame, search: PhraseSearch) -> tuple[DataFrame
     ``.,;:!?``. Overlapping occurrences all count. A null text is empty and a null language is ``und``. Texts count
     in full, and repeated rows as often as they occur. Other columns are ignored, and no rows give no rows.
     """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, search.block_bytes):
-            block = _Block.of(chunk)
-            if len(block.codes):
-                yield pa.record_batch({"content": [block.pack()], "sizes": [block.language_sizes()]})
-
     texts = documents.selectExpr("coalesce(CAST(lang AS STRING), 'und') AS lang", f"{TEXT} AS text")
-    encoded = texts.mapInArrow(encode, "content BINARY, sizes ARRAY<STRUCT<lang: STRING, words: BIGINT>>")
-    blocks = materialise(derive(encoded, block="monotonically_increasing_id()"))
+    schema = "content BINARY, sizes ARRAY<STRUCT<lang: STRING, words: BIGINT>>"
+    blocks = store_blocks(texts, lambda chunk: _Block.of(chunk).as_row(), schema, search.block_bytes)
     languages = summarise(blocks.selectExpr("inline(sizes)"), ["lang"], words="sum(words)")
-    buckets = (summarise(languages, words="sum(words)").first().words or 0) // search.bucket_size + 1
-    counter, contents = _Counter(search, buckets), blocks.select("block", "content")
+    words = summarise(languages, words="coalesce(sum(words), 0)").first().words
+    tally = Tally(search.min_count, words, search.bucket_size, search.fingerprint_bits)
+
+    def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, content in rows_of(batches, "block", "content"):
+            for n_words, _, hashes in _Block.read(content).hashes(search.max_words):
+                distinct, counts = np.unique(tally.fingerprints(hashes), return_counts=True)
+                yield tally.packets(number.as_py(), distinct, counts, kind=n_words)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content, notes in rows_of(batches, "content", "notes"):
+            block, (kinds, slot_lists) = _Block.read(content), notes.values.flatten()
+            for n_words, starts, hashes in block.hashes(search.max_words):
+                slots = slot_lists.filter(pc.equal(kinds, n_words)).flatten().to_numpy()
+                fingerprints = tally.fingerprints(hashes)
+                order = np.argsort(fingerprints)
+                runs = run_bounds(fingerprints[order])
+                sizes = runs[slots + 1] - runs[slots]
+                yield block.verified(n_words, starts[order[ranges(runs[slots], sizes)]], sizes)
 
-    packets = contents.mapInArrow(counter.post, _PACKET)
-    pointers = packets.groupBy("n_words", "bucket").applyInArrow(_pointing_out(search), _POINTERS)
-    wanted = summarise(pointers, ["block"], pointers="collect_list(struct(n_words, slots))")
-    spelt = contents.join(wanted, "block").mapInArrow(counter.spell, "lang STRING, phrase STRING, occurrences BIGINT")
+    pointers = tally.frequent(blocks.select("block", "content").mapInArrow(announce, PACKET)).drop("homes")
+    spelt = with_notes(blocks, pointers).mapInArrow(spell, "lang STRING, phrase STRING, occurrences BIGINT")
     phrases = summarise(spelt, ["lang", "phrase"], occurrences="sum(occurrences)")
     return phrases.where(f"occurrences >= {search.min_count}"), languages
 
@@ -112,7 +114,9 @@ class _Block:
         data, bounds = bytes_of(chunk["text"])
         is_break = np.zeros(256, bool)
         is_break[list(_BREAKS)] = True
-        cuts = np.union1d(bounds, np.flatnonzero(is_break[data]))
+        is_cut = np.append(is_break[data], True)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
         words, codes, pieces = split_words(blanked(data, cuts, _BREAKS))
         langs = chunk["lang"].dictionary_encode()
         spoken = langs.indices.to_numpy()[np.searchsorted(bounds, cuts[:-1], "right") - 1]
@@ -121,24 +125,17 @@ class _Block:
         vocabulary = (langs.dictionary.take(lang), words.cast(pa.string()).take(word))
         return cls(*vocabulary, entries.indices.to_numpy(), pieces[pieces > 0].astype(np.int32))
 
-    def pack(self) -> bytes:
-        parts = {name: as_lists(part, [len(part)]) for name, part in vars(self).items()}
-        row, sink = pa.record_batch(parts), pa.BufferOutputStream()
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        with pa.ipc.new_stream(sink, row.schema, options=options) as writer:
-            writer.write(row)
-        return sink.getvalue().to_pybytes()
-
     @classmethod
-    def unpack(cls, content: pa.BinaryScalar) -> _Block:
-        reader = pa.ipc.open_stream(content.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
-        langs, words, codes, pieces = (part.flatten() for part in reader.read_next_batch().columns)
+    def read(cls, content: pa.BinaryScalar) -> _Block:
+        langs, words, codes, pieces = unpack(content)
         return cls(langs, words, codes.to_numpy(), pieces.to_numpy())
 
-    def language_sizes(self) -> list[dict]:
+    def as_row(self) -> dict[str, pa.Array]:
+        """The packed block, and its number of words in each language."""
         uses = pa.table({"lang": self.langs, "words": np.bincount(self.codes)})
         sums = uses.group_by("lang", use_threads=False).aggregate([("words", "sum")])
-        return sums.rename_columns({"words_sum": "words"}).to_pylist()
+        sizes = pa.StructArray.from_arrays([column.combine_chunks() for column in sums.columns], ["lang", "words"])
+        return {"content": pack(*vars(self).values()), "sizes": as_lists(sizes, [len(sizes)])}
 
     def hashes(self, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each number of words: where such n-grams start, and their 64-bit hashes."""
@@ -166,102 +163,3 @@ class _Block:
 
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
-
-
-@dataclass(frozen=True)
-class _Counter:
-    """The two visits to each block. Both put its fingerprints in the same slots."""
-
-    search: PhraseSearch
-    buckets: int
-
-    def post(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One packet per block, number of words and range of fingerprints that occurs there."""
-        bits = np.uint64(self.search.fingerprint_bits)
-        for number, content in _rows(batches, "block", "content"):
-            for n_words, _, hashes in _Block.unpack(content).hashes(self.search.max_words):
-                ordered = np.sort(self._fingerprints(hashes))
-                runs = run_bounds(ordered)
-                buckets, rests = np.divmod(ordered[runs[:-1]], np.uint64(1) << bits)
-                packets = run_bounds(buckets)
-                yield pa.record_batch(
-                    {
-                        "n_words": np.full(len(packets) - 1, n_words, np.int32),
-                        "bucket": buckets[packets[:-1]].astype(np.int32),
-                        "block": np.full(len(packets) - 1, number.as_py()),
-                        "first_slot": packets[:-1].astype(np.int32),
-                        "fingerprints": _as_binaries(rests.astype("<u4"), packets),
-                        "counts": _as_binaries(np.minimum(np.diff(runs), _PLENTY).astype(np.uint8), packets),
-                    }
-                )
-
-    def spell(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The phrases behind each block's pointers, with their occurrences in the block."""
-        for content, pointers in _rows(batches, "content", "pointers"):
-            block, (lengths, slot_lists) = _Block.unpack(content), pointers.values.flatten()
-            for n_words, starts, hashes in block.hashes(self.search.max_words):
-                slots = slot_lists.filter(pc.equal(lengths, n_words)).flatten().to_numpy()
-                fingerprints = self._fingerprints(hashes)
-                order = np.argsort(fingerprints)
-                runs = run_bounds(fingerprints[order])
-                sizes = runs[slots + 1] - runs[slots]
-                yield block.verified(n_words, starts[order[ranges(runs[slots], sizes)]], sizes)
-
-    def _fingerprints(self, hashes: np.ndarray) -> np.ndarray:
-        """A bucket's number followed by ``fingerprint_bits``. A polynomial's high bits are its best, so they go low."""
-        return hashes.byteswap() % np.uint64(self.buckets << self.search.fingerprint_bits)
-
-
-def _rows(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple[pa.Scalar, ...]]:
-    for batch in batches:
-        yield from zip(*(batch[name] for name in columns), strict=True)
-
-
-def _as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-class _Tally:
-    """Adds up one range of fingerprints. A pointer is held only until its fingerprint is known to be frequent.
-
-    So fewer than ``min_count`` pointers per fingerprint wait, even if every block of the corpus has it.
-    """
-
-    def __init__(self, min_count: int) -> None:
-        self._enough = min_count
-        self._frequent = np.empty(0, np.uint32)
-        self._held: list[tuple[np.ndarray, ...]] = []
-        self.unsettled = 0
-
-    def add(self, packets: pa.RecordBatch) -> None:
-        counts, bounds = bytes_of(packets["counts"])
-        sizes = np.diff(bounds)
-        pointers = np.repeat(packets["block"].to_numpy(), sizes), ranges(packets["first_slot"].to_numpy(), sizes)
-        self._held.append((bytes_of(packets["fingerprints"])[0].view("<u4"), counts, *pointers))
-        self.unsettled += len(counts)
-
-    def settle(self, n_words: int) -> pa.RecordBatch:
-        """Give up the pointers of all fingerprints that are frequent by now."""
-        fingerprints, counts, blocks, slots = map(np.concatenate, zip(*self._held, strict=True))
-        distinct, same = np.unique_inverse(fingerprints)
-        totals = np.bincount(same, np.where(counts == _PLENTY, np.int64(self._enough), counts))
-        self._frequent = np.union1d(self._frequent, distinct[totals >= self._enough])
-        done = pc.is_in(distinct, pa.array(self._frequent)).to_numpy(zero_copy_only=False)[same]
-        self._held, self.unsettled = [tuple(part[~done] for part in (fingerprints, counts, blocks, slots))], 0
-        runs = run_bounds(blocks[done])
-        lists = as_lists(slots[done].astype(np.int32), np.diff(runs))
-        lengths = np.full(len(lists), n_words, np.int32)
-        return pa.record_batch({"block": blocks[done][runs[:-1]], "n_words": lengths, "slots": lists})
-
-
-def _pointing_out(search: PhraseSearch):
-    def point_out(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = _Tally(search.min_count)
-        for packets in batches:
-            if tally.unsettled > 2 * search.bucket_size:
-                yield tally.settle(key[0].as_py())
-            tally.add(packets)
-        yield tally.settle(key[0].as_py())
-
-    return point_out
