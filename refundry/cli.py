@@ -53,6 +53,7 @@ _OPTIONS = {
     "reported_at": {"type": datetime.fromisoformat, "help": "moment at which the figures were reported"},
     "changed_on": {"type": date.fromisoformat, "help": "first day of the new refund policy"},
     "test_from": {"type": datetime.fromisoformat, "help": "refunds from this moment on are kept out of training"},
+    "buckets": {"type": int, "help": "hash buckets for the terms of each topic"},
     "min_notes": {"type": int, "help": "notes that a wording needs to count as recurring"},
     "strict": {"action": "store_true", "help": "fail when an order, customer or product key repeats"},
     "force": {"action": "store_true", "help": "replace existing review sheets"},

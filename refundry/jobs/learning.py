@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.desk import Desk
-from refundry.operators.text_model import TextModel
+from refundry.operators.text_model import BUCKETS, TextModel
 from refundry.plans import learning, rule_gaps
 from refundry.plans.classification import TEXT_COLUMNS
 from refundry.plans.presentation import in_reading_order
@@ -27,7 +27,12 @@ def _stored(model: TextModel, outputs: Outputs, name: str) -> TextModel:
 
 
 def learned_topics(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    buckets: int = BUCKETS,
+    out_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Train a topic classifier on the development sample's labels and apply it to every refund."""
     desk = Desk(spark, data_dir, policy)
@@ -35,7 +40,7 @@ def learned_topics(
     labels = learning.topic_labels(samples, "dev")
     texts = desk.refunds().selectExpr("ticket_id", *TEXT_COLUMNS)
     refunds = materialise(learning.split_by_labels(texts, labels, samples))
-    model = _stored(learning.train_topics(refunds, labels), outputs, "topic_model")
+    model = _stored(learning.train_topics(refunds, labels, buckets), outputs, "topic_model")
     answers = learning.predict_topics(refunds, model).selectExpr("ticket_id", "split", "learned_topic", "confidence")
     predictions = outputs.table(PROCESSED, "learned_topics", answers)
     outputs.report(PUBLIC, "topic_model_accuracy", learning.topic_accuracy(predictions, samples))

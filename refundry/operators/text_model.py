@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,10 +16,10 @@ from refundry.operators.frames import derive, summarise
 from refundry.sources import files
 from refundry.sources.scratch import materialise
 
-# A model holds one weight per label and hash bucket, however much text it has seen. It goes to every task, so
-# very many labels share a fixed number of weights.
-_BUCKETS = 2**15
-_WEIGHTS = 2**22
+BUCKETS = 2**15
+
+# A model holds one weight per label and hash bucket, however much text it has seen, and goes to every task.
+_MAX_WEIGHTS = 2**27
 _MODEL_TYPES = {model.__name__: model for model in (NaiveBayesModel, LogisticRegressionModel)}
 
 
@@ -40,14 +39,20 @@ class TextModel:
     fitted: NaiveBayesModel | LogisticRegressionModel | None
 
     @classmethod
-    def train(cls, examples: DataFrame, estimator: NaiveBayes | LogisticRegression) -> TextModel:
-        """Learn the text ``label`` from the array ``terms``. Equal examples are merged into one with a weight."""
+    def train(
+        cls, examples: DataFrame, estimator: NaiveBayes | LogisticRegression, buckets: int = BUCKETS
+    ) -> TextModel:
+        """Learn the text ``label`` from the array ``terms``, which are hashed into ``buckets`` whatever the data.
+
+        Equal examples are merged into one with a weight. A model that would take more than a gigabyte is refused.
+        """
         weighted = materialise(summarise(examples, ["terms", "label"], weight="double(count(*))"))
-        labels = sorted(row.label for row in weighted.select("label").distinct().collect())
+        labels = sorted(row.label for row in weighted.select("label").distinct().take(_MAX_WEIGHTS // buckets + 1))
+        if len(labels) * buckets > _MAX_WEIGHTS:
+            raise ValueError(f"{len(labels)} or more labels are too many for {buckets} buckets; ask for fewer")
         if len(labels) < 2:
             return cls(labels, None)
         indexed = derive(weighted, label=f"double(array_position({_label_array(labels)}, label) - 1)")
-        buckets = min(_BUCKETS, math.ceil(_WEIGHTS / len(labels)))
         return cls(labels, estimator.copy().setWeightCol("weight").fit(_vectorise(indexed, buckets)))
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -17,7 +17,7 @@ from refundry.functions.stats import PRECISION_AND_RECALL, confusion_counts
 from refundry.functions.text import clean_entry
 from refundry.operators.frames import derive, stack, summarise
 from refundry.operators.joins import lookup
-from refundry.operators.text_model import TextModel
+from refundry.operators.text_model import BUCKETS, TextModel
 from refundry.plans.classification import Rulebook
 from refundry.plans.reviews import reviewed_rows
 from refundry.policy import POSITIVE_CLASSES, Policy
@@ -73,9 +73,9 @@ def topic_labels(sample_labels: DataFrame, sample: str) -> DataFrame:
     return labelled.selectExpr("ticket_id", "reviewer_topic AS label")
 
 
-def train_topics(refunds: DataFrame, labels: DataFrame) -> TextModel:
+def train_topics(refunds: DataFrame, labels: DataFrame, buckets: int = BUCKETS) -> TextModel:
     """Learn topics from note and message. Naive Bayes needs one pass and copes well with few labels."""
-    return TextModel.train(_text_terms(_examples(labels, refunds)), NaiveBayes(smoothing=0.1))
+    return TextModel.train(_text_terms(_examples(labels, refunds)), NaiveBayes(smoothing=0.1), buckets)
 
 
 def predict_topics(tickets: DataFrame, model: TextModel) -> DataFrame:

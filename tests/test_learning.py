@@ -7,7 +7,7 @@ import pytest
 
 from refundry import Desk
 from refundry.jobs import learning, text
-from refundry.operators.text_model import TextModel
+from refundry.operators.text_model import BUCKETS, TextModel
 from refundry.plans.learning import LearnedClassifier
 from tests.rows import by_key, line, read_csv, read_table, rule, sheet_row
 
@@ -119,13 +119,15 @@ def test_every_spelling_of_a_wording_gets_its_cue(spark, tables):
     assert all(re.search(cues[spelling], f"so: {spelling}.") for spelling in spellings)
 
 
-def test_any_number_of_labels_can_be_learned(spark, tables):
+def test_a_thousand_labels_are_learned_with_as_many_buckets_as_two(spark, tables, tmp_path):
     words = ["".join(letters) for letters in itertools.product("bcdfghjklmn", repeat=3)][:1001]
     folder = tables(
         ticket_export=[line(word, "1", agent_notes=word) for word in words],
         sample_labels=[{"ticket_id": word, "sample_name": "dev", "reviewer_topic": word} for word in words],
     )
-    assert learning.learned_topics(spark, folder).where("learned_topic = ticket_id").count() > 950
+    predictions = learning.learned_topics(spark, folder, out_dir=str(tmp_path))
+    assert predictions.where("learned_topic = ticket_id").count() > 950
+    assert TextModel.load(spark, f"{tmp_path}/processed/topic_model").fitted.numFeatures == BUCKETS
 
 
 def test_a_slight_lean_does_not_turn_boilerplate_into_a_cue_however_many_notes_show_it(spark, tables):
