@@ -25,16 +25,20 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str, group: str =
     return ranges.join(shifts, ["_group", "_range"]).selectExpr(*frame.columns, f"CAST(_row + _shift AS INT) AS {name}")
 
 
+def sorted_pieces(frame: DataFrame, key: str, item: str) -> DataFrame:
+    """Each key's items as sorted arrays ``piece`` that follow one another by ``piece_no``. ``frame`` is read twice."""
+    ranged = frame.selectExpr(key, f"{item} AS _item").repartitionByRange(key, "_item")
+    numbered = derive(ranged, piece_no="spark_partition_id()")
+    return summarise(numbered, [key, "piece_no"], piece="sort_array(collect_list(_item))")
+
+
 def ordered_lists(frame: DataFrame, key: str, item: str, name: str) -> DataFrame:
-    """Per ``key``: the array ``name`` of its items in ascending order. ``frame`` is read twice.
+    """Per ``key``: the array ``name`` of its items in ascending order, put together from ``sorted_pieces``.
 
-    The rows are cut into ranges and each range sorts its own piece of a list. A list is then its pieces end to
-    end, so no task sorts a whole group, though the one that returns it has to hold it.
+    No task sorts a whole group, though the one that returns it has to hold it.
     """
-    ranged = frame.selectExpr(key, f"{item} AS _item").repartitionByRange(key, "_item")
-    numbered = derive(ranged, _range="spark_partition_id()")
-    pieces = summarise(numbered, [key, "_range"], _piece="sort_array(collect_list(_item))")
-    return summarise(pieces, [key], **{name: "flatten(sort_array(collect_list(struct(_range, _piece)))._piece)"})
+    end_to_end = "flatten(sort_array(collect_list(struct(piece_no, piece))).piece)"
+    return summarise(sorted_pieces(frame, key, item), [key], **{name: end_to_end})
 
 
 def lowest_two(frame: DataFrame, keys: Sequence[str], member: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from refundry.jobs import publishing, review
 from tests.awkward import awkward_tables
 from tests.comparison import StatedResults
-from tests.rows import by_key, line, read_csv, read_table, sheet_row
+from tests.rows import by_key, line, product, read_csv, read_table, sheet_row
 
 QUOTAS = {"confirmed": 10, "likely": 10, "ambiguous": 8, "not_confirmed": 12}
 
@@ -176,3 +176,32 @@ def test_no_summary_is_published_before_a_row_is_reviewed(spark, tables, tmp_pat
     assert [row["accuracy"] for row in read_csv(tmp_path / "public/review_summary")] == ["1.0"]
     review.public_review_summary(spark, untouched, out_dir=str(tmp_path))
     assert [row["accuracy"] for row in read_csv(tmp_path / "public/review_summary")] == ["1.0"]
+
+
+def test_verdicts_of_people_decide_where_each_case_stands(spark, tables, tmp_path):
+    flagged = ("upheld", "cleared", "disputed", "unsure", "only ai")
+    export = [line(name, "10", replacement_issued="Y", product_sku="S1") for name in flagged]
+    export += [line("missed", "7"), line("rightly passed", "1"), line("no refund")]
+    verdicts = [
+        *[("upheld", " Likely\t", "INDEPENDENT")] * 2,
+        *(("upheld", "confirmed", "author"), ("upheld", "no idea", "author"), ("cleared", "not_confirmed", "author")),
+        *(("disputed", "confirmed", "author"), ("disputed", "not_confirmed", "independent")),
+        *(("unsure", "ambiguous", "author"), ("only ai", "confirmed", "ai_assistant"), ("missed", "likely", "author")),
+        *(("rightly passed", "ambiguous", "author"), ("no refund", "likely", "author"), (None, "likely", "author")),
+    ]
+    labels = [
+        sheet_row("confirmed", label, sheet, ticket_id=ticket, reviewer_type=reviewer)
+        for sheet, (ticket, label, reviewer) in enumerate(verdicts)
+    ]
+    review.exception_signoff(spark, tables(ticket_export=export), out_dir=str(tmp_path))
+    folder = tables(ticket_export=export, products=[product("S1")], review_labels=labels)
+    assert [tuple(row) for row in review.exception_signoff(spark, folder, out_dir=str(tmp_path)).collect()] == [
+        ("cleared", "confirmed", 1, 0, 0, "cleared", 10, 740),
+        ("only ai", "confirmed", 0, 0, 0, "pending", 10, 740),
+        ("disputed", "confirmed", 2, 1, 1, "unresolved", 10, 740),
+        ("unsure", "confirmed", 1, 0, 0, "unresolved", 10, 740),
+        ("upheld", "confirmed", 3, 3, 2, "upheld", 10, 740),
+        ("missed", "not_confirmed", 1, 1, 0, "upheld", 7, None),
+    ]
+    totals = [list(row.values()) for row in read_csv(tmp_path / "private/exception_signoff_totals")]
+    assert len(totals) == 5 and totals[2] == ["confirmed", "unresolved", "2", "20.00", "1480.00"]

@@ -12,9 +12,9 @@ from refundry.operators.dictionary import candidate_phrases
 from refundry.operators.frames import summarise
 from refundry.operators.joins import latest_as_of, lookup
 from refundry.operators.membership import might_be_among
-from refundry.operators.ranking import lowest_two
+from refundry.operators.ranking import lowest_two, ordered_lists, sorted_pieces
 from refundry.operators.sampling import draw_quotas
-from refundry.plans import tickets
+from refundry.plans import lookups, tickets
 from refundry.sources.schemas import TICKET_COLUMNS
 from tests.effort import effort
 
@@ -183,3 +183,36 @@ def test_salting_a_hub_loses_none_of_its_links(spark, configured):
     with configured({"spark.sql.shuffle.partitions": "4"}):
         sizes = summarise(connected_components(edges), ["component"], size="count(*)")
         assert dict(sizes.groupBy("size").count().collect()) == {3000: 1, 2: 3000}
+
+
+def test_the_key_table_is_not_shuffled_again_to_find_the_dropped_lines(spark, small_tables):
+    desk = Desk(spark, small_tables)
+    plan = final_plan(tickets.copies(desk.export, desk.ticket_keys()))
+    (only,) = shuffles(plan)
+    assert "in_reimport_pair" not in only.schema().catalogString() and "Bucketed: true" in plan.toString()
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_an_order_that_is_hot_only_by_inference_is_salted(spark, configured):
+    lines = spark.range(ROWS, numPartitions=16).selectExpr(
+        "string(id) AS ticket_id",
+        "IF(id % 3 = 0, NULL, string(id)) AS order_id",
+        "IF(id % 3 = 0, 'regular', string(id)) AS customer_id",
+        "'S1' AS product_sku",
+        "date_add(DATE '2020-01-01', int(id % 2000)) AS created_at",
+    )
+    orders = lines.where("order_id IS NOT NULL OR ticket_id = '0'").selectExpr(
+        "ticket_id AS order_id", "customer_id", "product_sku AS sku", "created_at AS order_date"
+    )
+    demand = lookups.Demand(lines)
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        resolved = lookups.add_order_details(lookups.infer_orders(lines, orders, demand), orders, demand)
+        assert resolved.where("order_id = '0' AND order_date IS NOT NULL").count() == ROWS // 3
+        assert largest_output_share(resolved) < 0.1
+
+
+def test_a_long_list_is_merged_from_pieces_that_many_tasks_sort(skewed):
+    rows = skewed.where("k IS NOT NULL")
+    lists = ordered_lists(rows, "k", "-id", "items").where("size(items) > 1")
+    assert lists.collect() == [("hot", sorted(range(0, -ROWS, -3)))]
+    assert sorted_pieces(rows, "k", "-id").selectExpr("max(size(piece))").first()[0] < 0.05 * ROWS
