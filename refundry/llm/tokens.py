@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import itertools
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +17,8 @@ from refundry.llm.arrays import bytes_of, offsets, ranges
 # How GPT-2 and its relatives split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Merging takes quadratic time, so a longer run of one kind of character is merged in parts of this length.
-_LONGEST_RUN = 4096
+# A very long run of spaces overflows tiktoken's own splitter, so longer words are split by ``regex``, to the same ids.
+_LONG_WORD = 4096
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -34,6 +35,7 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.end_id = max(ranks.values()) + 1
         self.dtype = np.dtype("<u2" if self.end_id < 2**16 else "<u4")
+        self._ranks = ranks
         self._encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,12 +54,14 @@ class Encoder:
         lengths = np.diff(offsets(sizes[codes])[first_words + np.arange(len(bounds))])
         return ids[ranges(offsets(sizes)[codes], sizes[codes])], lengths
 
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={})
+
     def _encode_word(self, word: str) -> list[int]:
-        if len(word) <= _LONGEST_RUN:
+        if len(word) <= _LONG_WORD:
             return self._encoding.encode_ordinary(word)
-        runs = regex.findall(SPLIT_PATTERN, word)
-        parts = (run[start : start + _LONGEST_RUN] for run in runs for start in range(0, len(run), _LONGEST_RUN))
-        return [token for part in parts for token in self._encoding.encode_ordinary(part)]
+        return [token for piece in regex.findall(SPLIT_PATTERN, word) for token in self._unsplit.encode_ordinary(piece)]
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -10,9 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
+from refundry.llm import jobs
 from refundry.llm.packing import best_fit_decreasing, pack_documents, read_packed
 from refundry.llm.tokens import SPLIT_PATTERN, Encoder, read_ranks
 from tests.llm.corpus import prose, table, unordered
+from tests.rows import read_table
 
 TRICKY = [*"aé'1.s\n\t\x1c\x85\xa0\u2003\u2028\u3000中😀", " ", "  ", "'ll", "<|endoftext|>"]
 
@@ -35,6 +37,24 @@ def test_encoding_each_distinct_word_once_gives_the_ids_of_the_whole_text(encode
     assert (ids.tolist(), lengths.tolist()) == (list(itertools.chain(*expected)), list(map(len, expected)))
 
 
+@pytest.mark.parametrize("repeats", [400, 100_000])
+def test_a_very_long_run_gets_the_ids_of_the_tokenizer(encoder, plain, repeats):
+    text = f"{'information' * repeats}'s{''.join(TRICKY).replace(' ', '') * 300}"
+    assert encoder.encode(pa.array([text]))[0].tolist() == [*plain.encode_ordinary(text), encoder.end_id]
+
+
+def test_millions_of_spaces_are_merged_as_one_piece(encoder, plain):
+    text = " " * 2_000_000 + "end"
+    assert plain.decode(encoder.encode(pa.array([text]))[0][:-1].tolist()) == text
+
+
+def test_the_packed_sample_corpus_has_the_ids_of_every_document(spark, small_tables, plain, encoder):
+    texts = [row["text"] for row in read_table(small_tables, "documents")]
+    packed = (row.input_ids[: row.cu_seqlens[-1]] for row in jobs.packed_sequences(spark, small_tables).collect())
+    expected = ([*plain.encode_ordinary(text), encoder.end_id] for text in texts)
+    assert sorted(itertools.chain(*packed)) == sorted(itertools.chain(*expected))
+
+
 @given(data=st.data(), capacity=st.integers(1, 40))
 def test_each_segment_goes_to_the_fullest_row_that_has_room(data, capacity):
     lengths = np.array(data.draw(st.lists(st.integers(1, capacity), min_size=1)))
