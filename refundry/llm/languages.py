@@ -2,7 +2,8 @@
 
 Each language spells words by a byte n-gram model, and a text draws each of its words from one language.
 Expectation-maximisation estimates a text's proportions. Languages join its set one by one, as long as each
-raises the log-likelihood by more than a penalty.
+raises the log-likelihood by more than a penalty. A background that spells at random competes with them, and takes
+the words that no learned language explains.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from refundry.llm.arrays import as_lists, bytes_of, chunks, offsets, slices, split_words
 from refundry.llm.documents import TEXT
 from refundry.operators.frames import summarise
+from refundry.sources.scratch import materialised
 
 UNDETERMINED = "und"
 
@@ -29,48 +31,63 @@ _WORD_START, _WORD_END = "\x02", "\x03"
 _PRIOR_COUNT = 8
 # No single word can count against a language by more than this many nats.
 _MAX_WORD_EVIDENCE = 30
-_EM_TOLERANCE, _EM_STEPS = 1e-3, 100
+# The background's chance for each byte of a word and for its end: one among the letters of an alphabet.
+_BACKGROUND_CHANCE = 1 / 27
+_EM_TOLERANCE = 1e-3
+# A task passes its counts on when it holds those of this many languages.
+_HELD_LANGUAGES = 32
 _CHUNK_BYTES = 8 * 2**20
 _GUESS = "lang_pred STRING, score DOUBLE, languages ARRAY<STRUCT<lang: STRING, share: DOUBLE>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Hashed n-gram ``counts`` and the number of bytes seen, by language. Each takes 1 MB, whatever the corpus."""
+    """By language: the hash ``buckets`` of the n-grams seen and their ``counts``. The last bucket counts all bytes."""
 
     languages: tuple[str, ...]
-    counts: np.ndarray
-    totals: np.ndarray
+    buckets: tuple[np.ndarray, ...]
+    counts: tuple[np.ndarray, ...]
 
 
-def train_languages(labelled: DataFrame) -> LanguageModel:
+def train_languages(labelled: DataFrame, max_model_bytes: int = 2**28) -> LanguageModel:
     """Count the n-grams of every ``text`` whose ``lang`` is not null.
 
     Every row counts in full, repeats included. Texts without letters teach nothing, and no rows give a model
-    without languages.
+    without languages. A language takes 8 bytes per bucket that it uses, and at most 2 MB. The model goes to every
+    task, so one beyond ``max_model_bytes`` is refused before it is fetched.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[str, np.ndarray] = {}
+
+        def release(lang: str) -> pa.RecordBatch:
+            used = np.flatnonzero(table := tables.pop(lang))
+            return pa.record_batch({"lang": pa.repeat(lang, len(used)), "bucket": used, "count": table[used]})
+
         for chunk in chunks(batches):
             for lang in pc.unique(chunk["lang"]).to_pylist():
-                tables[lang] = tables.get(lang, 0) + _count_grams(chunk["text"].filter(pc.equal(chunk["lang"], lang)))
-        for lang, table in tables.items():
-            buckets = np.flatnonzero(table)
-            yield pa.record_batch({"lang": pa.repeat(lang, len(buckets)), "bucket": buckets, "count": table[buckets]})
+                tables[lang] = tables.pop(lang, 0) + _count_grams(chunk["text"].filter(pc.equal(chunk["lang"], lang)))
+                if len(tables) > _HELD_LANGUAGES:
+                    yield release(next(iter(tables)))
+        yield from map(release, list(tables))
 
     texts = labelled.where("lang IS NOT NULL").selectExpr("CAST(lang AS STRING) AS lang", f"{TEXT} AS text")
     partial = texts.mapInArrow(count, "lang STRING, bucket BIGINT, count BIGINT")
-    cells = summarise(partial, ["lang", "bucket"], count="sum(count)").toArrow()
-    languages = pc.unique(cells["lang"]).sort()
-    table = np.zeros((len(languages), 2**_BUCKET_BITS + 1), np.float32)
-    table[pc.index_in(cells["lang"], languages).to_numpy(), cells["bucket"].to_numpy()] = cells["count"].to_numpy()
-    return LanguageModel(tuple(languages.to_pylist()), table[:, :-1], table[:, -1])
+    with materialised(summarise(partial, ["lang", "int(bucket) AS bucket"], count="float(sum(count))")) as cells:
+        if (size := 8 * cells.count()) > max_model_bytes:
+            raise ValueError(f"the model would take {size} bytes; clean the lang column or raise max_model_bytes")
+        lists = summarise(cells, ["lang"], cells="collect_list(struct(bucket, count))")
+        model = lists.select("lang", "cells.bucket", "cells.count").toArrow().sort_by("lang")
+    arrays = (tuple(row.values.to_numpy() for row in model[name]) for name in ("bucket", "count"))
+    return LanguageModel(tuple(model["lang"].to_pylist()), *arrays)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, penalty: float = 10.0) -> DataFrame:
     """Per row: ``doc_id``, its ``languages`` with their shares of the text, the first as ``lang_pred`` and ``score``.
 
+    The shares fall short of 1 by what the background takes. So gibberish and unknown scripts score near 0, though
+    ``lang_pred`` is still the learned language that fits them best.
+
     A further language must gain ``penalty`` nats, plus half the logarithm of the number of words. Only the
     text is looked at, in full. One that is null or has no letter is ``und`` with score 0, as is every text if
     the model has no languages. Ties go to the first language by code point. Repeated rows and null ids each get
@@ -132,36 +149,42 @@ def _count_grams(texts: pa.Array) -> np.ndarray:
 
 
 def _likelihoods(words: pa.Array, model: LanguageModel) -> np.ndarray:
-    """The likelihood of each word (columns) in each language (rows), relative to the word's best language."""
+    """Each word's (columns) likelihood in each language and last the background, relative to its best language."""
     buckets, places, bounds = _grams(words)
     inside = [places >= back for back in range(_ORDER)]
-    logs = np.empty((len(model.languages), len(words)))
-    for row, (counts, total) in enumerate(zip(model.counts, model.totals, strict=True)):
-        chance, context = np.full(len(places), 1 / 256, np.float32), total
+    logs = np.empty((len(model.languages) + 1, len(words)))
+    logs[-1] = (np.diff(bounds) - 1) * np.log(_BACKGROUND_CHANCE)
+    for row, cells in enumerate(zip(model.buckets, model.counts, strict=True)):
+        counts = np.zeros(2**_BUCKET_BITS + 1, np.float32)
+        counts.put(*cells)
+        chance, context = np.full(len(places), 1 / 256, np.float32), counts[-1]
         for ends, fits in zip(buckets, inside, strict=True):
             seen = counts[ends]
             longer = (np.minimum(seen, context) + _PRIOR_COUNT * chance) / (context + _PRIOR_COUNT)
             chance, context = np.where(fits, longer, chance), np.roll(seen, 1)
         chance[bounds[:-1]] = 1
         logs[row] = np.add.reduceat(np.log(np.maximum(chance, np.finfo(np.float32).tiny)), bounds[:-1], dtype=float)
-    return np.exp(np.maximum(logs - logs.max(axis=0), -_MAX_WORD_EVIDENCE))
+    return np.exp(np.clip(logs - logs[:-1].max(axis=0), -_MAX_WORD_EVIDENCE, _MAX_WORD_EVIDENCE))
 
 
 def _infer(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.StructArray:
     words, codes, owners = _letter_words(texts)
     shares = np.zeros((len(texts), len(model.languages) + 1))
+    closest = np.zeros(len(texts), np.intp)
     if len(codes) and model.languages:
         worded, lengths = np.unique(owners, return_counts=True)
         likelihoods = np.take(_likelihoods(words, model), codes, axis=1)
         credit = _credit(likelihoods, lengths, _select(likelihoods, lengths, penalty))
         sizes = _per_text(credit * pc.binary_length(words).to_numpy()[codes], lengths)
-        shares[worded, 1:] = (sizes / sizes.sum(axis=0)).T
+        shares[worded, 1:] = (sizes / sizes.sum(axis=0))[:-1].T
+        closest[worded] = _per_text(np.log(likelihoods[:-1]), lengths).argmax(axis=0) + 1
     names = pa.array([UNDETERMINED, *model.languages])
     ranking = np.argsort(-shares, axis=1, kind="stable")
     ranked = np.take_along_axis(shares, ranking, axis=1)
     present = ranked > 0
     found = pa.StructArray.from_arrays([names.take(ranking[present]), ranked[present]], ["lang", "share"])
-    columns = [names.take(ranking[:, 0]), ranked[:, 0], as_lists(found, present.sum(axis=1))]
+    predicted = np.where(present[:, 0], ranking[:, 0], closest)
+    columns = [names.take(predicted), ranked[:, 0], as_lists(found, present.sum(axis=1))]
     return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "languages"])
 
 
@@ -187,16 +210,14 @@ def _select(likelihoods: np.ndarray, lengths: np.ndarray, penalty: float) -> np.
 
 
 def _fit(likelihoods: np.ndarray, lengths: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation-maximisation for all texts at once. Each stops by itself, so its neighbours do not affect it."""
+    """Expectation-maximisation for all texts at once. Each runs until it has settled, whatever the others do."""
     proportions = start / start.sum(axis=0)
     moving, words = np.arange(len(lengths)), likelihoods
-    for _ in range(_EM_STEPS):
+    while len(moving):
         counts = lengths[moving]
         updated = _per_text(_credit(words, counts, proportions[:, moving]), counts) / counts
         unsettled = np.abs(updated - proportions[:, moving]).max(axis=0) > _EM_TOLERANCE
         proportions[:, moving] = updated
-        if not unsettled.any():
-            break
         moving, words = moving[unsettled], np.compress(np.repeat(unsettled, counts), words, axis=1)
     return proportions, _log_likelihood(likelihoods, lengths, proportions)
 

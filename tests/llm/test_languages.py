@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from refundry.llm import languages
 from refundry.llm.languages import identify_languages, keep_identified, train_languages
 from tests.llm.corpus import own_columns, table, unordered
 from tests.rows import by_key
@@ -69,3 +71,33 @@ def test_either_table_may_be_empty(spark, model):
     assert by_key(identify_languages(documents, ignorant), "doc_id", "lang_pred") == {1: "und", 2: "und"}
     assert own_columns(keep_identified(documents, ignorant)) == [(1, "word")]
     assert identify_languages(table(spark, []), model).collect() == []
+
+
+def test_text_in_no_learned_language_scores_low_and_goes(spark, rng, model):
+    strange = ["ภาษาไทย เป็น ภาษาราชการ", "Ελληνικά γράμματα", "qzx jkw vvvb xkcdq wrtp zzq"]
+    mostly_known = (3, f"{speak(rng, 'aa', 60)} {strange[2]}")
+    documents = table(spark, [*enumerate(strange), mostly_known])
+    *unknown, known = sorted(identify_languages(documents, model).collect())
+    assert all(row.score < 0.1 and row.lang_pred in SYLLABLES for row in unknown) and 0.9 < known.score < 1
+    assert own_columns(keep_identified(documents, model)) == [mostly_known]
+
+
+def test_proportions_equal_those_of_a_plain_iteration_to_the_same_tolerance():
+    draw = np.random.default_rng(2)
+    lengths = draw.integers(1, 40, 30)
+    likelihoods = draw.uniform(0.9, 1, (3, lengths.sum()))
+    fitted, steps = languages._fit(likelihoods, lengths, np.ones((3, len(lengths))))[0], []
+    for words, found in zip(np.split(likelihoods.T, np.cumsum(lengths)[:-1]), fitted.T, strict=True):
+        history = [np.zeros(3), np.full(3, 1 / 3)]
+        while abs(history[-1] - history[-2]).max() > 1e-3:
+            history.append(np.mean([word * history[-1] / (word @ history[-1]) for word in words], axis=0))
+        assert found == pytest.approx(history[-1])
+        steps.append(len(history))
+    assert max(steps) > 110
+
+
+def test_rare_labels_take_little_room_and_the_size_is_checked(spark):
+    noisy = table(spark, [(n, "word", f"label {n}") for n in range(400)], LABELLED)
+    assert len(train_languages(noisy, max_model_bytes=100_000).languages) == 400
+    with pytest.raises(ValueError, match="the model would take"):
+        train_languages(noisy, max_model_bytes=10_000)
