@@ -1,16 +1,19 @@
 """Find benchmark passages in training documents by winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
 
 Of every run of consecutive k-gram hashes, the least is kept as a fingerprint. Two texts that share a whole run
-keep the same k-gram of it, so joining their fingerprints and extending each hit word by word finds every shared
-span of that length. Only built-in functions touch the rows.
+keep the same k-gram of it, so joining their fingerprints and extending each hit to the runs around it finds every
+shared span of that length. Only built-in functions touch the rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from refundry.functions.sql import first_match
 from refundry.llm.documents import KEY, TEXT, in_steps, without, words_of
-from refundry.operators.frames import derive, derive_once, stack, summarise
+from refundry.operators.frames import derive, derive_once, summarise
 from refundry.operators.joins import lookup_stored
 from refundry.operators.membership import might_be_among
 from refundry.sources.scratch import materialise
@@ -46,26 +49,31 @@ def _overlap(documents: DataFrame, benchmark: DataFrame, window: int, gram: int)
     gram = min(gram, window)
     items = benchmark.selectExpr("item_id", "text", f"size({words_of(TEXT, _WORD)}) AS length")
     # An item too short for a whole run is sought among all k-grams, or among all n-grams of its own length.
-    items = derive(items, run=f"IF(length >= {window}, {window}, least(length, {gram}))")
-    runs = sorted({window, *(row.run for row in items.select("run").distinct().collect())} - {0})
-    item_prints = stack(*(_winnow(items.where(f"run = {run}").drop("run"), run, gram, window) for run in runs))
-    entry = ["minimum", "run", "words", "item_id", "context AS item_context", f"least(n_words, {window}) AS needed"]
-    index = materialise(item_prints.selectExpr(*entry).distinct())
-    texts = documents.selectExpr(KEY, "text")
-    prints = stack(*(_winnow(texts, run, gram, window) for run in runs))
+    items = derive(items, own_run=f"IF(length >= {window}, {window}, least(length, {gram}))")
+    runs = sorted({window, *(row.own_run for row in items.select("own_run").distinct().collect())} - {0})
+    item_prints = _winnow(items, runs, gram).where("run = own_run")
+    index = materialise(derive(item_prints, needed=f"int(least(n_words, {window}))"))
+    prints = _winnow(documents.selectExpr(KEY, "text"), runs, gram)
     # Each text's first fingerprint stays in any case and carries the word count to the report.
     suspects = materialise(prints.where(prints.is_first | might_be_among("minimum", index.select("minimum"))))
-    return _per_document(_extend(lookup_stored(suspects, index, ["minimum", "run", "words"], "key")))
+
+    # Both lookups find one row per key, however many items share a fingerprint or a passage.
+    fingerprint = ["minimum", "run", "words"]
+    hits = lookup_stored(suspects, summarise(index, fingerprint, lengths="collect_set(needed)"), fingerprint, "key")
+    grown = _extend(derive(hits, needed="explode_outer(lengths)")).where("is_first OR span IS NOT NULL")
+    passages = summarise(_extend(index), ["passage"], item_ids="collect_set(item_id)")
+    found = lookup_stored(materialise(grown.select("key", "n_words", "span", "passage")), passages, ["passage"], "key")
+    return _per_document(derive(found, span="IF(item_ids IS NULL, NULL, span)"))
 
 
-def _winnow(texts: DataFrame, run: int, gram: int, window: int) -> DataFrame:
+def _winnow(texts: DataFrame, runs: Sequence[int], gram: int) -> DataFrame:
     """One row for each k-gram that has the least hash, or the leftmost such, in some ``run`` of words.
 
-    The fingerprint is that ``minimum`` with the k-gram's own ``words``. Its ``context`` holds all words that can
-    be in a window with it. A text with no run gives one row without a fingerprint.
+    ``runs`` ascend, and all but the last are no longer than ``gram``. A text is split into words once for all of
+    them. The fingerprint is that ``minimum`` with the k-gram's own ``words``. Its ``context`` holds all words that
+    can be in the longest run with it. A text with no run gives one row without a fingerprint.
     """
-    gram = min(gram, run)
-    rivals, reach = run - gram + 1, window - gram
+    *short, window = runs
 
     def starts(length: int) -> str:
         return f"IF(size(words) >= {length}, sequence(0, size(words) - {length}), array())"
@@ -73,43 +81,42 @@ def _winnow(texts: DataFrame, run: int, gram: int, window: int) -> DataFrame:
     def following(array: str, count: int) -> str:
         return ", ".join([f"{array}[at]", *(f"{array}[at + {step}]" for step in range(1, count))])
 
-    least = f"array_distinct(transform({starts(run)}, at -> least({following('hashes', rivals)})))"
-    winnowed = in_steps(
-        f"named_struct('words', words, 'minima', {least if rivals > 1 else 'hashes'})",
-        words=words_of(TEXT, _WORD),
+    def hashes(length: int) -> str:
         # The position rides in the low half of the hash, where it breaks ties and can be read off the minimum.
-        hashes=f"transform({starts(gram)}, at -> shiftleft(xxhash64({following('words', gram)}), 32) | at)",
+        return f"transform({starts(length)}, at -> shiftleft(xxhash64({following('words', length)}), 32) | at)"
+
+    least = f"array_distinct(transform({starts(window)}, at -> least({following('hashes', window - gram + 1)})))"
+    minima = ", ".join([*map(hashes, short), least if window > gram else "hashes"])
+    winnowed = in_steps(
+        f"named_struct('words', words, 'minima', concat({minima}))", words=words_of(TEXT, _WORD), hashes=hashes(gram)
     )
     kept = texts.selectExpr("* EXCEPT (text)", f"inline(array({winnowed}))").selectExpr(
         "* EXCEPT (minima)", "posexplode_outer(minima) AS (nth, chosen)"
     )
-    context = f"""named_struct(
-        'before', slice(words, greatest(at - {reach}, 0) + 1, least(at, {reach})),
-        'after', slice(words, at + {gram + 1}, {reach})) AS context"""
-    return derive(kept, at=f"int(chosen & {2**32 - 1})").selectExpr(
-        "* EXCEPT (words, nth, chosen)",
+    counts = [f"greatest(size(words) - {run - 1}, 0)" for run in short]
+    run = first_match(((f"nth < {' + '.join(counts[: n + 1])}", str(run)) for n, run in enumerate(short)), str(window))
+    placed = derive(kept, at=f"int(chosen & {2**32 - 1})", run=run, reach=str(window - gram))
+    return placed.selectExpr(
+        "* EXCEPT (words, nth, chosen, reach)",
         "CAST(size(words) AS BIGINT) AS n_words",
         "coalesce(nth, 0) = 0 AS is_first",
         "shiftright(chosen, 32) AS minimum",
-        f"{run} AS run",
-        f"slice(words, at + 1, {gram}) AS words",
-        context,
+        f"slice(words, at + 1, least(run, {gram})) AS words",
+        "greatest(at - reach, 0) AS context_start",
+        f"slice(words, greatest(at - reach, 0) + 1, least(at, reach) + {window}) AS context",
     )
 
 
 def _extend(hits: DataFrame) -> DataFrame:
-    """Grow each hit in both directions while the words agree, and keep it as a ``span`` if it is long enough."""
-
-    def agreeing(ours: str, theirs: str) -> str:
-        same = f"zip_with({ours}, {theirs}, (one, other) -> one <=> other)"
-        return f"(int(array_position(array_append({same}, false), false)) - 1)"
-
-    grown = derive(
-        hits,
-        start=f"at - {agreeing('reverse(context.before)', 'reverse(item_context.before)')}",
-        stop=f"at + size(words) + {agreeing('context.after', 'item_context.after')}",
+    """Grow each hit to every ``passage`` of ``needed`` words around it, with its ``span``; to null if there is none."""
+    first = "greatest(at + size(words) - needed, context_start)"
+    last = "least(at, context_start + size(context) - needed)"
+    starts = f"explode_outer(IF(needed IS NOT NULL AND {first} <= {last}, sequence({first}, {last}), NULL))"
+    return derive(
+        derive(hits, start=starts),
+        span="IF(start IS NULL, NULL, struct(start, start + needed AS stop))",
+        passage="array_join(slice(context, start - context_start + 1, needed), ' ')",
     )
-    return derive(grown, span="IF(stop - start >= needed, struct(start, stop), NULL)")
 
 
 def _per_document(hits: DataFrame) -> DataFrame:
@@ -118,7 +125,7 @@ def _per_document(hits: DataFrame) -> DataFrame:
         hits,
         ["key", "n_words"],
         spans="collect_set(span)",
-        item_ids="sort_array(collect_set(item_id) FILTER (WHERE span IS NOT NULL))",
+        item_ids="sort_array(array_distinct(flatten(collect_set(item_ids))))",
     )
     positions = "sort_array(array_distinct(flatten(transform(spans, span -> sequence(span.start, span.stop - 1)))))"
     firsts = "filter(hit, (at, nth) -> NOT get(hit, nth - 1) <=> at - 1)"

@@ -3,6 +3,7 @@
 import pytest
 
 from refundry.llm.decontamination import benchmark_overlap, drop_contaminated
+from tests.effort import effort
 from tests.llm.corpus import own_columns, prose, table, unordered, words
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -75,3 +76,14 @@ def test_only_contaminated_rows_go(spark):
 def test_either_table_may_be_empty(spark):
     assert own_columns(drop_contaminated(table(spark, DOCUMENTS), table(spark, [], ITEMS))) == unordered(DOCUMENTS)
     assert benchmark_overlap(table(spark, []), table(spark, BENCHMARK, ITEMS)).collect() == []
+
+
+def test_the_corpus_is_read_once_and_a_shared_phrase_pairs_no_items_with_documents(spark, rng, tmp_path, configured):
+    common = " ".join(prose(rng, 9))
+    items = [" ".join(prose(rng, length)) for length in (1, 2, 3, 4, 7)] + [f"i{n} {common} i{n}" for n in range(300)]
+    table(spark, ((n, f"d{n} {common} d{n}") for n in range(300))).write.parquet(f"{tmp_path}/corpus")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
+    with configured(settings), effort(spark) as search:
+        found = benchmark_overlap(spark.read.parquet(f"{tmp_path}/corpus"), table(spark, enumerate(items), ITEMS))
+        assert [row.n_hit for row in found.collect()] == [0] * 300
+    assert search.scans_of("/corpus") == 1 and search.rows_shuffled < 10_000
