@@ -6,12 +6,12 @@ document, rows that only share an id are not, and a null id is an id like any ot
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
 from refundry.functions.sql import literal
+from refundry.operators.dedupe import keep_first
 from refundry.operators.membership import might_be_among
 
 KEY = "named_struct('doc_id', CAST(doc_id AS BIGINT), 'text_hash', xxhash64(text IS NULL, text)) AS key"
@@ -50,17 +50,17 @@ def without(documents: DataFrame, table: DataFrame) -> DataFrame:
     return screened_anti_join(keyed(documents), table, "key").select("row.*")
 
 
+def one_row_each(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """One ``row`` for each key of a stored table. A hash of the whole row decides, so a retry keeps the same."""
+    first = keep_first(rows.where(might_be_among(on, table.select(on))), on, ["xxhash64(to_json(row))"])
+    return first.join(table.select(on), on, "left_semi")
+
+
 def screened_join(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join a stored table that matches few rows. Those that a Bloom filter rules out are not shuffled."""
     return rows.where(might_be_among(on, table.select(on))).join(table, on, how)
 
 
-def screened_left_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Add a stored table's columns. Rows that a Bloom filter of the first key rules out are not shuffled."""
-    suspect = might_be_among(on[0], table.select(on[0]))
-    return rows.where(suspect).join(table, list(on), "left").unionByName(rows.where(~suspect), allowMissingColumns=True)
-
-
 def screened_anti_join(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
     """The rows without a match in a stored table. Those that a Bloom filter clears are not shuffled."""
     suspect = might_be_among(on, table.select(on))

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from refundry.llm.arrays import as_lists, chain_hashes, chunks, flat, hash_words, offsets, ranges, split_words
-from refundry.llm.documents import KEY, KEY_TYPE, TEXT, keyed, screened_anti_join, screened_join, without
+from refundry.llm.documents import KEY, KEY_TYPE, TEXT, keyed, one_row_each, screened_anti_join, screened_join, without
 from refundry.llm.groups import with_leader
 from refundry.operators.components import connected_components
 from refundry.operators.frames import derive, summarise
@@ -79,13 +79,16 @@ def duplicate_classes(documents: DataFrame, join: MinHashJoin = MinHashJoin()) -
 
 
 def drop_near_duplicates(documents: DataFrame, join: MinHashJoin = MinHashJoin()) -> DataFrame:
-    """One row, with all its columns, of the document that ``duplicate_classes`` keeps in each class."""
+    """One row, with all its columns, of the document that ``duplicate_classes`` keeps in each class.
+
+    If that document has several rows, a hash of their other columns picks one.
+    """
     classes = _classify(documents, join)
     single = without(documents, classes.where("NOT kept OR n_rows > 1"))
     repeated = classes.where("kept AND n_rows > 1")
     if repeated.isEmpty():
         return single
-    return single.union(screened_join(keyed(documents), repeated, "key").dropDuplicates(["key"]).select("row.*"))
+    return single.union(one_row_each(keyed(documents), repeated, "key").select("row.*"))
 
 
 def _classify(documents: DataFrame, join: MinHashJoin) -> DataFrame:
@@ -211,19 +214,23 @@ def _against_anchors(entries: DataFrame) -> DataFrame:
 def _undecided(entries: DataFrame, labels: DataFrame, sets: DataFrame, join: MinHashJoin, store: Store) -> DataFrame:
     """The entries that could still link two classes of their list.
 
-    Shingles that no other undecided set has cannot be in an intersection. That rules out, exactly and without
-    any comparison, the many documents that only share a long passage or are each edited a little too much.
+    Shingles that no undecided set of another class has cannot be in a linking intersection. That rules out, exactly
+    and without any comparison, the many documents that only share a long passage or are each edited a little too
+    much, and whole families of copies whose originals are just too different.
     """
     labelled = derive(lookup(entries, labels, ["node"]), component="coalesce(component, node)")
     lists = summarise(labelled, ["list"], is_split="min(component) < max(component)", smallest="min(n_shingles)")
     divided = lists.where("is_split")
     split = store(lookup(labelled, divided, ["list"], scatter_by="node", keys_like=entries, how="inner"))
-    undecided = screened_join(sets, split.select("node").distinct(), "node", "left_semi")
-    shingles = undecided.selectExpr("node", "explode(shingles) AS shingle")
-    owners = summarise(shingles, ["shingle"], node="min(node)", owners="count(*)").where("owners = 1")
-    bounded = split.join(summarise(owners, ["node"], private="count(*)"), "node", "left")
+    undecided = screened_join(sets, split.select("node", "component").distinct(), "node")
+    shingles = undecided.selectExpr("node", "component", "explode(shingles) AS shingle")
+    owners = summarise(shingles, ["shingle"], owners="count(*)", crosses="min(component) < max(component)")
+    crossing = store(owners.where("crosses"))
+    commonest = CountedKeys(crossing, "owners")
+    shared = lookup(shingles, crossing, ["shingle"], scatter_by="node", keys_like=commonest, how="inner")
+    bounded = split.join(summarise(shared, ["node"], shared="count(*)"), "node")
     needed, whole = join.min_overlap.as_integer_ratio()
-    return store(bounded.where(f"{whole} * (n_shingles - coalesce(private, 0)) >= {needed} * (n_shingles + smallest)"))
+    return store(bounded.where(f"{whole} * shared >= {needed} * (n_shingles + smallest)"))
 
 
 def _against_everyone(entries: DataFrame) -> DataFrame:

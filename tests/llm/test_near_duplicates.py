@@ -101,3 +101,24 @@ def test_no_documents_give_no_rows(spark):
 def test_a_similarity_that_signatures_cannot_find_is_refused(similarity):
     with pytest.raises(ValueError, match="similarity"):
         MinHashJoin(similarity)
+
+
+def test_two_families_that_are_just_too_different_are_not_compared_pair_by_pair(spark, rng, monkeypatch):
+    template, compare, meetings_held = prose(rng, 267), near_duplicates._confirmed_links, []
+    originals = [template + prose(rng, 37) for _ in range(2)]
+    texts = [" ".join(edit(rng, original, 1)) for original in originals for _ in range(200)]
+
+    def counting(meetings, *others):
+        sides = meetings.groupBy("list").pivot("is_probe", [True, False]).count().collect()
+        meetings_held.extend(probes * members for _, probes, members in sides)
+        return compare(meetings, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", counting)
+    assert sorted(duplicate_classes(table(spark, enumerate(texts))).collect()) == all_pairs(texts, 80)
+    assert sum(meetings_held) < 10 * len(texts)
+
+
+def test_the_row_that_stands_for_a_repeated_document_does_not_depend_on_their_order(spark):
+    rows, schema = [(1, "same text", {"n": n}) for n in range(8)], "doc_id BIGINT, text STRING, meta MAP<STRING, INT>"
+    kept = [own_columns(drop_near_duplicates(table(spark, order, schema))) for order in (rows, rows[::-1])]
+    assert kept[0] == kept[1] and len(kept[0]) == 1
