@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from refundry.functions.sql import literal
 from refundry.llm.documents import TEXT, screened_join
 from refundry.llm.groups import with_sum_before
-from refundry.operators.frames import derive_once, summarise
+from refundry.operators.frames import derive, derive_once, stack, summarise
 from refundry.operators.joins import lookup, lookup_stored
 from refundry.operators.membership import might_be_among
 from refundry.sources.scratch import Store, materialise, workspace
@@ -22,36 +22,44 @@ from refundry.sources.scratch import Store, materialise, workspace
 _QUOTE_MARKS = literal(r"^[ \t>]*> ?")
 _ATTRIBUTION = literal(r"(?i)\b(wrote|writes|said|schrieb|escribió|a écrit) ?:\s*$")
 _SENTENCE_END = literal(r"(?<=[.!?])\s+|\n[ \t]*\n")
-_NOT_WORDING = literal(r"[^\p{L}\p{N}]+")
-_MIN_SENTENCE_LETTERS = 20
+_NOT_WORDING = literal(r"[^\p{L}\p{N}\p{M}]+")
+_WORDED = literal(r"[\p{L}\p{N}]")
+_SPACES = literal(r"\s+")
 
 # Identifies a message and orders all messages in time, with unknown times last.
-_MESSAGE = "struct(sent_at IS NULL AS undated, sent_at, message_id, xxhash64(role, text IS NULL, text) AS content)"
+_MESSAGE = """struct(
+    sent_at IS NULL AS undated, sent_at, message_id, xxhash64(scope, role, text IS NULL, text) AS content)"""
 
 
-def thread_messages(messages: DataFrame) -> DataFrame:
+def thread_messages(messages: DataFrame, scope: str | None = None) -> DataFrame:
     """Per message: its ``conversation``, ``turn``, ``depth``, ``message_id``, ``parent_id``, ``role`` and own ``text``.
 
-    ``messages`` has ``message_id``, ``sent_at`` (any ordered type), ``role`` and ``text``. A conversation is named
-    by its first message's ``message_id`` and a hash. Turns count from 0 by depth and then by time, so each reply
-    follows its parent. Quotes and the lines that introduce them are removed, except inside code fences.
-
-    Only an earlier message can be a parent; ids break ties in time, and null times come last. Of messages with
-    the same wording the first gets the replies, and a sentence that differing messages share links nothing. If
-    the parent is missing, a deeper quote links to the nearest ancestor. Texts of any length count in full; null
-    and empty ones are conversations of one empty turn. Repeated rows count once, while rows that only share an
-    id, null included, stay apart. Other columns are ignored, and no rows give no rows.
+    ``messages`` has ``message_id``, ``sent_at`` (any ordered type), ``role`` and ``text``. If ``scope`` names a
+    column, such as a subject, only messages that agree in it are linked. A conversation is named by its first
+    message's ``message_id`` and a hash. Turns count from 0 by depth and then by time, so each reply follows its
+    parent. Quotes and the lines that introduce them are removed, except between two code fences. Unless earlier
+    messages account for them, the quoted lines come back as ``unmatched_quotes``, so no text vanishes.
+
+    Only an earlier message can be a parent; ids break ties in time, and null times come last. Of messages with the
+    same wording the latest is taken. If another reply claims that one too, the link is ``ambiguous`` and is not
+    made. A sentence that differing messages share links nothing. If the parent is missing, a deeper quote links
+    to the nearest ancestor. Texts of any length count in full; null and empty ones are conversations of one empty
+    turn. Repeated rows count once, while rows that only share an id, null included, stay apart. Other columns are
+    ignored, and no rows give no rows.
     """
-    parsed = materialise(_parse(messages))
+    rows = messages.selectExpr("sent_at", "message_id", "role", "text", f"xxhash64({scope or 0}) AS scope")
+    rows = rows.selectExpr(f"{_MESSAGE} AS message", "scope", "role", f"{TEXT} AS text")
+    parsed = materialise(_parse(rows))
     with workspace() as store:
-        parents = _parents(parsed, store)
-        places = parents.join(_ancestry(parents, store), "message")
+        links = materialise(_links(parsed, store))
+        parents = links.where("parent IS NOT NULL").select("message", "parent")
+        places = links.join(_ancestry(parents, store), "message", "left")
         placed = parsed.select("message").distinct().join(places, "message", "left")
         rooted = ["coalesce(ancestor, message) AS root", "coalesce(depth, 0) AS depth"]
-        nodes = store(placed.selectExpr("message", "parent.message_id AS parent_id", *rooted))
+        nodes = store(placed.selectExpr("message", "parent.message_id AS parent_id", "ambiguous", *rooted))
         turns = with_sum_before(nodes, "1", group="root", order=["depth", "message"])
     bodies = parsed.select("message", "role", "text").dropDuplicates(["message"])
-    return turns.join(bodies, "message").selectExpr(
+    return _with_quotes_of(links.where("NOT explained"), turns.join(bodies, "message"), rows).selectExpr(
         "struct(root.message_id AS id, xxhash64(root) AS hash) AS conversation",
         "sum_before AS turn",
         "depth",
@@ -59,6 +67,8 @@ def thread_messages(messages: DataFrame) -> DataFrame:
         "parent_id",
         "role",
         "text",
+        "coalesce(ambiguous, false) AS ambiguous",
+        "unmatched_quotes",
     )
 
 
@@ -67,18 +77,34 @@ def as_chats(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
 
     A conversation continues in further parts instead of growing into one unbounded row. No turn is lost.
     """
-    entry = "struct(turn, message_id, parent_id, role, text AS content)"
+    entry = "struct(turn, message_id, parent_id, role, text AS content, ambiguous, unmatched_quotes)"
     parts = summarise(
         turns, ["conversation", f"turn DIV {turns_per_part} AS part"], messages=f"sort_array(collect_list({entry}))"
     )
     return parts.selectExpr("conversation.id AS conversation_id", "part", "messages")
 
 
-def _parse(messages: DataFrame) -> DataFrame:
-    """Each message's own ``text`` and the hashed ``passages`` of all its levels."""
-    marks = f"IF(fence % 2 = 1, '', regexp_extract(line, {_QUOTE_MARKS}, 0))"
+def _with_lines(rows: DataFrame) -> DataFrame:
+    """Add ``lines``, each with its ``level`` and its ``text`` without quote marks."""
+    marks = f"IF(fence % 2 = 1 AND fence < size(fenced) - 1, '', regexp_extract(line, {_QUOTE_MARKS}, 0))"
     line = f"struct(regexp_count({marks}, '>') AS level, substr(line, length({marks}) + 1) AS text)"
-    fenced = rf"split(concat('\n', regexp_replace(text, '\r\n?', '\n')), '\n(?=```)')"
+    fenced = derive_once(rows, fenced=r"split(concat('\n', regexp_replace(text, '\r\n?', '\n')), '\n(?=```)')")
+    lines = rf"flatten(transform(fenced, (part, fence) -> transform(split(part, '\n'), line -> {line})))"
+    return derive_once(fenced, lines=lines)
+
+
+def _with_quotes_of(chosen: DataFrame, turns: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the quoted lines of a few chosen messages as ``unmatched_quotes``. Other quotes are never carried along."""
+    if chosen.isEmpty():
+        return derive(turns, unmatched_quotes="string(NULL)")
+    quoted = "transform(filter(lines, line -> line.level > 0), line -> concat(repeat('> ', line.level), line.text))"
+    lines = _with_lines(screened_join(rows, chosen, "message", "left_semi"))
+    quotes = lines.selectExpr("message", rf"array_join({quoted}, '\n') AS unmatched_quotes")
+    return turns.join(quotes.distinct(), "message", "left")
+
+
+def _parse(rows: DataFrame) -> DataFrame:
+    """Each message's own ``text`` and the hashed ``passages`` of all its levels."""
     next_level = "IF(trim(get(lines, nth + 1).text) = '', get(lines, nth + 2), get(lines, nth + 1)).level"
     introduces_quote = f"{next_level} > line.level AND line.text RLIKE {_ATTRIBUTION}"
     # Other levels leave a blank line behind, so that the answers between them stay separate paragraphs.
@@ -87,28 +113,29 @@ def _parse(messages: DataFrame) -> DataFrame:
     wordings = f"transform(split(lower(said), {_SENTENCE_END}), part -> regexp_replace(part, {_NOT_WORDING}, ''))"
 
     def passages(kind: int, texts: str) -> str:
-        return f"transform({texts}, said -> struct(level, {kind} AS kind, xxhash64({kind}, said) AS hash))"
+        return f"transform({texts}, said -> struct(level, {kind} AS kind, xxhash64(scope, {kind}, said) AS hash))"
 
     beneath = "IF(get(levels, nth + 1) = level + 1, array(concat(wholes[nth], '>', wholes[nth + 1])), array())"
-    sentences = f"array_distinct(filter(sentences[nth], part -> length(part) >= {_MIN_SENTENCE_LETTERS}))"
+    sentences = f"array_distinct(filter(sentences[nth], part -> part RLIKE {_WORDED}))"
     all_kinds = f"concat({passages(0, sentences)}, {passages(1, 'array(wholes[nth])')}, {passages(2, beneath)})"
+    # A passage without letters or digits, such as an emoji, is taken as it stands.
+    whole = f"IF(texts[nth] RLIKE {_WORDED}, array_join(parts, ''), regexp_replace(texts[nth], {_SPACES}, ''))"
     steps = {
-        "lines": rf"flatten(transform({fenced}, (part, fence) -> transform(split(part, '\n'), line -> {line})))",
         "spoken": f"filter(lines, (line, nth) -> ({introduces_quote}) IS NOT TRUE)",
         "levels": "sort_array(array_union(array(0), spoken.level))",
         "texts": f"transform(levels, level -> {level_text})",
         "sentences": f"transform(texts, said -> {wordings})",
-        "wholes": "transform(sentences, parts -> array_join(parts, ''))",
+        "wholes": f"transform(sentences, (parts, nth) -> {whole})",
         "passages": f"flatten(transform(levels, (level, nth) -> IF(wholes[nth] = '', array(), {all_kinds})))",
     }
-    rows = messages.selectExpr(f"{_MESSAGE} AS message", "role", f"{TEXT} AS text")
+    rows = _with_lines(rows)
     for column, expression in steps.items():
         rows = derive_once(rows, **{column: expression})
     return rows.selectExpr("message", "role", "texts[0] AS text", "xxhash64(wholes[0]) AS wording", "passages")
 
 
-def _parents(parsed: DataFrame, store: Store) -> DataFrame:
-    """The ``parent`` of each ``message`` that has one.
+def _links(parsed: DataFrame, store: Store) -> DataFrame:
+    """Per quoting ``message``: its ``parent`` if any, whether that is ``ambiguous``, and if all is ``explained``.
 
     No match beats that of a reply's whole nearest level. So sentences and deeper levels, which are most of all
     passages, are shuffled only for the replies that have no such match.
@@ -116,23 +143,47 @@ def _parents(parsed: DataFrame, store: Store) -> DataFrame:
     nearest = "array_min(filter(passages.level, level -> level > 0)) AS nearest"
     passages = parsed.selectExpr("*", nearest).selectExpr("message", "wording", "nearest", "inline(passages)")
     written, quoted = passages.where("level = 0"), passages.where("level > 0").drop("wording")
-    matched = store(_best_matches(quoted.where("kind > 0 AND level = nearest"), written.where("kind > 0")))
+    matched = store(_best_matches(quoted.where("kind > 0 AND level = nearest"), written.where("kind > 0"), store))
     unmatched = matched.where("parent IS NULL").select("message")
     if not unmatched.isEmpty():
         sought = store(screened_join(quoted, unmatched, "message", "left_semi"))
         candidates = written.where(might_be_among("hash", sought.select("hash")))
-        matched = matched.unionByName(store(_best_matches(sought, candidates)))
-    return matched.where("parent IS NOT NULL")
+        matched = matched.where("parent IS NOT NULL").unionByName(store(_best_matches(sought, candidates, store)))
+    claims = summarise(matched, ["parent"], claims="count(*)", doubted="bool_or(has_rivals)")
+    judged = lookup(matched, claims.where("claims > 1 AND doubted"), ["parent"], scatter_by="message")
+    ambiguous = "(has_rivals AND doubted) IS TRUE"
+    verdict = (f"IF({ambiguous}, NULL, parent) AS parent", f"{ambiguous} AS ambiguous")
+    return judged.selectExpr("message", *verdict, "explained")
 
 
-def _best_matches(quoted: DataFrame, written: DataFrame) -> DataFrame:
-    """For each quoting ``message``, the earlier one that best explains its passages, or null."""
-    origins = summarise(written, ["hash"], parent="min(message)", is_telling="min(wording) = max(wording)")
-    matches = lookup_stored(quoted, origins.where("is_telling"), ["hash"], "message")
+def _best_matches(quoted: DataFrame, written: DataFrame, store: Store) -> DataFrame:
+    """For each quoting ``message``, the earlier one that best explains its passages, or null.
+
+    That ``parent`` ``has_rivals`` if other earlier messages wrote all the same passages.
+    """
+    writers = {"parent": "min(message)", "repeated": "min(message) < max(message)"}
+    origins = summarise(written, ["hash"], **writers, is_telling="min(wording) = max(wording)")
+    origins = store(origins.where("is_telling"))
+    matches = derive(lookup_stored(quoted, origins, ["hash"], "message"), has_rivals="false")
+    if not (repeated := origins.where("repeated").select("hash")).isEmpty():
+        matches = stack(matches.where("repeated IS NOT TRUE"), _latest_writers(quoted, written, repeated, store))
     earlier = "IF(parent < message, parent, NULL) AS parent"
-    votes = summarise(matches, ["message", earlier, "level"], kind="max(kind)", n="count(*)")
-    best = "max(struct(-level, kind, n, parent)) FILTER (WHERE parent IS NOT NULL)"
-    return summarise(votes, ["message"], parent=f"({best}).parent")
+    counts = {"kind": "max(kind)", "n": "count(*)", "sentences": "count_if(kind = 0)"}
+    votes = summarise(matches, ["message", earlier, "level"], **counts, has_rivals="bool_and(has_rivals)")
+    best = "max(struct(-level, kind, n, parent, has_rivals)) FILTER (WHERE parent IS NOT NULL)"
+    explained = "count(parent) > 0 AND count_if(parent IS NULL AND sentences > 0) = 0"
+    chosen = summarise(votes, ["message"], best=best, explained=explained)
+    return chosen.select("message", "best.parent", "best.has_rivals", "explained")
+
+
+def _latest_writers(quoted: DataFrame, written: DataFrame, hashes: DataFrame, store: Store) -> DataFrame:
+    """The quotes of some much-written passages, each with the last message before it to write that passage."""
+    writings = derive(written.select("hash", "message"), writes="1")
+    events = screened_join(stack(derive(quoted, writes="0"), writings), hashes, "hash", "left_semi")
+    counted = store(with_sum_before(store(events.distinct()), "writes", group="hash", order=["message", "writes"]))
+    writers = counted.where("writes = 1").selectExpr("hash", "sum_before + 1 AS sum_before", "message AS parent")
+    found = lookup_stored(counted.where("writes = 0"), writers, ["hash", "sum_before"], "message")
+    return derive(found, has_rivals="sum_before > 1")
 
 
 def _ancestry(parents: DataFrame, store: Store) -> DataFrame:

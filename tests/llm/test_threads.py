@@ -103,12 +103,55 @@ def test_odd_rows_have_defined_places(spark):
             ("empty", 0, "empty", "user", ""),
             ("b", 0, "b", "user", "hello"),
             ("a", 0, "a", "user", "Hello!"),
-            ("a", 1, "c", "bot", ""),
-            ("a", 2, None, "bot", "hi"),
+            ("c", 0, "c", "bot", ""),
+            (None, 0, None, "bot", "hi"),
             ("long", 0, "long", "user", long),
             ("long", 1, "long", "bot", "Phew"),
         ]
     )
+    assert {row.message_id for row in turns.where("ambiguous").collect()} == {"c", None}
+
+
+def test_conversations_with_the_same_opening_stay_apart(spark):
+    rows = [(f"q{n}", 2 * n, "user", "Hello") for n in range(1000)]
+    rows += [(f"a{n}", 2 * n + 1, "bot", f"{quote('Hello')}\nAnswer {n}") for n in range(1000)]
+    chats = as_chats(thread_messages(table(spark, rows, MESSAGES))).collect()
+    assert {tuple(turn.message_id for turn in chat.messages) for chat in chats} == {
+        (f"q{n}", f"a{n}") for n in range(1000)
+    }
+
+
+def test_replies_that_time_cannot_tell_apart_are_flagged_unless_a_scope_does(spark):
+    rows = [(f"q{n}", 0, "user", "Hello", n) for n in (1, 2, None)]
+    rows += [(f"a{n}", 1, "bot", f"> Hello\nAnswer {n}", n) for n in (1, 2, None)]
+    messages = table(spark, rows, f"{MESSAGES}, subject INT")
+    blind, scoped = (thread_messages(messages, scope).where("role = 'bot'") for scope in (None, "subject"))
+    assert set(by_key(blind, "message_id", "parent_id", "ambiguous").values()) == {(None, True)}
+    assert by_key(scoped, "message_id", "parent_id", "ambiguous") == {f"a{n}": (f"q{n}", False) for n in (1, 2, None)}
+
+
+def test_short_marked_and_letterless_quotes_open_fences_and_own_quote_marks(spark):
+    texts = {
+        "status": "The build is green. Can we ship it today?",
+        "short": "> Can we ship it today?\nYes.",
+        "open fence": "Run this:\n```\nmake\n" + quote("The build is green."),
+        "work": "काम",
+        "less": "> कम\nक्यों",
+        "thumb": "👍",
+        "to thumb": "> 👍\nGlad you like it.",
+        "own marks": "My shell says\n> command not found\nWhy?",
+        "both": "> The build is green.\nNot here:\n> 3 tests failed.",
+    }
+    found = by_key(thread_messages(mail(spark, texts)), "message_id", "parent_id", "text", "unmatched_quotes")
+    assert found == {
+        **{name: (None, texts[name], None) for name in ("status", "work", "thumb")},
+        "short": ("status", "Yes.", None),
+        "open fence": ("status", "Run this:\n```\nmake", None),
+        "less": (None, "क्यों", "> कम"),
+        "to thumb": ("thumb", "Glad you like it.", None),
+        "own marks": (None, "My shell says\n\nWhy?", "> command not found"),
+        "both": ("status", "Not here:", "> The build is green.\n> 3 tests failed."),
+    }
 
 
 def test_no_messages_give_no_conversations(spark):
