@@ -7,7 +7,8 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refundry.operators.frames import constant_rows
+from refundry.operators.frames import from_rows
+from refundry.sources.schemas import declare
 
 # The names under which one-line notices cite a licence, by SPDX identifier.
 _NAMES = {
@@ -33,8 +34,8 @@ _CITATIONS = ("{}", "the {}", "the {} License", "a {} License")
 
 
 def starter_licenses(spark: SparkSession) -> DataFrame:
-    """``license_id`` and ``text`` of common short licences, standard file headers and one-line notices."""
-    return constant_rows(spark, ["license_id", "text"], [*_bundled_texts(), *_notices()])
+    """``license_id`` and ``text`` of common licences in full, standard file headers and one-line notices."""
+    return from_rows(spark, [*_long_texts(), *_short_texts(), *_notices()], declare("license_id", "text"))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,11 +44,23 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return texts.selectExpr("regexp_replace(_metadata.file_name, '[.]txt$', '') AS license_id", "value AS text")
 
 
-def _bundled_texts() -> Iterator[tuple[str, str]]:
+def _bundled(*folder: str) -> Iterator[tuple[str, str]]:
+    for path in resources.files(__package__).joinpath(*folder).iterdir():
+        if path.is_file():
+            yield path.name.removesuffix(".txt"), path.read_text(encoding="utf-8")
+
+
+def _long_texts() -> Iterator[tuple[str, str]]:
+    """The public texts in ``license_texts/full``, as published and without the advice that follows their terms."""
+    for license_id, text in _bundled("license_texts", "full"):
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        yield from ((license_id, edition) for edition in dict.fromkeys((text, terms + end, terms)))
+
+
+def _short_texts() -> Iterator[tuple[str, str]]:
     """The public texts in ``license_texts``. Each file's first line is a title, which copies may vary or omit."""
-    for path in (resources.files(__package__) / "license_texts").iterdir():
-        license_id = path.name.removesuffix(".txt")
-        title, _, body = path.read_text(encoding="utf-8").partition("\n")
+    for license_id, text in _bundled("license_texts"):
+        title, _, body = text.partition("\n")
         for heading in ("", title, f"The {title}", f"The {title} ({license_id})"):
             yield license_id, f"{heading}\n{body}"
 

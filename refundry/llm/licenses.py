@@ -1,15 +1,15 @@
 """Recognise licences by the digest of their canonical text, with built-in functions alone.
 
 The canonical form follows the SPDX matching guidelines: case, white space, punctuation, list markers, copyright
-lines and equivalent spellings make no difference. Any other change does, so a match is never approximate.
+notices and equivalent spellings make no difference. Any other change does, so a match is never approximate.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from refundry.functions.sql import literal
-from refundry.llm.documents import KEY, TEXT
+from refundry.functions.sql import is_in, literal, recode
+from refundry.llm.documents import KEY, TEXT, in_steps
 from refundry.operators.frames import derive_once, summarise
 from refundry.operators.joins import lookup_stored
 from refundry.operators.membership import might_be_among
@@ -35,30 +35,39 @@ _EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-# Comment signs and other decoration at the start of a line.
-_MARGIN = r"(?m)^[^\p{L}\p{N}\n©(]*+"
-# A year or a second sign tells a notice from a wrapped sentence or a list item that happens to start alike.
-_COPYRIGHT_LINE = (
-    rf"{_MARGIN}(?:©|\(c\) *(?:\d{{4}}|copyright)|copyright:? *(?:©|\(c\)|\d{{4}}|[\[<{{])).*"
-    r"(?:\n[^\p{L}\p{N}]*+all rights reserved)?"
+# A year or a second sign tells a notice from a sentence or a list item that happens to start alike. It ends with
+# its line or its sentence, or where the terms begin.
+_NOTICE_SIGNS = ("copyright", "©", "(c)")
+_TERMS_BEGIN = "permission|licen[cs]ed|released|distributed|redistribution|everyone|this|spdx"
+_COPYRIGHT_NOTICE = (
+    r"(?m)(?:©|\(c\) *(?:\d{4}|copyright)|copyright:? *(?:©|\(c\)|\d{4}|[\[<{]))"
+    rf".*?(?:$|(?=\b(?:{_TERMS_BEGIN})\b)|(?<=\p{{L}}{{3}})(?<!inc|ltd|corp)\. (?=\p{{L}}))"
+    r"(?:[^\p{L}\p{N}]*+all rights reserved)?"
 )
-_LIST_MARKER = rf"{_MARGIN}\(?(?:\d{{1,2}}|[a-z]|[ivx]{{2,4}})[.)][ \t]"
+# A marker is known by the punctuation before it, not by the start of a line, so that wrapping makes no difference.
+_GAP = r"[^\p{L}\p{N}.:;]*+"
+_LIST_MARKER = rf"([.:;]{_GAP}(?:(?:and|or)\s{_GAP})?)(?<=[\s(])(?:\d{{1,2}}|[a-z]|[ivx]{{2,4}})(?=[.)]\s)"
+_NOT_WORDING = r"[^a-z\n\p{L}\p{N}]+"
+
+# Runs of paragraphs are tried if they begin and end like a known text. So many characters are compared, by a hash
+# with so many values, which bounds what a catalogue of any size adds to the plan.
+_EDGE_CHARACTERS, _EDGE_HASHES = 10, 2**16
 
 
 def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
-    """Look up each document's entire text, and each entire paragraph and line, among the ``known`` texts.
+    """Look up each document's entire text, and each entire line, paragraph and run of them, among the ``known`` texts.
 
     ``known`` has ``license_id`` and ``text``. The result has ``doc_id``, the SHA-256 ``digest`` of the canonical
     text, ``is_license`` (the whole document is a known text), the sorted ``license_ids`` of all matches, and the
-    ``scope`` of the widest: ``document``, ``paragraph``, ``line`` or null.
+    ``scope`` of the widest: ``document``, ``paragraph`` (one or several), ``line`` or null.
 
     Texts of any length count in full. Null and empty ones have the digest of the empty text and match nothing.
     A text known under several ids gets them all; known rows with a null id are skipped. Repeated rows are
     reported once, null ids included. Other columns are ignored, and no rows give no rows.
     """
-    canonical = _canonical(known.where("license_id IS NOT NULL").select("license_id", "text"))
-    digests = canonical.where("lines != ''").selectExpr("license_id", f"{_digest('lines')} AS digest")
-    catalogue = materialise(summarise(digests, ["digest"], ids="collect_set(license_id)"))
+    canonical = _canonical(known.where("license_id IS NOT NULL").select("license_id", "text")).where("lines != ''")
+    entries = materialise(derive_once(canonical, flat=r"replace(lines, '\n', '')", digest=_digest("lines")))
+    catalogue = materialise(summarise(entries, ["digest"], ids="collect_set(license_id)"))
 
     def units(breadth: int, texts: str) -> str:
         return f"transform({texts}, unit -> struct({breadth} AS breadth, unit))"
@@ -66,14 +75,15 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     texts = _canonical(documents.selectExpr(KEY, "text"))
     whole = units(2, "array(lines)")
     paragraphs = units(1, r"filter(split(lines, '\n\n+'), part -> part != lines AND contains(part, '\n'))")
-    single_lines = units(0, r"array_distinct(split(lines, '\n'))")
-    parts = texts.selectExpr("key", f"inline(concat({whole}, {paragraphs}, {single_lines}))")
+    single_lines = units(0, r"IF(form = 0, array_distinct(split(lines, '\n')), array())")
+    runs = units(1, _likely_runs(entries.where(r"contains(lines, '\n')")))
+    parts = texts.selectExpr("key", "form", f"inline(concat({whole}, {runs}, {paragraphs}, {single_lines}))")
     hashed = derive_once(parts, digest=_digest("unit")).drop("unit")
     suspects = materialise(hashed.where((hashed.breadth == 2) | might_be_among("digest", catalogue.select("digest"))))
     found = summarise(
         lookup_stored(suspects, catalogue, ["digest"], "key"),
         ["key"],
-        digest="lower(hex(max(digest) FILTER (WHERE breadth = 2)))",
+        digest="lower(hex(max(digest) FILTER (WHERE breadth = 2 AND form = 0)))",
         license_ids="sort_array(array_distinct(flatten(collect_set(ids))))",
         widest="max(breadth) FILTER (WHERE ids IS NOT NULL)",
     )
@@ -82,15 +92,54 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _canonical(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``lines``: its letters and digits in lower case, still broken into lines."""
-    lines = rf"replace(replace(replace(lower({TEXT}), '\r\n', '\n'), '\r', '\n'), '&', 'and')"
-    for unwanted in (_COPYRIGHT_LINE, _LIST_MARKER, r"[^a-z\n\p{L}\p{N}]+"):
-        lines = f"regexp_replace({lines}, {literal(unwanted)}, '')"
-    return derive_once(texts, lines=rf"btrim({lines}, '\n')").drop("text")
+    """Replace ``text`` by ``lines``: its letters and digits in lower case, still broken into lines.
 
+    ``form`` 0 lacks the copyright notices. A text that has any also comes in form 1, with them: some licences
+    have notices of their own, and after rewrapping nothing tells where those end.
+    """
+    lowered = rf"replace(replace(replace(lower({TEXT}), '\r\n', '\n'), '\r', '\n'), '&', 'and')"
+    may_have_notice = " OR ".join(f"contains(lowered, {literal(sign)})" for sign in _NOTICE_SIGNS)
+    both = rf"array_distinct(array(regexp_replace(lowered, {literal(_COPYRIGHT_NOTICE)}, '\n'), lowered))"
+    forms = in_steps(f"IF({may_have_notice}, {both}, array(lowered))", lowered=lowered)
+    formed = texts.selectExpr("* EXCEPT (text)", f"posexplode_outer({forms}) AS (form, text)")
+    unmarked = f"regexp_replace(concat('. ', text), {literal(_LIST_MARKER)}, '$1')"
+    lines = f"regexp_replace({unmarked}, {literal(_NOT_WORDING)}, '')"
+    return derive_once(formed, lines=rf"btrim({lines}, '\n')").drop("text")
+
+
+def _likely_runs(known: DataFrame) -> str:
+    """The runs of paragraphs in ``lines`` that begin and end like known texts, and are at most twice as long."""
+
+    def opening(text: str) -> str:
+        return f"pmod(hash(left({text}, {_EDGE_CHARACTERS})), {_EDGE_HASHES})"
+
+    def closing(text: str) -> str:
+        return opening(f"right({_respelt(f'right({text}, {3 * _EDGE_CHARACTERS})')}, {_EDGE_CHARACTERS})")
+
+    def paragraphs_where(condition: str) -> str:
+        chosen = f"filter(sequence(0, size(parts) - 1), nth -> {condition})"
+        before = "aggregate(slice(parts, 1, nth), 0, (so_far, part) -> so_far + octet_length(part))"
+        return f"transform({chosen}, nth -> named_struct('nth', nth, 'at', {before}))"
+
+    reaches = dict(summarise(known, [opening("flat")], reach="2 * max(octet_length(flat))").collect())
+    closings = [edge for (edge,) in known.selectExpr(closing("flat")).distinct().collect()]
+    reach = recode(opening("parts[first.nth]"), reaches, 0)
+    ends = "filter(lasts, last -> last.nth > first.nth AND last.at - first.at < reach)"
+    run = "array_join(slice(parts, first.nth + 1, last.nth - first.nth + 1), '')"
+    return in_steps(
+        f"flatten(transform(firsts, first -> {in_steps(f'transform({ends}, last -> {run})', reach=reach)}))",
+        parts=r"transform(split(lines, '\n\n+'), part -> replace(part, '\n', ''))",
+        firsts=paragraphs_where(is_in(opening("parts[nth]"), reaches)),
+        lasts=paragraphs_where(f"size(firsts) > 0 AND {is_in(closing('parts[nth]'), closings)}"),
+    )
 
-def _digest(lines: str) -> str:
-    text = rf"replace({lines}, '\n', '')"
+
+def _respelt(text: str) -> str:
     for variant, standard in _EQUIVALENT_SPELLINGS.items():
         text = f"replace({text}, '{variant}', '{standard}')"
-    return f"unhex(sha2({text}, 256))"
+    return text
+
+
+def _digest(lines: str) -> str:
+    flat = rf"replace({lines}, '\n', '')"
+    return f"unhex(sha2({_respelt(flat)}, 256))"

@@ -31,7 +31,12 @@ def test_only_differences_of_form_are_overlooked(spark):
         (bsd.replace("1. ", "(a) ").replace("2. ", "* ").replace("3. ", "(c) "), ["BSD-3-Clause"], "document"),
         (body("BSD-2-Clause"), ["BSD-2-Clause"], "document"),
         (mit.replace("without restriction", "with restriction"), [], None),
-        (f"{mit}\nThe Software shall be used for good.", [], None),
+        (f"{mit}The Software shall be used for good.", [], None),
+        (mit.replace("\n\nTHE SOFTWARE", "\n\nThe Software shall be used for good.\n\nTHE SOFTWARE"), [], None),
+        (textwrap.indent(mit, "# ", lambda line: True) + "\nimport sys\n\nprint(sys.argv)", ["MIT"], "paragraph"),
+        (f"MIT License Copyright (c) 2020 A. Nobody {' '.join(mit.split())}", ["MIT"], "document"),
+        ("Copyright 2020 Acme. Licensed under the MIT License.", ["MIT"], "document"),
+        (f"Copyright 2020 Acme. No commercial use.\n{mit.lstrip()}", [], None),
         (f"{header}\nint main() {{}}", ["MPL-2.0"], "paragraph"),
         ("Intro\nReleased under the MIT License.\nLICENCED UNDER CC BY-NC 4.0", ["CC-BY-NC-4.0", "MIT"], "line"),
         ("This is not released under the MIT License.", [], None),
@@ -42,6 +47,20 @@ def test_only_differences_of_form_are_overlooked(spark):
     assert [row[2:] for row in sorted(found.collect())] == expected
 
 
+def test_the_long_licences_are_known_in_full_however_they_are_wrapped(spark):
+    cases = []
+    for path in (resources.files("refundry.llm") / "license_texts" / "full").iterdir():
+        text, license_id = path.read_text(), path.name.removesuffix(".txt")
+        one_line = " ".join(text.split())
+        cases += [(form, license_id, "document") for form in (text, one_line, textwrap.fill(one_line, 47))]
+        cases += [(f"Third-party notices\n\n{text}\n\nThe end.", license_id, "paragraph")]
+        cases += [(one_line.replace(" not ", " "), None, None)]
+    found = scan_licenses(table(spark, enumerate(text for text, _, _ in cases)), starter_licenses(spark))
+    assert len(cases) == 40
+    for row, (_, license_id, scope) in zip(sorted(found.collect()), cases, strict=True):
+        assert row.scope == scope and license_id in (row.license_ids or [None]), (license_id, scope)
+
+
 def test_odd_rows_have_defined_results(spark):
     known = [("b", "Do as you like"), ("a", "do as you like."), ("a", "Do as you like"), (None, "No"), ("c", None)]
     rows = [(1, None), (2, ""), (3, "Copyright 2001 Acme"), *[(4, "DO AS YOU LIKE")] * 2, (4, "No"), (None, "No")]
