@@ -33,7 +33,8 @@ from refundry.llm.archive_formats import (
 from refundry.llm.arrays import CHUNK_BYTES
 from refundry.llm.groups import with_leader
 from refundry.operators.frames import stack
-from refundry.sources.scratch import workspace
+from refundry.operators.joins import lookup_stored
+from refundry.sources.scratch import materialise, workspace
 from refundry.sources.task_files import one_task_per_file, store_manifest, write_file
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -103,6 +104,21 @@ def read_records(archives: DataFrame) -> DataFrame:
     return _for_each_file(paths, paths.count(), _records, _RECORDS)
 
 
+def resolve_revisits(records: DataFrame, *carried: str) -> DataFrame:
+    """Replace the ``payload`` of ``read_records`` by ``payload_bytes``, the size of the full one even in a revisit.
+
+    Each column in ``carried`` is also given for the response that a revisit refers to, as ``original_<name>``. Those
+    are null on other records, and all of them on a revisit whose response is not among the records.
+    """
+    sized = materialise(records.selectExpr("* EXCEPT (payload)", "bigint(octet_length(payload)) AS payload_bytes"))
+    originals = (f"{name} AS original_{name}" for name in ("payload_bytes", *carried))
+    responses = sized.where("record_type = 'response'").selectExpr("record_id AS refers_to", *originals)
+    return lookup_stored(sized, responses, ["refers_to"], "record_id").selectExpr(
+        "* EXCEPT (payload_bytes, original_payload_bytes)",
+        "IF(record_type = 'revisit', original_payload_bytes, payload_bytes) AS payload_bytes",
+    )
+
+
 def _for_each_file(rows: DataFrame, file_count: int, work: Work, schema: str, order: Iterable[str] = ()) -> DataFrame:
     """The rows that ``work`` yields for each path and its rows, passed on in batches of bounded size."""
     columns = StructType.fromDDL(schema)

@@ -4,6 +4,7 @@ import itertools
 import statistics
 
 import pytest
+import xxhash
 
 from refundry.llm.fingerprints import Sketch, as_hex, resemblance, with_fingerprint
 from tests.llm.corpus import own_columns, prose, shingles, table, unordered
@@ -57,3 +58,34 @@ def test_no_documents_give_no_rows(spark):
 def test_a_sketch_must_fill_whole_words(settings):
     with pytest.raises(ValueError, match="powers of two"):
         Sketch(**settings)
+
+
+def chained_hash(*parts):
+    """What Spark's ``xxhash64`` gives for values with these bytes, as a signed number."""
+    state = 42
+    for part in parts:
+        state = xxhash.xxh64_intdigest(part, state)
+    return (state + 2**63) % 2**64 - 2**63
+
+
+def plain_fingerprint(text, sketch):
+    minima = {}
+    for value in sorted(chained_hash(*(word.encode() for word in shingle)) for shingle in shingles(text) or {()}):
+        minima.setdefault(value % 2**64 * sketch.bins >> 64, value)
+
+    def value_of(number):
+        own = number.to_bytes(4, "little")
+        probes = (chained_hash(own, attempt.to_bytes(4, "little")) % sketch.bins for attempt in range(12))
+        last_resort = min(minima, key=lambda other: (chained_hash(own, other.to_bytes(8, "little")) + 2**31) % 2**32)
+        lender = next((other for other in probes if other in minima), last_resort)
+        return minima.get(number, chained_hash(own, minima[lender].to_bytes(8, "little", signed=True))) % 2**sketch.bits
+
+    words = itertools.batched(map(value_of, range(sketch.bins)), 64 // sketch.bits)
+    return "".join(f"{sum(value << place * sketch.bits for place, value in enumerate(word)):016x}" for word in words)
+
+
+@pytest.mark.parametrize("sketch", [Sketch(), Sketch(bins=64, bits=2)])
+def test_bins_densification_and_packed_bits_equal_a_plain_version(spark, rng, sketch):
+    texts = [" ".join(prose(rng, length)) for length in (0, 1, 6, 12, 40, 150, 2000)]
+    found = with_fingerprint(table(spark, enumerate(texts)), sketch=sketch).select("doc_id", as_hex("fingerprint"))
+    assert [row[1] for row in sorted(found.collect())] == [plain_fingerprint(text, sketch) for text in texts]
