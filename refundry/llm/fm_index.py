@@ -42,15 +42,16 @@ class WaveletTree:
         self._ones_at_start = self._ones(self._starts)
 
     def rank(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """How often each symbol occurs before its place."""
-        ranks, asking, nodes = np.empty_like(places), np.arange(len(places)), np.zeros_like(places)
+        """How often each symbol occurs before its place. Several rows of places go down the tree together."""
+        ranks, asking, nodes = np.empty_like(places), np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
         while len(asking):
             goes_right = symbols >= self._splits[nodes]
             ones = self._ones(self._starts[nodes] + places) - self._ones_at_start[nodes]
-            places, nodes = np.where(goes_right, ones, places - ones), self._children[2 * nodes + goes_right]
-            if len(inner := np.flatnonzero(nodes >= 0)) < len(asking):
-                ranks[asking] = places
-                asking, symbols, places, nodes = asking[inner], symbols[inner], places[inner], nodes[inner]
+            places, nodes = np.abs(places * ~goes_right - ones), self._children[2 * nodes + goes_right]
+            if len(leaves := np.flatnonzero(nodes < 0)):
+                ranks[..., asking[leaves]] = places.take(leaves, axis=-1)
+                inner = np.flatnonzero(nodes >= 0)
+                asking, symbols, places, nodes = (part.take(inner, -1) for part in (asking, symbols, places, nodes))
         return ranks
 
     def _ones(self, places: np.ndarray) -> np.ndarray:
@@ -64,7 +65,8 @@ class MinTree:
     def __init__(self, values: np.ndarray) -> None:
         self._leaves = width = 1 << len(values).bit_length()
         self._tree = np.full(2 * width, np.iinfo(values.dtype).max, values.dtype)
-        self._tree[width : width + len(values)] = values
+        self.values = self._tree[width : width + len(values)]
+        self.values[:] = values
         while width > 1:
             level = self._tree[width : 2 * width]
             self._tree[width // 2 : width] = np.minimum(level[::2], level[1::2])
@@ -130,14 +132,21 @@ class FMIndex:
             place -= ~stuck
         return statistics
 
-    def _prepend(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> list[np.ndarray]:
+    def _prepend(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """One step of backward search: the range of suffixes that start with the symbol and then the match."""
-        return [self._preceding.smaller[symbols] + self._preceding.rank(symbols, bound) for bound in (low, high)]
+        bounds = self._preceding.smaller[np.stack((symbols, symbols + 1))]
+        narrowed = np.flatnonzero(high - low < self._size)
+        ranks = self._preceding.rank(symbols[narrowed], np.stack((low[narrowed], high[narrowed])))
+        bounds[:, narrowed] = bounds[0, narrowed] + ranks
+        return bounds
 
     def _shorten(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The enclosing range of suffixes, and the length of what they all start with."""
-        depth = np.maximum(self._shared.least(low, low + 1), self._shared.least(high, high + 1))
-        return self._shared.nearest_below(low, depth, -1), self._shared.nearest_below(high, depth, 1), depth
+        depth = np.maximum(self._shared.values[low], self._shared.values[high])
+        wide_low, wide_high, inner = np.zeros_like(low), np.full_like(high, self._size), np.flatnonzero(depth)
+        wide_low[inner] = self._shared.nearest_below(low[inner], depth[inner], -1)
+        wide_high[inner] = self._shared.nearest_below(high[inner], depth[inner], 1)
+        return wide_low, wide_high, depth
 
 
 def _sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,13 +1,13 @@
 """Substring deduplication: remove the runs of words that an earlier document has too.
 
 Each shard builds an FM-index, streams text through it for matching statistics, and reports the intervals that
-reach the threshold. Streaming every document through every shard would be quadratic, so shards are formed by
-content instead:
+reach the threshold. Streaming every document through every shard would be quadratic, so text is routed first:
 
 1. A *window* is a run of ``min_words`` words. Its *anchor* is the least hash among its runs of half that length,
-   so equal windows have equal anchors. Consecutive windows with one anchor form a *passage*.
-2. A passage goes to the shard of its anchor, unless that anchor occurs only once in the corpus.
-3. A shard that a common anchor overfills is searched in *heats* of ordinary size. The windows that are first in
+   so equal windows have equal anchors.
+2. An anchor that occurs more than once gets a *home*, one stretch of the corpus that has it. All its windows go to
+   the shard of that home, where a copy so meets its original in long *passages* of consecutive windows.
+3. A home that draws too much for one shard is searched in *heats* of ordinary size. The windows that are first in
    their heat meet again in a final, dealt by their own text.
 
 Hashes only decide where text goes. Every match is found by the index, on the words themselves.
@@ -16,39 +16,46 @@ Hashes only decide where text goes. Every match is found by the index, on the wo
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from refundry.llm.arrays import as_lists, chain_hashes, chunks, hash_words, offsets, ranges, split_words
-from refundry.llm.documents import TEXT, screened_join, screened_left_join
+from refundry.llm.arrays import CHUNK_BYTES, as_lists, hash_words, offsets, ranges, run_bounds, split_words
+from refundry.llm.blocks import ZONES, pack, rows_of, store_blocks, unpack, with_notes
+from refundry.llm.documents import TEXT
 from refundry.llm.fm_index import FMIndex
+from refundry.llm.tally import BUCKET_SIZE, PACKET, Tally
 from refundry.operators.frames import derive, summarise
-from refundry.operators.joins import CountedKeys, lookup
-from refundry.sources.scratch import materialise
+from refundry.operators.joins import CountedKeys, lookup, lookup_stored
+from refundry.sources.scratch import Store, materialise, workspace
 
-# A text that keeps repeating itself keeps its anchor. It is cut into more passages, which lose no window.
-_WINDOWS_PER_PASSAGE = 128
+# Longer passages are cut, which loses no window, so that a shard can stream thousands of them in step.
+_WINDOWS_PER_PASSAGE = 100
 
-_DOCUMENT = ("doc_id", "text_hash")
-_TAG = "coalesce(doc_id, text_hash)"
-_PASSAGE = "doc_id BIGINT, text_hash BIGINT, start INT, length INT, text STRING"
-_CLEANED = "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, spans ARRAY<STRUCT<start: INT, end: INT>>, text STRING"
+_PASSAGE = "doc_id BIGINT, block BIGINT, place BIGINT, length BIGINT, text STRING"
+_CLEANED = "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, spans ARRAY<STRUCT<start: LONG, stop: LONG>>, text STRING"
 
 
 @dataclass(frozen=True)
 class RepeatSearch:
-    """``min_words`` is the shortest run that counts. ``shard_words`` sizes a task's index and changes no result."""
+    """``min_words`` is the shortest run that counts.
+
+    The other fields change no result: the words in a task's index, the text in a block, and about how many anchors
+    a task adds up at a time.
+    """
 
     min_words: int = 13
-    shard_words: int = 2**18
+    shard_words: int = 2**19
+    block_bytes: int = CHUNK_BYTES
+    bucket_size: int = BUCKET_SIZE
 
     def __post_init__(self) -> None:
-        if self.min_words < 1 or self.shard_words < 1:
-            raise ValueError("min_words and shard_words must be positive")
+        if min(astuple(self)) < 1:
+            raise ValueError("all settings must be positive")
 
 
 def remove_repeats(documents: DataFrame, search: RepeatSearch) -> DataFrame:
@@ -56,164 +63,188 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch) -> DataFrame:
 
     A word goes if it lies in a run of ``min_words`` words that a document with a smaller id has too, as given.
     Words are what ASCII white space separates, compared exactly; those kept are joined by one space. A span
-    counts words from 0 and excludes its end.
+    runs from ``start``, counting words from 0, to before ``stop``.
 
     A null text is empty, and texts count in full. A null id comes after all others. Rows with equal ids never
     take words from each other, so repeated rows get equal results. Other columns are ignored, and no rows give
-    no rows. ``documents`` is read several times and should be a stored table.
+    no rows.
     """
-    spans = derive(materialise(repeated_spans(documents, search)), tag=_TAG)
-    marked = screened_left_join(_texts(documents), spans.drop("doc_id"), ["tag", "text_hash"])
-    return marked.select("doc_id", "spans", "text").mapInArrow(_strike_out, _CLEANED)
-
-
-def repeated_spans(documents: DataFrame, search: RepeatSearch) -> DataFrame:
-    """``doc_id``, ``text_hash`` and the disjoint ``spans`` of the documents that ``remove_repeats`` shortens."""
-    passages = materialise(_shared_passages(_texts(documents), search.min_words))
-    heats = materialise(_search(_dealt_to_heats(passages, search), search.min_words))
-    found, finalists = heats.where("text IS NULL"), heats.where("text IS NOT NULL")
-    if shards := _shard_count(finalists, search):
-        final = derive(finalists.distinct(), shard=f"pmod(xxhash64(text), {shards})", heat="bigint(NULL)")
-        found = found.unionByName(_search(final, search.min_words))
-    intervals = summarise(found, _DOCUMENT, found="collect_set(struct(start, start + length AS end))")
-    # With starts and ends sorted apart, the covered words have a gap wherever a start lies beyond the end before it.
-    ordered = derive(intervals, starts="sort_array(found.start)", ends="sort_array(found.end)")
-    merged = derive(
-        ordered,
-        start="filter(starts, (start, n) -> (start <= get(ends, n - 1)) IS NOT TRUE)",
-        end="filter(ends, (stop, n) -> (get(starts, n + 1) <= stop) IS NOT TRUE)",
-    )
-    return merged.selectExpr(*_DOCUMENT, "arrays_zip(start, `end`) AS spans")
-
-
-def _texts(documents: DataFrame) -> DataFrame:
+    blocks = _stored_blocks(documents, search)
+    with workspace() as store:
+        passages = store(_routed_passages(blocks, search, store))
+        heats = store(_search_heats(_dealt_to_heats(passages, search, store), search.min_words))
+        found, finalists = heats.where("text IS NULL"), heats.where("text IS NOT NULL")
+        if not finalists.isEmpty():
+            found = found.unionByName(_beaten_in_final(finalists, search))
+        intervals = materialise(found.select("block", "place", "length"))
+    return with_notes(blocks, intervals, "left").mapInArrow(_strike_out, _CLEANED)
+
+
+def _stored_blocks(documents: DataFrame, search: RepeatSearch) -> DataFrame:
+    def encode(chunk: pa.RecordBatch) -> dict:
+        words, codes, lengths = split_words(chunk["text"], keep_case=True)
+        return {"content": pack(chunk["doc_id"], words, codes, lengths), "length": [len(codes)]}
+
     texts = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT} AS text")
-    return derive(derive(texts, text_hash="xxhash64(text)"), tag=_TAG)
+    return store_blocks(texts, encode, "content BINARY, length BIGINT", search.block_bytes)
 
 
-class _Passages:
-    """The passages of some texts: each one's ``row``, its ``start`` and ``length`` in words, and its ``anchor``."""
+def _words_in(rows: DataFrame) -> int:
+    return summarise(rows, words="coalesce(sum(length), 0)").first().words
 
-    def __init__(self, texts: pa.Array, min_words: int) -> None:
-        self._words, self._codes, counts = split_words(texts, keep_case=True)
-        self.first_words = offsets(counts)
-        anchor_words = (min_words + 1) // 2
-        runs = hashes = hash_words(self._words)[self._codes]
-        for shift in range(1, anchor_words):
-            runs = chain_hashes(runs[:-1], hashes[shift:])
-        least = runs
-        for shift in range(1, min_words - anchor_words + 1):
-            least = np.minimum(least[:-1], runs[shift:])
 
-        windows = np.maximum(counts - min_words + 1, 0)
-        starts, anchors = ranges(np.zeros_like(windows), windows), least[ranges(self.first_words[:-1], windows)]
-        opens = starts % _WINDOWS_PER_PASSAGE == 0
-        opens[1:] |= anchors[1:] != anchors[:-1]
-        firsts = np.flatnonzero(opens)
-        self.row = np.repeat(np.arange(len(texts)), windows)[firsts]
-        self.start, self.anchor = starts[firsts], anchors[firsts]
-        self.length = np.diff(firsts, append=len(anchors)) + min_words - 1
-        self.place = self.first_words[self.row] + self.start
+def _joined(words: pa.Array, codes: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pc.binary_join(as_lists(words.take(codes), lengths), " ")
 
-    def texts(self, chosen: np.ndarray) -> pa.Array:
-        return _joined(self._words, self._codes[ranges(self.place[chosen], self.length[chosen])], self.length[chosen])
 
+class _Block:
+    """Documents end to end, as ``codes`` into a list of ``words``. A *place* is an index into the codes."""
 
-def _joined(words: pa.Array, codes: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return pc.binary_join(as_lists(words.cast(pa.string()).take(codes), lengths), " ")
+    def __init__(self, content: pa.BinaryScalar) -> None:
+        self.doc_ids, self.words, codes, lengths = unpack(content)
+        self.codes, self.bounds = codes.to_numpy(), offsets(lengths.to_numpy())
 
+    def rows_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, places, "right") - 1
 
-def _passage_rows(
-    source: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, texts: pa.Array
-) -> pa.RecordBatch:
-    places = {"start": starts.astype(np.int32), "length": lengths.astype(np.int32)}
-    return pa.record_batch({**{name: source[name].take(rows) for name in _DOCUMENT}, **places, "text": texts})
+    def anchors(self, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each run of a document's windows that share an anchor: its place, its windows and that anchor."""
+        anchor_words = (min_words + 1) // 2
+        runs = hashes = hash_words(self.words)[self.codes]
+        for shift in range(1, anchor_words):
+            runs = runs[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[shift:]
+        least = runs.copy()
+        for shift in range(1, min_words - anchor_words + 1):
+            np.minimum(least[:-shift], runs[shift:], out=least[:-shift])
+        windows = np.maximum(np.diff(self.bounds) - min_words + 1, 0)
+        places = ranges(self.bounds[:-1], windows)
+        cuts = run_bounds(least[places], also=offsets(windows))
+        return places[cuts[:-1]], np.diff(cuts), least[places[cuts[:-1]]]
 
 
-def _shared_passages(texts: DataFrame, min_words: int) -> DataFrame:
-    """The passages whose anchor occurs more than once. No text is shuffled to find them."""
+def _routed_passages(blocks: DataFrame, search: RepeatSearch, store: Store) -> DataFrame:
+    """Every window whose anchor occurs more than once, in passages with their ``home``."""
+    min_words = search.min_words
+    tally = Tally(min_count=2, expected=_words_in(blocks) * 2 // (min_words // 2 + 2), bucket_size=search.bucket_size)
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            passages = _Passages(chunk["text"], min_words)
-            _, first, same, counts = np.unique_all(passages.anchor)
-            tags = chunk["tag"].to_numpy()[passages.row]
-            # One occurrence per chunk speaks for an anchor. The others need no answer, and are scattered.
-            meeting = chain_hashes(passages.anchor + tags.view(np.uint64), passages.place.view(np.uint64))
-            meeting[first] = passages.anchor[first]
-            columns = [meeting.view(np.int64), tags, passages.start.astype(np.int32), counts[same] > 1]
-            yield pa.record_batch(columns, ["meeting", "tag", "start", "recurs"])
+        for number, content in rows_of(batches, "block", "content"):
+            block = _Block(content)
+            places, _, anchors = block.anchors(min_words)
+            distinct, slots = np.unique(tally.fingerprints(anchors), return_inverse=True)
+            zones = np.full(len(distinct), ZONES - 1)
+            np.minimum.at(zones, slots, places * ZONES // len(block.codes))
+            yield tally.packets(number.as_py(), distinct, np.bincount(slots), zones=zones)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            passages, starts = _Passages(chunk["text"], min_words), chunk["starts"]
-            wanted = np.repeat(passages.first_words[:-1], starts.value_lengths()) + starts.flatten().to_numpy()
-            chosen = np.flatnonzero(np.isin(passages.place, wanted))
-            places = (passages.row[chosen], passages.start[chosen], passages.length[chosen])
-            anchors = pa.array(passages.anchor[chosen].view(np.int64))
-            yield _passage_rows(chunk, *places, passages.texts(chosen)).append_column("anchor", anchors)
-
-    anchors = texts.select("tag", "text").mapInArrow(announce, "meeting BIGINT, tag BIGINT, start INT, recurs BOOLEAN")
-    shared = derive(anchors, met="count(*) OVER (PARTITION BY meeting)").where("recurs OR met > 1")
-    marks = materialise(summarise(shared, ["tag"], starts="sort_array(collect_set(start))"))
-    return screened_join(texts, marks, "tag").mapInArrow(cut, f"{_PASSAGE}, anchor BIGINT")
-
-
-def _shard_count(passages: DataFrame, search: RepeatSearch) -> int:
-    return -(-summarise(passages, words="coalesce(sum(length), 0)").first().words // search.shard_words)
-
-
-def _dealt_to_heats(passages: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Stored passages with their ``shard`` and, if that has twice the words it should, a ``heat`` within it."""
-    dealt = derive(
-        passages,
-        shard=f"pmod(xxhash64(anchor), {max(_shard_count(passages, search), 1)})",
-        lot="xxhash64(_metadata.file_name, _metadata.row_index)",
-    )
-    sizes = summarise(dealt, ["shard"], heats=f"sum(length) DIV {search.shard_words}")
-    crowded = materialise(sizes.where("heats > 1"))
-    told = lookup(dealt, crowded, ["shard"], scatter_by="lot", keys_like=CountedKeys(crowded, "heats"))
-    return derive(told, heat="pmod(xxhash64(lot), heats)").drop("anchor", "lot", "heats")
-
-
-def _search(passages: DataFrame, min_words: int) -> DataFrame:
-    """The intervals that an earlier document of the same shard and heat has, and with their text a heat's winners."""
-
-    def search_shard(table: pa.Table) -> pa.Table:
-        (shard,) = table.combine_chunks().to_batches()
-        ages = pc.rank(shard["doc_id"], tiebreaker="dense").to_numpy().astype(np.int32)
-        distinct = shard["text"].dictionary_encode()
-        copy_of, oldest = distinct.indices.to_numpy(), np.full(len(distinct.dictionary), ages.max())
-        np.minimum.at(oldest, copy_of, ages)
-        words, codes, sizes = split_words(distinct.dictionary, keep_case=True)
-        index, lengths = FMIndex(codes, sizes, oldest), sizes[copy_of]
-        streamed = codes[ranges(offsets(sizes)[copy_of], lengths)]
-        matched = index.matching_statistics(streamed, lengths, ages)
-
-        rows, starts = np.repeat(np.arange(len(shard)), lengths), ranges(shard["start"].to_numpy(), lengths)
+        for number, content, notes in rows_of(batches, "block", "content", "notes"):
+            block = _Block(content)
+            places, windows, anchors = block.anchors(min_words)
+            distinct, slots = np.unique(tally.fingerprints(anchors), return_inverse=True)
+            home_of_slot = np.full(len(distinct), -1)
+            home_of_slot.put(*(lists.flatten().to_numpy() for lists in notes.values.flatten()))
+            shared = np.flatnonzero(home_of_slot[slots] >= 0)
+            places, windows, homes = _merged(block, places[shared], windows[shared], home_of_slot[slots[shared]])
+            lengths = windows + min_words - 1
+            owners = {"doc_id": block.doc_ids.take(block.rows_at(places)), "block": pa.repeat(number, len(places))}
+            texts = _joined(block.words, block.codes[ranges(places, lengths)], lengths)
+            yield pa.record_batch({**owners, "place": places, "length": lengths, "text": texts, "home": homes})
+
+    pointers = store(tally.frequent(blocks.select("block", "content").mapInArrow(announce, PACKET)).drop("kind"))
+    return with_notes(blocks, pointers).mapInArrow(cut, f"{_PASSAGE}, home BIGINT")
+
+
+def _merged(block: _Block, places: np.ndarray, windows: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join adjacent runs of windows with one document and home, and cut them up again at even lengths."""
+    before = offsets(windows)
+    cuts = reduce(np.union1d, map(run_bounds, (homes, block.rows_at(places), places - before[:-1])))
+    sizes = np.diff(before[cuts])
+    pieces = -(-sizes // _WINDOWS_PER_PASSAGE)
+    first, skipped = np.repeat(cuts[:-1], pieces), ranges(np.zeros_like(pieces), pieces) * _WINDOWS_PER_PASSAGE
+    return places[first] + skipped, np.minimum(np.repeat(sizes, pieces) - skipped, _WINDOWS_PER_PASSAGE), homes[first]
+
+
+def _dealt_to_heats(passages: DataFrame, search: RepeatSearch, store: Store) -> DataFrame:
+    """Stored passages with their ``shard`` or, if their home alone would overfill one, with a ``heat`` of their own."""
+    sizes = summarise(passages, ["home"], heats=f"ceil(sum(length) / {search.shard_words})")
+    crowded, shards = store(sizes.where("heats > 1")), _words_in(passages) // search.shard_words + 1
+    told = lookup(passages, crowded, ["home"], scatter_by="block, place", keys_like=CountedKeys(crowded, "heats"))
+    shard = f"IF(heats IS NULL, pmod(xxhash64(home), {shards}), home)"
+    return derive(told, shard=shard, heat="pmod(hash(block, place), heats)").drop("home", "heats")
+
+
+def _matching_statistics(shard: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Index a shard's distinct passages and stream all through it, each against the documents before its own.
+
+    Returns the shard's words, the passages as codes with their lengths, and the length of the match at each code.
+    """
+    ages = pc.rank(shard["doc_id"], tiebreaker="dense").to_numpy().astype(np.int32)
+    distinct = shard["text"].combine_chunks().dictionary_encode()
+    copy_of, oldest = distinct.indices.to_numpy(), np.full(len(distinct.dictionary), ages.max())
+    np.minimum.at(oldest, copy_of, ages)
+    words, codes, sizes = split_words(distinct.dictionary, keep_case=True)
+    streamed, lengths = codes[ranges(offsets(sizes)[copy_of], sizes[copy_of])], sizes[copy_of]
+    return words, streamed, lengths, FMIndex(codes, sizes, oldest).matching_statistics(streamed, lengths, ages)
+
+
+def _search_heats(passages: DataFrame, min_words: int) -> DataFrame:
+    """The intervals that an earlier document of the same shard or heat has, and with their text a heat's winners."""
+
+    def search_shard(shard: pa.Table) -> pa.Table:
+        words, codes, lengths, matched = _matching_statistics(shard)
+        bounds = offsets(lengths)
+
+        def report(starts: np.ndarray, sizes: np.ndarray, texts: pa.Array) -> pa.Table:
+            rows = np.searchsorted(bounds, starts, "right") - 1
+            places = shard["place"].to_numpy()[rows] + starts - bounds[rows]
+            owners = {name: shard[name].take(rows) for name in ("doc_id", "block")}
+            return pa.table({**owners, "place": places, "length": sizes, "text": texts})
+
         longest = np.flatnonzero((matched >= min_words) & (np.diff(matched, prepend=0) >= 0))
-        no_texts = pa.nulls(len(longest), pa.string())
-        results = [_passage_rows(shard, rows[longest], starts[longest], matched[longest], no_texts)]
-        if shard["heat"][0].is_valid:
-            windows = ranges(offsets(lengths)[:-1], lengths - min_words + 1)
-            winners = windows[matched[windows] < min_words]
-            widths = np.full(len(winners), min_words)
-            texts = _joined(words, streamed[ranges(winners, widths)], widths)
-            results.append(_passage_rows(shard, rows[winners], starts[winners], widths, texts))
-        return pa.Table.from_batches(results)
+        found = report(longest, matched[longest], pa.nulls(len(longest), pa.string()))
+        if not shard["heat"][0].is_valid:
+            return found
+        windows = ranges(bounds[:-1], lengths - min_words + 1)
+        winners = windows[matched[windows] < min_words]
+        widths = np.full(len(winners), min_words)
+        texts = _joined(words, codes[ranges(winners, widths)], widths)
+        return pa.concat_tables([found, report(winners, widths, texts)])
 
     return passages.groupBy("shard", "heat").applyInArrow(search_shard, _PASSAGE)
 
 
+def _beaten_in_final(finalists: DataFrame, search: RepeatSearch) -> DataFrame:
+    """The winners of a heat that an earlier document has in another. A document enters each of its windows once."""
+
+    def search_shard(shard: pa.Table) -> pa.Table:
+        *_, matched = _matching_statistics(shard)
+        return shard.filter(matched[:: search.min_words] == search.min_words).select(["doc_id", "text"])
+
+    shards = _words_in(finalists) // search.shard_words + 1
+    entrants = derive(finalists.select("doc_id", "text").distinct(), shard=f"pmod(xxhash64(text), {shards})")
+    beaten = entrants.groupBy("shard").applyInArrow(search_shard, "doc_id BIGINT, text STRING")
+    entry = "struct(doc_id, text) AS entry"
+    entered = finalists.selectExpr("*", entry)
+    return lookup_stored(entered, beaten.selectExpr(entry), ["entry"], "block, place", how="inner").drop("entry")
+
+
 def _strike_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        words, codes, counts = split_words(chunk["text"], keep_case=True)
-        bounds, span_counts = offsets(counts), chunk["spans"].value_lengths().fill_null(0).to_numpy()
-        spans = chunk["spans"].flatten()
-        starts, ends = (field.to_numpy() for field in spans.flatten())
-        stays = np.ones(len(codes), bool)
-        stays[ranges(np.repeat(bounds[:-1], span_counts) + starts, ends - starts)] = False
-        kept = np.diff(offsets(stays)[bounds])
-        figures = {"doc_id": chunk["doc_id"], "n_words": counts, "n_removed": counts - kept}
-        text = _joined(words, codes[stays], kept)
-        yield pa.record_batch({**figures, "spans": as_lists(spans, span_counts), "text": text})
+    for content, notes in rows_of(batches, "content", "notes"):
+        block = _Block(content)
+        stays = np.ones(len(block.codes), bool)
+        if notes.is_valid:
+            stays[ranges(*(field.to_numpy() for field in notes.values.flatten()))] = False
+        counts, kept = np.diff(block.bounds), np.diff(offsets(stays)[block.bounds])
+        cuts = run_bounds(stays, also=block.bounds)
+        gone = np.flatnonzero(~stays[cuts[:-1]])
+        rows = block.rows_at(cuts[gone])
+        spans = pa.StructArray.from_arrays([cuts[gone + end] - block.bounds[rows] for end in (0, 1)], ["start", "stop"])
+        yield pa.record_batch(
+            {
+                "doc_id": block.doc_ids,
+                "n_words": counts,
+                "n_removed": counts - kept,
+                "spans": as_lists(spans, np.bincount(rows, minlength=len(counts))),
+                "text": _joined(block.words, block.codes[stays], kept),
+            }
+        )

@@ -76,7 +76,8 @@ def test_copies_edits_and_chance_repeats_in_many_small_shards(spark, rng, withou
     originals = [prose(rng, rng.randrange(20, 300), vocabulary) for _ in range(15)]
     texts = originals + [edit(rng, rng.choice(originals), rng.randrange(6)) for _ in range(25)]
     rows = list(zip(rng.sample(range(-50, 50), len(texts)), map(" ".join, texts)))
-    assert cleaned(spark, rows, RepeatSearch(width, shard_words=700)) == plainly_cleaned(rows, width)
+    search = RepeatSearch(width, shard_words=700, block_bytes=3000, bucket_size=200)
+    assert cleaned(spark, rows, search) == plainly_cleaned(rows, width)
 
 
 def test_common_lines_are_split_over_heats_and_lose_no_match(spark, rng, without_broadcasts):
@@ -86,12 +87,28 @@ def test_common_lines_are_split_over_heats_and_lose_no_match(spark, rng, without
     search = RepeatSearch(shard_words=1500)
     assert cleaned(spark, rows, search) == plainly_cleaned(rows, 13)
 
-    passages = materialise(repeats._shared_passages(repeats._texts(table(spark, rows)), 13))
-    dealt = repeats._dealt_to_heats(passages, search)
+    blocks = repeats._stored_blocks(table(spark, rows), search)
+    passages = materialise(repeats._routed_passages(blocks, search, materialise))
+    dealt = repeats._dealt_to_heats(passages, search, materialise).where("heat IS NOT NULL")
     assert max(row[-1] for row in dealt.groupBy("shard").sum("length").collect()) > 5 * search.shard_words
     assert max(row[-1] for row in dealt.groupBy("shard", "heat").sum("length").collect()) < 2 * search.shard_words
 
 
+def test_a_copy_meets_its_original_in_long_passages_and_other_text_stays_where_it_is(spark, rng):
+    copied = " ".join(prose(rng, 2000))
+    rows = [(1, f"{' '.join(prose(rng, 100_000))} {copied}"), (2, f"{copied} {' '.join(prose(rng, 100_000))}")]
+    blocks = repeats._stored_blocks(table(spark, rows), RepeatSearch())
+    assert 4000 <= repeats._words_in(repeats._routed_passages(blocks, RepeatSearch(), materialise)) < 5000
+
+
+def test_an_anchor_keeps_its_home_when_its_bucket_is_settled_in_turns(spark, rng, configured):
+    line = prose(rng, 14)
+    rows = [(-n, " ".join(prose(rng, 3) + line)) for n in range(60)]
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        search = RepeatSearch(shard_words=100, block_bytes=1, bucket_size=4)
+        assert cleaned(spark, rows, search) == plainly_cleaned(rows, 13)
+
+
 def test_odd_rows(spark, rng):
     line, other = " ".join(prose(rng, 20)), " ".join(prose(rng, 20))
     rows = [
