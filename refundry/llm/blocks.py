@@ -12,8 +12,6 @@ from refundry.llm.arrays import as_lists, chunks
 from refundry.operators.frames import derive, summarise
 from refundry.sources.scratch import materialise_bucketed
 
-BLOCK_BYTES = 2**24
-
 # Block numbers lie this far apart, so that the numbers in between can name the zones of a block.
 ZONES = 256
 

@@ -21,18 +21,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from refundry.llm.arrays import (
-    as_lists,
-    blanked,
-    bytes_of,
-    chain_hashes,
-    hash_words,
-    offsets,
-    ranges,
-    run_bounds,
-    split_words,
-)
-from refundry.llm.blocks import BLOCK_BYTES, pack, rows_of, store_blocks, unpack, with_notes
+from refundry.llm.arrays import as_lists, blanked, bytes_of, chain_hashes, offsets, run_bounds, split_words
+from refundry.llm.blocks import pack, rows_of, store_blocks, unpack, with_notes
 from refundry.llm.documents import TEXT
 from refundry.llm.tally import BUCKET_SIZE, PACKET, Tally
 from refundry.operators.frames import summarise
@@ -54,7 +44,7 @@ class PhraseSearch:
 
     max_words: int = 4
     min_count: int = 30
-    block_bytes: int = BLOCK_BYTES
+    block_bytes: int = 2**23
     bucket_size: int = BUCKET_SIZE
     fingerprint_bits: int = 32
 
@@ -80,19 +70,17 @@ def count_phrases(documents: DataFrame, search: PhraseSearch) -> tuple[DataFrame
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, content in rows_of(batches, "block", "content"):
             for n_words, _, hashes in _Block.read(content).hashes(search.max_words):
-                distinct, counts = np.unique(tally.fingerprints(hashes), return_counts=True)
-                yield tally.packets(number.as_py(), distinct, counts, kind=n_words)
+                yield tally.packets(number.as_py(), *_in_slots(tally.fingerprints(hashes)), kind=n_words)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content, notes in rows_of(batches, "content", "notes"):
             block, (kinds, slot_lists) = _Block.read(content), notes.values.flatten()
-            for n_words, starts, hashes in block.hashes(search.max_words):
+            for n_words, fits, hashes in block.hashes(search.max_words):
                 slots = slot_lists.filter(pc.equal(kinds, n_words)).flatten().to_numpy()
                 fingerprints = tally.fingerprints(hashes)
-                order = np.argsort(fingerprints)
-                runs = run_bounds(fingerprints[order])
-                sizes = runs[slots + 1] - runs[slots]
-                yield block.verified(n_words, starts[order[ranges(runs[slots], sizes)]], sizes)
+                pointer = pc.index_in(fingerprints, pa.array(_in_slots(fingerprints)[0][slots]))
+                starts = np.flatnonzero(fits).compress(pointer.is_valid().to_numpy(zero_copy_only=False))
+                yield block.verified(n_words, starts, pointer.drop_null().to_numpy())
 
     pointers = tally.frequent(blocks.select("block", "content").mapInArrow(announce, PACKET)).drop("homes")
     spelt = with_notes(blocks, pointers).mapInArrow(spell, "lang STRING, phrase STRING, occurrences BIGINT")
@@ -138,28 +126,49 @@ class _Block:
         return {"content": pack(*vars(self).values()), "sizes": as_lists(sizes, [len(sizes)])}
 
     def hashes(self, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each number of words: where such n-grams start, and their 64-bit hashes."""
-        values = chain_hashes(hash_words(self.langs), hash_words(self.words))[self.codes]
-        prefixes = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * _powers(_BASE, len(values)), out=prefixes[1:])
-        unshift = _powers(pow(_BASE, -1, 2**64), len(values))
+        """For each number of words: at which words such an n-gram starts, and the 64-bit hash of each."""
+        polynomial = _Polynomial(chain_hashes(*map(_spelling_hashes, (self.langs, self.words)))[self.codes])
+        fits, bounds = np.ones(len(self.codes), bool), offsets(self.pieces)
         for n_words in range(1, max_words + 1):
-            starts = ranges(offsets(self.pieces)[:-1], np.maximum(self.pieces - n_words + 1, 0))
-            yield n_words, starts, (prefixes[starts + n_words] - prefixes[starts]) * unshift[starts]
-
-    def verified(self, n_words: int, starts: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
-        """The phrases in runs of occurrences that share a fingerprint. One unlike its run's first counts alone."""
-        bounds = offsets(sizes)
-        firsts, alike = np.repeat(starts[bounds[:-1]], sizes), np.ones(len(starts), bool)
+            yield n_words, fits, polynomial.of(slice(None, -n_words), slice(n_words, None)).compress(fits)
+            fits[np.maximum(bounds[1:] - n_words, bounds[:-1])] = False
+
+    def verified(self, n_words: int, starts: np.ndarray, pointer: np.ndarray) -> pa.RecordBatch:
+        """Count the occurrences behind each pointer that read like its first. Any other is a phrase of its own."""
+        firsts = np.full(pointer.max(initial=-1) + 1, len(self.codes))
+        np.minimum.at(firsts, pointer, starts)
+        alike = np.ones(len(starts), bool)
         for word in range(n_words):
-            alike &= self.codes[starts + word] == self.codes[firsts + word]
+            alike &= self.codes[starts + word] == self.codes[firsts + word][pointer]
         strangers = starts[~alike]
-        shown = np.concatenate((starts[bounds[:-1]], strangers))
-        counts = np.concatenate((np.diff(offsets(alike)[bounds]), np.ones_like(strangers)))
+        shown = np.concatenate((firsts, strangers))
+        counts = np.concatenate((np.bincount(pointer[alike]), np.ones_like(strangers)))
         words = (self.words.take(self.codes[shown + word]) for word in range(n_words))
         phrases = pc.binary_join_element_wise(*words, " ")
         return pa.record_batch({"lang": self.langs.take(self.codes[shown]), "phrase": phrases, "occurrences": counts})
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.full(count, base, np.uint64))
+class _Polynomial:
+    """The prefix sums of a polynomial modulo 2^64, from which the hash of any run of its values takes one step."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        bases = (_BASE, pow(_BASE, -1, 2**64))
+        powers, self._unshift = (np.full(len(values) + 1, base, np.uint64).cumprod() for base in bases)
+        powers[0] = 0
+        powers[1:] *= values
+        self._prefixes = np.cumsum(powers, out=powers)
+
+    def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        return (self._prefixes[ends] - self._prefixes[starts]) * self._unshift[starts]
+
+
+def _spelling_hashes(strings: pa.Array) -> np.ndarray:
+    data, bounds = bytes_of(strings)
+    return _Polynomial(data).of(bounds[:-1], bounds[1:]).byteswap()
+
+
+def _in_slots(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct fingerprints in ascending order, and how often each occurs."""
+    ordered = np.sort(fingerprints)
+    runs = run_bounds(ordered)
+    return ordered[runs[:-1]], np.diff(runs)
