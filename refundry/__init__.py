@@ -2,6 +2,7 @@
 
 from refundry.audit import Audit
 from refundry.desk import Desk
+from refundry.explorer import RunExplorer
 from refundry.policy import Policy
 
-__all__ = ["Audit", "Desk", "Policy"]
+__all__ = ["Audit", "Desk", "Policy", "RunExplorer"]

@@ -5,10 +5,9 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from refundry.functions.parsing import quarter_label
-from refundry.functions.sql import TOTAL_TYPE, as_rows, first_match, literal, recode, tally, total
+from refundry.functions.sql import TOTAL_TYPE, as_rows, literal, recode, tally, total
 from refundry.operators.frames import derive, stack, summarise
 from refundry.plans import tickets as ticket_plans
 from refundry.plans.summary import TOGETHER, Scope, measured
@@ -150,19 +149,18 @@ def _bridge_entries(sums: DataFrame) -> DataFrame:
 
 
 def _split_entries(tickets: DataFrame) -> DataFrame:
-    groups = measured(tickets).groupingSets([[column] for column in _SPLITS], *_SPLITS).agg(
-        F.expr(f"{tally('refunds')} AS refund_count"),
-        F.expr(f"{total('refund_amount_norm')} AS refund_value_inr"),
-    )
-    entries = groups.where("coalesce(source_system, month, quarter) IS NOT NULL OR refund_count > 0").selectExpr(
-        f"{first_match((f'{column} IS NOT NULL', literal(name)) for column, name in _SPLITS.items())} AS section",
-        "coalesce(month, quarter, 'all') AS period",
-        "coalesce(source_system, refund_reason_code, agent_id, 'all reasons') AS item",
-        "refund_count",
-        "refund_value_inr",
+    """Sources and periods are listed even without a refund; reasons and agents are not."""
+    labels = as_rows(["split", "label"], [[literal(column), column] for column in _SPLITS])
+    labelled = measured(tickets).selectExpr("refunds", "refund_amount_norm", labels).where("label IS NOT NULL")
+    sums = {"refund_count": tally("refunds"), "refund_value_inr": total("refund_amount_norm")}
+    groups, is_period = summarise(labelled, ["split", "label"], **sums), "split IN ('month', 'quarter')"
+    return groups.where(f"{is_period} OR split = 'source_system' OR refund_count > 0").selectExpr(
+        f"{recode('split', _SPLITS)} AS section",
+        f"IF({is_period}, label, 'all') AS period",
+        f"IF({is_period}, 'all reasons', label) AS item",
+        *sums,
         "'Part of the canonical total, in rupees.' AS note",
     )
-    return entries.where("section IS NOT NULL")
 
 
 def source_split(lines: DataFrame, refunds: DataFrame) -> DataFrame:
