@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One audit compiles more stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Every sort and aggregate zeroes a whole page first, which by default is up to 64 MB however few its rows.
+    "spark.buffer.pageSize": "4m",
     # Spark describes a plan anew after every stage, and the long form of these wide plans takes a while.
     "spark.sql.ui.explainMode": "simple",
     # No job adds classes to its session, so generated code need not ask the driver for each one that it looks up.

@@ -36,12 +36,13 @@ def read_published(spark: SparkSession, public_dir: str, *names: str) -> list[Da
     missing = [name for name in names if not files.exists(spark, f"{public_dir}/{name}")]
     if missing:
         raise MissingInputError(f"not published in {public_dir}: {', '.join(missing)}")
+    aggregates = [_read(spark, f"{public_dir}/{name}", StructType.fromDDL(_SCHEMAS[name])) for name in names]
     runs: dict[str | None, list[str]] = {}
     for name in names:
         runs.setdefault(written_by(spark, f"{public_dir}/{name}"), []).append(name)
     if len(runs) > 1:
         raise IncompleteRunError(f"{public_dir} mixes runs: {' against '.join(map(', '.join, runs.values()))}")
-    return [_read(spark, f"{public_dir}/{name}", StructType.fromDDL(_SCHEMAS[name])) for name in names]
+    return aggregates
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
