@@ -4,7 +4,9 @@ import duckdb
 import pytest
 
 from refundry.llm import jobs, statements
+from refundry.llm.languages import keep_identified, train_languages
 from tests.comparison import assert_same_rows
+from tests.llm.corpus import table
 from tests.rows import by_key, read_table
 
 
@@ -35,6 +37,13 @@ def test_held_out_documents_get_their_labelled_language(spark, medium_tables):
     assert sum(labels[doc] == guess for doc, guess in guesses.items()) >= 0.98 * len(guesses)
 
 
+def test_other_scripts_and_gibberish_do_not_pass_for_a_sample_language(spark, medium_tables):
+    # Made-up texts in Thai, in Russian and in no language.
+    texts = ["ภาษาไทยเป็นภาษาราชการ", "Съешь же ещё этих мягких булок", "qzx jkw vvvb xkcdq wrtp zzq"]
+    model = train_languages(jobs.read_table(spark, medium_tables, "documents"))
+    assert keep_identified(table(spark, enumerate(texts)), model).collect() == []
+
+
 def test_good_documents_score_lower_than_poor_ones(spark, large_tables):
     scores = by_key(jobs.quality_scores(spark, large_tables), "doc_id", "loss_difference")
     labels = read_table(large_tables, "labels")
