@@ -89,6 +89,7 @@ class Audit:
         self.policy = desk.policy
         self._keep = keep
         self._built = dict(stored)
+        self._observed: Callable[[], DataFrame] | None = None
         self._failures: dict[str, Exception] = {}
         self._locks: dict[str, threading.Lock] = {}
 
@@ -136,7 +137,7 @@ class Audit:
         fact, store = self._plan("canonical_tickets"), partial(self._keep, "canonical_tickets")
         if self.desk.scope.keys:
             return store(fact)
-        stored, self._built["_observed"] = observed(fact, store, **checks.ticket_measures(self.policy))
+        stored, self._observed = observed(fact, store, **checks.ticket_measures(self.policy))
         return stored
 
     @_result
@@ -267,8 +268,8 @@ class Audit:
     def _ticket_measures(self) -> DataFrame:
         """Taken while the fact was written or, for one that was handed in or has groups, in one pass over it."""
         fact, scope = self.canonical_tickets, self.desk.scope
-        if "_observed" in self._built:
-            return self._built["_observed"]
+        if self._observed:
+            return self._observed()
         measures = summarise(fact, scope.keys, **checks.ticket_measures(self.policy, fact.columns))
         if scope.keys:
             measures = scope.groups.join(measures, scope.keys, "left").fillna(0)
@@ -278,14 +279,19 @@ class Audit:
     def key_checks(self) -> DataFrame:
         """Checks of deduplication and ids."""
         parts = self._gather(kept="canonical_tickets", dropped="dropped_duplicates", cases="_cases")
-        return checks.key_checks(self.desk.export, policy=self.policy, scope=self.desk.scope, **parts)
+        verdicts = checks.key_checks(self.desk.export, policy=self.policy, scope=self.desk.scope, **parts)
+        return compact(materialise(verdicts))
+
+    @_result
+    def _dropped_sums(self) -> DataFrame:
+        return compact(materialise(reconciliation.dropped_sums(self.dropped_duplicates, self.desk.scope)))
 
     @_result
     def tie_out_checks(self) -> DataFrame:
         """Checks of totals against each other."""
         parts = self._gather(
             measures="_ticket_measures",
-            dropped="dropped_duplicates",
+            dropped="_dropped_sums",
             independent="independent_totals",
             bridge="quarterly_bridge",
             periods="period_refunds",

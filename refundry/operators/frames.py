@@ -63,15 +63,19 @@ def with_grand_totals(frame: DataFrame, by: Sequence[str] = (), /, **measures: s
 
 def observed(
     frame: DataFrame, store: Callable[[DataFrame], DataFrame], /, **measures: str
-) -> tuple[DataFrame, DataFrame]:
-    """Store a frame, and return it with one row of aggregates that were taken from its rows on their way out.
+) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Store a frame. Returns it, and a function for one row of aggregates taken from its rows on their way out.
 
     ``store`` must not shuffle them. Spark counts a task of the last stage once, however often it has to be rerun.
     """
     watch = Observation()
     stored = store(frame.observe(watch, *(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items())))
-    figures = watch.get
-    return stored, constant_rows(frame.sparkSession, list(figures), [list(figures.values())]).coalesce(1)
+
+    def figures() -> DataFrame:
+        seen = watch.get
+        return constant_rows(frame.sparkSession, list(seen), [list(seen.values())]).coalesce(1)
+
+    return stored, figures
 
 
 def sort_by(frame: DataFrame, *order: str) -> DataFrame:

@@ -94,12 +94,18 @@ def bridge(sums: DataFrame, scope: Scope = TOGETHER) -> DataFrame:
     return derive(steps, bridge_check_inr=_money(gap))
 
 
+def dropped_sums(dropped: DataFrame, scope: Scope = TOGETHER) -> DataFrame:
+    """The raw amounts of the dropped lines, added up by quarter."""
+    quarter = f"{quarter_label('created_at')} AS quarter"
+    return summarise(dropped, [*scope.keys, quarter], refund_amount_raw="sum(refund_amount_raw)")
+
+
 def closing(stated: DataFrame, kept: DataFrame, dropped: DataFrame, scope: Scope = TOGETHER) -> DataFrame:
-    """Per quarter: whether a bridge ``closes`` when its steps are summed from the kept and dropped rows themselves."""
+    """Per quarter: whether a bridge ``closes`` when its steps are summed from the kept rows and ``dropped_sums``."""
     sides = stack(
         stated.where("quarter != 'TOTAL'"),
         kept.selectExpr(*scope.keys, "quarter", "refund_amount_raw", "refund_amount_norm"),
-        dropped.selectExpr(*scope.keys, f"{quarter_label('created_at')} AS quarter", "refund_amount_raw"),
+        dropped,
     )
     agreements = (
         f"{total('raw_export_inr')} = {total('refund_amount_raw')}",

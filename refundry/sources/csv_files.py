@@ -48,6 +48,12 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
     return _reader(spark, schema, "\n").csv(path, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
 
 
+def written_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``file_path`` of each data record in folders that ``write_csv`` wrote, in one scan whatever their columns."""
+    records = _reader(spark, "first_cell STRING", "\n").csv(list(paths), enforceSchema=True)
+    return records.select("_metadata.file_path")
+
+
 def read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     """The column names and the line ending of a CSV file, or of one file of a folder."""
     first = spark.read.text(path, lineSep="\n").first()

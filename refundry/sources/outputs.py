@@ -12,11 +12,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from refundry.functions.sql import literal, recode
+from refundry.functions.sql import literal
 from refundry.operators.frames import constant_rows, stack, summarise
 from refundry.session import concurrently
 from refundry.sources import files, scratch
-from refundry.sources.csv_files import read_written_csv, write_csv
+from refundry.sources.csv_files import read_written_csv, write_csv, written_records
 from refundry.sources.tables import MissingInputError, Tables
 
 PROCESSED, PRIVATE, PUBLIC = "processed", "private", "public"
@@ -106,6 +106,7 @@ class Outputs(StoredOutputs):
         super().__init__(tables.spark, scratch.new_folder(tables.spark, "outputs") if folder is None else folder)
         self.run_id = uuid.uuid4().hex
         self.written: dict[tuple[str, str], DataFrame] = {}
+        self._reports: set[tuple[str, str]] = set()
         if folder is not None:
             tiers = [f"{self.folder}/{tier}" for tier in (PROCESSED, PRIVATE, PUBLIC)]
             files.require_apart(self.spark, tiers, filter(None, [*tables.paths(), other_input]))
@@ -130,6 +131,7 @@ class Outputs(StoredOutputs):
     def report(self, tier: str, name: str, frame: DataFrame) -> DataFrame:
         """Store a report as CSV with headers."""
         path = self.claim(tier, name, format="csv", schema=frame.schema.jsonValue())
+        self._reports.add((tier, name))
         return self._seal(tier, name, write_csv(frame, path, mode="overwrite"))
 
     def document(self, tier: str, name: str, frame: DataFrame) -> DataFrame:
@@ -146,13 +148,19 @@ class Outputs(StoredOutputs):
 
     def inventory(self) -> DataFrame:
         """Everything written so far, with the number of rows found on reading it back."""
-        results = dict(enumerate(sorted(self.written)))
-        rows = (self.written[result].selectExpr(f"{number} AS output", "1 AS n") for number, result in results.items())
-        always = constant_rows(self.spark, ["output", "n"], [(number, 0) for number in results])
-        counts = summarise(stack(*rows, always), ["output"], row_count="sum(n)")
-        tier, name = (recode("output", {number: result[part] for number, result in results.items()}) for part in (0, 1))
-        location = f"concat_ws('/', {literal(self.folder)}, {tier}, {name}) AS location"
-        return counts.selectExpr(f"{tier} AS tier", f"{name} AS result_name", "row_count", location)
+        keys = ["tier", "result_name"]
+        rows = [
+            stored.selectExpr(f"{literal(tier)} AS tier", f"{literal(name)} AS result_name", "1 AS n")
+            for (tier, name), stored in self.written.items()
+            if (tier, name) not in self._reports
+        ]
+        if self._reports:
+            folders = (f"split_part(file_path, '/', {place}) AS {key}" for place, key in enumerate(keys, -3))
+            records = written_records(self.spark, [self.path(*report) for report in sorted(self._reports)])
+            rows.append(records.selectExpr(*folders, "1 AS n"))
+        always = constant_rows(self.spark, [*keys, "n"], [(*result, 0) for result in self.written])
+        location = f"concat_ws('/', {literal(self.folder)}, tier, result_name) AS location"
+        return summarise(stack(*rows, always), keys, row_count="sum(n)").selectExpr("*", location)
 
     def _seal(self, tier: str, name: str, stored: DataFrame) -> DataFrame:
         files.write_text(self.spark, f"{self.path(tier, name)}/_run", self.run_id)

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from refundry.session import is_local
 from refundry.sources import files
@@ -51,7 +51,7 @@ def materialise_bucketed(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     spark = frame.sparkSession
     path, name = files.qualified(spark, new_folder(spark, "table")), f"refundry_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    frame.write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", "errorifexists", path=path)
+    _writer(frame).bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=path)
     _remove_at_exit(spark, path)
     try:
         return spark.table(name)
@@ -83,6 +83,11 @@ def workspace() -> Iterator[Store]:
         yield lambda frame: tables.enter_context(materialised(frame))
 
 
+def _writer(frame: DataFrame) -> DataFrameWriter:
+    """Nobody else looks at a scratch table, so it needs no file that marks its success."""
+    return frame.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
 def _store(frame: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    frame.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
+    _writer(frame).parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
