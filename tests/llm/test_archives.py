@@ -5,7 +5,7 @@ import gzip
 import hashlib
 import re
 
-from refundry.llm.archives import convert_archives, find_archives, read_records
+from refundry.llm.archives import convert_archives, find_archives, read_records, resolve_revisits
 from tests.llm.corpus import table
 from tests.rows import by_key
 
@@ -105,3 +105,11 @@ def test_odd_paths_and_a_second_conversion_give_the_same_bytes(spark, tmp_path):
 
 def test_no_archives_give_an_empty_manifest(spark, tmp_path):
     assert read_records(convert_archives(table(spark, [], "path STRING"), str(tmp_path))).collect() == []
+
+
+def test_a_revisit_gets_the_size_and_chosen_columns_of_its_response(spark):
+    rows = [("a", "response", None, "first", b"12345"), ("b", "revisit", "a", "again", b"")]
+    rows += [("c", "revisit", "elsewhere", "lost", b"")]
+    schema = "record_id STRING, record_type STRING, refers_to STRING, url STRING, payload BINARY"
+    resolved = resolve_revisits(table(spark, rows, schema), "url").select("url", "payload_bytes", "original_url")
+    assert sorted(resolved.collect()) == [("again", 5, "first"), ("first", 5, None), ("lost", None, None)]

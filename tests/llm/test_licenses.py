@@ -8,7 +8,7 @@ import pytest
 
 from refundry.llm.license_catalogue import read_licenses, starter_licenses
 from refundry.llm.licenses import scan_licenses
-from tests.llm.corpus import table, unordered
+from tests.llm.corpus import prose, table, unordered
 
 KNOWN = "license_id STRING, text STRING"
 
@@ -61,6 +61,19 @@ def test_the_long_licences_are_known_in_full_however_they_are_wrapped(spark):
         assert row.scope == scope and license_id in (row.license_ids or [None]), (license_id, scope)
 
 
+def test_matches_equal_a_comparison_with_every_run_of_paragraphs(spark, rng):
+    clauses = [" ".join(prose(rng, 6)) for _ in range(4)]
+    known = {f"L{number}": rng.choices(clauses, k=rng.randint(1, 4)) for number in range(8)}
+    documents = [rng.choices([*clauses, "some other text"], k=rng.randint(1, 9)) for _ in range(200)]
+    texts = ("\n\n".join(textwrap.fill(f"{clause.upper()}!", 25) for clause in parts) for parts in documents)
+    catalogue = table(spark, [(name, "\n".join(parts)) for name, parts in known.items()], KNOWN)
+    found = sorted(scan_licenses(table(spark, enumerate(texts)), catalogue).collect())
+    for row, parts in zip(found, documents, strict=True):
+        runs = [parts[start:end] for end in range(len(parts) + 1) for start in range(end)]
+        assert row.license_ids == [name for name, text in known.items() if text in runs]
+        assert row.is_license == (parts in known.values())
+
+
 def test_odd_rows_have_defined_results(spark):
     known = [("b", "Do as you like"), ("a", "do as you like."), ("a", "Do as you like"), (None, "No"), ("c", None)]
     rows = [(1, None), (2, ""), (3, "Copyright 2001 Acme"), *[(4, "DO AS YOU LIKE")] * 2, (4, "No"), (None, "No")]

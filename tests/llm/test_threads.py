@@ -1,6 +1,7 @@
 """Conversations rebuilt from quotations. All messages are made up."""
 
 import textwrap
+from collections import Counter
 
 import pytest
 
@@ -112,6 +113,19 @@ def test_odd_rows_have_defined_places(spark):
     assert {row.message_id for row in turns.where("ambiguous").collect()} == {"c", None}
 
 
+def test_links_among_repeated_wordings_equal_a_search_of_all_earlier_messages(spark, rng):
+    said, quoted = prose(rng, 300, 120), prose(rng, 300, 140)
+    writers = [[other for other in range(number) if said[other] == quoted[number]] for number in range(300)]
+    claims = Counter(earlier[-1] for earlier in writers if earlier)
+    expected = {}
+    for number, earlier in enumerate(writers):
+        ambiguous = len(earlier) > 1 and claims[earlier[-1]] > 1
+        parent = str(earlier[-1]) if earlier and not ambiguous else None
+        expected[str(number)] = parent, ambiguous, None if earlier else f"> {quoted[number]}"
+    messages = mail(spark, {str(number): f"> {quoted[number]}\n{said[number]}" for number in range(300)})
+    assert by_key(thread_messages(messages), "message_id", "parent_id", "ambiguous", "unmatched_quotes") == expected
+
+
 def test_conversations_with_the_same_opening_stay_apart(spark):
     rows = [(f"q{n}", 2 * n, "user", "Hello") for n in range(1000)]
     rows += [(f"a{n}", 2 * n + 1, "bot", f"{quote('Hello')}\nAnswer {n}") for n in range(1000)]
