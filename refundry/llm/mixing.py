@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from refundry.functions.sql import literal
-from refundry.llm.documents import BETWEEN_SPACES, KEY, TEXT, keyed
+from refundry.llm.documents import BETWEEN_SPACES, KEY, TEXT, keyed, one_row_each, screened_anti_join
 from refundry.llm.groups import with_sum_before
-from refundry.operators.frames import derive, summarise
+from refundry.operators.frames import derive, stack, summarise
 from refundry.operators.joins import lookup_stored
+from refundry.operators.membership import might_be_among
 from refundry.sources.scratch import materialise
 
 # Expected copies are summed as whole numbers of this many parts, so no sum depends on the partitioning.
@@ -53,10 +54,21 @@ def plan_mix(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Data
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """Each document, with all its columns, as often as ``plan_mix`` takes it."""
-    taken = _draw(documents, weights, mix).where("copies > 0").select("key", "origin", "copies")
-    rows = derive(keyed(documents), origin="struct(row.source AS source)").dropDuplicates(["key", "origin"])
-    return rows.join(taken, ["key", "origin"]).selectExpr("row", "explode(sequence(1, copies))").select("row.*")
+    """Each document, with all its columns, as often as ``plan_mix`` takes it.
+
+    Rows that repeat an id, text and source are one document, and a hash of their other columns picks the row that
+    stands for it. The documents with the commonest number of copies are not looked up, so their text does not move.
+    """
+    drawn = materialise(_draw(documents, weights, mix).selectExpr("struct(key, origin) AS entry", "copies", "n_rows"))
+    rows = keyed(documents).selectExpr("struct(key, struct(row.source AS source) AS origin) AS entry", "row")
+    usual, most_rows = summarise(drawn, usual="coalesce(mode(copies), 0)", most="coalesce(max(n_rows), 0)").first()
+    if most_rows > 1:
+        repeated = drawn.where("n_rows > 1")
+        rows = stack(screened_anti_join(rows, repeated, "entry"), one_row_each(rows, repeated, "entry"))
+    unusual = drawn.where(f"copies != {usual}")
+    suspect = might_be_among("entry", unusual.select("entry"))
+    counted = stack(rows.where(suspect).join(unusual, "entry", "left"), rows.where(~suspect))
+    return counted.selectExpr("row", f"explode(array_repeat(0, int(coalesce(copies, {usual}))))").select("row.*")
 
 
 def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -70,7 +82,8 @@ def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def _draw(documents: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     size = f"CAST(regexp_count({TEXT}, {literal(BETWEEN_SPACES)}) AS BIGINT) AS size"
     # Wrapped in a struct, a null source joins like any other.
-    sizes = materialise(documents.selectExpr(KEY, "struct(source) AS origin", size).distinct())
+    measured = documents.selectExpr(KEY, "struct(source) AS origin", size)
+    sizes = materialise(summarise(measured, measured.columns, n_rows="count(*)"))
     rated = derive(
         lookup_stored(sizes, _targets(sizes, weights, mix), ["origin"], "key"),
         expected=f"CAST(coalesce(try_divide(target, source_size), 0) * {_PARTS} AS DECIMAL(24, 0))",

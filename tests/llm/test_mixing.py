@@ -69,3 +69,23 @@ def test_odd_rows_have_a_defined_plan(spark):
 def test_no_documents_give_no_rows(spark):
     empty = table(spark, [], DOCUMENTS)
     assert own_columns(mix_sources(empty, cycled_weights(empty, [1]))) == []
+
+
+def test_the_copies_are_those_of_a_walk_along_each_source_from_one_offset(spark, rng):
+    rows = [(size, "w " * size, rng.choice("aab")) for size in range(1, 150)]
+    documents, shares = table(spark, rows, DOCUMENTS), weights(spark, ("a", 2), ("b", 3))
+    plan = sorted(plan_mix(documents, shares).collect())
+    for source in "ab":
+        own = [row for row in plan if row.source == source]
+        rate = own[0].target / own[0].source_size
+        offset = max(sum(row.copies for row in own[:n]) - n * rate for n in range(len(own) + 1)) + 1e-9
+        crossed = [int(offset + (n + 1) * rate) - int(offset + n * rate) for n in range(len(own))]
+        assert offset < 1 and [row.copies for row in own] == crossed
+    mixed = Counter(row.doc_id for row in mix_sources(documents, shares).collect())
+    assert mixed == Counter({row.doc_id: row.copies for row in plan})
+
+
+def test_the_row_that_stands_for_a_repeated_document_does_not_depend_on_their_order(spark):
+    rows, shares = [(1, "same text", "a", n) for n in range(8)], weights(spark, ("a", 1))
+    mixes = [mix_sources(table(spark, order, f"{DOCUMENTS}, n INT"), shares) for order in (rows, rows[::-1])]
+    assert own_columns(mixes[0]) == own_columns(mixes[1]) and mixes[0].count() == 1
