@@ -33,6 +33,9 @@ from refundry.operators.joins import CountedKeys, lookup, lookup_stored
 from refundry.operators.membership import might_be_among
 from refundry.sources.scratch import Store, materialise, workspace
 
+# Shingling takes about thirty times the memory of the text at hand.
+_CHUNK_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class MinHashJoin:
@@ -118,7 +121,7 @@ def _sketch(texts: DataFrame, join: MinHashJoin) -> DataFrame:
     """The size, digest and signature of each text's shingle set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, _CHUNK_BYTES):
             shingles, sizes = _shingle_sets(chunk["text"], join.shingle_words)
             digests = [xxhash.xxh3_128_digest(part) for part in np.split(shingles, offsets(sizes)[1:-1])]
             signatures = _signatures(shingles, sizes, join.coordinates)
@@ -133,7 +136,7 @@ def _full_sets(documents: DataFrame, prefixes: DataFrame, join: MinHashJoin) ->
     """Shingle the candidates again, which is far cheaper than storing the sets of all documents."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, _CHUNK_BYTES):
             shingles, sizes = _shingle_sets(chunk["text"], join.shingle_words)
             signed = chunk.append_column("signature", _signatures(shingles, sizes, join.coordinates))
             yield signed.append_column("shingles", as_lists(shingles.view(np.int64), sizes)).drop_columns("text")
