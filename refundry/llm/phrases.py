@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from refundry.llm.arrays import as_lists, blanked, bytes_of, chain_hashes, offsets, run_bounds, split_words
+from refundry.llm.arrays import CHUNK_BYTES, as_lists, blanked, bytes_of, chain_hashes, offsets, run_bounds, split_words
 from refundry.llm.blocks import pack, rows_of, store_blocks, unpack, with_notes
 from refundry.llm.documents import TEXT
 from refundry.llm.tally import BUCKET_SIZE, PACKET, Tally
@@ -44,7 +44,7 @@ class PhraseSearch:
 
     max_words: int = 4
     min_count: int = 30
-    block_bytes: int = 2**23
+    block_bytes: int = CHUNK_BYTES
     bucket_size: int = BUCKET_SIZE
     fingerprint_bits: int = 32
 
