@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from refundry.llm.arrays import blanked, bytes_of, chunks, offsets, run_bounds, split_words
+from refundry.llm.arrays import CHUNK_BYTES, blanked, bytes_of, offsets, run_bounds, split_words
 from refundry.llm.documents import TEXT
 from refundry.llm.groups import top_ranked
 from refundry.operators.frames import derive, stack, summarise
@@ -27,9 +27,6 @@ from refundry.sources.scratch import materialise
 _SCALE = 10**9
 _ASCII_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 
-# A task adds up its counts, and passes them on, whenever it holds this many.
-_HELD_COUNTS = 2**21
-
 _GROUP = ["lang", "source"]
 
 
@@ -91,19 +88,12 @@ def _term_rows(texts: DataFrame, min_documents: int) -> DataFrame:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def added_up(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        grouped = pa.Table.from_batches(parts).group_by([*_GROUP, "term"], use_threads=False)
-        sums = grouped.aggregate([("n", "sum"), ("documents", "sum")])
-        return sums.rename_columns({"n_sum": "n", "documents_sum": "documents"}).to_batches(2**16)
-
-    held: list[pa.RecordBatch] = []
-    for chunk in chunks(batch.sort_by([(name, "ascending") for name in _GROUP]) for batch in batches):
-        held.append(_chunk_counts(chunk))
-        if sum(map(len, held)) >= _HELD_COUNTS:
-            yield from added_up(held)
-            held = []
-    if held:
-        yield from added_up(held)
+    """Each batch is put in source order first, so that a chunk holds few sources and their counts add up."""
+    for batch in batches:
+        order = pc.sort_indices(batch, [(name, "ascending") for name in _GROUP]).to_numpy()
+        bytes_before = offsets(pc.binary_length(batch["text"]).to_numpy()[order])[:-1]
+        for rows in np.split(order, run_bounds(bytes_before // CHUNK_BYTES)[1:-1]):
+            yield _chunk_counts(batch.take(rows))
 
 
 def _chunk_counts(chunk: pa.RecordBatch) -> pa.RecordBatch:
