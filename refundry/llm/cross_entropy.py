@@ -2,8 +2,8 @@
 
 Two word-bigram models are counted in full: the target model on chosen documents, the background model on all.
 They share one vocabulary, that of the whole corpus, and one smoothing, so their losses differ only by what they
-saw. Neither is ever in one place. Each block of documents sends its distinct n-grams to the shards that own
-them, and hears how often they occur elsewhere. However common an n-gram is, a block mentions it once.
+saw. Neither is ever in one place. Each block of documents sends its distinct n-grams through a butterfly of
+merging nodes, and hears how often they occur elsewhere. Neither a block nor a node grows with the corpus.
 """
 
 from __future__ import annotations
@@ -15,13 +15,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from refundry.llm.arrays import as_lists, bytes_of, chain_hashes, flat, hash_words, offsets, ranges, split_words
+from refundry.llm.arrays import chain_hashes, flat, hash_words, offsets, ranges, split_words
+from refundry.llm.butterfly import PACKETS, Butterfly, Outbox, unpack_counts
 from refundry.llm.documents import KEY, TEXT
 from refundry.operators.frames import derive, stack, summarise
 
-_BLOCKS_PER_SHARD = 2
-_REQUESTS = "shard BIGINT, block BIGINT, grams ARRAY<BIGINT>, counts BINARY"
-_REPLIES = "block BIGINT, shard BIGINT, elsewhere BINARY"
 _SCORES = """doc_id BIGINT, in_target BOOLEAN, n_tokens BIGINT,
     target_loss DOUBLE, background_loss DOUBLE, loss_difference DOUBLE"""
 
@@ -39,13 +37,19 @@ class Smoothing:
 
 
 def cross_entropy_difference(
-    documents: DataFrame, target: DataFrame, smoothing: Smoothing = Smoothing(), block_bytes: int = 6 * 2**20
+    documents: DataFrame,
+    target: DataFrame,
+    smoothing: Smoothing = Smoothing(),
+    block_bytes: int = 6 * 2**20,
+    max_senders: int = 4096,
 ) -> DataFrame:
     """Per document, its bits per token under both models. The lower ``loss_difference``, the more like the target.
 
     ``target`` lists the ``doc_id`` of the exemplary documents. The result has ``doc_id``, ``in_target``,
     ``n_tokens``, ``target_loss``, ``background_loss`` and ``loss_difference``. A document's own counts are left
-    out of both models while it is scored. ``block_bytes`` is the text that one task handles at a time.
+    out of both models while it is scored. ``block_bytes`` is the text that one task handles at a time, and
+    ``max_senders`` the most packets of counts that it merges. Neither changes a score; with the defaults, two
+    levels of merging serve 100 TB.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and the end of the text. Texts of any
     length count in full; null and empty ones have only the end. Repeated rows and target ids count once, and a
@@ -55,25 +59,23 @@ def cross_entropy_difference(
     texts = documents.selectExpr(KEY, f"{TEXT} AS text").select("key.*", "text")
     corpus_bytes = summarise(texts, size="coalesce(sum(octet_length(text) + 16), 0)").first().size
     block_count = corpus_bytes // block_bytes + 1
-    shard_count = block_count // _BLOCKS_PER_SHARD + 1
+    network = Butterfly.over(block_count, max_senders)
     rows = stack(texts, target.selectExpr("CAST(doc_id AS BIGINT) AS doc_id").dropna().distinct())
     blocks = derive(rows, block=f"pmod(xxhash64(coalesce(doc_id, text_hash)), {block_count})").groupBy("block")
 
-    shards = blocks.applyInArrow(lambda block: _request(block, shard_count), _REQUESTS).groupBy("shard")
-    sizes = shards.applyInArrow(_count_words, "words BIGINT, target BIGINT, background BIGINT")
+    arrivals = network.climb(blocks.applyInArrow(lambda block: _Block(block, network).outbox.packets(), PACKETS))
+    owners = arrivals[-1].groupBy("receiver")
+    sizes = owners.applyInArrow(_count_words, "words BIGINT, target BIGINT, background BIGINT")
     corpus = summarise(sizes, **{name: f"sum({name})" for name in sizes.columns}).selectExpr("struct(*)").scalar()
-    replies = shards.applyInArrow(_reply, _REPLIES).withColumn("corpus", corpus)
-    both = blocks.cogroup(replies.groupBy("block"))
-    return both.applyInArrow(lambda block, answers: _score(block, answers, shard_count, smoothing), _SCORES)
+    replies = network.descend(arrivals).withColumn("corpus", corpus)
+    both = blocks.cogroup(replies.groupBy("sender"))
+    return both.applyInArrow(lambda block, answers: _score(block, answers, network, smoothing), _SCORES)
 
 
 class _Block:
-    """The tokens of some documents, as indices into their distinct n-grams.
+    """The tokens of some documents, as places in the ``outbox`` of their n-grams' counts in the target and in all."""
 
-    Those are ordered by shard, and have their ``counts`` here in the target and in all.
-    """
-
-    def __init__(self, rows: pa.Table, shard_count: int) -> None:
+    def __init__(self, rows: pa.Table, network: Butterfly) -> None:
         is_text = rows["text"].is_valid()
         # Sorted, so that asking and scoring number the n-grams alike in whatever order the rows arrive.
         identity = ["doc_id", "text_hash"]
@@ -100,54 +102,29 @@ class _Block:
         samples = ((unigrams[chosen], bigrams[chosen]), (unigrams, bigrams))
         counts = np.column_stack([np.bincount(np.concatenate(sample), minlength=len(grams)) for sample in samples])
 
-        # Within a shard, equal counts go side by side, where the shuffle compresses them to almost nothing.
-        shards = ((grams >> one) % np.uint64(shard_count)).astype(np.min_scalar_type(shard_count))
-        order = np.lexsort((*np.minimum(counts, 255).astype(np.uint8).T, shards))
-        places = np.empty(len(order), np.int32)
-        places[order] = np.arange(len(order))
-        self.grams, self.shards, self.counts = grams[order].view(np.int64), shards[order], counts[order]
-        self.unigrams, self.bigrams = places[unigrams], places[bigrams]
+        self.outbox = Outbox(network, 0, rows["block"][0].as_py(), grams, counts)
+        self.unigrams, self.bigrams = self.outbox.places[unigrams], self.outbox.places[bigrams]
 
     def own_counts(self, grams: np.ndarray) -> np.ndarray:
         """For each token, how often its n-gram occurs in its own document."""
-        cells = pa.array(self.owners * np.int64(len(self.grams)) + grams).dictionary_encode().indices.to_numpy()
+        uses = self.owners * np.int64(len(self.outbox.places)) + grams
+        cells = pa.array(uses).dictionary_encode().indices.to_numpy()
         return np.bincount(cells)[cells]
 
 
-def _request(rows: pa.Table, shard_count: int) -> pa.Table:
-    block = _Block(rows, shard_count)
-    shards, sizes = np.unique(block.shards, return_counts=True)
-    return pa.table(
-        {
-            "shard": shards.astype(np.int64),
-            "block": pa.repeat(rows["block"][0], len(shards)),
-            "grams": as_lists(block.grams, sizes),
-            "counts": _pack(block.counts, sizes),
-        }
-    )
-
-
-def _count_words(requests: pa.Table) -> pa.Table:
-    grams = flat(requests["grams"])
+def _count_words(packets: pa.Table) -> pa.Table:
+    grams = flat(packets["keys"])
     is_word = grams & 1 == 0
-    in_target, in_all = _unpack(requests["counts"])[is_word].sum(axis=0)
+    in_target, in_all = unpack_counts(packets["counts"])[is_word].sum(axis=0)
     return pa.table({"words": [len(pc.unique(grams[is_word]))], "target": [in_target], "background": [in_all]})
 
 
-def _reply(requests: pa.Table) -> pa.Table:
-    grams = pa.array(flat(requests["grams"])).dictionary_encode().indices.to_numpy()
-    counts = _unpack(requests["counts"])
-    totals = np.column_stack([np.bincount(grams, column).astype(np.int64)[grams] for column in counts.T])
-    sizes = pc.list_value_length(requests["grams"]).to_numpy()
-    return requests.select(["block", "shard"]).append_column("elsewhere", _pack(totals - counts, sizes))
-
-
-def _score(rows: pa.Table, replies: pa.Table, shard_count: int, smoothing: Smoothing) -> pa.Table:
-    block = _Block(rows, shard_count)
+def _score(rows: pa.Table, replies: pa.Table, network: Butterfly, smoothing: Smoothing) -> pa.Table:
+    block = _Block(rows, network)
     if not len(replies):
         return _scores(block, np.empty(0), np.empty(0))
     corpus = replies["corpus"][0].as_py()
-    target_totals, background_totals = (block.counts + _unpack(replies.sort_by("shard")["elsewhere"])).T
+    target_totals, background_totals = block.outbox.totals(replies).T
     own_words, own_pairs = block.own_counts(block.unigrams), block.own_counts(block.bigrams)
 
     def loss(totals: np.ndarray, tokens: int, is_counted: np.ndarray) -> np.ndarray:
@@ -171,32 +148,3 @@ def _score(rows: pa.Table, replies: pa.Table, shard_count: int, smoothing: Smoot
 def _scores(block: _Block, target: np.ndarray, background: np.ndarray) -> pa.Table:
     losses = {"target_loss": target, "background_loss": background, "loss_difference": target - background}
     return pa.table({"doc_id": block.doc_ids, "in_target": block.in_target, "n_tokens": block.n_tokens, **losses})
-
-
-def _pack(pairs: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Runs of count pairs as base-128 varints. Nearly all counts are small, so this shrinks the shuffle by half."""
-    values = pairs.ravel()
-    widths = np.ones(len(values), np.int8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        widths += values >> bits > 0
-    bounds = offsets(widths)
-    packed = np.empty(bounds[-1], np.uint8)
-    places = bounds[:-1]
-    while len(places):
-        goes_on = values > 127
-        packed[places] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
-        places, values = places[goes_on] + 1, values[goes_on] >> 7
-    cuts = bounds[2 * offsets(sizes)].astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(cuts), pa.py_buffer(packed)])
-
-
-def _unpack(runs: pa.ChunkedArray) -> np.ndarray:
-    packed, _ = bytes_of(runs.combine_chunks())
-    places = np.flatnonzero(packed < 128)
-    values = packed[places].astype(np.int64)
-    longer = np.flatnonzero(packed[places - 1] >= 128)
-    while len(longer):
-        places[longer] -= 1
-        values[longer] = values[longer] << 7 | packed[places[longer]] & 127
-        longer = longer[packed[places[longer] - 1] >= 128]
-    return values.reshape(-1, 2)

@@ -4,13 +4,9 @@ import itertools
 import math
 from collections import Counter
 
-import numpy as np
-import pyarrow as pa
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
-from refundry.llm.cross_entropy import Smoothing, _pack, _unpack, cross_entropy_difference
+from refundry.llm.cross_entropy import Smoothing, cross_entropy_difference
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import prose, table, words
 
@@ -46,18 +42,19 @@ def ids(spark, values):
     return table(spark, [[value] for value in values], "doc_id BIGINT")
 
 
-@pytest.mark.parametrize("block_bytes", [200, 2**20])
-def test_scores_equal_those_of_models_counted_without_the_document(spark, rng, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "max_senders"), [(200, 4096), (200, 8), (200, 4), (2**20, 4096)])
+def test_scores_equal_those_of_models_counted_without_the_document(spark, rng, block_bytes, max_senders):
     rows = [(doc, " ".join(prose(rng, rng.randint(1, 60), rng.choice([3, 40])))) for doc in range(50)]
     chosen = {*range(0, 50, 4), *range(100, 140)}
-    scores = cross_entropy_difference(table(spark, rows), ids(spark, chosen), block_bytes=block_bytes)
+    scores = cross_entropy_difference(table(spark, rows), ids(spark, chosen), Smoothing(), block_bytes, max_senders)
     assert_same_rows(scores.collect(), list(counted(rows, chosen)))
 
 
 @pytest.mark.usefixtures("shuffle_output_keeps_vanishing")
-def test_requests_and_replies_still_match_when_shuffle_output_is_lost(spark, rng):
+@pytest.mark.parametrize("max_senders", [3, 4096])
+def test_requests_and_replies_still_match_when_shuffle_output_is_lost(spark, rng, max_senders):
     rows = [(doc, " ".join(prose(rng, 30, 20))) for doc in range(40)]
-    scores = cross_entropy_difference(table(spark, rows), ids(spark, range(9)), block_bytes=1000)
+    scores = cross_entropy_difference(table(spark, rows), ids(spark, range(9)), Smoothing(), 1000, max_senders)
     assert_same_rows(scores.collect(), list(counted(rows, set(range(9)))))
 
 
@@ -75,9 +72,3 @@ def test_no_documents_give_no_rows(spark):
 def test_smoothing_must_leave_something_for_unseen_words():
     with pytest.raises(ValueError, match="unseen"):
         Smoothing(0.5, 0.5)
-
-
-@given(st.lists(st.lists(st.tuples(*[st.integers(0, 2**63 - 1)] * 2), min_size=1), min_size=1))
-def test_counts_of_any_size_survive_packing(runs):
-    pairs = np.array([pair for run in runs for pair in run], np.int64)
-    assert (_unpack(pa.chunked_array([_pack(pairs, np.array([len(run) for run in runs]))])) == pairs).all()
