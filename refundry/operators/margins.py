@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,8 @@ _RIDGE = 1e-13
 _SAFE_RISE = 1.5
 # Falls are limited too, since a cell that fell too far could only climb back at that pace.
 _SAFE_FALL = 15
+# The share of the gap that a step found by conjugate gradients may leave to the next step.
+_LEFT_OVER = 1e-3
 
 
 class _Cells(NamedTuple):
@@ -39,20 +42,27 @@ class _Cells(NamedTuple):
 
 
 class _Fit(NamedTuple):
-    """How far each level is from its observed total, how that responds to its multiplier, and the last step's size."""
+    """How far each level is from its observed total, how that responds to the multipliers, and the last step's size.
+
+    ``curvature`` is the whole matrix of responses, or only its diagonal.
+    """
 
     gap: np.ndarray
     curvature: np.ndarray
     strain: float
 
 
-def fit_rates(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
+def fit_rates(cells: DataFrame, factors: Sequence[str], matrix_levels: int = 512) -> DataFrame:
     """The fitted ``rate`` of each cell under a Poisson model with one multiplier per factor level.
 
     ``cells`` has one row per combination of two or more non-null ``factors``, with a positive ``exposure`` and an
     ``observed`` count. They stay on the cluster at every size. The factor with the most levels is solved exactly
     within each of its levels, and Newton's method moves the multipliers of the others, which alone are sent
     around. Where the fit exists only in the limit, the cells that must vanish shrink geometrically.
+
+    Up to ``matrix_levels`` of those other levels, one pass over the cells gives a step's whole matrix. With more,
+    the step is found by conjugate gradients, a pass for each product with the matrix, and the matrix is never formed.
+    Both ways reach the same tolerance.
     """
     cells = materialise(cells.select(*factors, "exposure", "observed"))
     counts = summarise(cells, cells="count(*)", **{name: f"count(DISTINCT {name})" for name in factors}).first()
@@ -61,6 +71,7 @@ def fit_rates(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     target = np.concatenate([margin["total"].to_numpy() for margin in margins.values()]).astype(float)
     firsts = np.cumsum([0, *map(len, margins.values())])
     blocks = derive(cells, block=f"pmod(xxhash64({major}), {counts.cells // _CELLS_PER_TASK + 1})").groupBy("block")
+    shape = (len(target), len(target)) if len(target) <= matrix_levels else (len(target),)
 
     def unpack(block: pa.Table) -> _Cells:
         levels = [pc.index_in(block[name], margin[name]).to_numpy() for name, margin in margins.items()]
@@ -68,19 +79,28 @@ def fit_rates(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
         member = np.column_stack(levels) + firsts[:-1]
         return _Cells(groups, member, block["exposure"].to_numpy(), block["observed"].to_numpy())
 
-    def measure(logs: np.ndarray, step: np.ndarray) -> _Fit:
-        def partial_sums(block: pa.Table) -> pa.Table:
-            fit = _measure(unpack(block), logs, step)
-            values = np.concatenate(([fit.strain], fit.gap, fit.curvature.ravel()))
+    def gather(compute: Callable[[_Cells], np.ndarray], size: int, merge: str = "sum(value)") -> np.ndarray:
+        def non_zero(block: pa.Table) -> pa.Table:
+            values = compute(unpack(block))
             return pa.table({"place": np.flatnonzero(values), "value": values[values != 0]})
 
-        partial = blocks.applyInArrow(partial_sums, "place BIGINT, value DOUBLE")
-        merged = summarise(partial, ["place"], value="IF(place = 0, max(value), sum(value))").toArrow()
-        values = np.zeros(1 + len(logs) + len(logs) ** 2)
+        parts = blocks.applyInArrow(non_zero, "place BIGINT, value DOUBLE")
+        merged, values = summarise(parts, ["place"], value=merge).toArrow(), np.zeros(size)
         values[merged["place"].to_numpy()] = merged["value"].to_numpy()
-        return _Fit(values[1 : 1 + len(logs)], values[1 + len(logs) :].reshape(len(logs), len(logs)), values[0])
+        return values
+
+    def measure(logs: np.ndarray, step: np.ndarray) -> _Fit:
+        def flattened(own: _Cells) -> np.ndarray:
+            fit = _measure(own, logs, step, shape)
+            return np.concatenate(([fit.strain], fit.gap, fit.curvature.ravel()))
 
-    solution = _newton(measure, target)
+        values = gather(flattened, 1 + len(logs) + np.prod(shape), "IF(place = 0, max(value), sum(value))")
+        return _Fit(values[1 : 1 + len(logs)], values[1 + len(logs) :].reshape(shape), values[0])
+
+    def respond(logs: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        return gather(lambda own: _response(own, logs, direction), len(logs))
+
+    solution = _newton(measure, respond, target)
 
     def rates(block: pa.Table) -> pa.Table:
         _, member, exposure, observed = own = unpack(block)
@@ -92,16 +112,24 @@ def fit_rates(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     return materialise(blocks.applyInArrow(rates, cells.select(*factors).schema.add("rate", DoubleType())))
 
 
-def _newton(measure: Callable[[np.ndarray, np.ndarray], _Fit], target: np.ndarray) -> np.ndarray:
+def _newton(
+    measure: Callable[[np.ndarray, np.ndarray], _Fit],
+    respond: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    target: np.ndarray,
+) -> np.ndarray:
     """The log multipliers at which no gap is left. Levels where nothing was observed are set aside at zero."""
     logs = np.where(target > 0, 0.0, -np.inf)
     # Rounding error of the largest margins leaks into the smallest, so no gap can be closed beyond that.
     allowed = _TOLERANCE * target + 64 * np.finfo(float).eps * target.sum()
+    ridge = _RIDGE * np.maximum(target, 1) + allowed / 16
     fit = measure(logs, np.zeros_like(logs))
     for _ in range(_MAX_PASSES):
         if (np.abs(fit.gap) <= allowed).all():
             return logs
-        step = np.linalg.solve(fit.curvature + np.diag(_RIDGE * np.maximum(target, 1) + allowed / 16), fit.gap)
+        if fit.curvature.ndim == 2:
+            step = np.linalg.solve(fit.curvature + np.diag(ridge), fit.gap)
+        else:
+            step = _conjugate_gradients(partial(respond, logs), fit, ridge, allowed)
         fit = measure(logs, step)
         if fit.strain > 1:
             step /= fit.strain
@@ -110,22 +138,55 @@ def _newton(measure: Callable[[np.ndarray, np.ndarray], _Fit], target: np.ndarra
     raise ArithmeticError(f"the rate model did not converge in {_MAX_PASSES} passes")
 
 
-def _measure(cells: _Cells, logs: np.ndarray, step: np.ndarray) -> _Fit:
-    """The fit of some cells after a step."""
+def _conjugate_gradients(
+    respond: Callable[[np.ndarray], np.ndarray], fit: _Fit, ridge: np.ndarray, allowed: np.ndarray
+) -> np.ndarray:
+    """A Newton step from products with the curvature alone, preconditioned by its diagonal."""
+    step, left, diagonal = np.zeros_like(fit.gap), fit.gap, fit.curvature + ridge
+    direction = left / diagonal
+    first_error = error = left @ direction
+    for _ in range(len(step)):
+        response = respond(direction) + ridge * direction
+        length = error / (direction @ response)
+        step, left = step + length * direction, left - length * response
+        last_error, error = error, left @ (left / diagonal)
+        if error <= _LEFT_OVER**2 * first_error or (np.abs(left) <= allowed / 2).all():
+            break
+        direction = left / diagonal + error / last_error * direction
+    return step
+
+
+def _response(cells: _Cells, logs: np.ndarray, direction: np.ndarray) -> np.ndarray:
+    """How fast each level's expected total in some cells grows as the log multipliers move in a direction."""
+    _, member, exposure, observed = cells
+    response = np.zeros(len(logs))
+    for rows in _live_groups(cells, logs):
+        shares, change = _shares(logs, member[rows], exposure[rows]), direction[member[rows]].sum(axis=1)
+        growth = observed[rows].sum() * shares * (change - change @ shares)
+        np.add.at(response, member[rows], growth[:, None])
+    return response
+
+
+def _measure(cells: _Cells, logs: np.ndarray, step: np.ndarray, shape: tuple[int, ...]) -> _Fit:
+    """The fit of some cells after a step, with a curvature of the given shape."""
     _, member, exposure, observed = cells
-    gap, curvature, strain = np.zeros(len(logs)), np.zeros((len(logs), len(logs))), 0.0
+    gap, curvature, strain = np.zeros(len(logs)), np.zeros(shape), 0.0
     for rows in _live_groups(cells, logs):
         change = step[member[rows]].sum(axis=1)
         change -= change @ _shares(logs, member[rows], exposure[rows])
         strain = max(strain, change.max() / _SAFE_RISE, -change.min() / _SAFE_FALL)
 
         shares, total = _shares(logs + step, member[rows], exposure[rows]), observed[rows].sum()
-        levels, places = np.unique(member[rows], return_inverse=True)
-        design = np.zeros((len(rows), len(levels)))
-        np.put_along_axis(design, places.reshape(len(rows), -1), 1, axis=1)
-        gap[levels] += (observed[rows] - total * shares) @ design
-        design -= shares @ design
-        curvature[np.ix_(levels, levels)] += (design.T * (total * shares)) @ design
+        levels, places = np.unique_inverse(member[rows])
+        np.add.at(gap, member[rows], (observed[rows] - total * shares)[:, None])
+        if curvature.ndim == 2:
+            design = np.zeros((len(rows), len(levels)))
+            np.put_along_axis(design, places, 1, axis=1)
+            design -= shares @ design
+            curvature[np.ix_(levels, levels)] += (design.T * (total * shares)) @ design
+        else:
+            level_shares = np.bincount(places.ravel(), np.repeat(shares, member.shape[1]))
+            curvature[levels] += total * level_shares * np.maximum(1 - level_shares, 0)
     return _Fit(gap, curvature, strain)
 
 
