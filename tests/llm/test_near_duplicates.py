@@ -122,3 +122,14 @@ def test_the_row_that_stands_for_a_repeated_document_does_not_depend_on_their_or
     rows, schema = [(1, "same text", {"n": n}) for n in range(8)], "doc_id BIGINT, text STRING, meta MAP<STRING, INT>"
     kept = [own_columns(drop_near_duplicates(table(spark, order, schema))) for order in (rows, rows[::-1])]
     assert kept[0] == kept[1] and len(kept[0]) == 1
+
+
+def test_every_pair_at_the_threshold_is_linked_and_none_just_below_it(spark):
+    """Each text of 100 shingles meets its own first 85, or its first 84."""
+    pairs, rows = 300, []
+    for pair in range(2 * pairs):
+        own = [f"p{pair}w{place}" for place in range(104)]
+        rows += [(2 * pair, " ".join(own)), (2 * pair + 1, " ".join(own[: 89 if pair < pairs else 88]))]
+    classes = duplicate_classes(table(spark, rows), MinHashJoin(similarity=0.85))
+    linked = {(row.component_id, row.doc_id) for row in classes.where("NOT kept").collect()}
+    assert linked == {(2 * pair, 2 * pair + 1) for pair in range(pairs)}
