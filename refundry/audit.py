@@ -56,10 +56,11 @@ def _in_scratch(name: str, table: DataFrame) -> DataFrame:
     return materialise(table)
 
 
-def prepare_tables(desk: Desk, *, classified: bool = True) -> dict[str, DataFrame]:
-    """The plans of ``canonical_tickets`` and ``dropped_duplicates``, once the lookup keys have proved unique.
+def prepare_tables(desk: Desk, *, classified: bool = True) -> dict[str, Callable[[], DataFrame]]:
+    """Functions that plan ``canonical_tickets`` and ``dropped_duplicates``, once the lookup keys have proved unique.
 
     This is the only way in which the whole fact is built. Both tables start from one narrow pass over the export.
+    Each is planned by whoever writes it, so that the dropped lines are written while the fact is still being planned.
     """
     spark = desk.tables.spark
     steps = {"unique": partial(profiling.require_unique_keys, desk.tables), "keys": desk.ticket_keys}
@@ -74,7 +75,7 @@ def prepare_tables(desk: Desk, *, classified: bool = True) -> dict[str, DataFram
         return classification.classify_refunds_among(canonical, desk.classifier, desk.policy)
 
     dropped = partial(tickets.dropped, desk.export, desk.policy, keys)
-    return concurrently(spark, {"canonical_tickets": fact, "dropped_duplicates": dropped})
+    return {"canonical_tickets": fact, "dropped_duplicates": dropped}
 
 
 class Audit:
@@ -125,11 +126,11 @@ class Audit:
         return self.desk.lines()
 
     @_result
-    def _tables(self) -> dict[str, DataFrame]:
+    def _planners(self) -> dict[str, Callable[[], DataFrame]]:
         return prepare_tables(self.desk)
 
     def _plan(self, table: str) -> DataFrame:
-        return self._tables[table]
+        return self._planners[table]()
 
     @_result
     def canonical_tickets(self) -> DataFrame:

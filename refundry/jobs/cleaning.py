@@ -59,6 +59,9 @@ def canonical_tickets(
     desk = Desk(spark, data_dir, policy)
     desk.tables.require(DELIVERY_FILES)
     outputs = Outputs(desk.tables, out_dir)
-    plans = prepare_tables(desk, classified=False)
-    writes = {name: partial(write_table, outputs, name, plan) for name, plan in plans.items()}
-    return concurrently(spark, writes)["canonical_tickets"]
+    planners = prepare_tables(desk, classified=False)
+
+    def write(name: str) -> DataFrame:
+        return write_table(outputs, name, planners[name]())
+
+    return concurrently(spark, {name: partial(write, name) for name in planners})["canonical_tickets"]

@@ -164,12 +164,12 @@ def classifier_impact(
         raise ValueError(f"classifiers need different names that can name a folder, not {names}")
     folders = {name: Outputs(desk.tables, out_dir and f"{out_dir}/{name}") for name in names}
 
-    tables = prepare_tables(desk, classified=False)
+    planners = prepare_tables(desk, classified=False)
     shared = concurrently(
         spark,
         {
-            "canonical_tickets": lambda: materialise(show_text_only(tables["canonical_tickets"], "has_refund")),
-            "dropped_duplicates": lambda: materialise(tables["dropped_duplicates"]),
+            "canonical_tickets": lambda: materialise(show_text_only(planners["canonical_tickets"](), "has_refund")),
+            "dropped_duplicates": lambda: materialise(planners["dropped_duplicates"]()),
             "independent_totals": lambda: Audit(desk).independent_totals,
         },
     )

@@ -1,6 +1,7 @@
 """A stored audit: how it is committed, what it costs, and exploring it without its inputs."""
 
 import shutil
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
@@ -137,3 +138,21 @@ def test_the_aggregate_reports_share_one_pass_over_the_fact_and_row_checks_need_
 def test_figures_alone_store_no_free_text(spark, small_tables):
     audit = FigureAudit(Desk(spark, small_tables))
     assert set(TEXT_COLUMNS).isdisjoint([*audit.canonical_tickets.columns, *audit.dropped_duplicates.columns])
+
+
+def test_the_dropped_lines_do_not_wait_for_the_plan_of_the_fact(spark, tables, monkeypatch):
+    planning, may_go_on, plan = threading.Event(), threading.Event(), Desk.canonical
+
+    def held_back(desk, keys):
+        planning.set()
+        assert may_go_on.wait(120)
+        return plan(desk, keys)
+
+    monkeypatch.setattr(Desk, "canonical", held_back)
+    audit = Audit(Desk(spark, tables(ticket_export=[line("TK-1"), line("TK-1"), line("TK-2")])))
+    with ThreadPoolExecutor() as pool:
+        fact = pool.submit(lambda: audit.canonical_tickets)
+        assert planning.wait(120)
+        dropped = audit.dropped_duplicates
+        may_go_on.set()
+    assert (dropped.count(), fact.result().count()) == (1, 2)
