@@ -78,6 +78,12 @@ class Desk:
         other.tables, other.scope = Tables(self.tables.spark, self.tables.folder, sources), scope
         return other
 
+    def with_refund_texts_only(self) -> Desk:
+        """This desk without the message and note of lines that have no amount, so that those never travel."""
+        sources = {name: self.tables[name] for name in DELIVERY_FILES}
+        export = classification.show_text_only(self.export, tickets.HAS_AMOUNT)
+        return self.over(sources | {"ticket_export": export}, self.scope)
+
     def require_audit_inputs(self, *others: str) -> None:
         """Name in one error all missing tables that an audit reads, and any missing ``others``."""
         rules = [] if self._classifier or self.policy.starter_rules else ["text_rules"]

@@ -10,15 +10,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from refundry.audit import Audit, prepare_tables
-from refundry.desk import Desk
+from refundry.desk import CANONICAL_COLUMNS, Desk
 from refundry.explorer import RunExplorer
 from refundry.jobs import review
 from refundry.jobs.refunds import OPENING_VIEW
 from refundry.jobs.reports import AUDIT_OUTPUTS, as_stored, figures_of, publish, write_report, write_results
 from refundry.operators.frames import side_by_side, stack
 from refundry.plans import headlines, reviews, trials, verification
-from refundry.plans.classification import TextClassifier, classify_refunds_among, show_text_only
+from refundry.plans.classification import TextClassifier, classify_refunds_among
 from refundry.plans.refunds import RefundFilter
+from refundry.plans.tickets import CORE_COLUMNS
 from refundry.policy import DEFAULT_POLICY, POSITIVE_CLASSES, Policy
 from refundry.session import concurrently
 from refundry.sources.outputs import PRIVATE, PUBLIC, Outputs
@@ -153,6 +154,7 @@ def classifier_impact(
 
     By default the rulebook meets itself with a small glossary. Each one's register, board figures and checks go
     to a subfolder of its name. Deduplication and lookups do not depend on the classifier and are done once.
+    A classifier is shown the refunds with their message and note, and the other ``trials.CLASSIFIER_INPUTS``.
     """
     desk = Desk(spark, data_dir, policy, *classifiers[:1])
     desk.require_audit_inputs()
@@ -164,19 +166,22 @@ def classifier_impact(
         raise ValueError(f"classifiers need different names that can name a folder, not {names}")
     folders = {name: Outputs(desk.tables, out_dir and f"{out_dir}/{name}") for name in names}
 
-    planners = prepare_tables(desk, classified=False)
+    planners = prepare_tables(desk.with_refund_texts_only(), classified=False)
+    columns = [name for name in CANONICAL_COLUMNS if name in trials.CLASSIFIER_INPUTS]
+    dropped_columns = [*CORE_COLUMNS, "refund_amount_raw"]
     shared = concurrently(
         spark,
         {
-            "canonical_tickets": lambda: materialise(show_text_only(planners["canonical_tickets"](), "has_refund")),
-            "dropped_duplicates": lambda: materialise(planners["dropped_duplicates"]()),
+            "canonical_tickets": lambda: materialise(planners["canonical_tickets"]().select(columns)),
+            "dropped_duplicates": lambda: materialise(planners["dropped_duplicates"]().select(dropped_columns)),
             "independent_totals": lambda: Audit(desk).independent_totals,
         },
     )
     shared["quarterly_bridge"] = Audit(desk, **shared).quarterly_bridge
+    refunds, others = map(shared["canonical_tickets"].where, ("has_refund", "NOT has_refund"))
 
     def run(classifier: TextClassifier) -> Audit:
-        fact = materialise(classify_refunds_among(shared["canonical_tickets"], classifier, policy))
+        fact = stack(materialise(classify_refunds_among(refunds, classifier, policy)), others)
         audit = Audit(Desk(spark, data_dir, policy, classifier), **shared | {"canonical_tickets": fact})
         write_results(folders[classifier.name], audit, _TRIAL_REPORTS)
         folders[classifier.name].commit(classifier.name)

@@ -105,7 +105,7 @@ CASE_FACTS = ("created_at", "customer_id", "product_sku", "agent_id", "refund_am
 
 CONFIDENCE = recode("exception_class", {grade: grade.capitalize() for grade in FLAGGED_CLASSES})
 
-_REGISTER_FACTS = (
+REGISTER_FACTS = (
     "ticket_id",
     "created_at",
     "month",
@@ -185,7 +185,7 @@ def register(graded: DataFrame, classifier: TextClassifier, policy: Policy, carr
     """The flagged refunds with their evidence and cost. ``graded`` has order, product and agent columns."""
     return graded.where("case_no > 0").selectExpr(
         *carried,
-        *_REGISTER_FACTS,
+        *REGISTER_FACTS,
         "exception_class",
         f"{CONFIDENCE} AS confidence",
         f"{recode('case_no', {case.number: case.title for case in _CASES})} AS classification",

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame
 from refundry.functions.sql import all_present, as_rows, is_in, literal, ratio, total
 from refundry.operators.frames import constant_rows, derive, side_by_side, stack, summarise
 from refundry.operators.joins import latest_as_of, lookup_stored
-from refundry.plans import exceptions
+from refundry.plans import business, checks, exceptions
+
+# The ticket columns behind a classifier's checks, board figures and register.
+CLASSIFIER_INPUTS = frozenset((*checks.INPUTS, *business.INPUTS, *exceptions.REGISTER_FACTS))
 
 _CANDIDATE_BANDS = ("0", "1", "2", "3+")
 

@@ -15,6 +15,7 @@ class Effort:
     jobs: int = 0
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
     plan_nodes: list[str] = field(default_factory=list)
 
     def scans_of(self, file_name: str) -> int:
@@ -44,6 +45,7 @@ def effort(spark: SparkSession) -> Iterator[Effort]:
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
             spent.rows_read += stage.inputRecords()
             spent.rows_shuffled += stage.shuffleWriteRecords()
+            spent.bytes_shuffled += stage.shuffleWriteBytes()
     for query in _elements(queries.executionsList()):
         if query.description() == group:
             spent.plan_nodes += (node.desc() for node in _elements(queries.planGraph(query.executionId()).allNodes()))
