@@ -151,10 +151,7 @@ class Desk:
 
     def ticket_keys(self) -> DataFrame:
         """One narrow row per ticket, stored in buckets: the keys of its preferred copy, and its ``COPY_COUNTS``."""
-        narrow = self.export.selectExpr(*tickets.CORE_COLUMNS, *lookups.KEY_COLUMNS)
-        counted = tickets.kept(narrow, self.policy, **tickets.COPY_COUNTS)
-        keys = counted.selectExpr("ticket_id", "created_at", *lookups.KEY_COLUMNS, *tickets.COPY_COUNTS)
-        return bucketed(keys, "ticket_id")
+        return bucketed(tickets.kept_keys(self.export, self.policy, lookups.KEY_COLUMNS), "ticket_id")
 
     def canonical(self, keys: DataFrame) -> DataFrame:
         """The canonical fact: every ticket with all its columns and all lookups.
@@ -162,7 +159,7 @@ class Desk:
         The lookups are resolved on ``ticket_keys`` and joined back, so the free text crosses the network once.
         """
         found = self._look_up(keys, lookups.providing(CANONICAL_COLUMNS), Demand(keys))
-        per_ticket = found.selectExpr("_hash", "ticket_id", "in_reimport_pair", *_LOOKED_UP)
+        per_ticket = found.selectExpr("ticket_id", "in_reimport_pair", *_LOOKED_UP)
         order = tickets.preference(self.policy)
         joined = keep_first_joined(self.export.drop("order_id"), "ticket_id", order, per_ticket)
         return tickets.clean(joined, self.policy).selectExpr(*self.scope.keys, *CANONICAL_COLUMNS)

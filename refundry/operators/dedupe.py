@@ -33,19 +33,19 @@ def keep_first(frame: DataFrame, key: str, order: Sequence[str], /, **measures:
 
 
 def bucketed(per_key: DataFrame, key: str) -> DataFrame:
-    """Store a table with one row per ``key`` in the buckets that deduplication deals that key's rows to."""
-    return materialise_bucketed(derive(per_key, _hash=_key_hash(key)), ["_hash", key])
-
-
-def join_bucketed(frame: DataFrame, key: str, per_key: DataFrame) -> DataFrame:
-    """The rows whose key is in a ``bucketed`` table, with its columns. The table itself is not shuffled."""
-    return derive(frame, _hash=_key_hash(key)).join(per_key, ["_hash", key]).drop("_hash")
+    """Store a table that was grouped by ``key`` in buckets, so that no join on that key need shuffle it."""
+    return materialise_bucketed(per_key, [key])
 
 
 def keep_first_joined(frame: DataFrame, key: str, order: Sequence[str], per_key: DataFrame) -> DataFrame:
     """``keep_first`` with the columns of a ``bucketed`` table added. Both steps share one shuffle of ``frame``."""
-    first = derive(derive(frame, _hash=_key_hash(key)), _rank=_rank(["_hash", key], order)).where("_rank = 1")
-    return first.join(per_key, ["_hash", key], "left").drop("_hash", "_rank")
+    first = derive(frame, _rank=_rank([key], order)).where("_rank = 1").drop("_rank")
+    return first.join(per_key, key, "left")
+
+
+def all_but_first_of_few(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """``all_but_first`` for a frame without hot keys. After a join on ``key`` it needs no shuffle of its own."""
+    return derive(frame, _rank=_rank([key], order)).where("_rank > 1").drop("_rank")
 
 
 def all_but_first(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 
 from refundry.functions.parsing import month_label, parse_amount, parse_time, parse_whole, quarter_label
 from refundry.functions.sql import AMOUNT_TYPE, is_in, literal
-from refundry.operators.dedupe import all_but_first, bucketed, join_bucketed, keep_first
+from refundry.operators.dedupe import all_but_first, all_but_first_of_few, bucketed, keep_first
 from refundry.operators.frames import derive, sort_by, summarise
+from refundry.operators.joins import fits_broadcast
+from refundry.operators.membership import might_be_among
 from refundry.policy import Policy
 
 TIME_COLUMNS = ("created_at", "first_response_at", "resolved_at")
@@ -69,6 +73,13 @@ def kept(export: DataFrame, policy: Policy, **measures: str) -> DataFrame:
     return clean(keep_first(export, "ticket_id", preference(policy), **measures), policy)
 
 
+def kept_keys(export: DataFrame, policy: Policy, keys: Sequence[str]) -> DataFrame:
+    """Per ticket: its ``COPY_COUNTS``, and of its preferred copy only some ``keys`` and ``created_at`` as a date."""
+    dated = derive(export, created_at=f"CAST({parse_time('created_at')} AS DATE)")
+    best = f"min_by(struct(created_at, {', '.join(keys)}), struct({', '.join(preference(policy))}))"
+    return summarise(dated, ["ticket_id"], _best=best, **COPY_COUNTS).select("ticket_id", "_best.*", *COPY_COUNTS)
+
+
 def kept_where(export: DataFrame, policy: Policy, condition: str) -> DataFrame:
     """The tickets whose preferred copy meets a condition on raw columns.
 
@@ -88,22 +99,36 @@ def refunds(export: DataFrame, policy: Policy) -> DataFrame:
 def copies(export: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """All raw lines of the tickets that were exported more than once, with ``in_reimport_pair``.
 
-    ``counts`` is a ``bucketed`` table of each ticket's ``COPY_COUNTS``, if there is one already. The most repeated
-    tickets are picked out by a filter instead of the join. Adaptive execution would not split them reliably: it
-    looks at bytes, and identical lines compress to almost none.
+    ``counts`` is a ``bucketed`` table of each ticket's ``COPY_COUNTS``, if there is one already.
+    """
+    ordinary, hot = _ordinary_and_hot_copies(export, counts)
+    return ordinary.unionByName(hot)
+
+
+def _hot_tickets(counts: DataFrame) -> list[Row]:
+    hot = counts.where(f"lines >= {_HOT_TICKET_LINES}").select("ticket_id", *COPY_COUNTS)
+    return sort_by(hot, "-lines").take(_MAX_HOT_TICKETS)
+
+
+def _ordinary_and_hot_copies(export: DataFrame, counts: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The two parts of ``copies``. A Bloom filter keeps the tickets that have one line out of the join's shuffle.
+
+    The most repeated tickets are picked out by a filter instead of the join. Adaptive execution would not split
+    them reliably: it looks at bytes, and identical lines compress to almost none.
     """
     if counts is None:
-        counted = summarise(export, ["xxhash64(ticket_id) AS _hash", "ticket_id"], **COPY_COUNTS)
-        counts = bucketed(counted.where("lines > 1"), "ticket_id")
-    repeated = counts.where("lines > 1").select("_hash", "ticket_id", *COPY_COUNTS)
-    hot = sort_by(repeated.where(f"lines >= {_HOT_TICKET_LINES}"), "-lines").take(_MAX_HOT_TICKETS)
+        counts = bucketed(summarise(export, ["ticket_id"], **COPY_COUNTS).where("lines > 1"), "ticket_id")
+    repeated, hot = counts.where("lines > 1").select("ticket_id", "in_reimport_pair"), _hot_tickets(counts)
     is_hot = is_in("ticket_id", [row.ticket_id for row in hot])
     hot_reimport = is_in("ticket_id", [row.ticket_id for row in hot if row.in_reimport_pair])
-    joined = join_bucketed(export.where(f"NOT {is_hot}"), "ticket_id", repeated.drop("lines"))
-    return joined.unionByName(derive(export.where(is_hot), in_reimport_pair=hot_reimport))
+    suspects = export.where(f"NOT {is_hot}")
+    if not fits_broadcast(repeated):
+        suspects = suspects.where(might_be_among("ticket_id", repeated.select("ticket_id")))
+    return suspects.join(repeated, "ticket_id"), derive(export.where(is_hot), in_reimport_pair=hot_reimport)
 
 
 def dropped(export: DataFrame, policy: Policy, counts: DataFrame | None = None) -> DataFrame:
     """Every line that deduplication removes, typed, with the text of the typed columns kept as ``*_text``."""
-    losers = all_but_first(copies(export, counts), "ticket_id", preference(policy))
+    (ordinary, hot), order = _ordinary_and_hot_copies(export, counts), preference(policy)
+    losers = all_but_first_of_few(ordinary, "ticket_id", order).unionByName(all_but_first(hot, "ticket_id", order))
     return parse(derive(losers, **{f"{name}_text": name for name in _PARSERS if name in export.columns}))

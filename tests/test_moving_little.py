@@ -4,7 +4,9 @@ import random
 
 import pytest
 
+from refundry import Desk
 from refundry.jobs import full_run
+from refundry.plans import tickets
 from tests.effort import effort
 from tests.rows import by_key, line
 
@@ -22,3 +24,17 @@ def test_comparing_classifiers_shuffles_only_the_text_of_refunds(spark, tables):
         confirmed = by_key(full_run.classifier_impact(spark, folder), "classifier", "confirmed")
     assert confirmed == {"rules-v1": 1, "rules-v1-glossary": 1}
     assert trial.bytes_shuffled < 1_000_000
+
+
+def test_finding_the_dropped_lines_shuffles_only_repeated_tickets(spark, tables):
+    legacy = [line(f"T{n}", source="legacy_fd") for n in range(20)]
+    preferred = [line(f"T{n}") for n in range(5000)]
+    desk = Desk(spark, tables(ticket_export=[*legacy, *preferred, preferred[0], preferred[99]]))
+    keys = desk.ticket_keys()
+    with effort(spark) as search:
+        dropped = tickets.dropped(desk.export, desk.policy, keys).collect()
+    expected = [*((copy, True) for copy in (*legacy, preferred[0])), (preferred[99], False)]
+    assert sorted((row.export_seq, row.in_reimport_pair) for row in dropped) == [
+        (copy["export_seq"], reimported) for copy, reimported in expected
+    ]
+    assert search.rows_shuffled < 500
