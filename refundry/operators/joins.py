@@ -77,6 +77,7 @@ def lookup(
     keys_like: DataFrame | FrequentKeys | None = None,
     condition: str = "true",
     how: str = "left",
+    short_keys: bool = False,
 ) -> DataFrame:
     """Join ``table`` to ``rows`` on the columns ``on`` in a way that survives skew in ``rows``.
 
@@ -86,6 +87,7 @@ def lookup(
 
     Any other hot key is left to adaptive execution. That can split it only if both sides come straight from
     an exchange, which the extra hash key ensures even when ``table`` is an aggregate on the same keys.
+    Hashes do not compress, so that of ``short_keys`` is computed again after the shuffle instead of being sent along.
     """
     table_keys = {key: f"_table_{key}" for key in on}
     row_slot, table_slot = _hash(on), _hash(table_keys.values())
@@ -100,9 +102,12 @@ def lookup(
         table_slot = f"xxhash64({table_slot}, _salt)"
     if scatter_by:
         row_slot = f"IF({all_present(on)}, {row_slot}, xxhash64({scatter_by}))"
-    # As columns, the slots keep the list of hot keys out of the join, which so reads the same in every plan.
-    matches = ["_slot = _table_slot", *(f"{key} = {other}" for key, other in table_keys.items()), f"({condition})"]
-    rows, table = derive(rows, _slot=row_slot), derive(table, _table_slot=table_slot)
+    if not short_keys:
+        # As columns, the slots keep the list of hot keys out of the join, which so reads the same in every plan.
+        rows, table = derive(rows, _slot=row_slot), derive(table, _table_slot=table_slot)
+        row_slot, table_slot = "_slot", "_table_slot"
+    equal_keys = (f"{key} = {other}" for key, other in table_keys.items())
+    matches = [f"{row_slot} = {table_slot}", *equal_keys, f"({condition})"]
     joined = rows.join(table, F.expr(" AND ".join(matches)), how)
     return joined.drop("_slot", "_table_slot", "_salt", *table_keys.values())
 
@@ -166,7 +171,8 @@ def lookup_effective(
     )
     dated = derive(rows, _when=f"coalesce(unix_date({day}), {_DAWN})")
     within = "_when >= _start AND _when < _end"
-    joined = lookup(dated, _stretches(spans, key), [key], scatter_by=scatter_by, keys_like=keys_like, condition=within)
+    table = _stretches(spans, key)
+    joined = lookup(dated, table, [key], scatter_by=scatter_by, keys_like=keys_like, condition=within, short_keys=True)
     return joined.drop("_when", "_start", "_end")
 
 

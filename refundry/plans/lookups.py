@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from refundry.functions.sql import recode
 from refundry.operators.frames import compact, derive, stack, summarise
-from refundry.operators.joins import CountedKeys, HotKeys, latest_as_of, lookup, lookup_effective
+from refundry.operators.joins import CountedKeys, FrequentKeys, HotKeys, latest_as_of, lookup, lookup_effective
 
 # ``order_id`` infers missing order ids, and ``order`` then adds the details of the quoted or inferred order.
 Lookup = Literal["order_id", "order", "product", "customer", "agent"]
@@ -75,6 +75,10 @@ class _HotOrders:
         return [*self._demand.hot.hashes(key), *CountedKeys(inferred, "askers").hashes(key)]
 
 
+def _attach(tickets: DataFrame, table: DataFrame, on: Sequence[str], hot: FrequentKeys) -> DataFrame:
+    return lookup(tickets, table, on, scatter_by="ticket_id", keys_like=hot, short_keys=True)
+
+
 def _inferred_orders(lines: DataFrame, orders: DataFrame, among: str = "true") -> DataFrame:
     """For each question that some lines ask: the ``_inferred`` order, and the number of ``askers``."""
     events = orders.selectExpr("customer_id", "sku AS product_sku", "order_date AS _day", "order_id AS _inferred")
@@ -110,7 +114,7 @@ def infer_orders(tickets: DataFrame, orders: DataFrame, demand: Demand) -> DataF
     answers = _inferred_orders(demand.lines, orders).drop("askers")
     asking = derive(tickets, _day=_ASKING_DAY)
     return derive(
-        lookup(asking, answers, _ORDER_QUESTION, scatter_by="ticket_id", keys_like=demand.hot),
+        _attach(asking, answers, _ORDER_QUESTION, demand.hot),
         order_id="coalesce(order_id, _inferred)",
         order_inferred="_inferred IS NOT NULL",
     ).drop("_day", "_inferred")
@@ -122,7 +126,7 @@ def add_order_details(tickets: DataFrame, orders: DataFrame, demand: Demand) ->
     quoted_and_found = "NOT order_inferred AND _found IS NOT NULL"
     hot = _HotOrders(demand, orders)
     return derive(
-        lookup(tickets, derive(details, _found="true"), ["order_id"], scatter_by="ticket_id", keys_like=hot),
+        _attach(tickets, derive(details, _found="true"), ["order_id"], hot),
         order_join="""CASE WHEN order_inferred THEN 'fallback_cust_sku'
                            WHEN order_id IS NULL THEN 'unmatched'
                            WHEN _found THEN 'order_id'
@@ -135,13 +139,13 @@ def add_order_details(tickets: DataFrame, orders: DataFrame, demand: Demand) ->
 def add_products(tickets: DataFrame, products: DataFrame, demand: Demand) -> DataFrame:
     """Add the name, family, price and cost of the ticket's product."""
     table = products.selectExpr("sku AS product_sku", *PRODUCT_COLUMNS)
-    return lookup(tickets, table, ["product_sku"], scatter_by="ticket_id", keys_like=demand.hot)
+    return _attach(tickets, table, ["product_sku"], demand.hot)
 
 
 def add_customers(tickets: DataFrame, customers: DataFrame, demand: Demand) -> DataFrame:
     """Add the customer's service plan and sign-up date. The name stays out of the fact table."""
     table = customers.selectExpr("customer_id", *CUSTOMER_COLUMNS)
-    return lookup(tickets, table, ["customer_id"], scatter_by="ticket_id", keys_like=demand.hot)
+    return _attach(tickets, table, ["customer_id"], demand.hot)
 
 
 def add_agents(tickets: DataFrame, roster: DataFrame, demand: Demand) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 
 from refundry import Desk
 from refundry.jobs import full_run
-from refundry.plans import tickets
+from refundry.plans import lookups, tickets
 from tests.effort import effort
 from tests.rows import by_key, line
+from tests.test_scale import final_plan, shuffles
 
 
 @pytest.fixture(autouse=True)
@@ -17,6 +18,10 @@ def nothing_is_broadcast(configured):
         yield
 
 
+def shuffled_columns(frame):
+    return [set(stage.schema().fieldNames()) for stage in shuffles(final_plan(frame))]
+
+
 def test_comparing_classifiers_shuffles_only_the_text_of_refunds(spark, tables):
     chatter = [line(f"T{n}", customer_message=random.Random(n).randbytes(10_000).hex()) for n in range(200)]
     folder = tables(ticket_export=[*chatter, line("R", "10", replacement_issued="Y")])
@@ -38,3 +43,11 @@ def test_finding_the_dropped_lines_shuffles_only_repeated_tickets(spark, tables)
         (copy["export_seq"], reimported) for copy, reimported in expected
     ]
     assert search.rows_shuffled < 500
+
+
+def test_a_lookup_of_tickets_shuffles_no_hash_column(spark, tables):
+    customers = [{"customer_id": "C1", "care_plus": "Y"}]
+    desk = Desk(spark, tables(ticket_export=[line("T1", customer_id="C1")], shop_customers=customers))
+    found = desk.lines("customer").select("ticket_id", *lookups.CUSTOMER_COLUMNS)
+    assert by_key(found, "ticket_id", "care_plus") == {"T1": "Y"}
+    assert sorted(map(len, shuffled_columns(found))) == [2, 3]
