@@ -215,15 +215,20 @@ class Audit:
         """Refund load by team and tier."""
         return agents.by_team(self._summary.workload)
 
+    @_result
+    def _gradable(self) -> DataFrame:
+        return derive(self.canonical_tickets, order_inferred="order_join = 'fallback_cust_sku'")
+
     @_result
     def exception_grades(self) -> DataFrame:
         """Every refund with all its columns and its grade."""
-        return exceptions.grade(derive(self.canonical_tickets, order_inferred="order_join = 'fallback_cust_sku'"))
+        return exceptions.grade(self._gradable)
 
     @_result
     def exception_register(self) -> DataFrame:
         """The flagged refunds with evidence and cost."""
-        cases = exceptions.register(self.exception_grades, self.desk.classifier, self.policy, self.desk.scope.keys)
+        graded = exceptions.grade(exceptions.suspects(self._gradable))
+        cases = exceptions.register(graded, self.desk.classifier, self.policy, self.desk.scope.keys)
         return compact(materialise(cases))
 
     @_result

@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from refundry.functions.sql import AMOUNT_TYPE, as_rows, first_match, is_in, literal, ratio, recode, total
 from refundry.functions.stats import wilson_interval
 from refundry.operators.frames import constant_rows, derive, stack, summarise
-from refundry.operators.joins import lookup_stored
+from refundry.operators.joins import fits_broadcast, lookup_stored
+from refundry.operators.membership import might_be_among
 from refundry.operators.ranking import lowest_other, lowest_two
 from refundry.plans.classification import BOTH_STATED, DECLINED, MENTIONED, TextClassifier
 from refundry.plans.lookups import ORDER_BASIS
@@ -160,6 +162,17 @@ def grade(tickets: DataFrame) -> DataFrame:
     return derive(graded, cross_ticket_partner=partner).drop("_partner")
 
 
+def suspects(tickets: DataFrame) -> DataFrame:
+    """Enough of the stored ``tickets`` for ``grade`` to find every case, so that it need not shuffle all refunds.
+
+    A refund that is no case by itself can become one only through a replacement on its order.
+    """
+    if fits_broadcast(tickets):
+        return tickets
+    on_replaced_order = might_be_among("order_id", tickets.where(REPLACED).select("order_id").dropna())
+    return tickets.where(F.expr(f"{OWN_GRADE} != 'not_confirmed'") | on_replaced_order)
+
+
 def replacement_partners(tickets: DataFrame) -> DataFrame:
     """The refunds whose order has a replacement on another ticket, with the lowest such ticket and their number."""
     replaced = lowest_two(tickets.where(REPLACED), ["order_id"], "ticket_id")

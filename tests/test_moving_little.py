@@ -5,6 +5,7 @@ import random
 import pytest
 
 from refundry import Desk
+from refundry.audit import Audit
 from refundry.jobs import full_run
 from refundry.plans import lookups, tickets
 from tests.effort import effort
@@ -51,3 +52,14 @@ def test_a_lookup_of_tickets_shuffles_no_hash_column(spark, tables):
     found = desk.lines("customer").select("ticket_id", *lookups.CUSTOMER_COLUMNS)
     assert by_key(found, "ticket_id", "care_plus") == {"T1": "Y"}
     assert sorted(map(len, shuffled_columns(found))) == [2, 3]
+
+
+def test_the_register_does_not_shuffle_refunds_that_cannot_be_cases(spark, tables):
+    plain = [line(f"T{n}", "10", order_id=f"O{n}") for n in range(3000)]
+    replaced = [line("other", order_id="O7", replacement_issued="Y"), line("both", "10", replacement_issued="Y")]
+    audit = Audit(Desk(spark, tables(ticket_export=[*plain, *replaced])))
+    assert audit.canonical_tickets.count() == 3002
+    with effort(spark) as grading:
+        cases = by_key(audit.exception_register, "ticket_id", "exception_class", "cross_ticket_partner")
+    assert cases == {"T7": ("ambiguous", "other"), "both": ("confirmed", None)}
+    assert grading.rows_shuffled < 300
