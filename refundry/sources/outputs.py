@@ -125,7 +125,7 @@ class Outputs(StoredOutputs):
         """Store a table as Parquet. With ``keep_others``, only the partitions that it has rows for are replaced."""
         path = self.claim(tier, name, format="parquet", schema=frame.schema.jsonValue())
         writer = frame.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        writer.parquet(path, "overwrite", list(partition_by) or None)
+        writer.parquet(path, "overwrite", list(partition_by) or None, compression="zstd")
         return self._seal(tier, name, self._open(path, "parquet", frame.schema))
 
     def report(self, tier: str, name: str, frame: DataFrame) -> DataFrame:

@@ -7,7 +7,10 @@ import pytest
 from refundry import Desk
 from refundry.audit import Audit
 from refundry.jobs import full_run
+from refundry.jobs.reports import write_table
 from refundry.plans import lookups, tickets
+from refundry.sources import files
+from refundry.sources.outputs import PROCESSED, Outputs
 from tests.effort import effort
 from tests.rows import by_key, line
 from tests.test_scale import final_plan, shuffles
@@ -63,3 +66,11 @@ def test_the_register_does_not_shuffle_refunds_that_cannot_be_cases(spark, table
         cases = by_key(audit.exception_register, "ticket_id", "exception_class", "cross_ticket_partner")
     assert cases == {"T7": ("ambiguous", "other"), "both": ("confirmed", None)}
     assert grading.rows_shuffled < 300
+
+
+def test_output_tables_are_smaller_than_spark_would_write_them(spark, tables, tmp_path):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("concat('about order ', xxhash64(id)) AS agent_notes")
+    outputs, plain = Outputs(Desk(spark, tables()).tables, None), str(tmp_path / "plain")
+    rows.write.parquet(plain)
+    assert sorted(write_table(outputs, "dropped_duplicates", rows).collect()) == sorted(rows.collect())
+    assert files.size(spark, outputs.path(PROCESSED, "dropped_duplicates")) < 0.75 * files.size(spark, plain)
