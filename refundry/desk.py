@@ -7,7 +7,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refundry.operators.dedupe import bucketed, keep_first_joined
+from refundry.operators.dedupe import bucket_count, bucketed, keep_first_joined
+from refundry.operators.frames import derive
 from refundry.operators.membership import might_be_among
 from refundry.plans import classification, exceptions, lookups, tickets
 from refundry.plans.classification import TEXT_COLUMNS, Rulebook, TextClassifier
@@ -151,17 +152,26 @@ class Desk:
 
     def ticket_keys(self) -> DataFrame:
         """One narrow row per ticket, stored in buckets: the keys of its preferred copy, and its ``COPY_COUNTS``."""
-        return bucketed(tickets.kept_keys(self.export, self.policy, lookups.KEY_COLUMNS), "ticket_id")
+        keys = tickets.kept_keys(self.export, self.policy, lookups.KEY_COLUMNS)
+        return bucketed(keys, "ticket_id", bucket_count(self.export))
 
     def canonical(self, keys: DataFrame) -> DataFrame:
         """The canonical fact: every ticket with all its columns and all lookups.
 
-        The lookups are resolved on ``ticket_keys`` and joined back, so the free text crosses the network once.
+        Each lookup is resolved on ``ticket_keys`` by itself and joined back. So the free text crosses the network
+        once, no lookup carries another's columns, and one whose table is broadcast shuffles nothing.
         """
-        found = self._look_up(keys, lookups.providing(CANONICAL_COLUMNS), Demand(keys))
-        per_ticket = found.selectExpr("ticket_id", "in_reimport_pair", *_LOOKED_UP)
-        order = tickets.preference(self.policy)
-        joined = keep_first_joined(self.export.drop("order_id"), "ticket_id", order, per_ticket)
+        demand = Demand(keys)
+        quoting = derive(keys.where("order_id IS NOT NULL"), order_inferred="false")
+        with_orders = quoting.unionByName(self._look_up(keys.where("order_id IS NULL"), ["order_id"], demand))
+        found = (
+            self._look_up(with_orders, ["order"], demand).select("ticket_id", *lookups.ORDER_COLUMNS),
+            self._look_up(keys, ["customer"], demand).select("ticket_id", *lookups.CUSTOMER_COLUMNS),
+            self._look_up(keys, ["product"], demand).select("ticket_id", "in_reimport_pair", *lookups.PRODUCT_COLUMNS),
+            self._look_up(keys, ["agent"], demand).select("ticket_id", *lookups.ROSTER_COLUMNS),
+        )
+        lines = tickets.by_ticket(self.export.drop("order_id"), self.policy, keys)
+        joined = keep_first_joined(lines, "ticket_id", tickets.preference(self.policy), *found)
         return tickets.clean(joined, self.policy).selectExpr(*self.scope.keys, *CANONICAL_COLUMNS)
 
     def enrich(self, frame: DataFrame, *wanted: Lookup, among: str = "true") -> DataFrame:

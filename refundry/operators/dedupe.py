@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from refundry.operators.frames import derive, summarise
+from refundry.operators.frames import derive, scanned_bytes, summarise
 from refundry.sources.scratch import materialise_bucketed
 
+# The rows in this much Parquet take some twenty times as much memory, which one task can still sort without spilling.
+_BUCKET_BYTES = 8 * 2**20
+# Spark's own limit.
+_MAX_BUCKETS = 100_000
+
 
 def _key_hash(key: str) -> str:
     # Ids share long prefixes; leading with their hash lets the sorter decide on its eight-byte prefix.
@@ -32,15 +39,25 @@ def keep_first(frame: DataFrame, key: str, order: Sequence[str], /, **measures:
     return summarise(frame, [_key_hash(key), key], _best=best, **measures).selectExpr(key, "_best.*", *measures)
 
 
-def bucketed(per_key: DataFrame, key: str) -> DataFrame:
+def bucket_count(frame: DataFrame) -> int:
+    """Enough buckets for a task to sort a frame's rows of one in memory.
+
+    It is a multiple of the shuffle partitions, so that after grouping by the key each bucket lies in one task.
+    """
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    each = min(math.ceil(scanned_bytes(frame) / (partitions * _BUCKET_BYTES)), _MAX_BUCKETS // partitions)
+    return partitions * max(each, 1)
+
+
+def bucketed(per_key: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
     """Store a table that was grouped by ``key`` in buckets, so that no join on that key need shuffle it."""
-    return materialise_bucketed(per_key, [key])
+    return materialise_bucketed(per_key, [key], buckets)
 
 
-def keep_first_joined(frame: DataFrame, key: str, order: Sequence[str], per_key: DataFrame) -> DataFrame:
-    """``keep_first`` with the columns of a ``bucketed`` table added. Both steps share one shuffle of ``frame``."""
+def keep_first_joined(frame: DataFrame, key: str, order: Sequence[str], *per_key: DataFrame) -> DataFrame:
+    """``keep_first`` with the columns of tables that have one row per key. All steps share one shuffle of ``frame``."""
     first = derive(frame, _rank=_rank([key], order)).where("_rank = 1").drop("_rank")
-    return first.join(per_key, key, "left")
+    return reduce(lambda rows, table: rows.join(table, key, "left"), per_key, first)
 
 
 def all_but_first_of_few(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

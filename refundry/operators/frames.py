@@ -88,6 +88,13 @@ def estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def scanned_bytes(frame: DataFrame) -> int:
+    """The size of the files that a frame reads. Unlike ``estimated_bytes``, joins do not inflate it."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    return sum(source.stats().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation")
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of a table so small that one task might read it all. A larger one is left as it is."""
     if estimated_bytes(frame) > _ROW_GROUP_BYTES:

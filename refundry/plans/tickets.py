@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 
 from refundry.functions.parsing import month_label, parse_amount, parse_time, parse_whole, quarter_label
 from refundry.functions.sql import AMOUNT_TYPE, is_in, literal
-from refundry.operators.dedupe import all_but_first, all_but_first_of_few, bucketed, keep_first
+from refundry.operators.dedupe import all_but_first, all_but_first_of_few, bucket_count, bucketed, keep_first
 from refundry.operators.frames import derive, sort_by, summarise
 from refundry.operators.joins import fits_broadcast
 from refundry.operators.membership import might_be_among
@@ -96,6 +96,16 @@ def refunds(export: DataFrame, policy: Policy) -> DataFrame:
     return kept_where(export, policy, HAS_AMOUNT).where("has_refund")
 
 
+def by_ticket(export: DataFrame, policy: Policy, counts: DataFrame) -> DataFrame:
+    """The raw lines, dealt by ticket into ``bucket_count`` partitions. Of a hot ticket only the preferred one goes.
+
+    Other lines are sent as they come: sorting a whole input split to thin them out would spill more than it saves.
+    """
+    is_hot = is_in("ticket_id", [row.ticket_id for row in _hot_tickets(counts)])
+    winners = keep_first(export.where(is_hot), "ticket_id", preference(policy))
+    return export.where(f"NOT {is_hot}").unionByName(winners).repartition(bucket_count(export), "ticket_id")
+
+
 def copies(export: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """All raw lines of the tickets that were exported more than once, with ``in_reimport_pair``.
 

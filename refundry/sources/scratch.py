@@ -43,14 +43,14 @@ def materialise(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return stored
 
 
-def materialise_bucketed(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like ``materialise``, in one bucket per shuffle partition, so that a join on ``keys`` need not shuffle it.
+def materialise_bucketed(frame: DataFrame, keys: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Like ``materialise``, in buckets that spare a join on ``keys`` its shuffle; by default one per shuffle partition.
 
     Spark knows of buckets only through its catalog. The entry is dropped again as soon as the table is open.
     """
     spark = frame.sparkSession
     path, name = files.qualified(spark, new_folder(spark, "table")), f"refundry_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     _writer(frame).bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=path)
     _remove_at_exit(spark, path)
     try:

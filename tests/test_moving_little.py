@@ -8,9 +8,12 @@ from refundry import Desk
 from refundry.audit import Audit
 from refundry.jobs import full_run
 from refundry.jobs.reports import write_table
+from refundry.operators import dedupe
 from refundry.plans import lookups, tickets
 from refundry.sources import files
 from refundry.sources.outputs import PROCESSED, Outputs
+from tests.awkward import awkward_tables
+from tests.comparison import StatedResults
 from tests.effort import effort
 from tests.rows import by_key, line
 from tests.test_scale import final_plan, shuffles
@@ -74,3 +77,29 @@ def test_output_tables_are_smaller_than_spark_would_write_them(spark, tables, tm
     rows.write.parquet(plain)
     assert sorted(write_table(outputs, "dropped_duplicates", rows).collect()) == sorted(rows.collect())
     assert files.size(spark, outputs.path(PROCESSED, "dropped_duplicates")) < 0.75 * files.size(spark, plain)
+
+
+def test_no_lookup_of_the_fact_carries_the_columns_of_another(spark, tables):
+    desk = Desk(spark, tables(**awkward_tables(tickets=30)))
+    one_of_each = {"lot_code", "signup_date", "product_name", "agent_team"}
+    assert max(len(one_of_each & columns) for columns in shuffled_columns(desk.canonical(desk.ticket_keys()))) == 1
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_larger_export_is_sorted_by_more_tasks(spark, tables, configured, monkeypatch, broadcast_limit):
+    folder = tables(**awkward_tables(seed=2))
+    monkeypatch.setattr(dedupe, "_BUCKET_BYTES", files.size(spark, f"{folder}/ticket_export.parquet") // 5)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        desk = Desk(spark, folder)
+        fact = desk.canonical(desk.ticket_keys())
+        StatedResults(folder).assert_equal("canonical_tickets", fact.dtypes, fact.collect())
+        assert fact.rdd.getNumPartitions() == 6
+
+
+def test_the_lines_of_a_hot_ticket_are_thinned_out_before_the_fact_shuffles_them(spark, tables):
+    lines = [*[line("hot", "100", "legacy_fd")] * 6000, *[line("hot", "2")] * 6000, line("T1", "3")]
+    desk = Desk(spark, tables(ticket_export=lines))
+    with effort(spark) as building:
+        fact = by_key(desk.canonical(desk.ticket_keys()), "ticket_id", "refund_amount_norm", "in_reimport_pair")
+    assert fact == {"hot": (2, True), "T1": (3, False)}
+    assert building.rows_shuffled < 100
