@@ -92,7 +92,7 @@ def delivery_audit(
     results = {name: delivery_audits.with_own_ids(audit[name]) for name in _AUDIT_RESULTS}
     results["quarantine"] = delivery_audits.quarantine(drops, deliveries.checksum_findings(checksums), admitted)
     results["figures"] = materialise(delivery_audits.figures(drops, results))
-    outputs.table(PRIVATE, "delivery_audits", delivery_audits.bundle(results), ["drop_id"], keep_others=True)
+    outputs.partitions(PRIVATE, "delivery_audits", delivery_audits.bundle(results), "drop_id")
     return results["figures"]
 
 

@@ -96,8 +96,8 @@ class StoredOutputs:
 class Outputs(StoredOutputs):
     """One run's writing to an output folder. Without a folder, it gets a new one in the shared scratch space.
 
-    Writing a result replaces the earlier one of that name, so a rerun doubles nothing. Every method returns the
-    rows as they were stored. A finished result is sealed with the run's id, and ``commit`` then names that id in
+    Writing a result replaces the earlier one of that name, so a rerun doubles nothing. A whole result is returned
+    as it was stored. A finished result is sealed with the run's id, and ``commit`` then names that id in
     ``run.json``. So a rerun that stops midway never reads as complete.
     """
 
@@ -119,15 +119,24 @@ class Outputs(StoredOutputs):
         files.write_text(self.spark, marker, json.dumps(description))
         return path
 
-    def table(
-        self, tier: str, name: str, frame: DataFrame, partition_by: Sequence[str] = (), keep_others: bool = False
-    ) -> DataFrame:
-        """Store a table as Parquet. With ``keep_others``, only the partitions that it has rows for are replaced."""
+    def table(self, tier: str, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store a table as Parquet."""
         path = self.claim(tier, name, format="parquet", schema=frame.schema.jsonValue())
-        writer = frame.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+        writer = frame.write.option("partitionOverwriteMode", "static")
         writer.parquet(path, "overwrite", list(partition_by) or None, compression="zstd")
         return self._seal(tier, name, self._open(path, "parquet", frame.schema))
 
+    def partitions(self, tier: str, name: str, frame: DataFrame, by: str) -> None:
+        """Replace only the partitions that a frame has rows for, in a Parquet table that may have very many.
+
+        The table is not opened afterwards, since that would list them all, those of earlier runs too. A new table
+        has nothing to keep, so the driver is spared swapping its partitions in one by one.
+        """
+        path = self.claim(tier, name, format="parquet", schema=frame.schema.jsonValue())
+        mode = "dynamic" if files.exists(self.spark, path) else "static"
+        frame.write.option("partitionOverwriteMode", mode).parquet(path, "overwrite", by)
+        files.write_text(self.spark, f"{path}/_run", self.run_id)
+
     def report(self, tier: str, name: str, frame: DataFrame) -> DataFrame:
         """Store a report as CSV with headers."""
         path = self.claim(tier, name, format="csv", schema=frame.schema.jsonValue())

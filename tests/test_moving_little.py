@@ -6,7 +6,7 @@ import pytest
 
 from refundry import Desk
 from refundry.audit import Audit
-from refundry.jobs import full_run
+from refundry.jobs import full_run, intake
 from refundry.jobs.reports import write_table
 from refundry.operators import dedupe
 from refundry.plans import lookups, tickets
@@ -103,3 +103,12 @@ def test_the_lines_of_a_hot_ticket_are_thinned_out_before_the_fact_shuffles_them
         fact = by_key(desk.canonical(desk.ticket_keys()), "ticket_id", "refund_amount_norm", "in_reimport_pair")
     assert fact == {"hot": (2, True), "T1": (3, False)}
     assert building.rows_shuffled < 100
+
+
+def test_auditing_deliveries_does_not_list_the_folders_that_it_stored(spark, tables, tmp_path, monkeypatch):
+    landed = [{"drop_id": drop, "file_name": "readme.txt", "file_text": "nothing came"} for drop in range(3)]
+    monkeypatch.setattr(Outputs, "_open", lambda *_: pytest.fail("opening the table lists every delivery's folder"))
+    figures = intake.delivery_audit(spark, tables(landed_files=landed), out_dir=str(tmp_path))
+    stored = intake.delivery_results(spark, str(tmp_path))
+    for result in (figures, stored):
+        assert by_key(result, "drop_id", "status") == dict.fromkeys(range(3), "invalid")
