@@ -340,13 +340,20 @@ class FigureAudit(Audit):
 
     def __init__(self, desk: Desk, *, topics: bool = True) -> None:
         """Only the catch-all figures need the ``topics``."""
-        super().__init__(desk)
+        super().__init__(desk.with_refund_texts_only())
         self._columns = (*checks.INPUTS, *business.INPUTS, *(["ai_topic"] if topics else []))
 
+    @_result
+    def _keys(self) -> DataFrame:
+        return self.desk.ticket_keys()
+
     def _plan(self, table: str) -> DataFrame:
-        if table == "canonical_tickets":
-            return self.desk.narrow_fact(*self._columns)
-        return tickets.dropped(self.desk.export.select(*tickets.CORE_COLUMNS), self.policy)
+        if table == "dropped_duplicates":
+            return tickets.dropped(self.desk.export.select(*tickets.CORE_COLUMNS), self.policy, self._keys)
+        fact = self.desk.classifier.add_signals(self.desk.canonical(self._keys))
+        if "ai_topic" in self._columns:
+            fact = self.desk.classifier.add_topics(fact)
+        return fact.select(*dict.fromkeys(self._columns))
 
     @_result
     def _cases(self) -> DataFrame:

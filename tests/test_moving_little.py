@@ -5,7 +5,7 @@ import random
 import pytest
 
 from refundry import Desk
-from refundry.audit import Audit
+from refundry.audit import Audit, FigureAudit
 from refundry.jobs import full_run, intake
 from refundry.jobs.reports import write_table
 from refundry.operators import dedupe
@@ -112,3 +112,8 @@ def test_auditing_deliveries_does_not_list_the_folders_that_it_stored(spark, tab
     stored = intake.delivery_results(spark, str(tmp_path))
     for result in (figures, stored):
         assert by_key(result, "drop_id", "status") == dict.fromkeys(range(3), "invalid")
+
+
+def test_the_measures_behind_the_board_figures_are_shuffled_once(spark, tables):
+    fact = FigureAudit(Desk(spark, tables(**awkward_tables(tickets=30))))._plan("canonical_tickets")
+    assert sum("refund_reason_code" in columns for columns in shuffled_columns(fact)) == 1
