@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame
 
 from refundry.functions.sql import recode
 from refundry.operators.frames import compact, derive, stack, summarise
-from refundry.operators.joins import CountedKeys, FrequentKeys, HotKeys, latest_as_of, lookup, lookup_effective
+from refundry.operators.joins import (
+    CountedKeys,
+    FrequentKeys,
+    HotKeys,
+    fits_broadcast,
+    latest_as_of,
+    lookup,
+    lookup_effective,
+)
+from refundry.operators.membership import might_be_among
 
 # ``order_id`` infers missing order ids, and ``order`` then adds the details of the quoted or inferred order.
 Lookup = Literal["order_id", "order", "product", "customer", "agent"]
@@ -86,6 +95,14 @@ def _inferred_orders(lines: DataFrame, orders: DataFrame, among: str = "true") -
     return latest_as_of(asking, events.where(among), _PURCHASE, day="_day", value="_inferred", count="askers")
 
 
+def _asked_for(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """All orders from which a line's missing one could be inferred. Of a large table, few others remain."""
+    if fits_broadcast(orders):
+        return orders
+    purchases = lines.where("order_id IS NULL").selectExpr("xxhash64(customer_id, product_sku)")
+    return orders.where(might_be_among("xxhash64(customer_id, sku)", purchases))
+
+
 def providing(columns: Iterable[str]) -> list[Lookup]:
     """The lookups, in order, that it takes to have these columns of the canonical fact."""
     provided: dict[Lookup, Sequence[str]] = {
@@ -111,7 +128,7 @@ def infer_orders(tickets: DataFrame, orders: DataFrame, demand: Demand) -> DataF
 
     ``order_inferred`` tells where that happened.
     """
-    answers = _inferred_orders(demand.lines, orders).drop("askers")
+    answers = _inferred_orders(demand.lines, _asked_for(orders, demand.lines)).drop("askers")
     asking = derive(tickets, _day=_ASKING_DAY)
     return derive(
         _attach(asking, answers, _ORDER_QUESTION, demand.hot),

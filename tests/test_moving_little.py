@@ -117,3 +117,16 @@ def test_auditing_deliveries_does_not_list_the_folders_that_it_stored(spark, tab
 def test_the_measures_behind_the_board_figures_are_shuffled_once(spark, tables):
     fact = FigureAudit(Desk(spark, tables(**awkward_tables(tickets=30))))._plan("canonical_tickets")
     assert sum("refund_reason_code" in columns for columns in shuffled_columns(fact)) == 1
+
+
+def test_inferring_orders_shuffles_only_those_that_a_batch_asks_about(spark):
+    purchase = ("string(id % 10000) AS customer_id", "'S1' AS sku")
+    orders = spark.range(20_000).selectExpr("string(id) AS order_id", *purchase, "date_from_unix_date(int(id)) AS day")
+    batch = orders.where("customer_id IN ('3', '4')").selectExpr(
+        "order_id AS ticket_id", "string(NULL) AS order_id", "customer_id", "sku AS product_sku", "day AS created_at"
+    )
+    with effort(spark) as inference:
+        resolved = lookups.infer_orders(batch, orders.withColumnRenamed("day", "order_date"), lookups.Demand(batch))
+        inferred = by_key(resolved, "ticket_id", "order_id")
+    assert inferred == {name: name for name in ("3", "4", "10003", "10004")}
+    assert inference.rows_shuffled < 2000
